@@ -1,0 +1,156 @@
+"""Raw strings out of HTML and XML, the one step of extraction that Spark's built-ins cannot do.
+
+Real pages are not XML, and a cut-off sitemap must still give what it holds. The helpers here run on Arrow
+batches and only locate elements; all trimming, typing and filtering is done by Spark expressions.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from html import unescape
+from xml.parsers import expat
+
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+
+_INSIDE_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
+_MARKUP = re.compile(
+    r"(<(?:!--.*?(?:-->|\Z)"
+    r"|script(?=[\s/>]).*?(?:</script(?=[\s/>])[^>]*>|\Z)"
+    r"|style(?=[\s/>]).*?(?:</style(?=[\s/>])[^>]*>|\Z)"
+    rf"|/?[a-z]{_INSIDE_TAG}>?"
+    r"|[!?/][^>]*>?))",
+    re.ASCII | re.DOTALL | re.IGNORECASE,
+)
+_TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*+)({_INSIDE_TAG})>", re.ASCII)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+
+# The HTML elements that have no content.
+_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Table tags whose end tag is optional: opening one closes everything inside the nearest of these containers.
+_CONTAINERS = {"td": ("tr", "table"), "th": ("tr", "table"), "tr": ("thead", "tbody", "tfoot", "table")}
+
+
+@dataclass(frozen=True)
+class Selector:
+    """An element by tag name, and optionally by one class token and one exact attribute value."""
+
+    tag: str
+    css_class: str | None = None
+    attribute: tuple[str, str] | None = None
+
+    def matches(self, tag: str, attributes: Mapping[str, str]) -> bool:
+        return (
+            tag == self.tag
+            and (self.css_class is None or self.css_class in attributes.get("class", "").split())
+            and (self.attribute is None or attributes.get(self.attribute[0]) == self.attribute[1])
+        )
+
+
+def select_elements(html: Column | str, path: Sequence[Selector], attribute: str = "", **parts: Selector) -> Column:
+    """The elements that match the last selector of ``path`` and lie, at any depth, in the earlier ones.
+
+    The result lists them in document order. Each has the decoded value of ``attribute`` and, for every entry of
+    ``parts``, a list of its matching descendants, each given as its pieces of text between tags.
+    """
+    pieces = pa.list_(pa.list_(pa.string()))
+    result = pa.list_(pa.struct([("attribute", pa.string()), *((name, pieces) for name in parts)]))
+    wanted_tags = {selector.tag for selector in (*path, *parts.values())}
+
+    def describe(markup: str) -> tuple:
+        tag = _TAG.fullmatch(markup)
+        if tag is None:
+            return None, False, (), (), None
+        name, found = tag[2].lower(), {}
+        if name in wanted_tags:
+            for key, double, single, bare in _ATTRIBUTE.findall(tag[3]):
+                found.setdefault(key.lower(), unescape(double or single or bare))
+        steps = [step for step, selector in enumerate(path) if selector.matches(name, found)]
+        fields = [field for field, selector in enumerate(parts.values(), 1) if selector.matches(name, found)]
+        return name, bool(tag[1]), steps, fields, found.get(attribute)
+
+    def scan(page: str, known: dict) -> list[tuple]:
+        tokens = _MARKUP.split(page)
+        elements, open_names, outer_states = [], [], []
+        depth, open_elements, open_texts = 0, (), ()
+        for markup, text in zip(tokens[1::2], tokens[2::2]):
+            name, closing, steps, fields, value = known.get(markup) or known.setdefault(markup, describe(markup))
+            if closing or name in _CONTAINERS:
+                level = _closed_level(open_names, name, closing)
+                if level < len(open_names):
+                    depth, open_elements, open_texts = outer_states[level]
+                    del open_names[level:], outer_states[level:]
+            if name and not closing and name not in _VOID:
+                open_names.append(name)
+                outer_states.append((depth, open_elements, open_texts))
+                for field in fields:
+                    open_texts += ([],)
+                    for element in open_elements:
+                        element[field].append(open_texts[-1])
+                if depth in steps and depth < len(path) - 1:
+                    depth += 1
+                elif depth in steps:
+                    elements.append((value, *[[] for _ in parts]))
+                    open_elements += (elements[-1],) if parts else ()
+            if text:
+                for collected in open_texts:
+                    collected.append(unescape(text))
+        return elements
+
+    def select_html(pages: pa.Array) -> pa.Array:
+        known: dict = {}
+        return pa.array([scan(page.as_py() or "", known) for page in pages], result)
+
+    return F.arrow_udf(select_html, from_arrow_type(result))(html)
+
+
+def _closed_level(open_names: list[str], name: str, closing: bool) -> int:
+    """How many of the open elements stay open after an end tag, or before a table tag."""
+    for level in range(len(open_names) - 1, -1, -1):
+        if closing and open_names[level] == name:
+            return level
+        if not closing and open_names[level] in _CONTAINERS[name]:
+            return level + 1
+    return len(open_names)
+
+
+def xml_elements(xml: Column | str, name: str) -> Column:
+    """The elements with the local name ``name`` that are complete before a document's first fault.
+
+    The result has ``fault``, null for a well-formed document, and ``elements``. Each of these has its ``text``,
+    ``namespace`` and ``depth`` (the root has 1), the ``parent`` as ``<namespace> <name>``, and ``first``: whether
+    no earlier sibling has the same name and namespace.
+    """
+    element = [("text", pa.string()), ("namespace", pa.string()), ("depth", pa.int32())]
+    element += [("parent", pa.string()), ("first", pa.bool_())]
+    result = pa.struct([("fault", pa.string()), ("elements", pa.list_(pa.struct(element)))])
+
+    def scan(document: str) -> tuple:
+        elements, texts, open_tags = [], [], [("", 0, set())]
+
+        def close(tag: str) -> None:
+            start = open_tags.pop()[1]
+            namespace, _, local_name = tag.rpartition(" ")
+            if local_name == name:
+                parent, _, siblings = open_tags[-1]
+                elements.append(("".join(texts[start:]), namespace, len(open_tags), parent, tag not in siblings))
+                siblings.add(tag)
+
+        parser = expat.ParserCreate(namespace_separator=" ")
+        parser.StartElementHandler = lambda tag, _: open_tags.append((tag, len(texts), set()))
+        parser.CharacterDataHandler = texts.append
+        parser.EndElementHandler = close
+        try:
+            parser.Parse(document, True)
+        except expat.ExpatError as fault:
+            return str(fault), elements
+        return None, elements
+
+    def select_xml(documents: pa.Array) -> pa.Array:
+        return pa.array([scan(document.as_py() or "") for document in documents], result)
+
+    return F.arrow_udf(select_xml, from_arrow_type(result))(xml)
