@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.sources.history import empty_table
 from gleanery.sources.storage import Folder
 
 
@@ -14,6 +15,11 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def read_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet report as it stands; empty if it has not been written yet."""
+    return spark.read.schema(schema).parquet(path) if Folder(spark, path).exists() else empty_table(spark, schema)
+
+
 def write_json(rows: DataFrame, path: str) -> None:
     """Write one JSON object per line, with nulls spelled out."""
     Folder(rows.sparkSession, path).replace(rows.write.option("ignoreNullFields", False).json)

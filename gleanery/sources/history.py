@@ -53,6 +53,10 @@ class History:
         stored = reader.parquet(self.path)
         return conform(stored if lot is None else stored.where(F.col("lot") == lot), self.schema)
 
+    def stream(self) -> DataFrame:
+        """The rows as a stream, each lot as it is added. The table must exist."""
+        return conform(self.spark.readStream.schema(f"{self.schema}, lot string").parquet(self.path), self.schema)
+
     def add(self, rows: DataFrame) -> DataFrame:
         """Store the rows whose key is new, and return them as stored. ``rows`` holds each key once."""
         require_columns(rows.columns, self.keys, "the batch")
