@@ -24,7 +24,7 @@ def json_object(text: Column | str) -> Column:
     )
 
 
-def member(members: Column, key: Column | str) -> Column:
+def member(members: Column | str, key: Column | str) -> Column:
     """The value under ``key``. A key that was written twice takes its last value."""
     from_end = F.array_position(F.reverse(F.map_keys(members)), key).cast("int")
     return F.get(F.map_values(members), F.size(members) - from_end)

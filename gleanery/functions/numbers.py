@@ -1,10 +1,15 @@
-"""Numbers as Italian pages write them, and as reports show them. No expression fails on bad text."""
+"""Numbers as Italian pages write them, and as reports show them.
+
+No expression fails on bad text. Where nothing matches, the cast gets a null, because a cast that fails is slow.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gleanery.functions.binding import let
+
 
 def round_half_up(value: Column, places: int) -> Column:
     """``floor(value * 10^places + 0.5) / 10^places``, which gives the same double in every engine."""
@@ -14,32 +19,38 @@ def round_half_up(value: Column, places: int) -> Column:
     return F.when(F.abs(shifted) < 2.0**53, F.floor(shifted)).otherwise(shifted) / scale
 
 
-def parse_int(text: Column) -> Column:
+def parse_int(text: Column | str) -> Column:
     """The first run of digits once dots and commas are gone; 0 if there is none or it overflows."""
-    digits = F.regexp_extract(F.translate(text, ".,", ""), "[0-9]+", 0)
-    return F.coalesce(digits.try_cast("bigint"), F.lit(0))
+    run = _first_group(text, "([0-9][0-9.,]*)")
+    return F.coalesce(F.replace(F.replace(run, F.lit(".")), F.lit(",")).try_cast("bigint"), F.lit(0))
 
 
 def parse_decimal(text: Column) -> Column:
     """Read ``1.234,5`` as 1234.5. Without a comma the text is read as written; a non-number gives null."""
-    return F.when(text.contains(","), F.translate(text, ",.", ".")).otherwise(text).try_cast("double")
+    with_point = F.replace(F.replace(text, F.lit(".")), F.lit(","), F.lit("."))
+    return F.when(text.contains(","), with_point).otherwise(text).try_cast("double")
 
 
 def extract_quantity(text: Column, unit: str) -> Column:
     """The first number that stands before ``unit``, in any case: ``<0,5 g`` gives 0.5, ``120 mg`` no grams."""
-    return parse_decimal(F.regexp_extract(text, rf"(?iU)(?<![0-9.,])([0-9.,]++)\s*+{unit}", 1))
+    return let(_first_group(text, rf"(?<![0-9.,])([0-9.,]++)(?U:\s)*+(?i:{unit})"), parse_decimal)
 
 
 def price_per_kg(label: Column) -> Column:
     """Euros per kilogram from a shelf label such as ``3,49 € / kg``. A litre counts as a kilogram."""
 
     def per(unit: str) -> Column:
-        number = F.regexp_extract(label, rf"(?U)(?<![0-9])([0-9]++[.,][0-9]++)\s*€\s*/\s*(?:{unit})", 1)
-        return F.translate(number, ",", ".").try_cast("double")
+        number = _first_group(label, rf"(?U)(?<![0-9])([0-9]++[.,][0-9]++)\s*€\s*/\s*(?:{unit})")
+        return F.replace(number, F.lit(","), F.lit(".")).try_cast("double")
 
     return F.coalesce(per("kg|l"), per("g") * 1000)
 
 
+def _first_group(text: Column | str, pattern: str) -> Column:
+    """The group of the first match, or null. Unlike ``regexp_substr``, this searches only once."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
+
+
 def whole_euros(amount: Column | str) -> Column:
     """The amount with its cents cut off."""
     return (F.col(amount) if isinstance(amount, str) else amount).try_cast("bigint")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,17 +27,31 @@ def trim_to_null(text: Column | str) -> Column:
 
 
 def words(text: Column | str) -> Column:
-    return F.regexp_extract_all(text, F.lit(f"[^{WHITE_SPACE}]+"), 0)
+    return F.regexp_extract_all(text, F.lit(r"\P{IsWhite_Space}+"), 0)
 
 
 def word_count(text: Column | str) -> Column:
     return F.array_size(words(text))
 
 
+def lower_words(text: Column | str) -> Column:
+    """The distinct runs of letters in the lower-cased text; none for null."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\p{L}+"), 0))
+
+
 def contains_any(text: Column, terms: Iterable[str]) -> Column:
     """Whether one of the literal ``terms`` occurs anywhere in ``text``, also inside a word."""
-    quoted = ["".join(c if c.isalnum() else f"\\{c}" for c in term) for term in terms]
-    return text.rlike("|".join(quoted)) if quoted else F.lit(False)
+    # With the terms grouped by their first letter, the search passes over most positions with a single test.
+    groups = [(first, [term[1:] for term in group]) for first, group in groupby(sorted(terms), lambda term: term[0])]
+    if not groups:
+        return F.lit(False)
+    starts = "".join(_quoted(first) for first, _ in groups)
+    branches = "|".join(f"{_quoted(first)}(?:{'|'.join(map(_quoted, rests))})" for first, rests in groups)
+    return text.rlike(f"(?=[{starts}])(?:{branches})")
+
+
+def _quoted(literal: str) -> str:
+    return "".join(character if character.isalnum() else f"\\{character}" for character in literal)
 
 
 def single_line(text: Column | str) -> Column:

@@ -30,12 +30,11 @@ def plan_baskets(products: DataFrame, root: str, scenarios: DataFrame | None = N
     """
     pool = candidate_pool(products)
     baskets = materialize(cheapest_baskets(standard_scenarios(products) if scenarios is None else scenarios, pool))
-    lines = shopping_lines(baskets, pool).repartition("scenario_id").sortWithinPartitions("scenario_id", "leaf", "name")
     return BasketRun(
         *together(
             products.sparkSession,
             lambda: write_table(baskets.select(OUTCOME_COLUMNS), f"{root}/outcomes"),
-            lambda: write_table(lines, f"{root}/lines"),
+            lambda: write_table(shopping_lines(baskets), f"{root}/lines"),
             lambda: write_table(nutrient_totals(baskets), f"{root}/totals"),
         )
     )

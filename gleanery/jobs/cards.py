@@ -12,10 +12,10 @@ from gleanery.functions.text import fill_template
 from gleanery.operators.cards import notes
 from gleanery.operators.cards.documents import split_paragraphs
 from gleanery.operators.cards.inference import Model, Prompts, ask_model
+from gleanery.operators.joins import lookup
 from gleanery.operators.keyed import unseen
-from gleanery.session import together
 from gleanery.sources.history import History, empty_table
-from gleanery.sources.scratch import materialize
+from gleanery.sources.scratch import materialize, materialize_with
 from gleanery.sources.storage import Folder
 
 log = logging.getLogger(__name__)
@@ -57,32 +57,29 @@ def draft_cards(
     texts = materialize(paragraphs.select("doc_id", "para_no", "text"))
     explained = _answered(texts, "text", prompts.explain, model, store.explanations, instalments)
     explained = materialize(explained.selectExpr("doc_id", "para_no", "reply as explanation"))
-    return _answered(explained, "explanation", prompts.cloze, model, store.clozes, instalments).selectExpr(
-        *("doc_id", "para_no", "explanation", "reply as cloze"),
-        "case when explanation is null then 'no_explanation' when reply is null then 'no_cloze' else 'ok' end as status",
-    )
+    drafted = _answered(explained, "explanation", prompts.cloze, model, store.clozes, instalments)
+    status = "case when explanation is null then 'no_explanation' when reply is null then 'no_cloze' else 'ok' end"
+    return drafted.selectExpr("doc_id", "para_no", "explanation", "reply as cloze", f"{status} as status")
 
 
 def _answered(rows: DataFrame, text: str, template: str, model: Model, replies: History, instalments: int) -> DataFrame:
-    asked = rows.withColumn("prompt", fill_template(template, F.col(text))).withColumn("prompt_id", F.sha2("prompt", 256))
-    prompts = asked.select("prompt_id", "prompt").dropna()
+    asked = rows.withColumn("prompt", fill_template(template, F.col(text)))
+    asked = asked.selectExpr("*", "sha2(prompt, 256) as prompt_id", "xxhash64(doc_id, para_no) as place")
+    prompts = asked.where(f"{text} is not null").select("prompt_id", "prompt")
     for instalment in range(instalments):
-        due = prompts.where(F.pmod(F.xxhash64("prompt_id"), F.lit(instalments)) == instalment).distinct()
-        replies.append(ask_model(unseen(due, replies.read(), ["prompt_id"]), model).dropna())
-    return asked.drop("prompt").join(replies.read(), "prompt_id", "left")
+        due = prompts.where(f"pmod(xxhash64(prompt), {instalments}) = {instalment}") if instalments > 1 else prompts
+        replies.append(ask_model(unseen(due.distinct(), replies.read(), ["prompt_id"]), model).dropna())
+    return lookup(asked.drop("prompt"), replies.read(), ["prompt_id"], "place", "left")
 
 
 def build_deck(store: CardStore, pages: DataFrame, drafts: DataFrame, deck: str = notes.DECK) -> DeckRun:
     """Add a note for each usable draft of a paragraph, skipping card texts that the deck already has."""
     cards = notes.validate_cards(drafts.select("doc_id", "para_no", "explanation", "cloze").distinct())
-    usable = materialize(notes.pair_cards(split_paragraphs(pages), cards).where("text is not null"))
-    added = materialize(unseen(notes.distinct_notes(usable, deck), store.card_texts(), ["deck", "text"]))
-    offered, taken, _ = together(
-        store.spark,
-        usable.count,
-        added.count,
-        lambda: Folder(store.spark, store.notes_path).add_lot(notes.note_payloads(added).write.json),
-    )
+    paired = notes.pair_cards(split_paragraphs(pages), cards)
+    usable, offered = materialize_with(paired.where("text is not null"), F.count("*"))
+    fresh = unseen(notes.distinct_notes(usable, deck), store.card_texts(), ["deck", "text"])
+    added, taken = materialize_with(fresh, F.count("*"))
+    Folder(store.spark, store.notes_path).add_lot(notes.note_payloads(added).write.json)
     run = DeckRun(taken, offered - taken, added)
     log.info("%s", run)
     return run

@@ -12,11 +12,12 @@ from gleanery.operators.catalog import categories, payloads
 from gleanery.operators.catalog import sitemaps as sitemap_rules
 from gleanery.operators.catalog.labels import Vocabulary
 from gleanery.operators.catalog.products import CATALOG_COLUMNS, CATALOG_SCHEMA, catalog_rows
+from gleanery.operators.joins import Measured, lookup, measure
 from gleanery.session import together
 from gleanery.sources.delimited import SEMICOLON, append_csv, read_cells, read_csv, read_keys, write_csv
 from gleanery.sources.exports import write_json, write_table
 from gleanery.sources.history import History, empty_table
-from gleanery.sources.scratch import materialize
+from gleanery.sources.scratch import materialize, materialize_with
 from gleanery.sources.storage import Folder
 from gleanery.sources.tables import require_columns
 
@@ -26,8 +27,8 @@ log = logging.getLogger(__name__)
 class CatalogStore:
     """The folder of the catalogue jobs.
 
-    The catalogue itself is semicolon CSV. ``collected`` keeps the same rows typed, with the code that each was
-    requested under, because a payload may name its product by another id.
+    The catalogue is semicolon CSV. What the jobs add to it is first stored in ``collected``, typed and with the code
+    that each row was requested under, because a payload may name its product by another id.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -43,23 +44,28 @@ class CatalogStore:
     def catalog(self) -> DataFrame:
         return read_csv(self.spark, self.catalog_path, CATALOG_SCHEMA, SEMICOLON, required=CATALOG_COLUMNS)
 
-    def append(self, products: DataFrame) -> None:
-        append_csv(products.select(CATALOG_COLUMNS), self.catalog_path, SEMICOLON)
-
-    def record(self, rows: DataFrame) -> None:
-        """Store newly built rows. They count as stored only once the second write, the catalogue's, is through."""
-        self.collected.add(rows)
-        self.append(rows)
-
-    def stored_ids(self, elsewhere: DataFrame | None = None) -> DataFrame:
-        """The ``id`` of everything that need not be fetched again, here or in a product table ``elsewhere``."""
-        ids = read_keys(self.spark, self.catalog_path, "id", SEMICOLON).distinct()
-        requested = ids.join(self.collected.read(), "id", "left").selectExpr("coalesce(code, id) as id")
-        return requested if elsewhere is None else requested.unionByName(elsewhere.select("id"))
+    def append(self, products: DataFrame, lot: str | None = None) -> None:
+        append_csv(products.select(CATALOG_COLUMNS), self.catalog_path, SEMICOLON, lot)
+
+    def record(self, rows: DataFrame) -> DataFrame:
+        """Store the rows of new codes and return them. A lot that a stop kept from the catalogue is appended too."""
+        added = self.collected.add(rows)
+        appended = {entry.name for entry in Folder(self.spark, self.catalog_path).entries()}
+        for lot in self.collected.lots():
+            if f"lot={lot}" not in appended:
+                self.append(self.collected.read(lot), lot)
+        return added
+
+    def other_ids(self, products: DataFrame | None = None) -> DataFrame:
+        """The ``id`` of what the catalogue holds from other sources than these jobs, and of a table of ``products``."""
+        own = {f"lot={lot}" for lot in self.collected.lots()}
+        paths = [entry.path for entry in Folder(self.spark, self.catalog_path).entries() if entry.name not in own]
+        ids = read_keys(self.spark, paths, "id", SEMICOLON)
+        return ids if products is None else ids.unionByName(products.select("id"))
 
     def category_map(self) -> DataFrame:
         """``category_id`` and ``path`` as written by the category map job; empty before its first run."""
-        cells = read_cells(self.spark, self.map_path, SEMICOLON, required=["category_id", "path"])
+        cells = read_cells(self.spark, [self.map_path], SEMICOLON, required=["category_id", "path"])
         if cells is None:
             return empty_table(self.spark, "category_id string, path string")
         return cells.selectExpr("category_id", "coalesce(path, '') as path")
@@ -105,41 +111,43 @@ def export_category_urls(store: CatalogStore, sitemaps: DataFrame) -> DataFrame:
 def find_pending(store: CatalogStore, sitemaps: DataFrame, products: DataFrame | None = None) -> DataFrame:
     """The work list: codes that a sitemap lists and that neither the store nor ``products`` holds."""
     listed = sitemap_rules.product_codes(sitemap_rules.parse_sitemaps(sitemaps))
-    return materialize(sitemap_rules.pending_codes(listed, store.stored_ids(products)))
+    stored = store.other_ids(products).unionByName(store.collected.read().selectExpr("code as id"))
+    return sitemap_rules.pending_codes(listed, stored)
 
 
 def parse_once(fetch_log: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Parse payloads into a stored table that keeps the raw body only of those that were rejected."""
+    """Parse payloads into a stored table that has each once, and keeps the raw body only of the rejected ones."""
     parsed = payloads.parse_payloads(fetch_log.select("seq", "code", "status", "body"), vocabulary)
-    return materialize(parsed.withColumn("body", F.expr("if(reason is null, null, body)")))
+    return materialize(parsed.withColumn("body", F.expr("if(reason is null, null, body)")).distinct())
 
 
 def collect_products(
-    store: CatalogStore, pending: DataFrame, fetch_log: DataFrame, vocabulary: Vocabulary = Vocabulary()
+    store: CatalogStore, pending: Measured, fetch_log: DataFrame, vocabulary: Vocabulary = Vocabulary()
 ) -> CatalogRun:
-    """Append a row for each pending code with a usable payload. Only the payloads of pending codes are parsed.
+    """Append a row for each pending code with a usable payload.
 
     Codes whose payloads all fail stay pending. Those payloads, and the labels that were not recognised, replace
-    the previous run's reports.
+    the previous run's reports. Raw payloads are never shuffled: a short work list filters them before parsing, and
+    a long one, which would filter out little, afterwards.
     """
-    parsed = parse_once(fetch_log.join(pending, "code", "left_semi"), vocabulary)
-    labels = parsed.select(F.explode("unrecognised").alias("label")).distinct()
-    codes = parsed.groupBy("code").agg(F.expr("bool_or(reason is null) as usable"))
 
-    def append() -> DataFrame:
-        rows = materialize(catalog_rows(parsed, store.category_map()))
-        store.record(rows)
-        return rows
+    def wanted(rows: DataFrame) -> DataFrame:
+        return lookup(rows, pending, ["code"], "seq", "left_semi")
 
-    rows, pending_before, (appended, failed), *_ = together(
+    if pending.is_small:
+        parsed = parse_once(wanted(fetch_log), vocabulary)
+    else:
+        parsed = materialize(wanted(parse_once(fetch_log, vocabulary)))
+    labels = parsed.select(F.explode("unrecognised").alias("label")).distinct()
+    codes = parsed.groupBy("code").agg(F.expr("bool_or(reason is null) as usable"))
+    rows, (appended, failed), *_ = together(
         store.spark,
-        append,
-        pending.count,
+        lambda: store.record(catalog_rows(parsed, store.category_map())),
         codes.selectExpr("count_if(usable)", "count_if(not usable)").first,
         lambda: quarantine(store, parsed),
         lambda: write_csv(labels, store.report("unrecognised_labels"), SEMICOLON),
     )
-    run = CatalogRun(pending_before, appended, failed, rows)
+    run = CatalogRun(pending.count, appended, failed, rows)
     log.info("%s", run)
     return run
 
@@ -159,13 +167,13 @@ def build_catalog(
     Given menu ``nodes``, the category map is rebuilt first. ``trial_size`` limits a trial run to a random sample
     of the pending codes.
     """
-    steps = [lambda: find_pending(store, sitemaps, products)]
-    if nodes is not None:
-        steps.append(lambda: build_category_map(store, nodes))
-    pending = together(store.spark, *steps)[0]
+    pending = find_pending(store, sitemaps, products)
     if trial_size is not None:
         pending = sitemap_rules.sample_codes(pending, trial_size, seed)
-    return collect_products(store, pending, fetch_log, vocabulary)
+    steps = [lambda: measure(pending)]
+    if nodes is not None:
+        steps.append(lambda: build_category_map(store, nodes))
+    return collect_products(store, together(store.spark, *steps)[0], fetch_log, vocabulary)
 
 
 def quarantine(store: CatalogStore, parsed: DataFrame) -> DataFrame:
@@ -182,15 +190,16 @@ def backfill_catalog(spark: SparkSession, path: str, pages: DataFrame, as_csv: b
     """
     stored = None
     if Folder(spark, path).exists():
-        stored = read_cells(spark, path, SEMICOLON) if as_csv else spark.read.parquet(path)
+        stored = read_cells(spark, [path], SEMICOLON) if as_csv else spark.read.parquet(path)
     if stored is None:
         raise FileNotFoundError(f"there is no catalogue at {path}")
     require_columns(stored.columns, ["category", "url"], path)
 
-    claims = materialize(categories.first_claims(categories.product_links(pages)))
+    claims = categories.first_claims(categories.product_links(pages))
     flagged = stored.withColumn("_missing", categories.is_missing(F.col("category")))
-    rows = materialize(categories.backfill_categories(flagged, claims))
-    run = BackfillRun(*rows.selectExpr("count_if(_missing)", "count_if(backfilled)").first(), rows.drop("_missing"))
+    filled = categories.backfill_categories(flagged, claims)
+    rows, missing, backfilled = materialize_with(filled, F.count_if("_missing"), F.count_if("backfilled"))
+    run = BackfillRun(missing, backfilled, rows.drop("_missing"))
     if run.backfilled and as_csv:
         write_csv(run.rows.drop("backfilled"), path, SEMICOLON)
     elif run.backfilled:

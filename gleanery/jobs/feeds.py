@@ -4,25 +4,24 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.dates import EXPORT_STAMP, run_stamp
 from gleanery.functions.text import single_line
 from gleanery.operators.feeds.collection import StopRules, admitted_titles, handled_passes, sorted_titles
 from gleanery.operators.feeds.titles import parse_snapshots
-from gleanery.sources.exports import write_line_groups, write_lines
+from gleanery.sources.exports import write_lines, write_named_texts
 from gleanery.sources.scratch import materialize
 
 
 def collect_feeds(snapshots: DataFrame, root: str, run_time: datetime, rules: StopRules = StopRules()) -> DataFrame:
     """Export each feed that has titles as a sorted list, named by feed, title count and run time."""
-    titles = sorted_titles(handled_passes(parse_snapshots(snapshots), rules))
-    titles = materialize(titles.withColumn("lines", F.count("*").over(Window.partitionBy("feed_id"))))
+    feeds = materialize(sorted_titles(handled_passes(parse_snapshots(snapshots), rules)))
     stamp = run_stamp(run_time, EXPORT_STAMP)
-    name = F.format_string(f"feed_%d_top_%d_{stamp}", "feed_id", "lines")
-    write_line_groups(titles, f"{root}/exports/{stamp}", name, single_line("title"), "line_no")
-    return titles.drop("lines")
+    name = F.format_string(f"feed_%d_top_%d_{stamp}", "feed_id", F.size("lines"))
+    write_named_texts(feeds, f"{root}/exports/{stamp}", name, F.array_join(F.transform("lines.title", single_line), "\n"))
+    return feeds.selectExpr("feed_id", "posexplode(lines)").selectExpr("feed_id", "col.*", "pos + 1 as line_no")
 
 
 def export_all_titles(snapshots: DataFrame, root: str, rules: StopRules = StopRules()) -> DataFrame:

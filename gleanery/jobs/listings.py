@@ -16,7 +16,7 @@ from gleanery.session import together
 from gleanery.sources.delimited import COMMA, read_csv, write_csv
 from gleanery.sources.exports import write_lines, write_table
 from gleanery.sources.history import History, conform
-from gleanery.sources.scratch import materialize
+from gleanery.sources.scratch import materialize, materialize_with
 from gleanery.sources.storage import Folder
 
 log = logging.getLogger(__name__)
@@ -86,12 +86,12 @@ def ingest_pages(
         pages = pages.where(F.col("market") == market)
     if limit_pages:
         pages = pages.where(result_pages.within_page_limit())
-    parsed = materialize(result_pages.parse_pages(pages))
+    parsed = materialize(result_pages.parse_pages(pages).distinct())
     cards = result_pages.cards_of(result_pages.mark_crawl_end(parsed).where("before_end"))
     added, found = together(
         store.spark,
         lambda: store.masters.append(result_pages.new_listings(cards, store.masters.read(), responses)),
-        cards.select("crawl_id", "page_no", "position").distinct().count,
+        cards.count,
     )
     run = IngestRun(found, added.count(), added)
     log.info("%s", run)
@@ -107,16 +107,17 @@ def find_deals(
     a second alert for any of them.
     """
     valid = valuation.valid_listings(store.masters.read())
-    valued = materialize(valuation.value_listings(valid, rules, recorded=store.deals.read()))
+    valued, analysed, found = materialize_with(
+        valuation.value_listings(valid, rules, recorded=store.deals.read()), F.count("*"), F.count_if(rules.is_deal())
+    )
     deals = dated(valuation.screen_deals(valued, rules), run_time.date())
     steps = [
-        valued.agg(F.count("*"), F.count_if(rules.is_deal())).first,
         lambda: write_csv(conform(deals, DEAL_SCHEMA), store.report("daily_deals"), COMMA),
         lambda: store.outbox.add(reports.alert_messages(deals)),
     ]
     if charts:
         steps.append(lambda: publish_charts(store, valued, rules, run_time))
-    (analysed, found), *_ = together(store.spark, *steps)
+    together(store.spark, *steps)
     run = DealRun(analysed, found, valued, store.deals.append(deals))
     log.info("%s", run)
     return run

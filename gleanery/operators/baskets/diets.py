@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.numbers import round_half_up
 from gleanery.functions.text import contains_any
 from gleanery.operators.baskets.search import MIN_KG
 from gleanery.operators.catalog.categories import is_missing, leaf_of
+from gleanery.operators.joins import blocked_join
 from gleanery.operators.keyed import first_per_key, top_per_key
 from gleanery.sources.tables import SCHEMAS, require_columns
 
@@ -50,14 +51,14 @@ STANDARD_DIET = {
 
 def candidate_pool(products: DataFrame) -> DataFrame:
     """The complete catalogue lines, with nutrients per kilogram, their ``leaf`` category and their ``max_kg``."""
-    require_columns(products.columns, ["seq", "store_id", "name", "price_kg", "category", *DIET_NUTRIENTS], "the catalogue")
-    complete = products.dropna(subset=["name", *DIET_NUTRIENTS]).where("price_kg > 0")
+    needed = ["seq", "store_id", "name", "price_kg", "category", *DIET_NUTRIENTS]
+    require_columns(products.columns, needed, "the catalogue")
+    present = " and ".join(f"{name} is not null" for name in ["name", *DIET_NUTRIENTS])
+    complete = products.where(f"{present} and price_kg > 0").where(~is_missing(F.col("category")))
     leaf = leaf_of("category")
-    return complete.where(~is_missing(F.col("category"))).select(
-        *("seq", "store_id", "name", leaf.alias("leaf"), "price_kg"),
-        F.when(contains_any(leaf, CONDIMENT_WORDS), CONDIMENT_MAX_KG).otherwise(MAX_KG).alias("max_kg"),
-        *(F.expr(f"{name} * 10 as {name}") for name in DIET_NUTRIENTS),
-    )
+    max_kg = F.when(contains_any(leaf, CONDIMENT_WORDS), CONDIMENT_MAX_KG).otherwise(MAX_KG)
+    per_kg = (F.expr(f"{name} * 10 as {name}") for name in DIET_NUTRIENTS)
+    return complete.select("seq", "store_id", "name", leaf.alias("leaf"), "price_kg", max_kg.alias("max_kg"), *per_kg)
 
 
 def standard_scenarios(stores: DataFrame, diet: dict = STANDARD_DIET) -> DataFrame:
@@ -67,31 +68,31 @@ def standard_scenarios(stores: DataFrame, diet: dict = STANDARD_DIET) -> DataFra
     return stores.select("store_id").distinct().select(F.col("store_id").alias("scenario_id"), "store_id", *asked)
 
 
-def nutrient_bounds(side: str) -> Column:
-    """A scenario's strictest ``lo`` or ``hi`` for each of ``DIET_NUTRIENTS``, null where it sets none."""
-    strictest = {"lo": "array_max", "hi": "array_min"}[side]
-    bounds = (f"{strictest}(filter(targets, t -> t.nutrient = '{name}').{side})" for name in DIET_NUTRIENTS)
-    return F.expr(f"array({', '.join(bounds)})")
-
-
-def constraint_table(scenarios: DataFrame, pool: DataFrame) -> DataFrame:
+def constraint_table(scenarios: DataFrame, pool: DataFrame, block: int = 1000) -> DataFrame:
     """Each scenario's model for any solver or audit: a row per candidate and constraint that it has a part in."""
 
-    def term(kind: str, position: str, coefficient: str, lo: str, hi: str) -> str:
-        return (
-            f"named_struct('kind', '{kind}', 'position', {position}, 'coefficient', double({coefficient}),"
-            f" 'lo', double({lo}), 'hi', double({hi}))"
-        )
-
-    content = "case t.nutrient " + " ".join(f"when '{name}' then {name}" for name in DIET_NUTRIENTS) + " end"
-    bounded = f"if(coalesce(t.lo, t.hi) is null, null, {content})"
-    member = "if(r.min_kg is not null and array_contains(r.categories, leaf), 1, null)"
-    terms = f"""inline(concat(
-        array({term("cost", "0", "price_kg", str(MIN_KG), "max_kg")}, {term("variety", "0", "1", "min_items", "max_items")}),
-        transform(coalesce(targets, array()), (t, n) -> {term("nutrient", "n + 1", bounded, "t.lo", "t.hi")}),
-        transform(coalesce(category_rules, array()), (r, n) -> {term("category", "n + 1", member, "r.min_kg", "null")})))"""
-    pairs = scenarios.join(pool, "store_id")
-    return pairs.selectExpr("scenario_id", "seq as product_seq", terms).where("coefficient is not null")
+    def constraint(kind: str, position: str, subjects: str, lo: str, hi: str) -> str:
+        bounds = f"double({lo}) as lo, double({hi}) as hi"
+        return f"struct('{kind}' as kind, {position} as position, {subjects} as subjects, {bounds})"
+
+    cost = constraint("cost", "0", "null", str(MIN_KG), "null")
+    variety = constraint("variety", "0", "null", "min_items", "max_items")
+    target = constraint("nutrient", "n + 1", "array(t.nutrient)", "t.lo", "t.hi")
+    rule = constraint("category", "n + 1", "r.categories", "r.min_kg", "null")
+    listed = f"""concat(transform(nvl(targets, array()), (t, n) -> {target}),
+                        transform(nvl(category_rules, array()), (r, n) -> {rule}))"""
+    constraints = f"concat(array({cost}, {variety}), filter({listed}, c -> nvl(c.lo, c.hi) is not null))"
+    models = scenarios.selectExpr("scenario_id", "store_id", f"{constraints} as constraints")
+
+    content = " ".join(f"when '{name}' then {name}" for name in DIET_NUTRIENTS)
+    coefficient = f"""case kind when 'cost' then price_kg when 'variety' then 1
+                                when 'nutrient' then case subjects[0] {content} end
+                                else if(array_contains(subjects, leaf), 1, null) end as coefficient"""
+    pairs = blocked_join(models, pool.drop("name"), ["store_id"], ("scenario_id", "seq"), block)
+    terms = pairs.selectExpr("*", "inline(constraints)").selectExpr(
+        "scenario_id", "seq as product_seq", "kind", "position", coefficient, "lo", "if(kind = 'cost', max_kg, hi) as hi"
+    )
+    return terms.where("coefficient is not null")
 
 
 def cheapest_protein(pool: DataFrame, limit: int = 5) -> DataFrame:

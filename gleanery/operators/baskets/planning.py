@@ -1,8 +1,9 @@
 """Cheapest baskets for many stores and diets, exact for pools of any size.
 
-Equal requests are solved once, each on a shortlist of its store's candidates, which for an ordinary store is all
-of them. A larger store is never brought into one task. Its products are priced in shards against the proof of the
-shortlist's answer; those that might improve on it join the shortlist, until none is left (column generation).
+Equal requests to a store are one problem, which is solved on a shortlist of the store's candidates. For an ordinary
+store that is all of them. A larger store is never brought into one task: its products are priced in shards against
+the proof of the shortlist's answer, and those that might improve on it join the shortlist, until none is left
+(column generation).
 """
 
 from __future__ import annotations
@@ -13,135 +14,117 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.binding import with_computed
-from gleanery.operators.baskets.diets import DIET_NUTRIENTS, nutrient_bounds
+from gleanery.operators.baskets.diets import DIET_NUTRIENTS
 from gleanery.operators.baskets.tasks import find_challengers, solve_shortlist
-from gleanery.operators.keyed import join_summary, top_per_key
-from gleanery.sources.scratch import materialize
+from gleanery.operators.joins import Measured, lookup, measure
+from gleanery.operators.keyed import top_per_key
+from gleanery.session import shuffle_tasks
+from gleanery.sources.scratch import materialize_with
 
-_PRODUCT = f"struct(seq, leaf, price_kg, max_kg, array({', '.join(DIET_NUTRIENTS)}) as nutrients)"
-_REQUEST = ["store_id", "min_items", "max_items", "lo", "hi", "rules"]
+_PRODUCT = f"struct(seq, name, leaf, price_kg, max_kg, array({', '.join(DIET_NUTRIENTS)}) as nutrients)"
+_PRODUCT_LIST = f"sort_array(collect_list({_PRODUCT}))"
 _PER_LOOK_ALIKE = 8
-_BROADCAST_NUMBERS = 4_000_000
 
 
 def cheapest_baskets(scenarios: DataFrame, pool: DataFrame, shortlist: int = 1000, shard: int = 10_000) -> DataFrame:
     """Per scenario: ``candidates``, ``status``, ``cost``, the nutrient bounds ``lo`` and ``hi``, and the ``lines``.
 
-    ``pool`` is read more than once. ``shortlist`` and ``shard`` set how many products a task sees at first and when
-    pricing; they change the running time, not the cost found.
+    Both tables are read more than once. ``shortlist`` and ``shard`` set how many products a task sees at first and
+    when pricing; they change the running time, not the cost found.
     """
-    requests = scenarios.withColumns(
-        {
-            "lo": nutrient_bounds("lo"),
-            "hi": nutrient_bounds("hi"),
-            "rules": F.expr("filter(coalesce(category_rules, array()), r -> r.min_kg > 0)"),
-        }
-    ).withColumn("request", F.sha2(F.to_json(F.struct(*_REQUEST)), 256))
-    seeds = top_per_key(pool, ["store_id"], [F.xxhash64("seq"), "seq"], shortlist).groupBy("store_id")
-    seeds = seeds.agg(F.expr(f"sort_array(collect_list({_PRODUCT})) as products"))
-    answers = _answers(_models(requests, pool).join(seeds, "store_id"), pool, shortlist, shard)
-    return requests.join(answers, "request", "left").selectExpr(
-        *("scenario_id", "store_id", "diet", "coalesce(candidates, 0) as candidates"),
+    asked = scenarios.select("scenario_id", "store_id", "diet", _request().alias("request"))
+    asked = asked.withColumn("problem", F.expr("sha2(to_json(struct(store_id, request)), 256)"))
+    problems = _dealt_out(asked.select("problem", "store_id", "request").distinct())
+    problems = lookup(problems, _shortlists(pool, shortlist), ["store_id"], "problem").withColumn(
+        "request", F.col("request").withField("max_items", F.least("request.max_items", "candidates"))
+    )
+    return lookup(asked, _answers(problems, pool, shortlist, shard), ["problem"], "scenario_id", "left").selectExpr(
+        "scenario_id",
+        "store_id",
+        "diet",
+        "nvl(candidates, 0) as candidates",
         "if(lines is null, 'infeasible', 'optimal') as status",
         "aggregate(lines, 0d, (total, line) -> total + line.kg * line.product.price_kg) as cost",
-        *("lo", "hi", "lines"),
+        "request.lo",
+        "request.hi",
+        "lines",
     )
 
 
-def _models(requests: DataFrame, pool: DataFrame) -> DataFrame:
-    """The bounds of each distinct request: on nutrients, rule weights, all items, and the items that rules take.
+def _request() -> Column:
+    """What a scenario demands: its strictest bounds on each nutrient, and the rules that ask for anything."""
 
-    A rule that no candidate of the store matches is skipped.
-    """
-    stock = pool.groupBy("store_id", "leaf").agg(F.count("*").alias("n"), F.max("max_kg").alias("max_kg"))
-    stocked = (
-        requests.select("request", *_REQUEST)
-        .distinct()
-        .join(stock, "store_id")
-        .groupBy("request", *_REQUEST)
-        .agg(
-            F.sum("n").alias("candidates"),
-            F.expr(
-                "collect_list(if(exists(rules, r -> array_contains(r.categories, leaf)), struct(leaf, max_kg), null))"
-            ).alias("named"),
-        )
-    )
-    active = """filter(transform(rules, r -> struct(
-        r.categories as categories, r.min_kg as min_kg,
-        array_max(filter(named, n -> array_contains(r.categories, n.leaf)).max_kg) as max_kg)), r -> r.max_kg > 0)"""
-    return stocked.withColumns({"rules": F.expr(active), "max_items": F.least("max_items", "candidates")}).selectExpr(
-        *("request", "store_id", "rules.categories as rules"),
-        """struct(
-            candidates, max_items,
-            concat(transform(lo, bound -> nvl(bound, double('-inf'))), rules.min_kg, array(double(nvl(min_items, 0))),
-                   transform(rules, r -> double(ceil(r.min_kg / r.max_kg - 1e-9)))) as lo,
-            concat(transform(hi, bound -> nvl(bound, double('inf'))), array_repeat(double('inf'), size(rules)),
-                   array(double(max_items)), array_repeat(double('inf'), size(rules))) as hi) as model""",
-    )
+    def bounds(strictest: str, side: str, unbounded: str) -> str:
+        found = (f"{strictest}(filter(targets, t -> t.nutrient = '{name}').{side})" for name in DIET_NUTRIENTS)
+        return f"transform(array({', '.join(found)}), bound -> nvl(bound, double('{unbounded}'))) as {side}"
 
-
-def _offers(products: str) -> Column:
-    """Each product's part in the constraints of ``_models``, per kilogram and per item."""
-    ruled = "transform(rules, categories -> if(array_contains(categories, p.leaf), 1d, 0d))"
     return F.expr(
-        f"""transform({products}, p -> struct(
-            p.seq as seq, p.price_kg as price_kg, p.max_kg as max_kg,
-            concat(p.nutrients, {ruled}) as content, concat(array(1d), {ruled}) as counts))"""
+        f"""struct(
+            nvl(min_items, 0) as min_items, max_items,
+            {bounds("array_max", "lo", "-inf")}, {bounds("array_min", "hi", "inf")},
+            filter(nvl(category_rules, array()), r -> r.min_kg > 0 and r.categories is not null) as rules)"""
     )
 
 
+def _dealt_out(problems: DataFrame) -> DataFrame:
+    """A fixed number of partitions: adaptive execution would merge them by bytes, which understate this work."""
+    return problems.repartition(shuffle_tasks(problems.sparkSession), "problem")
+
+
+def _shortlists(pool: DataFrame, size: int) -> DataFrame:
+    """Per store, the number of its ``candidates`` and a list of up to ``size`` of these ``products``."""
+    drawn = top_per_key(pool, ["store_id"], [F.xxhash64("seq"), "seq"], size)
+    lists = drawn.groupBy("store_id").agg(F.expr(_PRODUCT_LIST).alias("products"))
+    return lists.join(pool.groupBy("store_id").agg(F.count("*").alias("candidates")).hint("merge"), "store_id")
+
+
 def _answers(problems: DataFrame, pool: DataFrame, shortlist: int, shard: int) -> DataFrame:
     """Solve, and solve again with a longer shortlist wherever other products challenge the answer."""
-    solved = _solved(problems)
-    final, unproven = [solved.where("proof is null")], solved.where("proof is not null")
-    shards = None
-    while not unproven.isEmpty():
-        shards = _shards(pool, unproven, shard) if shards is None else shards
-        challengers = materialize(_challengers(unproven, shards, shortlist))
-        final.append(unproven.join(challengers, "request", "left_anti"))
-        extended = unproven.join(challengers, "request").withColumn("products", F.concat("products", "challengers"))
-        unproven = _solved(extended)
-        final.append(unproven.where("proof is null"))
-        unproven = unproven.where("proof is not null")
-    return reduce(DataFrame.unionByName, (part.select("request", "model.candidates", "lines") for part in final))
+    final, shards = [], None
+    while True:
+        solved, unproven_count = materialize_with(_solved(problems), F.count("proof"))
+        final.append(solved.where("proof is null"))
+        if not unproven_count:
+            break
+        unproven = solved.where("proof is not null").withColumn("shards", F.ceil(F.col("candidates") / shard))
+        shards = shards or measure(_shards(pool, unproven))
+        challengers, challenged = materialize_with(_challengers(unproven, shards, shortlist), F.count("*"))
+        final.append(unproven.join(challengers, "problem", "left_anti"))
+        if not challenged:
+            break
+        problems = unproven.join(challengers, "problem").withColumn("products", F.concat("products", "challengers"))
+        problems = _dealt_out(problems)
+    return reduce(DataFrame.unionByName, (part.select("problem", "candidates", "lines") for part in final))
 
 
 def _solved(problems: DataFrame) -> DataFrame:
-    kept = ["request", "store_id", "rules", "model"]
-    spread = problems.select(*kept, "products").repartition(_task_count(problems), "request")
-    answered = with_computed(spread, answer=solve_shortlist(F.col("model"), _offers("products")))
-    return materialize(
-        answered.selectExpr(
-            *(*kept, "answer.proof", "if(answer.proof is null, null, products) as products"),
-            "transform(answer.picks, pick -> struct(pick.kg as kg, products[pick.place] as product)) as lines",
-        )
+    return with_computed(problems, answer=solve_shortlist("request", "products", "candidates")).selectExpr(
+        "problem",
+        "store_id",
+        "request",
+        "candidates",
+        "answer.proof",
+        "if(answer.proof is null, null, products) as products",
+        "transform(answer.picks, pick -> struct(pick.kg as kg, products[pick.place] as product)) as lines",
     )
 
 
-def _task_count(rows: DataFrame) -> int:
-    """A fixed number of partitions: adaptive execution would merge them by bytes, which understate this work."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _shards(pool: DataFrame, unproven: DataFrame, size: int) -> DataFrame:
-    """The pools of the large stores, in lists of about ``size`` products."""
-    counts = unproven.select("store_id", F.ceil(F.col("model.candidates") / size).alias("shards")).distinct()
-    dealt = join_summary(pool, counts, ["store_id"]).withColumn("shard", F.pmod(F.xxhash64("seq"), "shards"))
-    lists = dealt.repartition(_task_count(pool), "store_id", "shard").groupBy("store_id", "shard")
-    return materialize(lists.agg(F.expr(f"sort_array(collect_list({_PRODUCT})) as others")))
+def _shards(pool: DataFrame, unproven: DataFrame) -> DataFrame:
+    """The pool of each large store, cut into as many lists as it has ``shards``."""
+    dealt = lookup(pool, unproven.select("store_id", "shards").distinct(), ["store_id"], "seq")
+    lists = dealt.groupBy("store_id", F.expr("pmod(xxhash64(seq), shards) as shard"))
+    return lists.agg(F.expr(_PRODUCT_LIST).alias("others"))
 
 
-def _challengers(unproven: DataFrame, shards: DataFrame, limit: int) -> DataFrame:
+def _challengers(unproven: DataFrame, shards: Measured, limit: int) -> DataFrame:
     """The products to add to each shortlist: a few of every kind. The rest are priced again in the next step."""
-    numbers = "sum(size(proof.profiles) + size(proof.prices) + size(proof.group_prices) + size(products))"
-    fits_everywhere = unproven.selectExpr(numbers).first()[0] <= _BROADCAST_NUMBERS
-    proofs = unproven.selectExpr("request", "store_id", "rules", "model", "proof", "products.seq as shortlisted")
-    found = find_challengers(F.col("model"), _offers("others"), F.col("proof"), F.col("shortlisted"), limit)
-    priced = with_computed(shards.join(proofs.hint("broadcast" if fits_everywhere else "merge"), "store_id"), found=found)
+    visits = unproven.selectExpr("*", "products.seq as shortlisted", "explode(sequence(0, shards - 1)) as shard")
+    found = find_challengers("request", "others", "proof", "shortlisted", limit)
+    priced = with_computed(lookup(visits, shards, ["store_id", "shard"], "problem"), found=found)
     promising = priced.selectExpr(
-        "request", "inline(transform(found, f -> struct(f.promise as promise, f.resembles as kind, others[f.place] as p)))"
+        "problem", "inline(transform(found, f -> struct(f.promise, f.resembles, others[f.place] as product)))"
     )
-    order = [F.desc("promise"), F.col("p.seq")]
-    varied = top_per_key(promising, ["request", "kind"], order, _PER_LOOK_ALIKE).drop("rank")
-    best = top_per_key(varied, ["request"], order, limit)
-    return best.groupBy("request").agg(F.sort_array(F.collect_list("p")).alias("challengers"))
+    order = [F.desc("promise"), F.col("product.seq")]
+    varied = top_per_key(promising, ["problem", "resembles"], order, _PER_LOOK_ALIKE).drop("rank")
+    best = top_per_key(varied, ["problem"], order, limit)
+    return best.groupBy("problem").agg(F.sort_array(F.collect_list("product")).alias("challengers"))

@@ -10,23 +10,31 @@ from gleanery.operators.medians import exact_medians
 from gleanery.sources.scratch import materialize
 
 
-def shopping_lines(baskets: DataFrame, pool: DataFrame) -> DataFrame:
-    """What to buy: grams, cost and nutrients of each product in each basket, one-gram lines included."""
-    lines = baskets.selectExpr("scenario_id", "store_id", "cost as basket_cost", "inline(lines)")
-    named = lines.withColumn("seq", F.col("product.seq")).join(pool.select("seq", "name"), "seq")
-    return named.selectExpr(
-        *("scenario_id", "store_id", "seq as product_seq", "name", "product.leaf"),
-        *("kg * 1000 as grams", "kg * product.price_kg as cost"),
+def shopping_lines(baskets: DataFrame) -> DataFrame:
+    """What to buy: grams, cost and nutrients of each product in each basket, by category. One-gram lines count."""
+    by_category = "array_sort(transform(lines, line -> struct(line.product.leaf, line.product, line.kg)))"
+    lines = baskets.selectExpr("scenario_id", "store_id", "cost as basket_cost", f"inline({by_category})")
+    return lines.selectExpr(
+        "scenario_id",
+        "store_id",
+        "product.seq as product_seq",
+        "product.name",
+        "leaf",
+        "kg * 1000 as grams",
+        "kg * product.price_kg as cost",
         *(f"kg * product.nutrients[{n}] as {name}" for n, name in enumerate(DIET_NUTRIENTS)),
         "basket_cost",
     )
 
 
 def nutrient_totals(baskets: DataFrame) -> DataFrame:
-    """Each basket's total of every nutrient, beside the bounds that it had to meet."""
+    """Each basket's total of every nutrient, beside the bounds that it had to meet; null stands for no bound."""
     nutrients = baskets.where("status = 'optimal'").select("*", F.posexplode(F.lit(list(DIET_NUTRIENTS))))
     return nutrients.selectExpr(
-        *("scenario_id", "col as nutrient", "lo[pos] as lo", "hi[pos] as hi"),
+        "scenario_id",
+        "col as nutrient",
+        "nullif(lo[pos], double('-inf')) as lo",
+        "nullif(hi[pos], double('inf')) as hi",
         "aggregate(lines, 0d, (total, line) -> total + line.kg * line.product.nutrients[pos]) as total",
         "cost as basket_cost",
     )

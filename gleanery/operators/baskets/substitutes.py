@@ -14,46 +14,62 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gleanery.operators.keyed import first_per_key, join_summary, top_per_key
+from gleanery.operators.joins import Measured, lookup, measure
+from gleanery.operators.keyed import first_per_key, top_per_key
+from gleanery.session import shuffle_tasks
 from gleanery.sources.scratch import materialize
 
 AXES = ("protein", "fat", "carbs", "fibre", "sugars", "salt")
 
 _CELL = ["store_id", "cell"]
-_FIELDS = ["seq", "price_kg", "name_key", *AXES]
-_LISTED = f"sort_array(collect_list(struct({', '.join(_FIELDS)})))"
-_MATCHES = "array<struct<product_seq: bigint, substitute_seq: bigint, distance: double, saving_kg: double>>"
+_FIELDS = ["price_kg", "seq", "name_key", *AXES]
+_BY_PRICE = f"sort_array(collect_list(struct({', '.join(_FIELDS)})))"
+_MATCH = {"product_seq": "bigint", "substitute_seq": "bigint", "distance": "double", "saving_kg": "double"}
+_DISTANCES_AT_ONCE = 65_536
 
 
-def cheaper_substitutes(pool: DataFrame, cell_size: int = 1024) -> DataFrame:
-    """Per candidate that has an alternative: the nearest one, its Euclidean ``distance`` and the saving per kilogram."""
+def cheaper_substitutes(pool: DataFrame, cell_size: int = 8192) -> DataFrame:
+    """Per candidate that has an alternative: the nearest one, its Euclidean ``distance`` and the saving per kg."""
     products = pool.withColumn("name_key", F.xxhash64("name")).select("store_id", *_FIELDS)
-    large = materialize(products.groupBy("store_id").count().where(F.col("count") > cell_size))
-    stores = products.join(large, "store_id", "left_anti").groupBy("store_id").agg(F.expr(_LISTED).alias("offers"))
-    found = _matches(stores.withColumn("seekers", F.col("offers")))
-    if not large.isEmpty():
-        found = found.unionByName(_in_large_stores(materialize(products.join(large, "store_id", "left_semi")), cell_size))
+    large = measure(products.groupBy("store_id").count().where(F.col("count") > cell_size))
+    ordinary = _lists(lookup(products, large, ["store_id"], "seq", "left_anti"), ["store_id"], "offers")
+    found = _matches(ordinary.withColumn("seekers", F.col("offers")))
+    if large.count:
+        crowded = materialize(lookup(products, large, ["store_id"], "seq", "left_semi"))
+        found = found.unionByName(_in_large_stores(crowded, cell_size))
     return found.select("product_seq", "store_id", "substitute_seq", "distance", "saving_kg")
 
 
+def _lists(products: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Bounded groups as lists, in a fixed number of partitions, because bytes understate the work on them."""
+    groups = products.repartition(shuffle_tasks(products.sparkSession), *keys).groupBy(*keys)
+    return groups.agg(F.expr(_BY_PRICE).alias(name))
+
+
 def _matches(lists: DataFrame) -> DataFrame:
     """Match each of a row's ``seekers`` with the nearest of its ``offers`` that is an alternative."""
 
-    def nearest(seekers: pa.ListScalar, offers: pa.ListScalar) -> pa.StructArray:
-        seq, price, name, *point = (field.to_numpy() for field in seekers.values.flatten())
-        their_seq, their_price, their_name, *their_point = (field.to_numpy() for field in offers.values.flatten())
-        allowed = (their_price < price[:, None]) & (their_name != name[:, None])
-        squares = np.where(allowed, sum((own[:, None] - theirs) ** 2 for own, theirs in zip(point, their_point)), np.inf)
-        served = np.flatnonzero(allowed.any(axis=1))
-        best = squares[served].argmin(axis=1)
-        columns = seq[served], their_seq[best], np.sqrt(squares[served, best]), price[served] - their_price[best]
-        return pa.StructArray.from_arrays(columns, ["product_seq", "substitute_seq", "distance", "saving_kg"])
-
     def nearest_alternatives(seekers: pa.Array, offers: pa.Array) -> pa.Array:
-        rows = list(map(nearest, seekers, offers))
+        rows = list(map(_nearest, seekers, offers))
         return pa.ListArray.from_arrays(np.cumsum([0, *map(len, rows)]), pa.concat_arrays(rows))
 
-    return lists.select("store_id", F.inline(F.arrow_udf(nearest_alternatives, _MATCHES)("seekers", "offers")))
+    match = ", ".join(f"{name}: {kind}" for name, kind in _MATCH.items())
+    search = F.arrow_udf(nearest_alternatives, f"array<struct<{match}>>")
+    return lists.select("store_id", F.inline(search("seekers", "offers")))
+
+
+def _nearest(seekers: pa.ListScalar, offers: pa.ListScalar) -> pa.StructArray:
+    price, seq, name, *point = (field.to_numpy() for field in seekers.values.flatten())
+    their_price, their_seq, their_name, *their_point = (field.to_numpy() for field in offers.values.flatten())
+    best, square = np.zeros(len(seq), dtype=int), np.full(len(seq), np.inf)
+    step = _DISTANCES_AT_ONCE // len(their_seq) + 1
+    for some in (slice(start, start + step) for start in range(0, len(seq), step)):
+        cheaper = slice(np.searchsorted(their_price, price[some].max()) + 1)
+        squares = sum((own[some, None] - theirs[cheaper]) ** 2 for own, theirs in zip(point, their_point))
+        squares[(their_price[cheaper] >= price[some, None]) | (their_name[cheaper] == name[some, None])] = np.inf
+        best[some], square[some] = squares.argmin(axis=1), squares.min(axis=1)
+    columns = seq, their_seq[best], np.sqrt(square), price - their_price[best]
+    return pa.StructArray.from_arrays([column[square < np.inf] for column in columns], list(_MATCH))
 
 
 def _in_large_stores(products: DataFrame, cell_size: int) -> DataFrame:
@@ -61,42 +77,45 @@ def _in_large_stores(products: DataFrame, cell_size: int) -> DataFrame:
     spot = ["store_id", *AXES]
     named = first_per_key(products, [*spot, "name_key"], F.struct("price_kg", "seq"))
     offers, levels = _cell_tree(top_per_key(named, spot, ["price_kg", "seq"], 2), cell_size)
-    cells = materialize(offers.groupBy(*_CELL).agg(F.expr(_LISTED).alias("offers")))
+    cells = measure(_lists(offers, _CELL, "offers"))
 
-    seekers = materialize(products.join(offers.where("rank = 1").select(*spot, "cell"), spot))
+    seekers = materialize(lookup(products, offers.where("rank = 1").select(*spot, "cell"), spot, "seq"))
     at_home = materialize(_visit(seekers, cells, cell_size))
     reach = at_home.selectExpr("product_seq as seq", "distance * distance as reach")
     seekers = seekers.withColumnRenamed("cell", "home").join(reach, "seq", "left").fillna(float("inf"), ["reach"])
-    elsewhere = _visit(materialize(_cells_in_reach(seekers, levels)), cells, cell_size)
+    elsewhere = _visit(_cells_in_reach(seekers, levels), cells, cell_size)
     return first_per_key(at_home.unionByName(elsewhere), ["product_seq"], F.struct("distance", "substitute_seq"))
 
 
-def _cell_tree(offers: DataFrame, cell_size: int) -> tuple[DataFrame, list[DataFrame]]:
-    """The offers with their ``cell``, and the boxes of every level. A full cell is cut at its mean, on its wide axes."""
+def _cell_tree(offers: DataFrame, cell_size: int) -> tuple[DataFrame, list[Measured]]:
+    """The offers with their ``cell``, and the boxes of every level.
+
+    A full cell is cut at its mean, on its wide axes. A cell's name is its parent's plus a digit per axis.
+    """
     widest = f"greatest({', '.join(f'spread_{axis}' for axis in AXES)})"
     upper_half = [
         f"int(spread_{axis} * 2 >= {widest} and {axis} > low_{axis} and {axis} >= least(mean_{axis}, high_{axis}))"
         for axis in AXES
     ]
-    measures = {"low": "min", "high": "max", "mean": "avg", "spread": "stddev_pop"}
+    figures = {"low": "min", "high": "max", "mean": "avg", "spread": "stddev_pop"}
     placed, levels = [], []
     unplaced = materialize(offers.withColumn("cell", F.lit("")))
     while True:
         boxes = unplaced.groupBy(*_CELL).agg(
             F.expr(f"count(*) > {max(cell_size, 2)} as full"),
-            F.expr(f"min_by(struct({', '.join(_FIELDS)}), price_kg) as cheapest"),
-            *(F.expr(f"{measure}({axis}) as {name}_{axis}") for name, measure in measures.items() for axis in AXES),
+            F.expr(f"min(struct({', '.join(_FIELDS)})) as cheapest"),
+            *(F.expr(f"{figure}({axis}) as {name}_{axis}") for name, figure in figures.items() for axis in AXES),
         )
-        levels.append(materialize(boxes))
-        if levels[-1].where("full").isEmpty():
+        levels.append(measure(boxes, F.count_if("full")))
+        if not levels[-1].totals[0]:
             return materialize(reduce(DataFrame.unionByName, placed, unplaced)), levels
-        boxed = unplaced.join(levels[-1], _CELL)
+        boxed = lookup(unplaced, levels[-1], _CELL, "seq")
         placed.append(boxed.where("not full").select(unplaced.columns))
         cut = boxed.where("full").withColumn("cell", F.expr(f"concat(cell, {', '.join(upper_half)})"))
         unplaced = materialize(cut.select(unplaced.columns))
 
 
-def _cells_in_reach(seekers: DataFrame, levels: list[DataFrame]) -> DataFrame:
+def _cells_in_reach(seekers: DataFrame, levels: list[Measured]) -> DataFrame:
     """Walk down the tree into every box that holds something cheaper within a seeker's squared ``reach``."""
     to_box = " + ".join(f"power(greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0), 2)" for axis in AXES)
     to_cheapest = " + ".join(f"power({axis} - cheapest.{axis}, 2)" for axis in AXES)
@@ -104,18 +123,22 @@ def _cells_in_reach(seekers: DataFrame, levels: list[DataFrame]) -> DataFrame:
     assured = F.min(F.expr(f"if(cheapest.name_key != name_key, {to_cheapest}, null)")).over(Window.partitionBy("seq"))
     walking, arrived = seekers.where("reach > 0").withColumn("parent", F.lit("")), []
     for boxes in levels[1:]:
-        children = boxes.withColumn("parent", F.expr(f"left(cell, length(cell) - {len(AXES)})"))
-        near = walking.join(children, ["store_id", "parent"]).withColumn("gap", F.expr(to_box))
-        near = near.where("cheapest.price_kg < price_kg and gap <= reach").withColumn("reach", F.least("reach", assured))
-        near = materialize(near.where("gap <= reach and cell != home").select(*seekers.columns, "cell", "full"))
+        children = boxes.select_expr("*", f"left(cell, length(cell) - {len(AXES)}) as parent")
+        near = (
+            lookup(walking, children, ["store_id", "parent"], "seq")
+            .withColumn("gap", F.expr(to_box))
+            .where("cheapest.price_kg < price_kg and gap <= reach")
+            .withColumn("reach", F.least("reach", assured))
+            .where("gap <= reach and cell != home")
+        )
+        near = materialize(near.select(*seekers.columns, "cell", "full"))
         arrived.append(near.where("not full"))
         walking = near.where("full").drop("full").withColumnRenamed("cell", "parent")
     return reduce(DataFrame.unionByName, arrived).select(*_CELL, *_FIELDS)
 
 
-def _visit(visits: DataFrame, cells: DataFrame, party_size: int) -> DataFrame:
+def _visit(visits: DataFrame, cells: Measured, cell_size: int) -> DataFrame:
     """Search each cell for its visitors. A crowded cell is searched by several parties side by side."""
-    parties = visits.groupBy(*_CELL).agg(F.ceil(F.count("*") / party_size).alias("parties"))
-    dealt = join_summary(visits, parties, _CELL).withColumn("party", F.pmod(F.xxhash64("seq"), "parties"))
-    lists = dealt.repartition(*_CELL, "party").groupBy(*_CELL, "party").agg(F.expr(_LISTED).alias("seekers"))
-    return _matches(lists.join(cells, _CELL))
+    parties = visits.groupBy(*_CELL).agg(F.ceil(F.count("*") * 4 / cell_size).alias("parties"))
+    dealt = lookup(visits, parties, _CELL, "seq").withColumn("party", F.expr("pmod(xxhash64(seq), parties)"))
+    return _matches(lookup(_lists(dealt, [*_CELL, "party"], "seekers"), cells, _CELL, "party"))

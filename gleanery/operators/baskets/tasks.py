@@ -1,62 +1,92 @@
-"""The two steps of basket planning that run in Python, as Arrow functions over one bounded problem per row."""
+"""The two steps of basket planning that run in Python, as Arrow functions over one bounded problem per row.
+
+A ``request`` has ``min_items``, ``max_items``, the nutrient bounds ``lo`` and ``hi``, and category ``rules``.
+``products`` is a list of ``seq``, ``leaf``, ``price_kg``, ``max_kg`` and ``nutrients``.
+"""
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from gleanery.operators.baskets.search import Offers, challenge, cheapest_basket
 
-_PROOF_PARTS = ("profiles", "prices", "group_prices", "cost_weight", "margin")
+_PROOF_PARTS = ("rule_caps", "profiles", "prices", "group_prices", "cost_weight", "margin")
 _ANSWER = pa.struct(
-    [
-        ("picks", pa.list_(pa.struct([("place", pa.int32()), ("kg", pa.float64())]))),
-        ("proof", pa.struct([(part, pa.list_(pa.float64())) for part in _PROOF_PARTS])),
-    ]
+    {
+        "picks": pa.list_(pa.struct({"place": pa.int32(), "kg": pa.float64()})),
+        "proof": pa.struct(dict.fromkeys(_PROOF_PARTS, pa.list_(pa.float64()))),
+    }
 )
-_CHALLENGERS = pa.list_(pa.struct([("place", pa.int32()), ("promise", pa.float64()), ("resembles", pa.int32())]))
+_CHALLENGERS = pa.list_(pa.struct({"place": pa.int32(), "promise": pa.float64(), "resembles": pa.int32()}))
 
 
-def solve_shortlist(model: Column, offers: Column) -> Column:
-    """The ``picks`` of a cheapest basket, null if there is none; and a ``proof`` if the offers are not all there are."""
+def solve_shortlist(request: str, products: str, candidates: str) -> Column:
+    """The ``picks`` of a cheapest basket, null if there is none; and a ``proof`` if there are further candidates."""
 
-    def solve(model: pa.StructScalar, listed: pa.ListScalar) -> tuple:
-        kg, proof = cheapest_basket(*_scaled(model, listed))
+    def solve(request: dict, listed: pa.ListScalar, candidates: int) -> tuple:
+        caps = _rule_portions(request, listed.values).max(axis=0)
+        kg, proof = cheapest_basket(*_model(request, listed.values, caps))
         picks = None if kg is None else [(place, kg[place]) for place in np.flatnonzero(kg)]
-        return picks, proof if len(listed) < model["candidates"].as_py() else None
+        return picks, proof | {"rule_caps": caps} if len(listed) < candidates else None
 
-    def solve_baskets(models: pa.Array, lists: pa.Array) -> pa.Array:
-        return pa.array(map(solve, models, lists), _ANSWER)
+    def solve_baskets(requests: pa.Array, lists: pa.Array, counts: pa.Array) -> pa.Array:
+        return pa.array(map(solve, requests.to_pylist(), lists, counts.to_pylist()), _ANSWER)
 
-    return F.arrow_udf(solve_baskets, from_arrow_type(_ANSWER))(model, offers)
+    return F.arrow_udf(solve_baskets, from_arrow_type(_ANSWER))(request, products, candidates)
 
 
-def find_challengers(model: Column, offers: Column, proof: Column, shortlisted: Column, limit: int) -> Column:
-    """Up to ``limit`` offers that are not ``shortlisted`` and might overturn ``proof``, the most promising first."""
+def find_challengers(request: str, products: str, proof: str, shortlisted: str, limit: int) -> Column:
+    """Up to ``limit`` products that are not ``shortlisted`` and might overturn ``proof``, the most promising first."""
 
-    def find(model: pa.StructScalar, listed: pa.ListScalar, proof: pa.StructScalar, known: pa.ListScalar) -> list:
+    def find(request: dict, listed: pa.ListScalar, proof: pa.StructScalar, known: pa.ListScalar) -> list:
         parts = {part: proof[part].values.to_numpy() for part in _PROOF_PARTS}
-        promise, resembles = challenge(_scaled(model, listed)[0], parts, model["max_items"].as_py())
+        offers, _, _ = _model(request, listed.values, parts["rule_caps"])
+        promise, resembles = challenge(offers, parts, request["max_items"])
+        # A rule that the shortlist could not serve was skipped; a product that serves it changes the problem itself.
+        promise[(_rule_portions(request, listed.values) > parts["rule_caps"]).any(axis=1)] = np.inf
         promise[np.isin(listed.values.field("seq").to_numpy(), known.values.to_numpy())] = 0
         best = np.argsort(-promise, kind="stable")[:limit]
         return [(place, promise[place], resembles[place]) for place in best[promise[best] > 0]]
 
-    def price_products(models: pa.Array, lists: pa.Array, proofs: pa.Array, known: pa.Array) -> pa.Array:
-        return pa.array(map(find, models, lists, proofs, known), _CHALLENGERS)
-
-    return F.arrow_udf(price_products, from_arrow_type(_CHALLENGERS))(model, offers, proof, shortlisted)
-
-
-def _scaled(model: pa.StructScalar, listed: pa.ListScalar) -> tuple[Offers, np.ndarray, np.ndarray]:
-    """The problem as arrays, with every weight constraint measured in units of its own bound."""
-    price_kg, max_kg = (listed.values.field(name).to_numpy() for name in ("price_kg", "max_kg"))
-    content, counts = (
-        listed.values.field(name).flatten().to_numpy().reshape(len(listed), -1) for name in ("content", "counts")
+    def price_products(requests: pa.Array, lists: pa.Array, proofs: pa.Array, known: pa.Array) -> pa.Array:
+        return pa.array(map(find, requests.to_pylist(), lists, proofs, known), _CHALLENGERS)
+
+    return F.arrow_udf(price_products, from_arrow_type(_CHALLENGERS))(request, products, proof, shortlisted)
+
+
+def _rule_portions(request: dict, products: pa.StructArray) -> np.ndarray:
+    """The most kilograms that each product (row) can give to each category rule (column)."""
+    named = (pc.is_in(products.field("leaf"), pa.array(rule["categories"], pa.string())) for rule in request["rules"])
+    members = np.reshape([matches.to_numpy(zero_copy_only=False) for matches in named], (-1, len(products)))
+    return (members * products.field("max_kg").to_numpy()).T
+
+
+def _model(request: dict, products: pa.StructArray, rule_caps: np.ndarray) -> tuple[Offers, np.ndarray, np.ndarray]:
+    """The offers, and the bounds on nutrients, on the rules' weights, on all items and on the items of each rule.
+
+    ``rule_caps`` is the largest portion that any product gives to each rule. Rules without one are skipped.
+    """
+    served = rule_caps > 0
+    members = _rule_portions(request, products)[:, served] > 0
+    min_kg = np.array([rule["min_kg"] for rule in request["rules"]])[served]
+    unbounded = np.full(len(min_kg), np.inf)
+    weights = np.array([[*request["lo"], *min_kg], [*request["hi"], *unbounded]])
+    fewest = np.ceil(min_kg / rule_caps[served] - 1e-9)
+    items = np.array([[request["min_items"], *fewest], [request["max_items"], *unbounded]])
+
+    # Every weight is measured in units of its own bound, so that the solver's tolerances are relative ones.
+    units = np.abs(np.where(np.isfinite(weights), weights, 0)).max(axis=0)
+    units[units == 0] = 1
+    nutrients = products.field("nutrients").flatten().to_numpy().reshape(len(products), -1)
+    offers = Offers(
+        price_kg=products.field("price_kg").to_numpy(),
+        max_kg=products.field("max_kg").to_numpy(),
+        content=np.hstack([nutrients, members]) / units,
+        counts=np.hstack([np.ones((len(products), 1)), members]),
     )
-    bounds = np.array([model["lo"].values.to_numpy(), model["hi"].values.to_numpy()])
-    units = np.abs(np.where(np.isfinite(bounds), bounds, 0)).max(axis=0)
-    units[(units == 0) | (np.arange(len(units)) >= content.shape[1])] = 1
-    return Offers(price_kg, max_kg, content / units[: content.shape[1]], counts), *(bounds / units)
+    return offers, *np.hstack([weights / units, items])

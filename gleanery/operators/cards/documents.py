@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.binding import with_computed
 from gleanery.functions.text import fill_template, trim, word_count
+from gleanery.sources.scratch import materialize
 
 _BLANK_LINE = r"(?U)\n\s*\n"
+_BLOCK = ["doc_id", "block", "path"]
 
 
 def _page_blocks(pages: DataFrame, block_bits: int) -> DataFrame:
@@ -17,12 +19,9 @@ def _page_blocks(pages: DataFrame, block_bits: int) -> DataFrame:
         F.min_by("path", "page_no").alias("path"),
         F.sort_array(F.collect_set(F.struct("page_no", "text"))).alias("all_pages"),
     )
-    return blocks.selectExpr(
-        "doc_id", "block", "path", "size(all_pages) as pages", "filter(all_pages.text, text -> text != '') as texts"
-    ).selectExpr(
-        *("doc_id", "block", "path", "pages", "size(texts) as text_pages"),
-        r"array_join(array_append(texts, ''), '\n') as text",
-    )
+    texts = blocks.withColumn("texts", F.expr("filter(all_pages.text, text -> text != '')"))
+    figures = ["size(all_pages) as pages", "size(texts) as text_pages"]
+    return texts.selectExpr(*_BLOCK, *figures, r"array_join(array_append(texts, ''), '\n') as text")
 
 
 def _joined_by_block(text: str) -> Column:
@@ -50,45 +49,54 @@ def split_paragraphs(pages: DataFrame, min_words: int = 11, block_bits: int = 8)
     piece, which may continue in a neighbouring block, are sent on to be sewn together. A *seam* is such a sewn
     paragraph; it is followed by the inner paragraphs of the block in which it ends.
     """
-
-    def paragraph(piece: Column) -> Column:
-        text = F.replace(trim(piece), F.lit("\n"), F.lit(" "))
-        return F.struct(word_count(piece).alias("words"), text.alias("text"))
-
-    def long_enough(pieces: Column) -> Column:
-        return F.filter(F.transform(pieces, paragraph), lambda found: found["words"] >= min_words)
-
     # The leading line feed stands for the one that ends the previous block; the head leaves it out again.
-    blocks = with_computed(_page_blocks(pages, block_bits), pieces=F.split(F.concat(F.lit("\n"), "text"), _BLANK_LINE))
-    blocks = with_computed(blocks, inner=long_enough(F.expr("slice(pieces, 2, greatest(size(pieces) - 2, 0))")))
-
-    edges = blocks.selectExpr(
-        *("doc_id", "block", "path", "size(pieces) > 1 as breaks", "size(inner) as inner_count"),
-        *("substr(pieces[0], 2) as head", "if(size(pieces) > 1, element_at(pieces, -1), '') as tail"),
+    pieces = F.split(F.concat(F.lit("\n"), "text"), _BLANK_LINE)
+    inner = _long_enough(F.expr("slice(pieces, 2, greatest(size(pieces) - 2, 0))"), min_words)
+    blocks = materialize(
+        with_computed(_page_blocks(pages, block_bits), pieces=pieces).select(
+            *_BLOCK,
+            inner.alias("inner"),
+            F.expr("size(pieces) > 1 as breaks"),
+            F.expr("substr(pieces[0], 2) as head"),
+            F.expr("if(size(pieces) > 1, element_at(pieces, -1), '') as tail"),
+        )
+    )
+    placed = _seams(blocks, min_words).join(blocks.select("doc_id", "block", "inner"), ["doc_id", "block"], "left")
+    listed = placed.selectExpr("doc_id", "path", "before", "total", "posexplode(concat(sewn, nvl(inner, array())))")
+    return listed.selectExpr(
+        "doc_id", "int(before + pos + 1) as para_no", "col.words", "col.text", "path", "int(total) as paragraphs_total"
     )
+
+
+def _seams(blocks: DataFrame, min_words: int) -> DataFrame:
+    """Each seam with the ``block`` in which it ends, the paragraphs ``before`` it and the document's ``total``."""
     by_block = Window.partitionBy("doc_id").orderBy("block")
-    edges = edges.withColumns({"after": F.count_if("breaks").over(by_block), "path": F.first("path").over(by_block)})
+    edges = blocks.withColumn("inner", F.size("inner")).withColumns(
+        {"after": F.count_if("breaks").over(by_block), "path": F.first("path").over(by_block)}
+    )
     fragments = edges.selectExpr(
-        *("doc_id", "block", "path"),
-        """stack(2, after - int(breaks), head, if(breaks, block, null), inner_count,
-                    after, tail, null, 0) as (seam, fragment, ends_in, inner_count)""",
+        *_BLOCK,
+        """stack(2, after - int(breaks), head, if(breaks, block, null), inner,
+                    after, tail, null, 0) as (seam, fragment, ends_in, followers)""",
     )
     seams = fragments.groupBy("doc_id", "path", "seam").agg(
-        long_enough(F.array(_joined_by_block("fragment"))).alias("sewn"),
+        _long_enough(F.array(_joined_by_block("fragment")), min_words).alias("sewn"),
         F.max("ends_in").alias("block"),
-        F.sum("inner_count").alias("inner_count"),
+        F.sum("followers").alias("followers"),
     )
-    count = F.size("sewn") + F.col("inner_count")
+    count = F.expr("size(sewn) + followers")
     document = Window.partitionBy("doc_id")
-    seams = seams.withColumns(
+    return seams.withColumns(
         {"before": F.sum(count).over(document.orderBy("seam")) - count, "total": F.sum(count).over(document)}
     )
-    listed = seams.join(blocks.select("doc_id", "block", "inner"), ["doc_id", "block"], "left").selectExpr(
-        "doc_id", "path", "before", "total", "posexplode(concat(sewn, coalesce(inner, array())))"
-    )
-    return listed.selectExpr(
-        "doc_id", "int(before + pos + 1) as para_no", "col.words", "col.text", "path", "int(total) as paragraphs_total"
-    )
+
+
+def _long_enough(pieces: Column, min_words: int) -> Column:
+    def paragraph(piece: Column) -> Column:
+        text = F.replace(trim(piece), F.lit("\n"), F.lit(" "))
+        return F.struct(word_count(piece).alias("words"), text.alias("text"))
+
+    return F.filter(F.transform(pieces, paragraph), lambda found: found["words"] >= min_words)
 
 
 def first_paragraphs(paragraphs: DataFrame, limit: int) -> DataFrame:

@@ -57,8 +57,12 @@ def distinct_notes(paired: DataFrame, deck: str = DECK) -> DataFrame:
     """One note per distinct card text, from the first paragraph that gave it, tagged with its source file."""
     first = first_per_key(paired.where("text is not null"), ["text"], F.struct("doc_id", "para_no"))
     return first.select(
-        *("doc_id", "para_no", F.lit(deck).alias("deck"), F.lit(NOTE_MODEL).alias("model")),
-        *("text", F.col("explanation").alias("extra")),
+        "doc_id",
+        "para_no",
+        F.lit(deck).alias("deck"),
+        F.lit(NOTE_MODEL).alias("model"),
+        "text",
+        F.col("explanation").alias("extra"),
         F.concat(F.lit("source_"), slug(file_stem("path"), " -")).alias("source_tag"),
         "status",
     )
@@ -68,7 +72,9 @@ def note_payloads(notes: DataFrame, tag: str = FIXED_TAG) -> DataFrame:
     """Notes in the nested form in which a flashcard application imports them."""
     scope = F.struct(F.col("deck").alias("deckName"), F.lit(False).alias("checkChildren"))
     options = F.struct(
-        F.lit(False).alias("allowDuplicate"), F.lit("deck").alias("duplicateScope"), scope.alias("duplicateScopeOptions")
+        F.lit(False).alias("allowDuplicate"),
+        F.lit("deck").alias("duplicateScope"),
+        scope.alias("duplicateScopeOptions"),
     )
     return notes.select(
         F.col("deck").alias("deckName"),
@@ -88,6 +94,11 @@ def card_tallies(pages: DataFrame, paired: DataFrame) -> DataFrame:
     noted = noted.agg(F.count("*").alias("added"), F.expr("count_if(status = 'fallback') as fallbacks"))
     counts = pages.select("doc_id").distinct().join(drafted, "doc_id", "left").join(noted, "doc_id", "left").fillna(0)
     return counts.selectExpr(
-        *("doc_id", "paragraphs", "paragraphs - answered as unanswered", "answered - usable as rejected"),
-        *("usable - added as duplicates", "added", "fallbacks"),
+        "doc_id",
+        "paragraphs",
+        "paragraphs - answered as unanswered",
+        "answered - usable as rejected",
+        "usable - added as duplicates",
+        "added",
+        "fallbacks",
     )

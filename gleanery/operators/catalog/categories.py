@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.markup import Selector, select_elements
+from gleanery.functions.html_pages import Selector, select_elements
 from gleanery.functions.urls import canonical_url, resolve_url
 from gleanery.operators.catalog.sitemaps import PRODUCT_SECTION
 from gleanery.operators.hierarchy import ancestor_chains
-from gleanery.operators.keyed import first_per_key, join_summary, last_per_key
+from gleanery.operators.joins import lookup
+from gleanery.operators.keyed import first_per_key, last_per_key
 
 SHOP = "https://shop.example/"
 PATH_SEPARATOR = " -> "
@@ -31,6 +32,11 @@ def leaf_of(category: Column | str) -> Column:
     return F.substring_index(category, PATH_SEPARATOR, -1)
 
 
+def known_leaf(category: Column) -> Column:
+    """The leaf of a real category; null for a missing one or an id that no menu has."""
+    return F.when(~is_missing(category) & ~category.startswith(UNKNOWN_ID_PREFIX), leaf_of(category))
+
+
 def category_chains(nodes: DataFrame) -> DataFrame:
     """The latest version of every menu entry, with the ids and labels of its chain from the top."""
     entries = nodes.selectExpr("id", "seq", "menu_id", "coalesce(label, '') as label", "parent_id")
@@ -41,7 +47,7 @@ def category_paths(chains: DataFrame) -> DataFrame:
     """Each category's full path and first three levels. A root that a whole menu shares is left out of its paths."""
     menus = chains.groupBy("menu_id").agg(F.expr("min(labels[0]) = max(labels[0]) as common_root"))
     shown = F.expr("if(common_root, slice(labels, 2, size(labels)), labels)")
-    return join_summary(chains, menus, ["menu_id"]).select(
+    return lookup(chains, menus, ["menu_id"], "id").select(
         F.col("id").alias("category_id"),
         "menu_id",
         F.array_join(shown, PATH_SEPARATOR).alias("path"),
@@ -55,7 +61,7 @@ def lookup_categories(products: DataFrame, paths: DataFrame) -> DataFrame:
     """Replace ``leaf_id`` by the ``category`` path, by ``N/A`` if it is null, or by a marker if no menu has it."""
     known = paths.selectExpr("cast(category_id as string) as leaf_id", "path")
     category = F.coalesce("path", F.concat(F.lit(UNKNOWN_ID_PREFIX), "leaf_id"), F.lit("N/A"))
-    return products.join(known, "leaf_id", "left").withColumn("category", category).drop("leaf_id", "path")
+    return lookup(products, known, ["leaf_id"], "code", "left").withColumn("category", category).drop("leaf_id", "path")
 
 
 def subtree_totals(chains: DataFrame, products: DataFrame) -> DataFrame:
@@ -100,11 +106,13 @@ def first_claims(links: DataFrame) -> DataFrame:
 def backfill_categories(products: DataFrame, claims: DataFrame) -> DataFrame:
     """Fill missing categories from ``claims`` and add ``backfilled``. Only rows that lack a category are shuffled."""
     fillable = is_missing(F.col("category")) & F.col("url").isNotNull()
-    matched = products.where(fillable).join(claims.selectExpr("url", "category as _claimed"), "url", "left")
+    gaps = products.where(fillable).withColumn("_content", F.xxhash64(*products.columns))
+    matched = lookup(gaps, claims.selectExpr("url", "category as _claimed"), ["url"], "_content", "left")
     filled = matched.withColumns(
         {"category": F.coalesce("_claimed", "category"), "backfilled": F.col("_claimed").isNotNull()}
     )
-    return products.where(~fillable).withColumn("backfilled", F.lit(False)).unionByName(filled.drop("_claimed"))
+    untouched = products.where(~fillable).withColumn("backfilled", F.lit(False))
+    return untouched.unionByName(filled.drop("_content", "_claimed"))
 
 
 def link_tallies(pages: DataFrame, links: DataFrame, products: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -59,6 +60,8 @@ riferimento, selenio, silice, solfato, sorgente, taurina, tiamina, tiglio, tript
 valori nutritivi, vit, vnr, zinco""".replace("\n", " ").split(", ")
 )
 
+_CLEAN = "[a-z0-9]+( [a-z0-9]+)*"
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -99,7 +102,12 @@ def match_labels(rows: DataFrame, labels: Column, vocabulary: Vocabulary) -> Dat
     def by_rules(cleaned: Column) -> Column:
         return F.struct(cleaned.alias("cleaned"), _rule_match(cleaned, vocabulary).alias("match"))
 
-    ruled = with_computed(rows, _ruled=F.transform(F.transform(labels, clean_label), by_rules))
+    def cleaned(label: Column) -> Column:
+        # Most labels are an entry of the dictionary but for their case, and need no further cleaning.
+        listed = [text for texts in vocabulary.exact.values() for text in texts if re.fullmatch(_CLEAN, text)]
+        return F.when(F.lower(label).isin(listed), F.lower(label)).otherwise(clean_label(label))
+
+    ruled = with_computed(rows, _ruled=F.transform(F.transform(labels, cleaned), by_rules))
     leftovers = F.expr("transform(_ruled, label -> if(label.match is null, label.cleaned, null))")
     if vocabulary.lenient:
         closest = closest_leniently(leftovers, names)
@@ -109,7 +117,7 @@ def match_labels(rows: DataFrame, labels: Column, vocabulary: Vocabulary) -> Dat
 
 
 def _match(nutrient: Column | str | None, method: str) -> Column:
-    return F.struct(F.lit(nutrient).cast("string").alias("nutrient"), F.lit(method).alias("method"))
+    return F.named_struct(F.lit("nutrient"), F.lit(nutrient), F.lit("method"), F.lit(method))
 
 
 def _rule_match(cleaned: Column, vocabulary: Vocabulary) -> Column:
@@ -136,7 +144,7 @@ def normalize_labels(labels: DataFrame, vocabulary: Vocabulary = Vocabulary()) -
 
 
 def nearest_nutrients(cleaned: DataFrame, vocabulary: Vocabulary = Vocabulary()) -> DataFrame:
-    """Add the ``nutrient`` whose name is most like the ``cleaned`` text, its ``score``, and whether it is ``accepted``."""
+    """Add the ``nutrient`` whose name is most like the ``cleaned`` text, with its ``score`` and ``accepted``."""
     names = list(vocabulary.names.values())
     text = F.col("cleaned")
     best = closest_leniently(F.array(text), names)[0] if vocabulary.lenient else closest_by_edits(text, names)

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.binding import let, with_computed
 from gleanery.functions.json_objects import json_object, member
-from gleanery.functions.markup import Selector, select_elements
+from gleanery.functions.html_pages import Selector, select_elements
 from gleanery.functions.numbers import extract_quantity, price_per_kg
-from gleanery.functions.text import trim, trim_to_null
+from gleanery.functions.text import trim
 from gleanery.operators.catalog.labels import NUTRIENTS, Vocabulary, match_labels
 from gleanery.operators.keyed import last_per_key
 
@@ -25,59 +25,58 @@ HTML_LABEL = "Valori nutrizionali"
 
 MAX_ATTEMPTS = 5
 
-_ENTRY = "struct<type: string, label: string, value: string, cells: string>"
+_TABLES = "informations array<struct<type: string, label: string, value: string, cells: map<string, array<string>>>>"
 
 
 def open_payloads(fetch_log: DataFrame) -> DataFrame:
     """The answered requests, each with the ``reason`` why it holds no product or with the product's header fields."""
-    payloads = with_computed(fetch_log.where("status = 200"), _body=json_object("body"))
-    body, product = F.col("_body"), F.col("_product")
-    payloads = with_computed(payloads, _product=F.from_json(member(body, "displayableProduct"), "map<string,string>"))
-    reason = (
-        F.when(F.col("body").isNull() | ~F.col("body").rlike(r"(?U)\S") | (F.size(body) == 0), "empty")
-        .when(body.isNull(), "invalid_json")
-        .when(F.map_contains_key(body, "error"), "error_key")
-        .when(product.isNull() | (F.size(product) == 0), "no_product")
-    )
+    payloads = with_computed(fetch_log.where("status = 200"), _keys=F.map_keys(json_object("body")))
+    product = "if(_keys is null, null, from_json(body, 'displayableProduct map<string, string>').displayableProduct)"
+    payloads = with_computed(payloads, _product=F.expr(product))
+    reason = r"""case when _keys is null then if(body rlike r'\P{IsWhite_Space}', 'invalid_json', 'empty')
+                      when size(_keys) = 0 then 'empty'
+                      when array_contains(_keys, 'error') then 'error_key'
+                      when _product is null or size(_product) = 0 then 'no_product' end"""
+    menu_path = F.from_json(member("_product", "menuItemPath"), "array<string>")
     return payloads.select(
         *fetch_log.columns,
-        reason.alias("reason"),
-        member(product, "code").alias("id"),
-        member(product, "description").alias("name"),
-        price_per_kg(member(product, "label")).alias("price_kg"),
-        F.try_element_at(F.from_json(member(product, "menuItemPath"), "array<string>"), F.lit(-1)).alias("leaf_id"),
-        member(body, "informations").alias("informations"),
+        F.expr(reason).alias("reason"),
+        member("_product", "code").alias("id"),
+        member("_product", "description").alias("name"),
+        price_per_kg(member("_product", "label")).alias("price_kg"),
+        F.try_element_at(menu_path, F.lit(-1)).alias("leaf_id"),
     )
 
 
 def with_cells(payloads: DataFrame, sources: Sequence[str] = ("json", "html")) -> DataFrame:
     """Add ``cells``: the ``source``, ``position``, ``label`` and ``value`` of each row of the nutrition tables."""
-    # Entries are parsed one by one only if one of them has the wrong shape.
-    entries = F.expr(
-        f"""if(reason is null,
-               coalesce(from_json(informations, 'array<{_ENTRY}>'),
-                        transform(from_json(informations, 'array<string>'), e -> from_json(e, '{_ENTRY}'))),
-               null)"""
-    )
     readers = {"json": _structured_rows, "html": _html_rows}
+    opened = with_computed(payloads, _entries=F.when(F.isnull("reason"), _entries()))
+    tables = with_computed(opened, **{f"_{source}": readers[source]() for source in sources})
+    numbered = (
+        f"transform(_{source}, (row, n) -> struct('{source}' as source, n + 1 as position, row.label, row.value))"
+        for source in sources
+    )
+    return tables.selectExpr(*payloads.columns, f"concat({', '.join(numbered)}) as cells")
 
-    def numbered(source: str) -> Column:
-        return F.transform(
-            readers[source](),
-            lambda row, n: F.struct(
-                F.lit(source).alias("source"),
-                (n + 1).alias("position"),
-                row["label"].alias("label"),
-                row["value"].alias("value"),
-            ),
-        )
 
-    opened = with_computed(payloads, _entries=entries).drop("informations")
-    return with_computed(opened, cells=F.concat(*map(numbered, sources))).drop("_entries")
+def _entries() -> Column:
+    """The payload's information entries. Only if some value has the wrong shape are they parsed piece by piece."""
 
+    def lenient(entry: Column) -> Column:
+        cells = F.from_json(entry["cells"], "map<string,string>")
+        return entry.withField("cells", F.transform_values(cells, lambda _, texts: F.from_json(texts, "array<string>")))
+
+    texts = F.from_json("body", "informations array<string>")["informations"]
+    untyped = F.transform(texts, lambda text: F.from_json(text, "type string, label string, value string, cells string"))
+    return let(
+        F.from_json("body", f"{_TABLES}, misshapen string", {"columnNameOfCorruptRecord": "misshapen"}),
+        lambda body: F.when(F.isnull(body["misshapen"]), body["informations"]).otherwise(F.transform(untyped, lenient)),
+    )
 
-def _first_entry(field: str, value: str) -> Column:
-    return F.get(F.filter("_entries", lambda entry: entry[field] == value), 0)
+
+def _first_entry(field: str, marker: str, part: str) -> Column:
+    return F.expr(f"get(_entries, int(array_position(_entries.{field}, '{marker}')) - 1).{part}")
 
 
 def _structured_rows() -> Column:
@@ -85,67 +84,60 @@ def _structured_rows() -> Column:
 
     def rows(table: Column) -> Column:
         labels = F.array_distinct(F.map_keys(table))
-        listed = F.transform(labels, lambda label: F.struct(label.alias("label"), member(table, label).alias("all")))
-        filled = F.filter(listed, lambda row: F.array_size(row["all"]) > 0)
-        return F.transform(filled, lambda row: F.struct(row["label"].alias("label"), row["all"][0].alias("value")))
+        merged = F.transform(labels, lambda label: F.struct(label.alias("key"), member(table, label).alias("value")))
+        listed = F.when(F.size(labels) == F.size(table), F.map_entries(table)).otherwise(merged)
+        filled = F.filter(listed, lambda row: F.size(row["value"]) > 0)
+        return F.transform(filled, lambda row: F.struct(row["key"].alias("label"), row["value"][0].alias("value")))
 
-    text = _first_entry("type", STRUCTURED_TYPE)["cells"]
-    one_by_one = F.transform_values(
-        F.from_json(text, "map<string,string>"), lambda _, values: F.from_json(values, "array<string>")
-    )
-    return F.coalesce(let(F.coalesce(F.from_json(text, "map<string,array<string>>"), one_by_one), rows), F.array())
+    return F.coalesce(let(_first_entry("type", STRUCTURED_TYPE, "cells"), rows), F.array())
 
 
 def _html_rows() -> Column:
     """The first two cells of each table row whose second cell holds a digit."""
 
-    def label_and_value(row: Column) -> Column:
-        label = F.array_join(F.transform(F.get(row["cells"], 0), trim_to_null), " ")
-        return F.struct(label.alias("label"), trim(F.array_join(F.get(row["cells"], 1), "")).alias("value"))
+    def label_and_value(cells: Column) -> Column:
+        label = F.array_join(F.array_remove(F.transform(F.get(cells, 0), trim), ""), " ")
+        return F.struct(label.alias("label"), trim(F.array_join(F.get(cells, 1), "")).alias("value"))
 
-    table = select_elements(_first_entry("label", HTML_LABEL)["value"], [Selector("tr")], cells=Selector("td"))
-    return F.filter(F.transform(table, label_and_value), lambda row: row["value"].rlike("[0-9]"))
+    table = select_elements(_first_entry("label", HTML_LABEL, "value"), [Selector("tr")], cells=Selector("td"))
+    return F.filter(F.transform(table["cells"], label_and_value), lambda row: row["value"].rlike("[0-9]"))
 
 
 def with_readings(payloads: DataFrame, vocabulary: Vocabulary = Vocabulary()) -> DataFrame:
-    """Turn ``cells`` into ``readings``, each with its ``nutrient`` and ``amount``, and list the ``unrecognised`` labels.
+    """Turn ``cells`` into ``readings``, each with its ``nutrient`` and ``amount``; list the ``unrecognised`` labels.
 
     HTML tables often give kilojoules beside the label and kilocalories on the next row, without a label. Such a
     row is ``carried``: it counts as energy if the nearest recognised label above it is energy.
     """
+    above = "array_compact(slice(matches.nutrient, n + 2 - cell.position, cell.position - 1))"
+    carried = f"cell.label = '' and cell.source = 'html' and try_element_at({above}, -1) <=> 'energy'"
+    named = F.expr(
+        f"""transform(cells, (cell, n) -> struct(
+                cell.source, cell.position, nvl(matches[n].nutrient, if({carried}, 'energy', null)) as nutrient,
+                cell.value as amount, {carried} as carried))"""
+    )
+
+    def with_amount(cell: Column) -> Column:
+        nutrient, text = cell["nutrient"], cell["amount"]
+        amount = F.when(nutrient == "energy", extract_quantity(text, "kcal"))
+        return cell.withField("amount", amount.when(F.isnotnull(nutrient), extract_quantity(text, "g")))
 
-    def reading(cell: Column, n: Column) -> Column:
-        above = F.slice("matches.nutrient", n + 2 - cell["position"], cell["position"] - 1)
-        continues = F.try_element_at(F.array_compact(above), F.lit(-1)).eqNullSafe("energy")
-        carried = (cell["label"] == "") & (cell["source"] == "html") & continues
-        nutrient = F.when(carried, "energy").otherwise(F.col("matches")[n]["nutrient"])
-        amount = F.when(nutrient == "energy", extract_quantity(cell["value"], "kcal")).when(
-            nutrient.isNotNull(), extract_quantity(cell["value"], "g")
-        )
-        return F.struct(
-            *(cell[name].alias(name) for name in ("source", "position")),
-            nutrient.alias("nutrient"),
-            amount.alias("amount"),
-            carried.alias("carried"),
-        )
-
-    matched = match_labels(payloads, F.col("cells.label"), vocabulary)
     unrecognised = F.expr("filter(cells.label, (label, n) -> matches[n].method = 'unrecognised')")
-    read = with_computed(matched, readings=F.transform("cells", reading))
-    return read.withColumn("unrecognised", unrecognised).drop("cells", "matches")
+    matched = match_labels(payloads, F.col("cells.label"), vocabulary).withColumn("unrecognised", unrecognised)
+    return with_computed(matched, readings=F.transform(named, with_amount)).drop("cells", "matches")
 
 
 def with_nutrition(payloads: DataFrame) -> DataFrame:
-    """Turn ``readings`` into a column per nutrient, all from one ``source``: the structured table if it has any amount.
+    """Turn ``readings`` into a column per nutrient, all from one ``source``: the structured table if it has an amount.
 
     The first amount of a nutrient counts, except that the last carried one overrules energy.
     """
-    source = "get(filter(readings, r -> r.amount is not null), 0).source"
-    chosen = with_computed(payloads, source=F.expr(source))
-    chosen = with_computed(chosen, _used=F.expr("filter(readings, r -> r.amount is not null and r.source = source)"))
-    amounts = {name: f"get(filter(_used, r -> r.nutrient = '{name}'), 0).amount" for name in NUTRIENTS}
-    amounts["energy"] = f"coalesce(try_element_at(filter(_used, r -> r.carried), -1).amount, {amounts['energy']})"
-    return chosen.withColumns({name: F.expr(amount) for name, amount in amounts.items()}).drop("_used", "readings")
+    sourced = with_computed(payloads, source=F.expr("get(filter(readings, r -> r.amount is not null), 0).source"))
+    used = F.expr("filter(readings, r -> r.amount is not null and r.source = source)")
+    amounts = {name: f"get(_used, int(array_position(_used.nutrient, '{name}')) - 1).amount" for name in NUTRIENTS}
+    amounts["energy"] = f"nvl(try_element_at(filter(_used, r -> r.carried), -1).amount, {amounts['energy']})"
+    columns = (f"{amount} as {name}" for name, amount in amounts.items())
+    return sourced.withColumn("_used", used).selectExpr("* except (_used, readings)", *columns)
 
 
 def parse_payloads(fetch_log: DataFrame, vocabulary: Vocabulary = Vocabulary()) -> DataFrame:
@@ -169,7 +161,9 @@ def request_outcomes(fetch_log: DataFrame, vocabulary: Vocabulary = Vocabulary()
         "code", "seq", "false as slowed", "if(reason is null, 'success', 'parse_failure') as outcome"
     )
     failed = fetch_log.where("not status <=> 200").selectExpr(
-        *("code", "seq", "status <=> 429 as slowed"),
+        "code",
+        "seq",
+        "status <=> 429 as slowed",
         f"""case when status = 404 then 'not_found'
                  when status = 429 then if(attempt >= {MAX_ATTEMPTS}, 'rate_limited', 'interrupted')
                  when status is null and error = 'timeout' then 'timeout'

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.binding import with_computed
-from gleanery.functions.markup import xml_elements
+from gleanery.functions.xml_documents import xml_elements
 from gleanery.functions.urls import path_number
-from gleanery.operators.keyed import unseen
 
 # The path sections that stand before a product code and before a category id in the shop's addresses.
 PRODUCT_SECTION = "prodotto"
@@ -40,14 +39,14 @@ def category_urls(parsed: DataFrame) -> DataFrame:
 
 
 def pending_codes(listed: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct ``listed`` codes that are no ``id`` of a ``stored`` product."""
-    return unseen(listed.select("code").distinct(), stored.selectExpr("id as code").distinct(), ["code"])
+    """The distinct ``listed`` codes that are no ``id`` of a ``stored`` product, found with a single shuffle."""
+    mentions = listed.selectExpr("code", "false as known").unionByName(stored.selectExpr("id as code", "true as known"))
+    return mentions.groupBy("code").agg(F.bool_or("known").alias("known")).where("not known").select("code")
 
 
 def sample_codes(pending: DataFrame, size: int, seed: int) -> DataFrame:
-    """A uniform sample of exactly ``size`` codes that depends only on the seed and the codes. Reads ``pending`` twice."""
-    lottery = F.sha2(F.concat(F.lit(f"{seed}:"), "code"), 256)
-    return pending.orderBy(lottery).limit(size).withColumn("pending_total", F.lit(pending.count()).cast("bigint"))
+    """A uniform sample of exactly ``size`` of the distinct codes, which depends only on them and on the seed."""
+    return pending.orderBy(F.sha2(F.concat(F.lit(f"{seed}:"), "code"), 256)).limit(size)
 
 
 def code_coverage(listed: DataFrame, products: DataFrame, fetch_log: DataFrame) -> DataFrame:

@@ -5,43 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.operators.keyed import join_summary
-from gleanery.sources.scratch import materialize
+from gleanery.operators.joins import lookup, measure
+from gleanery.sources.scratch import materialize_with
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the lowest node it is connected to, for every node that has an edge to another.
 
-    ``edges`` has the columns ``a`` and ``b``. Large-star and small-star steps alternate until the graph is a
-    forest of stars (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014). The number of edges
-    never grows, and a chain needs only about as many steps as the logarithm of its length.
+    ``edges`` has the columns ``a`` and ``b``. Links point from the higher node to the lower one, and are moved
+    towards low nodes until the graph is a forest of stars, after Kiveris et al., "Connected Components in MapReduce
+    and Beyond" (2014). The number of links never grows, and each step about halves the length of a chain.
     """
     links = edges.where("a != b").selectExpr("greatest(a, b) as node", "least(a, b) as root")
-    links = materialize(links.distinct())
-    while not _is_star_forest(links):
-        links = _small_star(_large_star(links))
-    return links.unionByName(links.selectExpr("root as node", "root").distinct())
-
-
-def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("lowest"))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Point every link at the lowest neighbour of its lower end."""
-    lowest = _lowest_neighbours(links).withColumnRenamed("node", "root")
-    moved = join_summary(links, lowest, ["root"], "left").selectExpr("node", "coalesce(lowest, root) as root")
-    return materialize(moved)
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Point every node, and all its lower neighbours, at the lowest of them."""
-    joined = join_summary(links, _lowest_neighbours(links), ["node"])
-    return materialize(joined.selectExpr("if(root = lowest, node, root) as node", "lowest as root").distinct())
-
-
-def _is_star_forest(links: DataFrame) -> bool:
-    """Whether every node that points at another has no second link."""
-    ends = links.selectExpr("stack(2, node, true, root, false) as (end, points)")
-    degrees = ends.groupBy("end").agg(F.bool_or("points").alias("points"), F.count("*").alias("links"))
-    return degrees.where("points and links > 1").isEmpty()
+    links, moved = materialize_with(links, F.count("*"))
+    while moved:
+        links, moved = materialize_with(_moved_down(links), F.count_if("moved"))
+    return links.select("node", "root").unionByName(links.selectExpr("root as node", "root").distinct())
+
+
+def _moved_down(links: DataFrame) -> DataFrame:
+    """Point every node and all its lower neighbours at the lowest of them, or at what that one points at."""
+    lowest = measure(links.groupBy("node").agg(F.min("root").alias("lowest")))
+    onward = lowest.select_expr("node as lowest", "lowest as onward")
+    joined = lookup(lookup(links, lowest, ["node"], "root"), onward, ["lowest"], "node", "left")
+    moved = joined.selectExpr(
+        "if(root = lowest, node, root) as node", "nvl(onward, lowest) as root", "nvl(onward, lowest) != root as moved"
+    )
+    return moved.groupBy("node", "root").agg(F.bool_or("moved").alias("moved"))

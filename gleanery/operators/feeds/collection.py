@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gleanery.operators.keyed import last_per_key, top_per_key
-
-PASS_SCHEMA = "feed_id bigint, pass_no int, has_tiles boolean, titles array<string>, total bigint, reason string"
+from gleanery.operators.keyed import top_per_key
 
 
 @dataclass(frozen=True)
 class StopRules:
-    """A feed ends at ``cap`` titles (None for no cap), after ``patience`` passes without a new one, or at a pass limit."""
+    """A feed ends at ``cap`` titles (None for no cap), after ``patience`` idle passes, or at a limit of passes."""
 
     cap: int | None = 1400
     patience: int = 5
@@ -24,45 +23,52 @@ class StopRules:
         """Enough passes to fill the cap at ten titles each, and twenty to spare."""
         return 40 if self.cap is None else self.cap // 10 + 20
 
+    def admitted(self) -> Column:
+        """How many of the titles ``seen`` so far the feed takes."""
+        return F.least("seen", F.lit(self.cap))
 
-def handled_passes(passes: DataFrame, rules: StopRules = StopRules()) -> DataFrame:
-    """The passes of each feed up to the one that ends it.
+    def reason(self) -> Column:
+        """Why the feed ends with a row of ``pass_gains``, if it has not ended before; null if it goes on."""
+        return (
+            F.when(F.expr("step > 1 and not has_tiles and seen = 0"), "empty")
+            .when(F.col("seen") >= F.lit(self.cap), "cap")
+            .when(F.col("idle") >= self.patience, "idle")
+            .when(F.col("step") >= self.max_passes, "max_passes")
+        )
+
+
+def pass_gains(passes: DataFrame, max_passes: int) -> DataFrame:
+    """Each feed's first passes, numbered in ``step``, with their sorted ``fresh`` titles, ``seen`` and ``idle`` so far.
 
-    ``titles`` becomes the sorted list of those the pass admits, ``total`` counts them so far, ``step`` numbers the
-    passes, and ``reason`` is set on the pass that ends the feed. The pass limit is applied before the passes of a
-    feed are brought together, so a feed of any length costs a task no more than that.
+    The limit is applied before the passes of a feed are brought together, so a feed of any length costs a task no
+    more than that.
     """
     once = passes.select("feed_id", "pass_no", "has_tiles", F.array_distinct("titles").alias("titles")).distinct()
-    early = top_per_key(once, ["feed_id"], ["pass_no"], rules.max_passes).withColumnRenamed("rank", "step")
-    debut = F.min("pass_no").over(Window.partitionBy("feed_id", "title"))
-    fresh = (
+    early = top_per_key(once, ["feed_id"], ["pass_no"], max_passes).withColumnRenamed("rank", "step")
+    debut = F.min("pass_no").over(Window.partitionBy("title", "feed_id"))
+    gains = (
         early.select("feed_id", "pass_no", "step", "has_tiles", F.explode_outer("titles").alias("title"))
         .withColumn("debut", debut)
         .groupBy("feed_id", "pass_no", "step", "has_tiles")
         .agg(F.expr("sort_array(collect_list(if(pass_no = debut, title, null))) as fresh"))
     )
-
     so_far = Window.partitionBy("feed_id").orderBy("step")
-    counted = fresh.withColumns(
-        {
-            "seen": F.sum(F.size("fresh")).over(so_far),
-            "idle": F.col("step") - F.max(F.expr("if(size(fresh) > 0, step, 0)")).over(so_far),
-        }
-    )
-    cap = F.lit(rules.cap).cast("bigint")
-    reason = (
-        F.when(F.expr("step > 1 and not has_tiles and seen = 0"), "empty")
-        .when(F.col("seen") >= cap, "cap")
-        .when(F.col("idle") >= rules.patience, "idle")
-        .when(F.col("step") >= rules.max_passes, "max_passes")
-    )
-    judged = counted.withColumns({"reason": reason, "total": F.least("seen", cap)})
-    earlier_ends = F.count("reason").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    last_gain = F.max(F.expr("if(size(fresh) > 0, step, 0)")).over(so_far)
+    return gains.withColumns({"seen": F.sum(F.size("fresh")).over(so_far), "idle": F.col("step") - last_gain})
+
+
+def handled_passes(passes: DataFrame, rules: StopRules = StopRules()) -> DataFrame:
+    """The passes of each feed up to the one that ends it, which has a ``reason``.
+
+    ``titles`` becomes the sorted list of those that the pass admits, and ``total`` counts them so far.
+    """
+    judged = pass_gains(passes, rules.max_passes).withColumns({"reason": rules.reason(), "total": rules.admitted()})
+    earlier = Window.partitionBy("feed_id").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        judged.withColumn("earlier_ends", earlier_ends)
+        judged.withColumn("earlier_ends", F.count("reason").over(earlier))
         .where("earlier_ends = 0")
-        .withColumn("titles", F.expr("slice(fresh, 1, int(size(fresh) - (seen - total)))"))
-        .select("feed_id", "pass_no", "step", "has_tiles", "titles", "total", "reason")
+        .withColumn("titles", F.expr("slice(fresh, 1, int(greatest(size(fresh) - (seen - total), 0)))"))
+        .select("feed_id", "pass_no", "has_tiles", "titles", "total", "reason")
     )
 
 
@@ -73,14 +79,25 @@ def admitted_titles(handled: DataFrame) -> DataFrame:
 
 
 def sorted_titles(handled: DataFrame) -> DataFrame:
-    """The admitted titles with their ``line_no`` in the feed's list, which is sorted by code point."""
-    line_no = F.row_number().over(Window.partitionBy("feed_id").orderBy("title"))
-    return admitted_titles(handled).drop("admitted_no").withColumn("line_no", line_no)
-
-
-def feed_endings(handled: DataFrame) -> DataFrame:
-    """Where and why each feed ends. A feed whose snapshots ran out first is still ``open``."""
-    last = last_per_key(handled.select("feed_id", "pass_no", "step", "total", "reason"), ["feed_id"], "step")
-    return last.selectExpr(
-        "feed_id", "pass_no as last_pass", "step as passes", "total as titles", "coalesce(reason, 'open') as reason"
-    )
+    """Each feed that has titles with its ``lines``: ``title`` and ``first_pass``, sorted by code point."""
+    lines = F.sort_array(F.collect_list(F.struct("title", "first_pass")))
+    return admitted_titles(handled).groupBy("feed_id").agg(lines.alias("lines"))
+
+
+def feed_endings(passes: DataFrame, alternatives: Sequence[StopRules]) -> DataFrame:
+    """Where and why each feed ends under each set of rules. A feed whose snapshots ran out first is still ``open``."""
+
+    def ending(rules: StopRules) -> Column:
+        reason = rules.reason()
+        state = F.struct(
+            F.lit(rules.cap is not None).alias("capped"),
+            F.col("pass_no").alias("last_pass"),
+            F.col("step").alias("passes"),
+            rules.admitted().alias("titles"),
+            F.coalesce(reason, F.lit("open")).alias("reason"),
+        )
+        return F.coalesce(F.min(F.when(reason.isNotNull(), state)), F.max(state))
+
+    gains = pass_gains(passes, max(rules.max_passes for rules in alternatives))
+    endings = gains.groupBy("feed_id").agg(F.array(*map(ending, alternatives)).alias("endings"))
+    return endings.selectExpr("feed_id", "inline(endings)")

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.binding import with_computed
 from gleanery.functions.dates import utc_date
-from gleanery.functions.markup import Selector, select_elements
+from gleanery.functions.html_pages import Selector, select_elements
 from gleanery.functions.text import trim
-from gleanery.operators.keyed import first_per_key, join_summary
+from gleanery.operators.joins import lookup
+from gleanery.operators.keyed import first_per_key
 from gleanery.operators.running import running_totals
 from gleanery.sources.scratch import materialize
 
@@ -23,9 +24,10 @@ TILE_TITLE = "data-title"
 
 def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     """Replace ``html`` by ``has_tiles`` and the ``titles`` of the tiles that are not blank. Needs no shuffle."""
-    found = with_computed(snapshots, _tiles=select_elements("html", [TILE], TILE_TITLE)["attribute"])
-    titles = F.filter(F.transform("_tiles", trim), lambda title: title != "")
-    return with_computed(found, has_tiles=F.size("_tiles") > 0, titles=titles).drop("html", "_tiles")
+    tiles = F.transform(select_elements("html", [TILE], TILE_TITLE)["attribute"], trim)
+    return with_computed(snapshots, _tiles=tiles).selectExpr(
+        "* except (html, _tiles)", "size(_tiles) > 0 as has_tiles", "filter(_tiles, title -> title != '') as titles"
+    )
 
 
 def shown_titles(passes: DataFrame) -> DataFrame:
@@ -38,17 +40,17 @@ def shown_titles(passes: DataFrame) -> DataFrame:
 def pass_novelty(passes: DataFrame, block_bits: int = 12) -> DataFrame:
     """Per pass: titles shown, titles new to the feed, their running total, and the passes since the last new one.
 
-    ``passes`` is read twice. No task sees a whole feed, however long it is.
+    No task sees a whole feed, however long it is.
     """
     keys = ["feed_id", "pass_no"]
-    sightings = passes.select(*keys, F.explode("titles").alias("title"))
-    debuts = sightings.groupBy("feed_id", "title").agg(F.min("pass_no").alias("pass_no"))
-    tallies = materialize(
-        passes.selectExpr(*keys, "bigint(size(array_distinct(titles))) as shown", "0 as new")
-        .unionByName(debuts.selectExpr(*keys, "0 as shown", "1 as new"))
-        .groupBy(*keys)
-        .agg(F.max("shown").alias("shown"), F.sum("new").alias("new_titles"))
+    # Beside its titles, each pass gives a row without a title, which stands for the pass itself.
+    sightings = passes.withColumn("titles", F.array_distinct("titles")).selectExpr(
+        *keys, "size(titles) as shown", "explode(array_append(titles, null)) as title"
+    )
+    debuts = sightings.groupBy("feed_id", "title", F.expr("if(title is null, pass_no, null)")).agg(
+        F.min("pass_no").alias("pass_no"), F.expr("max(if(title is null, bigint(shown), null)) as shown")
     )
+    tallies = materialize(debuts.groupBy(*keys).agg(F.max("shown").alias("shown"), F.count("title").alias("new_titles")))
     sums = {"total_titles": F.col("new_titles"), "step": F.lit(1)}
     counted = materialize(running_totals(tallies, ["feed_id"], "pass_no", sums=sums, block_bits=block_bits))
     maxima = {"last_productive": F.expr("if(new_titles > 0, step, 0)")}
@@ -61,7 +63,7 @@ def channel_debuts(passes: DataFrame) -> DataFrame:
     """Per channel and title, the earliest feed that showed it and the number of later ones. Reads ``passes`` twice."""
     starts = passes.selectExpr("feed_id", "pass_no", "channel", "captured_at as started_at")
     feeds = first_per_key(starts, ["feed_id"], "pass_no").drop("pass_no")
-    shown = join_summary(passes.select("feed_id", F.explode("titles").alias("title")).distinct(), feeds, ["feed_id"])
+    shown = lookup(passes.selectExpr("feed_id", "explode(titles) as title").distinct(), feeds, ["feed_id"], "title")
     later = (F.count("*") - 1).alias("later_feeds")
     return first_per_key(shown, ["channel", "title"], F.struct("started_at", "feed_id"), later)
 

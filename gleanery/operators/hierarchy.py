@@ -2,58 +2,60 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gleanery.sources.scratch import materialize
+from gleanery.operators.joins import Measured, lookup, measure
 
-_HOPS = 3
+# While the chains are small enough to broadcast, one step joins them with themselves this many times.
+_BROADCAST_HOPS = 4
 
 
 def ancestor_chains(nodes: DataFrame) -> DataFrame:
     """Follow ``parent_id`` upward from every node of ``(id, label, parent_id, ...)``; ids are unique.
 
-    Adds ``chain`` and ``labels``, both from the top down to the node itself, and ``hits_cycle``. A chain ends at a
-    parent that is null, unknown or already in it. Each step joins chains to chains and so quadruples their
-    length; after the first, only the unfinished nodes and the chains they lead to take part.
+    Gives ``chain`` and ``labels``, both from the top down to the node itself, and ``hits_cycle``. A chain ends at a
+    parent that is null, unknown or already in it. Each step joins chains to chains and so at least doubles their
+    length. Once most are finished, only the others and the chains that they lead to take part.
     """
     kept = [name for name in nodes.columns if name not in ("label", "parent_id")]
-    start = nodes.selectExpr(
-        *kept, "array(id) as chain", "array(label) as labels", "false as hits_cycle", "parent_id as _next"
-    )
-    first = _extended(materialize(start), kept)
-    unfinished, finished = first.where("_next is not null"), first.where("_next is null")
-    if unfinished.isEmpty():
-        return first.drop("_next")
-
-    tops = finished.join(unfinished.selectExpr("_next as id").distinct(), "id", "left_semi")
-    deep = materialize(unfinished.selectExpr("*", "true as _deep").unionByName(tops.selectExpr("*", "false as _deep")))
-    while True:
-        deep = _extended(deep, [*kept, "_deep"])
-        if deep.where("_next is not null").isEmpty():
-            return finished.unionByName(deep.where("_deep").drop("_deep")).drop("_next")
-
-
-def _extended(chains: DataFrame, kept: list[str]) -> DataFrame:
-    above = chains.selectExpr("id as _key", "struct(chain, labels, hits_cycle, _next) as _up")
-    for _ in range(_HOPS):
-        # A finished chain looks itself up, so that the finished ones do not pile up on a null key.
-        joined = chains.selectExpr("*", "coalesce(_next, id) as _key").join(above, "_key", "left")
-        grows = "_next is not null and _up is not null"
-        chains = joined.selectExpr(
+    start = ["array(id) as chain", "array(label) as labels", "false as hits_cycle", "parent_id as _next"]
+    chains, set_aside = _stored(nodes.selectExpr(*kept, *start)), []
+    while unfinished := chains.totals[0]:
+        if not chains.is_small and unfinished < chains.count / 4:
+            needed = chains.rows.where("_next is not null").selectExpr("explode(array(id, _next)) as id")
+            needed = measure(needed.distinct())
+            set_aside.append(lookup(chains.rows, needed, ["id"], "id", "left_anti"))
+            chains = _stored(lookup(chains.rows, needed, ["id"], "id", "left_semi"))
+        chains = _stored(_extended(chains, kept))
+    return reduce(DataFrame.unionByName, set_aside, chains.rows).drop("_next")
+
+
+def _stored(chains: DataFrame) -> Measured:
+    return measure(chains, F.count("_next"))
+
+
+def _extended(chains: Measured, kept: list[str]) -> DataFrame:
+    """Put in front of each unfinished chain the chain of the node that it leads to."""
+    above = chains.select_expr("id as _next", "struct(chain, labels, hits_cycle, _next) as _up")
+    growing = chains.rows.where("_next is not null")
+    for _ in range(_BROADCAST_HOPS if chains.is_small else 1):
+        growing = lookup(growing, above, ["_next"], "id", "left").selectExpr(
             *kept,
-            f"if({grows}, concat(_up.chain, chain), chain) as chain",
-            f"if({grows}, concat(_up.labels, labels), labels) as labels",
-            f"if({grows}, _up.hits_cycle, hits_cycle) as hits_cycle",
-            f"if({grows}, _up._next, null) as _next",
+            "nvl(concat(_up.chain, chain), chain) as chain",
+            "nvl(concat(_up.labels, labels), labels) as labels",
+            "nvl(_up.hits_cycle, hits_cycle) as hits_cycle",
+            "_up._next",
         )
     # After its first repeat a walk meets nothing new, so its distinct nodes are the part to keep.
-    walked = chains.selectExpr("*", "size(array_distinct(chain)) as _depth", "size(chain) > _depth as _repeats")
-    return materialize(
-        walked.selectExpr(
-            *kept,
-            "slice(chain, -_depth, _depth) as chain",
-            "slice(labels, -_depth, _depth) as labels",
-            "hits_cycle or _repeats as hits_cycle",
-            "if(_repeats, null, _next) as _next",
-        )
+    walked = growing.selectExpr("*", "size(array_distinct(chain)) as _depth", "size(chain) > _depth as _repeats")
+    grown = walked.selectExpr(
+        *kept,
+        "slice(chain, -_depth, _depth) as chain",
+        "slice(labels, -_depth, _depth) as labels",
+        "hits_cycle or _repeats as hits_cycle",
+        "if(_repeats, null, _next) as _next",
     )
+    return grown.unionByName(chains.rows.where("_next is null"))

@@ -1,4 +1,4 @@
-"""Deduplication, ranking and lookups that stay balanced when one key holds a large share of the rows."""
+"""Deduplication and ranking that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gleanery.sources.scratch import materialize
-
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str, *totals: Column) -> DataFrame:
     """Each key's row with the lowest ``order``, beside any further aggregates over all its rows.
@@ -40,20 +38,10 @@ def merge_history(history: DataFrame, batch: DataFrame, keys: Sequence[str], ord
     return history.unionByName(added, allowMissingColumns=True)
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Give every row the aggregate of its group.
-
-    Adaptive execution cannot split a skewed join while one side is an aggregate that still sits on the join's
-    partitioning. Stored first, the summary is broadcast if it measures small, and otherwise the rows of a hot
-    key are split over several tasks.
-    """
-    return rows.join(materialize(summary), list(keys), how)
-
-
 def flag_members(rows: DataFrame, members: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add ``flag``: whether the row's key is in ``members``, which holds each key once."""
     marked = members.select(*keys, F.lit(True).alias(flag))
-    return rows.join(marked, list(keys), "left").withColumn(flag, F.col(flag).isNotNull())
+    return rows.join(marked, list(keys), "left").select(*rows.columns, F.isnotnull(flag).alias(flag))
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:

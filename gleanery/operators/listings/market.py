@@ -1,4 +1,4 @@
-"""Statistics of the housing market: trends, roll-ups, price changes, outliers and homes advertised twice.
+"""Statistics of the housing market: trends, roll-ups, price bands and outliers.
 
 Operators that take ``valid`` listings read them more than once, so they should be a stored table.
 """
@@ -8,41 +8,61 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gleanery.operators.components import connected_components
-from gleanery.operators.keyed import join_summary
-from gleanery.operators.listings.valuation import LISTING_KEY
+from gleanery.operators.joins import lookup, measure
 from gleanery.operators.listings.zones import district, province
-from gleanery.operators.medians import exact_medians
+from gleanery.operators.medians import GROUP_LIMIT, exact_medians, median_of_sorted
 from gleanery.sources.scratch import materialize
 
+_ZONE = ["zone", "market"]
 
-def monthly_medians(valid: DataFrame) -> DataFrame:
+
+def monthly_medians(valid: DataFrame, group_limit: int = GROUP_LIMIT) -> DataFrame:
     """Per zone, market and month: the month's median price per square metre, and the median of all months so far."""
-    keys = ["zone", "market"]
-    prices = valid.select(*keys, "price_sqm", F.trunc("first_seen", "month").alias("own_month"))
-    months = prices.agg(F.collect_set("own_month")).first()[0]
-    # A price counts once for its own month, and once for the running figure of that month and of each later one.
-    counted = prices.withColumn("months", F.lit(months).cast("array<date>")).selectExpr(
-        *keys,
-        "price_sqm",
-        """inline(array_append(
-               transform(filter(months, m -> m >= own_month), m -> named_struct('month_start', m, 'running', true)),
-               named_struct('month_start', own_month, 'running', false)))""",
+    prices = valid.selectExpr(*_ZONE, "price_sqm", "trunc(first_seen, 'month') as month_start")
+    months = prices.groupBy(*_ZONE, "month_start").count()
+    zones = months.groupBy(*_ZONE).agg(F.sum("count").alias("n"), F.collect_list("month_start").alias("months"))
+    large = measure(zones.where(F.col("n") > group_limit).drop("n"))
+    if large.count:
+        small_zones = _months_of_small_zones(lookup(prices, large, _ZONE, "price_sqm", "left_anti"))
+        figures = small_zones.unionByName(_months_of_large_zones(lookup(prices, large, _ZONE, "price_sqm"), group_limit))
+    else:
+        figures = _months_of_small_zones(prices)
+    by_month = Window.partitionBy(*_ZONE).orderBy("month_start")
+    follows = F.add_months(F.lag("month_start").over(by_month), 1) == F.col("month_start")
+    return figures.withColumn("month_ratio", F.when(follows, F.col("median_sqm") / F.lag("median_sqm").over(by_month)))
+
+
+def _months_of_small_zones(prices: DataFrame) -> DataFrame:
+    """All prices of a zone meet in one task, and are sorted there."""
+    months = prices.repartition(*_ZONE).groupBy(*_ZONE, "month_start")
+    so_far = F.collect_list("own").over(Window.partitionBy(*_ZONE).orderBy("month_start"))
+    return (
+        months.agg(F.expr("sort_array(collect_list(price_sqm)) as own"))
+        .withColumn("so_far", F.sort_array(F.flatten(so_far)))
+        .selectExpr(
+            *_ZONE,
+            "month_start",
+            "bigint(size(own)) as listings",
+            f"{median_of_sorted('own')} as median_sqm",
+            f"{median_of_sorted('so_far')} as running_median_sqm",
+        )
     )
-    figures = (
-        exact_medians(counted, [*keys, "month_start", "running"], "price_sqm")
-        .repartition(*keys)
-        .groupBy(*keys, "month_start")
+
+
+def _months_of_large_zones(prices: DataFrame, group_limit: int) -> DataFrame:
+    """A price counts once for its own month, and once for the running figure of that and of each later month."""
+    own = prices.selectExpr(*_ZONE, "price_sqm", "month_start", "false as running")
+    later = prices.withColumn("until", F.explode("months")).where("until >= month_start")
+    counted = own.unionByName(later.selectExpr(*_ZONE, "price_sqm", "until as month_start", "true as running"))
+    return (
+        exact_medians(counted, [*_ZONE, "month_start", "running"], "price_sqm", group_limit)
+        .groupBy(*_ZONE, "month_start")
         .agg(
             F.expr("max(if(running, null, n)) as listings"),
             F.expr("max(if(running, null, median)) as median_sqm"),
             F.expr("max(if(running, median, null)) as running_median_sqm"),
         )
-        .where("listings is not null")
     )
-    by_month = Window.partitionBy(*keys).orderBy("month_start")
-    follows = F.add_months(F.lag("month_start").over(by_month), 1) == F.col("month_start")
-    return figures.withColumn("month_ratio", F.when(follows, F.col("median_sqm") / F.lag("median_sqm").over(by_month)))
 
 
 def regional_summary(valid: DataFrame, deals: DataFrame) -> DataFrame:
@@ -72,77 +92,16 @@ def regional_summary(valid: DataFrame, deals: DataFrame) -> DataFrame:
 def price_bands(valid: DataFrame, accuracy: int = 400) -> DataFrame:
     """The 10th, 50th and 90th percentile of each zone's prices, to a rank error of ``1 / accuracy``, in one pass."""
     band = F.percentile_approx("price_sqm", [0.1, 0.5, 0.9], accuracy)
-    bands = valid.groupBy("market", "zone").agg(F.count("*").alias("listings"), band.alias("band"))
+    bands = valid.groupBy(*_ZONE).agg(F.count("*").alias("listings"), band.alias("band"))
     return bands.selectExpr("market", "zone", "listings", "band[0] as p10", "band[1] as p50", "band[2] as p90")
 
 
 def price_outliers(valid: DataFrame, min_listings: int = 5, max_score: float = 5) -> DataFrame:
-    """Listings more than ``max_score`` median absolute deviations (``mad``) from the median of their zone and market."""
-    keys = ["market", "zone"]
-    centres = exact_medians(valid, keys, "price_sqm").where(F.col("n") >= min_listings)
-    centred = join_summary(
-        valid.select(*keys, "id", "price_sqm"), centres.selectExpr(*keys, "median as median_sqm"), keys
-    )
-    gaps = materialize(centred.withColumn("gap", F.expr("abs(price_sqm - median_sqm)")))
-    spreads = exact_medians(gaps, keys, "gap").where("median > 0").selectExpr(*keys, "median as mad")
-    far = join_summary(gaps, spreads, keys).where(F.col("gap") > F.col("mad") * max_score)
-    return far.selectExpr("market", "id", "zone", "price_sqm", "median_sqm", "mad", "(price_sqm - median_sqm) / mad as score")
-
-
-def price_changes(listings: DataFrame, stretch_bits: int = 24) -> DataFrame:
-    """Per advert whose asking price changed between sightings: how often, when last, and by how much in all.
-
-    Sightings are first summarised per stretch of the log (one day, ``2^stretch_bits`` values of ``seq``) and the
-    stretches are then chained, so no task holds the whole history of an advert that is seen very often.
-    """
-    sightings = listings.where("price > 0").select(*LISTING_KEY, "first_seen", "seq", "price").distinct()
-    single = sightings.selectExpr(
-        *(*LISTING_KEY, "first_seen", "seq", f"shiftright(seq, {stretch_bits}) as stretch"),
-        *("1L as sightings", "0L as changes", "0L as cuts"),
-        *("price as first_price", "price as last_price", "cast(null as date) as last_change_on"),
-    )
-    stretches = _chained(single, [*LISTING_KEY, "first_seen", "stretch"], ["seq"])
-    adverts = _chained(stretches, [*LISTING_KEY], ["first_seen", "stretch"]).where("changes > 0")
-    return adverts.withColumn("change_pct", F.expr("(last_price - first_price) / first_price * 100"))
-
-
-def _chained(parts: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """Merge consecutive price summaries, counting a change where one ends on another price than the next starts."""
-    in_order = Window.partitionBy(*keys).orderBy(*order)
-    linked = parts.withColumns(
-        {"before": F.lag("last_price").over(in_order), "after": F.lead("first_price").over(in_order)}
-    )
-    return linked.groupBy(*keys).agg(
-        F.expr("sum(sightings) as sightings"),
-        F.expr("sum(changes) + count_if(first_price != before) as changes"),
-        F.expr("sum(cuts) + count_if(first_price < before) as cuts"),
-        F.expr("max(if(before is null, first_price, null)) as first_price"),
-        F.expr("max(if(after is null, last_price, null)) as last_price"),
-        F.expr("max(coalesce(last_change_on, if(first_price != before, first_seen, null))) as last_change_on"),
-    )
-
-
-def same_homes(valid: DataFrame) -> DataFrame:
-    """Group the listings that advertise one home under several ids.
-
-    Listings of one market, zone and area are linked by an equal title, or by equal price and rooms. Each is linked
-    only to the first listing with the same mark, never to all of them, and the links are then closed transitively.
-    """
-    homes = valid.where("area > 0")
-    marks = homes.selectExpr(
-        *("seq", "market", "zone", "area"),
-        """explode(array(
-               if(title not in ('', 'N/A'), concat('title ', lower(title)), null),
-               if(price > 0 and rooms > 0, concat_ws(' ', 'offer', price, rooms), null))) as mark""",
-    ).where("mark is not null")
-    keys = ["market", "zone", "area", "mark"]
-    shared = marks.groupBy(*keys).agg(F.min("seq").alias("b"), F.count("*").alias("n")).where("n > 1")
-    links = join_summary(marks, shared, keys).selectExpr("seq as a", "b")
-    members = homes.join(connected_components(links).withColumnRenamed("node", "seq"), "seq")
-    members = materialize(members.select(*LISTING_KEY, "seq", "first_seen", "root"))
-    groups = members.groupBy("root").agg(
-        F.min_by("id", "seq").alias("home_id"),
-        F.count("*").alias("home_size"),
-        F.min("first_seen").alias("first_advertised"),
-    )
-    return join_summary(members, groups, ["root"]).select(*LISTING_KEY, "home_id", "home_size", "first_advertised")
+    """Listings more than ``max_score`` median absolute deviations (``mad``) from their zone's median in their market."""
+    centres = exact_medians(valid, _ZONE, "price_sqm").where(F.col("n") >= min_listings)
+    centres = centres.selectExpr(*_ZONE, "median as median_sqm")
+    centred = lookup(valid.select(*_ZONE, "id", "price_sqm"), centres, _ZONE, "id")
+    gaps = materialize(centred.selectExpr("*", "price_sqm - median_sqm as gap"))
+    spreads = exact_medians(gaps, _ZONE, "abs(gap)").where("median > 0").selectExpr(*_ZONE, "median as mad")
+    far = lookup(gaps, spreads, _ZONE, "id").where(F.abs("gap") > F.col("mad") * max_score)
+    return far.selectExpr("market", "id", "zone", "price_sqm", "median_sqm", "mad", "gap / mad as score")

@@ -7,13 +7,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.binding import let
 from gleanery.functions.dates import utc_date
-from gleanery.functions.markup import Selector, select_elements
+from gleanery.functions.html_pages import Selector, select_elements
 from gleanery.functions.numbers import parse_int, round_half_up
 from gleanery.functions.text import trim
 from gleanery.functions.urls import entity_url
-from gleanery.operators.keyed import first_per_key, join_summary, unseen
+from gleanery.operators.joins import lookup
+from gleanery.operators.keyed import first_per_key, unseen
 from gleanery.operators.listings.zones import attach_zones, zone_problem
 
 LISTING_URL = "https://homes.example/immobile/{id}/"
@@ -27,7 +27,9 @@ CARD_PARTS = {
     "unit_prices": Selector("span", "item-price-by-area"),
     "details": Selector("span", "item-detail"),
 }
-# Italian words for a flat with this many rooms.
+# What marks a card's detail as its area or as its rooms, and the Italian words for a flat with so many rooms.
+AREA_MARK = "m²"
+ROOM_MARK = "local"
 ROOM_WORDS = {"bilocale": 2, "trilocale": 3, "quadrilocale": 4}
 
 # How many pages a routine crawl of a market reads.
@@ -67,20 +69,16 @@ def parse_pages(pages: DataFrame, listing_url: str = LISTING_URL) -> DataFrame:
 def listing_attributes(cards: DataFrame) -> DataFrame:
     """Turn the list of texts in ``details`` into ``rooms`` and ``area``. The last mention wins; the default is 0."""
 
-    def area_in(text: Column) -> Column:
-        return F.when(text.contains("m²"), parse_int(text))
+    def last_mention(condition: str) -> str:
+        return f"try_element_at(filter(details, text -> {condition}), -1)"
 
-    def rooms_in(text: Column) -> Column:
-        rooms = F.when(text.contains("m²"), None)
-        for word, count in ROOM_WORDS.items():
-            rooms = rooms.when(text.contains(word), count)
-        return rooms.when(text.contains("local"), parse_int(text))
-
-    def last_mention(read) -> Column:
-        start = F.lit(0).cast("bigint")
-        return F.aggregate("details", start, lambda so_far, text: F.coalesce(let(F.lower(text), read), so_far))
-
-    return cards.withColumns({"rooms": last_mention(rooms_in), "area": last_mention(area_in)}).drop("details")
+    mentions = cards.withColumn("details", F.expr("transform(details, text -> lower(text))")).selectExpr(
+        "* except (details)",
+        last_mention(f"contains(text, '{ROOM_MARK}') and not contains(text, '{AREA_MARK}')") + " as rooms",
+        last_mention(f"contains(text, '{AREA_MARK}')") + " as area",
+    )
+    named = (F.expr(f"if(contains(rooms, '{word}'), {count}, null)") for word, count in ROOM_WORDS.items())
+    return mentions.withColumns({"rooms": F.coalesce(*named, parse_int("rooms")), "area": parse_int("area")})
 
 
 def fill_unit_price(cards: DataFrame) -> DataFrame:
@@ -102,7 +100,7 @@ def pages_of(parsed: DataFrame) -> DataFrame:
 def mark_crawl_end(pages: DataFrame) -> DataFrame:
     """Add ``before_end``: a crawl ends at its first page without articles. ``pages`` is read twice."""
     ends = pages.where("articles = 0").groupBy("crawl_id").agg(F.min("page_no").alias("_end"))
-    marked = join_summary(pages, ends, ["crawl_id"], "left")
+    marked = lookup(pages, ends, ["crawl_id"], "page_no", "left")
     return marked.withColumn("before_end", F.expr("_end is null or page_no < _end")).drop("_end")
 
 

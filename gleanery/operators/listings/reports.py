@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from string import Formatter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,33 +17,41 @@ from gleanery.operators.listings.valuation import DEAL_LABEL, most_profitable
 # Title words that mark bare ownership, usufruct, garages and auctions, whose low prices are no bargains.
 NO_ALERT_TERMS = ("nuda proprietà", "usufrutto", "box", "garage", "asta")
 
-_ALERT = """New deal: %s
-Buy for %s, renovate for %s, resell for %s.
-Expected profit: %s
-Asking price against its peers: %s%% (zone %s, %d homes to renovate)
-%s"""
+_ALERT = """New deal: {title}
+Buy for {price:€}, renovate for {renovation:€}, resell for {resale_value:€}.
+Expected profit: {profit:€}
+Asking price against its peers: {deviation_pct}% (zone {zone}, {zone_density} homes to renovate)
+{url}"""
 
-_CASE_STUDY = """### #%d %s
+_CASE_STUDY = """### #{rank} {title}
 
 | Figure | Value |
 | --- | --- |
-| Zone | %s, with %d homes to renovate |
-| Asking price | %s for %d m² |
-| Median of the homes to renovate | %s per m² |
-| Deviation from that median | %s%% |
-| Median of the premium homes | %s per m² |
-| Renovation | %s |
-| Total investment | %s |
-| Resale value | %s |
-| Profit | %s |
-| Return on investment | %.1f%% |
-
-%s
+| Zone | {zone}, with {zone_density} homes to renovate |
+| Asking price | {price:€} for {area} m² |
+| Median of the homes to renovate | {peer_median:€} per m² |
+| Deviation from that median | {deviation_pct}% |
+| Median of the premium homes | {premium_median:€} per m² |
+| Renovation | {renovation:€} |
+| Total investment | {total_investment:€} |
+| Resale value | {resale_value:€} |
+| Profit | {profit:€} |
+| Return on investment | {roi_pct:.1f}% |
+
+{url}
 """
 
 
-def _title() -> Column:
-    return F.coalesce("title", F.lit("(untitled)"))
+def _worded(template: str) -> Column:
+    """The template with each ``{column}`` filled in. ``{column:€}`` shows whole euros."""
+    layout, values = "", []
+    for literal, column, style, _ in Formatter().parse(template):
+        layout += literal.replace("%", "%%")
+        if column:
+            value = F.expr("nvl(title, '(untitled)')") if column == "title" else F.col(column)
+            layout += "%s" if style in ("", "€") else f"%{style}"
+            values.append(euro_text(value) if style == "€" else value)
+    return F.format_string(layout, *values)
 
 
 def worth_an_alert(terms: Sequence[str] = NO_ALERT_TERMS) -> Column:
@@ -52,36 +61,31 @@ def worth_an_alert(terms: Sequence[str] = NO_ALERT_TERMS) -> Column:
 
 def alert_messages(deals: DataFrame, terms: Sequence[str] = NO_ALERT_TERMS) -> DataFrame:
     """One outbox row, with its ``message``, for each deal that is worth an alert."""
-    money = ["renovation", "resale_value", "profit"]
-    figures = [euro_text(name) for name in ["price", *money]]
     return deals.where(worth_an_alert(terms)).select(
         "id",
         "title",
         "price",
-        *(whole_euros(name).alias(name) for name in money),
+        *(whole_euros(name).alias(name) for name in ("renovation", "resale_value", "profit")),
         euro_text("profit").alias("profit_text"),
         "deviation_pct",
         "zone",
         "zone_density",
         "url",
-        F.format_string(_ALERT, _title(), *figures, "deviation_pct", "zone", "zone_density", "url").alias("message"),
+        _worded(_ALERT).alias("message"),
     )
 
 
 def case_studies(selected: DataFrame, run_time: datetime, limit: int = 3) -> DataFrame:
     """A Markdown ``section`` for each of the most profitable selected homes. The report is named after their label."""
-    section = F.format_string(
-        _CASE_STUDY,
-        *("rank", _title(), "zone", "zone_density", euro_text("price"), "area"),
-        *(euro_text("peer_median"), "deviation_pct", euro_text("premium_median")),
-        *(euro_text(name) for name in ("renovation", "total_investment", "resale_value", "profit")),
-        *("roi_pct", "url"),
-    )
     return most_profitable(selected, limit).select(
-        *("rank", "id", "label", "profit", "roi_pct"),
+        "rank",
+        "id",
+        "label",
+        "profit",
+        "roi_pct",
         F.concat(F.lit("case_studies_"), slug("label", " /")).alias("report_name"),
         F.lit(run_stamp(run_time, REPORT_STAMP)).alias("stamp"),
-        section.alias("section"),
+        _worded(_CASE_STUDY).alias("section"),
     )
 
 

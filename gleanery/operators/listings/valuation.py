@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.numbers import round_half_up
-from gleanery.operators.keyed import first_per_key, join_summary, top_rows, unseen
+from gleanery.operators.joins import lookup
+from gleanery.operators.keyed import first_per_key, top_rows, unseen
 from gleanery.operators.listings.zones import PROVINCE_CENTRES, geocode_provinces, province, zone_problem
 from gleanery.operators.medians import exact_medians
 from gleanery.sources.scratch import materialize
 
-LISTING_KEY = ("market", "id")
+LISTING_KEY = ("id", "market")
 DEAL_LABEL = "Arbitrage"
 NEAR_MISS_LABEL = "Near-Miss / Best Available"
 
@@ -75,18 +76,12 @@ def zone_figures(listings: DataFrame) -> DataFrame:
 
 def with_profit(homes: DataFrame, renovation_sqm: float | Column) -> DataFrame:
     """Add what it costs to buy and renovate each home, and what it earns when resold at ``premium_median``."""
-    renovation = F.col("area").cast("double") * renovation_sqm
-    resale = F.col("premium_median") * F.col("area")
-    investment = F.col("price") + renovation
-    profit = resale - investment
-    return homes.withColumns(
-        {
-            "renovation": renovation,
-            "resale_value": resale,
-            "total_investment": investment,
-            "profit": profit,
-            "roi_pct": F.when(investment == 0, 0.0).otherwise(profit / investment * 100),
-        }
+    return homes.withColumn("renovation", F.expr("double(area)") * renovation_sqm).selectExpr(
+        "*",
+        "premium_median * area as resale_value",
+        "price + renovation as total_investment",
+        "resale_value - total_investment as profit",
+        "if(total_investment = 0, 0, profit / total_investment * 100) as roi_pct",
     )
 
 
@@ -101,12 +96,11 @@ def value_listings(valid: DataFrame, rules: DealRules = DealRules(), recorded: D
 
     Homes that are ``recorded`` as deals already are not valued again, but still count as peers.
     """
-    homes = valid.where("market = 'flipping'")
+    figures = zone_figures(valid).where("premium_count > 0 and zone_density > 0").drop("premium_count")
+    homes = lookup(valid.where("market = 'flipping'"), figures, ["zone"], "id")
     if recorded is not None:
         homes = unseen(homes, recorded, ["id"])
-    figures = zone_figures(valid).where("premium_count > 0 and zone_density > 0").drop("premium_count")
-    valued = with_profit(join_summary(homes, figures, ["zone"]), rules.renovation_sqm)
-    return valued.withColumn("deviation_pct", peer_deviation())
+    return with_profit(homes, rules.renovation_sqm).withColumn("deviation_pct", peer_deviation())
 
 
 def screen_deals(valued: DataFrame, rules: DealRules = DealRules()) -> DataFrame:
@@ -153,7 +147,7 @@ def profitable_homes(masters: DataFrame, rules: DealRules = DealRules()) -> Data
     located = masters.where(~F.col("zone").startswith("ERROR"))
     medians = exact_medians(located.where("market = 'premium'"), ["zone"], "price_sqm")
     medians = medians.where(F.col("median") <= rules.max_premium_median).selectExpr("zone", "median as premium_median")
-    homes = join_summary(located.where("market = 'flipping'"), medians, ["zone"])
+    homes = lookup(located.where("market = 'flipping'"), medians, ["zone"], "id")
     homes = with_profit(homes, rules.renovation_sqm).where("profit > 0").withColumn("province", province("zone"))
     return homes.withColumn("on_map", F.col("province").isin(*PROVINCE_CENTRES))
 

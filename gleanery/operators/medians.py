@@ -7,55 +7,79 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gleanery.sources.scratch import materialize
+from gleanery.operators.joins import Measured, lookup, measure
 
-GROUP_LIMIT = 200_000
-_BROADCAST_GROUPS = 20_000
+GROUP_LIMIT = 100_000
 _BINS = 16_384
 
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, group_limit: int = GROUP_LIMIT) -> DataFrame:
     """Per group, the ``median`` of the non-null values and their number ``n``. Even counts average the middle pair.
 
-    A group of up to ``group_limit`` values is sorted in one task. A larger one is never brought together: its
-    middle values are found by counting. ``rows`` is read more than once, so it should be a stored table.
+    No task sorts more than ``group_limit`` values of a group. For a larger group, histograms first narrow down a
+    range that holds its middle; the values outside that range are only counted. Keys must not be null. ``rows``
+    is read more than once, so it should be a stored table.
     """
     keys = list(keys)
-    values = rows.select(*keys, F.col(value).cast("double").alias("_value")).where("_value is not null")
+    values = rows.selectExpr(*keys, f"double({value}) as _value").where("_value is not null")
     extents = values.groupBy(*keys).agg(
         F.count("*").alias("n"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
     )
-    large = materialize(extents.where(F.col("n") > group_limit))
-    large_groups = large.count()
-    if not large_groups:
-        return _by_sorting(values, keys)
-    hint = "broadcast" if large_groups <= _BROADCAST_GROUPS else "merge"
-    large_keys = large.select(*keys).hint(hint)
-    small = _by_sorting(values.join(large_keys, keys, "left_anti"), keys)
-    return small.unionByName(_by_counting(values.join(large_keys, keys, "left_semi"), large, keys, hint))
-
-
-def _by_sorting(values: DataFrame, keys: list[str]) -> DataFrame:
-    groups = values.groupBy(*keys).agg(F.count("*").alias("n"), F.sort_array(F.collect_list("_value")).alias("_all"))
-    return groups.selectExpr(*keys, "n", "(_all[(n - 1) div 2] + _all[n div 2]) / 2 as median")
-
-
-def _by_counting(values: DataFrame, extents: DataFrame, keys: list[str], hint: str) -> DataFrame:
-    """Narrow a range around each middle rank, one histogram at a time, until it holds a single value."""
-    tallies = materialize(values.groupBy(*keys, "_value").agg(F.count("*").alias("_times")))
-    ranges = extents.selectExpr("*", "posexplode(array((n + 1) div 2, n div 2 + 1)) as (_side, _rank)")
-    # The highest value has a bin to itself, so every histogram shrinks the range.
-    bin_no = F.expr(f"if(_value = _high, {_BINS} + 1, floor((_value - _low) / (_high - _low) * {_BINS}))")
-    lower_bins = Window.partitionBy(*keys, "_side").orderBy("_bin")
+    ranges = measure(extents.where(f"n > {group_limit}"))
+    if not ranges.count:
+        groups = values.groupBy(*keys).agg(F.expr("sort_array(collect_list(_value)) as _all"))
+        return groups.selectExpr(*keys, "bigint(size(_all)) as n", f"{median_of_sorted('_all')} as median")
+
     while True:
-        ranges = materialize(
-            tallies.join(ranges.hint(hint), keys)
-            .where("_value between _low and _high")
-            .groupBy(*keys, "n", "_side", "_rank", bin_no.alias("_bin"))
-            .agg(F.sum("_times").alias("_times"), F.min("_value").alias("_low"), F.max("_value").alias("_high"))
-            .withColumn("_rank", F.col("_rank") - F.sum("_times").over(lower_bins) + F.col("_times"))
-            .where("_rank between 1 and _times")
-            .drop("_bin", "_times")
+        ranges = measure(_narrowed(values, ranges, keys), F.expr(f"count_if(_inside > {group_limit})"))
+        if not ranges.totals[0]:
+            return _medians_within(values, ranges, keys)
+
+
+def overall_median(rows: DataFrame, value: str) -> float | None:
+    """The exact median of a whole column, or None if it has no value."""
+    medians = exact_medians(rows.withColumn("_everything", F.lit(0)), ["_everything"], value).collect()
+    return medians[0].median if medians else None
+
+
+def median_of_sorted(values: str) -> str:
+    """SQL for the median of a sorted list; null for an empty one."""
+    return f"(get({values}, int((size({values}) - 1) div 2)) + get({values}, int(size({values}) div 2))) / 2"
+
+
+def _narrowed(values: DataFrame, ranges: Measured, keys: list[str]) -> DataFrame:
+    """Shrink each range to the bin that holds both middle values, or to the gap between the two bins that do."""
+    # The highest value has a bin to itself, so that every histogram makes progress.
+    bin_no = f"""case when _value < _low then -1 when _value = _high then {_BINS} + 1
+                      else floor((_value - _low) / (_high - _low) * {_BINS}) end as _bin"""
+    bins = (
+        lookup(values, ranges, keys, "_value")
+        .where("_value <= _high")
+        .groupBy(*keys, "n", F.expr(bin_no))
+        .agg(F.count("*").alias("_count"), F.min("_value").alias("_min"), F.max("_value").alias("_max"))
+    )
+    return (
+        bins.withColumn("_last_rank", F.sum("_count").over(Window.partitionBy(*keys).orderBy("_bin")))
+        .where("_last_rank >= (n + 1) div 2 and _last_rank - _count <= n div 2")
+        .groupBy(*keys, "n")
+        .agg(
+            F.expr("least(min(_max), max(_min)) as _low"),
+            F.expr("greatest(min(_max), max(_min)) as _high"),
+            F.expr("if(max(_min) < min(_max), sum(_count), 0) as _inside"),
         )
-        if ranges.where("_low < _high").isEmpty():
-            return ranges.groupBy(*keys, "n").agg((F.sum("_low") / 2).alias("median"))
+    )
+
+
+def _medians_within(values: DataFrame, ranges: Measured, keys: list[str]) -> DataFrame:
+    """Sort the values strictly inside each group's range, and all values of a group that has none."""
+
+    def value_at(index: str) -> str:
+        return f"if({index} < _before, _low, nvl(get(_kept, int(least({index} - _before, size(_kept)))), _high))"
+
+    groups = lookup(values, ranges, keys, "_value", "left").groupBy(*keys, "_low", "_high")
+    groups = groups.agg(
+        F.count("*").alias("n"),
+        F.expr("count_if(_value <= _low) as _before"),
+        F.expr("sort_array(collect_list(if(_value <= _low or _value >= _high, null, _value))) as _kept"),
+    )
+    return groups.selectExpr(*keys, "n", f"({value_at('(n - 1) div 2')} + {value_at('n div 2')}) / 2 as median")

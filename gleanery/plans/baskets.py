@@ -25,8 +25,7 @@ def basket_candidate_pool(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basket_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scenario's model as a table of coefficients and bounds."""
-    pool = diets.candidate_pool(read_documents(spark, data_dir, "products"))
-    return diets.constraint_table(read_table(spark, data_dir, "scenarios"), pool)
+    return diets.constraint_table(read_table(spark, data_dir, "scenarios"), basket_candidate_pool(spark, data_dir))
 
 
 def basket_optimize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +43,7 @@ def basket_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
 def basket_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What to buy for the standard diet in each store."""
     pool = basket_candidate_pool(spark, data_dir)
-    return reports.shopping_lines(cheapest_baskets(diets.standard_scenarios(pool), pool), pool).drop("scenario_id")
+    return reports.shopping_lines(cheapest_baskets(diets.standard_scenarios(pool), pool)).drop("scenario_id")
 
 
 def basket_nutrient_summary(spark: SparkSession, data_dir: str) -> DataFrame:

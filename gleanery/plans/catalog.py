@@ -13,9 +13,8 @@ from gleanery.jobs.catalog import CatalogStore
 from gleanery.operators.catalog import categories, labels, payloads, products, sitemaps
 from gleanery.operators.catalog.labels import NUTRIENTS, Vocabulary
 from gleanery.operators.keyed import first_per_key
-from gleanery.session import together
 from gleanery.sources.exports import write_table
-from gleanery.sources.scratch import materialize, scratch_folder
+from gleanery.sources.scratch import materialize, materialize_with, scratch_folder
 from gleanery.sources.tables import read_documents, read_table
 
 STOP_FROM = datetime(2025, 4, 1, tzinfo=UTC)
@@ -62,7 +61,8 @@ def sitemap_product_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_sample(spark: SparkSession, data_dir: str, size: int = 100, seed: int = 42) -> DataFrame:
     """A repeatable random sample of the codes not yet stored, for a trial run."""
     pending = sitemaps.pending_codes(sitemap_product_codes(spark, data_dir), read_table(spark, data_dir, "products"))
-    return sitemaps.sample_codes(materialize(pending), size, seed)
+    pending, total = materialize_with(pending, F.count("*"))
+    return sitemaps.sample_codes(pending, size, seed).withColumn("pending_total", F.lit(total).cast("bigint"))
 
 
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

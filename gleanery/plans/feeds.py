@@ -33,7 +33,7 @@ def feed_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each scroll pass still brings: new titles, the running total and the idle streak."""
-    return titles.pass_novelty(materialize(_passes(spark, data_dir).select("feed_id", "pass_no", "titles")))
+    return titles.pass_novelty(_passes(spark, data_dir))
 
 
 def feed_collect(
@@ -45,14 +45,7 @@ def feed_collect(
 
 def feed_stop(spark: SparkSession, data_dir: str, rules: StopRules = StopRules()) -> DataFrame:
     """Where and why each feed ends, with the title cap on and off."""
-    passes = materialize(_passes(spark, data_dir).drop("channel", "captured_at"))
-
-    def endings(capped: bool) -> DataFrame:
-        handled = collection.handled_passes(passes, rules if capped else replace(rules, cap=None))
-        return collection.feed_endings(handled).withColumn("capped", F.lit(capped))
-
-    both = endings(True).unionByName(endings(False))
-    return both.select("feed_id", "capped", "last_pass", "passes", "titles", "reason")
+    return collection.feed_endings(_passes(spark, data_dir), [rules, replace(rules, cap=None)])
 
 
 def title_preview(spark: SparkSession, data_dir: str, lines: int = 20) -> DataFrame:

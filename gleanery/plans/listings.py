@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gleanery.jobs import listings as jobs
 from gleanery.jobs.listings import ListingStore
 from gleanery.operators.keyed import flag_members
-from gleanery.operators.listings import market, pages, reports, valuation, zones
+from gleanery.operators.listings import market, pages, repeats, reports, valuation, zones
 from gleanery.operators.listings.valuation import LISTING_KEY, DealRules
 from gleanery.session import together
 from gleanery.sources.history import conform
@@ -58,8 +58,12 @@ def _parsed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.parse_pages(read_documents(spark, data_dir, "listing_pages"))
 
 
+def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_documents(spark, data_dir, "zone_responses")
+
+
 def _crawled(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_documents(spark, data_dir, "listing_pages"), read_table(spark, data_dir, "zone_responses")
+    return read_documents(spark, data_dir, "listing_pages"), _responses(spark, data_dir)
 
 
 def listing_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +80,7 @@ def crawl_page_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone or status word that each advert's first lookup gave."""
-    return zones.resolve_zones(read_table(spark, data_dir, "zone_responses"))
+    return zones.resolve_zones(_responses(spark, data_dir))
 
 
 def listing_master(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,10 +101,10 @@ def listing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawl_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each crawl brought: pages, cards, unseen listings and failed zone lookups."""
-    marked = pages.mark_crawl_end(materialize(_parsed_pages(spark, data_dir)))
+    marked = pages.mark_crawl_end(materialize(_parsed_pages(spark, data_dir).distinct()))
     known = read_table(spark, data_dir, "listings").select(*LISTING_KEY).distinct()
     cards = pages.cards_of(marked.where("before_end"))
-    return pages.crawl_tallies(marked, pages.new_listings(cards, known, read_table(spark, data_dir, "zone_responses")))
+    return pages.crawl_tallies(marked, pages.new_listings(cards, known, _responses(spark, data_dir)))
 
 
 def master_csv_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +117,7 @@ def master_csv_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each stored listing is fit for valuation, and if not, why."""
     masters = _masters(spark, data_dir)
-    return masters.select(*LISTING_KEY, "zone", "price_sqm", valuation.verdict().alias("verdict"))
+    return masters.select("market", "id", "zone", "price_sqm", valuation.verdict().alias("verdict"))
 
 
 def zone_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,10 +127,9 @@ def zone_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resale value, investment, profit, return and peer deviation of every home that has a premium comparable."""
-    return _valued(spark, data_dir).select(
-        *("id", "zone", "price", "area", "premium_median", "peer_median", "zone_density"),
-        *("renovation", "resale_value", "total_investment", "profit", "roi_pct", "deviation_pct"),
-    )
+    given = ["id", "zone", "price", "area", "premium_median", "peer_median", "zone_density"]
+    derived = ["renovation", "resale_value", "total_investment", "profit", "roi_pct", "deviation_pct"]
+    return _valued(spark, data_dir).select(*given, *derived)
 
 
 def arbitrage_deals(spark: SparkSession, data_dir: str, rules: DealRules = DealRules()) -> DataFrame:
@@ -162,7 +165,7 @@ def pages_to_deals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_deals(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The most profitable deals, with labels short enough for a chart."""
-    valued = _valued(spark, data_dir, "title")
+    valued = materialize(_valued(spark, data_dir, "title"))
     return reports.profit_ranking(valued, valuation.deals_or_near_misses(valued), limit)
 
 
@@ -188,18 +191,18 @@ def deal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deal_case_studies(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Write the Markdown report on the three most profitable deals, and return its sections."""
-    selected = valuation.deals_or_near_misses(_valued(spark, data_dir, "title", "url"))
+    selected = valuation.deals_or_near_misses(materialize(_valued(spark, data_dir, "title", "url")))
     return jobs.publish_case_studies(_new_store(spark), selected, run_time)
 
 
 def deviation_histogram(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
     """How the asking prices of the valued homes spread around their zones' medians."""
-    return reports.deviation_bins(_valued(spark, data_dir), bins)
+    return reports.deviation_bins(materialize(_valued(spark, data_dir).select("deviation_pct")), bins)
 
 
 def price_area_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price against area of all valued homes, with the selected ones as a second series."""
-    valued = _valued(spark, data_dir)
+    valued = materialize(_valued(spark, data_dir))
     return reports.price_area_points(valued, valuation.deals_or_near_misses(valued))
 
 
@@ -248,7 +251,7 @@ def zone_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adverts whose asking price changed after the sighting that the master keeps."""
-    return market.price_changes(read_table(spark, data_dir, "listings"))
+    return repeats.price_changes(read_table(spark, data_dir, "listings"))
 
 
 def listing_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,4 +263,4 @@ def listing_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relisted_homes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings that advertise the same home under different ids."""
-    return market.same_homes(_valid(spark, data_dir, "first_seen", "title", "price", "rooms", "area"))
+    return repeats.same_homes(_valid(spark, data_dir, "first_seen", "title", "price", "rooms", "area"))

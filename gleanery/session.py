@@ -1,7 +1,8 @@
-"""Session set-up, and a way to overlap independent Spark actions."""
+"""Session set-up, the settings that the operators size their work by, and a way to overlap independent actions."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -15,8 +16,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a skewed join even where the step after it then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression multiplies the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -29,6 +28,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Into how many tasks the session splits a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session allows a broadcast table; negative if it allows none."""
+    return bytes_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def bytes_setting(spark: SparkSession, name: str) -> int:
+    """A size setting such as ``10MB``, in bytes."""
+    number, unit = re.fullmatch(r"\s*(-?\d+)([kmgtp]?)b?\s*", spark.conf.get(name).lower()).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at the same time, so that their stages share the cluster; return their results."""
     with ThreadPoolExecutor(len(steps)) as threads:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -33,9 +34,9 @@ def write_csv(rows: DataFrame, path: str, dialect: Dialect, partition: str | Non
     Folder(rows.sparkSession, path).replace(_writer(rows, dialect, partition))
 
 
-def append_csv(rows: DataFrame, path: str, dialect: Dialect) -> None:
-    """Add ``rows`` as new files, each with its own header. Earlier files are not touched."""
-    Folder(rows.sparkSession, path).add_lot(_writer(rows, dialect))
+def append_csv(rows: DataFrame, path: str, dialect: Dialect, lot: str | None = None) -> None:
+    """Add ``rows`` as a lot of new files, each with its own header. Earlier files are not touched."""
+    Folder(rows.sparkSession, path).add_lot(_writer(rows, dialect), lot)
 
 
 def read_csv(
@@ -46,7 +47,7 @@ def read_csv(
     A missing or empty path is an empty table, and a byte order mark is accepted. Empty cells and ``N/A`` are
     null. A missing ``required`` column, a line of the wrong width or a value of the wrong type fails the read.
     """
-    cells = read_cells(spark, path, dialect, required)
+    cells = read_cells(spark, [path], dialect, required)
     if cells is None:
         return empty_table(spark, schema)
     present = set(cells.columns)
@@ -54,27 +55,34 @@ def read_csv(
     return conform(cells.select([_typed(field, dialect).alias(field.name) for field in fields]), schema)
 
 
-def read_keys(spark: SparkSession, path: str, key: str, dialect: Dialect) -> DataFrame:
+def read_keys(spark: SparkSession, paths: Sequence[str], key: str, dialect: Dialect) -> DataFrame:
     """Read only the column ``key``, as text, skipping lines of the wrong width and lines without a key."""
-    cells = read_cells(spark, path, dialect, [key], skip_bad_lines=True)
+    cells = read_cells(spark, paths, dialect, [key], mode="DROPMALFORMED")
     if cells is None:
         return empty_table(spark, f"{key} string")
     return cells.select(key).where(~F.col(key).isin(*MISSING))
 
 
 def read_cells(
-    spark: SparkSession, path: str, dialect: Dialect, required: Sequence[str] = (), skip_bad_lines: bool = False
+    spark: SparkSession, paths: Sequence[str], dialect: Dialect, required: Sequence[str] = (), mode: str = "FAILFAST"
 ) -> DataFrame | None:
     """Every column of the files as unconverted text, or None if there is not even a header."""
-    if not Folder(spark, path).exists():
-        return None
-    names = _reader(spark, dialect).csv(path).columns
+    paths = [path for path in paths if Folder(spark, path).exists()]
+    names = _header(spark, paths, dialect) if paths else []
     if not names:
         return None
-    require_columns(names, required, path)
+    require_columns(names, required, paths[0])
     header = StructType([StructField(name, StringType()) for name in names])
-    mode = "DROPMALFORMED" if skip_bad_lines else "FAILFAST"
-    return _reader(spark, dialect).schema(header).options(mode=mode, enforceSchema=False).csv(path)
+    return _reader(spark, dialect).schema(header).options(mode=mode, enforceSchema=False).csv(paths)
+
+
+def _header(spark: SparkSession, paths: list[str], dialect: Dialect) -> list[str]:
+    try:
+        return _reader(spark, dialect).csv(paths).columns
+    except AnalysisException as failure:
+        if failure.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return []
+        raise
 
 
 def _reader(spark: SparkSession, dialect: Dialect) -> DataFrameReader:

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gleanery.operators.joins import lookup, measure
 from gleanery.operators.keyed import unseen
+from gleanery.session import broadcast_limit
 from gleanery.sources.storage import Folder
 from gleanery.sources.tables import require_columns
 
@@ -57,10 +59,23 @@ class History:
         """The rows as a stream, each lot as it is added. The table must exist."""
         return conform(self.spark.readStream.schema(f"{self.schema}, lot string").parquet(self.path), self.schema)
 
+    def lots(self) -> list[str]:
+        """The names of the lots of a table that has no ``partition``."""
+        return [entry.name.removeprefix("lot=") for entry in Folder(self.spark, self.path).entries()]
+
     def add(self, rows: DataFrame) -> DataFrame:
-        """Store the rows whose key is new, and return them as stored. ``rows`` holds each key once."""
+        """Store the rows whose key is new, and return them as stored. ``rows`` holds each key once.
+
+        A small batch is checked against a large table by scanning the stored keys, without shuffling them.
+        """
         require_columns(rows.columns, self.keys, "the batch")
-        return self.append(unseen(rows, self.read(), self.keys))
+        stored, folder = self.read(), Folder(self.spark, self.path)
+        if folder.exists() and folder.usage()[1] > broadcast_limit(self.spark):
+            batch = measure(rows)
+            rows = batch.rows
+            if batch.is_small:
+                stored = lookup(stored, batch, self.keys, self.keys[0], "left_semi")
+        return self.append(unseen(rows, stored, self.keys))
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Store rows that the caller has already found to be new, and return them as stored."""

@@ -9,7 +9,7 @@ import tempfile
 import threading
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from gleanery.sources.storage import Folder
 
@@ -36,6 +36,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_with(rows: DataFrame, *totals: Column) -> tuple:
+    """Materialize ``rows``, and return them followed by the values of some aggregates taken in the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *(total.alias(f"total_{n}") for n, total in enumerate(totals))))
+    return stored, *observation.get.values()
+
+
 def _local_folder(spark: SparkSession) -> str:
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")

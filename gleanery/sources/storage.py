@@ -41,10 +41,11 @@ class Folder:
     def child(self, name: str) -> Folder:
         return Folder(self._spark, f"{self.path}/{name}")
 
-    def subfolders(self) -> list[Folder]:
-        """The folders directly inside this one, by name."""
-        entries = self._files.listStatus(self._location)
-        return [self.child(name) for name in sorted(e.getPath().getName() for e in entries if e.isDirectory())]
+    def entries(self) -> list[Folder]:
+        """What lies directly inside this folder and is not hidden, by name. A missing folder has nothing."""
+        listing = self._files.listStatus(self._location) if self.exists() else []
+        names = sorted(entry.getPath().getName() for entry in listing)
+        return [self.child(name) for name in names if not name.startswith(("_", "."))]
 
     def usage(self) -> tuple[int, int]:
         """The number of files and of bytes under the path."""
@@ -66,29 +67,32 @@ class Folder:
     def replace(self, write: Writer) -> None:
         """Put what ``write`` writes in place of the present content, which ``write`` may still read."""
         ready = self._beside(f"_ready-{self.name}")
-        staged = self._beside(f"_staging-{self.name}-{uuid.uuid4().hex}")
-        write(staged.path)
+        staged = self._staged(write)
         ready._set_aside()
         staged.move_to(ready)
         self._set_aside()
         ready.move_to(self)
 
-    def add_lot(self, write: Writer, partitioned: bool = False) -> str:
+    def add_lot(self, write: Writer, lot: str | None = None, partitioned: bool = False) -> str:
         """Add what ``write`` writes as a new sub-folder ``lot=<name>``, and return that name.
 
         Output that is ``partitioned`` by one column gives a lot in each of its partition folders.
         """
-        lot = f"n{uuid.uuid4().hex}"
-        staged = self._beside(f"_staging-{self.name}-{lot}")
-        write(staged.path)
+        lot = lot or f"n{uuid.uuid4().hex}"
+        staged = self._staged(write)
         if partitioned:
-            for part in staged.subfolders():
+            for part in staged.entries():
                 part.move_to(self.child(f"{part.name}/lot={lot}"))
             self._files.delete(staged._location, True)
         else:
             staged.move_to(self.child(f"lot={lot}"))
         return lot
 
+    def _staged(self, write: Writer) -> Folder:
+        staged = self._beside(f"_staging-{self.name}-{uuid.uuid4().hex}")
+        write(staged.path)
+        return staged
+
     def _present(self) -> bool:
         return self._files.exists(self._location)
 

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gleanery.session import bytes_setting
 from gleanery.sources.storage import Folder
 
 SCHEMAS = {
@@ -36,8 +37,6 @@ SCHEMAS = {
     "card_drafts": "doc_id bigint, para_no int, explanation string, cloze string",
 }
 
-_SPREAD_BYTES_PER_CORE = 16 << 20
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder of files."""
@@ -45,15 +44,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of raw documents for parsing.
+    """Read a table whose rows take far more work than their stored size suggests.
 
-    Markup compresses so well that one small file can hold minutes of work. A table too small to give every
-    core a file is therefore dealt out first; a larger one is parsed where it is scanned, without a shuffle.
+    Markup compresses so well that one row group, which no scan can split, may hold minutes of parsing. A table too
+    small to give every core a file or a full split is therefore dealt out by row number first. A larger one is
+    parsed where it is scanned, without a shuffle.
     """
     table = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
     files, size = Folder(spark, f"{data_dir}/{name}.parquet").usage()
-    return table.repartition(cores) if files < cores and size < cores * _SPREAD_BYTES_PER_CORE else table
+    if files >= cores or size >= cores * bytes_setting(spark, "spark.sql.files.maxPartitionBytes"):
+        return table
+    return table.repartition(cores, table.metadataColumn("_metadata")["row_index"]).select(table.columns)
 
 
 def read_arrivals(spark: SparkSession, inbox: str, name: str) -> DataFrame:

@@ -13,7 +13,6 @@ from gleanery.operators.catalog.products import catalog_rows
 from gleanery.operators.keyed import unseen
 from gleanery.session import together
 from gleanery.sources.history import History
-from gleanery.sources.scratch import materialize
 from gleanery.streaming.runs import for_each_batch, keep_table
 
 HEALTH_SCHEMA = (
@@ -34,12 +33,12 @@ def append_products(
 
     def handle(batch: DataFrame) -> None:
         parsed = parse_once(batch, vocabulary)
-
-        def append() -> None:
-            stored = store.stored_ids(products).selectExpr("id as code").distinct()
-            store.record(materialize(unseen(catalog_rows(parsed, store.category_map()), stored, ["code"])))
-
-        together(store.spark, append, lambda: rejected_payloads(store).add(rejected(parsed)))
+        stored = store.other_ids(products).selectExpr("id as code").distinct()
+        together(
+            store.spark,
+            lambda: store.record(unseen(catalog_rows(parsed, store.category_map()), stored, ["code"])),
+            lambda: rejected_payloads(store).add(rejected(parsed)),
+        )
 
     for_each_batch(fetch_log, f"{store.root}/checkpoints/products", handle)
 

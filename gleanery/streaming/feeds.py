@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gleanery.operators.feeds.collection import PASS_SCHEMA, StopRules, handled_passes
+from gleanery.operators.feeds.collection import StopRules, handled_passes
 from gleanery.operators.feeds.titles import parse_snapshots
 from gleanery.sources.history import History
 from gleanery.streaming.runs import for_each_batch
 
+PASS_SCHEMA = "feed_id bigint, pass_no int, has_tiles boolean, titles array<string>, total bigint, reason string"
+
 
 def stored_passes(spark: SparkSession, root: str) -> History:
     """Every pass handled so far, with the titles that it admitted."""

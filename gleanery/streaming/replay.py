@@ -35,7 +35,7 @@ def replay(tables: Mapping[str, DataFrame], delivery: Column, inbox: str, catch_
     for name in tables:
         arrivals = Folder(spark, inbox).child(name)
         arrivals.create()
-        for part in waiting.child(name).subfolders():
+        for part in waiting.child(name).entries():
             deliveries.setdefault(part.name, []).append((part, arrivals.child(part.name)))
     for _, moves in sorted(deliveries.items()):
         for part, target in moves:
