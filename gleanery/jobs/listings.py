@@ -30,7 +30,7 @@ LISTING_SCHEMA = (
 DEAL_SCHEMA = (
     "id string, title string, zone string, price bigint, area bigint, price_sqm double, premium_median double,"
     " peer_median double, zone_density bigint, resale_value double, total_investment double, profit double,"
-    " deviation_pct double, url string, recorded_on date"
+    " deviation_pct double, renovation double, url string, recorded_on date"
 )
 ALERT_SCHEMA = (
     "id string, title string, price bigint, renovation bigint, resale_value bigint, profit bigint,"

@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from gleanery.operators.baskets.search import Offers, challenge, cheapest_basket
+from gleanery.operators.baskets.search import MIN_KG, Offers, challenge, cheapest_basket
 
 _PROOF_PARTS = ("rule_caps", "profiles", "prices", "group_prices", "cost_weight", "margin")
 _ANSWER = pa.struct(
@@ -24,6 +24,10 @@ _ANSWER = pa.struct(
 )
 _CHALLENGERS = pa.list_(pa.struct({"place": pa.int32(), "promise": pa.float64(), "resembles": pa.int32()}))
 
+# At this content one gram already gives ten times a bound. More changes nothing, except that the solver could then
+# meet the bound with an amount too small to tell from none.
+_ABSURD_CONTENT = 10 / MIN_KG
+
 
 def solve_shortlist(request: str, products: str, candidates: str) -> Column:
     """The ``picks`` of a cheapest basket, null if there is none; and a ``proof`` if there are further candidates."""
@@ -86,7 +90,7 @@ def _model(request: dict, products: pa.StructArray, rule_caps: np.ndarray) -> tu
     offers = Offers(
         price_kg=products.field("price_kg").to_numpy(),
         max_kg=products.field("max_kg").to_numpy(),
-        content=np.hstack([nutrients, members]) / units,
+        content=(np.hstack([nutrients, members]) / units).clip(-_ABSURD_CONTENT, _ABSURD_CONTENT),
         counts=np.hstack([np.ones((len(products), 1)), members]),
     )
     return offers, *np.hstack([weights / units, items])

@@ -134,7 +134,8 @@ def listing_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arbitrage_deals(spark: SparkSession, data_dir: str, rules: DealRules = DealRules()) -> DataFrame:
     """Run the deal job with all its reports, and return the deals it recorded."""
-    return jobs.find_deals(_stocked_store(spark, data_dir), RUN_TIME, rules).deals.drop("url", "recorded_on")
+    run = jobs.find_deals(_stocked_store(spark, data_dir), RUN_TIME, rules)
+    return run.deals.drop("renovation", "url", "recorded_on")
 
 
 def arbitrage_rerun(spark: SparkSession, data_dir: str, first_run: datetime = EARLIER_RUN_TIME) -> DataFrame:

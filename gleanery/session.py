@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -17,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job generates more classes than the default cache holds, and a stream repeats its job for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression multiplies the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -28,9 +31,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
-    """Into how many tasks the session splits a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Into how many tasks to split work that adaptive execution does not size; on one machine, at most one per core."""
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(tasks, spark.sparkContext.defaultParallelism) if is_local(spark) else tasks
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -44,6 +52,22 @@ def bytes_setting(spark: SparkSession, name: str) -> int:
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` to the session, and restore the earlier ones afterwards."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at the same time, so that their stages share the cluster; return their results."""
     with ThreadPoolExecutor(len(steps)) as threads:

@@ -43,15 +43,13 @@ def write_named_texts(rows: DataFrame, path: str, name: Column, text: Column) ->
     """
     texts = rows.select(name.alias("export"), text.alias("value"))
 
-    def write(folder: str) -> None:
-        if not folder.startswith("file:"):
-            texts.write.partitionBy("export").text(folder)
-            return
+    def write_from_tasks(folder: str) -> None:
         Folder(rows.sparkSession, folder).create()
         save = partial(_save_texts, folder.removeprefix("file:"))
         texts.mapInArrow(save, "export string").write.format("noop").mode("append").save()
 
-    Folder(rows.sparkSession, path).replace(write)
+    target = Folder(rows.sparkSession, path)
+    target.replace(write_from_tasks if target.is_mounted else texts.write.partitionBy("export").text)
 
 
 def _save_texts(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,6 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from gleanery.session import is_local
 from gleanery.sources.storage import Folder
 
 _SET_UP = threading.Lock()
@@ -44,6 +45,6 @@ def materialize_with(rows: DataFrame, *totals: Column) -> tuple:
 
 
 def _local_folder(spark: SparkSession) -> str:
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return Folder(spark, Path(tempfile.gettempdir()).as_uri()).temporary_child("gleanery").path

@@ -25,6 +25,11 @@ class Folder:
         self.path: str = self._location.toString()
         self._parent, _, self.name = self.path.rpartition("/")
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether ordinary file calls reach the path, as on a network mount or a single machine's disk."""
+        return self.path.startswith("file:")
+
     def exists(self) -> bool:
         """Whether the path exists, after finishing a replacement that stopped between its two renames."""
         if self._present():

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.jobs.listings import ListingStore, dated, merge_sightings
+from gleanery.operators.joins import lookup, measure
 from gleanery.operators.listings import valuation
 from gleanery.operators.listings.pages import cards_of, parse_pages
 from gleanery.operators.listings.reports import alert_messages
 from gleanery.operators.listings.valuation import DealRules
 from gleanery.operators.listings.zones import province, response_zone
-from gleanery.sources.scratch import materialize
-from gleanery.streaming.runs import catch_up, for_each_batch, keep_table
+from gleanery.streaming.runs import append_table, for_each_batch, keep_table
 
 SUPPLY_SCHEMA = "window_start date, market string, province string, listings bigint, mean_sqm double, min_sqm double"
 LOOKUP_SCHEMA = "crawl_id bigint, page_no int, position int, response_seq bigint, id string, zone string, delay_seconds bigint"
@@ -29,17 +29,20 @@ def alert_on_deals(store: ListingStore, sightings: DataFrame, rules: DealRules =
     """Admit each batch, judge again every unrecorded home in the zones that it touches, and alert once per deal.
 
     The figures of other zones have not moved, so their homes need no second look. A deal is recorded on the latest
-    scan day in the batch that made it one.
+    scan day in the batch that made it one. Alerts are made from the deals stored for that day, so a batch that
+    stopped between the two writes still sends them when it is replayed.
     """
 
     def handle(batch: DataFrame) -> None:
         merge_sightings(store, batch)
-        touched = materialize(batch.groupBy("zone").agg(F.max("first_seen").alias("day")))
-        valid = valuation.valid_listings(store.masters.read()).join(touched, "zone", "left_semi")
-        deals = valuation.screen_deals(valuation.value_listings(materialize(valid), rules, store.deals.read()), rules)
-        deals = materialize(dated(deals, touched.agg(F.max("day")).first()[0]))
-        store.outbox.add(alert_messages(deals))
-        store.deals.append(deals)
+        touched = measure(batch.groupBy("zone").agg(F.max("first_seen").alias("day")), F.max("day"))
+        (day,) = touched.totals
+        valid = valuation.valid_listings(store.masters.read())
+        if touched.is_small:
+            valid = lookup(valid, touched, ["zone"], "id", "left_semi")
+        valued = valuation.value_listings(valid, rules, recorded=store.deals.read())
+        store.deals.append(dated(valuation.screen_deals(valued, rules), day))
+        store.outbox.add(alert_messages(store.deals.read().where(F.col("recorded_on") == day)))
 
     for_each_batch(sightings, f"{store.root}/checkpoints/alerts", handle)
 
@@ -99,5 +102,4 @@ def card_lookups(
 
 def match_lookups(store: ListingStore, pages: DataFrame, responses: DataFrame) -> None:
     """Append each pair of a card and its zone response to the report ``zone_lookups``, exactly once."""
-    writer = card_lookups(pages, responses).writeStream.format("parquet").option("path", store.report("zone_lookups"))
-    catch_up(writer, f"{store.root}/checkpoints/lookups")
+    append_table(card_lookups(pages, responses), f"{store.root}/checkpoints/lookups", store.report("zone_lookups"))

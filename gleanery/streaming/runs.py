@@ -4,21 +4,42 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from gleanery.session import overridden, shuffle_tasks
 from gleanery.sources.exports import write_table
+from gleanery.sources.storage import Folder
 
-
-def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
-    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+_PLAIN_RENAMES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
 
 def for_each_batch(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame], object]) -> None:
     """Spark hands over a batch again if it stopped before recording it, so ``handle`` must be safe to repeat."""
-    catch_up(stream.writeStream.foreachBatch(lambda batch, _: handle(batch)), checkpoint)
+    _catch_up(stream.sparkSession, stream.writeStream.foreachBatch(lambda batch, _: handle(batch)), checkpoint)
 
 
 def keep_table(totals: DataFrame, checkpoint: str, path: str) -> None:
     """After each batch, replace the table at ``path`` with a streaming aggregate whose size the calendar bounds."""
-    catch_up(totals.writeStream.outputMode("complete").foreachBatch(lambda rows, _: write_table(rows, path)), checkpoint)
+    writer = totals.writeStream.outputMode("complete").foreachBatch(lambda rows, _: write_table(rows, path))
+    _catch_up(totals.sparkSession, writer, checkpoint)
+
+
+def append_table(stream: DataFrame, checkpoint: str, path: str) -> None:
+    """Append each row to the Parquet table at ``path``, exactly once."""
+    _catch_up(stream.sparkSession, stream.writeStream.format("parquet").option("path", path), checkpoint)
+
+
+def _catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
+    settings = {
+        "spark.sql.shuffle.partitions": str(shuffle_tasks(spark)),
+        # No stream here holds back output until a watermark passes, so expired state can wait for the next run.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        # Without a class loader of its own, a restarted stream finds its generated code still compiled.
+        "spark.sql.artifact.isolation.enabled": "false",
+    }
+    if Folder(spark, checkpoint).is_mounted:
+        # A rename is atomic there anyway, and the default manager would start several processes for each.
+        settings["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_RENAMES
+    with overridden(spark, settings):
+        writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
