@@ -121,23 +121,27 @@ def parse_once(fetch_log: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return materialize(parsed.withColumn("body", F.expr("if(reason is null, null, body)")).distinct())
 
 
-def collect_products(
-    store: CatalogStore, pending: Measured, fetch_log: DataFrame, vocabulary: Vocabulary = Vocabulary()
-) -> CatalogRun:
-    """Append a row for each pending code with a usable payload.
+def parse_pending(pending: Measured, fetch_log: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The parsed payloads of the pending codes.
 
-    Codes whose payloads all fail stay pending. Those payloads, and the labels that were not recognised, replace
-    the previous run's reports. Raw payloads are never shuffled: a short work list filters them before parsing, and
-    a long one, which would filter out little, afterwards.
+    Raw payloads are never shuffled: a short work list filters them before parsing, and a long one, which would
+    filter out little, afterwards.
     """
 
     def wanted(rows: DataFrame) -> DataFrame:
         return lookup(rows, pending, ["code"], "seq", "left_semi")
 
     if pending.is_small:
-        parsed = parse_once(wanted(fetch_log), vocabulary)
-    else:
-        parsed = materialize(wanted(parse_once(fetch_log, vocabulary)))
+        return parse_once(wanted(fetch_log), vocabulary)
+    return materialize(wanted(parse_once(fetch_log, vocabulary)))
+
+
+def store_products(store: CatalogStore, parsed: DataFrame, pending_count: int) -> CatalogRun:
+    """Append a row for each code with a usable payload.
+
+    Codes whose payloads all fail stay pending. Those payloads, and the labels that were not recognised, replace
+    the previous run's reports.
+    """
     labels = parsed.select(F.explode("unrecognised").alias("label")).distinct()
     codes = parsed.groupBy("code").agg(F.expr("bool_or(reason is null) as usable"))
     rows, (appended, failed), *_ = together(
@@ -147,7 +151,7 @@ def collect_products(
         lambda: quarantine(store, parsed),
         lambda: write_csv(labels, store.report("unrecognised_labels"), SEMICOLON),
     )
-    run = CatalogRun(pending.count, appended, failed, rows)
+    run = CatalogRun(pending_count, appended, failed, rows)
     log.info("%s", run)
     return run
 
@@ -167,13 +171,14 @@ def build_catalog(
     Given menu ``nodes``, the category map is rebuilt first. ``trial_size`` limits a trial run to a random sample
     of the pending codes.
     """
-    pending = find_pending(store, sitemaps, products)
-    if trial_size is not None:
-        pending = sitemap_rules.sample_codes(pending, trial_size, seed)
-    steps = [lambda: measure(pending)]
-    if nodes is not None:
-        steps.append(lambda: build_category_map(store, nodes))
-    return collect_products(store, together(store.spark, *steps)[0], fetch_log, vocabulary)
+
+    def parse() -> tuple[DataFrame, int]:
+        codes = find_pending(store, sitemaps, products)
+        pending = measure(codes if trial_size is None else sitemap_rules.sample_codes(codes, trial_size, seed))
+        return parse_pending(pending, fetch_log, vocabulary), pending.count
+
+    steps = [parse] if nodes is None else [parse, lambda: build_category_map(store, nodes)]
+    return store_products(store, *together(store.spark, *steps)[0])
 
 
 def quarantine(store: CatalogStore, parsed: DataFrame) -> DataFrame:
@@ -186,7 +191,8 @@ def quarantine(store: CatalogStore, parsed: DataFrame) -> DataFrame:
 def backfill_catalog(spark: SparkSession, path: str, pages: DataFrame, as_csv: bool = True) -> BackfillRun:
     """Fill the missing categories of the catalogue at ``path``, semicolon CSV or Parquet, from category pages.
 
-    All other cells are carried over unconverted. If no row gains a category, the catalogue is not rewritten.
+    All other cells are carried over unconverted, and CSV rows stay in the lot that they were appended with. If no
+    row gains a category, the catalogue is not rewritten.
     """
     stored = None
     if Folder(spark, path).exists():
@@ -194,14 +200,16 @@ def backfill_catalog(spark: SparkSession, path: str, pages: DataFrame, as_csv: b
     if stored is None:
         raise FileNotFoundError(f"there is no catalogue at {path}")
     require_columns(stored.columns, ["category", "url"], path)
+    if as_csv:
+        lot = "nvl(regexp_substr(_metadata.file_path, '(?<=/lot=)[^/]+(?=/[^/]+$)'), 'imported')"
+        stored = stored.withColumn("lot", F.expr(lot))
 
-    claims = categories.first_claims(categories.product_links(pages))
     flagged = stored.withColumn("_missing", categories.is_missing(F.col("category")))
-    filled = categories.backfill_categories(flagged, claims)
+    filled = categories.backfill_categories(flagged, categories.first_claims(categories.product_links(pages)))
     rows, missing, backfilled = materialize_with(filled, F.count_if("_missing"), F.count_if("backfilled"))
     run = BackfillRun(missing, backfilled, rows.drop("_missing"))
     if run.backfilled and as_csv:
-        write_csv(run.rows.drop("backfilled"), path, SEMICOLON)
+        write_csv(run.rows.drop("backfilled"), path, SEMICOLON, partition="lot")
     elif run.backfilled:
         write_table(run.rows.drop("backfilled"), path)
     log.info("%s", run)

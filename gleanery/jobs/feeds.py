@@ -20,7 +20,8 @@ def collect_feeds(snapshots: DataFrame, root: str, run_time: datetime, rules: St
     feeds = materialize(sorted_titles(handled_passes(parse_snapshots(snapshots), rules)))
     stamp = run_stamp(run_time, EXPORT_STAMP)
     name = F.format_string(f"feed_%d_top_%d_{stamp}", "feed_id", F.size("lines"))
-    write_named_texts(feeds, f"{root}/exports/{stamp}", name, F.array_join(F.transform("lines.title", single_line), "\n"))
+    text = F.array_join(F.transform("lines.title", single_line), "\n")
+    write_named_texts(feeds, f"{root}/exports/{stamp}", name, text)
     return feeds.selectExpr("feed_id", "posexplode(lines)").selectExpr("feed_id", "col.*", "pos + 1 as line_no")
 
 

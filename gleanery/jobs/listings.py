@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.operators.keyed import first_per_key
 from gleanery.operators.listings import pages as result_pages
 from gleanery.operators.listings import reports, valuation
 from gleanery.operators.listings.valuation import LISTING_KEY, DealRules
@@ -90,7 +92,7 @@ def ingest_pages(
     cards = result_pages.cards_of(result_pages.mark_crawl_end(parsed).where("before_end"))
     added, found = together(
         store.spark,
-        lambda: store.masters.append(result_pages.new_listings(cards, store.masters.read(), responses)),
+        lambda: store.masters.add(result_pages.advertised_listings(cards, responses)),
         cards.count,
     )
     run = IngestRun(found, added.count(), added)
@@ -98,9 +100,7 @@ def ingest_pages(
     return run
 
 
-def find_deals(
-    store: ListingStore, run_time: datetime, rules: DealRules = DealRules(), charts: bool = True
-) -> DealRun:
+def find_deals(store: ListingStore, run_time: datetime, rules: DealRules = DealRules(), charts: bool = True) -> DealRun:
     """Value the homes that are not yet recorded as deals, publish the new deals and record them.
 
     The deal master is written last: a run that stops earlier finds the same deals again, and the outbox refuses
@@ -176,10 +176,20 @@ def create_masters(store: ListingStore) -> None:
 
 
 def export_masters(masters: DataFrame, path: str) -> None:
-    """Write the masters as comma CSV, a folder per market."""
-    write_csv(conform(masters, LISTING_SCHEMA), path, COMMA, partition="market")
+    """Write the masters as comma CSV, a folder per market. The files keep that column, so each can stand alone."""
+    write_csv(conform(masters, LISTING_SCHEMA).withColumn("master", F.col("market")), path, COMMA, partition="master")
 
 
-def import_masters(spark: SparkSession, path: str) -> DataFrame:
+def read_exported_masters(spark: SparkSession, path: str) -> DataFrame:
     """Read exported masters, or a single one of their files."""
     return read_csv(spark, path, LISTING_SCHEMA, COMMA, required=LISTING_KEY)
+
+
+def import_master(store: ListingStore, path: str, market: str, renames: Mapping[str, str] | None = None) -> DataFrame:
+    """Add the new listings of a CSV master that was kept elsewhere, and return them.
+
+    ``renames`` maps its headers to the master's columns. Of several lines with one id, the earliest seen counts.
+    """
+    rows = read_csv(store.spark, path, LISTING_SCHEMA, COMMA, required=["id"], renames=renames).where("id is not null")
+    earliest = F.struct("first_seen", *result_pages.CARD_FIELDS, "zone")
+    return store.masters.add(first_per_key(rows.withColumn("market", F.lit(market)), LISTING_KEY, earliest))

@@ -41,4 +41,5 @@ def _votes(train: DataFrame, min_share: float) -> DataFrame:
     totals = pairs.groupBy("clue").agg(F.sum("count").alias("total")).where("total > 1")
     # Two imagined dissenters keep a rare clue from seeming sure.
     shares = lookup(pairs, totals, ["clue"], "leaf").withColumn("share", F.expr("count / (total + 2)"))
-    return shares.where(F.col("share") >= min_share).selectExpr("clue", "leaf", "bigint(-1e6 * ln(1 - share)) as weight")
+    telling = shares.where(F.col("share") >= min_share)
+    return telling.selectExpr("clue", "leaf", "bigint(-1e6 * ln(1 - share)) as weight")

@@ -24,7 +24,9 @@ _GRIDS = [
 ]
 
 
-def explode_clues(products: DataFrame, kept: Sequence[str], hidden: str = "", extra: Sequence[Column] = ()) -> DataFrame:
+def explode_clues(
+    products: DataFrame, kept: Sequence[str], hidden: str = "", extra: Sequence[Column] = ()
+) -> DataFrame:
     """One row per product and ``clue``, with the ``kept`` columns. The ``hidden`` column gives no clue."""
 
     def cell(number: int, step: float, columns: list[str]) -> Column:

@@ -19,9 +19,10 @@ def nutrition_profiles(products: DataFrame, profiles: int = 12, seed: int = 42)
     Gives each its ``cluster_no``, from 1, the ``cluster_size`` and its ``distance`` from the cluster's mean.
     """
     possible = products.where(" and ".join(f"{axis} between 0 and 100" for axis in AXES)).select("id", *AXES)
-    points, count = materialize_with(possible, F.count("*"))
-    points = points.withColumn("features", array_to_vector(F.array(*AXES)))
-    if count:
+    point = F.array(*AXES)
+    points, differ = materialize_with(possible, F.min(point) != F.max(point))
+    points = points.withColumn("features", array_to_vector(point))
+    if differ:
         clustered = KMeans(k=profiles, seed=seed, initSteps=3, tol=0.5).fit(points).transform(points)
     else:
         clustered = points.withColumn("prediction", F.lit(0))

@@ -68,6 +68,29 @@ def standard_scenarios(stores: DataFrame, diet: dict = STANDARD_DIET) -> DataFra
     return stores.select("store_id").distinct().select(F.col("store_id").alias("scenario_id"), "store_id", *asked)
 
 
+def relaxed_scenarios(scenarios: DataFrame) -> DataFrame:
+    """Each scenario once per demand, without that demand. ``scenario_id`` becomes a struct that says which."""
+
+    def listed(entries: str, kind: str, name: str) -> str:
+        described = f"struct('{kind}' as kind, n + 1 as position, entry.{name} as demand)"
+        return f"transform(nvl({entries}, array()), (entry, n) -> {described})"
+
+    def without(entries: str, kind: str) -> str:
+        return f"filter({entries}, (entry, n) -> kind != '{kind}' or n + 1 != position) as {entries}"
+
+    demands = f"""inline(concat(
+        array(struct('variety' as kind, 0 as position, 'items' as demand)),
+        {listed("targets", "nutrient", "nutrient")}, {listed("category_rules", "category", "rule")}))"""
+    return scenarios.selectExpr("*", demands).selectExpr(
+        "struct(scenario_id, kind, position, demand) as scenario_id",
+        "store_id",
+        "diet",
+        *(f"if(kind = 'variety', null, {bound}) as {bound}" for bound in ("min_items", "max_items")),
+        without("targets", "nutrient"),
+        without("category_rules", "category"),
+    )
+
+
 def constraint_table(scenarios: DataFrame, pool: DataFrame, block: int = 1000) -> DataFrame:
     """Each scenario's model for any solver or audit: a row per candidate and constraint that it has a part in."""
 
@@ -89,9 +112,8 @@ def constraint_table(scenarios: DataFrame, pool: DataFrame, block: int = 1000) -
                                 when 'nutrient' then case subjects[0] {content} end
                                 else if(array_contains(subjects, leaf), 1, null) end as coefficient"""
     pairs = blocked_join(models, pool.drop("name"), ["store_id"], ("scenario_id", "seq"), block)
-    terms = pairs.selectExpr("*", "inline(constraints)").selectExpr(
-        "scenario_id", "seq as product_seq", "kind", "position", coefficient, "lo", "if(kind = 'cost', max_kg, hi) as hi"
-    )
+    terms = pairs.selectExpr("*", "inline(constraints)").withColumn("hi", F.expr("if(kind = 'cost', max_kg, hi)"))
+    terms = terms.selectExpr("scenario_id", "seq as product_seq", "kind", "position", coefficient, "lo", "hi")
     return terms.where("coefficient is not null")
 
 

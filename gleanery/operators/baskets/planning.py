@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.binding import with_computed
-from gleanery.operators.baskets.diets import DIET_NUTRIENTS
+from gleanery.operators.baskets.diets import DIET_NUTRIENTS, relaxed_scenarios
 from gleanery.operators.baskets.tasks import find_challengers, solve_shortlist
 from gleanery.operators.joins import Measured, lookup, measure
 from gleanery.operators.keyed import top_per_key
 from gleanery.session import shuffle_tasks
-from gleanery.sources.scratch import materialize_with
+from gleanery.sources.scratch import materialize, materialize_with
 
 _PRODUCT = f"struct(seq, name, leaf, price_kg, max_kg, array({', '.join(DIET_NUTRIENTS)}) as nutrients)"
 _PRODUCT_LIST = f"sort_array(collect_list({_PRODUCT}))"
@@ -51,6 +51,15 @@ def cheapest_baskets(scenarios: DataFrame, pool: DataFrame, shortlist: int = 100
     )
 
 
+def blocking_demands(scenarios: DataFrame, pool: DataFrame) -> DataFrame:
+    """For each scenario without a basket, every single demand whose removal would allow one, and that one's cost."""
+    unmet = cheapest_baskets(scenarios, pool).where("status = 'infeasible' and candidates > 0")
+    unmet = materialize(scenarios.join(unmet, "scenario_id", "left_semi"))
+    their_pools = lookup(pool, unmet.select("store_id").distinct(), ["store_id"], "seq", "left_semi")
+    freed = cheapest_baskets(relaxed_scenarios(unmet), materialize(their_pools)).where("status = 'optimal'")
+    return freed.select("scenario_id.*", "store_id", "diet", "cost")
+
+
 def _request() -> Column:
     """What a scenario demands: its strictest bounds on each nutrient, and the rules that ask for anything."""
 

@@ -38,3 +38,6 @@ def _inserted_text(prompt: str, template: str) -> str | None:
     before, _, after = template.partition(PLACEHOLDER)
     fits = prompt.startswith(before) and prompt.endswith(after)
     return prompt.removeprefix(before).removesuffix(after) if fits else None
+
+
+REHEARSAL = RehearsalModel()

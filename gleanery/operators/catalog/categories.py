@@ -9,7 +9,7 @@ from gleanery.functions.html_pages import Selector, select_elements
 from gleanery.functions.urls import canonical_url, resolve_url
 from gleanery.operators.catalog.sitemaps import PRODUCT_SECTION
 from gleanery.operators.hierarchy import ancestor_chains
-from gleanery.operators.joins import lookup
+from gleanery.operators.joins import Measured, lookup, relevant_to
 from gleanery.operators.keyed import first_per_key, last_per_key
 
 SHOP = "https://shop.example/"
@@ -19,6 +19,8 @@ PATH_SEPARATOR = " -> "
 MISSING_CATEGORIES = ("", "N/A", "Nessuna")
 UNKNOWN_ID_PREFIX = "Unknown_ID_"
 
+# The form in which the shop serves a menu.
+MENU_SCHEMA = "leftMenuItems array<struct<id: bigint, label: string, parentMenuItemId: bigint>>"
 # The markup of a product link on a category page.
 PRODUCT_LINK = (Selector("div", "product"), Selector("h3"), Selector("a", "el-link"))
 
@@ -37,6 +39,17 @@ def known_leaf(category: Column) -> Column:
     return F.when(~is_missing(category) & ~category.startswith(UNKNOWN_ID_PREFIX), leaf_of(category))
 
 
+def menu_entries(responses: DataFrame) -> DataFrame:
+    """Rows of ``category_nodes`` from the shop's raw menus, given as ``(seq, menu_id, body)``.
+
+    An entry's ``seq`` is that of its response, followed by 24 bits for its place in the menu.
+    """
+    entries = responses.selectExpr("seq", "menu_id", f"posexplode(from_json(body, '{MENU_SCHEMA}').leftMenuItems)")
+    return entries.where("col.id is not null").selectExpr(
+        "shiftleft(seq, 24) + pos as seq", "menu_id", "col.id", "col.label", "col.parentMenuItemId as parent_id"
+    )
+
+
 def category_chains(nodes: DataFrame) -> DataFrame:
     """The latest version of every menu entry, with the ids and labels of its chain from the top."""
     entries = nodes.selectExpr("id", "seq", "menu_id", "coalesce(label, '') as label", "parent_id")
@@ -57,11 +70,26 @@ def category_paths(chains: DataFrame) -> DataFrame:
     )
 
 
-def lookup_categories(products: DataFrame, paths: DataFrame) -> DataFrame:
+def menu_audit(chains: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Per menu, what is wrong with its tree: entries under an unknown parent or a cycle, and several top labels."""
+    roots = last_per_key(nodes.select("id", "seq", "parent_id"), ["id"], "seq").where("parent_id is null")
+    topped = chains.selectExpr("*", "chain[0] as top", "labels[0] as label", "size(chain) as depth")
+    rooted = lookup(topped, roots.selectExpr("id as top", "true as rooted"), ["top"], "id", "left")
+    return rooted.groupBy("menu_id").agg(
+        F.count("*").alias("entries"),
+        F.expr("count_if(rooted is null and not hits_cycle) as orphaned"),
+        F.count_if("hits_cycle").alias("in_cycles"),
+        F.max("depth").alias("max_depth"),
+        F.expr("min(label) = max(label) as has_common_root"),
+    )
+
+
+def lookup_categories(products: Measured, paths: DataFrame) -> DataFrame:
     """Replace ``leaf_id`` by the ``category`` path, by ``N/A`` if it is null, or by a marker if no menu has it."""
-    known = paths.selectExpr("cast(category_id as string) as leaf_id", "path")
+    known = relevant_to(paths.selectExpr("string(category_id) as leaf_id", "path"), products, ["leaf_id"])
     category = F.coalesce("path", F.concat(F.lit(UNKNOWN_ID_PREFIX), "leaf_id"), F.lit("N/A"))
-    return lookup(products, known, ["leaf_id"], "code", "left").withColumn("category", category).drop("leaf_id", "path")
+    found = lookup(products.rows, known, ["leaf_id"], "code", "left")
+    return found.withColumn("category", category).drop("leaf_id", "path")
 
 
 def subtree_totals(chains: DataFrame, products: DataFrame) -> DataFrame:
@@ -88,6 +116,12 @@ def subtree_totals(chains: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def first_categories(pages: DataFrame, limit: int) -> DataFrame:
+    """The pages of the ``limit`` categories that were visited first, for a trial run."""
+    first = pages.groupBy("category").agg(F.min("seq").alias("seq")).orderBy("seq").limit(limit)
+    return lookup(pages, first, ["category"], "seq", "left_semi")
+
+
 def product_links(pages: DataFrame, shop: str = SHOP) -> DataFrame:
     """The distinct products of ``shop`` that each category page links to, by canonical ``url``. Needs no shuffle."""
     anchors = pages.select("seq", "category", "url", select_elements("html", PRODUCT_LINK, "href").alias("anchors"))

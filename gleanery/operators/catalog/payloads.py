@@ -25,7 +25,7 @@ HTML_LABEL = "Valori nutrizionali"
 
 MAX_ATTEMPTS = 5
 
-_TABLES = "informations array<struct<type: string, label: string, value: string, cells: map<string, array<string>>>>"
+_ENTRY = "struct<type: string, label: string, value: string, cells: {cells}>"
 
 
 def open_payloads(fetch_log: DataFrame) -> DataFrame:
@@ -68,9 +68,10 @@ def _entries() -> Column:
         return entry.withField("cells", F.transform_values(cells, lambda _, texts: F.from_json(texts, "array<string>")))
 
     texts = F.from_json("body", "informations array<string>")["informations"]
-    untyped = F.transform(texts, lambda text: F.from_json(text, "type string, label string, value string, cells string"))
+    untyped = F.transform(texts, lambda text: F.from_json(text, _ENTRY.format(cells="string")))
+    typed = f"informations array<{_ENTRY.format(cells='map<string, array<string>>')}>, misshapen string"
     return let(
-        F.from_json("body", f"{_TABLES}, misshapen string", {"columnNameOfCorruptRecord": "misshapen"}),
+        F.from_json("body", typed, {"columnNameOfCorruptRecord": "misshapen"}),
         lambda body: F.when(F.isnull(body["misshapen"]), body["informations"]).otherwise(F.transform(untyped, lenient)),
     )
 

@@ -1,4 +1,4 @@
-"""Catalogue rows: making them from parsed payloads, and auditing stored ones."""
+"""Catalogue rows: making them from parsed payloads, and auditing and comparing stored ones."""
 
 from __future__ import annotations
 
@@ -10,7 +10,10 @@ from gleanery.functions.urls import entity_url
 from gleanery.operators.catalog.categories import SHOP, lookup_categories
 from gleanery.operators.catalog.labels import NUTRIENTS
 from gleanery.operators.catalog.payloads import accepted
-from gleanery.operators.keyed import first_per_key
+from gleanery.operators.joins import lookup, measure, relevant_to
+from gleanery.operators.keyed import first_per_key, unseen
+from gleanery.operators.medians import exact_medians
+from gleanery.sources.scratch import materialize
 
 PRODUCT_URL = SHOP + "store/prodotto/{id}/"
 
@@ -28,13 +31,21 @@ PLAUSIBILITY_CHECKS = {
 }
 
 
-def catalog_rows(parsed: DataFrame, paths: DataFrame, product_url: str = PRODUCT_URL) -> DataFrame:
-    """One catalogue row per requested ``code``, from its first payload (``seq``) that yields a product."""
-    usable = accepted(parsed).select(
-        "code", "seq", F.coalesce("id", "code").alias("id"), "name", "price_kg", "leaf_id", *NUTRIENTS
-    )
-    products = lookup_categories(first_per_key(usable, ["code"], "seq"), paths)
-    return products.withColumn("url", entity_url(product_url, "id")).select("code", "seq", *CATALOG_COLUMNS)
+def catalog_rows(
+    parsed: DataFrame, paths: DataFrame, stored: DataFrame | None = None, product_url: str = PRODUCT_URL
+) -> DataFrame:
+    """One catalogue row per requested ``code``, from its first payload (``seq``) that yields a product.
+
+    Codes that are the ``id`` of a ``stored`` product are left out.
+    """
+    header = ["code", "seq", "nvl(id, code) as id", "name", "price_kg", "leaf_id"]
+    usable = accepted(parsed).selectExpr(*header, *NUTRIENTS)
+    first = measure(first_per_key(usable, ["code"], "seq"))
+    products = lookup_categories(first, paths).withColumn("url", entity_url(product_url, "id"))
+    if stored is not None:
+        known = relevant_to(stored.selectExpr("id as code"), first, ["code"])
+        products = unseen(products, known.distinct(), ["code"])
+    return products.select("code", "seq", *CATALOG_COLUMNS)
 
 
 def distinct_products(products: DataFrame) -> DataFrame:
@@ -50,3 +61,19 @@ def implausible_values(products: DataFrame) -> DataFrame:
     )
     checked = products.select("seq", "store_id", "id", F.inline(F.array(*checks)))
     return checked.where("excess > 0").select("seq", "problem", "store_id", "id", "excess")
+
+
+def price_indexes(products: DataFrame) -> DataFrame:
+    """Per store, how its prices compare with those of the same products in other stores; 100 is on a par.
+
+    A store's price for a product is its lowest. The index is the geometric mean, over the products that are also
+    sold elsewhere, of that price divided by the product's median price.
+    """
+    offers = products.where("id is not null and price_kg > 0").groupBy("id", "store_id")
+    offers = materialize(offers.agg(F.min("price_kg").alias("price_kg")))
+    compared = lookup(offers, exact_medians(offers, ["id"], "price_kg").where("n > 1"), ["id"], "store_id")
+    return compared.groupBy("store_id").agg(
+        F.count("*").alias("compared"),
+        F.expr("count_if(price_kg < median) as cheaper"),
+        F.expr("100 * exp(avg(ln(price_kg / median))) as price_index"),
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.binding import with_computed
@@ -38,6 +38,22 @@ def category_urls(parsed: DataFrame) -> DataFrame:
     return entries.select("sitemap_id", category_id, F.col("text").alias("url")).where("category_id is not null")
 
 
+def sitemap_tallies(parsed: DataFrame) -> DataFrame:
+    """Per sitemap: whether it is well-formed, and how many locations, product pages and category pages it gave."""
+
+    def under(section: str) -> Column:
+        return F.size(F.filter("elements.text", lambda url: path_number(url, section).isNotNull()))
+
+    return parsed.select(
+        "sitemap_id",
+        F.isnull("fault").alias("well_formed"),
+        F.size("elements").alias("locations"),
+        under(PRODUCT_SECTION).alias("products"),
+        under(CATEGORY_SECTION).alias("categories"),
+        "fault",
+    )
+
+
 def pending_codes(listed: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct ``listed`` codes that are no ``id`` of a ``stored`` product, found with a single shuffle."""
     mentions = listed.selectExpr("code", "false as known").unionByName(stored.selectExpr("id as code", "true as known"))

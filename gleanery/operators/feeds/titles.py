@@ -15,7 +15,6 @@ from gleanery.functions.text import trim
 from gleanery.operators.joins import lookup
 from gleanery.operators.keyed import first_per_key
 from gleanery.operators.running import running_totals
-from gleanery.sources.scratch import materialize
 
 # The markup of a tile.
 TILE = Selector("div", attribute=("data-testid", "titleItem"))
@@ -50,9 +49,9 @@ def pass_novelty(passes: DataFrame, block_bits: int = 12) -> DataFrame:
     debuts = sightings.groupBy("feed_id", "title", F.expr("if(title is null, pass_no, null)")).agg(
         F.min("pass_no").alias("pass_no"), F.expr("max(if(title is null, bigint(shown), null)) as shown")
     )
-    tallies = materialize(debuts.groupBy(*keys).agg(F.max("shown").alias("shown"), F.count("title").alias("new_titles")))
+    tallies = debuts.groupBy(*keys).agg(F.max("shown").alias("shown"), F.count("title").alias("new_titles"))
     sums = {"total_titles": F.col("new_titles"), "step": F.lit(1)}
-    counted = materialize(running_totals(tallies, ["feed_id"], "pass_no", sums=sums, block_bits=block_bits))
+    counted = running_totals(tallies, ["feed_id"], "pass_no", sums=sums, block_bits=block_bits)
     maxima = {"last_productive": F.expr("if(new_titles > 0, step, 0)")}
     return running_totals(counted, ["feed_id"], "pass_no", maxima=maxima, block_bits=block_bits).selectExpr(
         *keys, "shown", "new_titles", "total_titles", "step - last_productive as idle_passes"

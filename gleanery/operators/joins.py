@@ -57,6 +57,11 @@ def lookup(
     return salted_join(rows, table.rows, keys, spread, how)
 
 
+def relevant_to(table: DataFrame, batch: Measured, keys: Sequence[str]) -> DataFrame:
+    """What a join with ``batch`` needs of a large ``table``. For a small batch, a scan finds that without a shuffle."""
+    return table.join(F.broadcast(batch.rows.select(*keys)), list(keys), "left_semi") if batch.is_small else table
+
+
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: str, how: str = "inner") -> DataFrame:
     """A shuffle join in which crowded keys are cut into pieces of half a task's fair share.
 
@@ -70,6 +75,8 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread:
     sizes = dict(rows.groupBy(bucket).count().collect())
     piece_size = max(sum(sizes.values()) / tasks / 2, 1)
     crowded = {number: ceil(size / piece_size) for number, size in sizes.items() if size > piece_size}
+    # Spark's own estimate of the table may be far too low, and must not turn this into a broadcast.
+    table = table.hint("merge")
     if not crowded:
         return rows.join(table, list(keys), how)
 
@@ -80,7 +87,9 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread:
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def blocked_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], ids: tuple[str, str], block: int) -> DataFrame:
+def blocked_join(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], ids: tuple[str, str], block: int
+) -> DataFrame:
     """An inner join in which both sides may have many rows per key. ``ids`` names a unique column of each.
 
     A key's ``others`` are cut into blocks of about ``block`` rows, and each pair of a row and a block is a piece of

@@ -24,7 +24,8 @@ def monthly_medians(valid: DataFrame, group_limit: int = GROUP_LIMIT) -> DataFra
     large = measure(zones.where(F.col("n") > group_limit).drop("n"))
     if large.count:
         small_zones = _months_of_small_zones(lookup(prices, large, _ZONE, "price_sqm", "left_anti"))
-        figures = small_zones.unionByName(_months_of_large_zones(lookup(prices, large, _ZONE, "price_sqm"), group_limit))
+        large_zones = _months_of_large_zones(lookup(prices, large, _ZONE, "price_sqm"), group_limit)
+        figures = small_zones.unionByName(large_zones)
     else:
         figures = _months_of_small_zones(prices)
     by_month = Window.partitionBy(*_ZONE).orderBy("month_start")
@@ -97,7 +98,7 @@ def price_bands(valid: DataFrame, accuracy: int = 400) -> DataFrame:
 
 
 def price_outliers(valid: DataFrame, min_listings: int = 5, max_score: float = 5) -> DataFrame:
-    """Listings more than ``max_score`` median absolute deviations (``mad``) from their zone's median in their market."""
+    """Listings more than ``max_score`` median absolute deviations (``mad``) from their zone and market's median."""
     centres = exact_medians(valid, _ZONE, "price_sqm").where(F.col("n") >= min_listings)
     centres = centres.selectExpr(*_ZONE, "median as median_sqm")
     centred = lookup(valid.select(*_ZONE, "id", "price_sqm"), centres, _ZONE, "id")

@@ -13,7 +13,8 @@ from gleanery.functions.numbers import parse_int, round_half_up
 from gleanery.functions.text import trim
 from gleanery.functions.urls import entity_url
 from gleanery.operators.joins import lookup
-from gleanery.operators.keyed import first_per_key, unseen
+from gleanery.operators.keyed import first_per_key
+from gleanery.operators.listings.valuation import LISTING_KEY
 from gleanery.operators.listings.zones import attach_zones, zone_problem
 
 LISTING_URL = "https://homes.example/immobile/{id}/"
@@ -110,12 +111,11 @@ def within_page_limit(limits: Mapping[str, int] = PAGE_LIMITS, default: int = DE
     return F.col("page_no").between(1, limit)
 
 
-def new_listings(cards: DataFrame, masters: DataFrame, responses: DataFrame) -> DataFrame:
-    """The first card of every advert that its market's master lacks, with its date and zone."""
-    keys = ["market", "id"]
+def advertised_listings(cards: DataFrame, responses: DataFrame) -> DataFrame:
+    """The first card of every advert in each market, with its date and zone."""
     order = ["fetched_at", "crawl_id", "page_no", "position"]
-    first = first_per_key(cards.select(*keys, *order, *CARD_FIELDS), keys, F.struct(*order))
-    return attach_zones(unseen(first, masters, keys), responses).withColumn("first_seen", utc_date("fetched_at"))
+    first = first_per_key(cards.select(*LISTING_KEY, *order, *CARD_FIELDS), LISTING_KEY, F.struct(*order))
+    return attach_zones(first, responses).withColumn("first_seen", utc_date("fetched_at"))
 
 
 def crawl_tallies(marked: DataFrame, added: DataFrame) -> DataFrame:

@@ -121,6 +121,19 @@ def most_profitable(valued: DataFrame, limit: int) -> DataFrame:
     return top_rows(valued.where("profit is not null"), [-F.col("profit"), F.col("id")], limit)
 
 
+def offer_limits(deals: DataFrame, rules: DealRules = DealRules()) -> DataFrame:
+    """How far each figure of a deal may worsen, on its own, before the profit falls below the threshold."""
+    return deals.withColumn("slack", F.col("profit") - rules.min_profit).selectExpr(
+        "id",
+        "price",
+        "profit",
+        "price + slack as max_price",
+        "(renovation + slack) / area as max_renovation_sqm",
+        "premium_median - slack / area as min_resale_sqm",
+        "slack / resale_value * 100 as safety_pct",
+    )
+
+
 def deal_grid(
     valued: DataFrame, renovation_costs: Sequence[int], min_profits: Sequence[int], rules: DealRules = DealRules()
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.binding import let
+from gleanery.functions.binding import let, with_computed
 from gleanery.functions.json_objects import json_object, member
 from gleanery.operators.keyed import first_per_key
 
@@ -59,6 +59,16 @@ def resolve_zones(responses: DataFrame) -> DataFrame:
     return first_per_key(answers, ["id"], "seq", F.count("*").alias("responses")).drop("seq")
 
 
+def failed_lookups(responses: DataFrame) -> DataFrame:
+    """The adverts whose first response gave no zone, each with the first real zone that a later one gave, if any."""
+    answers = with_computed(responses, zone=response_zone())
+    real = F.when(zone_problem(F.col("zone")).isNull(), F.struct("seq", "zone"))
+    adverts = answers.groupBy("id").agg(F.min(F.struct("seq", "zone")).alias("first"), F.min(real).alias("real"))
+    return adverts.where("not first.seq <=> real.seq").selectExpr(
+        "id", "first.zone as stored_zone", "real.zone as recovered_zone", "real is null as needs_retry"
+    )
+
+
 def attach_zones(listings: DataFrame, responses: DataFrame) -> DataFrame:
     """Add each advert's zone from its first response; without one it is ``PENDING``."""
     first = responses.groupBy("id").agg(F.min_by(F.array(response_zone()), "seq").alias("_answer"))

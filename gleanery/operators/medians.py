@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gleanery.operators.joins import Measured, lookup, measure
 
-GROUP_LIMIT = 100_000
+GROUP_LIMIT = 500_000
 _BINS = 16_384
 
 

@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gleanery.sources.scratch import materialize
+
 
 def running_totals(
     rows: DataFrame,
@@ -23,7 +25,7 @@ def running_totals(
     """
     folds = {name: (F.sum, column) for name, column in (sums or {}).items()}
     folds |= {name: (F.max, column) for name, column in (maxima or {}).items()}
-    blocked = rows.withColumn("_block", F.shiftright(position, block_bits))
+    blocked = materialize(rows).withColumn("_block", F.shiftright(position, block_bits))
     so_far = Window.partitionBy(*keys, "_block").orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
 

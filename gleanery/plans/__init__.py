@@ -3,3 +3,23 @@
 A query that stands for a whole job runs it in a fresh scratch store and returns what the job stored.
 The ``*_sql`` modules state the same results in DuckDB SQL; the tests compare the two.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+SUBJECTS = ("listings", "catalog", "baskets", "feeds", "cards", "models", "streams")
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of the subject modules, by name."""
+    return {
+        name: query
+        for module in (import_module(f"{__name__}.{subject}") for subject in SUBJECTS)
+        for name, query in vars(module).items()
+        if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gleanery.jobs.baskets import plan_baskets
 from gleanery.jobs.catalog import CatalogStore, build_catalog
 from gleanery.operators.baskets import diets, reports
-from gleanery.operators.baskets.planning import cheapest_baskets
+from gleanery.operators.baskets.planning import blocking_demands, cheapest_baskets
 from gleanery.operators.baskets.substitutes import cheaper_substitutes
 from gleanery.sources.scratch import scratch_folder
 from gleanery.sources.tables import read_documents, read_table
@@ -51,6 +51,11 @@ def basket_nutrient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.nutrient_totals(_requested_baskets(spark, data_dir))
 
 
+def basket_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why scenarios are infeasible: the demands that each alone stand in the way of a basket."""
+    return blocking_demands(read_table(spark, data_dir, "scenarios"), basket_candidate_pool(spark, data_dir))
+
+
 def diet_cost_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each diet costs across the stores, and where it is cheapest."""
     return reports.diet_costs(_requested_baskets(spark, data_dir))
@@ -69,7 +74,7 @@ def payloads_to_basket(spark: SparkSession, data_dir: str) -> DataFrame:
     one_store = F.lit(0).cast("bigint").alias("store_id")
     scenario = diets.standard_scenarios(spark.range(1, numPartitions=1).select(one_store))
     run = plan_baskets(built.rows.select("*", one_store), f"{root}/baskets", scenario)
-    return run.outcomes.select(F.lit(built.appended).cast("bigint").alias("catalog_rows"), "candidates", "status", "cost")
+    return run.outcomes.selectExpr(f"{built.appended}L as catalog_rows", "candidates", "status", "cost")
 
 
 def protein_value_ranking(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:

@@ -42,6 +42,12 @@ def category_map_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.build_category_map(_new_store(spark), read_table(spark, data_dir, "category_nodes"))
 
 
+def menu_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each menu's orphans, cycles and depth, which explain odd paths in the category map."""
+    nodes = read_table(spark, data_dir, "category_nodes")
+    return categories.menu_audit(categories.category_chains(nodes), nodes)
+
+
 def category_url_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the export of the category pages that the sitemaps list."""
     return jobs.export_category_urls(_new_store(spark), read_documents(spark, data_dir, "sitemaps"))
@@ -58,6 +64,11 @@ def sitemap_product_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return sitemaps.product_codes(sitemaps.parse_sitemaps(read_documents(spark, data_dir, "sitemaps")))
 
 
+def sitemap_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each sitemap gave and where it broke off, to tell which ones should be fetched again."""
+    return sitemaps.sitemap_tallies(sitemaps.parse_sitemaps(read_documents(spark, data_dir, "sitemaps")))
+
+
 def pending_sample(spark: SparkSession, data_dir: str, size: int = 100, seed: int = 42) -> DataFrame:
     """A repeatable random sample of the codes not yet stored, for a trial run."""
     pending = sitemaps.pending_codes(sitemap_product_codes(spark, data_dir), read_table(spark, data_dir, "products"))
@@ -102,7 +113,7 @@ def label_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_weighted_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels that no rule recognises, matched leniently; ``strict_nutrient`` is what edit distance makes of them."""
+    """The labels that no rule recognises, matched leniently; ``strict_nutrient`` is their match by edits."""
     ruled = labels.normalize_labels(_label_counts(spark, data_dir)).where("method in ('fuzzy', 'unrecognised')")
     leftovers = labels.clean_labels(ruled).selectExpr("label", "cleaned", "cells", "nutrient as strict_nutrient")
     return labels.nearest_nutrients(leftovers, Vocabulary(lenient=True))
@@ -144,7 +155,7 @@ def catalog_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_resume(spark: SparkSession, data_dir: str, stop_from: datetime = STOP_FROM) -> DataFrame:
-    """Run the catalogue job up to the first timeout since ``stop_from``, then again on the rest; return both tallies."""
+    """Run the catalogue job up to the first timeout since ``stop_from``, then on the rest; return both tallies."""
     store = _new_store(spark)
     listed, stored = read_documents(spark, data_dir, "sitemaps"), read_table(spark, data_dir, "products")
     fetch_log = read_documents(spark, data_dir, "fetch_log")
@@ -163,8 +174,8 @@ def catalog_resume(spark: SparkSession, data_dir: str, stop_from: datetime = STO
 
 
 def catalog_csv_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the stored products to a CSV catalogue, the priced ones first, and return what reading it gives."""
-    store, stored = _new_store(spark), read_table(spark, data_dir, "products")
+    """Append the priced and the unpriced products to a CSV catalogue, and return what reading it gives."""
+    store, stored = _new_store(spark), read_documents(spark, data_dir, "products")
     store.append(stored.where("price_kg is not null"))
     store.append(stored.where("price_kg is null"))
     return store.catalog()
@@ -192,3 +203,8 @@ def category_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def nutrition_plausibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored nutrition values that cannot be true, and would mislead the basket planner."""
     return products.implausible_values(read_table(spark, data_dir, "products"))
+
+
+def store_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How dear each store is, measured on the products that it shares with others."""
+    return products.price_indexes(read_table(spark, data_dir, "products"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gleanery.jobs import listings as jobs
 from gleanery.jobs.listings import ListingStore
-from gleanery.operators.keyed import flag_members
+from gleanery.operators.keyed import flag_members, unseen
 from gleanery.operators.listings import market, pages, repeats, reports, valuation, zones
 from gleanery.operators.listings.valuation import LISTING_KEY, DealRules
 from gleanery.session import together
@@ -83,6 +83,11 @@ def zone_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.resolve_zones(_responses(spark, data_dir))
 
 
+def zone_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The adverts that a failed first lookup keeps from valuation: with a zone from a later answer, or to retry."""
+    return zones.failed_lookups(_responses(spark, data_dir))
+
+
 def listing_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all scans into insert-only masters, and say how often each stored listing was sighted."""
     listings = read_table(spark, data_dir, "listings")
@@ -103,15 +108,15 @@ def crawl_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each crawl brought: pages, cards, unseen listings and failed zone lookups."""
     marked = pages.mark_crawl_end(materialize(_parsed_pages(spark, data_dir).distinct()))
     known = read_table(spark, data_dir, "listings").select(*LISTING_KEY).distinct()
-    cards = pages.cards_of(marked.where("before_end"))
-    return pages.crawl_tallies(marked, pages.new_listings(cards, known, _responses(spark, data_dir)))
+    advertised = pages.advertised_listings(pages.cards_of(marked.where("before_end")), _responses(spark, data_dir))
+    return pages.crawl_tallies(marked, unseen(advertised, known, LISTING_KEY))
 
 
 def master_csv_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the masters as CSV and return what an import of those files gives."""
     path = f"{scratch_folder(spark, 'exchange')}/masters"
     jobs.export_masters(valuation.first_sightings(read_table(spark, data_dir, "listings")), path)
-    return jobs.import_masters(spark, path)
+    return jobs.read_exported_masters(spark, path)
 
 
 def listing_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,6 +212,11 @@ def price_area_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.price_area_points(valued, valuation.deals_or_near_misses(valued))
 
 
+def deal_offer_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each deal, the highest price, the dearest renovation and the lowest resale price that it can bear."""
+    return valuation.offer_limits(valuation.screen_deals(_valued(spark, data_dir)))
+
+
 def deal_sensitivity(
     spark: SparkSession,
     data_dir: str,

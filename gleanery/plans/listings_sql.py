@@ -143,6 +143,12 @@ select 'All candidates' as series, id, area, price from valued
 union all
 select 'Selected (' || label || ')', id, area, price from selected"""
 
+DEAL_OFFER_LIMITS = f"""{_ONE_RUN}
+select id, price, profit, resale_value - renovation - 40000 as max_price,
+       (resale_value - price - 40000) / area as max_renovation_sqm, (total_investment + 40000) / area as min_resale_sqm,
+       100 - 100 * min_resale_sqm / premium_median as safety_pct
+from deals"""
+
 DEAL_SENSITIVITY = f"""{_ONE_RUN},
 costs as (select unnest([600, 800, 1000, 1200, 1500]) as renovation_sqm),
 settings as (select renovation_sqm, unnest([20000, 40000, 80000]) as min_profit from costs),

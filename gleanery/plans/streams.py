@@ -86,6 +86,7 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's titles in the order they were admitted, as its passes arrive: 1 to 4, 5 to 8, then the rest."""
     root = scratch_folder(spark, "feeds")
-    snapshots, delivery = read_documents(spark, data_dir, "feed_snapshots"), F.expr("int(pass_no > 4) + int(pass_no > 8)")
+    snapshots = read_documents(spark, data_dir, "feed_snapshots")
+    delivery = F.expr("int(pass_no > 4) + int(pass_no > 8)")
     _replay(snapshots, "feed_snapshots", delivery, lambda stream: feeds.collect_titles(root, stream))
     return admitted_titles(feeds.stored_passes(spark, root).read())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -30,7 +30,7 @@ SEMICOLON = Dialect(";", decimal_comma=True)
 
 
 def write_csv(rows: DataFrame, path: str, dialect: Dialect, partition: str | None = None) -> None:
-    """Replace the CSV at ``path``; with ``partition``, write a sub-folder for each value of that column."""
+    """Replace the CSV at ``path``; the column ``partition``, if given, names sub-folders and is not written."""
     Folder(rows.sparkSession, path).replace(_writer(rows, dialect, partition))
 
 
@@ -40,18 +40,24 @@ def append_csv(rows: DataFrame, path: str, dialect: Dialect, lot: str | None = N
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: str, dialect: Dialect, required: Sequence[str] = ()
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    dialect: Dialect,
+    required: Sequence[str] = (),
+    renames: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read CSV into the declared ``schema``, matching columns by the names in the header.
+    """Read CSV into the declared ``schema``, matching columns by the names in the header, after any ``renames``.
 
     A missing or empty path is an empty table, and a byte order mark is accepted. Empty cells and ``N/A`` are
     null. A missing ``required`` column, a line of the wrong width or a value of the wrong type fails the read.
     """
-    cells = read_cells(spark, [path], dialect, required)
+    cells = read_cells(spark, [path], dialect)
     if cells is None:
         return empty_table(spark, schema)
-    present = set(cells.columns)
-    fields = [field for field in StructType.fromDDL(schema) if field.name in present]
+    cells = cells.withColumnsRenamed(dict(renames or {}))
+    require_columns(cells.columns, required, path)
+    fields = [field for field in StructType.fromDDL(schema) if field.name in cells.columns]
     return conform(cells.select([_typed(field, dialect).alias(field.name) for field in fields]), schema)
 
 
@@ -96,8 +102,7 @@ def _writer(rows: DataFrame, dialect: Dialect, partition: str | None = None) ->
     if dialect.decimal_comma:
         numbers = [field.name for field in rows.schema if isinstance(field.dataType, DoubleType)]
         rows = rows.withColumns({name: F.translate(F.col(name).cast("string"), ".", ",") for name in numbers})
-    # The files keep the partition column, so each of them can be passed on alone.
-    writer = rows.withColumn("part", F.col(partition)).write.partitionBy("part") if partition else rows.write
+    writer = rows.write.partitionBy(partition) if partition else rows.write
     return writer.options(
         header=True, sep=dialect.separator, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     ).csv

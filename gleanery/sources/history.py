@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gleanery.operators.joins import lookup, measure
+from gleanery.operators.joins import measure, relevant_to
 from gleanery.operators.keyed import unseen
 from gleanery.session import broadcast_limit
 from gleanery.sources.storage import Folder
@@ -72,9 +72,7 @@ class History:
         stored, folder = self.read(), Folder(self.spark, self.path)
         if folder.exists() and folder.usage()[1] > broadcast_limit(self.spark):
             batch = measure(rows)
-            rows = batch.rows
-            if batch.is_small:
-                stored = lookup(stored, batch, self.keys, self.keys[0], "left_semi")
+            rows, stored = batch.rows, relevant_to(stored, batch, self.keys)
         return self.append(unseen(rows, stored, self.keys))
 
     def append(self, rows: DataFrame) -> DataFrame:

@@ -36,6 +36,8 @@ SCHEMAS = {
     "doc_pages": "doc_id bigint, page_no int, path string, text string",
     "card_drafts": "doc_id bigint, para_no int, explanation string, cloze string",
 }
+# The tables that hold unparsed HTML, XML or JSON.
+RAW_TABLES = ("listing_pages", "zone_responses", "sitemaps", "fetch_log", "category_pages", "feed_snapshots")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -63,6 +65,12 @@ def read_arrivals(spark: SparkSession, inbox: str, name: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True).parquet(inbox)
 
 
+def check_table(spark: SparkSession, data_dir: str, name: str) -> None:
+    """Stop if a landed table lacks a declared column, which reading it would silently fill with nulls."""
+    path = f"{data_dir}/{name}.parquet"
+    require_columns(spark.read.parquet(path).columns, read_table(spark, data_dir, name).columns, path)
+
+
 def require_columns(present: Iterable[str], required: Iterable[str], what: str) -> None:
     """Stop with a clear message before any work is done on a table that lacks columns."""
     missing = sorted(set(required) - set(present))

@@ -10,11 +10,11 @@ from gleanery.jobs.catalog import CatalogStore, parse_once
 from gleanery.operators.catalog.labels import Vocabulary
 from gleanery.operators.catalog.payloads import MAX_ATTEMPTS, rejected
 from gleanery.operators.catalog.products import catalog_rows
-from gleanery.operators.keyed import unseen
 from gleanery.session import together
 from gleanery.sources.history import History
 from gleanery.streaming.runs import for_each_batch, keep_table
 
+REJECT_SCHEMA = "seq bigint, code string, reason string, body string"
 HEALTH_SCHEMA = (
     "hour_start timestamp, requests bigint, ok bigint, not_found bigint, throttled bigint, timeouts bigint,"
     " other bigint, needs_attention boolean"
@@ -23,7 +23,7 @@ HEALTH_SCHEMA = (
 
 def rejected_payloads(store: CatalogStore) -> History:
     """Every payload that the stream has set aside, with the reason."""
-    return History(store.spark, f"{store.root}/rejected", "seq bigint, code string, reason string, body string", ["seq"])
+    return History(store.spark, f"{store.root}/rejected", REJECT_SCHEMA, ["seq"])
 
 
 def append_products(
@@ -33,10 +33,9 @@ def append_products(
 
     def handle(batch: DataFrame) -> None:
         parsed = parse_once(batch, vocabulary)
-        stored = store.other_ids(products).selectExpr("id as code").distinct()
         together(
             store.spark,
-            lambda: store.record(unseen(catalog_rows(parsed, store.category_map()), stored, ["code"])),
+            lambda: store.record(catalog_rows(parsed, store.category_map(), store.other_ids(products))),
             lambda: rejected_payloads(store).add(rejected(parsed)),
         )
 

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.operators.feeds.collection import StopRules, handled_passes
 from gleanery.operators.feeds.titles import parse_snapshots
+from gleanery.operators.joins import lookup, measure
+from gleanery.operators.keyed import unseen
 from gleanery.sources.history import History
+from gleanery.sources.scratch import materialize
 from gleanery.streaming.runs import for_each_batch
 
 PASS_SCHEMA = "feed_id bigint, pass_no int, has_tiles boolean, titles array<string>, total bigint, reason string"
@@ -26,8 +29,10 @@ def collect_titles(root: str, snapshots: DataFrame, rules: StopRules = StopRules
     stored = stored_passes(snapshots.sparkSession, root)
 
     def handle(batch: DataFrame) -> None:
-        earlier = stored.read().join(batch.select("feed_id").distinct(), "feed_id", "left_semi")
-        arrived = parse_snapshots(batch).join(earlier, ["feed_id", "pass_no"], "left_anti")
-        stored.add(handled_passes(earlier.unionByName(arrived, allowMissingColumns=True), rules))
+        feeds = measure(batch.select("feed_id").distinct())
+        earlier = materialize(lookup(stored.read(), feeds, ["feed_id"], "pass_no", "left_semi"))
+        arrived = unseen(parse_snapshots(batch), earlier, stored.keys)
+        handled = handled_passes(earlier.unionByName(arrived, allowMissingColumns=True), rules)
+        stored.append(unseen(handled, earlier, stored.keys))
 
     for_each_batch(snapshots, f"{root}/checkpoints/titles", handle)

@@ -17,7 +17,9 @@ from gleanery.operators.listings.zones import province, response_zone
 from gleanery.streaming.runs import append_table, for_each_batch, keep_table
 
 SUPPLY_SCHEMA = "window_start date, market string, province string, listings bigint, mean_sqm double, min_sqm double"
-LOOKUP_SCHEMA = "crawl_id bigint, page_no int, position int, response_seq bigint, id string, zone string, delay_seconds bigint"
+LOOKUP_SCHEMA = (
+    "crawl_id bigint, page_no int, position int, response_seq bigint, id string, zone string, delay_seconds bigint"
+)
 
 
 def ingest_listings(store: ListingStore, sightings: DataFrame) -> None:
@@ -25,6 +27,16 @@ def ingest_listings(store: ListingStore, sightings: DataFrame) -> None:
     for_each_batch(sightings, f"{store.root}/checkpoints/ingest", lambda batch: merge_sightings(store, batch))
 
 
+def unseen_lately(sightings: DataFrame, horizon: timedelta) -> DataFrame:
+    """One sighting of each listing within ``horizon``, for consumers that need bounded state rather than masters.
+
+    Unlike the ingest, this forgets a listing after that time and drops sightings that come later than that.
+    """
+    timed = sightings.withColumn("seen_at", F.expr("timestamp_seconds(86400L * unix_date(first_seen))"))
+    recent = timed.withWatermark("seen_at", f"{int(horizon.total_seconds())} seconds")
+    return recent.dropDuplicatesWithinWatermark(list(valuation.LISTING_KEY)).drop("seen_at")
+
+
 def alert_on_deals(store: ListingStore, sightings: DataFrame, rules: DealRules = DealRules()) -> None:
     """Admit each batch, judge again every unrecorded home in the zones that it touches, and alert once per deal.
 
@@ -49,9 +61,9 @@ def alert_on_deals(store: ListingStore, sightings: DataFrame, rules: DealRules =
 
 def supply_windows(listings: DataFrame, days: int = 2) -> DataFrame:
     """Number and prices of the valid listings in windows of ``days`` days, one of which starts every day."""
-    window_start = F.explode(F.sequence(F.date_sub("first_seen", days - 1), "first_seen")).alias("window_start")
-    placed = valuation.valid_listings(listings).select(window_start, "market", province("zone").alias("province"), "price_sqm")
-    return placed.groupBy("window_start", "market", "province").agg(
+    starts = F.explode(F.sequence(F.date_sub("first_seen", days - 1), "first_seen"))
+    placed = valuation.valid_listings(listings).withColumn("window_start", starts)
+    return placed.groupBy("window_start", "market", province("zone").alias("province")).agg(
         F.count("*").alias("listings"), F.avg("price_sqm").alias("mean_sqm"), F.min("price_sqm").alias("min_sqm")
     )
 
@@ -62,7 +74,8 @@ def track_supply(store: ListingStore, sightings: DataFrame) -> None:
     There is no watermark: a listing counts in its own windows however late it comes.
     """
     ingest_listings(store, sightings)
-    keep_table(supply_windows(store.masters.stream()), f"{store.root}/checkpoints/supply", store.report("recent_supply"))
+    windows = supply_windows(store.masters.stream())
+    keep_table(windows, f"{store.root}/checkpoints/supply", store.report("recent_supply"))
 
 
 def card_lookups(
@@ -79,12 +92,13 @@ def card_lookups(
     delay = int(max_delay.total_seconds())
     # A row exactly on the watermark would be dropped, hence the extra second.
     patience = f"{int(lateness.total_seconds()) + 1} seconds"
+    card = ["crawl_id", "page_no", "position"]
     cards = (
         cards_of(parse_pages(pages))
-        .selectExpr("crawl_id", "page_no", "position", "id", "fetched_at as shown_at")
+        .selectExpr(*card, "id", "fetched_at as shown_at", f"floor(unix_seconds(fetched_at) / {delay}) as slot")
         .withWatermark("shown_at", patience)
-        .dropDuplicates(["crawl_id", "page_no", "position", "shown_at"])
-        .withColumn("slot", F.expr(f"explode(transform(array(0, 1), n -> floor(unix_seconds(shown_at) / {delay}) + n))"))
+        .dropDuplicates([*card, "shown_at"])
+        .withColumn("slot", F.expr("explode(array(slot, slot + 1))"))
     )
     answers = (
         responses.withColumn("zone", response_zone())
@@ -94,10 +108,9 @@ def card_lookups(
         .withColumn("answer_slot", F.expr(f"floor(unix_seconds(answered_at) / {delay})"))
     )
     in_time = f"answered_at >= shown_at and answered_at <= shown_at + interval {delay} seconds"
-    return cards.join(answers, F.expr(f"id = asked_id and slot = answer_slot and {in_time}")).selectExpr(
-        *("crawl_id", "page_no", "position", "response_seq", "id", "zone"),
-        "(unix_micros(answered_at) - unix_micros(shown_at)) div 1000000 as delay_seconds",
-    )
+    pairs = cards.join(answers, F.expr(f"id = asked_id and slot = answer_slot and {in_time}"))
+    waited = "(unix_micros(answered_at) - unix_micros(shown_at)) div 1000000 as delay_seconds"
+    return pairs.selectExpr(*card, "response_seq", "id", "zone", waited)
 
 
 def match_lookups(store: ListingStore, pages: DataFrame, responses: DataFrame) -> None:

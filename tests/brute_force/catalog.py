@@ -18,17 +18,38 @@ NUTRIENTS = " ".join(STANDARD_NAMES)
 NO_CATEGORY = (None, "", "N/A", "Nessuna")
 
 
+def _locations(xml):
+    """The texts of the ``loc`` elements before the first fault, and whether there is no fault."""
+    parser, texts = ElementTree.XMLPullParser(), []
+    parser.feed(xml or "")
+    try:
+        for _, element in parser.read_events():
+            texts += ["".join(element.itertext())] if element.tag.split("}")[-1] == "loc" else []
+        parser.close()
+    except ElementTree.ParseError:
+        return texts, False
+    return texts, True
+
+
+def _numbers(texts, section):
+    return [number for text in texts for number in re.findall(f"/{section}/([0-9]+)/", text)[:1]]
+
+
 def sitemap_product_codes(tables):
-    rows = []
-    for sitemap in tables["sitemaps"]:
-        parser = ElementTree.XMLPullParser()
-        parser.feed(sitemap["xml"] or "")
-        with suppress(ElementTree.ParseError):
-            for _, element in parser.read_events():
-                if element.tag.split("}")[-1] == "loc":
-                    codes = re.findall("/prodotto/([0-9]+)/", "".join(element.itertext()))
-                    rows += [pick(sitemap, "sitemap_id", code=code) for code in codes[:1]]
-    return rows
+    return [
+        pick(sitemap, "sitemap_id", code=code)
+        for sitemap in tables["sitemaps"]
+        for code in _numbers(_locations(sitemap["xml"])[0], "prodotto")
+    ]
+
+
+def sitemap_health(tables):
+    return [
+        pick(sitemap, "sitemap_id", well_formed=well_formed, locations=len(texts))
+        | {"products": len(_numbers(texts, "prodotto")), "categories": len(_numbers(texts, "menu"))}
+        for sitemap in tables["sitemaps"]
+        for texts, well_formed in [_locations(sitemap["xml"])]
+    ]
 
 
 def category_url_export(tables):
@@ -40,7 +61,7 @@ def category_url_export(tables):
         with suppress(ElementTree.ParseError):
             entries = children(ElementTree.fromstring(sitemap["xml"] or ""), "url")
             for url in ["".join(loc.itertext()) for entry in entries for loc in children(entry, "loc")[:1]]:
-                numbers = [int(digits) for digits in re.findall("/menu/([0-9]+)/", url)[:1]]
+                numbers = map(int, _numbers([url], "menu"))
                 rows += [pick(sitemap, "sitemap_id", category_id=n, url=url) for n in numbers if n < 2**63]
     return rows
 
@@ -105,7 +126,8 @@ def _price(label):
 def product_headers(tables):
     return [
         pick(row, "seq code", id=product.get("code"), name=product.get("description"))
-        | {"price_kg": _price(product.get("label")), "leaf_id": [None, *_of_type(list, product.get("menuItemPath"))][-1]}
+        | {"price_kg": _price(product.get("label"))}
+        | {"leaf_id": [None, *_of_type(list, product.get("menuItemPath"))][-1]}
         for row, content in _opened(tables)
         for product in [content["displayableProduct"]]
     ]
@@ -122,7 +144,8 @@ def _cells(tables, field, marker, read):
 
 def nutrient_cells_json(tables):
     def read(entry):
-        return [(label, texts[0]) for label, texts in _of_type(dict, entry.get("cells")).items() if _of_type(list, texts)]
+        cells = _of_type(dict, entry.get("cells"))
+        return [(label, texts[0]) for label, texts in cells.items() if _of_type(list, texts)]
 
     return _cells(tables, "type", "SPM_VALORI_NUTRIZIONALI", read)
 

@@ -84,6 +84,15 @@ def zone_resolution(tables):
     return [{"id": key, "zone": _zone(rows[0]), "responses": len(rows)} for key, rows in answers.items()]
 
 
+def zone_recovery(tables):
+    rows = []
+    for key, answers in grouped(in_order(tables["zone_responses"], "seq"), "id").items():
+        first, real = _zone(answers[0]), next(filter(is_zone, map(_zone, answers)), None)
+        if not is_zone(first):
+            rows.append({"id": key, "stored_zone": first, "recovered_zone": real, "needs_retry": real is None})
+    return rows
+
+
 def _stored_masters(tables):
     return {key: rows[0] for key, rows in grouped(in_order(tables["listings"], "seq"), "market", "id").items()}
 

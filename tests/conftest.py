@@ -5,7 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from gleanery.session import build_session
+from gleanery.session import build_session, overridden
+from gleanery.sources.storage import Folder
 from tests.odd_tables import odd_tables
 from tests.support import Tables, write_tables
 
@@ -44,20 +45,28 @@ def tables(request, spark, tmp_path_factory):
 
 
 @pytest.fixture
-def configure(spark):
-    """Change session settings for one test."""
-    before = {}
+def without_broadcasts(spark):
+    """Take the paths that tables too large to broadcast would take."""
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
 
-    def change(name, value):
-        before.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
 
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+@pytest.fixture(params=["10MB", "-1"], ids=["broadcast", "shuffled"])
+def either_join(request, spark):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": request.param}):
+        yield
 
 
 @pytest.fixture
-def without_broadcasts(configure):
-    """Take the paths that tables too large to broadcast would take."""
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+def stop_once(monkeypatch):
+    """Make the next write of a lot to the folder with a given name fail, as if the application had died there."""
+    add_lot, doomed = Folder.add_lot, set()
+
+    def add_lot_or_stop(folder, *arguments, **options):
+        if folder.name in doomed:
+            doomed.remove(folder.name)
+            raise InterruptedError(f"stopped before writing to {folder.name}")
+        return add_lot(folder, *arguments, **options)
+
+    monkeypatch.setattr(Folder, "add_lot", add_lot_or_stop)
+    return doomed.add

@@ -7,7 +7,8 @@ from random import Random
 START = datetime(2025, 3, 30, 23, 30, tzinfo=UTC)
 ZONES = ["0-EU-IT-FI-01-001-1", "0-EU-IT-FI-02-001-1", "0-EU-IT-LU-01-001-1", "0-EU-IT-RM-01", "0-EU", "", "pending"]
 NO_ZONES = [None, "PENDING", "N/A", "ERROR_403", "TIMEOUT", "CHALLENGE_BLOCKED"]
-TEXTS = [None, "", "N/A", " padded\t", 'say "hi", twice; \\', "two\nlines", "dos\r\nlines", "﻿mark", "#1", "%s $1 {x}"]
+TEXTS = [None, "", "N/A", " padded\t", 'say "hi", twice; \\', "two\nlines", "dos\r\nlines"]
+TEXTS += ["\ufeffmark", "#1", "%s $1 {x}"]
 CODES = ["7", "07", *map(str, range(100, 160))]
 NODE_IDS = range(470000000000001, 470000000000041)
 
@@ -98,7 +99,8 @@ def listing_pages(dice):
 
 
 def zone_responses(dice):
-    bodies = [None, "", "[]", "null", "{}", '{"geoLocationId": "cut', '{"geoLocationId": "a"} tail', "{'geoLocationId': 1}"]
+    bodies = [None, "", "[]", "null", "{}", '{"geoLocationId": "cut', '{"geoLocationId": "a"} tail']
+    bodies += ["{'geoLocationId': 1}"]
     bodies += ['{"geoLocationId": null}', '{"geoLocationId": 12}', '{"ad": {"geoLocationId": "inner"}}', "{} {}"]
     bodies += ['{"geoLocationId": "a", "geoLocationId": " b "}', *(json.dumps({"geoLocationId": z}) for z in ZONES * 3)]
     rows = [
@@ -138,10 +140,11 @@ def sitemaps(dice):
 
 def fetch_log(dice):
     labels = ["Energia", "Valore energetico", "", "\xa0", "(%)", "Grassi", "GRASSI monoinsaturi", "- Fibre", "Sodio"]
-    labels += ["Cloruro di sodio", "Protene", "Amido", "Umidità (%)", "di cui  zuccheri", "Carboidratti", "kJ"]
-    amounts = ["358 kcal", "1.500 kJ / 1.234,5 KCAL", "1500 kJ", "0 g", "0,5\xa0g", "1.234 g", "120 mg", "1,2,3 g", "tracce"]
-    amounts += [". g 3 g", "5. g", ",5G"]
-    prices = [None, "3,49 € / kg", "1,20\xa0€/l", "0,25 € / g", "3 €/kg", "1.234,56 €/kg", "0,01 €/g 2.50 €/kg", "1,0 €/KG"]
+    labels += ["Cloruro di sodio", "Protene", "Amido", "Umidità (%)", "di\u2003cui  zuccheri", "Carboidratti", "kJ"]
+    amounts = ["358 kcal", "1.500 kJ / 1.234,5 KCAL", "1500 kJ", "0 g", "0,5\xa0g", "1.234 g", "120 mg"]
+    amounts += ["1,2,3 g", "tracce", ". g 3 g", "5. g", ",5G"]
+    prices = [None, "3,49 € / kg", "1,20\xa0€/l", "0,25 € / g", "3 €/kg", "1.234,56 €/kg"]
+    prices += ["0,01 €/g 2.50 €/kg", "1,0 €/KG"]
     broken = [None, "", " \xa0", "{}", "[]", "null", '{"displayableProduct": {"code', '{"displayableProduct": {}}']
     broken += ['{"displayableProduct": [{"code": "1"}]}', '{"error": null, "displayableProduct": {"code": "1"}}']
     broken += ['{"displayableProduct": "{\\"code\\": \\"1\\"}"}', '{"displayableProduct": {"code": "1"}}}']
@@ -152,7 +155,8 @@ def fetch_log(dice):
         return '{"type": "SPM_VALORI_NUTRIZIONALI", "cells": {' + _some(dice, cells, 7, ", ") + "}}"
 
     def table():
-        shapes = ["<tr><th>{}</th><td>{}</td></tr>", "<TR><TD> <b>{}</b><br>&nbsp;*</TD><td>&lt;{}</td><td>7%</td></TR>"]
+        shapes = ["<tr><th>{}</th><td>{}</td></tr>"]
+        shapes += ["<TR><TD> <b>{}</b><br>&nbsp;*</TD><td>&lt;{}</td><td>7%</td></TR>"]
         shapes += ["<tr><td>{}</td><td> {} </td></tr>"] * 4
         names = labels + ["Energia", "", ""] * 3
         lines = [dice.choice(shapes).format(dice.choice(names), dice.choice(amounts)) for _ in range(12)]
@@ -184,17 +188,24 @@ def fetch_log(dice):
     return _redelivered(dice, [request(seq) for seq in range(260)])
 
 
+def food(dice, leaf):
+    """A catalogue line near the typical one of its category."""
+    names = ["price_kg", "energy", "protein", "fat", "carbs", "fibre", "sugars", "salt"]
+    figures = {name: round(value * dice.uniform(0.8, 1.2), 2) for name, value in zip(names, FOODS[leaf])}
+    return figures | {"name": leaf, "category": leaf}
+
+
 def products(dice):
     def line(seq, store, leaf):
         code = dice.choice([None, *CODES[1:25]])
-        names = ["price_kg", "energy", "protein", "fat", "carbs", "fibre", "sugars", "salt"]
-        row = {name: round(value * dice.uniform(0.8, 1.2), 2) for name, value in zip(names, FOODS[leaf])}
+        row = food(dice, leaf)
         row |= {"seq": seq, "store_id": store, "id": code, "name": f"{leaf} {seq % 5}", "saturated_fat": 0.4}
         row |= {"category": dice.choice([leaf, f"Shop -> {leaf}"])}
         row |= {"url": code and f"https://shop.example/store/prodotto/{code}/"}
         faults = [{"category": text} for text in (None, "", "N/A", "Nessuna", "nessuna", "Unknown_ID_7", "a -> ")]
         faults += [{"name": text} for text in TEXTS]
-        faults += [{"price_kg": 0.0}, {"price_kg": None}, {"fibre": None}, {"fat": 1e21}, {"salt": 1e-7}, {"carbs": -1.0}]
+        faults += [{"price_kg": 0.0}, {"price_kg": None}, {"fibre": None}]
+        faults += [{"fat": 1e21}, {"salt": 1e-7}, {"carbs": -1.0}]
         return row | dice.choice(faults) if store > 2 else row
 
     lines = [(store, leaf) for store in (1, 2, *[3, 4, 5, 6] * 2) for leaf in FOODS] + [(7, "Pasta"), (1, "Uova")]
@@ -217,7 +228,8 @@ def category_nodes(dice):
 
 def category_pages(dice):
     def tile():
-        starts = ["/store/", "../../", "//shop.example/store/", " https://shop.example/store/", "./../.././", "", "/a/../"]
+        starts = ["/store/", "../../", "//shop.example/store/", " https://shop.example/store/"]
+        starts += ["./../.././", "", "/a/../"]
         starts += ["https://other.example/", "http://shop.example/store/", "?next=/", "../../../../../"]
         href = f"{dice.choice(starts)}prodotto/{dice.choice(CODES[:25])}{dice.choice(['', '/', '/x?a=1&amp;b#c'])}"
         shapes = ['<div class="product-x"><h3>{}</h3></div>', '<h3><div class="product">{}</div></h3>', "<!--{}-->"]
@@ -287,7 +299,7 @@ def feed_snapshots(dice):
 
 def doc_pages(dice):
     parts = ["uno due\xa0tre ", "a b c d e", "{text} $1 \\n %s", " sei sette otto nove dieci undici 🎓 ", "x y z w " * 3]
-    parts += ["\n", "\n\n", "\r\n\r\n", "\n  \n", " "]
+    parts += ["\n", "\n\n", "\r\n\r\n", "\n \u2003\n", " "]
     paths = ["/x/My Notes-1.pdf", "/x.y/plain", ".hidden", "..a.tar.GZ", "/ends/", "È.", "a..b"]
     rows = [
         {
@@ -304,7 +316,8 @@ def doc_pages(dice):
 
 def card_drafts(dice):
     explanations = [None, " \xa0", "a b", "a b c", " a\tb\n c  d e ", *(f"una frase numero {n}" for n in range(9))]
-    parts = ["{c1::a}", "{{c2::b}}", "{{{c3::}}}", "{{c1::a}", "{C1::a}", "{c1::a\nb}", "{c1::{c2::$1}}", "{", "}", " ", "x"]
+    parts = ["{c1::a}", "{{c2::b}}", "{{{c3::}}}", "{{c1::a}", "{C1::a}", "{c1::a\nb}", "{c1::{c2::$1}}"]
+    parts += ["{", "}", " ", "x"]
     rows = [
         {
             "doc_id": doc,

@@ -92,6 +92,26 @@ def test_nutrient_totals_lie_within_the_strictest_bounds(spark, tables):
         assert row["basket_cost"] == pytest.approx(costs[row["scenario_id"]], rel=COST_TOLERANCE)
 
 
+def test_blockers_are_the_demands_whose_removal_allows_a_basket(spark, tables):
+    def relaxations(scenario):
+        yield ("variety", 0, "items"), {"min_items": None, "max_items": None}
+        for kind, column, name in (("nutrient", "targets", "nutrient"), ("category", "category_rules", "rule")):
+            entries = scenario[column] or []
+            for n, entry in enumerate(entries):
+                yield (kind, n + 1, entry and entry[name]), {column: entries[:n] + entries[n + 1 :]}
+
+    unmet = {row["scenario_id"] for row in scenario_outcomes(tables) if row["cost"] is None}
+    expected = [
+        pick(scenario, "scenario_id", kind=kind, position=position, demand=demand)
+        | pick(scenario, "store_id diet", cost=cost)
+        for scenario in tables["scenarios"]
+        if scenario["scenario_id"] in unmet
+        for (kind, position, demand), change in relaxations(scenario)
+        if (cost := cheapest_cost(scenario | change, pools(tables)[scenario["store_id"]])) is not None
+    ]
+    assert_same_rows(baskets.basket_blockers(spark, tables.path), expected, COST_TOLERANCE)
+
+
 def test_diet_costs_take_each_store_at_its_cheapest(spark, tables):
     found = rows_of(baskets.diet_cost_comparison(spark, tables.path))
     diets = grouped(scenario_outcomes(tables), "diet")

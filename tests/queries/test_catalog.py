@@ -8,6 +8,8 @@ from tests.support import assert_same_rows, rows_of, values
 
 STATED_IN_SQL = {
     catalog.category_map_build: catalog_sql.CATEGORY_MAP,
+    catalog.menu_faults: catalog_sql.MENU_FAULTS,
+    catalog.store_price_index: catalog_sql.STORE_PRICE_INDEX,
     catalog.catalog_csv_exchange: catalog_sql.CATALOG_CSV_EXCHANGE,
     catalog.nutrition_plausibility: catalog_sql.NUTRITION_PLAUSIBILITY,
 }
@@ -44,6 +46,12 @@ def test_equals_brute_force(spark, tables, name):
     assert_same_rows(getattr(catalog, name)(spark, tables.path), getattr(brute_force, name)(tables))
 
 
+def test_sitemap_health_names_the_fault_of_each_broken_sitemap(spark, tables):
+    health = catalog.sitemap_health(spark, tables.path)
+    assert_same_rows(health.drop("fault"), brute_force.sitemap_health(tables))
+    assert all(row["well_formed"] == (row["fault"] is None) for row in rows_of(health))
+
+
 def test_pending_sample_draws_distinct_pending_codes(spark, tables):
     pending = brute_force.pending_codes(tables)
     sample = rows_of(catalog.pending_sample(spark, tables.path))

@@ -22,6 +22,7 @@ STATED_IN_SQL = {
     listings.deviation_histogram: listings_sql.DEVIATION_HISTOGRAM,
     listings.price_area_series: listings_sql.PRICE_AREA_SERIES,
     listings.deal_sensitivity: listings_sql.DEAL_SENSITIVITY,
+    listings.deal_offer_limits: listings_sql.DEAL_OFFER_LIMITS,
     listings.province_profit_map: listings_sql.PROVINCE_PROFIT_MAP,
     listings.profit_map_points: listings_sql.PROFIT_MAP_POINTS,
     listings.zone_price_trend: listings_sql.ZONE_PRICE_TREND,
@@ -30,7 +31,14 @@ STATED_IN_SQL = {
     listings.listing_price_outliers: listings_sql.LISTING_PRICE_OUTLIERS,
     listings.relisted_homes: listings_sql.RELISTED_HOMES,
 }
-BRUTE_FORCED = ["listing_cards", "crawl_page_cutoff", "zone_resolution", "listing_ingest", "crawl_run_counts"]
+BRUTE_FORCED = [
+    "listing_cards",
+    "crawl_page_cutoff",
+    "zone_resolution",
+    "zone_recovery",
+    "listing_ingest",
+    "crawl_run_counts",
+]
 
 
 @pytest.mark.parametrize("query", STATED_IN_SQL)
@@ -70,7 +78,8 @@ def test_deal_case_studies_show_every_figure(spark, tables):
     valued = grouped(tables.sql(listings_sql.LISTING_VALUATION), "id")
     for study in rows_of(studies):
         (home,) = valued[study["id"]]
-        money = [f"€{int(home[name]):,}" for name in ("price", "renovation", "total_investment", "resale_value", "profit")]
+        totals = ("price", "renovation", "total_investment", "resale_value", "profit")
+        money = [f"€{int(home[name]):,}" for name in totals]
         assert study["section"].startswith(f"### #{study['rank']}")
         assert all(text in study["section"] for text in [home["zone"], "https://", *money])
 

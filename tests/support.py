@@ -48,7 +48,8 @@ def frame(spark, schema, rows):
 
 def _arrow_table(ddl, rows):
     schema = to_arrow_schema(StructType.fromDDL(ddl))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
 
 
 def rows_of(result):
@@ -70,12 +71,23 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
     assert len(actual) == len(expected)
 
 
+def evaluate(spark, expression, inputs, kind="string"):
+    """What a function of one column makes of each input."""
+    given = frame(spark, f"n int, given {kind}", list(enumerate(inputs)))
+    results = rows_of(given.select("n", expression(given["given"]).alias("result")))
+    return [row["result"] for row in sorted(results, key=lambda row: row["n"])]
+
+
 def text_lines(folder):
     """The lines of all part files under ``folder``, in the order of their names."""
     parts = sorted(Path(folder).rglob("part-*"))
     return [line for part in parts for line in part.read_text(encoding="utf-8").splitlines()]
 
 
+def file_names(folder):
+    return sorted(str(path) for path in Path(folder).rglob("part-*"))
+
+
 def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
