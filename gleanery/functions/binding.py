@@ -19,5 +19,5 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     A filter on an ordinary column is pushed down with a copy of the column's expression, which would parse
     every document again for each condition. Filters do not move through a generator.
     """
-    fields = F.struct(*(column.alias(name) for name, column in columns.items()))
+    fields = F.named_struct(*(part for name, column in columns.items() for part in (F.lit(name), column)))
     return rows.select("*", F.inline_outer(F.array(fields)))

@@ -29,6 +29,8 @@ _MARKUP = (
 _VALUE = r"""(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?+"""
 # A byte that UTF-8 never uses.
 _CUT = b"\xff"
+# Working memory is about ten times the pages that are scanned together.
+_BYTES_AT_ONCE = 8 << 20
 
 # The elements that hold no other, and the name given to markup that is no tag.
 _CHILDLESS = {*"area base br col embed hr img input link meta param script source style track wbr".split(), ""}
@@ -53,7 +55,7 @@ def select_elements(html: Column | str, path: Sequence[Selector], attribute: str
     """
     fields = {"attribute": pa.string()} | dict.fromkeys(parts, pa.list_(pa.list_(pa.string())))
 
-    def select_html(batch: pa.Array) -> pa.Array:
+    def select(batch: pa.Array) -> pa.Array:
         pages = _Pages(batch)
         ends = pages.element_ends() if parts or len(path) > 1 else None
         found = pages.matching(path[0])
@@ -67,6 +69,10 @@ def select_elements(html: Column | str, path: Sequence[Selector], attribute: str
         elements = pa.StructArray.from_arrays(columns, list(fields))
         return pa.ListArray.from_arrays(np.searchsorted(found, pages.starts), elements)
 
+    def select_html(batch: pa.Array) -> pa.Array:
+        step = len(batch) * _BYTES_AT_ONCE // (batch.nbytes + 1) + 1
+        return pa.concat_arrays([select(batch[start : start + step]) for start in range(0, len(batch), step)])
+
     return F.arrow_udf(select_html, from_arrow_type(pa.list_(pa.struct(fields))))(html)
 
 

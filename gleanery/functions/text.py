@@ -41,13 +41,20 @@ def lower_words(text: Column | str) -> Column:
 
 def contains_any(text: Column, terms: Iterable[str]) -> Column:
     """Whether one of the literal ``terms`` occurs anywhere in ``text``, also inside a word."""
-    # With the terms grouped by their first letter, the search passes over most positions with a single test.
+    return text.rlike(any_term_pattern(terms))
+
+
+def any_term_pattern(terms: Iterable[str]) -> str:
+    """A regular expression for any of ``terms``. They are grouped by first letter, so most positions take one test."""
     groups = [(first, [term[1:] for term in group]) for first, group in groupby(sorted(terms), lambda term: term[0])]
-    if not groups:
-        return F.lit(False)
     starts = "".join(_quoted(first) for first, _ in groups)
     branches = "|".join(f"{_quoted(first)}(?:{'|'.join(map(_quoted, rests))})" for first, rests in groups)
-    return text.rlike(f"(?=[{starts}])(?:{branches})")
+    return f"(?=[{starts}])(?:{branches})" if groups else "(?!)"
+
+
+def sql_text(text: str | None) -> str:
+    """``text`` as a literal in a SQL expression."""
+    return "null" if text is None else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _quoted(literal: str) -> str:

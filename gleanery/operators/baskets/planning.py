@@ -17,8 +17,7 @@ from gleanery.functions.binding import with_computed
 from gleanery.operators.baskets.diets import DIET_NUTRIENTS, relaxed_scenarios
 from gleanery.operators.baskets.tasks import find_challengers, solve_shortlist
 from gleanery.operators.joins import Measured, lookup, measure
-from gleanery.operators.keyed import top_per_key
-from gleanery.session import shuffle_tasks
+from gleanery.operators.keyed import deal_out, top_per_key
 from gleanery.sources.scratch import materialize, materialize_with
 
 _PRODUCT = f"struct(seq, name, leaf, price_kg, max_kg, array({', '.join(DIET_NUTRIENTS)}) as nutrients)"
@@ -34,7 +33,7 @@ def cheapest_baskets(scenarios: DataFrame, pool: DataFrame, shortlist: int = 100
     """
     asked = scenarios.select("scenario_id", "store_id", "diet", _request().alias("request"))
     asked = asked.withColumn("problem", F.expr("sha2(to_json(struct(store_id, request)), 256)"))
-    problems = _dealt_out(asked.select("problem", "store_id", "request").distinct())
+    problems = deal_out(asked.select("problem", "store_id", "request").distinct(), "problem")
     problems = lookup(problems, _shortlists(pool, shortlist), ["store_id"], "problem").withColumn(
         "request", F.col("request").withField("max_items", F.least("request.max_items", "candidates"))
     )
@@ -75,16 +74,14 @@ def _request() -> Column:
     )
 
 
-def _dealt_out(problems: DataFrame) -> DataFrame:
-    """A fixed number of partitions: adaptive execution would merge them by bytes, which understate this work."""
-    return problems.repartition(shuffle_tasks(problems.sparkSession), "problem")
-
-
 def _shortlists(pool: DataFrame, size: int) -> DataFrame:
-    """Per store, the number of its ``candidates`` and a list of up to ``size`` of these ``products``."""
-    drawn = top_per_key(pool, ["store_id"], [F.xxhash64("seq"), "seq"], size)
-    lists = drawn.groupBy("store_id").agg(F.expr(_PRODUCT_LIST).alias("products"))
-    return lists.join(pool.groupBy("store_id").agg(F.count("*").alias("candidates")).hint("merge"), "store_id")
+    """Per store, the number of its ``candidates`` and the ``products`` to start from: all, or about ``size``."""
+    stores = pool.groupBy("store_id").agg(F.count("*").alias("n"), F.min("seq").alias("first_seq"))
+    counted = lookup(pool, stores.where(F.col("n") > size), ["store_id"], "seq", "left")
+    drawn = counted.where(f"n is null or seq = first_seq or pmod(xxhash64(seq), n) < {size}")
+    return drawn.groupBy("store_id").agg(
+        F.expr("nvl(max(n), count(*)) as candidates"), F.expr(_PRODUCT_LIST).alias("products")
+    )
 
 
 def _answers(problems: DataFrame, pool: DataFrame, shortlist: int, shard: int) -> DataFrame:
@@ -102,7 +99,7 @@ def _answers(problems: DataFrame, pool: DataFrame, shortlist: int, shard: int) -
         if not challenged:
             break
         problems = unproven.join(challengers, "problem").withColumn("products", F.concat("products", "challengers"))
-        problems = _dealt_out(problems)
+        problems = deal_out(problems, "problem")
     return reduce(DataFrame.unionByName, (part.select("problem", "candidates", "lines") for part in final))
 
 
@@ -121,15 +118,20 @@ def _solved(problems: DataFrame) -> DataFrame:
 def _shards(pool: DataFrame, unproven: DataFrame) -> DataFrame:
     """The pool of each large store, cut into as many lists as it has ``shards``."""
     dealt = lookup(pool, unproven.select("store_id", "shards").distinct(), ["store_id"], "seq")
-    lists = dealt.groupBy("store_id", F.expr("pmod(xxhash64(seq), shards) as shard"))
+    dealt = dealt.withColumn("shard", F.expr("pmod(xxhash64(seq), shards)"))
+    lists = deal_out(dealt, "store_id", "shard").groupBy("store_id", "shard")
     return lists.agg(F.expr(_PRODUCT_LIST).alias("others"))
 
 
 def _challengers(unproven: DataFrame, shards: Measured, limit: int) -> DataFrame:
     """The products to add to each shortlist: a few of every kind. The rest are priced again in the next step."""
-    visits = unproven.selectExpr("*", "products.seq as shortlisted", "explode(sequence(0, shards - 1)) as shard")
-    found = find_challengers("request", "others", "proof", "shortlisted", limit)
-    priced = with_computed(lookup(visits, shards, ["store_id", "shard"], "problem"), found=found)
+    proofs = measure(unproven.selectExpr("* except (products, lines)", "products.seq as shortlisted"))
+    if proofs.is_small:
+        visits = lookup(shards.rows, proofs, ["store_id"], "shard")
+    else:
+        visits = proofs.rows.withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
+        visits = lookup(visits, shards, ["store_id", "shard"], "problem")
+    priced = with_computed(visits, found=find_challengers("request", "others", "proof", "shortlisted", limit))
     promising = priced.selectExpr(
         "problem", "inline(transform(found, f -> struct(f.promise, f.resembles, others[f.place] as product)))"
     )

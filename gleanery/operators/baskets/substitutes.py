@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.operators.joins import Measured, lookup, measure
-from gleanery.operators.keyed import first_per_key, top_per_key
-from gleanery.session import shuffle_tasks
+from gleanery.operators.keyed import deal_out, first_per_key, top_per_key
 from gleanery.sources.scratch import materialize
 
 AXES = ("protein", "fat", "carbs", "fibre", "sugars", "salt")
@@ -41,9 +40,8 @@ def cheaper_substitutes(pool: DataFrame, cell_size: int = 8192) -> DataFrame:
 
 
 def _lists(products: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Bounded groups as lists, in a fixed number of partitions, because bytes understate the work on them."""
-    groups = products.repartition(shuffle_tasks(products.sparkSession), *keys).groupBy(*keys)
-    return groups.agg(F.expr(_BY_PRICE).alias(name))
+    """Groups whose size the caller has bounded, as lists in the order of price."""
+    return deal_out(products, *keys).groupBy(*keys).agg(F.expr(_BY_PRICE).alias(name))
 
 
 def _matches(lists: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.binding import with_computed
 from gleanery.functions.similarity import closest_by_edits, closest_leniently
-from gleanery.functions.text import contains_any, trim
+from gleanery.functions.text import any_term_pattern, contains_any, sql_text, trim
 
 # The standard Italian name of each nutrient, in catalogue order.
 STANDARD_NAMES = {
@@ -74,8 +74,9 @@ class Vocabulary:
     min_similarity: float = 85
     lenient: bool = False
 
-    def nutrient_at(self, place: Column) -> Column:
-        return F.get(F.lit(list(self.names)), place)
+    def nutrient_at(self, place: str) -> str:
+        """SQL for the nutrient whose name has the given place, from 0."""
+        return f"get(array({', '.join(map(sql_text, self.names))}), {place})"
 
 
 def clean_label(label: Column) -> Column:
@@ -91,45 +92,48 @@ def match_labels(rows: DataFrame, labels: Column, vocabulary: Vocabulary) -> Dat
     expressions, not a lookup join, so the few labels that fill most cells cause no shuffle and no skew.
     """
     names = list(vocabulary.names.values())
-
-    def by_similarity(best: Column) -> Column:
-        accepted = best["score"] >= vocabulary.min_similarity
-        return F.when(accepted, _match(vocabulary.nutrient_at(best["place"]), "fuzzy"))
-
-    def decided(ruled: Column, best: Column) -> Column:
-        return F.coalesce(ruled["match"], by_similarity(best), _match(None, "unrecognised"))
-
-    def by_rules(cleaned: Column) -> Column:
-        return F.struct(cleaned.alias("cleaned"), _rule_match(cleaned, vocabulary).alias("match"))
+    listed = [text for texts in vocabulary.exact.values() for text in texts if re.fullmatch(_CLEAN, text)]
 
     def cleaned(label: Column) -> Column:
         # Most labels are an entry of the dictionary but for their case, and need no further cleaning.
-        listed = [text for texts in vocabulary.exact.values() for text in texts if re.fullmatch(_CLEAN, text)]
         return F.when(F.lower(label).isin(listed), F.lower(label)).otherwise(clean_label(label))
 
-    ruled = with_computed(rows, _ruled=F.transform(F.transform(labels, cleaned), by_rules))
-    leftovers = F.expr("transform(_ruled, label -> if(label.match is null, label.cleaned, null))")
+    ruled = with_computed(rows, _cleaned=F.transform(labels, cleaned))
+    ruled = with_computed(ruled, _ruled=F.expr(f"transform(_cleaned, text -> {_rule_match(vocabulary)})"))
+    leftovers = F.expr("zip_with(_cleaned, _ruled, (text, ruled) -> if(ruled is null, text, null))")
     if vocabulary.lenient:
         closest = closest_leniently(leftovers, names)
     else:
-        closest = F.transform(leftovers, lambda text: F.when(text.isNotNull(), closest_by_edits(text, names)))
-    return with_computed(ruled, matches=F.zip_with("_ruled", closest, decided)).drop("_ruled")
+        closest = F.transform(leftovers, lambda text: F.when(F.isnotnull(text), closest_by_edits(text, names)))
+    fuzzy, unrecognised = _match(vocabulary.nutrient_at("best.place"), "fuzzy"), _match("null", "unrecognised")
+    decided = f"nvl(ruled, if(best.score >= {vocabulary.min_similarity}, {fuzzy}, {unrecognised}))"
+    matches = F.expr(f"zip_with(_ruled, _closest, (ruled, best) -> {decided})")
+    return with_computed(ruled.withColumn("_closest", closest), matches=matches).select(*rows.columns, "matches")
 
 
-def _match(nutrient: Column | str | None, method: str) -> Column:
-    return F.named_struct(F.lit("nutrient"), F.lit(nutrient), F.lit("method"), F.lit(method))
+def _match(nutrient: str, method: str) -> str:
+    return f"struct({nutrient} as nutrient, '{method}' as method)"
 
 
-def _rule_match(cleaned: Column, vocabulary: Vocabulary) -> Column:
-    match = F.when(cleaned == "", _match(None, "blank"))
-    # Most labels are exact, so they are tested first; entries that the ignore list would overrule are left out.
-    for nutrient, labels in vocabulary.exact.items():
+def _rule_match(vocabulary: Vocabulary) -> str:
+    """SQL for the match of the cleaned ``text`` by the rules that need no similarity; null if none fits."""
+
+    def contains(fragments: Sequence[str]) -> str:
+        return f"text rlike {sql_text(any_term_pattern(fragments))}"
+
+    def equals(labels: Sequence[str]) -> str:
         allowed = [label for label in labels if not any(term in label for term in vocabulary.ignored)]
-        match = match.when(cleaned.isin(allowed), _match(nutrient, "exact"))
-    match = match.when(contains_any(cleaned, vocabulary.ignored), _match(None, "ignored"))
-    for nutrient, fragments in vocabulary.fragments.items():
-        match = match.when(contains_any(cleaned, fragments), _match(nutrient, "pattern"))
-    return match
+        return f"text in ({', '.join(map(sql_text, allowed))})" if allowed else "false"
+
+    # Most labels are exact, so they are tested first; entries that the ignore list would overrule are left out.
+    rules = [
+        ("text = ''", None, "blank"),
+        *((equals(labels), nutrient, "exact") for nutrient, labels in vocabulary.exact.items()),
+        (contains(vocabulary.ignored), None, "ignored"),
+        *((contains(fragments), nutrient, "pattern") for nutrient, fragments in vocabulary.fragments.items()),
+    ]
+    cases = (f"when {test} then {_match(sql_text(nutrient), method)}" for test, nutrient, method in rules)
+    return f"case {' '.join(cases)} end"
 
 
 def clean_labels(labels: DataFrame, vocabulary: Vocabulary = Vocabulary()) -> DataFrame:
@@ -148,7 +152,6 @@ def nearest_nutrients(cleaned: DataFrame, vocabulary: Vocabulary = Vocabulary())
     names = list(vocabulary.names.values())
     text = F.col("cleaned")
     best = closest_leniently(F.array(text), names)[0] if vocabulary.lenient else closest_by_edits(text, names)
-    scored = with_computed(cleaned, _best=best).select(
-        *cleaned.columns, vocabulary.nutrient_at(F.col("_best.place")).alias("nutrient"), "_best.score"
-    )
+    nutrient = f"{vocabulary.nutrient_at('_best.place')} as nutrient"
+    scored = with_computed(cleaned, _best=best).selectExpr(*cleaned.columns, nutrient, "_best.score")
     return scored.withColumn("accepted", F.col("score") >= vocabulary.min_similarity)

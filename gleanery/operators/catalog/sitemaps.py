@@ -31,8 +31,8 @@ def category_urls(parsed: DataFrame) -> DataFrame:
     entries = (
         parsed.where("fault is null")
         .selectExpr("sitemap_id", "inline(elements)")
-        .where("depth = 3 and first and parent = concat(namespace, ' url')")
-        .where(F.col("namespace").endswith(SITEMAP_NAMESPACE))
+        .where("depth = 3 and first")
+        .where(F.col("namespace").endswith(SITEMAP_NAMESPACE) & F.col("parent").endswith(f"{SITEMAP_NAMESPACE} url"))
     )
     category_id = path_number("text", CATEGORY_SECTION).try_cast("bigint").alias("category_id")
     return entries.select("sitemap_id", category_id, F.col("text").alias("url")).where("category_id is not null")

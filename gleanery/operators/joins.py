@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from gleanery.operators.keyed import deal_out
 from gleanery.session import broadcast_limit, shuffle_tasks
 from gleanery.sources.scratch import materialize_with
 
@@ -99,5 +100,4 @@ def blocked_join(
     blocks = measure(others.groupBy(*keys).agg(F.ceil(F.count("*") / block).alias("_block")))
     dealt = lookup(others, blocks, keys, other_id).withColumn("_block", F.pmod(F.xxhash64(other_id), "_block"))
     visits = lookup(rows, blocks, keys, row_id).withColumn("_block", F.expr("explode(sequence(0, _block - 1))"))
-    visits = visits.repartition(shuffle_tasks(rows.sparkSession), row_id, "_block")
-    return lookup(visits, dealt, [*keys, "_block"], row_id).drop("_block")
+    return lookup(deal_out(visits, row_id, "_block"), dealt, [*keys, "_block"], row_id).drop("_block")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gleanery.session import shuffle_tasks
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str, *totals: Column) -> DataFrame:
     """Each key's row with the lowest ``order``, beside any further aggregates over all its rows.
@@ -21,7 +23,9 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str, *tot
     return _one_per_key(rows, keys, F.max_by, order, totals)
 
 
-def _one_per_key(rows, keys, pick, order, totals) -> DataFrame:
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], pick: Callable, order: Column | str, totals: Sequence[Column]
+) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
     picked = rows.groupBy(*keys).agg(pick(F.struct(*others), order).alias("_row"), *totals)
     return picked.select(*keys, "_row.*", *picked.columns[len(keys) + 1 :])
@@ -44,6 +48,11 @@ def flag_members(rows: DataFrame, members: DataFrame, keys: Sequence[str], flag:
     return rows.join(marked, list(keys), "left").select(*rows.columns, F.isnotnull(flag).alias(flag))
 
 
+def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition for work that bytes understate, into a fixed number of tasks that adaptive execution will not merge."""
+    return rows.repartition(shuffle_tasks(rows.sparkSession), *keys)
+
+
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
     """The first ``limit`` rows of each key, numbered from 1 in ``rank``.
 

@@ -12,6 +12,7 @@ from gleanery.operators.catalog.payloads import MAX_ATTEMPTS, rejected
 from gleanery.operators.catalog.products import catalog_rows
 from gleanery.session import together
 from gleanery.sources.history import History
+from gleanery.streaming.redeliveries import drop_redeliveries
 from gleanery.streaming.runs import for_each_batch, keep_table
 
 REJECT_SCHEMA = "seq bigint, code string, reason string, body string"
@@ -47,7 +48,7 @@ def hourly_health(fetch_log: DataFrame) -> DataFrame:
     timeout = "status is null and error <=> 'timeout'"
     requests = fetch_log.select("seq", utc_hour("fetched_at").alias("hour_start"), "attempt", "status", "error")
     return (
-        requests.dropDuplicates(["seq"])
+        drop_redeliveries(requests, ["seq"])
         .groupBy("hour_start")
         .agg(
             F.count("*").alias("requests"),

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gleanery.operators.feeds.collection import StopRules, handled_passes
 from gleanery.operators.feeds.titles import parse_snapshots
 from gleanery.operators.joins import lookup, measure
-from gleanery.operators.keyed import unseen
+from gleanery.operators.keyed import first_per_key, unseen
 from gleanery.sources.history import History
 from gleanery.sources.scratch import materialize
 from gleanery.streaming.runs import for_each_batch
@@ -31,8 +32,8 @@ def collect_titles(root: str, snapshots: DataFrame, rules: StopRules = StopRules
     def handle(batch: DataFrame) -> None:
         feeds = measure(batch.select("feed_id").distinct())
         earlier = materialize(lookup(stored.read(), feeds, ["feed_id"], "pass_no", "left_semi"))
-        arrived = unseen(parse_snapshots(batch), earlier, stored.keys)
-        handled = handled_passes(earlier.unionByName(arrived, allowMissingColumns=True), rules)
-        stored.append(unseen(handled, earlier, stored.keys))
+        passes = earlier.unionByName(parse_snapshots(batch), allowMissingColumns=True)
+        stored_first = first_per_key(passes, stored.keys, F.isnull("total"))
+        stored.append(unseen(handled_passes(stored_first, rules), earlier, stored.keys))
 
     for_each_batch(snapshots, f"{root}/checkpoints/titles", handle)

@@ -14,6 +14,7 @@ from gleanery.operators.listings.pages import cards_of, parse_pages
 from gleanery.operators.listings.reports import alert_messages
 from gleanery.operators.listings.valuation import DealRules
 from gleanery.operators.listings.zones import province, response_zone
+from gleanery.streaming.redeliveries import drop_redeliveries
 from gleanery.streaming.runs import append_table, for_each_batch, keep_table
 
 SUPPLY_SCHEMA = "window_start date, market string, province string, listings bigint, mean_sqm double, min_sqm double"
@@ -90,22 +91,15 @@ def card_lookups(
     spread over many tasks and are compared only with responses of about their time.
     """
     delay = int(max_delay.total_seconds())
-    # A row exactly on the watermark would be dropped, hence the extra second.
-    patience = f"{int(lateness.total_seconds()) + 1} seconds"
     card = ["crawl_id", "page_no", "position"]
-    cards = (
-        cards_of(parse_pages(pages))
-        .selectExpr(*card, "id", "fetched_at as shown_at", f"floor(unix_seconds(fetched_at) / {delay}) as slot")
-        .withWatermark("shown_at", patience)
-        .dropDuplicates([*card, "shown_at"])
-        .withColumn("slot", F.expr("explode(array(slot, slot + 1))"))
+    cards = cards_of(parse_pages(pages)).selectExpr(*card, "id", "fetched_at as shown_at")
+    cards = drop_redeliveries(cards, card, "shown_at", lateness).selectExpr(
+        "*", f"explode(transform(array(0, 1), n -> floor(unix_seconds(shown_at) / {delay}) + n)) as slot"
     )
-    answers = (
-        responses.withColumn("zone", response_zone())
-        .selectExpr("seq as response_seq", "id as asked_id", "zone", "fetched_at as answered_at")
-        .withWatermark("answered_at", patience)
-        .dropDuplicates(["response_seq", "answered_at"])
-        .withColumn("answer_slot", F.expr(f"floor(unix_seconds(answered_at) / {delay})"))
+    answers = responses.withColumn("zone", response_zone())
+    answers = answers.selectExpr("seq as response_seq", "id as asked_id", "zone", "fetched_at as answered_at")
+    answers = drop_redeliveries(answers, ["response_seq"], "answered_at", lateness).selectExpr(
+        "*", f"floor(unix_seconds(answered_at) / {delay}) as answer_slot"
     )
     in_time = f"answered_at >= shown_at and answered_at <= shown_at + interval {delay} seconds"
     pairs = cards.join(answers, F.expr(f"id = asked_id and slot = answer_slot and {in_time}"))

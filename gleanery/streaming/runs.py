@@ -42,4 +42,5 @@ def _catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) ->
         # A rename is atomic there anyway, and the default manager would start several processes for each.
         settings["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_RENAMES
     with overridden(spark, settings):
-        writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
