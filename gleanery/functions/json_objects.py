@@ -17,7 +17,9 @@ def json_object(text: Column | str) -> Column:
     Nested values stay JSON text. Spark's parser ignores whatever follows a complete value, so the text is parsed
     as the first element of a list whose second element is reached only if nothing is left over.
     """
-    listed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":""}}]'))
+    # A parse that fails is slow, so text that is not even in braces is spared it.
+    in_braces = F.like(text, F.lit("{%}")) | F.regexp_like(text, F.lit(r"(?s)\A\s*+\{.*\}\s*+\z"))
+    listed = F.when(in_braces, F.concat(F.lit("["), text, F.lit(f',{{"{_END}":""}}]')))
     return let(
         F.from_json(listed, "array<map<string,string>>", _STRICT),
         lambda values: F.when((F.array_size(values) == 2) & F.get(values, 1)[_END].isNotNull(), F.get(values, 0)),

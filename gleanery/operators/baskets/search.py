@@ -19,6 +19,9 @@ from gleanery.operators.baskets.simplex import relax
 MIN_KG = 0.001
 COST_TOLERANCE = 1e-5
 _NOISE = 1e-8
+# A product is potent if its smallest portion already gives this share of a bound.
+_POTENT = 0.02
+_DISTANCES_AT_ONCE = 65_536
 
 
 class Offers(NamedTuple):
@@ -34,6 +37,15 @@ class Offers(NamedTuple):
         kg = np.concatenate([np.full(len(self.max_kg), MIN_KG), self.max_kg])
         return np.vstack([np.tile(self.content.T, 2) * kg, np.tile(self.counts.T, 2)]), np.tile(self.price_kg, 2) * kg
 
+    def tamed(self) -> Offers:
+        """The offers with absurd contents cut to where one gram still gives ten times a bound, whatever else is bought.
+
+        More would allow no other basket, but the relaxation could meet a bound with an amount too small to notice.
+        """
+        most = self.content * self.max_kg[:, None]
+        lowest, highest = -10 - most.clip(min=0).sum(axis=0), 10 - most.clip(max=0).sum(axis=0)
+        return self._replace(content=self.content.clip(lowest / MIN_KG, highest / MIN_KG))
+
     def profiles(self) -> np.ndarray:
         """Points that lie close together for products that can stand in for each other."""
         points = self.content * self.max_kg[:, None]
@@ -51,8 +63,10 @@ class _Limit(NamedTuple):
 
 def cheapest_basket(offers: Offers, lo: np.ndarray, hi: np.ndarray) -> tuple[np.ndarray | None, dict]:
     """The kilograms of each offer in a cheapest basket, or None if there is none, and the proof for ``challenge``."""
-    _, firsts, kind, copies = np.unique(np.column_stack(offers), True, True, True, axis=0)
-    best, proof = _search(Offers(*(values[firsts] for values in offers)), copies, lo, hi)
+    _, firsts, kind, copies = np.unique(
+        np.column_stack(offers), axis=0, return_index=True, return_inverse=True, return_counts=True
+    )
+    best, proof = _search(Offers(*(values[firsts] for values in offers.tamed())), copies, lo, hi)
     if best is None:
         return None, proof
     (kg, items), basket = best, np.zeros(len(kind))
@@ -78,9 +92,10 @@ def _search(offers: Offers, copies: np.ndarray, lo: np.ndarray, hi: np.ndarray)
         splits = []
         if relaxed.shares is not None:
             smallest, largest = relaxed.shares.reshape(2, -1)
-            kg, items = smallest * MIN_KG + largest * offers.max_kg, np.ceil(smallest + largest - _NOISE)
+            shares, kg = smallest + largest, smallest * MIN_KG + largest * offers.max_kg
+            items, splits = np.ceil(shares - _NOISE), _split_on_trace(kg, bulk, limits)
             if not _is_basket(offers, copies, kg, items, lo, hi):
-                splits = _splits(smallest + largest, copies, kg * bulk, profiles)
+                splits = _cap_overdrawn(shares, copies) or splits or _split_on_group(shares, kg * bulk, profiles)
             if not splits:
                 best, cutoff = (kg, items), relaxed.bound * (1 - COST_TOLERANCE)
         for split in splits:
@@ -98,13 +113,26 @@ def _is_basket(offers: Offers, copies: np.ndarray, kg: np.ndarray, items: np.nda
     return portions_fit.all() and (counted >= lo[first:]).all() and (counted <= hi[first:]).all()
 
 
-def _splits(items: np.ndarray, copies: np.ndarray, importance: np.ndarray, profiles: np.ndarray) -> list[tuple]:
-    """The limits of each branch that is needed to rule out these item counts; none if they are all whole."""
+def _cap_overdrawn(items: np.ndarray, copies: np.ndarray) -> list[tuple]:
+    """If products count as more items than they have copies: the one branch that forbids it."""
     everyone = np.arange(len(items))
-    overdrawn = everyone[items > copies + _NOISE]
-    if len(overdrawn):
-        return [tuple(_Limit(everyone == product, -np.inf, copies[product], False) for product in overdrawn)]
-    bought = everyone[items > _NOISE]
+    caps = [_Limit(everyone == one, -np.inf, copies[one], False) for one in everyone[items > copies + _NOISE]]
+    return [tuple(caps)] if caps else []
+
+
+def _split_on_trace(kg: np.ndarray, bulk: np.ndarray, limits: tuple) -> list[tuple]:
+    """If less than the smallest portion of a potent product is bought: a branch without it, and one with it."""
+    traces = (bulk * MIN_KG > _POTENT) & (kg * bulk > _NOISE) & (kg < MIN_KG * (1 - _NOISE))
+    for limit in limits:
+        if not limit.is_open and (limit.lo == 1 or limit.hi == 0):
+            traces &= ~limit.members
+    alone = np.arange(len(kg)) == np.argmax(traces * kg * bulk)
+    return [(_Limit(alone, -np.inf, 0, False),), (_Limit(alone, 1, np.inf, False),)] if traces.any() else []
+
+
+def _split_on_group(items: np.ndarray, importance: np.ndarray, profiles: np.ndarray) -> list[tuple]:
+    """If item counts are not whole: a branch with fewer and one with more items from some group of look-alikes."""
+    bought = np.flatnonzero(items > _NOISE)
     # Every bought product proposes groups: itself and its k nearest bought neighbours. The best one matters to the
     # basket, is far from a whole number of items, and stands well apart from the other bought products.
     apart = np.linalg.norm(profiles[bought, None] - profiles[bought], axis=2)
@@ -126,7 +154,9 @@ def _splits(items: np.ndarray, copies: np.ndarray, importance: np.ndarray, profi
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.argmin((centres * centres).sum(axis=1) - 2 * points @ centres.T, axis=1)
+    half_squares = (centres * centres).sum(axis=1) / 2
+    parts = np.array_split(points, len(points) * len(centres) // _DISTANCES_AT_ONCE + 1)
+    return np.concatenate([np.argmin(half_squares - part @ centres.T, axis=1) for part in parts])
 
 
 def _proof(closed: list, cutoff: float, constraints: int, profiles: np.ndarray) -> dict:
@@ -154,8 +184,11 @@ def challenge(offers: Offers, proof: Mapping[str, np.ndarray], max_items: int) -
     # A mere copy of a bought product breaks even, and must not look promising through rounding.
     cost = cost * (1 + 10 * _NOISE)
     profiles = proof["profiles"].reshape(-1, offers.content.shape[1])
-    resembles = _nearest(offers.profiles(), profiles)
-    group_prices = np.tile(proof["group_prices"].reshape(-1, len(profiles))[:, resembles], 2)
-    gain = proof["prices"].reshape(-1, len(matrix)) @ matrix + group_prices - proof["cost_weight"][:, None] * cost
-    promise = (gain - proof["margin"][:, None] / max(max_items, 1)).max(axis=0, initial=0)
-    return promise.reshape(2, -1).max(axis=0), resembles
+    group_prices = proof["group_prices"].reshape(-1, len(profiles))
+    gain = proof["prices"].reshape(-1, len(matrix)) @ matrix - proof["cost_weight"][:, None] * cost
+    excess = np.maximum(*np.hsplit(gain, 2)) - proof["margin"][:, None] / max(max_items, 1)
+    # Finding look-alikes is the costly part, so it is done only for products that the best group would carry.
+    hopeful = np.flatnonzero((excess + group_prices.max(axis=1, keepdims=True) > 0).any(axis=0))
+    resembles = np.zeros(len(offers.max_kg), dtype=int)
+    resembles[hopeful] = _nearest(offers.profiles()[hopeful], profiles)
+    return (excess + group_prices[:, resembles]).max(axis=0, initial=0), resembles

@@ -36,16 +36,21 @@ def relax(
     """Minimise ``cost @ x`` with ``0 <= x <= most`` and ``lo <= matrix @ x <= hi``; give up at ``cutoff``.
 
     ``sides`` is the starting point: 1 for a variable at its lower end, -1 at its upper end, 0 in the basis. The
-    row totals follow the variables, and those that ``sides`` does not cover start in the basis.
+    row totals follow the variables, and those that ``sides`` does not cover start in the basis. If rounding has
+    made that basis singular, the search starts from buying nothing.
     """
     rows, columns = matrix.shape
     full = np.hstack([matrix, -np.eye(rows)])
     lower, upper = np.concatenate([np.zeros(columns), lo]), np.concatenate([most, hi])
     cost = np.concatenate([cost, np.zeros(rows)])
     sides = np.concatenate([sides, np.zeros(columns + rows - len(sides))])
+    try:
+        inverse = np.linalg.inv(full[:, sides == 0])
+    except np.linalg.LinAlgError:
+        inverse, sides = -np.eye(rows), np.concatenate([np.ones(columns), np.zeros(rows)])
     basis = np.flatnonzero(sides == 0)
-    inverse = np.linalg.inv(full[:, basis])
     reduced = cost - cost[basis] @ inverse @ full
+    smallest_pivots = _SMALLEST_PIVOT * np.abs(full).max(axis=0)
 
     for _ in range(_MAX_PIVOTS):
         x = np.where(sides < 0, upper, lower)
@@ -61,7 +66,7 @@ def relax(
         row = np.argmax(excess / lengths)
         direction = 1.0 if basic[row] > upper[basis[row]] else -1.0
         effect = direction * inverse[row] @ full
-        helpers = np.flatnonzero(effect * sides > _SMALLEST_PIVOT * lengths[row])
+        helpers = np.flatnonzero(effect * sides > smallest_pivots * lengths[row])
         helpers = helpers[np.argsort(reduced[helpers] / effect[helpers], kind="stable")]
         # The cheapest helpers move all the way to their other end; the one that closes the gap enters the basis.
         relief = np.abs(effect[helpers]) * (upper[helpers] - lower[helpers])

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gleanery.operators.feeds.titles import title_debuts
 from gleanery.operators.keyed import top_per_key
 
 
@@ -43,14 +44,13 @@ def pass_gains(passes: DataFrame, max_passes: int) -> DataFrame:
     The limit is applied before the passes of a feed are brought together, so a feed of any length costs a task no
     more than that.
     """
-    once = passes.select("feed_id", "pass_no", "has_tiles", F.array_distinct("titles").alias("titles")).distinct()
+    once = passes.select("feed_id", "pass_no", "has_tiles", "titles").distinct()
     early = top_per_key(once, ["feed_id"], ["pass_no"], max_passes).withColumnRenamed("rank", "step")
-    debut = F.min("pass_no").over(Window.partitionBy("title", "feed_id"))
-    gains = (
-        early.select("feed_id", "pass_no", "step", "has_tiles", F.explode_outer("titles").alias("title"))
-        .withColumn("debut", debut)
-        .groupBy("feed_id", "pass_no", "step", "has_tiles")
-        .agg(F.expr("sort_array(collect_list(if(pass_no = debut, title, null))) as fresh"))
+    gains = title_debuts(early, "step", "has_tiles").groupBy("feed_id", "pass_no")
+    gains = gains.agg(
+        F.max("step").alias("step"),
+        F.max("has_tiles").alias("has_tiles"),
+        F.sort_array(F.collect_list("title")).alias("fresh"),
     )
     so_far = Window.partitionBy("feed_id").orderBy("step")
     last_gain = F.max(F.expr("if(size(fresh) > 0, step, 0)")).over(so_far)

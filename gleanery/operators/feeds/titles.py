@@ -36,19 +36,24 @@ def shown_titles(passes: DataFrame) -> DataFrame:
     return tiles.groupBy("feed_id", "pass_no", "title").agg(F.count("*").cast("int").alias("tiles"))
 
 
+def title_debuts(passes: DataFrame, *figures: str) -> DataFrame:
+    """Each title with the ``pass_no`` that first shows it in its feed, and a row without a title for each pass itself.
+
+    The named columns of ``passes`` are kept on the latter rows, and are null on the others.
+    """
+    sightings = passes.selectExpr("feed_id", "pass_no", *figures, "explode(array_append(titles, null)) as title")
+    kept = (F.expr(f"max(if(title is null, {name}, null)) as {name}") for name in figures)
+    debuts = sightings.groupBy("feed_id", "title", F.expr("if(title is null, pass_no, null) as own_pass"))
+    return debuts.agg(F.min("pass_no").alias("pass_no"), *kept).drop("own_pass")
+
+
 def pass_novelty(passes: DataFrame, block_bits: int = 12) -> DataFrame:
     """Per pass: titles shown, titles new to the feed, their running total, and the passes since the last new one.
 
     No task sees a whole feed, however long it is.
     """
     keys = ["feed_id", "pass_no"]
-    # Beside its titles, each pass gives a row without a title, which stands for the pass itself.
-    sightings = passes.withColumn("titles", F.array_distinct("titles")).selectExpr(
-        *keys, "size(titles) as shown", "explode(array_append(titles, null)) as title"
-    )
-    debuts = sightings.groupBy("feed_id", "title", F.expr("if(title is null, pass_no, null)")).agg(
-        F.min("pass_no").alias("pass_no"), F.expr("max(if(title is null, bigint(shown), null)) as shown")
-    )
+    debuts = title_debuts(passes.selectExpr("*", "bigint(size(array_distinct(titles))) as shown"), "shown")
     tallies = debuts.groupBy(*keys).agg(F.max("shown").alias("shown"), F.count("title").alias("new_titles"))
     sums = {"total_titles": F.col("new_titles"), "step": F.lit(1)}
     counted = running_totals(tallies, ["feed_id"], "pass_no", sums=sums, block_bits=block_bits)

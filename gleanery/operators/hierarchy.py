@@ -38,10 +38,17 @@ def _stored(chains: DataFrame) -> Measured:
 
 
 def _extended(chains: Measured, kept: list[str]) -> DataFrame:
-    """Put in front of each unfinished chain the chain of the node that it leads to."""
+    """All chains after one step. A broadcast lets finished ones pass; a shuffle is spared them."""
+    if chains.is_small:
+        return _walked(chains.rows, chains, kept, _BROADCAST_HOPS)
+    grown = _walked(chains.rows.where("_next is not null"), chains, kept, hops=1)
+    return grown.unionByName(chains.rows.where("_next is null"))
+
+
+def _walked(growing: DataFrame, chains: Measured, kept: list[str], hops: int) -> DataFrame:
+    """Put in front of each chain, ``hops`` times over, the chain of the node that it leads to."""
     above = chains.select_expr("id as _next", "struct(chain, labels, hits_cycle, _next) as _up")
-    growing = chains.rows.where("_next is not null")
-    for _ in range(_BROADCAST_HOPS if chains.is_small else 1):
+    for _ in range(hops):
         growing = lookup(growing, above, ["_next"], "id", "left").selectExpr(
             *kept,
             "nvl(concat(_up.chain, chain), chain) as chain",
@@ -51,11 +58,10 @@ def _extended(chains: Measured, kept: list[str]) -> DataFrame:
         )
     # After its first repeat a walk meets nothing new, so its distinct nodes are the part to keep.
     walked = growing.selectExpr("*", "size(array_distinct(chain)) as _depth", "size(chain) > _depth as _repeats")
-    grown = walked.selectExpr(
+    return walked.selectExpr(
         *kept,
         "slice(chain, -_depth, _depth) as chain",
         "slice(labels, -_depth, _depth) as labels",
         "hits_cycle or _repeats as hits_cycle",
         "if(_repeats, null, _next) as _next",
     )
-    return grown.unionByName(chains.rows.where("_next is null"))

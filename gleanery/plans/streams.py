@@ -56,13 +56,13 @@ def stream_recent_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_zone_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advert cards matched with their zone lookups while pages and responses arrive as two streams."""
     store, inbox = ListingStore(spark, scratch_folder(spark, "listings")), scratch_folder(spark, "inbox")
-    responses = read_table(spark, data_dir, "zone_responses")
-    tables = {"listing_pages": read_documents(spark, data_dir, "listing_pages"), "zone_responses": responses}
+    tables = {name: read_documents(spark, data_dir, name) for name in ("listing_pages", "zone_responses")}
+    delivery = equal_spans(read_table(spark, data_dir, "zone_responses"), F.unix_seconds("fetched_at"), DELIVERIES)
 
     def catch_up() -> None:
         listings.match_lookups(store, *(read_arrivals(spark, f"{inbox}/{name}", name) for name in tables))
 
-    replay(tables, equal_spans(responses, F.unix_seconds("fetched_at"), DELIVERIES), inbox, catch_up)
+    replay(tables, delivery, inbox, catch_up)
     return read_report(spark, store.report("zone_lookups"), listings.LOOKUP_SCHEMA)
 
 

@@ -29,7 +29,7 @@ def is_allowed(scenario, pool, kg):
         all(0.001 - 1e-9 <= weight <= product["max_kg"] + 1e-9 for weight, product in bought)
         and (scenario["min_items"] or 0) <= len(bought)
         and (scenario["max_items"] is None or len(bought) <= scenario["max_items"])
-        and all(content @ kg >= bound - 1e-6 * abs(bound) for content, bound in demands(scenario, pool))
+        and all(content @ kg >= bound - (1e-6 * abs(bound) or 1e-9) for content, bound in demands(scenario, pool))
     )
 
 
