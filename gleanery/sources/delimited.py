@@ -24,6 +24,11 @@ class Dialect:
     separator: str
     decimal_comma: bool
 
+    @property
+    def options(self) -> dict:
+        """A header, and quotes that are escaped by doubling. Without the last option, reading would drop NULs."""
+        return {"header": True, "sep": self.separator, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 
 COMMA = Dialect(",", decimal_comma=False)
 SEMICOLON = Dialect(";", decimal_comma=True)
@@ -93,9 +98,7 @@ def _header(spark: SparkSession, paths: list[str], dialect: Dialect) -> list[str
 
 def _reader(spark: SparkSession, dialect: Dialect) -> DataFrameReader:
     # Without column pruning the parser checks the width of every line, whichever columns a query uses.
-    return spark.read.options(
-        header=True, sep=dialect.separator, escape='"', multiLine=True, columnPruning=False, recursiveFileLookup=True
-    )
+    return spark.read.options(**dialect.options, multiLine=True, columnPruning=False, recursiveFileLookup=True)
 
 
 def _writer(rows: DataFrame, dialect: Dialect, partition: str | None = None) -> Writer:
@@ -103,9 +106,7 @@ def _writer(rows: DataFrame, dialect: Dialect, partition: str | None = None) ->
         numbers = [field.name for field in rows.schema if isinstance(field.dataType, DoubleType)]
         rows = rows.withColumns({name: F.translate(F.col(name).cast("string"), ".", ",") for name in numbers})
     writer = rows.write.partitionBy(partition) if partition else rows.write
-    return writer.options(
-        header=True, sep=dialect.separator, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    ).csv
+    return writer.options(**dialect.options, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv
 
 
 def _typed(field: StructField, dialect: Dialect) -> Column:

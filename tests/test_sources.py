@@ -1,6 +1,7 @@
 """Reading and writing files. The corrupt ones are made up for the tests."""
 
 from pathlib import Path
+from random import Random
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -30,6 +31,19 @@ def test_csv_is_read_by_header_name_after_a_byte_order_mark(spark, tmp_path):
     assert values(read_csv(spark, path, PRICES, SEMICOLON, required=["price"])) == [("007", 1.5), ("8", None)]
 
 
+@pytest.mark.parametrize("dialect", [COMMA, SEMICOLON])
+def test_any_text_and_number_survives_a_round_trip(spark, tmp_path, dialect):
+    dice, schema = Random(7), "first string, number double, last string"
+
+    def text():
+        return "".join(dice.choices("\r\n\0\t\"' #,;\\\ufeff\u2028é🏠", k=dice.randint(1, 4)))
+
+    numbers = [None, 1e21, -1e-7, *(dice.random() for _ in range(2000))]
+    rows = frame(spark, schema, [(text(), number, text()) for number in numbers])
+    write_csv(rows, str(tmp_path / "out"), dialect)
+    assert values(read_csv(spark, str(tmp_path / "out"), schema, dialect)) == values(rows)
+
+
 def test_a_missing_or_empty_csv_is_an_empty_table(spark, tmp_path):
     (tmp_path / "folder").mkdir()
     for path in (tmp_path / "missing", tmp_path / "folder", file_with(tmp_path, "")):
