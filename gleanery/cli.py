@@ -113,6 +113,10 @@ class Commands:
         requests = self._tables("scenarios") if scenarios else []
         baskets.plan_baskets(*self._tables("products"), f"{self._store}/baskets", *requests)
 
+    def plan_catalog_basket(self) -> None:
+        """Find the cheapest daily basket in the catalogue that was built in the store."""
+        baskets.plan_for_catalog(self._groceries.catalog(), f"{self._store}/baskets")
+
     def collect_feeds(self, cap: int = StopRules.cap, patience: int = StopRules.patience) -> None:
         """Export each feed's distinct titles."""
         rules = StopRules(cap or None, patience)

@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gleanery.functions.binding import let
+from gleanery.functions.text import first_group
 
 
 def round_half_up(value: Column, places: int) -> Column:
@@ -21,7 +22,7 @@ def round_half_up(value: Column, places: int) -> Column:
 
 def parse_int(text: Column | str) -> Column:
     """The first run of digits once dots and commas are gone; 0 if there is none or it overflows."""
-    run = _first_group(text, "([0-9][0-9.,]*)")
+    run = first_group(text, "([0-9][0-9.,]*)")
     return F.coalesce(F.replace(F.replace(run, F.lit(".")), F.lit(",")).try_cast("bigint"), F.lit(0))
 
 
@@ -33,24 +34,19 @@ def parse_decimal(text: Column) -> Column:
 
 def extract_quantity(text: Column, unit: str) -> Column:
     """The first number that stands before ``unit``, in any case: ``<0,5 g`` gives 0.5, ``120 mg`` no grams."""
-    return let(_first_group(text, rf"(?<![0-9.,])([0-9.,]++)(?U:\s)*+(?i:{unit})"), parse_decimal)
+    return let(first_group(text, rf"(?<![0-9.,])([0-9.,]++)(?U:\s)*+(?i:{unit})"), parse_decimal)
 
 
 def price_per_kg(label: Column) -> Column:
     """Euros per kilogram from a shelf label such as ``3,49 € / kg``. A litre counts as a kilogram."""
 
     def per(unit: str) -> Column:
-        number = _first_group(label, rf"(?U)(?<![0-9])([0-9]++[.,][0-9]++)\s*€\s*/\s*(?:{unit})")
+        number = first_group(label, rf"(?U)(?<![0-9])([0-9]++[.,][0-9]++)\s*€\s*/\s*(?:{unit})")
         return F.replace(number, F.lit(","), F.lit(".")).try_cast("double")
 
     return F.coalesce(per("kg|l"), per("g") * 1000)
 
 
-def _first_group(text: Column | str, pattern: str) -> Column:
-    """The group of the first match, or null. Unlike ``regexp_substr``, this searches only once."""
-    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
-
-
 def whole_euros(amount: Column | str) -> Column:
     """The amount with its cents cut off."""
     return (F.col(amount) if isinstance(amount, str) else amount).try_cast("bigint")

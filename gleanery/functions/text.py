@@ -34,6 +34,11 @@ def word_count(text: Column | str) -> Column:
     return F.array_size(words(text))
 
 
+def first_group(text: Column | str, pattern: str) -> Column:
+    """The group of the pattern's first match, or null. Unlike ``regexp_substr``, this searches only once."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
+
+
 def lower_words(text: Column | str) -> Column:
     """The distinct runs of letters in the lower-cased text; none for null."""
     return F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\p{L}+"), 0))

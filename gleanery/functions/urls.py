@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gleanery.functions.binding import let
+from gleanery.functions.text import first_group
 
 _SCHEME = "^[A-Za-z][A-Za-z0-9+.-]*:"
 _ORIGIN = f"{_SCHEME}//[^/?#]*"
@@ -18,12 +19,12 @@ def entity_url(template: str, entity_id: Column | str) -> Column:
 
 def path_number(url: Column | str, section: str) -> Column:
     """The digits of the first ``/<section>/<digits>/``, as text; null if there is none."""
-    return F.regexp_substr(url, F.lit(f"(?<=/{section}/)[0-9]+(?=/)"))
+    return first_group(url, f"/{section}/([0-9]+)/")
 
 
 def canonical_url(url: Column | str, section: str) -> Column:
     """The link cut right after its first ``/<section>/<digits>/``; null if there is none."""
-    return F.regexp_substr(url, F.lit(f"(?s)^.*?/{section}/[0-9]+/"))
+    return first_group(url, f"(?s)^(.*?/{section}/[0-9]+/)")
 
 
 def resolve_url(page: Column, href: Column) -> Column:
@@ -41,7 +42,7 @@ def resolve_url(page: Column, href: Column) -> Column:
         )
 
     tidy = F.translate(F.regexp_replace(href, r"^[\x00-\x20]+|[\x00-\x20]+\z", ""), "\\\t\n\r", "/")
-    return let(let(tidy, absolute), _normalised)
+    return let(let(F.when(href.rlike(r"^[!-\[\]-~]*+\z"), href).otherwise(tidy), absolute), _normalised)
 
 
 def _normalised(url: Column) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gleanery.operators.baskets.diets import candidate_pool, standard_scenarios
 from gleanery.operators.baskets.planning import cheapest_baskets
@@ -38,3 +39,13 @@ def plan_baskets(products: DataFrame, root: str, scenarios: DataFrame | None = N
             lambda: write_table(nutrient_totals(baskets), f"{root}/totals"),
         )
     )
+
+
+def plan_for_catalog(catalog: DataFrame, root: str) -> BasketRun:
+    """Solve the standard diet once, over a whole catalogue that knows no stores. An empty one is infeasible."""
+    if "seq" not in catalog.columns:
+        # Stored at once, the line numbers stay the same for every later reader.
+        catalog = materialize(catalog.withColumn("seq", F.monotonically_increasing_id()))
+    one_store = "0L as store_id"
+    scenario = standard_scenarios(catalog.sparkSession.range(1, numPartitions=1).selectExpr(one_store))
+    return plan_baskets(catalog.selectExpr("*", one_store), root, scenario)

@@ -23,6 +23,8 @@ from gleanery.sources.tables import require_columns
 
 log = logging.getLogger(__name__)
 
+RUN_SCHEMA = "run_no int, pending_before bigint, appended bigint, failed bigint, pending_after bigint"
+
 
 class CatalogStore:
     """The folder of the catalogue jobs.
@@ -37,6 +39,7 @@ class CatalogStore:
         self.catalog_path = f"{root}/catalog"
         self.map_path = f"{root}/category_map"
         self.collected = History(spark, f"{root}/collected", f"code string, seq bigint, {CATALOG_SCHEMA}", ["code"])
+        self.runs = History(spark, f"{root}/runs", RUN_SCHEMA, ["run_no"])
 
     def report(self, name: str) -> str:
         return f"{self.root}/reports/{name}"
@@ -137,21 +140,28 @@ def parse_pending(pending: Measured, fetch_log: DataFrame, vocabulary: Vocabular
 
 
 def store_products(store: CatalogStore, parsed: DataFrame, pending_count: int) -> CatalogRun:
-    """Append a row for each code with a usable payload.
+    """Append a row for each code with a usable payload, and add the run's tallies to ``store.runs``.
 
     Codes whose payloads all fail stay pending. Those payloads, and the labels that were not recognised, replace
     the previous run's reports.
     """
     labels = parsed.select(F.explode("unrecognised").alias("label")).distinct()
-    codes = parsed.groupBy("code").agg(F.expr("bool_or(reason is null) as usable"))
-    rows, (appended, failed), *_ = together(
+    rows, *_ = together(
         store.spark,
         lambda: store.record(catalog_rows(parsed, store.category_map())),
-        codes.selectExpr("count_if(usable)", "count_if(not usable)").first,
         lambda: quarantine(store, parsed),
         lambda: write_csv(labels, store.report("unrecognised_labels"), SEMICOLON),
     )
-    run = CatalogRun(pending_count, appended, failed, rows)
+    codes = parsed.groupBy("code").agg(F.expr("bool_or(reason is null) as usable"))
+    tallies = codes.selectExpr(
+        f"{len(store.runs.lots()) + 1} as run_no",
+        f"{pending_count} as pending_before",
+        "count_if(usable) as appended",
+        "count_if(not usable) as failed",
+        f"{pending_count} - count_if(usable) as pending_after",
+    )
+    stored = store.runs.append(tallies).first()
+    run = CatalogRun(pending_count, stored.appended, stored.failed, rows)
     log.info("%s", run)
     return run
 

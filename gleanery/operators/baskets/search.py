@@ -107,7 +107,10 @@ def _search(offers: Offers, copies: np.ndarray, lo: np.ndarray, hi: np.ndarray)
     return best, _proof(closed, cutoff, len(lo), profiles)
 
 
-def _is_basket(offers: Offers, copies: np.ndarray, kg: np.ndarray, items: np.ndarray, lo, hi) -> bool:
+def _is_basket(
+    offers: Offers, copies: np.ndarray, kg: np.ndarray, items: np.ndarray, lo: np.ndarray, hi: np.ndarray
+) -> bool:
+    """Whether the weights can be bought as these whole numbers of items."""
     counted, first = items @ offers.counts, offers.content.shape[1]
     portions_fit = (items <= copies) & (kg >= (items - _NOISE) * MIN_KG)
     return portions_fit.all() and (counted >= lo[first:]).all() and (counted <= hi[first:]).all()

@@ -62,10 +62,10 @@ def handled_passes(passes: DataFrame, rules: StopRules = StopRules()) -> DataFra
 
     ``titles`` becomes the sorted list of those that the pass admits, and ``total`` counts them so far.
     """
-    judged = pass_gains(passes, rules.max_passes).withColumns({"reason": rules.reason(), "total": rules.admitted()})
+    marked = pass_gains(passes, rules.max_passes).withColumns({"reason": rules.reason(), "total": rules.admitted()})
     earlier = Window.partitionBy("feed_id").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        judged.withColumn("earlier_ends", F.count("reason").over(earlier))
+        marked.withColumn("earlier_ends", F.count("reason").over(earlier))
         .where("earlier_ends = 0")
         .withColumn("titles", F.expr("slice(fresh, 1, int(greatest(size(fresh) - (seen - total), 0)))"))
         .select("feed_id", "pass_no", "has_tiles", "titles", "total", "reason")

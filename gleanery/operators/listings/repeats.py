@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.operators.components import connected_components
-from gleanery.operators.joins import lookup
+from gleanery.operators.joins import lookup, measure
 from gleanery.operators.listings.valuation import LISTING_KEY
 from gleanery.sources.scratch import materialize
 
@@ -19,8 +19,10 @@ def price_changes(listings: DataFrame, stretch_bits: int = 20) -> DataFrame:
     history of an advert that is seen very often.
     """
     priced = listings.where("price > 0").select(*LISTING_KEY, "first_seen", "seq", "price")
-    repriced = priced.groupBy(*LISTING_KEY).agg(F.expr("min(price) < max(price) as differs")).where("differs")
-    sightings = lookup(priced.distinct(), repriced, LISTING_KEY, "seq", "left_semi").selectExpr(
+    adverts = priced.groupBy(*LISTING_KEY).agg(F.expr("min(price) < max(price) as differs"))
+    repriced = measure(adverts.where("differs").drop("differs"))
+    once = priced.distinct() if repriced.is_small else materialize(priced.distinct())
+    sightings = lookup(once, repriced, LISTING_KEY, "seq", "left_semi").selectExpr(
         "* except (price)",
         f"shiftright(seq, {stretch_bits}) as stretch",
         "1L as sightings",
@@ -31,8 +33,8 @@ def price_changes(listings: DataFrame, stretch_bits: int = 20) -> DataFrame:
         "date(null) as last_change_on",
     )
     stretches = _chained(sightings, [*LISTING_KEY, "first_seen", "stretch"], ["seq"])
-    adverts = _chained(stretches, ["market", "id"], ["first_seen", "stretch"])
-    return adverts.withColumn("change_pct", F.expr("(last_price - first_price) / first_price * 100"))
+    histories = _chained(stretches, ["market", "id"], ["first_seen", "stretch"])
+    return histories.withColumn("change_pct", F.expr("(last_price - first_price) / first_price * 100"))
 
 
 def _chained(parts: DataFrame, keys: list[str], order: list[str]) -> DataFrame:

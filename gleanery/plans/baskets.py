@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gleanery.jobs.baskets import plan_baskets
+from gleanery.jobs.baskets import plan_baskets, plan_for_catalog
 from gleanery.jobs.catalog import CatalogStore, build_catalog
 from gleanery.operators.baskets import diets, reports
 from gleanery.operators.baskets.planning import blocking_demands, cheapest_baskets
@@ -71,9 +70,7 @@ def payloads_to_basket(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "products"),
         read_table(spark, data_dir, "category_nodes"),
     )
-    one_store = F.lit(0).cast("bigint").alias("store_id")
-    scenario = diets.standard_scenarios(spark.range(1, numPartitions=1).select(one_store))
-    run = plan_baskets(built.rows.select("*", one_store), f"{root}/baskets", scenario)
+    run = plan_for_catalog(built.rows, f"{root}/baskets")
     return run.outcomes.selectExpr(f"{built.appended}L as catalog_rows", "candidates", "status", "cost")
 
 

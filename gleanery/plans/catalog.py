@@ -163,14 +163,9 @@ def catalog_resume(spark: SparkSession, data_dir: str, stop_from: datetime = STO
     stop = timeouts.where(F.col("fetched_at") >= stop_from).agg(F.min("seq")).first()[0]
     before_stop = F.lit(True) if stop is None else F.col("seq") < stop
     nodes = read_table(spark, data_dir, "category_nodes")
-    runs = [
-        jobs.build_catalog(store, listed, fetch_log.where(before_stop), stored, nodes),
-        jobs.build_catalog(store, listed, fetch_log.where(~before_stop), stored),
-    ]
-    return spark.createDataFrame(
-        [(n, r.pending_before, r.appended, r.failed, r.pending_before - r.appended) for n, r in enumerate(runs, 1)],
-        "run_no int, pending_before bigint, appended bigint, failed bigint, pending_after bigint",
-    )
+    jobs.build_catalog(store, listed, fetch_log.where(before_stop), stored, nodes)
+    jobs.build_catalog(store, listed, fetch_log.where(~before_stop), stored)
+    return store.runs.read()
 
 
 def catalog_csv_exchange(spark: SparkSession, data_dir: str) -> DataFrame:

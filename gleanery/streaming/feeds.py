@@ -24,7 +24,7 @@ def stored_passes(spark: SparkSession, root: str) -> History:
 def collect_titles(root: str, snapshots: DataFrame, rules: StopRules = StopRules()) -> None:
     """Store each pass with its new titles, until its feed ends. A feed's passes must first arrive in order.
 
-    The stored passes are both output and state. Judged again together with a batch, they admit the same titles and
+    The stored passes are both output and state. Handled again together with a batch, they admit the same titles and
     end the feed at the same pass, so seen titles, idle streaks and endings need no record of their own.
     """
     stored = stored_passes(snapshots.sparkSession, root)

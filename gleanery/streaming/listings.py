@@ -39,7 +39,7 @@ def unseen_lately(sightings: DataFrame, horizon: timedelta) -> DataFrame:
 
 
 def alert_on_deals(store: ListingStore, sightings: DataFrame, rules: DealRules = DealRules()) -> None:
-    """Admit each batch, judge again every unrecorded home in the zones that it touches, and alert once per deal.
+    """Admit each batch, value again every unrecorded home in the zones that it touches, and alert once per deal.
 
     The figures of other zones have not moved, so their homes need no second look. A deal is recorded on the latest
     scan day in the batch that made it one. Alerts are made from the deals stored for that day, so a batch that
