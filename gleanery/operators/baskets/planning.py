@@ -88,7 +88,7 @@ def _answers(problems: DataFrame, pool: DataFrame, shortlist: int, shard: int) -
     """Solve, and solve again with a longer shortlist wherever other products challenge the answer."""
     final, shards = [], None
     while True:
-        solved, unproven_count = materialize_with(_solved(problems), F.count("proof"))
+        solved, unproven_count = materialize_with(_solved(problems), F.count("proof"), as_table=bool(final))
         final.append(solved.where("proof is null"))
         if not unproven_count:
             break

@@ -110,7 +110,7 @@ def _cell_tree(offers: DataFrame, cell_size: int) -> tuple[DataFrame, list[Measu
         boxed = lookup(unplaced, levels[-1], _CELL, "seq")
         placed.append(boxed.where("not full").select(unplaced.columns))
         cut = boxed.where("full").withColumn("cell", F.expr(f"concat(cell, {', '.join(upper_half)})"))
-        unplaced = materialize(cut.select(unplaced.columns))
+        unplaced = materialize(cut.select(unplaced.columns), as_table=True)
 
 
 def _cells_in_reach(seekers: DataFrame, levels: list[Measured]) -> DataFrame:

@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where("a != b").selectExpr("greatest(a, b) as node", "least(a, b) as root")
     links, moved = materialize_with(links, F.count("*"))
     while moved:
-        links, moved = materialize_with(_moved_down(links), F.count_if("moved"))
+        links, moved = materialize_with(_moved_down(links), F.count_if("moved"), as_table=True)
     return links.select("node", "root").unionByName(links.selectExpr("root as node", "root").distinct())
 
 

@@ -31,17 +31,25 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Folder(spark, shared_folder(spark)).temporary_child(purpose).path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a reliable checkpoint, and cut their lineage."""
+def materialize(rows: DataFrame, as_table: bool = False) -> DataFrame:
+    """Compute ``rows`` once, into a reliable checkpoint or a Parquet table, and cut their lineage.
+
+    A checkpoint is cheaper, but inherits the plan's estimated size, which every join multiplies. What a long loop
+    carries from step to step must go into a table, or that estimate grows until planning never ends.
+    """
+    if as_table:
+        path = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def materialize_with(rows: DataFrame, *totals: Column) -> tuple:
+def materialize_with(rows: DataFrame, *totals: Column, as_table: bool = False) -> tuple:
     """Materialize ``rows``, and return them followed by the values of some aggregates taken in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, *(total.alias(f"total_{n}") for n, total in enumerate(totals))))
-    return stored, *observation.get.values()
+    observed = rows.observe(observation, *(total.alias(f"total_{n}") for n, total in enumerate(totals)))
+    return materialize(observed, as_table), *observation.get.values()
 
 
 def _local_folder(spark: SparkSession) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from gleanery.sources.exports import write_table
 from gleanery.sources.storage import Folder
 
 _PLAIN_RENAMES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+# A stream copies the session's settings as it starts, so streams start one at a time.
+_STARTING = threading.Lock()
 
 
 def for_each_batch(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame], object]) -> None:
@@ -41,6 +44,6 @@ def _catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) ->
     if Folder(spark, checkpoint).is_mounted:
         # A rename is atomic there anyway, and the default manager would start several processes for each.
         settings["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_RENAMES
-    with overridden(spark, settings):
+    with _STARTING, overridden(spark, settings):
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()

@@ -45,20 +45,20 @@ def scenario_outcomes(tables):
 
 
 @pytest.mark.parametrize("query", STATED_IN_SQL)
-def test_equals_its_sql(spark, tables, query):
-    assert_same_rows(query(spark, tables.path), tables.sql(STATED_IN_SQL[query]))
+def test_equals_its_sql(run, tables, query):
+    assert_same_rows(run(query), tables.sql(STATED_IN_SQL[query]))
 
 
-def test_standard_baskets_are_the_cheapest(spark, tables):
-    assert_same_rows(baskets.basket_optimize(spark, tables.path), store_outcomes(tables), COST_TOLERANCE)
+def test_standard_baskets_are_the_cheapest(run, tables):
+    assert_same_rows(run(baskets.basket_optimize), store_outcomes(tables), COST_TOLERANCE)
 
 
-def test_requested_baskets_are_the_cheapest(spark, tables):
-    assert_same_rows(baskets.basket_scenarios(spark, tables.path), scenario_outcomes(tables), COST_TOLERANCE)
+def test_requested_baskets_are_the_cheapest(run, tables):
+    assert_same_rows(run(baskets.basket_scenarios), scenario_outcomes(tables), COST_TOLERANCE)
 
 
-def test_basket_lines_meet_the_diet_at_the_least_cost(spark, tables):
-    bought = grouped(rows_of(baskets.basket_lines(spark, tables.path)), "store_id")
+def test_basket_lines_meet_the_diet_at_the_least_cost(run, tables):
+    bought = grouped(rows_of(run(baskets.basket_lines)), "store_id")
     costs = {row["store_id"]: row["cost"] for row in store_outcomes(tables) if row["cost"] is not None}
     assert bought.keys() == costs.keys()
     for store, lines in bought.items():
@@ -76,8 +76,8 @@ def test_basket_lines_meet_the_diet_at_the_least_cost(spark, tables):
         assert_same_rows(lines, expected, COST_TOLERANCE)
 
 
-def test_nutrient_totals_lie_within_the_strictest_bounds(spark, tables):
-    totals = rows_of(baskets.basket_nutrient_summary(spark, tables.path))
+def test_nutrient_totals_lie_within_the_strictest_bounds(run, tables):
+    totals = rows_of(run(baskets.basket_nutrient_summary))
     costs = {row["scenario_id"]: row["cost"] for row in scenario_outcomes(tables) if row["cost"] is not None}
     targets = {row["scenario_id"]: list(filter(None, row["targets"] or [])) for row in tables["scenarios"]}
     assert sorted((row["scenario_id"], row["nutrient"]) for row in totals) == sorted(
@@ -92,7 +92,7 @@ def test_nutrient_totals_lie_within_the_strictest_bounds(spark, tables):
         assert row["basket_cost"] == pytest.approx(costs[row["scenario_id"]], rel=COST_TOLERANCE)
 
 
-def test_blockers_are_the_demands_whose_removal_allows_a_basket(spark, tables):
+def test_blockers_are_the_demands_whose_removal_allows_a_basket(run, tables):
     def relaxations(scenario):
         yield ("variety", 0, "items"), {"min_items": None, "max_items": None}
         for kind, column, name in (("nutrient", "targets", "nutrient"), ("category", "category_rules", "rule")):
@@ -109,11 +109,11 @@ def test_blockers_are_the_demands_whose_removal_allows_a_basket(spark, tables):
         for (kind, position, demand), change in relaxations(scenario)
         if (cost := cheapest_cost(scenario | change, pools(tables)[scenario["store_id"]])) is not None
     ]
-    assert_same_rows(baskets.basket_blockers(spark, tables.path), expected, COST_TOLERANCE)
+    assert_same_rows(run(baskets.basket_blockers), expected, COST_TOLERANCE)
 
 
-def test_diet_costs_take_each_store_at_its_cheapest(spark, tables):
-    found = rows_of(baskets.diet_cost_comparison(spark, tables.path))
+def test_diet_costs_take_each_store_at_its_cheapest(run, tables):
+    found = rows_of(run(baskets.diet_cost_comparison))
     diets = grouped(scenario_outcomes(tables), "diet")
     assert sorted(row["diet"] for row in found) == sorted(diets)
     for row in found:
@@ -128,15 +128,15 @@ def test_diet_costs_take_each_store_at_its_cheapest(spark, tables):
             assert shown == [None] * 4
 
 
-def test_payloads_lead_to_the_cheapest_basket(spark, tables):
+def test_payloads_lead_to_the_cheapest_basket(run, tables):
     built = [row | {"seq": n, "store_id": 0} for n, row in enumerate(catalog_build(tables))]
     pool = tables.sql(baskets_sql.BASKET_CANDIDATE_POOL, products=built)
     expected = {"catalog_rows": len(built)} | outcome(STANDARD_DIET, pool)
-    assert_same_rows(baskets.payloads_to_basket(spark, tables.path), [expected], COST_TOLERANCE)
+    assert_same_rows(run(baskets.payloads_to_basket), [expected], COST_TOLERANCE)
 
 
-def test_substitutes_are_the_nearest_cheaper_products(spark, tables):
-    found = baskets.product_substitutes(spark, tables.path)
+def test_substitutes_are_the_nearest_cheaper_products(run, tables):
+    found = run(baskets.product_substitutes)
     assert_same_rows(found.select("product_seq", "store_id", "distance"), tables.sql(baskets_sql.SUBSTITUTE_DISTANCES))
     products = {product["seq"]: product for pool in pools(tables).values() for product in pool}
     for row in rows_of(found):

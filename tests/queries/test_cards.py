@@ -18,5 +18,5 @@ STATED_IN_SQL = {
 
 
 @pytest.mark.parametrize("query", STATED_IN_SQL)
-def test_equals_its_sql(spark, tables, query):
-    assert_same_rows(query(spark, tables.path), tables.sql(STATED_IN_SQL[query]))
+def test_equals_its_sql(run, tables, query):
+    assert_same_rows(run(query), tables.sql(STATED_IN_SQL[query]))

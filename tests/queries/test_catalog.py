@@ -37,31 +37,31 @@ BRUTE_FORCED = [
 
 
 @pytest.mark.parametrize("query", STATED_IN_SQL)
-def test_equals_its_sql(spark, tables, query):
-    assert_same_rows(query(spark, tables.path), tables.sql(STATED_IN_SQL[query]))
+def test_equals_its_sql(run, tables, query):
+    assert_same_rows(run(query), tables.sql(STATED_IN_SQL[query]))
 
 
 @pytest.mark.parametrize("name", BRUTE_FORCED)
-def test_equals_brute_force(spark, tables, name):
-    assert_same_rows(getattr(catalog, name)(spark, tables.path), getattr(brute_force, name)(tables))
+def test_equals_brute_force(run, tables, name):
+    assert_same_rows(run(getattr(catalog, name)), getattr(brute_force, name)(tables))
 
 
-def test_sitemap_health_names_the_fault_of_each_broken_sitemap(spark, tables):
-    health = catalog.sitemap_health(spark, tables.path)
+def test_sitemap_health_names_the_fault_of_each_broken_sitemap(run, tables):
+    health = run(catalog.sitemap_health)
     assert_same_rows(health.drop("fault"), brute_force.sitemap_health(tables))
     assert all(row["well_formed"] == (row["fault"] is None) for row in rows_of(health))
 
 
-def test_pending_sample_draws_distinct_pending_codes(spark, tables):
+def test_pending_sample_draws_distinct_pending_codes(run, tables):
     pending = brute_force.pending_codes(tables)
-    sample = rows_of(catalog.pending_sample(spark, tables.path))
+    sample = rows_of(run(catalog.pending_sample))
     assert len(sample) == len(pending.intersection(values(sample, "code"))) == min(100, len(pending))
     assert all(row["pending_total"] == len(pending) for row in sample)
 
 
-def test_lenient_matching_covers_the_leftover_labels_and_keeps_strict_matches(spark, tables):
+def test_lenient_matching_covers_the_leftover_labels_and_keeps_strict_matches(run, tables):
     leftovers = [row for row in brute_force.label_normalization(tables) if row["method"] in ("fuzzy", "unrecognised")]
-    matches = rows_of(catalog.label_weighted_match(spark, tables.path))
+    matches = rows_of(run(catalog.label_weighted_match))
     assert values(matches, "label", "cells", "strict_nutrient") == values(leftovers, "label", "cells", "nutrient")
     for match in matches:
         assert match["accepted"] == (match["score"] >= 85)

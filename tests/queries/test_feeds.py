@@ -10,13 +10,13 @@ BRUTE_FORCED = ["feed_titles", "feed_novelty", "feed_collect", "feed_stop", "tit
 
 
 @pytest.mark.parametrize("name", BRUTE_FORCED)
-def test_equals_brute_force(spark, tables, name):
-    assert_same_rows(getattr(feeds, name)(spark, tables.path), getattr(brute_force, name)(tables))
+def test_equals_brute_force(run, tables, name):
+    assert_same_rows(run(getattr(feeds, name)), getattr(brute_force, name)(tables))
 
 
-def test_channel_reach_is_within_five_percent(spark, tables):
+def test_channel_reach_is_within_five_percent(run, tables):
     exact = brute_force.channel_reach(tables)
-    months = rows_of(feeds.channel_reach_approx(spark, tables.path))
+    months = rows_of(run(feeds.channel_reach_approx))
     assert len(months) == len(exact)
     for month in months:
         snapshots, titles, so_far = exact[month["channel"], month["month_start"]]

@@ -42,16 +42,16 @@ BRUTE_FORCED = [
 
 
 @pytest.mark.parametrize("query", STATED_IN_SQL)
-def test_equals_its_sql(spark, tables, query):
-    assert_same_rows(query(spark, tables.path), tables.sql(STATED_IN_SQL[query]))
+def test_equals_its_sql(run, tables, query):
+    assert_same_rows(run(query), tables.sql(STATED_IN_SQL[query]))
 
 
 @pytest.mark.parametrize("name", BRUTE_FORCED)
-def test_equals_brute_force(spark, tables, name):
-    assert_same_rows(getattr(listings, name)(spark, tables.path), getattr(brute_force, name)(tables))
+def test_equals_brute_force(run, tables, name):
+    assert_same_rows(run(getattr(listings, name)), getattr(brute_force, name)(tables))
 
 
-def test_pages_to_deals_screens_the_grown_masters(spark, tables):
+def test_pages_to_deals_screens_the_grown_masters(run, tables):
     masters = brute_force.listing_ingest(tables)
     new = {row["id"] for row in masters if row["is_new"] and row["market"] == "flipping"}
     before = {row["id"] for row in tables.sql(listings_sql.ARBITRAGE_DEALS)}
@@ -60,11 +60,11 @@ def test_pages_to_deals_screens_the_grown_masters(spark, tables):
         pick(deal, figures, is_new=deal["id"] in new, was_deal=deal["id"] in before)
         for deal in tables.sql(listings_sql.ARBITRAGE_DEALS, listings=masters)
     ]
-    assert_same_rows(listings.pages_to_deals(spark, tables.path), expected)
+    assert_same_rows(run(listings.pages_to_deals), expected)
 
 
-def test_deal_alerts_show_every_figure(spark, tables):
-    alerts = listings.deal_alerts(spark, tables.path)
+def test_deal_alerts_show_every_figure(run, tables):
+    alerts = run(listings.deal_alerts)
     assert_same_rows(alerts.drop("message"), tables.sql(listings_sql.ALERT_FIGURES))
     for alert in rows_of(alerts):
         money = [f"€{alert[name]:,}" for name in ("price", "renovation", "resale_value", "profit")]
@@ -72,8 +72,8 @@ def test_deal_alerts_show_every_figure(spark, tables):
         assert all(text in alert["message"] for text in [alert["title"] or "", *money, *facts])
 
 
-def test_deal_case_studies_show_every_figure(spark, tables):
-    studies = listings.deal_case_studies(spark, tables.path)
+def test_deal_case_studies_show_every_figure(run, tables):
+    studies = run(listings.deal_case_studies)
     assert_same_rows(studies.drop("section"), tables.sql(listings_sql.CASE_STUDY_FIGURES))
     valued = grouped(tables.sql(listings_sql.LISTING_VALUATION), "id")
     for study in rows_of(studies):
@@ -84,10 +84,10 @@ def test_deal_case_studies_show_every_figure(spark, tables):
         assert all(text in study["section"] for text in [home["zone"], "https://", *money])
 
 
-def test_zone_quantiles_are_within_one_percent_of_their_rank(spark, tables):
+def test_zone_quantiles_are_within_one_percent_of_their_rank(run, tables):
     valid = [row for row in tables.sql(listings_sql.LISTING_VALIDATION) if row["verdict"] == "valid"]
     groups = grouped(valid, "market", "zone")
-    bands = rows_of(listings.zone_quantiles_approx(spark, tables.path))
+    bands = rows_of(run(listings.zone_quantiles_approx))
     assert len(bands) == len(groups)
     for band in bands:
         prices = sorted(row["price_sqm"] for row in groups[band["market"], band["zone"]])

@@ -21,13 +21,13 @@ def split_of(key, target):
     return "apply" if target is None else "test" if key.endswith(("0", "5")) else "train"
 
 
-def test_resale_prices_beat_the_zone_medians(spark, tables):
+def test_resale_prices_beat_the_zone_medians(run, tables):
     def split(home):
         return "apply" if home["market"] == "flipping" else "train" if home["first_seen"].month < 6 else "test"
 
     masters = tables.sql(listings_sql.FIRST_SIGHTINGS)
     homes = {(row["market"], row["id"]): row for row in masters if is_zone(row["zone"]) and (row["price_sqm"] or 0) > 0}
-    found = rows_of(models.resale_price_model(spark, tables.path))
+    found = rows_of(run(models.resale_price_model))
     assert sorted((row["market"], row["id"], row["split"], row["price_sqm"]) for row in found) == sorted(
         (*key, split(home), home["price_sqm"]) for key, home in homes.items()
     )
@@ -42,11 +42,11 @@ def test_resale_prices_beat_the_zone_medians(spark, tables):
         assert error <= 0.75 * baseline
 
 
-def test_most_held_out_products_get_their_own_category(spark, tables):
+def test_most_held_out_products_get_their_own_category(run, tables):
     def leaf(category):
         return None if category in NO_CATEGORY or category.startswith("Unknown_ID_") else category.split(" -> ")[-1]
 
-    found = rows_of(models.category_classifier(spark, tables.path))
+    found = rows_of(run(models.category_classifier))
     leaves = {key: leaf(line["category"]) for key, line in first_lines(tables).items()}
     assert len(found) == len(leaves)
     assert all((row["leaf"], row["split"]) == (leaves[row["id"]], split_of(row["id"], row["leaf"])) for row in found)
@@ -56,10 +56,10 @@ def test_most_held_out_products_get_their_own_category(spark, tables):
         assert fmean(row["predicted_leaf"] == row["leaf"] for row in splits["test"]) >= 0.8
 
 
-def test_fibre_estimates_beat_the_median(spark, tables):
+def test_fibre_estimates_beat_the_median(run, tables):
     lines = first_lines(tables).items()
     fibre = {key: line["fibre"] for key, line in lines if None not in (line["fat"], line["carbs"], line["protein"])}
-    found = rows_of(models.fibre_imputation(spark, tables.path))
+    found = rows_of(run(models.fibre_imputation))
     assert len(found) == len(fibre)
     assert all((row["fibre"], row["split"]) == (fibre[row["id"]], split_of(row["id"], row["fibre"])) for row in found)
     assert all(0 <= row["predicted_fibre"] <= 100 for row in found)
@@ -70,14 +70,14 @@ def test_fibre_estimates_beat_the_median(spark, tables):
         assert error <= 0.4 * fmean(abs(typical - row["fibre"]) for row in splits["test"])
 
 
-def test_twelve_profiles_explain_nine_tenths_of_the_spread(spark, tables):
+def test_twelve_profiles_explain_nine_tenths_of_the_spread(run, tables):
     def centre(points):
         return [fmean(axis) for axis in zip(*points)]
 
     axes = ("fat", "carbs", "sugars", "protein", "fibre")
     points = {key: [line[axis] for axis in axes] for key, line in first_lines(tables).items()}
     points = {key: point for key, point in points.items() if all(x is not None and 0 <= x <= 100 for x in point)}
-    found = rows_of(models.nutrition_clusters(spark, tables.path))
+    found = rows_of(run(models.nutrition_clusters))
     assert sorted(row["id"] for row in found) == sorted(points)
     for number, rows in grouped(found, "cluster_no").items():
         mean = centre([points[row["id"]] for row in rows])

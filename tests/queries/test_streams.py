@@ -20,16 +20,16 @@ BRUTE_FORCED = {
 
 
 @pytest.mark.parametrize("query", STATED_IN_SQL)
-def test_equals_its_sql(spark, tables, query):
-    assert_same_rows(query(spark, tables.path), tables.sql(STATED_IN_SQL[query]))
+def test_equals_its_sql(run, tables, query):
+    assert_same_rows(run(query), tables.sql(STATED_IN_SQL[query]))
 
 
 @pytest.mark.parametrize("query", BRUTE_FORCED)
-def test_equals_brute_force(spark, tables, query):
-    assert_same_rows(query(spark, tables.path), BRUTE_FORCED[query](tables))
+def test_equals_brute_force(run, tables, query):
+    assert_same_rows(run(query), BRUTE_FORCED[query](tables))
 
 
-def test_fetch_health_equals_its_sql(spark, tables):
-    hours = streams.stream_fetch_health(spark, tables.path)
+def test_fetch_health_equals_its_sql(run, tables):
+    hours = run(streams.stream_fetch_health)
     in_utc = hours.withColumn("hour_start", F.col("hour_start").cast("timestamp_ntz"))
     assert_same_rows(in_utc, tables.sql(catalog_sql.HOURLY_FETCH_HEALTH))

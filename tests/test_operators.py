@@ -94,9 +94,9 @@ def test_chains_of_any_depth_end_at_roots_orphans_and_cycles(spark, either_join)
 
 
 def test_components_close_long_paths_and_stars(spark):
-    nodes = Random(2).sample(range(2000), 2000)
-    path, star = nodes[:1500], nodes[1500:]
-    edges = [*zip(path, path[1:]), *((node, star[0]) for node in star), (5000, 5000)]
+    nodes = Random(2).sample(range(4000), 4000)
+    path, star = nodes[:3000], nodes[3000:]
+    edges = [*zip(path, path[1:]), *((node, star[0]) for node in star), (-1, -1)]
     found = connected_components(frame(spark, "a bigint, b bigint", edges))
     assert values(found) == sorted((node, min(part)) for part in (path, star) for node in part)
 
