@@ -33,7 +33,8 @@ _ONE_RUN = f"""
 with {_MASTERS},
 valid as (select *, 1 as run from masters where {_IS_VALID}),
 {_VALUATION},
-near_misses as (from valued where {_IS_SOLID} and profit is not null order by profit desc, id limit 3),
+near_misses as (
+    from valued where {_IS_SOLID} and profit is not null qualify row_number() over (order by profit desc, id) <= 3),
 selected as (
     select *, 'Arbitrage' as label from deals
     union all
@@ -105,7 +106,7 @@ ranked as (
     select id, title, profit, false from valued where profit is not null and not exists (from selected))
 select (row_number() over (order by profit desc, id))::int as rank, id,
        left(title, 35) || if(length(title) > 35, '…', '') as short_label, profit, is_deal
-from ranked order by rank limit 10"""
+from ranked qualify rank <= 10"""
 
 NEAR_MISS_FALLBACK = f"""{_ONE_RUN},
 thresholds(min_profit) as (values (40000::bigint), (1000000000)),
@@ -124,7 +125,7 @@ from deals where {_IS_ALERTED}"""
 CASE_STUDY_FIGURES = f"""{_ONE_RUN}
 select (row_number() over (order by profit desc, id))::int as rank, id, label, profit, roi_pct,
        'case_studies_' || translate(lower(label), ' /', '__') as report_name, '2025-07-01 08:30' as stamp
-from selected order by rank limit 3"""
+from selected qualify rank <= 3"""
 
 DEVIATION_HISTOGRAM = f"""{_ONE_RUN},
 hundredths as (select round(deviation_pct * 100)::hugeint as h from valued),
