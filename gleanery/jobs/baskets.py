@@ -43,9 +43,8 @@ def plan_baskets(products: DataFrame, root: str, scenarios: DataFrame | None = N
 
 def plan_for_catalog(catalog: DataFrame, root: str) -> BasketRun:
     """Solve the standard diet once, over a whole catalogue that knows no stores. An empty one is infeasible."""
-    if "seq" not in catalog.columns:
-        # Stored at once, the line numbers stay the same for every later reader.
-        catalog = materialize(catalog.withColumn("seq", F.monotonically_increasing_id()))
-    one_store = "0L as store_id"
-    scenario = standard_scenarios(catalog.sparkSession.range(1, numPartitions=1).selectExpr(one_store))
-    return plan_baskets(catalog.selectExpr("*", one_store), root, scenario)
+    line_no = F.col("seq") if "seq" in catalog.columns else F.monotonically_increasing_id()
+    # Once stored, the line numbers are the same for every reader, and the constant stays a join key for the optimizer.
+    products = materialize(catalog.withColumns({"seq": line_no, "store_id": F.expr("0L")}))
+    store = catalog.sparkSession.range(1, numPartitions=1).toDF("store_id")
+    return plan_baskets(products, root, standard_scenarios(store))

@@ -1,4 +1,4 @@
-"""What every model returns."""
+"""What every model returns, and the baseline that several are measured against."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
+from gleanery.operators.medians import exact_medians
+
 
 @dataclass(frozen=True)
 class Evaluated:
@@ -14,3 +16,9 @@ class Evaluated:
     predictions: DataFrame = field(repr=False)
     error: float | None
     baseline_error: float | None
+
+
+def training_median(rows: DataFrame, value: str) -> float | None:
+    """The exact median over the rows whose ``split`` is ``train``, or None if they have no value."""
+    medians = exact_medians(rows.where("split = 'train'"), ["split"], value).collect()
+    return medians[0].median if medians else None

@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.models.clues import explode_clues, split_by_id
-from gleanery.models.evaluation import Evaluated
+from gleanery.models.evaluation import Evaluated, training_median
 from gleanery.operators.catalog.categories import known_leaf
 from gleanery.operators.joins import lookup
-from gleanery.operators.medians import overall_median
 from gleanery.sources.scratch import materialize, materialize_with
 
 
@@ -21,7 +20,7 @@ def impute_fibre(products: DataFrame) -> Evaluated:
     """
     known = products.where("fat is not null and carbs is not null and protein is not null")
     known = materialize(known.withColumn("split", split_by_id("fibre")))
-    median = F.lit(overall_median(known.where("split = 'train'"), "fibre")).cast("double")
+    median = F.lit(training_median(known, "fibre")).cast("double")
 
     leaf = F.concat_ws(" ", F.lit("leaf:"), known_leaf(F.col("category")))
     clues = explode_clues(known, ["id", "split", "fibre"], hidden="fibre", extra=[leaf])

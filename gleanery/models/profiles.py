@@ -20,12 +20,11 @@ def nutrition_profiles(products: DataFrame, profiles: int = 12, seed: int = 42)
     """
     possible = products.where(" and ".join(f"{axis} between 0 and 100" for axis in AXES)).select("id", *AXES)
     point = F.array(*AXES)
-    points, differ = materialize_with(possible, F.min(point) != F.max(point))
+    points, count, differ = materialize_with(possible, F.count("*"), F.min(point) != F.max(point))
+    if not differ:
+        return points.selectExpr("id", "1 as cluster_no", f"{count}L as cluster_size", "0d as distance")
     points = points.withColumn("features", array_to_vector(point))
-    if differ:
-        clustered = KMeans(k=profiles, seed=seed, initSteps=3, tol=0.5).fit(points).transform(points)
-    else:
-        clustered = points.withColumn("prediction", F.lit(0))
+    clustered = KMeans(k=profiles, seed=seed, initSteps=3, tol=0.5).fit(points).transform(points)
     means = (F.avg(axis).alias(f"mean_{axis}") for axis in AXES)
     clusters = clustered.groupBy("prediction").agg(F.count("*").alias("cluster_size"), *means)
     distance = f"sqrt({' + '.join(f'power({axis} - mean_{axis}, 2)' for axis in AXES)}) as distance"

@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.text import lower_words
-from gleanery.models.evaluation import Evaluated
+from gleanery.models.evaluation import Evaluated, training_median
 from gleanery.operators.joins import lookup
 from gleanery.operators.listings.zones import province
-from gleanery.operators.medians import exact_medians, overall_median
+from gleanery.operators.medians import exact_medians
 from gleanery.sources.scratch import materialize, materialize_with
 
 # A price this far from what is expected, about a factor of five, is taken for a typing error and teaches nothing.
@@ -44,7 +44,7 @@ def predict_resale_prices(valid: DataFrame, test_from: date, words: int = 256) -
     split = f"case when market != 'premium' then 'apply' when first_seen < '{test_from}' then 'train' else 'test' end"
     homes = valid.withColumn("split", F.expr(split))
     train = homes.where("split = 'train'")
-    overall = overall_median(train, "price_sqm")
+    overall = training_median(homes, "price_sqm")
     shown = ["market", "id", "split", "price_sqm"]
     if overall is None:
         return Evaluated(homes.selectExpr(*shown, "double(null) as predicted_sqm"), None, None)

@@ -36,12 +36,6 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, group_limit:
             return _medians_within(values, ranges, keys)
 
 
-def overall_median(rows: DataFrame, value: str) -> float | None:
-    """The exact median of a whole column, or None if it has no value."""
-    medians = exact_medians(rows.withColumn("_everything", F.lit(0)), ["_everything"], value).collect()
-    return medians[0].median if medians else None
-
-
 def median_of_sorted(values: str) -> str:
     """SQL for the median of a sorted list; null for an empty one."""
     return f"(get({values}, int((size({values}) - 1) div 2)) + get({values}, int(size({values}) div 2))) / 2"

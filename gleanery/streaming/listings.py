@@ -14,6 +14,7 @@ from gleanery.operators.listings.pages import cards_of, parse_pages
 from gleanery.operators.listings.reports import alert_messages
 from gleanery.operators.listings.valuation import DealRules
 from gleanery.operators.listings.zones import province, response_zone
+from gleanery.session import together
 from gleanery.streaming.redeliveries import drop_redeliveries
 from gleanery.streaming.runs import append_table, for_each_batch, keep_table
 
@@ -47,8 +48,8 @@ def alert_on_deals(store: ListingStore, sightings: DataFrame, rules: DealRules =
     """
 
     def handle(batch: DataFrame) -> None:
-        merge_sightings(store, batch)
-        touched = measure(batch.groupBy("zone").agg(F.max("first_seen").alias("day")), F.max("day"))
+        zones = batch.groupBy("zone").agg(F.max("first_seen").alias("day"))
+        _, touched = together(store.spark, lambda: merge_sightings(store, batch), lambda: measure(zones, F.max("day")))
         (day,) = touched.totals
         valid = valuation.valid_listings(store.masters.read())
         if touched.is_small:
