@@ -46,15 +46,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a landed table of unparsed documents, so that every core gets some."""
+    return read_spread(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
+
+
+def read_spread(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a table whose rows take far more work than their stored size suggests.
 
-    Markup compresses so well that one row group, which no scan can split, may hold minutes of parsing. A table too
+    Text compresses so well that one row group, which no scan can split, may hold minutes of parsing. A table too
     small to give every core a file or a full split is therefore dealt out by row number first. A larger one is
     parsed where it is scanned, without a shuffle.
     """
-    table = read_table(spark, data_dir, name)
+    table = spark.read.schema(schema).parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    files, size = Folder(spark, f"{data_dir}/{name}.parquet").usage()
+    files, size = Folder(spark, path).usage()
     if files >= cores or size >= cores * bytes_setting(spark, "spark.sql.files.maxPartitionBytes"):
         return table
     return table.repartition(cores, table.metadataColumn("_metadata")["row_index"]).select(table.columns)
