@@ -1,6 +1,6 @@
 """A bidirectional gated recurrent network with attention pooling, in NumPy.
 
-It reads windows of words. A word's input is its own embedding beside the mean embedding of its character trigrams,
+It reads windows of words. A word's input is its own embedding beside the mean embedding of its character n-grams,
 so that a word never seen in training is still recognised by its spelling. Both tables are addressed by hashes.
 """
 
@@ -10,14 +10,14 @@ from typing import NamedTuple
 
 import numpy as np
 
-WORD_BUCKETS, GRAM_BUCKETS = 1 << 18, 1 << 16
+WORD_BUCKETS, GRAM_BUCKETS = 1 << 18, 1 << 18
 EMBEDDING, HIDDEN = 8, 12
 
 Weights = dict[str, np.ndarray]
 
 
 class Spellings(NamedTuple):
-    """Word ``i`` has the bucket ``words[i]`` and the trigram buckets ``grams[bounds[i]:bounds[i + 1]]``."""
+    """Word ``i`` has the bucket ``words[i]`` and the n-gram buckets ``grams[bounds[i]:bounds[i + 1]]``."""
 
     words: np.ndarray
     grams: np.ndarray

@@ -44,8 +44,9 @@ class SecretForm:
 
 
 # An assignment to a telling name, a cloud access key id, and a long hexadecimal number.
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 KNOWN_FORMS = (
-    SecretForm("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    SecretForm("assign", _ASSIGNMENT, group=2, least=12),
     SecretForm("access", "AKIA[A-Z0-9]{14,}"),
     SecretForm("hex", "[0-9a-f]{16,}"),
 )

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from gleanery.llm import recurrent
 from gleanery.llm.frames import bounded_sample, with_kernel_columns
 from gleanery.llm.recurrent import GRAM_BUCKETS, WORD_BUCKETS, Spellings, Weights
-from gleanery.llm.words import Words, bounds_of, split_words, string_hashes, window_hashes
+from gleanery.llm.words import Words, bounds_of, mixed, split_words, string_hashes
 
 WINDOW, STRIDE = 32, 24
+GRAM_LENGTHS = (3, 6)
 
 _WINDOWS_AT_ONCE = 1024
 _SLICE_SIZE = 2 << 20
@@ -51,26 +52,35 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     occur there is nothing to tell apart, and the network calls no text toxic.
     """
     sample = _sample(docs, labels, training).toArrow().sort_by([("draw", "ascending"), ("text", "ascending")])
+    return fit_network(sample["text"].combine_chunks(), sample["toxic"].to_numpy() == 1, training)
+
+
+def fit_network(texts: pa.Array, toxic: np.ndarray, training: Training) -> Weights:
+    """Train on texts that all have words."""
     random = np.random.default_rng(training.seed)
-    weights, toxic = recurrent.initial_weights(random), sample["toxic"].to_numpy() == 1
+    weights = recurrent.initial_weights(random)
     if toxic.all() or not toxic.any():
         return weights | {"heads": 0 * weights["heads"], "offset": weights["offset"] - 5}
 
-    words = split_words(sample["text"].combine_chunks())
+    words = split_words(texts)
     spellings = spelled(words.vocabulary)
     _start_from_counts(weights, words, spellings, toxic)
     starts, owners = window_starts(words)
-    hints = recurrent.embedded(weights, spellings).sum(axis=1)
-    severity = np.append(hints, -np.inf)[_windows(words, starts, owners)].max(axis=0)
+    hints = np.append(recurrent.embedded(weights, spellings).sum(axis=1), -np.inf)
+    severity = hints[_windows(words, starts, owners)].max(axis=0)
 
     learner = _Learner(weights, spellings, training)
+    third, harmless = training.batch // 3, words.codes[~toxic[words.owners]]
     for sweep in range(training.sweeps):
         if sweep:
             severity = _logits(weights, words, spellings, starts, owners)
-        worst = starts[np.lexsort((-severity, owners))[np.searchsorted(owners, np.arange(len(toxic)))]]
+        offending = _worst_windows(severity, owners)[toxic]
+        clean = np.flatnonzero(~toxic[owners])
+        deceptive = clean[np.argsort(-severity[clean])[: max(len(clean) // 50, third)]]
         for _ in range(training.steps):
-            chosen = np.concatenate([random.choice(np.flatnonzero(side), training.batch // 2) for side in (toxic, ~toxic)])
-            learner.update(_varied(words, worst, chosen, toxic, random), toxic[chosen].astype(np.float32))
+            chosen = np.concatenate([random.choice(pool, third) for pool in (offending, deceptive, clean)])
+            windows = _reworded(_windows(words, starts[chosen], owners[chosen]), harmless, hints, random)
+            learner.update(windows, toxic[owners[chosen]].astype(np.float32))
     return weights
 
 
@@ -92,8 +102,7 @@ def score_texts(texts: pa.Array, weights: Weights) -> tuple[np.ndarray, np.ndarr
     if len(words.codes):
         starts, owners = window_starts(words)
         logits = _logits(weights, words, spelled(words.vocabulary), starts, owners)
-        worded = np.flatnonzero(words.counts)
-        worst = np.lexsort((-logits, owners))[np.searchsorted(owners, worded)]
+        worded, worst = np.flatnonzero(words.counts), _worst_windows(logits, owners)
         scores[worded] = recurrent.logistic(logits[worst].astype(float))
         places[worded] = starts[worst] - words.bounds[worded]
     return scores, places
@@ -109,14 +118,20 @@ def window_starts(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def spelled(vocabulary: pa.Array) -> Spellings:
-    """The network's view of words: in lower case, without the punctuation around them, and as trigrams."""
+    """The network's view of words: in lower case, without the punctuation around them, and character by character.
+
+    A character is seen with the few before it, or with the start of the word if that is nearer.
+    """
     lowered = pc.utf8_lower(vocabulary)
     trimmed = pc.utf8_trim(lowered, punctuation)
     plain = pc.if_else(pc.equal(trimmed, ""), lowered, trimmed)
-    signs = np.frombuffer(" ".join(["", *plain.to_pylist(), ""]).encode("utf-32-le"), "<u4")
-    grams = window_hashes(signs, 3)[signs[1:-1] != ord(" ")] % GRAM_BUCKETS
-    buckets = string_hashes(plain) % WORD_BUCKETS
-    return Spellings(buckets.astype(np.intp), grams.astype(np.intp), bounds_of(pc.utf8_length(plain).to_numpy()))
+    signs = np.frombuffer(" ".join(["", *np.asarray(plain)]).encode("utf-32-le"), "<u4").astype(np.uint64)
+    inside, contexts = signs != ord(" "), [signs]
+    while len(contexts) < max(GRAM_LENGTHS):
+        contexts.append(mixed(np.roll(contexts[-1], 1) * inside, signs))
+    grams = np.stack([contexts[length - 1][inside] for length in GRAM_LENGTHS], axis=1).ravel() % GRAM_BUCKETS
+    bounds = bounds_of(pc.utf8_length(plain).to_numpy()) * len(GRAM_LENGTHS)
+    return Spellings((string_hashes(plain) % WORD_BUCKETS).astype(np.intp), grams.astype(np.intp), bounds)
 
 
 def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
@@ -139,6 +154,11 @@ def _windows(words: Words, starts: np.ndarray, owners: np.ndarray) -> np.ndarray
     return np.where(places < words.bounds[owners + 1], words.codes.take(places, mode="clip"), -1)
 
 
+def _worst_windows(severity: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """The number of the most severe window of each text that has any."""
+    return np.lexsort((-severity, owners))[np.flatnonzero(np.diff(owners, prepend=-1))]
+
+
 def _logits(weights: Weights, words: Words, spellings: Spellings, starts: np.ndarray, owners: np.ndarray) -> np.ndarray:
     gates = recurrent.projected(weights, recurrent.embedded(weights, spellings))
     batches = (slice(first, first + _WINDOWS_AT_ONCE) for first in range(0, len(starts), _WINDOWS_AT_ONCE))
@@ -148,7 +168,7 @@ def _logits(weights: Weights, words: Words, spellings: Spellings, starts: np.nda
 
 
 def _start_from_counts(weights: Weights, words: Words, spellings: Spellings, toxic: np.ndarray) -> None:
-    """Let one coordinate of each embedding start at how clearly its word or trigram prefers toxic documents.
+    """Let one coordinate of each embedding start at how clearly its word or n-gram prefers toxic documents.
 
     Without this, the first search for the worst windows would be blind.
     """
@@ -156,22 +176,17 @@ def _start_from_counts(weights: Weights, words: Words, spellings: Spellings, tox
     entries, in_toxic = pairs & 0xFFFFFFFF, toxic[pairs >> 32]
     seen = [np.bincount(entries[side], minlength=len(words.vocabulary)) for side in (in_toxic, ~in_toxic)]
     odds = seen[0].sum() / seen[1].sum()
-    for table, buckets, repeats in (("words", spellings.words, 1), ("grams", spellings.grams, np.diff(spellings.bounds))):
+    for table, repeats in (("words", 1), ("grams", np.diff(spellings.bounds))):
+        buckets = getattr(spellings, table)
         bad, good = (np.bincount(buckets, np.repeat(counts, repeats), len(weights[table])) for counts in seen)
         least_bad, most_good = bad - 2 * np.sqrt(bad), good + np.sqrt(good) + 1
         weights[table][:, 0] = np.log(np.maximum(least_bad / most_good / odds, 1))
 
 
-def _varied(
-    words: Words, worst: np.ndarray, chosen: np.ndarray, toxic: np.ndarray, random: np.random.Generator
-) -> np.ndarray:
-    """A window of each chosen document, changed so that the words around an offence are not learnt by heart.
-
-    Any window of a clean document is clean, so half of those are random ones.
-    """
-    anywhere = words.bounds[chosen] + random.integers(np.maximum(words.counts[chosen] - WINDOW, 0) + 1)
-    wanders = ~toxic[chosen] & (random.random(len(chosen)) < 0.5)
-    return _windows(words, np.where(wanders, anywhere, worst[chosen]), chosen)
+def _reworded(windows: np.ndarray, harmless: np.ndarray, hints: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Swap half of the words but the most suspect for harmless ones, so that bystanders are not learnt by heart."""
+    swapped = (random.random(windows.shape) < 0.5) & (windows >= 0) & (hints[windows] < hints[windows].max(axis=0))
+    return np.where(swapped, random.choice(harmless, windows.shape), windows)
 
 
 class _Learner:
@@ -192,12 +207,13 @@ class _Learner:
 
         renumbered = np.where(windows < 0, -1, np.searchsorted(used, windows))
         slopes = recurrent.gradients(self._weights, recurrent.embedded(self._weights, spellings), renumbered, labels)
-        of_words, of_grams = np.hsplit(slopes.pop("inputs") * self._training.embedding_rate, 2)
+        fading = min(2 - 2 * self._updates / (self._training.sweeps * self._training.steps), 1)
+        of_words, of_grams = np.hsplit(slopes.pop("inputs") * self._training.embedding_rate * fading, 2)
         np.subtract.at(self._weights["words"], spellings.words, of_words)
         np.subtract.at(self._weights["grams"], grams, np.repeat(of_grams / sizes[:, None].astype(np.float32), sizes, 0))
 
         self._updates += 1
-        rate = self._training.rate * (1 - 0.99**self._updates) ** 0.5 / (1 - 0.9**self._updates)
+        rate = self._training.rate * fading * (1 - 0.99**self._updates) ** 0.5 / (1 - 0.9**self._updates)
         for name, slope in slopes.items():
             mean, square = self._moments.get(name, (0, 0))
             self._moments[name] = mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2

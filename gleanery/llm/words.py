@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -67,9 +68,11 @@ def string_hashes(strings: pa.Array) -> np.ndarray:
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of each run of ``width`` neighbouring numbers."""
     count = max(len(hashes) - width + 1, 0)
-    mixed = np.zeros(count, np.uint64)
-    for shift in range(width):
-        mixed += hashes[shift : shift + count]
-        mixed *= _SPREAD
-        mixed ^= mixed >> np.uint64(32)
-    return mixed
+    return reduce(mixed, (hashes[shift : shift + count] for shift in range(width)), np.zeros(count, np.uint64))
+
+
+def mixed(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """The hashes of sequences that are each one number longer."""
+    spread = (hashes * _SPREAD + following) * _SPREAD
+    spread ^= spread >> np.uint64(32)
+    return spread
