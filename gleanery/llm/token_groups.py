@@ -151,6 +151,7 @@ def _open_group(visitors: pa.Array | None, group: pa.Array, token_union: pa.Arra
         width = min(_PRODUCT_COLUMNS, len(union) - first)
         overlaps += (queries.block(first, width) @ members.block(first, width).T).astype(np.int64)
     linked = 100 * overlaps >= percent * (queries.sizes[:, None] + members.sizes - overlaps)
+    linked[queries.ids[:, None] == members.ids] = True
 
     query_anchors, member_anchors = _anchors(linked, queries.ids, members.ids)
     if visitors is None:
