@@ -1,7 +1,7 @@
 """A bidirectional gated recurrent network with attention pooling, in NumPy.
 
 It reads windows of words. A word's input is its own embedding beside the mean embedding of its character n-grams,
-so that a word never seen in training is still recognised by its spelling. Both tables are addressed by hashes.
+so that a word never seen in training is still recognised by its spelling.
 """
 
 from __future__ import annotations
@@ -10,14 +10,14 @@ from typing import NamedTuple
 
 import numpy as np
 
-WORD_BUCKETS, GRAM_BUCKETS = 1 << 18, 1 << 18
+WORD_ROWS, GRAM_BUCKETS = 1 << 17, 1 << 18
 EMBEDDING, HIDDEN = 8, 12
 
 Weights = dict[str, np.ndarray]
 
 
 class Spellings(NamedTuple):
-    """Word ``i`` has the bucket ``words[i]`` and the n-gram buckets ``grams[bounds[i]:bounds[i + 1]]``."""
+    """Word ``i`` has the row ``words[i]`` and the n-gram buckets ``grams[bounds[i]:bounds[i + 1]]``."""
 
     words: np.ndarray
     grams: np.ndarray
@@ -31,7 +31,7 @@ def initial_weights(random: np.random.Generator) -> Weights:
         return random.normal(0, shape[-2] ** -0.5, shape).astype(np.float32)
 
     return {
-        "words": np.zeros((WORD_BUCKETS, EMBEDDING), np.float32),
+        "words": np.zeros((WORD_ROWS, EMBEDDING), np.float32),
         "grams": np.zeros((GRAM_BUCKETS, EMBEDDING), np.float32),
         # By direction, and then by gate: reset, update, candidate.
         "input": drawn(2, 3, 2 * EMBEDDING, HIDDEN),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gleanery.llm import recurrent
 from gleanery.llm.frames import bounded_sample, with_kernel_columns
-from gleanery.llm.recurrent import GRAM_BUCKETS, WORD_BUCKETS, Spellings, Weights
+from gleanery.llm.recurrent import GRAM_BUCKETS, WORD_ROWS, Spellings, Weights
 from gleanery.llm.words import Words, bounds_of, mixed, split_words, string_hashes
 
 WINDOW, STRIDE = 32, 24
@@ -58,12 +58,12 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
 def fit_network(texts: pa.Array, toxic: np.ndarray, training: Training) -> Weights:
     """Train on texts that all have words."""
     random = np.random.default_rng(training.seed)
-    weights = recurrent.initial_weights(random)
+    words = split_words(texts)
+    weights = recurrent.initial_weights(random) | {"lexicon": _lexicon(words)}
     if toxic.all() or not toxic.any():
         return weights | {"heads": 0 * weights["heads"], "offset": weights["offset"] - 5}
 
-    words = split_words(texts)
-    spellings = spelled(words.vocabulary)
+    spellings = spelled(words.vocabulary, weights["lexicon"])
     _start_from_counts(weights, words, spellings, toxic)
     starts, owners = window_starts(words)
     hints = np.append(recurrent.embedded(weights, spellings).sum(axis=1), -np.inf)
@@ -101,7 +101,7 @@ def score_texts(texts: pa.Array, weights: Weights) -> tuple[np.ndarray, np.ndarr
     scores, places = np.zeros(len(texts)), np.ma.masked_all(len(texts), np.int64)
     if len(words.codes):
         starts, owners = window_starts(words)
-        logits = _logits(weights, words, spelled(words.vocabulary), starts, owners)
+        logits = _logits(weights, words, spelled(words.vocabulary, weights["lexicon"]), starts, owners)
         worded, worst = np.flatnonzero(words.counts), _worst_windows(logits, owners)
         scores[worded] = recurrent.logistic(logits[worst].astype(float))
         places[worded] = starts[worst] - words.bounds[worded]
@@ -117,21 +117,35 @@ def window_starts(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return words.bounds[owners] + np.minimum(numbers * STRIDE, last[owners]), owners
 
 
-def spelled(vocabulary: pa.Array) -> Spellings:
-    """The network's view of words: in lower case, without the punctuation around them, and character by character.
+def spelled(vocabulary: pa.Array, lexicon: np.ndarray) -> Spellings:
+    """The network's view of words: by their row in the ``lexicon``, 0 if they have none, and character by character.
 
     A character is seen with the few before it, or with the start of the word if that is nearer.
     """
-    lowered = pc.utf8_lower(vocabulary)
-    trimmed = pc.utf8_trim(lowered, punctuation)
-    plain = pc.if_else(pc.equal(trimmed, ""), lowered, trimmed)
+    plain = _plain(vocabulary)
     signs = np.frombuffer(" ".join(["", *np.asarray(plain)]).encode("utf-32-le"), "<u4").astype(np.uint64)
     inside, contexts = signs != ord(" "), [signs]
     while len(contexts) < max(GRAM_LENGTHS):
         contexts.append(mixed(np.roll(contexts[-1], 1) * inside, signs))
     grams = np.stack([contexts[length - 1][inside] for length in GRAM_LENGTHS], axis=1).ravel() % GRAM_BUCKETS
     bounds = bounds_of(pc.utf8_length(plain).to_numpy()) * len(GRAM_LENGTHS)
-    return Spellings((string_hashes(plain) % WORD_BUCKETS).astype(np.intp), grams.astype(np.intp), bounds)
+    hashes = string_hashes(plain)
+    rows = np.searchsorted(lexicon, hashes)
+    return Spellings(rows * (lexicon.take(rows, mode="clip") == hashes), grams.astype(np.intp), bounds)
+
+
+def _plain(vocabulary: pa.Array) -> pa.Array:
+    """The words in lower case and without the punctuation around them."""
+    lowered = pc.utf8_lower(vocabulary)
+    trimmed = pc.utf8_trim(lowered, punctuation)
+    return pc.if_else(pc.equal(trimmed, ""), lowered, trimmed)
+
+
+def _lexicon(words: Words) -> np.ndarray:
+    """0, and the ascending hashes of the words that recur most. In buckets, harmless words would meet insults."""
+    hashes, counts = np.unique(string_hashes(_plain(words.vocabulary))[words.codes], return_counts=True)
+    commonest = np.argsort(-counts, kind="stable")[: WORD_ROWS - 1]
+    return np.union1d(np.zeros(1, np.uint64), hashes[commonest[counts[commonest] > 1]])
 
 
 def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
