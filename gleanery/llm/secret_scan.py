@@ -64,7 +64,7 @@ class RandomnessModel:
     min_evidence: float = 10.0
 
     def evidence(self, token: Column) -> Column:
-        """The log-likelihood ratio of an ASCII token: positive for random strings, negative for ordinary ones."""
+        """The log-likelihood ratio of a token: positive for random strings, negative for ordinary ones."""
         table = F.from_json(F.lit(json.dumps(list(self.log_ratios))), "array<double>")
         return F.aggregate(_transitions(token), F.lit(0.0), lambda total, pair: total + table[pair])
 
@@ -166,13 +166,12 @@ def _running_sums(values: Column) -> Column:
 
 
 def _transitions(token: Column) -> Column:
-    """Each pair of neighbouring ASCII characters as one number."""
+    """Each pair of neighbouring characters as one number. All beyond ASCII count as its last, which is no evidence."""
 
-    def pairs(signs: Column) -> Column:
-        following = F.slice(signs, 2, F.size(signs))
-        return F.transform(following, lambda sign, place: 128 * F.ascii(signs[place]) + F.ascii(sign))
+    def pairs(codes: Column) -> Column:
+        return F.transform(F.slice(codes, 2, F.size(codes)), lambda code, place: 128 * codes[place] + code)
 
-    return let(F.split(token, ""), pairs)
+    return let(F.transform(F.split(token, ""), lambda sign: F.least(F.ascii(sign), F.lit(127))), pairs)
 
 
 def _chain(counts: Counter) -> dict[tuple[str, str], float]:
