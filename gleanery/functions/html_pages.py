@@ -7,6 +7,7 @@ elements; all trimming, typing and filtering is left to Spark expressions.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from html import unescape
@@ -127,32 +128,24 @@ class _Pages:
         page_end = 0
         for place, role in zip(np.flatnonzero(nests).tolist(), role_at[nests].tolist()):
             if place >= page_end:
-                open_names, open_places, page_end = [None], [None], ends[place]
+                # The open elements, and per name how deep those of that name lie, so that no tag searches the stack.
+                opened, depths, page_end = [], defaultdict(list), ends[place]
             closing, name = roles[role]
-            if closing and name == open_names[-1]:
-                open_names.pop()
-                ends[open_places.pop()] = place
-            elif closing or name in _CONTAINERS and open_names[-1] not in _CONTAINERS[name]:
-                level = _level_kept(open_names, name, closing)
-                for unclosed in open_places[level:]:
-                    ends[unclosed] = place
-                del open_names[level:], open_places[level:]
+            kept, of_name = len(opened), depths[name]
+            if closing and of_name:
+                kept = of_name[-1]
+            elif not closing and name in _CONTAINERS:
+                kept = max((depths[outer][-1] + 1 for outer in _CONTAINERS[name] if depths[outer]), default=kept)
+            while len(opened) > kept:
+                start, namesakes = opened.pop()
+                namesakes.pop()
+                ends[start] = place
             if not closing:
-                open_names.append(name)
-                open_places.append(place)
+                of_name.append(kept)
+                opened.append((place, of_name))
         return np.array(ends, dtype=int)
 
 
-def _level_kept(open_names: list[str], name: str, closing: bool) -> int:
-    """How many of the open elements stay open after an end tag, or before a table tag."""
-    for level in range(len(open_names) - 1, -1, -1):
-        if closing and open_names[level] == name:
-            return level
-        if not closing and open_names[level] in _CONTAINERS[name]:
-            return level + 1
-    return len(open_names)
-
-
 def _lists_between(items: pa.Array, places: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.ListArray:
     """For each range, the items whose ascending ``places`` lie in it."""
     first = np.searchsorted(places, starts)

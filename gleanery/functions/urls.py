@@ -29,28 +29,34 @@ def canonical_url(url: Column | str, section: str) -> Column:
 
 def resolve_url(page: Column, href: Column) -> Column:
     """The absolute address that a browser follows for ``href`` on ``page``."""
+    scheme, origin = F.regexp_extract(page, _SCHEME, 0), F.regexp_extract(page, _ORIGIN, 0)
+
+    def without_own_scheme(link: Column) -> Column:
+        repeats_it = ~link.startswith("/") & F.lower(link).startswith(F.lower(scheme))
+        rest = F.regexp_replace(F.substr(link, F.length(scheme) + 1), _SCHEME, "./$0")
+        return F.when(repeats_it & (scheme != ""), rest).otherwise(link)
 
     def absolute(link: Column) -> Column:
-        origin = F.regexp_extract(page, _ORIGIN, 0)
         return (
-            F.when(link.startswith("//"), F.concat(F.regexp_extract(page, _SCHEME, 0), link))
+            F.when(link.startswith("//"), F.concat(scheme, F.regexp_replace(link, "^/+", "//")))
             .when(link.startswith("/"), F.concat(origin, link))
-            .when(link.rlike(_SCHEME), link)
+            .when(link.rlike(_SCHEME), F.regexp_replace(link, "(?i)^(https?:)/*", "$1//"))
             .when(link.startswith("?"), F.concat(F.regexp_extract(page, "^[^?#]*", 0), link))
             .when(link.rlike("^(#|$)"), F.concat(F.substring_index(page, "#", 1), link))
             .otherwise(F.concat(origin, F.regexp_extract(page, f"{_ORIGIN}+([^?#]*)/", 1), F.lit("/"), link))
         )
 
     tidy = F.translate(F.regexp_replace(href, r"^[\x00-\x20]+|[\x00-\x20]+\z", ""), "\\\t\n\r", "/")
-    return let(let(F.when(href.rlike(r"^[!-\[\]-~]*+\z"), href).otherwise(tidy), absolute), _normalised)
+    link = F.when(href.rlike(r"^[!-\[\]-~]*+\z"), href).otherwise(tidy)
+    return let(let(let(link, without_own_scheme), absolute), _normalised)
 
 
 def _normalised(url: Column) -> Column:
-    """Lower-case scheme and host, no default port, and no ``.`` or ``..`` in the path."""
+    """Lower-case scheme and host, no default port, and no ``.`` or ``..`` in the path, also if written ``%2e``."""
     parts = f"(?s)({_ORIGIN})([^?#]*)(.*)"
     origin = F.regexp_replace(F.lower(F.regexp_extract(url, parts, 1)), "^(https://.*):443$|^(http://.*):80$", "$1$2")
     path = _without_dot_segments(F.regexp_extract(url, parts, 2))
-    plain = url.rlike("^https?://[a-z0-9.-]+/") & ~url.contains("/.")
+    plain = url.rlike("^https?://[a-z0-9.-]+/") & ~url.contains("/.") & ~url.contains("/%2")
     return F.when(plain | ~url.rlike(_ORIGIN), url).otherwise(F.concat(origin, path, F.regexp_extract(url, parts, 3)))
 
 
@@ -62,5 +68,7 @@ def _without_dot_segments(path: Column) -> Column:
             .otherwise(F.concat(kept, F.lit("/"), segment))
         )
 
+    for dots in (".", ".."):
+        path = F.regexp_replace(path, rf"/(?:\.|%2[eE]){{{len(dots)}}}(?![^/])", f"/{dots}")
     closed = F.regexp_replace(path, r"(/\.\.?)\z", "$1/")
     return F.aggregate(F.split(F.substr(closed, F.lit(2)), "/"), F.lit(""), step)

@@ -94,6 +94,22 @@ def test_links_resolve_as_in_the_standard_library(spark):
     assert resolved == [urljoin(pages[1] if page == pages[0] else page, link) for page, link in pairs]
 
 
+def test_sloppy_links_resolve_as_in_a_browser(spark):
+    expected = {
+        "https:/store/prodotto/1/x": "https://shop.example/store/prodotto/1/x",
+        "HTTPS:prodotto/2/x": "https://shop.example/store/prodotto/2/x",
+        "///shop.example/store/prodotto/3/x": "https://shop.example/store/prodotto/3/x",
+        "/a/%2e%2e/store/prodotto/4/x": "https://shop.example/store/prodotto/4/x",
+        "a/.%2E/%2e/b%2e/%2e%2e%2e": "https://shop.example/store/b%2e/%2e%2e%2e",
+        "https:////b.example/x": "https://b.example/x",
+        "http:b.example/x": "http://b.example/x",
+        "https:a:b": "https://shop.example/store/a:b",
+    }
+    pairs = [("https://shop.example/store/menu", link) for link in expected]
+    resolved = evaluate(spark, lambda pair: urls.resolve_url(pair[0], pair[1]), pairs, "array<string>")
+    assert resolved == list(expected.values())
+
+
 def test_days_and_hours_are_utc_in_any_session(spark):
     moment = datetime(2025, 3, 31, 23, 45, tzinfo=UTC)
     with overridden(spark, {"spark.sql.session.timeZone": "Asia/Kolkata"}):
