@@ -1,7 +1,10 @@
 """Predicting what a renovated home fetches per square metre, also in zones without a premium comparable.
 
 The logarithm of the price is taken to be the level of the zone plus what the home's own traits add: its size, its
-rooms and the common words of its title, such as "penthouse" or "ground floor".
+rooms and all the words of its title, such as "penthouse" or "ground floor". What a word says is learnt by
+grouping and applied by joining, so there is no vocabulary to collect or to cut off.
+
+Every training row counts in its zone's median. Two kinds teach nothing else, as explained at the constants below.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from datetime import date
 from math import log
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,24 +21,30 @@ from pyspark.sql import functions as F
 from gleanery.functions.text import lower_words
 from gleanery.models.evaluation import Evaluated, training_median
 from gleanery.operators.joins import lookup
+from gleanery.operators.listings.valuation import LISTING_KEY
 from gleanery.operators.listings.zones import province
 from gleanery.operators.medians import exact_medians
 from gleanery.sources.scratch import materialize, materialize_with
 
 # A price this far from what is expected, about a factor of five, is taken for a typing error and teaches nothing.
+# Nor can traits move a prediction further, however many words a title has.
 _MAX_LOG_GAP = 1.6
 # A zone's median says something about a home's traits only if it is made of several homes.
 _TEACHES_TRAITS = f"split = 'train' and n >= 3 and abs(premium) < {_MAX_LOG_GAP}"
 # For how many listings the level of the wider area counts in the level of a province or a zone.
 _PRIOR_WEIGHT = 0.3
+# So many imagined homes without any premium keep a rare word from counting for much.
+_WORD_PRIOR = 20
+# Words that go together share the credit at first; each further sweep learns from what is still unexplained.
+_SWEEPS = 2
 _SIZE_TRAITS = {
-    "log_area": "if(area > 0, ln(least(area, 1000) / 90), 0)",
+    "log_area": "if(area > 0, ln(area / 90), 0)",
     "no_area": "if(area > 0, 0, 1)",
-    "log_rooms": "if(rooms > 0, ln(least(rooms, 30) / 3), 0)",
+    "log_rooms": "if(rooms > 0, ln(rooms / 3), 0)",
 }
 
 
-def predict_resale_prices(valid: DataFrame, test_from: date, words: int = 256) -> Evaluated:
+def predict_resale_prices(valid: DataFrame, test_from: date) -> Evaluated:
     """Learn from the premium listings first seen before ``test_from``, and give every listing its ``predicted_sqm``.
 
     The error is the median relative one on the later premium listings. The baseline is the zone's median or, for
@@ -50,7 +59,7 @@ def predict_resale_prices(valid: DataFrame, test_from: date, words: int = 256) -
         return Evaluated(homes.selectExpr(*shown, "double(null) as predicted_sqm"), None, None)
 
     homes = lookup(homes, exact_medians(train, ["zone"], "price_sqm"), ["zone"], "id", "left")
-    homes = _with_traits(homes.withColumn("premium", F.expr("ln(price_sqm / median)")), words)
+    homes = _with_traits(homes.withColumn("premium", F.expr("ln(price_sqm / median)")))
     homes = materialize(homes.select(*shown, "zone", province("zone").alias("province"), "median", "n", "traits"))
     homes = _with_level(homes.withColumn("level", F.lit(log(overall))), "province", expected="level")
     homes = _with_level(homes, "zone", expected="if(n >= 3, ln(median), level)")
@@ -62,21 +71,29 @@ def predict_resale_prices(valid: DataFrame, test_from: date, words: int = 256) -
     return Evaluated(predicted.drop("baseline"), errors.get("predicted_sqm"), errors.get("baseline"))
 
 
-def _with_traits(homes: DataFrame, words: int) -> DataFrame:
-    """Add ``traits``: the home's expected ``premium`` over its zone, by ridge regression."""
-    # Every title gets the empty word, so that there is a vocabulary even if no listing has a title.
-    described = homes.withColumn("words", F.array_append(lower_words("title"), "")).drop("title")
+def _with_traits(homes: DataFrame) -> DataFrame:
+    """Add ``traits``: the home's expected ``premium`` over its zone, by a regression on its size and its wording."""
+    described = homes.withColumns({"words": lower_words("title"), "traits": F.lit(0.0)}).drop("title")
     described = described.withColumns({name: F.expr(trait) for name, trait in _SIZE_TRAITS.items()})
     described, examples = materialize_with(described, F.expr(f"count_if({_TEACHES_TRAITS} and premium != 0)"))
-    if examples < 2:
-        return described.withColumn("traits", F.lit(0.0))
     stages = [
-        CountVectorizer(inputCol="words", outputCol="counts", vocabSize=words, minDF=min(examples, 10), binary=True),
-        VectorAssembler(inputCols=["counts", *_SIZE_TRAITS], outputCol="features"),
-        LinearRegression(labelCol="premium", regParam=0.01, solver="normal"),
+        VectorAssembler(inputCols=["wording", *_SIZE_TRAITS], outputCol="features"),
+        LinearRegression(labelCol="gap", regParam=0.001, solver="normal"),
     ]
-    predicted = Pipeline(stages=stages).fit(described.where(_TEACHES_TRAITS)).transform(described)
-    return predicted.withColumn("traits", F.expr(f"least(greatest(prediction, -{_MAX_LOG_GAP}), {_MAX_LOG_GAP})"))
+    for _ in range(_SWEEPS if examples > 1 else 0):
+        worded = _with_wording(described.withColumn("gap", F.expr(f"if({_TEACHES_TRAITS}, premium - traits, null)")))
+        fitted = Pipeline(stages=stages).fit(worded.where("gap is not null")).transform(worded)
+        described = fitted.withColumn("traits", F.expr("traits + prediction")).select(described.columns)
+    return described.withColumn("traits", F.expr(f"least(greatest(traits, -{_MAX_LOG_GAP}), {_MAX_LOG_GAP})"))
+
+
+def _with_wording(homes: DataFrame) -> DataFrame:
+    """Add ``wording``: the sum, over a home's ``words``, of the mean ``gap`` of the homes that use the word."""
+    mentions = homes.select(*LISTING_KEY, "gap", F.explode("words").alias("word"))
+    effects = mentions.where("gap is not null").groupBy("word")
+    effects = effects.agg(F.expr(f"sum(gap) / (count(*) + {_WORD_PRIOR}) as effect"))
+    titles = lookup(mentions, effects, ["word"], "id").groupBy(*LISTING_KEY).agg(F.sum("effect").alias("wording"))
+    return materialize(homes.join(titles.hint("merge"), list(LISTING_KEY), "left").fillna(0.0, ["wording"]))
 
 
 def _with_level(homes: DataFrame, area: str, expected: str) -> DataFrame:

@@ -49,6 +49,15 @@ def test_resale_prices_combine_the_zone_with_the_title(spark):
     ]
 
 
+def test_resale_prices_use_a_rare_word_among_very_many(spark):
+    dice = Random(8)
+    common = ["".join(dice.choices("abcdefgh", k=8)) for _ in range(600)]
+    plain = [home(f"p{n}", 2000, title=" ".join(dice.sample(common, 9)), first_seen=MAY) for n in range(1500)]
+    rare = [home(f"p-rare{n}", 4000, title="castello", first_seen=MAY) for n in range(9)]
+    model = predict_resale_prices(frame(spark, "listings", [*plain, *rare, home("f1", 1, title="Castello")]), JUNE)
+    assert values(model.predictions.where("split = 'apply'"), "predicted_sqm") > [3000]
+
+
 def test_a_single_training_row_predicts_itself_and_none_predicts_null(spark):
     unknown = {"id": "2", "fat": 1.0, "carbs": 1.0, "protein": 1.0}
     known = {"id": "1", "fat": 90.0, "carbs": 90.0, "protein": 90.0, "fibre": 900.0, "category": "a -> b"}
