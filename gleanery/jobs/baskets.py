@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.operators.baskets.diets import candidate_pool, standard_scenarios
+from gleanery.operators.baskets.diets import BasketLimits, candidate_pool, standard_scenarios
 from gleanery.operators.baskets.planning import cheapest_baskets
 from gleanery.operators.baskets.reports import nutrient_totals, shopping_lines
 from gleanery.session import together
@@ -28,23 +29,40 @@ def plan_baskets(products: DataFrame, root: str, scenarios: DataFrame | None = N
     """Solve the ``scenarios``, or the standard diet in every store, and write three reports under ``root``.
 
     ``outcomes`` has every scenario, also the infeasible ones; ``lines`` and ``totals`` describe the baskets found.
+    While hard scenarios are still ``searching``, the reports already hold the answers to all others.
     """
-    pool = candidate_pool(products)
-    baskets = materialize(cheapest_baskets(standard_scenarios(products) if scenarios is None else scenarios, pool))
+    return _plan(standard_scenarios(products) if scenarios is None else scenarios, candidate_pool(products), root)
+
+
+def plan_for_catalog(
+    catalog: DataFrame, root: str, diets: DataFrame | None = None, limits: BasketLimits = BasketLimits()
+) -> BasketRun:
+    """Solve ``diets``, or the standard one, over a whole catalogue that knows no stores. An empty one is infeasible.
+
+    ``diets`` are rows of scenarios whose store and item counts play no role: ``limits`` hold for all.
+    """
+    line_no = F.col("seq") if "seq" in catalog.columns else F.monotonically_increasing_id()
+    if diets is None:
+        diets = standard_scenarios(catalog.sparkSession.range(1, numPartitions=1).toDF("store_id"))
+    counts = {"min_items": F.lit(limits.min_items), "max_items": F.lit(limits.max_items)}
+    # Once stored, the line numbers are the same for every reader, and the constant stays a join key for the optimizer.
+    products = materialize(catalog.withColumns({"seq": line_no, "store_id": F.expr("0L")}))
+    scenarios = materialize(diets.withColumns({"store_id": F.expr("0L"), **counts}))
+    return _plan(scenarios, candidate_pool(products, limits), root)
+
+
+def _plan(scenarios: DataFrame, pool: DataFrame, root: str) -> BasketRun:
+    publish = partial(_publish, root)
+    return publish(cheapest_baskets(scenarios, pool, interim=publish))
+
+
+def _publish(root: str, baskets: DataFrame) -> BasketRun:
+    baskets = materialize(baskets)
     return BasketRun(
         *together(
-            products.sparkSession,
+            baskets.sparkSession,
             lambda: write_table(baskets.select(OUTCOME_COLUMNS), f"{root}/outcomes"),
             lambda: write_table(shopping_lines(baskets), f"{root}/lines"),
             lambda: write_table(nutrient_totals(baskets), f"{root}/totals"),
         )
     )
-
-
-def plan_for_catalog(catalog: DataFrame, root: str) -> BasketRun:
-    """Solve the standard diet once, over a whole catalogue that knows no stores. An empty one is infeasible."""
-    line_no = F.col("seq") if "seq" in catalog.columns else F.monotonically_increasing_id()
-    # Once stored, the line numbers are the same for every reader, and the constant stays a join key for the optimizer.
-    products = materialize(catalog.withColumns({"seq": line_no, "store_id": F.expr("0L")}))
-    store = catalog.sparkSession.range(1, numPartitions=1).toDF("store_id")
-    return plan_baskets(products, root, standard_scenarios(store))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +18,7 @@ from gleanery.sources.tables import SCHEMAS, require_columns
 
 DIET_NUTRIENTS = ("energy", "protein", "fat", "carbs", "fibre", "sugars", "salt")
 
-# The most that a day's basket takes of one product, in kilograms, and of one whose category marks it as a condiment.
-MAX_KG = 0.5
-CONDIMENT_MAX_KG = 0.05
+# What marks a category as one of condiments.
 CONDIMENT_WORDS = ("Olio", "Condimenti")
 
 # The standard diet, in the form of a row of ``scenarios``. Totals are per day, energy in kcal and the rest in grams.
@@ -49,14 +48,25 @@ STANDARD_DIET = {
 }
 
 
-def candidate_pool(products: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class BasketLimits:
+    """How many products a day's basket has, and the most kilograms that it takes of one, and of one condiment."""
+
+    min_items: int = STANDARD_DIET["min_items"]
+    max_items: int = STANDARD_DIET["max_items"]
+    max_kg: float = 0.5
+    condiment_max_kg: float = 0.05
+
+
+def candidate_pool(products: DataFrame, limits: BasketLimits = BasketLimits()) -> DataFrame:
     """The complete catalogue lines, with nutrients per kilogram, their ``leaf`` category and their ``max_kg``."""
     needed = ["seq", "store_id", "name", "price_kg", "category", *DIET_NUTRIENTS]
     require_columns(products.columns, needed, "the catalogue")
     present = " and ".join(f"{name} is not null" for name in ["name", *DIET_NUTRIENTS])
     complete = products.where(f"{present} and price_kg > 0").where(~is_missing(F.col("category")))
     leaf = leaf_of("category")
-    max_kg = F.when(contains_any(leaf, CONDIMENT_WORDS), CONDIMENT_MAX_KG).otherwise(MAX_KG)
+    is_condiment = contains_any(leaf, CONDIMENT_WORDS)
+    max_kg = F.when(is_condiment, limits.condiment_max_kg).otherwise(limits.max_kg).cast("double")
     per_kg = (F.expr(f"{name} * 10 as {name}") for name in DIET_NUTRIENTS)
     return complete.select("seq", "store_id", "name", leaf.alias("leaf"), "price_kg", max_kg.alias("max_kg"), *per_kg)
 

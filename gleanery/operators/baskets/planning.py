@@ -4,10 +4,14 @@ Equal requests to a store are one problem, which is solved on a shortlist of the
 store that is all of them. A larger store is never brought into one task: its products are priced in shards against
 the proof of the shortlist's answer, and those that might improve on it join the shortlist, until none is left
 (column generation).
+
+A task also spends only a fixed number of branches on a problem. What is then still open comes back as rows, which
+the next pass deals out over the cluster. So a hard problem holds up no task, and the easy ones are answered first.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -17,19 +21,30 @@ from gleanery.functions.binding import with_computed
 from gleanery.operators.baskets.diets import DIET_NUTRIENTS, relaxed_scenarios
 from gleanery.operators.baskets.tasks import find_challengers, solve_shortlist
 from gleanery.operators.joins import Measured, lookup, measure
-from gleanery.operators.keyed import deal_out, top_per_key
+from gleanery.operators.keyed import deal_out, first_per_key, flag_members, top_per_key
 from gleanery.sources.scratch import materialize, materialize_with
 
 _PRODUCT = f"struct(seq, name, leaf, price_kg, max_kg, array({', '.join(DIET_NUTRIENTS)}) as nutrients)"
 _PRODUCT_LIST = f"sort_array(collect_list({_PRODUCT}))"
+_COST = "aggregate(lines, 0d, (total, line) -> total + line.kg * line.product.price_kg)"
+_PROBLEM = ("problem", "store_id", "request", "candidates", "products")
 _PER_LOOK_ALIKE = 8
 
 
-def cheapest_baskets(scenarios: DataFrame, pool: DataFrame, shortlist: int = 1000, shard: int = 10_000) -> DataFrame:
+def cheapest_baskets(
+    scenarios: DataFrame,
+    pool: DataFrame,
+    shortlist: int = 1000,
+    shard: int = 10_000,
+    budget: int = 1000,
+    interim: Callable[[DataFrame], object] | None = None,
+) -> DataFrame:
     """Per scenario: ``candidates``, ``status``, ``cost``, the nutrient bounds ``lo`` and ``hi``, and the ``lines``.
 
     Both tables are read more than once. ``shortlist`` and ``shard`` set how many products a task sees at first and
-    when pricing; they change the running time, not the cost found.
+    when pricing, and ``budget`` how many branches it searches; they change the running time, not the cost found.
+    Whenever a search runs over its budget, ``interim`` is given the results so far, in which the unfinished scenarios
+    have the status ``searching``.
     """
     asked = scenarios.select("scenario_id", "store_id", "diet", _request().alias("request"))
     asked = asked.withColumn("problem", F.expr("sha2(to_json(struct(store_id, request)), 256)"))
@@ -37,13 +52,22 @@ def cheapest_baskets(scenarios: DataFrame, pool: DataFrame, shortlist: int = 100
     problems = lookup(problems, _shortlists(pool, shortlist), ["store_id"], "problem").withColumn(
         "request", F.col("request").withField("max_items", F.least("request.max_items", "candidates"))
     )
-    return lookup(asked, _answers(problems, pool, shortlist, shard), ["problem"], "scenario_id", "left").selectExpr(
+    for answers, is_final in _answers(problems, pool, shortlist, shard, budget):
+        if is_final:
+            return _outcomes(asked, answers)
+        if interim:
+            interim(_outcomes(asked, answers))
+
+
+def _outcomes(asked: DataFrame, answers: DataFrame) -> DataFrame:
+    answers = answers.withColumn("lines", F.expr("if(searching, null, lines)"))
+    return lookup(asked, answers, ["problem"], "scenario_id", "left").selectExpr(
         "scenario_id",
         "store_id",
         "diet",
         "nvl(candidates, 0) as candidates",
-        "if(lines is null, 'infeasible', 'optimal') as status",
-        "aggregate(lines, 0d, (total, line) -> total + line.kg * line.product.price_kg) as cost",
+        "case when searching then 'searching' when lines is null then 'infeasible' else 'optimal' end as status",
+        f"{_COST} as cost",
         "request.lo",
         "request.hi",
         "lines",
@@ -84,34 +108,60 @@ def _shortlists(pool: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _answers(problems: DataFrame, pool: DataFrame, shortlist: int, shard: int) -> DataFrame:
-    """Solve, and solve again with a longer shortlist wherever other products challenge the answer."""
-    final, shards = [], None
+def _answers(
+    problems: DataFrame, pool: DataFrame, shortlist: int, shard: int, budget: int
+) -> Iterator[tuple[DataFrame, bool]]:
+    """The answers after each pass that left a search unfinished, and at last the final ones.
+
+    A problem whose proof other products challenge starts again on a longer shortlist; any other goes on with the
+    pieces that its searches left.
+    """
+    found, shards, work = [], None, _from_the_start(problems)
     while True:
-        solved, unproven_count = materialize_with(_solved(problems), F.count("proof"), as_table=bool(final))
-        final.append(solved.where("proof is null"))
-        if not unproven_count:
-            break
-        unproven = solved.where("proof is not null").withColumn("shards", F.ceil(F.col("candidates") / shard))
-        shards = shards or measure(_shards(pool, unproven))
-        challengers, challenged = materialize_with(_challengers(unproven, shards, shortlist), F.count("*"))
-        final.append(unproven.join(challengers, "problem", "left_anti"))
-        if not challenged:
-            break
-        problems = unproven.join(challengers, "problem").withColumn("products", F.concat("products", "challengers"))
-        problems = deal_out(problems, "problem")
-    return reduce(DataFrame.unionByName, (part.select("problem", "candidates", "lines") for part in final))
-
-
-def _solved(problems: DataFrame) -> DataFrame:
-    return with_computed(problems, answer=solve_shortlist("request", "products", "candidates")).selectExpr(
-        "problem",
-        "store_id",
-        "request",
-        "candidates",
+        totals = F.count("proof"), F.expr("count_if(size(pieces) > 0)")
+        solved, proofs, unfinished = materialize_with(_solved(work, budget), *totals, as_table=bool(found))
+        found.append(solved.select("problem", "candidates", "lines", "merit"))
+        work, challenged = _resumed(solved), 0
+        if proofs:
+            unproven = solved.where("proof is not null").withColumn("shards", F.ceil(F.col("candidates") / shard))
+            shards = shards or measure(_shards(pool, unproven))
+            challengers, challenged = materialize_with(_challengers(unproven, shards, shortlist), F.count("*"))
+        if challenged:
+            grown = unproven.select(*_PROBLEM).dropDuplicates(["problem"]).join(challengers, "problem")
+            grown = _from_the_start(grown.withColumn("products", F.concat("products", "challengers")))
+            work = grown.unionByName(work.join(challengers, "problem", "left_anti")) if unfinished else grown
+
+        best = first_per_key(reduce(DataFrame.union, found), ["problem"], "merit") if found[1:] else found[0]
+        if not unfinished and not challenged:
+            yield best.withColumn("searching", F.lit(False)), True
+            return
+        if unfinished:
+            yield flag_members(best, work.select("problem").distinct(), ["problem"], "searching"), False
+        work = deal_out(work, "problem", "piece")
+
+
+def _from_the_start(problems: DataFrame) -> DataFrame:
+    return problems.selectExpr(*_PROBLEM, "binary(null) as piece", "double('inf') as to_beat")
+
+
+def _resumed(solved: DataFrame) -> DataFrame:
+    """The pieces that are left, each with the lowest cost that any piece of its problem has reached."""
+    pieces = solved.select(*_PROBLEM, F.explode("pieces").alias("piece"))
+    return pieces.join(solved.groupBy("problem").agg(F.min("merit.cost").alias("to_beat")), "problem")
+
+
+def _solved(work: DataFrame, budget: int) -> DataFrame:
+    """``merit`` orders a problem's answers: by the longest shortlist, and then by cost."""
+    answer = solve_shortlist("request", "products", "candidates", "piece", "to_beat", budget)
+    lines = F.expr("transform(answer.picks, pick -> struct(pick.kg as kg, products[pick.place] as product))")
+    solved = with_computed(work, answer=answer).withColumn("lines", lines)
+    return solved.selectExpr(
+        *_PROBLEM[:-1],
         "answer.proof",
-        "if(answer.proof is null, null, products) as products",
-        "transform(answer.picks, pick -> struct(pick.kg as kg, products[pick.place] as product)) as lines",
+        "answer.pieces",
+        "lines",
+        f"struct(-size(products) as shortness, nvl({_COST}, to_beat) as cost, lines is null as is_empty) as merit",
+        "if(answer.proof is null and size(answer.pieces) = 0, null, products) as products",
     )
 
 
@@ -125,7 +175,7 @@ def _shards(pool: DataFrame, unproven: DataFrame) -> DataFrame:
 
 def _challengers(unproven: DataFrame, shards: Measured, limit: int) -> DataFrame:
     """The products to add to each shortlist: a few of every kind. The rest are priced again in the next step."""
-    proofs = measure(unproven.selectExpr("* except (products, lines)", "products.seq as shortlisted"))
+    proofs = measure(unproven.selectExpr("* except (products, lines, pieces)", "products.seq as shortlisted"))
     if proofs.is_small:
         visits = lookup(shards.rows, proofs, ["store_id"], "shard")
     else:
@@ -135,6 +185,8 @@ def _challengers(unproven: DataFrame, shards: Measured, limit: int) -> DataFrame
     promising = priced.selectExpr(
         "problem", "inline(transform(found, f -> struct(f.promise, f.resembles, others[f.place] as product)))"
     )
+    # Several pieces of one problem may ask for the same product.
+    promising = promising.groupBy("problem", "product").agg(*(F.max(c).alias(c) for c in ("promise", "resembles")))
     order = [F.desc("promise"), F.col("product.seq")]
     varied = top_per_key(promising, ["problem", "resembles"], order, _PER_LOOK_ALIKE).drop("rank")
     best = top_per_key(varied, ["problem"], order, limit)

@@ -8,6 +8,7 @@ come from a group of look-alike products; asking about single products would try
 from __future__ import annotations
 
 import heapq
+import pickle
 from collections.abc import Mapping
 from itertools import count
 from typing import NamedTuple
@@ -22,6 +23,8 @@ _NOISE = 1e-8
 # A product is potent if its smallest portion already gives this share of a bound.
 _POTENT = 0.02
 _DISTANCES_AT_ONCE = 65_536
+# Into how many pieces an unfinished search divides its open branches.
+_PIECES = 4
 
 
 class Offers(NamedTuple):
@@ -61,30 +64,56 @@ class _Limit(NamedTuple):
     is_open: bool
 
 
-def cheapest_basket(offers: Offers, lo: np.ndarray, hi: np.ndarray) -> tuple[np.ndarray | None, dict]:
-    """The kilograms of each offer in a cheapest basket, or None if there is none, and the proof for ``challenge``."""
+def cheapest_basket(
+    offers: Offers, lo: np.ndarray, hi: np.ndarray, piece: bytes | None, to_beat: float, budget: int
+) -> tuple[np.ndarray | None, dict, list[bytes]]:
+    """Search the whole problem, or a ``piece`` that an earlier search left, for at most ``budget`` branches.
+
+    Gives the kilograms of each offer in the cheapest basket found below the cost ``to_beat``, if any; the proof for
+    ``challenge`` of the branches that were closed; and the pieces that are still to be searched.
+    """
     _, firsts, kind, copies = np.unique(
         np.column_stack(offers), axis=0, return_index=True, return_inverse=True, return_counts=True
     )
-    best, proof = _search(Offers(*(values[firsts] for values in offers.tamed())), copies, lo, hi)
+    branches = _unpacked(piece) if piece else [(0.0, 0, (), np.ones(2 * len(copies)))] if (lo <= hi).all() else []
+    distinct = Offers(*(values[firsts] for values in offers.tamed()))
+    best, proof = _search(distinct, copies, (lo, hi), branches, to_beat * (1 - COST_TOLERANCE), budget)
+    pieces = [_packed(sorted(branches)[first::_PIECES]) for first in range(min(_PIECES, len(branches)))]
     if best is None:
-        return None, proof
+        return None, proof, pieces
     (kg, items), basket = best, np.zeros(len(kind))
     for bought in np.flatnonzero(items):
         basket[np.flatnonzero(kind == bought)[: int(items[bought])]] = kg[bought] / items[bought]
-    return np.where(basket > 0, np.clip(basket, MIN_KG, offers.max_kg), 0), proof
+    return np.where(basket > 0, np.clip(basket, MIN_KG, offers.max_kg), 0), proof, pieces
+
+
+def _packed(branches: list[tuple]) -> bytes:
+    return pickle.dumps([(level, [*map(tuple, limits)], np.int8(sides)) for level, _, limits, sides in branches])
 
 
-def _search(offers: Offers, copies: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> tuple[tuple | None, dict]:
-    """Best-first search over distinct offers, each of which can be bought as often as it has ``copies``."""
+def _unpacked(piece: bytes) -> list[tuple]:
+    return [
+        (level, place + 1, tuple(map(_Limit._make, limits)), sides)
+        for place, (level, limits, sides) in enumerate(pickle.loads(piece))
+    ]
+
+
+def _search(
+    offers: Offers, copies: np.ndarray, demands: tuple, branches: list[tuple], cutoff: float, budget: int
+) -> tuple[tuple | None, dict]:
+    """Best-first search over distinct offers, each of which can be bought as often as it has ``copies``.
+
+    The heap ``branches`` is worked on in place, and afterwards holds what the ``budget`` did not reach.
+    """
+    lo, hi = demands
     matrix, cost = offers.portions()
     # Costs must not tie exactly, or the simplex method could circle among equally good products.
     cost = cost * (1 + 1e-9 * np.sin(np.arange(len(cost))))
     profiles, bulk = offers.profiles(), np.linalg.norm(offers.content, axis=1)
-    best, cutoff, closed, age = None, np.inf, [], count()
-    branches = [(0.0, 0, (), np.ones(len(cost)))] if (lo <= hi).all() else []
+    best, closed, age = None, [], count()
 
-    while branches:
+    while branches and budget:
+        budget -= 1
         _, _, limits, sides = heapq.heappop(branches)
         rows = np.vstack([matrix, *(np.tile(limit.members, 2) for limit in limits)])
         bounds = np.append(lo, [limit.lo for limit in limits]), np.append(hi, [limit.hi for limit in limits])

@@ -8,7 +8,6 @@ import numpy as np
 
 _FEASIBLE = 1e-9
 _SMALLEST_PIVOT = 1e-9
-_MAX_PIVOTS = 100_000
 
 
 class Relaxation(NamedTuple):
@@ -32,12 +31,14 @@ def relax(
     hi: np.ndarray,
     sides: np.ndarray,
     cutoff: float,
+    patience: int = 1000,
 ) -> Relaxation:
     """Minimise ``cost @ x`` with ``0 <= x <= most`` and ``lo <= matrix @ x <= hi``; give up at ``cutoff``.
 
     ``sides`` is the starting point: 1 for a variable at its lower end, -1 at its upper end, 0 in the basis. The
     row totals follow the variables, and those that ``sides`` does not cover start in the basis. If rounding has
-    made that basis singular, the search starts from buying nothing.
+    made that basis singular, the search starts from buying nothing. It does so too, with other noise on the costs and
+    twice the ``patience``, if it seems to circle.
     """
     rows, columns = matrix.shape
     full = np.hstack([matrix, -np.eye(rows)])
@@ -52,7 +53,7 @@ def relax(
     reduced = cost - cost[basis] @ inverse @ full
     smallest_pivots = _SMALLEST_PIVOT * np.abs(full).max(axis=0)
 
-    for _ in range(_MAX_PIVOTS):
+    for _ in range(patience):
         x = np.where(sides < 0, upper, lower)
         x[basis] = 0
         x[basis] = basic = -inverse @ (full @ x)
@@ -83,4 +84,5 @@ def relax(
         pivot_row = inverse[row] / column[row]
         inverse -= column[:, None] * pivot_row
         inverse[row] = pivot_row
-    raise ArithmeticError("the simplex method did not converge")
+    shaken = cost[:columns] * np.random.default_rng(patience).uniform(1 - 1e-8, 1 + 1e-8, columns)
+    return relax(matrix, shaken, most, lo, hi, np.ones(columns), cutoff, 2 * patience)

@@ -20,24 +20,25 @@ _ANSWER = pa.struct(
     {
         "picks": pa.list_(pa.struct({"place": pa.int32(), "kg": pa.float64()})),
         "proof": pa.struct(dict.fromkeys(_PROOF_PARTS, pa.list_(pa.float64()))),
+        "pieces": pa.list_(pa.binary()),
     }
 )
 _CHALLENGERS = pa.list_(pa.struct({"place": pa.int32(), "promise": pa.float64(), "resembles": pa.int32()}))
 
 
-def solve_shortlist(request: str, products: str, candidates: str) -> Column:
-    """The ``picks`` of a cheapest basket, null if there is none; and a ``proof`` if there are further candidates."""
+def solve_shortlist(request: str, products: str, candidates: str, piece: str, to_beat: str, budget: int) -> Column:
+    """The ``picks`` of the cheapest basket found, a ``proof`` if there are more candidates, and the ``pieces`` left."""
 
-    def solve(request: dict, listed: pa.ListScalar, candidates: int) -> tuple:
+    def solve(listed: pa.ListScalar, request: dict, candidates: int, piece: bytes | None, to_beat: float) -> tuple:
         caps = _rule_portions(request, listed.values).max(axis=0)
-        kg, proof = cheapest_basket(*_model(request, listed.values, caps))
+        kg, proof, pieces = cheapest_basket(*_model(request, listed.values, caps), piece, to_beat, budget)
         picks = None if kg is None else [(place, kg[place]) for place in np.flatnonzero(kg)]
-        return picks, proof | {"rule_caps": caps} if len(listed) < candidates else None
+        return picks, proof | {"rule_caps": caps} if len(listed) < candidates else None, pieces
 
-    def solve_baskets(requests: pa.Array, lists: pa.Array, counts: pa.Array) -> pa.Array:
-        return pa.array(map(solve, requests.to_pylist(), lists, counts.to_pylist()), _ANSWER)
+    def solve_baskets(lists: pa.Array, *others: pa.Array) -> pa.Array:
+        return pa.array(map(solve, lists, *(column.to_pylist() for column in others)), _ANSWER)
 
-    return F.arrow_udf(solve_baskets, from_arrow_type(_ANSWER))(request, products, candidates)
+    return F.arrow_udf(solve_baskets, from_arrow_type(_ANSWER))(products, request, candidates, piece, to_beat)
 
 
 def find_challengers(request: str, products: str, proof: str, shortlisted: str, limit: int) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.jobs.baskets import plan_baskets, plan_for_catalog
-from gleanery.jobs.catalog import CatalogStore, build_catalog
+from gleanery.jobs.catalog import CatalogRun, CatalogStore, build_catalog
 from gleanery.operators.baskets import diets, reports
 from gleanery.operators.baskets.planning import blocking_demands, cheapest_baskets
 from gleanery.operators.baskets.substitutes import cheaper_substitutes
@@ -17,6 +17,16 @@ def _requested_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return cheapest_baskets(read_table(spark, data_dir, "scenarios"), basket_candidate_pool(spark, data_dir))
 
 
+def _built_catalog(spark: SparkSession, data_dir: str, root: str) -> CatalogRun:
+    return build_catalog(
+        CatalogStore(spark, root),
+        read_documents(spark, data_dir, "sitemaps"),
+        read_documents(spark, data_dir, "fetch_log"),
+        read_table(spark, data_dir, "products"),
+        read_table(spark, data_dir, "category_nodes"),
+    )
+
+
 def basket_candidate_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue lines that are complete enough to plan with."""
     return diets.candidate_pool(read_table(spark, data_dir, "products"))
@@ -63,17 +73,19 @@ def diet_cost_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def payloads_to_basket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the catalogue from raw payloads, then plan one standard basket over all its new rows."""
     root = scratch_folder(spark, "groceries")
-    built = build_catalog(
-        CatalogStore(spark, root),
-        read_documents(spark, data_dir, "sitemaps"),
-        read_documents(spark, data_dir, "fetch_log"),
-        read_table(spark, data_dir, "products"),
-        read_table(spark, data_dir, "category_nodes"),
-    )
+    built = _built_catalog(spark, data_dir, root)
     run = plan_for_catalog(built.rows, f"{root}/baskets")
     return run.outcomes.selectExpr(f"{built.appended}L as catalog_rows", "candidates", "status", "cost")
 
 
+def catalog_diet_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the catalogue from raw payloads, then plan a basket over all its new rows for each user's diet."""
+    root = scratch_folder(spark, "groceries")
+    built = _built_catalog(spark, data_dir, root)
+    run = plan_for_catalog(built.rows, f"{root}/baskets", read_table(spark, data_dir, "scenarios"))
+    return run.outcomes.drop("store_id")
+
+
 def protein_value_ranking(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
     """Each store's cheapest sources of protein."""
     return diets.cheapest_protein(basket_candidate_pool(spark, data_dir), limit)

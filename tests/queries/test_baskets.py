@@ -135,6 +135,16 @@ def test_payloads_lead_to_the_cheapest_basket(run, tables):
     assert_same_rows(run(baskets.payloads_to_basket), [expected], COST_TOLERANCE)
 
 
+def test_each_diet_gets_the_cheapest_basket_of_the_built_catalogue(run, tables):
+    pool = tables.sql(baskets_sql.BASKET_CANDIDATE_POOL, products=catalog_build(tables))
+    asked = [row | {"demands": repr((row["targets"], row["category_rules"]))} for row in tables["scenarios"]]
+    expected = []
+    for alike in grouped(asked, "demands").values():
+        solved = outcome(alike[0] | {"min_items": 5, "max_items": 12}, pool)
+        expected += [pick(scenario, "scenario_id diet") | solved for scenario in alike]
+    assert_same_rows(run(baskets.catalog_diet_plans), expected, COST_TOLERANCE)
+
+
 def test_substitutes_are_the_nearest_cheaper_products(run, tables):
     found = run(baskets.product_substitutes)
     assert_same_rows(found.select("product_seq", "store_id", "distance"), tables.sql(baskets_sql.SUBSTITUTE_DISTANCES))

@@ -2,14 +2,16 @@
 
 from random import Random
 
+import numpy as np
 import pytest
 
 from gleanery.operators.baskets.diets import STANDARD_DIET, candidate_pool
 from gleanery.operators.baskets.planning import cheapest_baskets
+from gleanery.operators.baskets.simplex import relax
 from tests.brute_force import grouped
 from tests.brute_force.baskets import NUTRIENTS, cheapest_cost, is_allowed
 from tests.odd_tables import FOODS, food
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, values
 
 ITEM_LIMITS = [(None, None), (1, 3), (2, 4), (3, 6), (5, 5), (9, 12)]
 
@@ -27,8 +29,15 @@ def misread(dice, lines):
     return [line | {name: line[name] * dice.choice(factors) for name in NUTRIENTS} for line in lines]
 
 
-@pytest.mark.parametrize("spoil", [copied, tied, misread])
-def test_baskets_are_allowed_and_the_cheapest(spark, spoil):
+def absurd(dice, lines):
+    return lines[:9] + [line | {dice.choice(NUTRIENTS): dice.choice([1e5, 1e9])} for line in lines[9:]]
+
+
+@pytest.mark.parametrize(
+    ("spoil", "effort"),
+    [(copied, {}), (tied, {}), (misread, {}), (misread, {"budget": 4}), (absurd, {"shortlist": 6, "budget": 12})],
+)
+def test_baskets_are_allowed_and_the_cheapest(spark, spoil, effort):
     dice, products, scenarios = Random(6), [], []
     for store in range(60):
         lines = spoil(dice, [food(dice, leaf) for leaf in dice.choices(list(FOODS), k=12)])
@@ -39,7 +48,7 @@ def test_baskets_are_allowed_and_the_cheapest(spark, spoil):
 
     pool = candidate_pool(frame(spark, "products", products))
     pools = grouped(rows_of(pool), "store_id")
-    baskets = rows_of(cheapest_baskets(frame(spark, "scenarios", scenarios), pool))
+    baskets = rows_of(cheapest_baskets(frame(spark, "scenarios", scenarios), pool, **effort))
     assert 10 < sum(basket["status"] == "optimal" for basket in baskets) < len(baskets) == len(scenarios)
     for basket in baskets:
         scenario, offered = scenarios[basket["scenario_id"]], pools[basket["store_id"]]
@@ -48,3 +57,24 @@ def test_baskets_are_allowed_and_the_cheapest(spark, spoil):
         if cost is not None:
             kg = {line["product"]["seq"]: line["kg"] for line in basket["lines"]}
             assert is_allowed(scenario, offered, [kg.get(product["seq"], 0) for product in offered])
+
+
+def test_easy_scenarios_are_answered_while_a_hard_one_is_searched_in_pieces(spark):
+    dice = Random(2)
+    products = [food(dice, leaf) | {"seq": seq, "store_id": 1} for seq, leaf in enumerate(list(FOODS) * 2)]
+    totals = {"energy": 1950, "protein": 150, "fat": 55, "carbs": 215}
+    exact = {"max_items": 4, "targets": [(name, total, total) for name, total in totals.items()]}
+    easy = {"max_items": 12, "targets": [("protein", 50, None)]}
+    scenarios = frame(spark, "scenarios", [{"scenario_id": n, "store_id": 1} | s for n, s in enumerate([exact, easy])])
+
+    pool, reports = candidate_pool(frame(spark, "products", products)), []
+    final = cheapest_baskets(scenarios, pool, budget=20, interim=reports.append)
+    assert values(reports[0], "scenario_id", "status") == [(0, "searching"), (1, "optimal")]
+    costs = [(row["scenario_id"], pytest.approx(cheapest_cost(row, rows_of(pool)), 1e-4)) for row in rows_of(scenarios)]
+    assert values(final, "scenario_id", "cost") == costs
+
+
+def test_the_simplex_method_starts_again_when_it_runs_out_of_patience():
+    dice = np.random.default_rng(1)
+    problem = (dice.random((6, 40)), dice.random(40), np.ones(40), np.full(6, 3.0), np.full(6, 3.0), np.ones(40))
+    assert relax(*problem, np.inf, patience=1).bound == pytest.approx(relax(*problem, np.inf).bound) != np.inf
