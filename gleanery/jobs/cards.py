@@ -3,23 +3,27 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.functions.text import fill_template
+from gleanery.functions.text import PLACEHOLDER, fill_template
 from gleanery.operators.cards import notes
-from gleanery.operators.cards.documents import split_paragraphs
-from gleanery.operators.cards.inference import Model, Prompts, ask_model
+from gleanery.operators.cards.documents import first_paragraphs, split_paragraphs
+from gleanery.operators.cards.inference import PROBE_TEXT, Model, ModelUnusable, Prompts, ask_model
 from gleanery.operators.joins import lookup
 from gleanery.operators.keyed import unseen
 from gleanery.sources.history import History, empty_table
-from gleanery.sources.scratch import materialize, materialize_with
+from gleanery.sources.scratch import materialize, materialize_with, scratch_folder
 from gleanery.sources.storage import Folder
 
 log = logging.getLogger(__name__)
 
+# About how many prompts are asked before their replies are stored: at first, and at most.
+FIRST_INSTALMENT, INSTALMENT = 100, 2000
+
 
 class CardStore:
     """The folder of the flashcard jobs: the replies of each model stage, and the notes of all decks as JSON lines."""
@@ -46,36 +50,67 @@ class DeckRun:
 
 
 def draft_cards(
-    store: CardStore, paragraphs: DataFrame, model: Model, prompts: Prompts = Prompts(), instalments: int = 1
+    store: CardStore, paragraphs: DataFrame, model: Model, prompts: Prompts = Prompts(), instalment: int = INSTALMENT
 ) -> DataFrame:
     """Have ``model`` explain each paragraph and turn the explanation into a sentence with gaps.
 
     Replies are stored under a hash of their prompt. Equal paragraphs are therefore asked once, and a repeated run
-    asks only what is still unanswered. A long run should store its replies in several ``instalments``, so that a
-    stop loses only the current one.
+    asks only what is still unanswered. A crash loses about ``instalment`` replies at most. A model that becomes
+    unusable loses none, and stops the run with ``ModelUnusable``.
     """
     texts = materialize(paragraphs.select("doc_id", "para_no", "text"))
-    explained = _answered(texts, "text", prompts.explain, model, store.explanations, instalments)
+    explained = _answered(texts, "text", prompts.explain, model, store.explanations, instalment)
     explained = materialize(explained.selectExpr("doc_id", "para_no", "reply as explanation"))
-    drafted = _answered(explained, "explanation", prompts.cloze, model, store.clozes, instalments)
+    drafted = _answered(explained, "explanation", prompts.cloze, model, store.clozes, instalment)
     status = "case when explanation is null then 'no_explanation' when reply is null then 'no_cloze' else 'ok' end"
     return drafted.selectExpr("doc_id", "para_no", "explanation", "reply as cloze", f"{status} as status")
 
 
-def _answered(rows: DataFrame, text: str, template: str, model: Model, replies: History, instalments: int) -> DataFrame:
+def _answered(rows: DataFrame, text: str, template: str, model: Model, replies: History, instalment: int) -> DataFrame:
     asked = rows.withColumn("prompt", fill_template(template, F.col(text)))
     asked = asked.selectExpr("*", "sha2(prompt, 256) as prompt_id", "xxhash64(doc_id, para_no) as place")
     prompts = asked.where(f"{text} is not null").select("prompt_id", "prompt")
-    for instalment in range(instalments):
-        due = prompts.where(f"pmod(xxhash64(prompt), {instalments}) = {instalment}") if instalments > 1 else prompts
-        replies.append(ask_model(unseen(due.distinct(), replies.read(), ["prompt_id"]), model).dropna())
+    for due in _instalments(unseen(prompts.distinct(), replies.read(), ["prompt_id"]), instalment):
+        answers = ask_model(due, model, probe=template.replace(PLACEHOLDER, PROBE_TEXT))
+        answers, outage = materialize_with(answers, F.max("outage"))
+        replies.append(answers.where("reply is not null"))
+        if outage:
+            raise ModelUnusable(f"the model is unusable: {outage}. Its replies so far are stored; run again to go on")
     return lookup(asked.drop("prompt"), replies.read(), ["prompt_id"], "place", "left")
 
 
+def _instalments(prompts: DataFrame, largest: int) -> Iterator[DataFrame]:
+    """The prompts in random portions, each stored apart. They start small and double, so early trouble costs little."""
+    spark = prompts.sparkSession
+    prompts, total = materialize_with(prompts, F.count("*"))
+    place = F.pmod(F.xxhash64("prompt_id"), F.lit(max(total, 1)))
+    number = F.floor(F.log2(F.least(place, F.lit(largest)) / FIRST_INSTALMENT + 1)) + F.floor(place / largest)
+    folder = Folder(spark, f"{scratch_folder(spark, 'prompts')}/due")
+    numbered = prompts.withColumn("instalment", F.format_string("%012d", number))
+    numbered.repartition("instalment").write.partitionBy("instalment").parquet(folder.path)
+    return (spark.read.schema(prompts.schema).parquet(portion.path) for portion in folder.entries())
+
+
+def study_documents(
+    store: CardStore, pages: DataFrame, model: Model, deck: str = notes.DECK, trial: int = 0
+) -> DeckRun:
+    """From pages through both model stages to the deck, which changes only once every paragraph has been asked.
+
+    In a ``trial``, the model sees only that many paragraphs of each document.
+    """
+    paragraphs = materialize(split_paragraphs(pages))
+    drafts = draft_cards(store, first_paragraphs(paragraphs, trial) if trial else paragraphs, model)
+    return _add_notes(store, paragraphs, drafts, deck)
+
+
 def build_deck(store: CardStore, pages: DataFrame, drafts: DataFrame, deck: str = notes.DECK) -> DeckRun:
     """Add a note for each usable draft of a paragraph, skipping card texts that the deck already has."""
+    return _add_notes(store, split_paragraphs(pages), drafts, deck)
+
+
+def _add_notes(store: CardStore, paragraphs: DataFrame, drafts: DataFrame, deck: str) -> DeckRun:
     cards = notes.validate_cards(drafts.select("doc_id", "para_no", "explanation", "cloze").distinct())
-    paired = notes.pair_cards(split_paragraphs(pages), cards)
+    paired = notes.pair_cards(paragraphs, cards)
     usable, offered = materialize_with(paired.where("text is not null"), F.count("*"))
     fresh = unseen(notes.distinct_notes(usable, deck), store.card_texts(), ["deck", "text"])
     added, taken = materialize_with(fresh, F.count("*"))

@@ -9,12 +9,20 @@ from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from gleanery.functions.text import trim_to_null
 
 # A model takes prompts and gives one reply for each, None where it refuses. It is pickled to the executors.
 Model = Callable[[Sequence[str]], Sequence[str | None]]
 
+# A text that no model should choke on.
+PROBE_TEXT = "Water boils at one hundred degrees."
+
+
+class ModelUnusable(RuntimeError):
+    """The model fails whatever it is asked."""
+
 
 @dataclass(frozen=True)
 class Prompts:
@@ -27,26 +35,41 @@ class Prompts:
     )
 
 
-def ask_model(prompts: DataFrame, model: Model, batch_size: int = 64, tasks: int | None = None) -> DataFrame:
+def ask_model(
+    prompts: DataFrame, model: Model, probe: str, batch_size: int = 64, tasks: int | None = None
+) -> DataFrame:
     """The trimmed ``reply`` to each row of ``(prompt_id, prompt)``; null if it was refused, empty or failed.
 
-    A batch that fails is asked again prompt by prompt, so a failure costs only its own row. ``tasks`` fixes how
-    many callers the model has; by default there is one per core, since a call costs far more than its bytes suggest.
+    After a failure the model is asked the harmless ``probe``. If it copes with that, the batch is asked again prompt
+    by prompt, so a failure costs only its own row. If not, the task hands in the replies that it has, adds a row that
+    describes the ``outage``, and asks no more.
+
+    ``tasks`` fixes how many callers the model has; by default there is one per core, since a call costs far more than
+    its bytes suggest.
     """
+    schema = pa.schema(dict.fromkeys(("prompt_id", "reply", "outage"), pa.string()))
 
-    def replies(batch: Sequence[str]) -> list[str | None]:
+    def replies(batch: Sequence[str], again: bool = True) -> Iterator[str | None]:
         try:
-            return [reply if isinstance(reply, str) else None for _, reply in zip(batch, model(batch), strict=True)]
+            answered = [reply if isinstance(reply, str) else None for _, reply in zip(batch, model(batch), strict=True)]
         except Exception as failure:
-            if len(batch) > 1:
-                return [replies([prompt])[0] for prompt in batch]
-            logging.getLogger(__name__).warning("the model failed on a prompt: %r", failure)
-            return [None]
+            model([probe])
+            logging.getLogger(__name__).warning("the model failed on %d prompt(s): %r", len(batch), failure)
+            answered = (reply for prompt in batch for reply in replies([prompt], again=False)) if again else [None]
+        yield from answered
 
     def answer(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        usable = True
         for table in tables:
-            texts = [text for batch in batched(table["prompt"].to_pylist(), batch_size) for text in replies(batch)]
-            yield pa.record_batch({"prompt_id": table["prompt_id"], "reply": pa.array(texts, pa.string())})
+            rows = []
+            try:
+                for batch in batched(table.to_pylist() if usable else (), batch_size):
+                    for row, reply in zip(batch, replies([row["prompt"] for row in batch])):
+                        rows.append(row | {"reply": reply})
+            except Exception as failure:
+                rows.append({"outage": repr(failure)})
+                usable = False
+            yield pa.RecordBatch.from_pylist(rows, schema)
 
     spread = prompts.repartition(tasks or prompts.sparkSession.sparkContext.defaultParallelism, "prompt_id")
-    return spread.mapInArrow(answer, "prompt_id string, reply string").withColumn("reply", trim_to_null("reply"))
+    return spread.mapInArrow(answer, from_arrow_schema(schema)).withColumn("reply", trim_to_null("reply"))

@@ -16,16 +16,20 @@ _WORD = re.compile(f"[^{WHITE_SPACE}]+")
 class RehearsalModel:
     """Understands nothing, but misbehaves like a real model: it refuses, drops braces, omits gaps or stays silent.
 
-    Which fault a text meets depends only on its length, so a rehearsal is repeatable.
+    Which fault a text meets depends only on its length, so a rehearsal is repeatable. To rehearse an outage, let it
+    work for fewer than both ``stages``.
     """
 
     prompts: Prompts = Prompts()
+    stages: int = 2
 
     def __call__(self, batch: Sequence[str]) -> list[str | None]:
         return [self._reply(prompt) for prompt in batch]
 
     def _reply(self, prompt: str) -> str | None:
         paragraph = _inserted_text(prompt, self.prompts.explain)
+        if self.stages < (2 if paragraph is None else 1):
+            raise ConnectionError("the rehearsal model is down")
         if paragraph is not None:
             return None if len(paragraph) % 29 == 0 else " ".join(_WORD.findall(paragraph)[:20])
         explanation = _inserted_text(prompt, self.prompts.cloze)

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.jobs import cards as jobs
 from gleanery.jobs.cards import CardStore
 from gleanery.operators.cards import documents, notes
-from gleanery.operators.cards.inference import Model, Prompts
+from gleanery.operators.cards.inference import Model, ModelUnusable, Prompts
 from gleanery.operators.cards.rehearsal import RehearsalModel
 from gleanery.sources.scratch import materialize, scratch_folder
 from gleanery.sources.tables import read_table
 
+NOTE_COLUMNS = ("doc_id", "para_no", "deck", "model", "text", "extra", "source_tag")
+
 
 def _new_store(spark: SparkSession) -> CardStore:
     return CardStore(spark, scratch_folder(spark, "cards"))
@@ -67,7 +72,16 @@ def study_cards_build(spark: SparkSession, data_dir: str, deck: str = notes.DECK
     """Run the deck job, and return the notes that it added."""
     pages, drafts = read_table(spark, data_dir, "doc_pages"), read_table(spark, data_dir, "card_drafts")
     added = jobs.build_deck(_new_store(spark), pages, drafts, deck).notes
-    return added.select("doc_id", "para_no", "deck", "model", "text", "extra", "source_tag")
+    return added.select(*NOTE_COLUMNS)
+
+
+def documents_to_deck(spark: SparkSession, data_dir: str, deck: str = notes.DECK) -> DataFrame:
+    """The deck after three runs of the whole chain, with a model that is down, then fails halfway, then works."""
+    store, pages, added = _new_store(spark), read_table(spark, data_dir, "doc_pages"), []
+    for stages in (0, 1, 2):
+        with suppress(ModelUnusable):
+            added.append(jobs.study_documents(store, pages, RehearsalModel(stages=stages), deck).notes)
+    return reduce(DataFrame.union, added).selectExpr(*NOTE_COLUMNS, "status = 'fallback' as fallback")
 
 
 def card_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,3 +77,8 @@ select doc_id, count(para_no) as paragraphs, count(para_no) - count(status) as u
        count(*) filter (status not in ('ok', 'fallback')) as rejected, count(text) filter (not is_added) as duplicates,
        count(*) filter (is_added) as added, count(*) filter (is_added and status = 'fallback') as fallbacks
 from (select distinct doc_id from doc_pages) left join paired using (doc_id) group by doc_id"""
+
+REHEARSED_DECK = f"""
+with card_drafts as (select * exclude (status) from ({REHEARSED_CARDS}))
+select notes.*, status = 'fallback' as fallback
+from ({STUDY_NOTES}) notes join ({CARD_VALIDATION}) using (doc_id, para_no)"""

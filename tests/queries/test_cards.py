@@ -13,6 +13,7 @@ STATED_IN_SQL = {
     cards.cloze_repair: cards_sql.CLOZE_REPAIR,
     cards.card_validation: cards_sql.CARD_VALIDATION,
     cards.study_cards_build: cards_sql.STUDY_NOTES,
+    cards.documents_to_deck: cards_sql.REHEARSED_DECK,
     cards.card_run_counts: cards_sql.CARD_RUN_COUNTS,
 }
 
