@@ -7,15 +7,16 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.jobs import baskets, cards, catalog, feeds, listings
-from gleanery.operators.cards.documents import first_paragraphs, split_paragraphs
+from gleanery.operators.baskets.diets import BasketLimits
 from gleanery.operators.cards.notes import DECK
 from gleanery.operators.catalog.categories import first_categories
 from gleanery.operators.catalog.labels import Vocabulary
+from gleanery.operators.catalog.products import ITALIAN_HEADERS
 from gleanery.operators.feeds.collection import StopRules
 from gleanery.operators.listings.valuation import DealRules
 from gleanery.plans import named_queries
@@ -39,6 +40,11 @@ OPTIONS = {
     "lenient": {"action": "store_true", "help": "also credit partial matches and reordered words in labels"},
     "trial": {"type": int, "help": "limit a trial run to this many"},
     "scenarios": {"action": "store_true", "help": "solve the landed scenarios instead of the standard diet"},
+    "min_items": {"type": int, "help": "the fewest products in a basket"},
+    "max_items": {"type": int, "help": "the most products in a basket"},
+    "max_kg": {"type": float, "help": "the most kilograms of one product"},
+    "condiment_max_kg": {"type": float, "help": "the most kilograms of one oil or condiment"},
+    "keep_days": {"type": int, "help": "for how many days superseded output is to be kept"},
     "cap": {"type": int, "help": "the most titles per feed; 0 for no cap"},
     "patience": {"type": int, "help": "after how many passes without a new title a feed ends"},
     "deck": {},
@@ -90,6 +96,10 @@ class Commands:
         """Turn the shop's menus into category paths."""
         catalog.build_category_map(self._groceries, *self._tables("category_nodes"))
 
+    def map_menus(self) -> None:
+        """Turn each shop's last usable raw menu response into category paths."""
+        catalog.map_menus(self._groceries, *self._tables("menu_responses"))
+
     def export_category_urls(self) -> None:
         """List the category pages that the sitemaps name."""
         catalog.export_category_urls(self._groceries, *self._tables("sitemaps"))
@@ -108,14 +118,28 @@ class Commands:
         pages = pages if trial is None else first_categories(pages, trial)
         catalog.backfill_catalog(self._spark, self._groceries.catalog_path, pages)
 
+    def update_catalog(self, path: str, rename: Sequence[str] = ()) -> None:
+        """Append pending products to a CSV catalogue of your own, under its headers, and fill missing categories."""
+        headers = dict(pair.split("=") for pair in rename) or ITALIAN_HEADERS
+        catalog.update_catalog(self._groceries, path, *self._tables("sitemaps", "fetch_log", "category_pages"), headers)
+
     def plan_baskets(self, scenarios: bool = False) -> None:
         """Find the cheapest daily basket in every store."""
         requests = self._tables("scenarios") if scenarios else []
         baskets.plan_baskets(*self._tables("products"), f"{self._store}/baskets", *requests)
 
-    def plan_catalog_basket(self) -> None:
+    def plan_catalog_basket(
+        self,
+        scenarios: bool = False,
+        min_items: int = BasketLimits.min_items,
+        max_items: int = BasketLimits.max_items,
+        max_kg: float = BasketLimits.max_kg,
+        condiment_max_kg: float = BasketLimits.condiment_max_kg,
+    ) -> None:
         """Find the cheapest daily basket in the catalogue that was built in the store."""
-        baskets.plan_for_catalog(self._groceries.catalog(), f"{self._store}/baskets")
+        diets = self._tables("scenarios")[0] if scenarios else None
+        limits = BasketLimits(min_items, max_items, max_kg, condiment_max_kg)
+        baskets.plan_for_catalog(self._groceries.catalog(), f"{self._store}/baskets", diets, limits)
 
     def collect_feeds(self, cap: int = StopRules.cap, patience: int = StopRules.patience) -> None:
         """Export each feed's distinct titles."""
@@ -126,11 +150,9 @@ class Commands:
         """Add flashcards to a deck; in a trial, the model sees only the first paragraphs of each document."""
         store, (pages,) = cards.CardStore(self._spark, f"{self._store}/cards"), self._tables("doc_pages")
         if model is None:
-            (drafts,) = self._tables("card_drafts")
+            cards.build_deck(store, pages, *self._tables("card_drafts"), deck)
         else:
-            paragraphs = first_paragraphs(split_paragraphs(pages), trial)
-            drafts = cards.draft_cards(store, paragraphs, pkgutil.resolve_name(model))
-        cards.build_deck(store, pages, drafts, deck)
+            cards.study_documents(store, pages, pkgutil.resolve_name(model), deck, trial)
 
     def stream_listings(self) -> None:
         """Admit the arrived listings, and update the view of recent supply."""
@@ -156,6 +178,11 @@ class Commands:
         rules = StopRules(cap or None, patience)
         feed_streams.collect_titles(f"{self._store}/feeds", *self._arrivals("feed_snapshots"), rules)
 
+    def list_expired(self, keep_days: int = 30) -> None:
+        """Print the folders of superseded output that are past their retention. No job reads them any more."""
+        for folder in Folder(self._spark, self._store).expired(self._run_time.date() - timedelta(days=keep_days)):
+            print(folder.path)
+
     def query(self, name: str, path: str | None = None) -> None:
         """Show the first rows of a named query, or write all of them as Parquet."""
         result = named_queries()[name](self._spark, self._data)

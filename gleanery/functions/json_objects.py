@@ -17,12 +17,19 @@ def json_object(text: Column | str) -> Column:
     Nested values stay JSON text. Spark's parser ignores whatever follows a complete value, so the text is parsed
     as the first element of a list whose second element is reached only if nothing is left over.
     """
-    # A parse that fails is slow, so text that is not even in braces is spared it.
-    in_braces = F.like(text, F.lit("{%}")) | F.regexp_like(text, F.lit(r"(?s)\A\s*+\{.*\}\s*+\z"))
-    listed = F.when(in_braces, F.concat(F.lit("["), text, F.lit(f',{{"{_END}":""}}]')))
     return let(
-        F.from_json(listed, "array<map<string,string>>", _STRICT),
-        lambda values: F.when((F.array_size(values) == 2) & F.get(values, 1)[_END].isNotNull(), F.get(values, 0)),
+        F.from_json(_followed_by_end(text), "array<map<string,string>>", _STRICT),
+        lambda values: F.when(_reaches_end(values), F.get(values, 0)),
+    )
+
+
+def typed_object(text: Column | str, fields: str) -> Column:
+    """The ``fields`` of one complete JSON object, in one parse; null for anything else, or if one has another shape."""
+    wrapped = F.concat(F.lit('{"values":'), _followed_by_end(text), F.lit("}"))
+    schema = f"values array<struct<{fields}, `{_END}`: string>>, misshapen string"
+    return let(
+        F.from_json(wrapped, schema, _STRICT | {"columnNameOfCorruptRecord": "misshapen"}),
+        lambda read: F.when(F.isnull(read["misshapen"]) & _reaches_end(read["values"]), F.get(read["values"], 0)),
     )
 
 
@@ -30,3 +37,13 @@ def member(members: Column | str, key: Column | str) -> Column:
     """The value under ``key``. A key that was written twice takes its last value."""
     from_end = F.array_position(F.reverse(F.map_keys(members)), key).cast("int")
     return F.get(F.map_values(members), F.size(members) - from_end)
+
+
+def _followed_by_end(text: Column | str) -> Column:
+    # A parse that fails is slow, so text that is not even in braces is spared it.
+    in_braces = F.like(text, F.lit("{%}")) | F.regexp_like(text, F.lit(r"(?s)\A\s*+\{.*\}\s*+\z"))
+    return F.when(in_braces, F.concat(F.lit("["), text, F.lit(f',{{"{_END}":""}}]')))
+
+
+def _reaches_end(values: Column) -> Column:
+    return (F.array_size(values) == 2) & F.get(values, 1)[_END].isNotNull()

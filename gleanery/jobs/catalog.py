@@ -3,18 +3,29 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.operators.catalog import categories, payloads
+from gleanery.operators.catalog import categories, menus, payloads
 from gleanery.operators.catalog import sitemaps as sitemap_rules
 from gleanery.operators.catalog.labels import Vocabulary
-from gleanery.operators.catalog.products import CATALOG_COLUMNS, CATALOG_SCHEMA, catalog_rows
+from gleanery.operators.catalog.products import CATALOG_COLUMNS, CATALOG_SCHEMA, ITALIAN_HEADERS, catalog_rows
 from gleanery.operators.joins import Measured, lookup, measure
+from gleanery.operators.keyed import last_per_key
 from gleanery.session import together
-from gleanery.sources.delimited import SEMICOLON, append_csv, read_cells, read_csv, read_keys, write_csv
+from gleanery.sources.delimited import (
+    SEMICOLON,
+    append_csv,
+    as_cells,
+    has_byte_order_mark,
+    read_cells,
+    read_csv,
+    read_keys,
+    write_csv,
+)
 from gleanery.sources.exports import write_json, write_table
 from gleanery.sources.history import History, empty_table
 from gleanery.sources.scratch import materialize, materialize_with
@@ -54,25 +65,30 @@ class CatalogStore:
         """Store the rows of new codes and return them. A lot that a stop kept from the catalogue is appended too."""
         added = self.collected.add(rows)
         appended = {entry.name for entry in Folder(self.spark, self.catalog_path).entries()}
-        for lot in self.collected.lots():
+        for number, lot in enumerate(self._own_lots(), start=1):
             if f"lot={lot}" not in appended:
-                self.append(self.collected.read(lot), lot)
+                self.append(self.collected.read(number, number), lot)
         return added
 
     def other_ids(self, products: DataFrame | None = None) -> DataFrame:
         """The ``id`` of what the catalogue holds from other sources than these jobs, and of a table of ``products``."""
-        own = {f"lot={lot}" for lot in self.collected.lots()}
+        own = {f"lot={lot}" for lot in self._own_lots()}
         paths = [entry.path for entry in Folder(self.spark, self.catalog_path).entries() if entry.name not in own]
         ids = read_keys(self.spark, paths, "id", SEMICOLON)
         return ids if products is None else ids.unionByName(products.select("id"))
 
     def category_map(self) -> DataFrame:
-        """``category_id`` and ``path`` as written by the category map job; empty before its first run."""
+        """``category_id`` and ``path`` as a map job wrote them, if one has. An id of several menus follows the latest."""
         cells = read_cells(self.spark, [self.map_path], SEMICOLON, required=["category_id", "path"])
         if cells is None:
             return empty_table(self.spark, "category_id string, path string")
+        if "response_seq" in cells.columns:
+            cells = last_per_key(cells, ["category_id"], F.col("response_seq").cast("bigint"))
         return cells.selectExpr("category_id", "coalesce(path, '') as path")
 
+    def _own_lots(self) -> list[str]:
+        return [f"collected-{number}" for number in range(1, self.collected.last_lot() + 1)]
+
 
 @dataclass(frozen=True)
 class CatalogRun:
@@ -89,10 +105,44 @@ class BackfillRun:
     rows: DataFrame = field(repr=False)
 
 
+@dataclass(frozen=True)
+class MenuRun:
+    categories: int
+    unusable: int
+    rows: DataFrame = field(repr=False)
+
+
+@dataclass(frozen=True)
+class UpdateRun:
+    stored: int
+    appended: int
+    backfilled: int
+
+
+def map_menus(store: CatalogStore, responses: DataFrame) -> MenuRun:
+    """Replace the category map with the paths of each shop's last usable raw menu, unless there is none at all.
+
+    The unusable responses replace the report ``unusable_menus``.
+    """
+    parsed = materialize(menus.parse_menus(responses))
+    faults = parsed.where("fault is not null").drop("items").distinct()
+    (paths, found), (faults, unusable) = together(
+        store.spark,
+        lambda: materialize_with(menus.current_map(parsed), F.count("*")),
+        lambda: materialize_with(faults, F.count("*")),
+    )
+    write_csv(faults, store.report("unusable_menus"), SEMICOLON)
+    if found:
+        write_csv(paths, store.map_path, SEMICOLON)
+    run = MenuRun(found, unusable, paths)
+    log.info("%s", run)
+    return run
+
+
 def build_category_map(store: CatalogStore, nodes: DataFrame) -> DataFrame:
     """Replace the category map with the paths of the landed menus, unless there are none."""
-    paths = categories.category_paths(categories.category_chains(nodes))
-    if not nodes.isEmpty():
+    paths, found = materialize_with(categories.category_paths(categories.category_chains(nodes)), F.count("*"))
+    if found:
         write_csv(paths, store.map_path, SEMICOLON)
     return paths
 
@@ -154,7 +204,7 @@ def store_products(store: CatalogStore, parsed: DataFrame, pending_count: int) -
     )
     codes = parsed.groupBy("code").agg(F.expr("bool_or(reason is null) as usable"))
     tallies = codes.selectExpr(
-        f"{len(store.runs.lots()) + 1} as run_no",
+        f"{store.runs.last_lot() + 1} as run_no",
         f"{pending_count} as pending_before",
         "count_if(usable) as appended",
         "count_if(not usable) as failed",
@@ -224,3 +274,43 @@ def backfill_catalog(spark: SparkSession, path: str, pages: DataFrame, as_csv: b
         write_table(run.rows.drop("backfilled"), path)
     log.info("%s", run)
     return run
+
+
+def update_catalog(
+    store: CatalogStore,
+    path: str,
+    sitemaps: DataFrame,
+    fetch_log: DataFrame,
+    pages: DataFrame,
+    headers: Mapping[str, str] = ITALIAN_HEADERS,
+    vocabulary: Vocabulary = Vocabulary(),
+) -> UpdateRun:
+    """Carry on a semicolon CSV catalogue that was kept elsewhere: append the pending products, then fill categories.
+
+    ``headers`` says which catalogue column each of its headers stands for. The catalogue keeps its headers and their
+    order, further columns, its byte order mark, and every cell but the filled categories as it is written. It alone
+    says what is stored; ``store`` gives the category map and takes the rejected payloads.
+    """
+    cells = read_cells(store.spark, [path], SEMICOLON)
+    if cells is None:
+        raise FileNotFoundError(f"there is no catalogue at {path}")
+    meanings = [headers.get(header, header) for header in cells.columns]
+    require_columns(meanings, ["id", "category", "url"], path)
+    stored = cells.toDF(*(name if name in CATALOG_COLUMNS else f"other_{n}" for n, name in enumerate(meanings)))
+    stored, stored_count = materialize_with(stored, F.count("*"))
+
+    listed = sitemap_rules.product_codes(sitemap_rules.parse_sitemaps(sitemaps))
+    parsed = parse_pending(measure(sitemap_rules.pending_codes(listed, stored)), fetch_log, vocabulary)
+    added = as_cells(catalog_rows(parsed, store.category_map()), SEMICOLON)
+    added, appended = materialize_with(added, F.count("*"))
+    grown = stored.unionByName(added, allowMissingColumns=True).select(stored.columns)
+    filled = categories.backfill_categories(grown, categories.first_claims(categories.product_links(pages)))
+    filled, backfilled = materialize_with(filled, F.count_if("backfilled"))
+
+    quarantine(store, parsed)
+    if appended or backfilled:
+        dialect = replace(SEMICOLON, byte_order_mark=has_byte_order_mark(cells))
+        write_csv(filled.select(stored.columns).toDF(*cells.columns), path, dialect)
+    run = UpdateRun(stored_count, appended, backfilled)
+    log.info("%s", run)
+    return run

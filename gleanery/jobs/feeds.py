@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from math import isqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,16 +13,16 @@ from gleanery.functions.text import single_line
 from gleanery.operators.feeds.collection import StopRules, admitted_titles, handled_passes, sorted_titles
 from gleanery.operators.feeds.titles import parse_snapshots
 from gleanery.sources.exports import write_lines, write_named_texts
-from gleanery.sources.scratch import materialize
+from gleanery.sources.scratch import materialize, materialize_with
 
 
 def collect_feeds(snapshots: DataFrame, root: str, run_time: datetime, rules: StopRules = StopRules()) -> DataFrame:
     """Export each feed that has titles as a sorted list, named by feed, title count and run time."""
-    feeds = materialize(sorted_titles(handled_passes(parse_snapshots(snapshots), rules)))
+    feeds, count = materialize_with(sorted_titles(handled_passes(parse_snapshots(snapshots), rules)), F.count("*"))
     stamp = run_stamp(run_time, EXPORT_STAMP)
     name = F.format_string(f"feed_%d_top_%d_{stamp}", "feed_id", F.size("lines"))
     text = F.array_join(F.transform("lines.title", single_line), "\n")
-    write_named_texts(feeds, f"{root}/exports/{stamp}", name, text)
+    write_named_texts(feeds, f"{root}/exports/{stamp}", name, text, shards=isqrt(count) + 1)
     return feeds.selectExpr("feed_id", "posexplode(lines)").selectExpr("feed_id", "col.*", "pos + 1 as line_no")
 
 

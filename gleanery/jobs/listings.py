@@ -14,6 +14,7 @@ from gleanery.operators.keyed import first_per_key
 from gleanery.operators.listings import pages as result_pages
 from gleanery.operators.listings import reports, valuation
 from gleanery.operators.listings.valuation import LISTING_KEY, DealRules
+from gleanery.operators.listings.zones import attach_zones
 from gleanery.session import together
 from gleanery.sources.delimited import COMMA, read_csv, write_csv
 from gleanery.sources.exports import write_lines, write_table
@@ -90,11 +91,12 @@ def ingest_pages(
         pages = pages.where(result_pages.within_page_limit())
     parsed = materialize(result_pages.parse_pages(pages).distinct())
     cards = result_pages.cards_of(result_pages.mark_crawl_end(parsed).where("before_end"))
-    added, found = together(
-        store.spark,
-        lambda: store.masters.add(result_pages.advertised_listings(cards, responses)),
-        cards.count,
-    )
+
+    def admit() -> DataFrame:
+        new = store.masters.unseen(result_pages.advertised_listings(cards))
+        return store.masters.append(attach_zones(new, responses))
+
+    added, found = together(store.spark, admit, cards.count)
     run = IngestRun(found, added.count(), added)
     log.info("%s", run)
     return run

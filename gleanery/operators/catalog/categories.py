@@ -19,8 +19,6 @@ PATH_SEPARATOR = " -> "
 MISSING_CATEGORIES = ("", "N/A", "Nessuna")
 UNKNOWN_ID_PREFIX = "Unknown_ID_"
 
-# The form in which the shop serves a menu.
-MENU_SCHEMA = "leftMenuItems array<struct<id: bigint, label: string, parentMenuItemId: bigint>>"
 # The markup of a product link on a category page.
 PRODUCT_LINK = (Selector("div", "product"), Selector("h3"), Selector("a", "el-link"))
 
@@ -39,17 +37,6 @@ def known_leaf(category: Column) -> Column:
     return F.when(~is_missing(category) & ~category.startswith(UNKNOWN_ID_PREFIX), leaf_of(category))
 
 
-def menu_entries(responses: DataFrame) -> DataFrame:
-    """Rows of ``category_nodes`` from the shop's raw menus, given as ``(seq, menu_id, body)``.
-
-    An entry's ``seq`` is that of its response, followed by 24 bits for its place in the menu.
-    """
-    entries = responses.selectExpr("seq", "menu_id", f"posexplode(from_json(body, '{MENU_SCHEMA}').leftMenuItems)")
-    return entries.where("col.id is not null").selectExpr(
-        "shiftleft(seq, 24) + pos as seq", "menu_id", "col.id", "col.label", "col.parentMenuItemId as parent_id"
-    )
-
-
 def category_chains(nodes: DataFrame) -> DataFrame:
     """The latest version of every menu entry, with the ids and labels of its chain from the top."""
     entries = nodes.selectExpr("id", "seq", "menu_id", "coalesce(label, '') as label", "parent_id")

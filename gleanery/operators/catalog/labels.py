@@ -51,13 +51,14 @@ LABEL_FRAGMENTS = {
 }
 
 # Fragments of labels about something else: vitamins, minerals, water analyses, supplements and serving sizes.
-IGNORED_FRAGMENTS = tuple(
-    """additivi, anidride carbonica, biancospino, bicarbonato, bifidobacterium, biotina, calcio, carnitina, ceneri,
-cloruro, colina, componenti, conducibilit, cromo, durezza, ferro, fluoruro, folico, fosforo, grezza, griffonia,
-iodio, istidina, lactobacillus, lisina, magnesio, manganese, melatonina, melissa, metionina, molibdeno, niacina,
-nitrato, nrv, omega, pantotenico, passiflora, ph, polioli, porzion, potassio, rame, residuo fisso, riboflavina,
-riferimento, selenio, silice, solfato, sorgente, taurina, tiamina, tiglio, triptofano, umidit, valeriana,
-valori nutritivi, vit, vnr, zinco""".replace("\n", " ").split(", ")
+IGNORED_FRAGMENTS = (
+    "additivi", "anidride carbonica", "biancospino", "bicarbonato", "bifidobacterium", "biotina", "calcio", "carnitina",
+    "ceneri", "cloruro", "colina", "componenti", "conducibilit", "cromo", "durezza", "ferro", "fluoruro", "folico",
+    "fosforo", "grezza", "griffonia", "iodio", "istidina", "lactobacillus", "lisina", "magnesio", "manganese",
+    "melatonina", "melissa", "metionina", "molibdeno", "niacina", "nitrato", "nrv", "omega", "pantotenico",
+    "passiflora", "ph", "polioli", "porzion", "potassio", "rame", "residuo fisso", "riboflavina", "riferimento",
+    "selenio", "silice", "solfato", "sorgente", "taurina", "tiamina", "tiglio", "triptofano", "umidit", "valeriana",
+    "valori nutritivi", "vit", "vnr", "zinco",
 )
 
 _CLEAN = "[a-z0-9]+( [a-z0-9]+)*"

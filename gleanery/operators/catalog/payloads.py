@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.binding import let, with_computed
-from gleanery.functions.json_objects import json_object, member
 from gleanery.functions.html_pages import Selector, select_elements
+from gleanery.functions.json_objects import json_object, member, typed_object
 from gleanery.functions.numbers import extract_quantity, price_per_kg
 from gleanery.functions.text import trim
 from gleanery.operators.catalog.labels import NUTRIENTS, Vocabulary, match_labels
@@ -26,58 +26,76 @@ HTML_LABEL = "Valori nutrizionali"
 MAX_ATTEMPTS = 5
 
 _ENTRY = "struct<type: string, label: string, value: string, cells: {cells}>"
+_TYPED_ENTRY = _ENTRY.format(cells="map<string, array<string>>")
+_PAYLOAD = f"displayableProduct: map<string, string>, informations: array<{_TYPED_ENTRY}>"
+# How the key ``error`` can appear in JSON text, escapes included.
+_ERROR_KEY = r'"error"|\\u00(65|6[fF]|72)'
 
 
 def open_payloads(fetch_log: DataFrame) -> DataFrame:
-    """The answered requests, each with the ``reason`` why it holds no product or with the product's header fields."""
-    payloads = with_computed(fetch_log.where("status = 200"), _keys=F.map_keys(json_object("body")))
-    product = "if(_keys is null, null, from_json(body, 'displayableProduct map<string, string>').displayableProduct)"
-    payloads = with_computed(payloads, _product=F.expr(product))
-    reason = r"""case when _keys is null then if(body rlike r'\P{IsWhite_Space}', 'invalid_json', 'empty')
-                      when size(_keys) = 0 then 'empty'
-                      when array_contains(_keys, 'error') then 'error_key'
-                      when _product is null or size(_product) = 0 then 'no_product' end"""
-    menu_path = F.from_json(member("_product", "menuItemPath"), "array<string>")
-    return payloads.select(
+    """The answered requests, each with the ``reason`` why it holds no product, or with its header and ``entries``.
+
+    A regular body is parsed once. Only one that has no product, an odd shape or perhaps an error is looked at again.
+    """
+
+    def regular(body: Column) -> Column:
+        read = _opened(F.lit(None).cast("string"), body["displayableProduct"], body["informations"])
+        return F.when(F.size(body["displayableProduct"]) > 0, read)
+
+    typed = F.when(~F.col("body").rlike(_ERROR_KEY), let(typed_object("body", _PAYLOAD), regular))
+    opened = F.coalesce(typed, let(F.map_keys(json_object("body")), _irregular))
+    product = F.col("_opened.product")
+    menu_path = F.from_json(member(product, "menuItemPath"), "array<string>")
+    return with_computed(fetch_log.where("status = 200"), _opened=opened).select(
         *fetch_log.columns,
-        F.expr(reason).alias("reason"),
-        member("_product", "code").alias("id"),
-        member("_product", "description").alias("name"),
-        price_per_kg(member("_product", "label")).alias("price_kg"),
+        "_opened.reason",
+        member(product, "code").alias("id"),
+        member(product, "description").alias("name"),
+        price_per_kg(member(product, "label")).alias("price_kg"),
         F.try_element_at(menu_path, F.lit(-1)).alias("leaf_id"),
+        "_opened.entries",
     )
 
 
-def with_cells(payloads: DataFrame, sources: Sequence[str] = ("json", "html")) -> DataFrame:
-    """Add ``cells``: the ``source``, ``position``, ``label`` and ``value`` of each row of the nutrition tables."""
-    readers = {"json": _structured_rows, "html": _html_rows}
-    opened = with_computed(payloads, _entries=F.when(F.isnull("reason"), _entries()))
-    tables = with_computed(opened, **{f"_{source}": readers[source]() for source in sources})
-    numbered = (
-        f"transform(_{source}, (row, n) -> struct('{source}' as source, n + 1 as position, row.label, row.value))"
-        for source in sources
-    )
-    return tables.selectExpr(*payloads.columns, f"concat({', '.join(numbered)}) as cells")
+def _opened(reason: Column, product: Column, entries: Column) -> Column:
+    return F.struct(reason.alias("reason"), product.alias("product"), entries.alias("entries"))
 
 
-def _entries() -> Column:
-    """The payload's information entries. Only if some value has the wrong shape are they parsed piece by piece."""
+def _irregular(keys: Column) -> Column:
+    """Open a body with the given top-level ``keys`` piece by piece, so that a misshapen piece spoils no other."""
 
     def lenient(entry: Column) -> Column:
         cells = F.from_json(entry["cells"], "map<string,string>")
         return entry.withField("cells", F.transform_values(cells, lambda _, texts: F.from_json(texts, "array<string>")))
 
-    texts = F.from_json("body", "informations array<string>")["informations"]
-    untyped = F.transform(texts, lambda text: F.from_json(text, _ENTRY.format(cells="string")))
-    typed = f"informations array<{_ENTRY.format(cells='map<string, array<string>>')}>, misshapen string"
-    return let(
-        F.from_json("body", typed, {"columnNameOfCorruptRecord": "misshapen"}),
-        lambda body: F.when(F.isnull(body["misshapen"]), body["informations"]).otherwise(F.transform(untyped, lenient)),
+    def opened(product: Column) -> Column:
+        reason = (
+            F.when(F.isnull(keys) & F.col("body").rlike(r"\P{IsWhite_Space}"), "invalid_json")
+            .when(F.isnull(keys) | (F.size(keys) == 0), "empty")
+            .when(F.array_contains(keys, "error"), "error_key")
+            .when(F.isnull(product) | (F.size(product) == 0), "no_product")
+        )
+        texts = F.from_json("body", "informations array<string>")["informations"]
+        entries = F.transform(texts, lambda text: F.from_json(text, _ENTRY.format(cells="string")))
+        return _opened(reason, product, F.when(F.isnull(reason), F.transform(entries, lenient)))
+
+    product = F.from_json("body", "displayableProduct map<string, string>")["displayableProduct"]
+    return let(F.when(F.isnotnull(keys), product), opened)
+
+
+def with_cells(payloads: DataFrame, sources: Sequence[str] = ("json", "html")) -> DataFrame:
+    """Turn ``entries`` into ``cells``: the ``source``, ``position``, ``label`` and ``value`` of each nutrition row."""
+    readers = {"json": _structured_rows, "html": _html_rows}
+    tables = with_computed(payloads, **{f"_{source}": readers[source]() for source in sources})
+    numbered = (
+        f"transform(_{source}, (row, n) -> struct('{source}' as source, n + 1 as position, row.label, row.value))"
+        for source in sources
     )
+    return tables.selectExpr(*payloads.drop("entries").columns, f"concat({', '.join(numbered)}) as cells")
 
 
 def _first_entry(field: str, marker: str, part: str) -> Column:
-    return F.expr(f"get(_entries, int(array_position(_entries.{field}, '{marker}')) - 1).{part}")
+    return F.expr(f"get(entries, int(array_position(entries.{field}, '{marker}')) - 1).{part}")
 
 
 def _structured_rows() -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gleanery.functions.numbers import round_half_up
 from gleanery.functions.urls import entity_url
 from gleanery.operators.catalog.categories import SHOP, lookup_categories
-from gleanery.operators.catalog.labels import NUTRIENTS
+from gleanery.operators.catalog.labels import NUTRIENTS, STANDARD_NAMES
 from gleanery.operators.catalog.payloads import accepted
 from gleanery.operators.joins import lookup, measure, relevant_to
 from gleanery.operators.keyed import first_per_key, unseen
@@ -21,6 +21,15 @@ CATALOG_COLUMNS = ["id", "name", "price_kg", "category", "url", *NUTRIENTS]
 CATALOG_SCHEMA = "id string, name string, price_kg double, category string, url string, " + ", ".join(
     f"{name} double" for name in NUTRIENTS
 )
+# The headers of these columns in an Italian spreadsheet.
+ITALIAN_HEADERS = {
+    "ID": "id",
+    "Nome Prodotto": "name",
+    "Prezzo al Kg": "price_kg",
+    "Categoria": "category",
+    "URL": "url",
+    **{name.capitalize(): nutrient for nutrient, name in STANDARD_NAMES.items()},
+}
 
 # By how much values per 100 g exceed what is possible. Energy may be 50 kcal off the sum of its sources.
 PLAUSIBILITY_CHECKS = {

@@ -36,12 +36,6 @@ def unseen(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFra
     return batch.join(history.select(*keys), list(keys), "left_anti")
 
 
-def merge_history(history: DataFrame, batch: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
-    """``history`` plus the first row of every new key in ``batch``, with columns matched by name."""
-    added = unseen(first_per_key(batch, keys, order), history, keys)
-    return history.unionByName(added, allowMissingColumns=True)
-
-
 def flag_members(rows: DataFrame, members: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add ``flag``: whether the row's key is in ``members``, which holds each key once."""
     marked = members.select(*keys, F.lit(True).alias(flag))

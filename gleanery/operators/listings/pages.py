@@ -15,7 +15,7 @@ from gleanery.functions.urls import entity_url
 from gleanery.operators.joins import lookup
 from gleanery.operators.keyed import first_per_key
 from gleanery.operators.listings.valuation import LISTING_KEY
-from gleanery.operators.listings.zones import attach_zones, zone_problem
+from gleanery.operators.listings.zones import zone_problem
 
 LISTING_URL = "https://homes.example/immobile/{id}/"
 
@@ -111,11 +111,11 @@ def within_page_limit(limits: Mapping[str, int] = PAGE_LIMITS, default: int = DE
     return F.col("page_no").between(1, limit)
 
 
-def advertised_listings(cards: DataFrame, responses: DataFrame) -> DataFrame:
-    """The first card of every advert in each market, with its date and zone."""
+def advertised_listings(cards: DataFrame) -> DataFrame:
+    """The first card of every advert in each market, with its date."""
     order = ["fetched_at", "crawl_id", "page_no", "position"]
     first = first_per_key(cards.select(*LISTING_KEY, *order, *CARD_FIELDS), LISTING_KEY, F.struct(*order))
-    return attach_zones(first, responses).withColumn("first_seen", utc_date("fetched_at"))
+    return first.withColumn("first_seen", utc_date("fetched_at"))
 
 
 def crawl_tallies(marked: DataFrame, added: DataFrame) -> DataFrame:

@@ -121,13 +121,27 @@ def most_profitable(valued: DataFrame, limit: int) -> DataFrame:
     return top_rows(valued.where("profit is not null"), [-F.col("profit"), F.col("id")], limit)
 
 
-def offer_limits(deals: DataFrame, rules: DealRules = DealRules()) -> DataFrame:
-    """How far each figure of a deal may worsen, on its own, before the profit falls below the threshold."""
-    return deals.withColumn("slack", F.col("profit") - rules.min_profit).selectExpr(
+def offer_limits(valued: DataFrame, rules: DealRules = DealRules()) -> DataFrame:
+    """How far each figure of each deal may worsen, on its own, with the home still a deal.
+
+    The price is ``limited_by`` the ``profit`` or by the ``peers``. A home is one of its own peers, so as its price
+    rises the median gives way, up to the first price in the upper half of the zone. That is the limit if no deviation
+    is allowed, without counting on the screen's rounding, and a safe one otherwise. ``valued`` holds every home of
+    its zones, and is read twice.
+    """
+    next_up = "if(2 * count_if(price_sqm <= peer_median) > count(*) + 1, max(peer_median), min(dearer)) as next_up"
+    zones = valued.withColumn("dearer", F.expr("if(price_sqm > peer_median, price_sqm, null)")).groupBy("zone")
+    deals = lookup(screen_deals(valued, rules), zones.agg(F.expr(next_up)), ["zone"], "id")
+
+    allowed = F.col("peer_median") * (1 + rules.max_deviation_pct / 100)
+    fair_sqm = F.greatest(allowed, "next_up") if rules.max_deviation_pct >= 0 else allowed
+    peer_limit = F.when(F.col("zone_density") > 1, F.greatest("price", fair_sqm * F.col("area")))
+    return deals.withColumns({"slack": F.col("profit") - rules.min_profit, "peer_limit": peer_limit}).selectExpr(
         "id",
         "price",
         "profit",
-        "price + slack as max_price",
+        "least(price + slack, peer_limit) as max_price",
+        "if(peer_limit < price + slack, 'peers', 'profit') as limited_by",
         "(renovation + slack) / area as max_renovation_sqm",
         "premium_median - slack / area as min_resale_sqm",
         "slack / resale_value * 100 as safety_pct",

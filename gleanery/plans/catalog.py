@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gleanery.jobs import catalog as jobs
 from gleanery.jobs.catalog import CatalogStore
-from gleanery.operators.catalog import categories, labels, payloads, products, sitemaps
+from gleanery.operators.catalog import categories, labels, menus, payloads, products, sitemaps
 from gleanery.operators.catalog.labels import NUTRIENTS, Vocabulary
 from gleanery.operators.keyed import first_per_key
 from gleanery.sources.exports import write_table
@@ -42,6 +42,16 @@ def category_map_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.build_category_map(_new_store(spark), read_table(spark, data_dir, "category_nodes"))
 
 
+def menu_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items of every raw response that holds a whole, sound menu."""
+    return menus.menu_items(menus.parse_menus(read_documents(spark, data_dir, "menu_responses"))).distinct()
+
+
+def menus_to_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the map job on raw responses: the category paths of each shop's last usable menu."""
+    return jobs.map_menus(_new_store(spark), read_documents(spark, data_dir, "menu_responses")).rows
+
+
 def menu_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each menu's orphans, cycles and depth, which explain odd paths in the category map."""
     nodes = read_table(spark, data_dir, "category_nodes")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gleanery.jobs import listings as jobs
 from gleanery.jobs.listings import ListingStore
 from gleanery.operators.keyed import flag_members, unseen
-from gleanery.operators.listings import market, pages, repeats, reports, valuation, zones
+from gleanery.operators.listings import comparables, market, pages, repeats, reports, valuation, zones
 from gleanery.operators.listings.valuation import LISTING_KEY, DealRules
 from gleanery.session import together
 from gleanery.sources.history import conform
@@ -108,8 +108,8 @@ def crawl_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each crawl brought: pages, cards, unseen listings and failed zone lookups."""
     marked = pages.mark_crawl_end(materialize(_parsed_pages(spark, data_dir).distinct()))
     known = read_table(spark, data_dir, "listings").select(*LISTING_KEY).distinct()
-    advertised = pages.advertised_listings(pages.cards_of(marked.where("before_end")), _responses(spark, data_dir))
-    return pages.crawl_tallies(marked, unseen(advertised, known, LISTING_KEY))
+    new = unseen(pages.advertised_listings(pages.cards_of(marked.where("before_end"))), known, LISTING_KEY)
+    return pages.crawl_tallies(marked, zones.attach_zones(new, _responses(spark, data_dir)))
 
 
 def master_csv_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,7 +214,13 @@ def price_area_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deal_offer_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each deal, the highest price, the dearest renovation and the lowest resale price that it can bear."""
-    return valuation.offer_limits(valuation.screen_deals(_valued(spark, data_dir)))
+    return valuation.offer_limits(materialize(_valued(spark, data_dir)))
+
+
+def deal_comparables(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
+    """The premium homes of each deal's zone that are closest to it in size, and the profit that each implies."""
+    valid = _valid(spark, data_dir, "price", "area", "first_seen")
+    return comparables.nearest_in_size(materialize(_deals(valid)), valid, limit)
 
 
 def deal_sensitivity(

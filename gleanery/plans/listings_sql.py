@@ -144,11 +144,29 @@ select 'All candidates' as series, id, area, price from valued
 union all
 select 'Selected (' || label || ')', id, area, price from selected"""
 
-DEAL_OFFER_LIMITS = f"""{_ONE_RUN}
-select id, price, profit, resale_value - renovation - 40000 as max_price,
+DEAL_OFFER_LIMITS = f"""{_ONE_RUN},
+rivals as (
+    select deals.id, list(peer.price_sqm order by peer.price_sqm)[count(*) // 2 + 1] as upper_median
+    from deals join valued peer on peer.zone = deals.zone and peer.id != deals.id group by deals.id),
+limits as (
+    select *, resale_value - renovation - 40000 as by_profit,
+           greatest(price, greatest(upper_median, peer_median) * area) as by_peers
+    from deals join rivals using (id))
+select id, price, profit, least(by_profit, by_peers) as max_price,
+       if(by_peers < by_profit, 'peers', 'profit') as limited_by,
        (resale_value - price - 40000) / area as max_renovation_sqm, (total_investment + 40000) / area as min_resale_sqm,
        100 - 100 * min_resale_sqm / premium_median as safety_pct
-from deals"""
+from limits"""
+
+DEAL_COMPARABLES = f"""{_ONE_RUN}
+select deals.id,
+       row_number() over (
+           partition by deals.id order by abs(other.area - deals.area), other.first_seen desc, other.seq)::int as rank,
+       deals.zone, other.id as comparable_id, other.area as comparable_area, other.price_sqm as comparable_sqm,
+       abs(other.area - deals.area) as area_gap, other.price_sqm * deals.area - total_investment as implied_profit
+from deals join valid other on other.zone = deals.zone and other.id != deals.id
+where other.market = 'premium' and other.area > 0
+qualify rank <= 5"""
 
 DEAL_SENSITIVITY = f"""{_ONE_RUN},
 costs as (select unnest([600, 800, 1000, 1200, 1500]) as renovation_sqm),

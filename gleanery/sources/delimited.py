@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -17,12 +18,14 @@ from gleanery.sources.tables import require_columns
 
 # Cell texts that stand for a missing value.
 MISSING = ("", "N/A")
+BYTE_ORDER_MARK = "\ufeff"
 
 
 @dataclass(frozen=True)
 class Dialect:
     separator: str
     decimal_comma: bool
+    byte_order_mark: bool = False
 
     @property
     def options(self) -> dict:
@@ -87,6 +90,18 @@ def read_cells(
     return _reader(spark, dialect).schema(header).options(mode=mode, enforceSchema=False).csv(paths)
 
 
+def has_byte_order_mark(cells: DataFrame) -> bool:
+    """Whether the first of the files that ``cells`` are read from begins with the mark that spreadsheets look for."""
+    mark = BYTE_ORDER_MARK.encode()
+    return Folder(cells.sparkSession, unquote(min(cells.inputFiles()))).head(len(mark)) == mark
+
+
+def as_cells(rows: DataFrame, dialect: Dialect) -> DataFrame:
+    """``rows`` with their numbers as the dialect writes them."""
+    numbers = [field.name for field in rows.schema if dialect.decimal_comma and isinstance(field.dataType, DoubleType)]
+    return rows.withColumns({name: F.translate(F.col(name).cast("string"), ".", ",") for name in numbers})
+
+
 def _header(spark: SparkSession, paths: list[str], dialect: Dialect) -> list[str]:
     try:
         return _reader(spark, dialect).csv(paths).columns
@@ -102,9 +117,9 @@ def _reader(spark: SparkSession, dialect: Dialect) -> DataFrameReader:
 
 
 def _writer(rows: DataFrame, dialect: Dialect, partition: str | None = None) -> Writer:
-    if dialect.decimal_comma:
-        numbers = [field.name for field in rows.schema if isinstance(field.dataType, DoubleType)]
-        rows = rows.withColumns({name: F.translate(F.col(name).cast("string"), ".", ",") for name in numbers})
+    rows = as_cells(rows, dialect)
+    if dialect.byte_order_mark:
+        rows = rows.toDF(BYTE_ORDER_MARK + rows.columns[0], *rows.columns[1:])
     writer = rows.write.partitionBy(partition) if partition else rows.write
     return writer.options(**dialect.options, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv
 

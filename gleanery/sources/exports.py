@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
-from functools import partial
-from pathlib import Path
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gleanery.operators.keyed import deal_out
 from gleanery.sources.history import empty_table
 from gleanery.sources.storage import Folder
 
@@ -35,30 +31,11 @@ def write_lines(rows: DataFrame, path: str, text: Column | str, order: str) -> N
     Folder(rows.sparkSession, path).replace(rows.orderBy(order).select(text).write.text)
 
 
-def write_named_texts(rows: DataFrame, path: str, name: Column, text: Column) -> None:
-    """Write each row's ``text`` as a UTF-8 file of its own, in the folder ``export=<name>``.
+def write_named_texts(rows: DataFrame, path: str, name: Column, text: Column, shards: int) -> None:
+    """Write each row's ``text`` as a UTF-8 file of its own, in the folder ``shard=<n>/export=<name>``.
 
-    Names must be distinct and fit for a file name. On a mounted file system the tasks create the files themselves,
-    because Hadoop would start several processes for each of them.
+    Names must be distinct and fit for a file name. ``n`` is the CRC-32 of the name modulo ``shards``, so that no
+    folder has to list all of them.
     """
-    texts = rows.select(name.alias("export"), text.alias("value"))
-
-    def write_from_tasks(folder: str) -> None:
-        Folder(rows.sparkSession, folder).create()
-        save = partial(_save_texts, folder.removeprefix("file:"))
-        texts.mapInArrow(save, "export string").write.format("noop").mode("append").save()
-
-    target = Folder(rows.sparkSession, path)
-    target.replace(write_from_tasks if target.is_mounted else texts.write.partitionBy("export").text)
-
-
-def _save_texts(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each file appears by a rename, so a task that is lost or runs twice leaves no half-written one."""
-    attempt = f"_attempt-{uuid.uuid4().hex}"
-    for batch in batches:
-        for row in batch.to_pylist():
-            export = Path(folder, f"export={row['export']}")
-            export.mkdir(exist_ok=True)
-            (export / attempt).write_bytes(f"{row['value']}\n".encode())
-            (export / attempt).replace(export / "part-00000.txt")
-        yield batch.select(["export"])
+    texts = rows.select((F.crc32(name) % shards).alias("shard"), name.alias("export"), text.alias("value"))
+    Folder(rows.sparkSession, path).replace(deal_out(texts, "shard").write.partitionBy("shard", "export").text)

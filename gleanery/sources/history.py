@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from gleanery.session import broadcast_limit
 from gleanery.sources.storage import Folder
 from gleanery.sources.tables import require_columns
 
+# Up to so many values of a batch's leading key are handed to the scan one by one; of more, only their range.
+_LISTED_KEYS = 1000
+
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """Give ``rows`` the columns of ``schema``, matched by name. Absent ones are null, others are dropped."""
@@ -33,12 +37,25 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return conform(spark.range(1).select().limit(0), schema)
 
 
+class _Lot(NamedTuple):
+    """A folder that holds the lots numbered ``first`` to ``last``; ``covered`` if a merged one holds them too."""
+
+    folder: Folder
+    first: int
+    last: int
+    covered: bool
+
+
 @dataclass(frozen=True)
 class History:
-    """A stored table that grows by whole lots and never rewrites a row.
+    """A stored table that grows by whole lots, numbered from 1, and never changes a row.
 
     Adding the same rows again adds nothing, which is what makes a stopped run or a replayed stream batch safe
     to repeat. A table takes one writer at a time.
+
+    Files are sorted by key, so that a scan for a few keys skips most of them. Every ``fan_in`` lots are merged into
+    files of separate key ranges, every ``fan_in`` such merges again, and so on. The number of folders, and how often
+    a row is copied, both grow with the logarithm of the number of lots.
     """
 
     spark: SparkSession
@@ -46,38 +63,79 @@ class History:
     schema: str
     keys: Sequence[str]
     partition: str | None = None
+    fan_in: int = 16
 
-    def read(self, lot: str | None = None) -> DataFrame:
-        """All stored rows, or those of one lot. A missing table is empty; an unreadable one fails."""
-        if not Folder(self.spark, self.path).exists():
-            return empty_table(self.spark, self.schema)
-        reader = self.spark.read.schema(f"{self.schema}, lot string").option("ignoreCorruptFiles", False)
-        stored = reader.parquet(self.path)
-        return conform(stored if lot is None else stored.where(F.col("lot") == lot), self.schema)
+    def read(self, first: int = 1, last: int | None = None) -> DataFrame:
+        """All stored rows, or those of a range of lots. A missing table is empty; an unreadable one fails."""
+        return conform(self._numbered_rows(first, last), self.schema)
 
-    def stream(self) -> DataFrame:
-        """The rows as a stream, each lot as it is added. The table must exist."""
-        return conform(self.spark.readStream.schema(f"{self.schema}, lot string").parquet(self.path), self.schema)
+    def last_lot(self) -> int:
+        """The number of the latest lot; 0 if there is none."""
+        return max((lot.last for lot in self._lots()), default=0)
 
-    def lots(self) -> list[str]:
-        """The names of the lots of a table that has no ``partition``."""
-        return [entry.name.removeprefix("lot=") for entry in Folder(self.spark, self.path).entries()]
+    def near(self, batch: DataFrame) -> DataFrame:
+        """At least the stored rows whose leading key occurs in ``batch``, by a filter that reaches the files."""
+        key = self.keys[0]
+        wanted = [value for (value,) in batch.select(key).distinct().take(_LISTED_KEYS + 1)]
+        if len(wanted) <= _LISTED_KEYS:
+            return self.read().where(F.col(key).isin(wanted))
+        return self.read().where(F.col(key).between(*batch.agg(F.min(key), F.max(key)).first()))
 
-    def add(self, rows: DataFrame) -> DataFrame:
-        """Store the rows whose key is new, and return them as stored. ``rows`` holds each key once.
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not stored.
 
-        A small batch is checked against a large table by scanning the stored keys, without shuffling them.
+        Of a large table, only the parts that the batch can match are read; for a small batch, without a shuffle.
         """
         require_columns(rows.columns, self.keys, "the batch")
-        stored, folder = self.read(), Folder(self.spark, self.path)
-        if folder.exists() and folder.usage()[1] > broadcast_limit(self.spark):
-            batch = measure(rows)
-            rows, stored = batch.rows, relevant_to(stored, batch, self.keys)
-        return self.append(unseen(rows, stored, self.keys))
+        if sum(lot.folder.usage()[1] for lot in self._lots() if not lot.covered) <= broadcast_limit(self.spark):
+            return unseen(rows, self.read(), self.keys)
+        batch = measure(rows)
+        return unseen(batch.rows, relevant_to(self.near(batch.rows), batch, self.keys), self.keys)
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Store the rows whose key is new, and return them as stored. ``rows`` holds each key once."""
+        return self.append(self.unseen(rows))
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Store rows that the caller has already found to be new, and return them as stored."""
-        writer = conform(rows, self.schema).write
-        if self.partition:
-            writer = writer.partitionBy(self.partition)
-        return self.read(Folder(self.spark, self.path).add_lot(writer.parquet, partitioned=bool(self.partition)))
+        number = self.last_lot() + 1
+        self._merge_up_to(number - 1)
+        self._write(conform(rows, self.schema).withColumn("lot_no", F.lit(number)), number, number)
+        return self.read(number, number)
+
+    def _merge_up_to(self, last: int) -> None:
+        """Make the merge that is due at lot ``last``, if any. What it covers stays for its readers until the next."""
+        span = 1
+        while last and last % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        first, lots = last - span + 1, self._lots() if span > 1 else []
+        if lots and not any((lot.first, lot.last) == (first, last) for lot in lots):
+            self._write(self._numbered_rows(first, last).repartitionByRange(*self.keys), first, last)
+            for lot in lots:
+                if lot.covered:
+                    lot.folder.set_aside()
+
+    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+        folders = [self.partition] if self.partition else []
+        writer = rows.sortWithinPartitions(*folders, *self.keys).write.partitionBy(*folders)
+        Folder(self.spark, self.path).add_lot(writer.parquet, f"{first}-{last}", partitioned=bool(folders))
+
+    def _numbered_rows(self, first: int, last: int | None) -> DataFrame:
+        wanted = range(first, 2**31 if last is None else last + 1)
+        lots = [lot for lot in self._lots() if not lot.covered and lot.last >= first and lot.first < wanted.stop]
+        schema = f"{self.schema}, lot_no int"
+        if not lots:
+            return empty_table(self.spark, schema)
+        reader = self.spark.read.schema(f"{schema}, lot string").options(basePath=self.path, ignoreCorruptFiles=False)
+        rows = reader.parquet(*(lot.folder.path for lot in lots)).drop("lot")
+        whole = all(lot.first in wanted and lot.last in wanted for lot in lots)
+        return rows if whole else rows.where(F.col("lot_no").between(first, wanted.stop - 1))
+
+    def _lots(self) -> list[_Lot]:
+        root, found = Folder(self.spark, self.path), []
+        for parent in root.entries() if self.partition else [root]:
+            spans = {tuple(map(int, lot.name.removeprefix("lot=").split("-"))): lot for lot in parent.entries()}
+            for (first, last), folder in spans.items():
+                holders = sum(start <= first and last <= end for start, end in spans)
+                found.append(_Lot(folder, first, last, covered=holders > 1))
+        return found

@@ -1,18 +1,21 @@
 """Folder operations on any Hadoop file system.
 
 Output is written to a hidden staging folder and then renamed into place, so readers never see half of it.
-Nothing here deletes earlier output: what is replaced moves to ``_superseded`` beside it.
+Nothing here deletes earlier output: what is replaced moves to ``_superseded/<day>`` beside it.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
 Writer = Callable[[str], None]
 
+_SUPERSEDED = "_superseded"
+
 
 class Folder:
     """A path on the file system that the session's Hadoop settings resolve it to."""
@@ -57,6 +60,26 @@ class Folder:
         summary = self._files.getContentSummary(self._location)
         return summary.getFileCount(), summary.getLength()
 
+    def head(self, size: int) -> bytes:
+        """The first bytes of the file at the path."""
+        stream = self._files.open(self._location)
+        try:
+            return bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
+
+    def expired(self, keep_from: date, depth: int = 3) -> Iterator[Folder]:
+        """The folders of output that was superseded before the day ``keep_from``, down to ``depth`` levels below."""
+        yield from (day for day in self.child(_SUPERSEDED).entries() if day.name < keep_from.isoformat())
+        for entry in self.entries() if depth else ():
+            if self._files.getFileStatus(entry._location).isDirectory():
+                yield from entry.expired(keep_from, depth - 1)
+
+    def set_aside(self) -> None:
+        """Move what is at the path, if anything, out of the readers' sight."""
+        if self._present():
+            self.move_to(self._beside(f"{_SUPERSEDED}/{datetime.now(UTC).date()}/{self.name}-{uuid.uuid4().hex}"))
+
     def temporary_child(self, prefix: str) -> Folder:
         """Make a new, uniquely named folder inside this one. It is removed when the application ends."""
         folder = self.child(f"{prefix}-{uuid.uuid4().hex}")
@@ -73,9 +96,9 @@ class Folder:
         """Put what ``write`` writes in place of the present content, which ``write`` may still read."""
         ready = self._beside(f"_ready-{self.name}")
         staged = self._staged(write)
-        ready._set_aside()
+        ready.set_aside()
         staged.move_to(ready)
-        self._set_aside()
+        self.set_aside()
         ready.move_to(self)
 
     def add_lot(self, write: Writer, lot: str | None = None, partitioned: bool = False) -> str:
@@ -103,7 +126,3 @@ class Folder:
 
     def _beside(self, name: str) -> Folder:
         return Folder(self._spark, f"{self._parent}/{name}")
-
-    def _set_aside(self) -> None:
-        if self._present():
-            self.move_to(self._beside(f"_superseded/{self.name}-{uuid.uuid4().hex}"))

@@ -35,9 +35,18 @@ SCHEMAS = {
     "feed_snapshots": "feed_id bigint, pass_no int, channel string, captured_at timestamp, html string",
     "doc_pages": "doc_id bigint, page_no int, path string, text string",
     "card_drafts": "doc_id bigint, para_no int, explanation string, cloze string",
+    "menu_responses": "seq bigint, menu_id bigint, fetched_at timestamp, status int, body string, error string",
 }
 # The tables that hold unparsed HTML, XML or JSON.
-RAW_TABLES = ("listing_pages", "zone_responses", "sitemaps", "fetch_log", "category_pages", "feed_snapshots")
+RAW_TABLES = (
+    "listing_pages",
+    "zone_responses",
+    "sitemaps",
+    "fetch_log",
+    "category_pages",
+    "feed_snapshots",
+    "menu_responses",
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -10,12 +10,15 @@ from gleanery.jobs.catalog import CatalogStore, parse_once
 from gleanery.operators.catalog.labels import Vocabulary
 from gleanery.operators.catalog.payloads import MAX_ATTEMPTS, rejected
 from gleanery.operators.catalog.products import catalog_rows
+from gleanery.operators.keyed import unseen
 from gleanery.session import together
+from gleanery.sources.exports import read_report, write_table
 from gleanery.sources.history import History
-from gleanery.streaming.redeliveries import drop_redeliveries
-from gleanery.streaming.runs import for_each_batch, keep_table
+from gleanery.sources.scratch import materialize
+from gleanery.streaming.runs import for_each_batch
 
 REJECT_SCHEMA = "seq bigint, code string, reason string, body string"
+REQUEST_SCHEMA = "hour_start timestamp, seq bigint, attempt int, status int, error string"
 HEALTH_SCHEMA = (
     "hour_start timestamp, requests bigint, ok bigint, not_found bigint, throttled bigint, timeouts bigint,"
     " other bigint, needs_attention boolean"
@@ -43,25 +46,34 @@ def append_products(
     for_each_batch(fetch_log, f"{store.root}/checkpoints/products", handle)
 
 
-def hourly_health(fetch_log: DataFrame) -> DataFrame:
-    """Requests per UTC hour by outcome. An hour needs attention after a timeout or a request throttled to the end."""
+def hourly_health(requests: DataFrame) -> DataFrame:
+    """Distinct requests per hour by outcome. An hour needs attention after a timeout or a throttled last attempt."""
     timeout = "status is null and error <=> 'timeout'"
-    requests = fetch_log.select("seq", utc_hour("fetched_at").alias("hour_start"), "attempt", "status", "error")
-    return (
-        drop_redeliveries(requests, ["seq"])
-        .groupBy("hour_start")
-        .agg(
-            F.count("*").alias("requests"),
-            F.expr("count_if(status = 200) as ok"),
-            F.expr("count_if(status = 404) as not_found"),
-            F.expr("count_if(status = 429) as throttled"),
-            F.expr(f"count_if({timeout}) as timeouts"),
-            F.expr(f"count(*) - count_if(status in (200, 404, 429) or {timeout}) as other"),
-            F.expr(f"count_if({timeout} or status = 429 and attempt >= {MAX_ATTEMPTS}) > 0 as needs_attention"),
-        )
+    return requests.groupBy("hour_start").agg(
+        F.count("*").alias("requests"),
+        F.expr("count_if(status = 200) as ok"),
+        F.expr("count_if(status = 404) as not_found"),
+        F.expr("count_if(status = 429) as throttled"),
+        F.expr(f"count_if({timeout}) as timeouts"),
+        F.expr(f"count(*) - count_if(status in (200, 404, 429) or {timeout}) as other"),
+        F.expr(f"count_if({timeout} or status = 429 and attempt >= {MAX_ATTEMPTS}) > 0 as needs_attention"),
     )
 
 
 def watch_requests(store: CatalogStore, fetch_log: DataFrame) -> None:
-    """Keep the report ``fetch_health`` up to date. There is no watermark: a late row counts in its own hour."""
-    keep_table(hourly_health(fetch_log), f"{store.root}/checkpoints/health", store.report("fetch_health"))
+    """Keep the report ``fetch_health`` up to date. A row counts once, in its own UTC hour, however late it comes.
+
+    The stream has no state in memory. Requests are stored by hour, and since a redelivery falls into the hour of its
+    original, a batch needs to read and count again only the hours that it touches.
+    """
+    seen = History(store.spark, f"{store.root}/requests", REQUEST_SCHEMA, ["hour_start", "seq"])
+
+    def handle(batch: DataFrame) -> None:
+        requests = batch.select(utc_hour("fetched_at").alias("hour_start"), "seq", "attempt", "status", "error")
+        requests = materialize(requests.distinct())
+        seen.add(requests)
+        recounted = materialize(hourly_health(seen.near(requests)))
+        earlier = read_report(store.spark, store.report("fetch_health"), HEALTH_SCHEMA)
+        write_table(unseen(earlier, recounted, ["hour_start"]).unionByName(recounted), store.report("fetch_health"))
+
+    for_each_batch(fetch_log, f"{store.root}/checkpoints/health", handle)

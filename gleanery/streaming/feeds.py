@@ -31,7 +31,7 @@ def collect_titles(root: str, snapshots: DataFrame, rules: StopRules = StopRules
 
     def handle(batch: DataFrame) -> None:
         feeds = measure(batch.select("feed_id").distinct())
-        earlier = materialize(lookup(stored.read(), feeds, ["feed_id"], "pass_no", "left_semi"))
+        earlier = materialize(lookup(stored.near(feeds.rows), feeds, ["feed_id"], "pass_no", "left_semi"))
         passes = earlier.unionByName(parse_snapshots(batch), allowMissingColumns=True)
         stored_first = first_per_key(passes, stored.keys, F.isnull("total"))
         stored.append(unseen(handled_passes(stored_first, rules), earlier, stored.keys))

@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.jobs.listings import ListingStore, dated, merge_sightings
-from gleanery.operators.joins import lookup, measure
 from gleanery.operators.listings import valuation
 from gleanery.operators.listings.pages import cards_of, parse_pages
 from gleanery.operators.listings.reports import alert_messages
 from gleanery.operators.listings.valuation import DealRules
 from gleanery.operators.listings.zones import province, response_zone
 from gleanery.session import together
+from gleanery.sources.exports import read_report, write_table
 from gleanery.streaming.redeliveries import drop_redeliveries
-from gleanery.streaming.runs import append_table, for_each_batch, keep_table
+from gleanery.streaming.runs import append_table, for_each_batch
 
 SUPPLY_SCHEMA = "window_start date, market string, province string, listings bigint, mean_sqm double, min_sqm double"
 LOOKUP_SCHEMA = (
@@ -29,34 +29,20 @@ def ingest_listings(store: ListingStore, sightings: DataFrame) -> None:
     for_each_batch(sightings, f"{store.root}/checkpoints/ingest", lambda batch: merge_sightings(store, batch))
 
 
-def unseen_lately(sightings: DataFrame, horizon: timedelta) -> DataFrame:
-    """One sighting of each listing within ``horizon``, for consumers that need bounded state rather than masters.
-
-    Unlike the ingest, this forgets a listing after that time and drops sightings that come later than that.
-    """
-    timed = sightings.withColumn("seen_at", F.expr("timestamp_seconds(86400L * unix_date(first_seen))"))
-    recent = timed.withWatermark("seen_at", f"{int(horizon.total_seconds())} seconds")
-    return recent.dropDuplicatesWithinWatermark(list(valuation.LISTING_KEY)).drop("seen_at")
-
-
 def alert_on_deals(store: ListingStore, sightings: DataFrame, rules: DealRules = DealRules()) -> None:
-    """Admit each batch, value again every unrecorded home in the zones that it touches, and alert once per deal.
+    """Admit each batch, value every unrecorded home again, and alert once per deal.
 
-    The figures of other zones have not moved, so their homes need no second look. A deal is recorded on the latest
-    scan day in the batch that made it one. Alerts are made from the deals stored for that day, so a batch that
+    All zones are valued, since other jobs may have added to the masters and the rules may have changed. A deal is
+    recorded on the latest scan day in the batch. Alerts are made from the deals stored for that day, so a batch that
     stopped between the two writes still sends them when it is replayed.
     """
 
     def handle(batch: DataFrame) -> None:
-        zones = batch.groupBy("zone").agg(F.max("first_seen").alias("day"))
-        _, touched = together(store.spark, lambda: merge_sightings(store, batch), lambda: measure(zones, F.max("day")))
-        (day,) = touched.totals
+        _, (day,) = together(store.spark, lambda: merge_sightings(store, batch), batch.agg(F.max("first_seen")).first)
         valid = valuation.valid_listings(store.masters.read())
-        if touched.is_small:
-            valid = lookup(valid, touched, ["zone"], "id", "left_semi")
         valued = valuation.value_listings(valid, rules, recorded=store.deals.read())
         store.deals.append(dated(valuation.screen_deals(valued, rules), day))
-        store.outbox.add(alert_messages(store.deals.read().where(F.col("recorded_on") == day)))
+        store.outbox.add(alert_messages(store.deals.read().where(F.col("recorded_on").eqNullSafe(day))))
 
     for_each_batch(sightings, f"{store.root}/checkpoints/alerts", handle)
 
@@ -71,13 +57,25 @@ def supply_windows(listings: DataFrame, days: int = 2) -> DataFrame:
 
 
 def track_supply(store: ListingStore, sightings: DataFrame) -> None:
-    """Admit the sightings, then bring the report ``recent_supply`` up to date from what the masters gained.
+    """Admit each batch, then add what the masters have gained to the report ``recent_supply``.
 
-    There is no watermark: a listing counts in its own windows however late it comes.
+    The report notes the ``last_lot`` that it has counted, so nothing counts twice. There is no watermark: a listing
+    counts in its own windows however late it comes.
     """
-    ingest_listings(store, sightings)
-    windows = supply_windows(store.masters.stream())
-    keep_table(windows, f"{store.root}/checkpoints/supply", store.report("recent_supply"))
+
+    def handle(batch: DataFrame) -> None:
+        merge_sightings(store, batch)
+        earlier = read_report(store.spark, store.report("recent_supply"), f"{SUPPLY_SCHEMA}, last_lot int")
+        (counted,), last = earlier.select("last_lot").first() or (0,), store.masters.last_lot()
+        windows = earlier.drop("last_lot").unionByName(supply_windows(store.masters.read(counted + 1, last)))
+        merged = windows.groupBy("window_start", "market", "province").agg(
+            F.sum("listings").alias("listings"),
+            F.expr("sum(mean_sqm * listings) / sum(listings) as mean_sqm"),
+            F.min("min_sqm").alias("min_sqm"),
+        )
+        write_table(merged.withColumn("last_lot", F.lit(last)), store.report("recent_supply"))
+
+    for_each_batch(sightings, f"{store.root}/checkpoints/supply", handle)
 
 
 def card_lookups(

@@ -9,17 +9,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def drop_redeliveries(
-    stream: DataFrame, keys: Sequence[str], time: str | None = None, lateness: timedelta = timedelta()
-) -> DataFrame:
-    """Each key's row once. Given an event ``time``, keys are forgotten and rows dropped beyond that ``lateness``.
+def drop_redeliveries(stream: DataFrame, keys: Sequence[str], time: str, lateness: timedelta) -> DataFrame:
+    """Each key's row once. Beyond that ``lateness`` of their event ``time``, keys are forgotten and rows dropped.
 
     Spark's streaming deduplication shuffles every row to the task that owns its key. Copies are therefore first
     merged where they arrive, so that a flood of them cannot swamp that task.
     """
     merged = stream.mapInArrow(_distinct_rows, stream.schema)
-    if time is None:
-        return merged.dropDuplicates(list(keys))
     # A row exactly on the watermark would be dropped, hence the extra second.
     return merged.withWatermark(time, f"{int(lateness.total_seconds()) + 1} seconds").dropDuplicates([*keys, time])
 

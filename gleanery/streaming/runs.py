@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import threading
 from collections.abc import Callable
 
@@ -9,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from gleanery.session import overridden, shuffle_tasks
-from gleanery.sources.exports import write_table
 from gleanery.sources.storage import Folder
 
+log = logging.getLogger(__name__)
+
 _PLAIN_RENAMES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 # A stream copies the session's settings as it starts, so streams start one at a time.
 _STARTING = threading.Lock()
@@ -22,12 +24,6 @@ def for_each_batch(stream: DataFrame, checkpoint: str, handle: Callable[[DataFra
     _catch_up(stream.sparkSession, stream.writeStream.foreachBatch(lambda batch, _: handle(batch)), checkpoint)
 
 
-def keep_table(totals: DataFrame, checkpoint: str, path: str) -> None:
-    """After each batch, replace the table at ``path`` with a streaming aggregate whose size the calendar bounds."""
-    writer = totals.writeStream.outputMode("complete").foreachBatch(lambda rows, _: write_table(rows, path))
-    _catch_up(totals.sparkSession, writer, checkpoint)
-
-
 def append_table(stream: DataFrame, checkpoint: str, path: str) -> None:
     """Append each row to the Parquet table at ``path``, exactly once."""
     _catch_up(stream.sparkSession, stream.writeStream.format("parquet").option("path", path), checkpoint)
@@ -47,3 +43,6 @@ def _catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) ->
     with _STARTING, overridden(spark, settings):
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
+    late = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
+    if late:
+        log.warning("%d rows came too late for the stream at %s and were left out", late, checkpoint)

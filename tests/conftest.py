@@ -19,6 +19,11 @@ def pytest_addoption(parser):
     )
 
 
+def pytest_configure(config):
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise pytest.UsageError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+
+
 def pytest_generate_tests(metafunc):
     if "tables" in metafunc.fixturenames:
         metafunc.parametrize("tables", metafunc.config.getoption("tables").split(","), indirect=True, scope="session")

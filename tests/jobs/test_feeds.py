@@ -16,7 +16,7 @@ SNAPSHOTS = [snapshot(1, "bA"), *(snapshot(n, "AbC") for n in range(2, 8)), snap
 )
 def test_each_feed_with_titles_gets_a_sorted_export(spark, tmp_path, rules, titles):
     collect_feeds(frame(spark, "feed_snapshots", SNAPSHOTS), str(tmp_path), NOW, rules)
-    (export,) = (tmp_path / "exports/20250701_083000").iterdir()
+    (export,) = (tmp_path / "exports/20250701_083000").glob("shard=*/*")
     assert export.name == f"export=feed_1_top_{len(titles)}_20250701_083000"
     assert text_lines(export) == list(titles)
 

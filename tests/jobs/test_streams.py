@@ -6,11 +6,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gleanery.jobs.catalog import CatalogStore
-from gleanery.jobs.listings import ListingStore
+from gleanery.jobs.listings import ListingStore, find_deals, merge_sightings
 from gleanery.operators.feeds.collection import StopRules, admitted_titles
 from gleanery.sources.tables import read_arrivals
 from gleanery.streaming import catalog, feeds, listings
-from gleanery.streaming.runs import append_table
 from tests.examples import HOMES, NOW, home, payload, result_page, snapshot, zone_answer
 from tests.support import frame, values
 
@@ -37,8 +36,7 @@ def test_supply_counts_late_listings_and_nothing_twice(spark, tmp_path, deliver)
     store, late = ListingStore(spark, str(tmp_path)), date(2020, 1, 2)
     listings.track_supply(store, deliver("listings", [home("f1", 9, seq=2), home("f1", 1000)]))
     listings.track_supply(store, deliver("listings", [home("f1", 1000), home("f2", 3000, seq=3, first_seen=late)]))
-    for stream in ("ingest", "supply"):
-        forget_last_commit(tmp_path, stream)
+    forget_last_commit(tmp_path, "supply")
     listings.track_supply(store, deliver("listings", [home("f3", 2000, seq=4)]))
     assert values(store.masters.read(), "id", "price_sqm") == [("f1", 1000), ("f2", 3000), ("f3", 2000)]
     assert values(spark.read.parquet(store.report("recent_supply")), "window_start", "listings", "mean_sqm") == [
@@ -59,11 +57,25 @@ def test_a_batch_that_stopped_before_its_alerts_sends_them_once(spark, tmp_path,
     assert values(store.outbox.read(), "id") == ["f1", "f5"]
 
 
-def test_a_horizon_bounds_the_memory_of_seen_listings(spark, tmp_path, deliver):
-    for day, keys in [(1, "aa"), (2, "ab"), (20, "c"), (21, "d"), (22, "a")]:
-        stream = deliver("listings", [home(key, 1000, first_seen=date(2025, 6, day)) for key in keys])
-        append_table(listings.unseen_lately(stream, timedelta(days=2)), f"{tmp_path}/checkpoint", f"{tmp_path}/out")
-    assert values(spark.read.parquet(f"{tmp_path}/out"), "id") == list("aabcd")
+def test_alerts_on_a_stocked_store_are_those_of_the_deal_job(spark, tmp_path, deliver, either_join):
+    streamed, batched = (ListingStore(spark, f"{tmp_path}/{name}") for name in ("streamed", "batched"))
+    elsewhere = [home("f9", 1000, zone="0-EU-IT-LU-01")]
+    merge_sightings(streamed, frame(spark, "listings", HOMES))
+    listings.alert_on_deals(streamed, deliver("listings", elsewhere))
+    merge_sightings(batched, frame(spark, "listings", HOMES + elsewhere))
+    find_deals(batched, NOW - timedelta(days=1), charts=False)
+    assert values(streamed.deals.read()) == values(batched.deals.read())
+    assert values(streamed.outbox.read()) == values(batched.outbox.read())
+    assert (values(streamed.deals.read(), "id"), values(streamed.outbox.read(), "id")) == (["f1", "f4"], ["f1"])
+
+
+def test_supply_starts_on_an_empty_inbox_and_counts_what_other_jobs_stored(spark, tmp_path, deliver):
+    store = ListingStore(spark, str(tmp_path))
+    (tmp_path / "inbox/listings").mkdir(parents=True)
+    listings.track_supply(store, read_arrivals(spark, f"{tmp_path}/inbox/listings", "listings"))
+    merge_sightings(store, frame(spark, "listings", [home("f1", 1000)]))
+    listings.track_supply(store, deliver("listings", [home("f2", 2000)]))
+    assert values(spark.read.parquet(store.report("recent_supply")), "listings", "mean_sqm") == [(2, 1500)] * 2
 
 
 def test_cards_meet_responses_that_are_three_days_late_or_early(spark, tmp_path, deliver):
@@ -98,6 +110,7 @@ def test_health_counts_a_late_request_in_its_own_hour_and_a_redelivered_one_once
         (long_ago.replace(minute=0), 1, True),
         (NOW.replace(minute=0), 1, False),
     ]
+    assert not (tmp_path / "checkpoints/health/state").exists()
 
 
 def test_idle_streaks_span_batches_and_an_ended_feed_stays_ended(spark, tmp_path, deliver):

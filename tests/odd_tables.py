@@ -27,7 +27,7 @@ FOODS = {
 
 def odd_tables(seed=1):
     makers = [listings, listing_pages, zone_responses, sitemaps, fetch_log, products]
-    makers += [category_nodes, category_pages, scenarios, feed_snapshots, doc_pages, card_drafts]
+    makers += [category_nodes, category_pages, scenarios, feed_snapshots, doc_pages, card_drafts, menu_responses]
     return {make.__name__: make(Random(seed)) for make in makers}
 
 
@@ -329,3 +329,25 @@ def card_drafts(dice):
         for para_no in dice.sample(range(1, 9), 7)
     ]
     return _redelivered(dice, rows)
+
+
+def menu_responses(dice):
+    ids = [*NODE_IDS[:8], *map(str, NODE_IDS[:8]), 7, "007"]
+    flaws = [{"id": value} for value in (None, "x", "", " 7", "7\n", "٧", -1, 7.0, 2**63, True, [7])]
+    flaws += [{"label": 5}, {"label": {}}, {"parentMenuItemId": "null"}, {"parentMenuItemId": 1.5}]
+
+    def item():
+        sound = {"id": dice.choice(ids), "label": dice.choice(TEXTS), "parentMenuItemId": dice.choice([None, *ids])}
+        return sound | dice.choice([{}, {"ID": "x", "children": [{"id": None}]}])
+
+    def body():
+        items = [item() for _ in range(dice.randint(1, 12))]
+        whole = json.dumps({"topMenuItems": [None], "leftMenuItems": items})
+        unsound = dice.choice([item() | dice.choice(flaws)] * 4 + [None, 7, {"id": 7, "label": "no parent key"}])
+        shapes = [None, "", "<html>", whole[:-1], f"{whole} x", f"[{whole}]", '{"leftMenuItems": []}']
+        shapes += [json.dumps({"leftMenuItems": value}) for value in (items[0], json.dumps(items))]
+        return dice.choice([whole, json.dumps({"leftMenuItems": [*items, unsound]}), dice.choice(shapes)])
+
+    statuses = [200] * 6 + [500, None]
+    rows = [(seq, dice.randint(1, 25), START, dice.choice(statuses), body()) for seq in range(250)]
+    return _redelivered(dice, rows)

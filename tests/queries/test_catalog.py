@@ -4,6 +4,7 @@ import pytest
 
 from gleanery.plans import catalog, catalog_sql
 from tests.brute_force import catalog as brute_force
+from tests.brute_force import menus
 from tests.support import assert_same_rows, rows_of, values
 
 STATED_IN_SQL = {
@@ -46,6 +47,11 @@ def test_equals_brute_force(run, tables, name):
     assert_same_rows(run(getattr(catalog, name)), getattr(brute_force, name)(tables))
 
 
+@pytest.mark.parametrize("name", ["menu_entries", "menus_to_map"])
+def test_raw_menus_equal_brute_force(run, tables, name):
+    assert_same_rows(run(getattr(catalog, name)), getattr(menus, name)(tables))
+
+
 def test_sitemap_health_names_the_fault_of_each_broken_sitemap(run, tables):
     health = run(catalog.sitemap_health)
     assert_same_rows(health.drop("fault"), brute_force.sitemap_health(tables))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from gleanery.operators.components import connected_components
 from gleanery.operators.hierarchy import ancestor_chains
 from gleanery.operators.joins import blocked_join, lookup, measure
-from gleanery.operators.keyed import merge_history
 from gleanery.operators.medians import exact_medians
 from gleanery.session import overridden
 from tests.support import frame, physical_plan, values
@@ -99,10 +98,3 @@ def test_components_close_long_paths_and_stars(spark):
     edges = [*zip(path, path[1:]), *((node, star[0]) for node in star), (-1, -1)]
     found = connected_components(frame(spark, "a bigint, b bigint", edges))
     assert values(found) == sorted((node, min(part)) for part in (path, star) for node in part)
-
-
-def test_merging_keeps_stored_rows_and_can_be_repeated(spark):
-    history = frame(spark, "id string, price int", [("1", None)])
-    batch = frame(spark, "seq int, price int, id string", [(1, 10, "1"), (3, 30, "01"), (2, 20, "01")])
-    merged = merge_history(history, batch, ["id"], "seq")
-    assert values(merged) == [("01", 20, 2), ("1", None, None)] == values(merge_history(merged, batch, ["id"], "seq"))

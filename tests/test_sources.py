@@ -1,7 +1,9 @@
 """Reading and writing files. The corrupt ones are made up for the tests."""
 
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from random import Random
+from zlib import crc32
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -92,12 +94,22 @@ def test_a_replacement_that_stopped_between_its_renames_is_finished(spark, tmp_p
     assert values(read_csv(spark, str(tmp_path / "report"), PRICES, COMMA)) == [("a", 1.0)]
 
 
-@pytest.mark.parametrize("is_mounted", [True, False])
-def test_named_texts_get_a_folder_each_on_any_file_system(spark, tmp_path, monkeypatch, is_mounted):
-    monkeypatch.setattr(Folder, "is_mounted", is_mounted)
+def test_superseded_output_expires_by_the_day(spark, tmp_path):
+    for key in "ab":
+        write_csv(frame(spark, PRICES, [(key, 1.0)]), str(tmp_path / "reports/prices"), COMMA)
+    store, today = Folder(spark, str(tmp_path)), datetime.now(UTC).date()
+    assert list(store.expired(today - timedelta(days=1))) == []
+    (expired,) = store.expired(today + timedelta(days=1))
+    assert text_lines(expired.path.removeprefix("file:")) == ["id,price", "a,1.0"]
+
+
+@pytest.mark.parametrize("root", ["{}", "viewfs://exports/mounted"])
+def test_named_texts_get_a_folder_each_on_any_file_system(spark, tmp_path, root):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.exports.link./mounted", tmp_path.as_uri())
     texts = frame(spark, "name string, text string", [("a", "è\n2"), ("b", "3")])
-    write_named_texts(texts, str(tmp_path / "my texts"), F.col("name"), F.col("text"))
-    assert [text_lines(tmp_path / f"my texts/export={name}") for name in "ab"] == [["è", "2"], ["3"]]
+    write_named_texts(texts, f"{root.format(tmp_path)}/my texts", F.col("name"), F.col("text"), shards=7)
+    exports = [tmp_path / f"my texts/shard={crc32(name.encode()) % 7}/export={name}" for name in "ab"]
+    assert list(map(text_lines, exports)) == [["è", "2"], ["3"]]
 
 
 @pytest.mark.parametrize("broadcast_limit", ["10MB", "200", "-1"])
@@ -111,6 +123,36 @@ def test_a_history_keeps_the_first_row_of_each_key(spark, tmp_path, broadcast_li
     assert values(history.read()) == [("01", 3.0), ("1", None)]
 
 
+@pytest.mark.parametrize("partition", [None, "side"])
+def test_merging_lots_keeps_every_row_and_its_lot(spark, tmp_path, partition):
+    history = History(spark, str(tmp_path / "history"), "id int, side string", ["id"], partition, fan_in=2)
+    rows = [(number, "ab"[number % 3 == 0]) for number in range(1, 10)]
+    for row in rows:
+        before = history.read()
+        assert values(history.add(frame(spark, history.schema, {rows[0], row}))) == [row]
+        assert values(before) == rows[: row[0] - 1]
+    assert values(history.read()) == rows and values(history.read(3, 5)) == rows[2:5]
+    assert {Path(name).parent.name for name in history.read().inputFiles()} == {"lot=1-8", "lot=9-9"}
+
+
+def rows_scanned(rows):
+    execution = rows._jdf.queryExecution()
+    execution.toRdd().count()
+    return execution.executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
+@pytest.mark.parametrize("keys", [range(5, 400_000, 199_999), range(70_000, 70_500), range(70_000, 75_000)])
+def test_a_small_batch_reads_only_part_of_a_large_history(spark, tmp_path, keys):
+    history = History(spark, str(tmp_path / "history"), "id bigint", ["id"], fan_in=2)
+    for ids in (spark.range(0, 400_000, 2), spark.range(1, 400_000, 2), spark.range(-1, 0)):
+        history.append(ids.repartition(4))
+    batch = spark.range(keys.start, keys.stop, keys.step)
+    assert set(keys) <= set(values(history.near(batch)))
+    assert rows_scanned(history.near(batch)) <= 80_000
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        assert values(history.add(batch.union(spark.range(-2, 0)))) == [-2]
+
+
 def test_an_unreadable_history_fails_and_is_left_untouched(spark, tmp_path):
     history = History(spark, str(tmp_path / "history"), PRICES, ["id"])
     history.add(frame(spark, PRICES, [("1", 1.0)]))
