@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from gleanery.llm.frames import carrying, frugal_disk
 from gleanery.llm.shingles import with_shingles
-from gleanery.llm.token_groups import GROUP_TOKENS, least_overlap, linked_sets
+from gleanery.llm.token_groups import GROUP_TOKENS, linked_sets
 from gleanery.operators.components import connected_components
 from gleanery.operators.joins import lookup
 from gleanery.sources.scratch import materialize
 
 # How much more of a set than it may differ by is looked at to see whether it can have a partner, in percent.
-_MARGIN = 5
+# It has no effect on the result. It must outweigh the stock phrases that any text shares with a large corpus.
+_MARGIN = 10
 
 
 @dataclass(frozen=True)
@@ -88,19 +89,19 @@ def _with_possible_partners(sets: DataFrame, percent: int) -> DataFrame:
     """The sets of whose lowest tokens enough are among the lowest of other sets.
 
     If two sets overlap in ``n`` tokens, the lowest ``k`` of these lie within the lowest ``size - n + k`` of both. So
-    the listed tokens of a linked set include a margin of the overlap, and one more, that its partner lists too.
+    two linked sets both list their whole overlap, or as many of its tokens as the margin of the larger set.
     """
     cells = sets.select("set_id", F.explode("tokens").alias("token"))
     owners = cells.groupBy("token").agg(F.count("*").alias("sets"), F.min("set_id").alias("set_id"))
     unique = owners.where("sets = 1").groupBy("set_id").agg(F.count("*").alias("unshared"))
     listed = sets.withColumn("listed", F.size("tokens")).drop("tokens").join(unique.hint("merge"), "set_id", "left")
-    possible = listed.where(100 * F.expr("listed - nvl(unshared, 0)") > _MARGIN * least_overlap(percent))
+    possible = listed.where(f"100 * (bigint(listed) - nvl(unshared, 0)) >= {min(_MARGIN, percent)} * size")
     return possible.selectExpr("set_id", "doc_id", "copies", "digest as wanted")
 
 
 def _whole_sets(docs: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
     """Shingles take more room than the text they come from, so they are made again for the few that need them."""
-    shingled = with_shingles(docs.join(candidates, "doc_id"), width).where("digest = wanted")
+    shingled = with_shingles(docs.join(candidates.hint("merge"), "doc_id"), width).where("digest = wanted")
     return shingled.select("doc_id", "set_id", "size", "copies", "tokens").distinct().drop("doc_id")
 
 

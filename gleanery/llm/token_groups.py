@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.operators.joins import lookup, measure
@@ -48,11 +48,6 @@ def linked_sets(sets: DataFrame, percent: int, group_tokens: int = GROUP_TOKENS)
     return visits.mapInArrow(open_groups, "set_id bigint, anchor bigint, links bigint")
 
 
-def least_overlap(percent: int) -> Column:
-    """How many of its tokens a set of ``size`` shares with any set that it is linked with."""
-    return F.expr(f"(size * {percent} + 99) div 100")
-
-
 def _shared_tokens(sets: DataFrame, percent: int) -> DataFrame:
     """The sets that may have a link, with the ``tokens`` that others have too, their ``probes`` and a group ``key``.
 
@@ -67,7 +62,7 @@ def _shared_tokens(sets: DataFrame, percent: int) -> DataFrame:
         .groupBy("set_id")
         .agg(F.sort_array(F.collect_list(F.struct("sets", "token"))).alias("ranked"))
         .join(sets.drop("tokens").hint("merge"), "set_id")
-        .withColumn("spare", F.size("ranked") - least_overlap(percent))
+        .withColumn("spare", F.expr(f"size(ranked) - (size * {percent} + 99) div 100"))
         .withColumn("usual", F.expr("ranked[size(ranked) div 2].sets"))
     )
     return ranked.where("spare >= 0").selectExpr(
