@@ -25,7 +25,7 @@ from gleanery.sources.scratch import materialize
 GROUP_TOKENS = 1 << 17
 # A member weighs at least this share of a group, which bounds the number of members too.
 _LEAST_WEIGHT = 1 / 1024
-_PRODUCT_COLUMNS = 2048
+_CELLS_AT_ONCE = 1 << 22
 
 
 def linked_sets(sets: DataFrame, percent: int, group_tokens: int = GROUP_TOKENS) -> DataFrame:
@@ -142,8 +142,9 @@ def _open_group(visitors: pa.Array | None, group: pa.Array, token_union: pa.Arra
         queries = queries.only(qualifies)
 
     overlaps = np.zeros((len(queries.ids), len(members.ids)), np.int64)
-    for first in range(0, len(union), _PRODUCT_COLUMNS):
-        width = min(_PRODUCT_COLUMNS, len(union) - first)
+    columns = _CELLS_AT_ONCE // sum(overlaps.shape)
+    for first in range(0, len(union), columns):
+        width = min(columns, len(union) - first)
         overlaps += (queries.block(first, width) @ members.block(first, width).T).astype(np.int64)
     linked = 100 * overlaps >= percent * (queries.sizes[:, None] + members.sizes - overlaps)
     linked[queries.ids[:, None] == members.ids] = True
