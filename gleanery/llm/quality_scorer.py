@@ -57,9 +57,7 @@ def train_quality_scorer(
     worded = texts.where(F.col("text").rlike(r"\S"))
     sample = deal_out(bounded_sample(worded, F.col("draw"), sample_size, labels.documents), "draw")
     labelled = with_statistics(sample).select("draw", "text", labels.posterior().alias("label"))
-    featured = with_kernel_columns(
-        deal_out(labelled, "label", "draw"), "text", _feature_lists, "buckets array<int>, values array<float>"
-    )
+    featured = with_kernel_columns(labelled, "text", _feature_lists, "buckets array<int>, values array<float>")
     return QualityScorer(*_fit_regression(featured.drop("text").toArrow().sort_by("draw"), steps), labels)
 
 

@@ -60,7 +60,8 @@ def test_scores_may_tie_and_need_not_follow_the_order_of_merging():
 
 def test_any_ids_are_decoded_as_by_the_library(library, model):
     dice = Random(15)
-    special = [0, 1, 2, *(model.byte_ids[byte] for byte in "é€ ▁".encode()), model.pieces[" "][0], model.pieces["  "][0]]
+    special = [0, 1, 2, *(model.byte_ids[byte] for byte in "é€ ▁".encode())]
+    special += [model.pieces[spaces][0] for spaces in (" ", "  ")]
     lists = [dice.choices([*special, *dice.sample(range(32_000), 6)], k=dice.randint(0, 7)) for _ in range(3000)]
     decoded = PieceDecoder(model).decode(pa.array([*lists, None], IDS))
     assert decoded.to_pylist() == [library.decode(ids) for ids in [*lists, []]]
