@@ -78,7 +78,7 @@ class CatalogStore:
         return ids if products is None else ids.unionByName(products.select("id"))
 
     def category_map(self) -> DataFrame:
-        """``category_id`` and ``path`` as a map job wrote them, if one has. An id of several menus follows the latest."""
+        """``category_id`` and ``path`` from the last map job, if any. An id of several menus follows the latest."""
         cells = read_cells(self.spark, [self.map_path], SEMICOLON, required=["category_id", "path"])
         if cells is None:
             return empty_table(self.spark, "category_id string, path string")

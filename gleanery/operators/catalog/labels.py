@@ -75,6 +75,11 @@ class Vocabulary:
     min_similarity: float = 85
     lenient: bool = False
 
+    def sure_labels(self, nutrient: str) -> list[str]:
+        """The dictionary's labels for a nutrient that are clean, and that the ignore list does not overrule."""
+        clean = (label for label in self.exact.get(nutrient, ()) if re.fullmatch(_CLEAN, label))
+        return [label for label in clean if not any(term in label for term in self.ignored)]
+
     def nutrient_at(self, place: str) -> str:
         """SQL for the nutrient whose name has the given place, from 0."""
         return f"get(array({', '.join(map(sql_text, self.names))}), {place})"

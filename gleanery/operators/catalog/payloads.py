@@ -6,7 +6,7 @@ on streams as it does on tables. Redelivered payloads stay repeated until the ca
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,10 +83,18 @@ def _irregular(keys: Column) -> Column:
     return let(F.when(F.isnotnull(keys), product), opened)
 
 
-def with_cells(payloads: DataFrame, sources: Sequence[str] = ("json", "html")) -> DataFrame:
-    """Turn ``entries`` into ``cells``: the ``source``, ``position``, ``label`` and ``value`` of each nutrition row."""
-    readers = {"json": _structured_rows, "html": _html_rows}
-    tables = with_computed(payloads, **{f"_{source}": readers[source]() for source in sources})
+def with_cells(
+    payloads: DataFrame, sources: Sequence[str] = ("json", "html"), suffices: Callable[[Column], Column] | None = None
+) -> DataFrame:
+    """Turn ``entries`` into ``cells``: the ``source``, ``position``, ``label`` and ``value`` of each nutrition row.
+
+    The HTML table is left unparsed where a row of the structured one ``suffices``.
+    """
+    tables, html = with_computed(payloads, _json=_structured_rows()), _first_entry("label", HTML_LABEL, "value")
+    if suffices:
+        html = F.when(F.exists("_json", suffices), None).otherwise(html)
+    if "html" in sources:
+        tables = with_computed(tables, _html=_html_rows(html))
     numbered = (
         f"transform(_{source}, (row, n) -> struct('{source}' as source, n + 1 as position, row.label, row.value))"
         for source in sources
@@ -111,14 +119,14 @@ def _structured_rows() -> Column:
     return F.coalesce(let(_first_entry("type", STRUCTURED_TYPE, "cells"), rows), F.array())
 
 
-def _html_rows() -> Column:
+def _html_rows(html: Column) -> Column:
     """The first two cells of each table row whose second cell holds a digit."""
 
     def label_and_value(cells: Column) -> Column:
         label = F.array_join(F.array_remove(F.transform(F.get(cells, 0), trim), ""), " ")
         return F.struct(label.alias("label"), trim(F.array_join(F.get(cells, 1), "")).alias("value"))
 
-    table = select_elements(_first_entry("label", HTML_LABEL, "value"), [Selector("tr")], cells=Selector("td"))
+    table = select_elements(html, [Selector("tr")], cells=Selector("td"))
     return F.filter(F.transform(table["cells"], label_and_value), lambda row: row["value"].rlike("[0-9]"))
 
 
@@ -161,7 +169,14 @@ def with_nutrition(payloads: DataFrame) -> DataFrame:
 
 def parse_payloads(fetch_log: DataFrame, vocabulary: Vocabulary = Vocabulary()) -> DataFrame:
     """Every payload with its header and nutrients or, if it yields no product, with the ``reason``."""
-    parsed = with_nutrition(with_readings(with_cells(open_payloads(fetch_log)), vocabulary))
+    weighed = {label for nutrient in NUTRIENTS for label in vocabulary.sure_labels(nutrient)}
+    weighed = sorted(weighed.difference(vocabulary.sure_labels("energy")))
+
+    def gives_an_amount(row: Column) -> Column:
+        return F.lower(row["label"]).isin(weighed) & F.isnotnull(extract_quantity(row["value"], "g"))
+
+    cells = with_cells(open_payloads(fetch_log), suffices=gives_an_amount)
+    parsed = with_nutrition(with_readings(cells, vocabulary))
     return parsed.withColumn("reason", F.expr("coalesce(reason, if(source is null, 'no_nutrients', null))"))
 
 

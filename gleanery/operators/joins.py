@@ -12,7 +12,7 @@ from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from gleanery.operators.keyed import deal_out
 from gleanery.session import broadcast_limit, shuffle_tasks
@@ -37,13 +37,32 @@ class Measured:
 
 def measure(table: DataFrame, *totals: Column) -> Measured:
     """Store ``table``, and weigh its uncompressed rows on the way."""
-    varying = [field.name for field in table.schema if not isinstance(field.dataType, NumericType)]
-    lengths = [str(8 + 8 * len(table.columns)), *(f"nvl(octet_length(string(`{name}`)), 0)" for name in varying)]
-    size = F.expr(f"nvl(sum({' + '.join(lengths)}), 0)")
+    size = F.expr(f"nvl(sum(8L + {_bytes_of_fields('', table.schema)}), 0)")
     rows, count, size, *values = materialize_with(table, F.count("*"), size, *totals)
     return Measured(rows, count, size <= broadcast_limit(table.sparkSession), values)
 
 
+def _bytes_of_fields(prefix: str, fields: StructType) -> str:
+    return " + ".join(_bytes_of(f"{prefix}`{field.name}`", field.dataType) for field in fields) or "0"
+
+
+def _bytes_of(value: str, kind: DataType) -> str:
+    """SQL for the room that a value takes in a row: a word, and whatever the word points to."""
+    if isinstance(kind, StringType | BinaryType):
+        return f"8 + nvl(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return f"16 + {_bytes_of_fields(f'{value}.', kind)}"
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _bytes_of(f"map_entries({value})", ArrayType(entry))
+    if isinstance(kind, ArrayType):
+        item = _bytes_of("item", kind.elementType)
+        if item == "8":
+            return f"16 + 8L * nvl(array_size({value}), 0)"
+        return f"16 + nvl(aggregate({value}, 0L, (bytes, item) -> bytes + {item}), 0)"
+    return "8"
+
+
 def lookup(
     rows: DataFrame, table: DataFrame | Measured, keys: Sequence[str], spread: str, how: str = "inner"
 ) -> DataFrame:
