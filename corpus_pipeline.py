@@ -7,6 +7,8 @@ sources and sizes pass through, and no rows give no rows.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from gleanery.llm.pseudonyms import with_pseudonyms
 from gleanery.llm.quality_rules import with_verdicts
 from gleanery.llm.quality_scorer import train_quality_scorer, with_quality_scores
 from gleanery.llm.text_statistics import with_statistics
+from gleanery.session import build_session
+from gleanery.sources.exports import write_table
 from gleanery.sources.scratch import materialize
 
 
@@ -65,3 +69,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES[:-1]:
         docs = materialize(stage(spark, docs, sf_dir), as_table=True)
     return STAGES[-1][1](spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="From a raw corpus to packed training sequences.")
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("pieces", help="where the pieces of the sequences are to go")
+    given = parser.parse_args()
+    write_table(run(build_session(), given.data), given.pieces)
