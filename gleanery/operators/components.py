@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.operators.joins import lookup, measure
-from gleanery.sources.scratch import materialize_with
+from gleanery.sources.scratch import materialize_with, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,7 +19,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where("a != b").selectExpr("greatest(a, b) as node", "least(a, b) as root")
     links, moved = materialize_with(links, F.count("*"))
     while moved:
-        links, moved = materialize_with(_moved_down(links), F.count_if("moved"), as_table=True)
+        earlier = links
+        links, moved = materialize_with(_moved_down(earlier), F.count_if("moved"), as_table=True)
+        release(earlier)
     return links.select("node", "root").unionByName(links.selectExpr("root as node", "root").distinct())
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 import tempfile
 import threading
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -15,6 +16,8 @@ from gleanery.session import is_local
 from gleanery.sources.storage import Folder
 
 _SET_UP = threading.Lock()
+# The folders that this run has made for its tables.
+_TABLES: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,9 +41,11 @@ def materialize(rows: DataFrame, as_table: bool = False) -> DataFrame:
     carries from step to step must go into a table, or that estimate grows until planning never ends.
     """
     if as_table:
-        path = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
-        rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        folder = Folder(rows.sparkSession, shared_folder(rows.sparkSession)).temporary_child("step")
+        rows.write.parquet(f"{folder.path}/rows")
+        table = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+        _TABLES[table] = folder
+        return table
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -52,6 +57,13 @@ def materialize_with(rows: DataFrame, *totals: Column, as_table: bool = False) -
     return materialize(observed, as_table), *observation.get.values()
 
 
+def release(*tables: DataFrame) -> None:
+    """Free the room of tables that ``materialize`` returned and that nothing will read again. Others are left alone."""
+    for table in tables:
+        if folder := _TABLES.pop(table, None):
+            folder.discard()
+
+
 def _local_folder(spark: SparkSession) -> str:
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")

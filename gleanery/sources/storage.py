@@ -87,6 +87,11 @@ class Folder:
         self._files.deleteOnExit(folder._location)
         return folder
 
+    def discard(self) -> None:
+        """Remove now what ``temporary_child`` made and would remove later. Any other path is left alone."""
+        if self._files.cancelDeleteOnExit(self._location):
+            self._files.delete(self._location, True)
+
     def move_to(self, target: Folder) -> None:
         self._files.mkdirs(target._location.getParent())
         if target._present() or not self._files.rename(self._location, target._location):

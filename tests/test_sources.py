@@ -176,6 +176,14 @@ def test_scratch_data_lies_in_the_shared_checkpoint_folder(spark):
     assert scratch.scratch_folder(spark, "test").startswith(f"file:{shared}/")
 
 
+def test_only_scratch_tables_are_released(spark, tmp_path):
+    step, report = scratch.materialize(spark.range(4), as_table=True), write_table(spark.range(4), f"{tmp_path}/report")
+    files = [Path(rows.inputFiles()[0].removeprefix("file:")) for rows in (step, report)]
+    scratch.release(step, report)
+    Folder(spark, f"{tmp_path}/report").discard()
+    assert [path.exists() for path in files] == [False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
