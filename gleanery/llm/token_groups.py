@@ -4,8 +4,9 @@ Similar sets are put into groups of bounded weight, and each group stores the un
 member of a group by more than it overlaps that union, so most groups need never be opened for it. How the sets are
 grouped decides only how much work is saved; every link is found in any case.
 
-A crowd of near copies falls into a few groups. Their members are compared by matrix products inside tasks, which
-return one row per set and never a row per pair.
+An opened group is compared by matrix products inside a task, which returns one row per set and never a row per pair.
+A crowd of near copies that fills many groups gets the opposite bound too: whatever lies close enough to its common
+core is linked for sure, and is counted without any comparison.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ GROUP_TOKENS = 1 << 17
 # A member weighs at least this share of a group, which bounds the number of members too.
 _LEAST_WEIGHT = 1 / 1024
 _CELLS_AT_ONCE = 1 << 22
+# From so many groups of one key, finding their core costs less than having them all visit each other.
+_CROWD = 4
 
 
 def linked_sets(sets: DataFrame, percent: int, group_tokens: int = GROUP_TOKENS) -> DataFrame:
@@ -35,8 +38,12 @@ def linked_sets(sets: DataFrame, percent: int, group_tokens: int = GROUP_TOKENS)
     ``copies`` that the set stands for. A set may have several rows. Their ``links`` add up to the copies of all
     other sets that it is linked with, and the edges to their ``anchor`` connect whatever the links connect.
     """
-    groups = materialize(_grouped(materialize(_shared_tokens(sets, percent)), group_tokens))
-    within = groups.where("size(members) > 1").selectExpr("null as queries", "members", "token_union")
+    weight = F.greatest(F.size("member.tokens") / group_tokens, F.lit(_LEAST_WEIGHT))
+    weighed = materialize(_shared_tokens(sets, percent).withColumn("weight", weight))
+    placed = _with_families(_with_cliques(weighed, percent))
+    settled = placed.where("in_clique").selectExpr("set_id", "family as anchor", "copies - member.copies as links")
+    groups = materialize(_grouped(placed))
+    within = groups.where("size(members) > 1 and not in_clique").selectExpr("null as queries", "members", "token_union")
     visits = within.unionByName(_visits(groups))
 
     def open_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,7 +52,7 @@ def linked_sets(sets: DataFrame, percent: int, group_tokens: int = GROUP_TOKENS)
             if found:
                 yield pa.record_batch(list(np.hstack(found)), names=["set_id", "anchor", "links"])
 
-    return visits.mapInArrow(open_groups, "set_id bigint, anchor bigint, links bigint")
+    return visits.mapInArrow(open_groups, "set_id bigint, anchor bigint, links bigint").union(settled)
 
 
 def _shared_tokens(sets: DataFrame, percent: int) -> DataFrame:
@@ -73,25 +80,58 @@ def _shared_tokens(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _grouped(sets: DataFrame, group_tokens: int) -> DataFrame:
-    """The sets of one key, cut into as many groups as their weight needs."""
-    weight = F.greatest(F.size("member.tokens") / group_tokens, F.lit(_LEAST_WEIGHT))
-    pieces = sets.groupBy("key").agg(F.ceil(F.sum(weight)).alias("pieces"))
-    groups = lookup(sets, pieces, ["key"], "set_id").groupBy("key", F.expr("pmod(xxhash64(set_id), pieces) as piece"))
-    return groups.agg(
+def _with_cliques(sets: DataFrame, percent: int) -> DataFrame:
+    """Flag the sets that are ``in_clique``, and give all of one clique the same ``key``.
+
+    A crowd's core is the tokens that most of its sets have. Two sets that have ``a`` and ``b`` of them overlap by at
+    least ``a + b - core``, so those that each bring their half of what a link needs are all linked with each other.
+    A set tries the largest crowd whose core has its key, and so finds home even if an edit has changed that key.
+    """
+    crowds = sets.groupBy("key").agg(F.count("*").alias("crowd"), F.sum("weight").alias("groups"))
+    crowds = measure(crowds.where(F.col("groups") >= _CROWD))
+    if not crowds.count:
+        return sets.withColumn("in_clique", F.lit(False))
+    cells = lookup(sets, crowds, ["key"], "set_id").selectExpr("key as home", "crowd", "explode(member.tokens) as key")
+    cells = materialize(cells.groupBy("home", "crowd", "key").count().where("2 * count > crowd"))
+    homes = cells.groupBy("key").agg(F.expr("max(struct(crowd, home)).home as home"))
+    cores = cells.groupBy("home").agg(F.collect_list("key").alias("core"))
+
+    housed = lookup(sets, homes, ["key"], "set_id", "left").withColumn("home", F.coalesce("home", "key"))
+    surplus = "2L * array_size(array_intersect(member.tokens, core)) - array_size(core)"
+    in_clique = F.expr(f"nvl({100 + percent} * ({surplus}) >= {2 * percent} * member.size, false)")
+    flagged = lookup(housed, cores, ["home"], "set_id", "left").withColumn("in_clique", in_clique)
+    return materialize(flagged.withColumn("key", F.expr("if(in_clique, home, key)")).drop("home", "core"))
+
+
+def _with_families(sets: DataFrame) -> DataFrame:
+    """A ``family`` is a clique, or the other sets of a key. Add its ``copies``, and how many ``pieces`` it needs."""
+    families = sets.groupBy("key", "in_clique").agg(
+        F.min("set_id").alias("family"), F.sum("member.copies").alias("copies"), F.ceil(F.sum("weight")).alias("pieces")
+    )
+    return lookup(sets, families, ["key", "in_clique"], "set_id")
+
+
+def _grouped(sets: DataFrame) -> DataFrame:
+    """Each family cut into its groups. All groups of a clique share one ``line`` of the matrix, and so never meet."""
+    groups = sets.groupBy("family", "in_clique", F.expr("pmod(xxhash64(set_id), pieces) as piece")).agg(
         F.min("set_id").alias("group"),
         F.collect_list("member").alias("members"),
         F.array_distinct(F.flatten(F.collect_list("probes"))).alias("probes"),
-    ).selectExpr("group", "members", "probes", "sort_array(array_distinct(flatten(members.tokens))) as token_union")
+    )
+    token_union = F.sort_array(F.array_distinct(F.flatten("members.tokens")))
+    return groups.withColumns({"line": F.expr("if(in_clique, family, group)"), "token_union": token_union})
 
 
 def _visits(groups: DataFrame) -> DataFrame:
-    """The members of one group as ``queries`` of another, wherever the two share a probe."""
-    matrix = groups.select("group", F.explode("probes").alias("token"))
-    contested = matrix.groupBy("token").count().where("count > 1").select("token")
-    cells = measure(lookup(matrix, contested, ["token"], "group", "left_semi"))
-    meetings = lookup(cells.rows.selectExpr("group as visitor", "token"), cells, ["token"], "visitor")
-    pairs = materialize(meetings.where("visitor < group").select("visitor", "group").distinct())
+    """The members of one group as ``queries`` of another, wherever their lines of the matrix share a probe."""
+    matrix = groups.select("line", F.explode("probes").alias("token"))
+    contested = matrix.groupBy("token").agg(F.expr("min(line) < max(line) as shared")).where("shared").select("token")
+    cells = measure(lookup(matrix, contested, ["token"], "line", "left_semi").distinct())
+    meetings = lookup(cells.rows.selectExpr("line as other", "token"), cells, ["token"], "other")
+    lines = measure(groups.select("line", "group"))
+    pairs = materialize(meetings.where("other < line").select("other", "line").distinct())
+    pairs = lookup(pairs, lines.select_expr("line as other", "group as visitor"), ["other"], "line")
+    pairs = materialize(lookup(pairs, lines, ["line"], "visitor").select("visitor", "group"))
 
     # Each group is shuffled once. Adaptive execution splits the pairs of a group that meets very many others.
     queries = groups.selectExpr("group as visitor", "members as queries").hint("merge")

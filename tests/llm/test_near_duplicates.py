@@ -61,6 +61,21 @@ def test_a_crowd_of_near_copies_gives_a_few_rows_per_set_and_none_per_pair(spark
     assert values(links.groupBy("set_id").sum("links"), "sum(links)") == [2999] * 3000
 
 
+def test_a_huge_tight_crowd_is_settled_without_comparisons(spark):
+    crowd = spark.range(30_000).selectExpr(
+        "id as set_id", "array_remove(sequence(0L, 39L), id % 40) as tokens", "39L as size", "2L as copies"
+    )
+    assert values(linked_sets(materialize(crowd), 85), "anchor", "links") == [(0, 59_998)] * 30_000
+
+
+def test_a_crowd_with_a_ragged_edge_equals_brute_force(spark, either_join):
+    dice = Random(25)
+    original = words(dice, 60)
+    rates = dice.choices([0.01, 0.03, 0.08], k=200)
+    texts = [" ".join(word if dice.random() > rate else dice.choice("xyz") for word in original) for rate in rates]
+    assert_equals_brute_force(documents(spark, texts), Likeness(2, 80, group_tokens=600))
+
+
 def test_a_meaningless_likeness_is_refused():
     with pytest.raises(ValueError):
         Likeness(percent=0)
