@@ -16,7 +16,7 @@ from gleanery.llm.shingles import with_shingles
 from gleanery.llm.token_groups import GROUP_TOKENS, linked_sets
 from gleanery.operators.components import connected_components
 from gleanery.operators.joins import lookup
-from gleanery.sources.scratch import materialize
+from gleanery.sources.scratch import materialize, release
 
 # How much more of a set than it may differ by is looked at to see whether it can have a partner, in percent.
 # It has no effect on the result. It must outweigh the stock phrases that any text shares with a large corpus.
@@ -58,7 +58,9 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
         candidates = materialize(_with_possible_partners(sets, likeness.percent), as_table=True)
         whole = materialize(_whole_sets(docs, candidates, likeness.width), as_table=True)
         links = materialize(linked_sets(whole, likeness.percent, likeness.group_tokens), as_table=True)
+        release(candidates, whole)
         classed = lookup(rows.drop("tokens"), _classes(sets.drop("tokens"), links), ["digest"], "row_id", "left")
+        release(sets, links)
     return classed.selectExpr(
         "doc_id", "size as n_shingles", "nvl(component_id, doc_id) as component_id", "nvl(n_links, 0) as n_links"
     )

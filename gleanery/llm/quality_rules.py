@@ -11,7 +11,7 @@ from gleanery.llm.frames import carrying, restored
 from gleanery.llm.robust import chi_square_quantile, fit_estimates, with_distances
 from gleanery.llm.text_statistics import share
 from gleanery.operators.joins import Measured, lookup, measure
-from gleanery.sources.scratch import materialize
+from gleanery.sources.scratch import materialize, release
 
 # The shares that describe a text, as (part, whole, unit). The unit is the least difference that matters, on the
 # arcsine-root scale, which gives a share the same sampling noise at any level.
@@ -69,6 +69,7 @@ def with_verdicts(measured: DataFrame, rules: QualityRules = QualityRules()) ->
     # Clustered by stratum, with large ones split, each task's points add up to few sums in every step.
     points = materialize(_with_stratum(eligible, large).hint("rebalance", "stratum"), as_table=True)
     judged = with_distances(_with_stratum(rows, large), fit_estimates(points, DIMENSIONS, rules.support))
+    release(eligible, points)
 
     within = F.col("distance") <= chi_square_quantile(1 - rules.false_alarms, DIMENSIONS)
     kept = F.coalesce(within, F.lit(False))
