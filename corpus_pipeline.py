@@ -21,7 +21,7 @@ from gleanery.llm.quality_scorer import train_quality_scorer, with_quality_score
 from gleanery.llm.text_statistics import with_statistics
 from gleanery.session import build_session
 from gleanery.sources.exports import write_table
-from gleanery.sources.scratch import materialize
+from gleanery.sources.scratch import materialize, release
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,7 +67,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``. What a stage keeps is written as Parquet, for the next to read."""
     docs = read_corpus(spark, sf_dir)
     for _, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, sf_dir), as_table=True)
+        given, docs = docs, materialize(stage(spark, docs, sf_dir), as_table=True)
+        release(given)
     return STAGES[-1][1](spark, docs, sf_dir)
 
 
@@ -75,5 +76,5 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="From a raw corpus to packed training sequences.")
     parser.add_argument("data", help="the folder that holds documents.parquet")
     parser.add_argument("pieces", help="where the pieces of the sequences are to go")
-    given = parser.parse_args()
-    write_table(run(build_session(), given.data), given.pieces)
+    paths = parser.parse_args()
+    write_table(run(build_session(), paths.data), paths.pieces)
