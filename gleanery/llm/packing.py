@@ -10,10 +10,12 @@ Ids are kept as binary columns of little-endian unsigned 32-bit numbers, the for
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +32,14 @@ from gleanery.sources.scratch import materialize
 
 ID_BYTES = 4
 
-# The first UTF-8 bytes of all white space beyond ASCII.
-_WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-_WORDS_PER_CALL = 256
+_STOPS = ".,;:!?"
+# What a UTF-8 byte says about its character. All white space beyond ASCII begins with C2, E1, E2 or E3.
+_UNSURE, _VISIBLE, _STOP, _LETTER = range(4)
+_KIND_OF_BYTE = np.full(256, _VISIBLE, np.uint8)
+_KIND_OF_BYTE[[*range(ord(" ") + 1), 0xC2, 0xE1, 0xE2, 0xE3]] = _UNSURE
+_KIND_OF_BYTE[list(_STOPS.encode())] = _STOP
+_KIND_OF_BYTE[list(ascii_letters.encode())] = _LETTER
+_WORDS_PER_RUN = _RUNS_PER_CALL = 64
 
 
 @dataclass(frozen=True)
@@ -98,7 +105,7 @@ class _PartitionTokeniser:
         self._written = 0
 
     def __call__(self, texts: pa.Array) -> tuple:
-        lists = self._chunks.ids(texts.fill_null(""), _word_starts, self._encode_chunks)
+        lists = self._chunks.ids(texts.fill_null(""), _sure_splits, self._encode_chunks)
         ends = lists.offsets.to_numpy()[1:]
         ids = np.insert(lists.values.to_numpy(), ends, self._end_id).astype("<u4")
         counts = np.diff(ends, prepend=0) + 1
@@ -111,42 +118,50 @@ class _PartitionTokeniser:
     def _encode_chunks(self, chunks: list[str]) -> pa.ListArray:
         """Many chunks go into one call, and are told apart again by the number of bytes that each token stands for."""
         if self._tokenizer is None:
+            # A task has one core, on which the library's threads would only wait for each other.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             self._tokenizer = Tokenizer.from_str(self._definition)
             sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
             sizes |= {n: len(added.content.encode()) for n, added in self._tokenizer.get_added_tokens_decoder().items()}
             self._token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
-        encodings = (self._tokenizer.encode_batch_fast([run], add_special_tokens=False)[0] for run in _runs(chunks))
+        calls = batched(_runs(chunks), _RUNS_PER_CALL)
+        encodings = (one for runs in calls for one in self._tokenizer.encode_batch_fast(runs, add_special_tokens=False))
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
         chunk_bounds = bounds_of([len(chunk.encode()) for chunk in chunks])
         return pa.ListArray.from_arrays(np.searchsorted(bounds_of(self._token_bytes[ids]), chunk_bounds), ids)
 
 
-def _word_starts(content: np.ndarray) -> np.ndarray:
-    """A byte-level tokenizer always splits before a space that is followed by anything but white space."""
-    starts = content == ord(" ")
-    visible = np.arange(256) > ord(" ")
-    visible[list(_WIDE_SPACE_LEADS)] = False
-    starts[:-1] &= visible[content[1:]]
-    return starts
+def _sure_splits(content: np.ndarray) -> np.ndarray:
+    """Where a byte-level tokenizer always splits.
+
+    That is before a space that something visible follows, between a letter and a stop, and before a letter that
+    follows a stop and a line feed.
+    """
+    kinds, splits = _KIND_OF_BYTE.take(content), content == ord(" ")
+    stops, letters = kinds == _STOP, kinds == _LETTER
+    splits[:-1] &= kinds[1:] != _UNSURE
+    splits[1:] |= letters[:-1] & stops[1:]
+    splits[2:] |= stops[:-2] & (content[1:-1] == ord("\n")) & letters[2:]
+    return splits
 
 
 def _runs(chunks: list[str]) -> Iterator[str]:
     """The chunks joined wherever the tokenizer is sure to split them again."""
     first = 0
     for number, chunk in enumerate(chunks):
-        if number - first >= _WORDS_PER_CALL or chunk[0] != " " or not chunk[1:2].strip():
+        if number - first >= _WORDS_PER_RUN or chunk[0] != " " or not chunk[1:2].strip():
             yield "".join(chunks[first:number])
             first = number
     yield "".join(chunks[first:])
 
 
 def _require_byte_level(definition: dict) -> None:
-    splitter = definition["pre_tokenizer"] or {}
+    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
     if (
         splitter.get("type") != "ByteLevel"
         or splitter["add_prefix_space"]
         or not splitter.get("use_regex", True)
         or any(definition.get(step) for step in ("normalizer", "truncation", "padding"))
-        or any(" " in added["content"] or added["lstrip"] or added["rstrip"] for added in definition["added_tokens"])
+        or any(set(token["content"]) & {" ", *_STOPS} or token["lstrip"] or token["rstrip"] for token in added)
     ):
         raise ValueError("packing needs a plain byte-level tokenizer, whose tokens never reach across words")

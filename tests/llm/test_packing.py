@@ -13,6 +13,7 @@ from tests.llm.examples import documents, odd_documents
 from tests.support import physical_plan, rows_of, values
 
 SCRAPS = [" ", " ", "  ", "\n", "\t", " ", "　", "\x85", "\x1f", "'s", "'", "a", "Word", "12", "€", "«", "!?"]
+SCRAPS += [".\n", "<|endoftext|>"]
 
 
 def numbers(ids):
@@ -39,7 +40,7 @@ def assert_packed(pieces, docs, size):
 @pytest.mark.parametrize("size", [1, 16])
 def test_every_id_lies_in_exactly_one_piece(spark, size, either_join):
     dice = Random(16)
-    docs = documents(spark, ["".join(dice.choices([*SCRAPS, "<|endoftext|>"], k=n % 23)) for n in range(900)], 5)
+    docs = documents(spark, ["".join(dice.choices(SCRAPS, k=n % 23)) for n in range(900)], 5)
     with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
         assert_packed(pack_documents(docs, Packing(tokenizer_file(BYTE_TOKENIZER), size)), docs, size)
 
