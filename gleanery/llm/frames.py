@@ -34,7 +34,7 @@ def with_kernel_columns(
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in _slices(batch, slice_size):
+            for part in slices(batch, slice_size):
                 columns = [pa.array(values, field.type) for values, field in zip(kernel(part), outputs, strict=True)]
                 yield pa.StructArray.from_arrays(columns, fields=outputs)
 
@@ -42,6 +42,15 @@ def with_kernel_columns(
     return rows.select(*kept, F.inline_outer(F.array(F.arrow_udf(compute, schema)(source))))
 
 
+def slices(batch: pa.Array, size: int) -> Iterator[pa.Array]:
+    """Strings or lists in runs of about ``size`` bytes or elements."""
+    lengths = pc.list_value_length(batch) if pa.types.is_nested(batch.type) else pc.binary_length(batch)
+    filled = np.cumsum(lengths.fill_null(0).to_numpy(), dtype=np.int64) // size
+    starts = np.flatnonzero(np.diff(filled, prepend=-1)).tolist()
+    for start, end in zip(starts, [*starts[1:], len(batch)]):
+        yield batch[start:end]
+
+
 def carrying(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """``columns`` beside ``row``, which holds all of the input, so that no working column can clash with it."""
     return rows.select(F.struct("*").alias("row"), *columns)
@@ -75,11 +84,3 @@ def frugal_disk(spark: SparkSession) -> AbstractContextManager:
 def _other_than(names: Iterable[str], replaced: Iterable[str]) -> list[str]:
     taken = {name.lower() for name in replaced}
     return [name for name in names if name.lower() not in taken]
-
-
-def _slices(batch: pa.Array, size: int) -> Iterator[pa.Array]:
-    lengths = pc.list_value_length(batch) if pa.types.is_nested(batch.type) else pc.binary_length(batch)
-    filled = np.cumsum(lengths.fill_null(0).to_numpy(), dtype=np.int64) // size
-    starts = np.flatnonzero(np.diff(filled, prepend=-1)).tolist()
-    for start, end in zip(starts, [*starts[1:], len(batch)]):
-        yield batch[start:end]
