@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from string import punctuation
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +18,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.llm import recurrent
-from gleanery.llm.frames import bounded_sample, with_kernel_columns
+from gleanery.llm.frames import bounded_sample, slices, with_kernel_columns
 from gleanery.llm.recurrent import GRAM_BUCKETS, WORD_ROWS, Spellings, Weights
-from gleanery.llm.words import Words, bounds_of, mixed, split_words, string_hashes
+from gleanery.llm.words import Words, bounds_of, mixed, numbered, split_words, string_hashes
 
 WINDOW, STRIDE = 32, 24
 GRAM_LENGTHS = (3, 6)
@@ -56,31 +57,25 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
 
 
 def fit_network(texts: pa.Array, toxic: np.ndarray, training: Training) -> Weights:
-    """Train on texts that all have words."""
+    """Train on texts that all have words. They are searched slice by slice, which bounds the working memory."""
     random = np.random.default_rng(training.seed)
-    words = split_words(texts)
-    weights = recurrent.initial_weights(random) | {"lexicon": _lexicon(words)}
+    weights = recurrent.initial_weights(random) | {"lexicon": np.zeros(1, np.uint64)}
     if toxic.all() or not toxic.any():
         return weights | {"heads": 0 * weights["heads"], "offset": weights["offset"] - 5}
 
-    spellings = spelled(words.vocabulary, weights["lexicon"])
-    _start_from_counts(weights, words, spellings, toxic)
-    starts, owners = window_starts(words)
-    hints = np.append(recurrent.embedded(weights, spellings).sum(axis=1), -np.inf)
-    severity = hints[_windows(words, starts, owners)].max(axis=0)
+    split = [split_words(some) for some in slices(texts, _SLICE_SIZE)]
+    weights["lexicon"] = lexicon = _lexicon(split)
+    flags = np.split(toxic, np.cumsum([len(words.counts) for words in split]))
+    parts = [_Part(words, spelled(words.vocabulary, lexicon), own) for words, own in zip(split, flags)]
+    hints = _counted_hints(parts)
+    for table, column in hints.items():
+        weights[table][:, :1] = column
 
-    learner = _Learner(weights, spellings, training)
-    third, harmless = training.batch // 3, words.codes[~toxic[words.owners]]
+    learner = _Learner(weights, hints, training, random)
+    quota = training.steps * training.batch // 3 // len(parts) + 1
     for sweep in range(training.sweeps):
-        if sweep:
-            severity = _logits(weights, words, spellings, starts, owners)
-        offending = _worst_windows(severity, owners)[toxic]
-        clean = np.flatnonzero(~toxic[owners])
-        deceptive = clean[np.argsort(-severity[clean])[: max(len(clean) // 50, third)]]
-        for _ in range(training.steps):
-            chosen = np.concatenate([random.choice(pool, third) for pool in (offending, deceptive, clean)])
-            windows = _reworded(_windows(words, starts[chosen], owners[chosen]), harmless, hints, random)
-            learner.update(windows, toxic[owners[chosen]].astype(np.float32))
+        found = (_telling_windows(part, weights if sweep else None, hints, quota, random) for part in parts)
+        learner.study(*map(pa.concat_arrays, zip(*found)))
     return weights
 
 
@@ -131,7 +126,7 @@ def spelled(vocabulary: pa.Array, lexicon: np.ndarray) -> Spellings:
     bounds = bounds_of(pc.utf8_length(plain).to_numpy()) * len(GRAM_LENGTHS)
     hashes = string_hashes(plain)
     rows = np.searchsorted(lexicon, hashes)
-    return Spellings(rows * (lexicon.take(rows, mode="clip") == hashes), grams.astype(np.intp), bounds)
+    return Spellings(rows * (lexicon.take(rows, mode="clip") == hashes), grams.astype(np.int32), bounds)
 
 
 def _plain(vocabulary: pa.Array) -> pa.Array:
@@ -141,9 +136,10 @@ def _plain(vocabulary: pa.Array) -> pa.Array:
     return pc.if_else(pc.equal(trimmed, ""), lowered, trimmed)
 
 
-def _lexicon(words: Words) -> np.ndarray:
+def _lexicon(split: list[Words]) -> np.ndarray:
     """0, and the ascending hashes of the words that recur most. In buckets, harmless words would meet insults."""
-    hashes, counts = np.unique(string_hashes(_plain(words.vocabulary))[words.codes], return_counts=True)
+    said = np.concatenate([string_hashes(_plain(words.vocabulary))[words.codes] for words in split])
+    hashes, counts = np.unique(said, return_counts=True)
     commonest = np.argsort(-counts, kind="stable")[: WORD_ROWS - 1]
     return np.union1d(np.zeros(1, np.uint64), hashes[commonest[counts[commonest] > 1]])
 
@@ -181,43 +177,92 @@ def _logits(weights: Weights, words: Words, spellings: Spellings, starts: np.nda
     )
 
 
-def _start_from_counts(weights: Weights, words: Words, spellings: Spellings, toxic: np.ndarray) -> None:
-    """Let one coordinate of each embedding start at how clearly its word or n-gram prefers toxic documents.
+class _Part(NamedTuple):
+    """A slice of the training sample."""
+
+    words: Words
+    spellings: Spellings
+    toxic: np.ndarray
 
-    Without this, the first search for the worst windows would be blind.
+
+def _counted_hints(parts: list[_Part]) -> Weights:
+    """Embeddings of one coordinate: how clearly each word and n-gram prefers toxic documents.
+
+    The network starts from them, and without them the first search for the worst windows would be blind.
     """
-    pairs = np.unique(words.owners << 32 | words.codes)
-    entries, in_toxic = pairs & 0xFFFFFFFF, toxic[pairs >> 32]
-    seen = [np.bincount(entries[side], minlength=len(words.vocabulary)) for side in (in_toxic, ~in_toxic)]
-    odds = seen[0].sum() / seen[1].sum()
-    for table, repeats in (("words", 1), ("grams", np.diff(spellings.bounds))):
-        buckets = getattr(spellings, table)
-        bad, good = (np.bincount(buckets, np.repeat(counts, repeats), len(weights[table])) for counts in seen)
+    seen = {"words": np.zeros((2, WORD_ROWS)), "grams": np.zeros((2, GRAM_BUCKETS))}
+    for words, spellings, toxic in parts:
+        pairs = np.unique(words.owners << 32 | words.codes)
+        for label in (0, 1):
+            documents = np.bincount(pairs[toxic[pairs >> 32] == label] & 0xFFFFFFFF, minlength=len(words.vocabulary))
+            seen["words"][label] += np.bincount(spellings.words, documents, WORD_ROWS)
+            per_gram = np.repeat(documents, np.diff(spellings.bounds))
+            seen["grams"][label] += np.bincount(spellings.grams, per_gram, GRAM_BUCKETS)
+
+    def preference(good: np.ndarray, bad: np.ndarray) -> np.ndarray:
         least_bad, most_good = bad - 2 * np.sqrt(bad), good + np.sqrt(good) + 1
-        weights[table][:, 0] = np.log(np.maximum(least_bad / most_good / odds, 1))
+        return np.log(np.maximum(least_bad / most_good * good.sum() / bad.sum(), 1)).astype(np.float32)
+
+    return {table: preference(*counts)[:, None] for table, counts in seen.items()}
+
+
+def _suspicion(hints: Weights, spellings: Spellings) -> np.ndarray:
+    """Per word, and last for the place past the end of a text."""
+    return np.append(recurrent.embedded(hints, spellings).sum(axis=1), -np.inf)
+
+
+def _telling_windows(
+    part: _Part, weights: Weights | None, hints: Weights, quota: int, random: np.random.Generator
+) -> list[pa.ListArray]:
+    """The worst window of each toxic text, the most deceptive clean windows, and up to ``quota`` random clean ones."""
+    words, spellings, toxic = part
+    starts, owners = window_starts(words)
+    if weights:
+        severity = _logits(weights, words, spellings, starts, owners)
+    else:
+        severity = _suspicion(hints, spellings)[_windows(words, starts, owners)].max(axis=0)
 
+    def listed(chosen: np.ndarray) -> pa.ListArray:
+        codes = _windows(words, starts[chosen], owners[chosen]).T
+        return pa.ListArray.from_arrays(bounds_of((codes >= 0).sum(axis=1)), words.vocabulary.take(codes[codes >= 0]))
 
-def _reworded(windows: np.ndarray, harmless: np.ndarray, hints: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Swap half of the words but the most suspect for harmless ones, so that bystanders are not learnt by heart."""
-    swapped = (random.random(windows.shape) < 0.5) & (windows >= 0) & (hints[windows] < hints[windows].max(axis=0))
-    return np.where(swapped, random.choice(harmless, windows.shape), windows)
+    clean = random.permutation(np.flatnonzero(~toxic[owners]))
+    deceptive = clean[np.argsort(-severity[clean])[: len(clean) // 50 + 1]]
+    return [listed(chosen) for chosen in (_worst_windows(severity, owners)[toxic], deceptive, clean[:quota])]
 
 
 class _Learner:
     """Adam for the network. Plain descent for the embeddings, so that a rare word moves little."""
 
-    def __init__(self, weights: Weights, spellings: Spellings, training: Training):
-        self._weights, self._spellings, self._training = weights, spellings, training
+    def __init__(self, weights: Weights, hints: Weights, training: Training, random: np.random.Generator):
+        self._weights, self._hints, self._training, self._random = weights, hints, training, random
         self._moments: dict[str, tuple] = {}
         self._updates = 0
 
-    def update(self, windows: np.ndarray, labels: np.ndarray) -> None:
+    def study(self, *pools: pa.ListArray) -> None:
+        """Learn from equally many windows of each pool, of which the first is the toxic one.
+
+        Half of the words but the most suspect are swapped for harmless ones, so that bystanders are not learnt.
+        """
+        words, firsts = numbered(pa.concat_arrays(pools)), bounds_of([len(pool) for pool in pools])
+        spellings = spelled(words.vocabulary, self._weights["lexicon"])
+        suspicion, harmless = _suspicion(self._hints, spellings), words.codes[words.bounds[firsts[1]] :]
+        each = self._training.batch // len(pools)
+        for _ in range(self._training.steps):
+            chosen = self._random.integers(firsts[:-1].repeat(each), firsts[1:].repeat(each))
+            windows = _windows(words, words.bounds[chosen], chosen)
+            bystanders = (windows >= 0) & (suspicion[windows] < suspicion[windows].max(axis=0))
+            swapped = bystanders & (self._random.random(windows.shape) < 0.5)
+            windows[swapped] = self._random.choice(harmless, swapped.sum())
+            self._update(spellings, windows, (chosen < firsts[1]).astype(np.float32))
+
+    def _update(self, known: Spellings, windows: np.ndarray, labels: np.ndarray) -> None:
         used = np.unique(windows[windows >= 0])
-        firsts = self._spellings.bounds[used]
-        sizes = self._spellings.bounds[used + 1] - firsts
+        firsts = known.bounds[used]
+        sizes = known.bounds[used + 1] - firsts
         bounds = bounds_of(sizes)
-        grams = self._spellings.grams[np.repeat(firsts - bounds[:-1], sizes) + np.arange(bounds[-1])]
-        spellings = Spellings(self._spellings.words[used], grams, bounds)
+        grams = known.grams[np.repeat(firsts - bounds[:-1], sizes) + np.arange(bounds[-1])]
+        spellings = Spellings(known.words[used], grams, bounds)
 
         renumbered = np.where(windows < 0, -1, np.searchsorted(used, windows))
         slopes = recurrent.gradients(self._weights, recurrent.embedded(self._weights, spellings), renumbered, labels)
