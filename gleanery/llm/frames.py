@@ -37,6 +37,7 @@ def with_kernel_columns(
             for part in slices(batch, slice_size):
                 columns = [pa.array(values, field.type) for values, field in zip(kernel(part), outputs, strict=True)]
                 yield pa.StructArray.from_arrays(columns, fields=outputs)
+        pa.default_memory_pool().release_unused()
 
     kept = [f"`{name.replace('`', '``')}`" for name in _other_than(rows.columns, schema.names)]
     return rows.select(*kept, F.inline_outer(F.array(F.arrow_udf(compute, schema)(source))))

@@ -20,6 +20,7 @@ from gleanery.llm.text_statistics import with_statistics
 from gleanery.llm.weak_labels import LABELLERS, Labeller, LabelModel, fit_label_model
 from gleanery.llm.words import bounds_of, split_words, string_hashes, window_hashes
 from gleanery.operators.keyed import deal_out
+from gleanery.sources.scratch import materialize
 
 BUCKET_BITS = 18
 BUCKETS = 1 << BUCKET_BITS
@@ -56,7 +57,8 @@ def train_quality_scorer(
     labels = fit_label_model(with_statistics(texts).where("n_words > 0"), labellers)
     worded = texts.where(F.col("text").rlike(r"\S"))
     sample = deal_out(bounded_sample(worded, F.col("draw"), sample_size, labels.documents), "draw")
-    labelled = with_statistics(sample).select("draw", "text", labels.posterior().alias("label"))
+    # Stored between the two kernels, which in one stage would leave each core with a second Python process for good.
+    labelled = materialize(with_statistics(sample).select("draw", "text", labels.posterior().alias("label")))
     featured = with_kernel_columns(labelled, "text", _feature_lists, "buckets array<int>, values array<float>")
     return QualityScorer(*_fit_regression(featured.drop("text").toArrow().sort_by("draw"), steps), labels)
 
