@@ -1,7 +1,8 @@
 """Conversations as training text: a template marks the turns, and a finite-state machine checks their order.
 
-Everything is a Spark SQL expression. A conversation is handled in parts of a bounded number of turns. Each part
-reports where it takes the machine from every state, and only these reports meet, so no task gathers a huge one.
+Everything is a Spark SQL expression. A long conversation is sorted across the cluster and cut into parts of a fixed
+number of turns. Each part reports where it takes the machine from every state, and only these reports meet, a bounded
+number at a time. So no task gathers a huge conversation, however its turns are numbered.
 """
 
 from __future__ import annotations
@@ -10,9 +11,12 @@ import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gleanery.operators.joins import lookup, measure
+from gleanery.sources.scratch import materialize
+
 PART_TURNS = 1024
 START = "start"
 
@@ -74,6 +78,16 @@ class ChatTemplate:
     def unescaped(text: Column) -> Column:
         return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
+    def state_after(self, roles: Column, start: Column) -> Column:
+        """Where ``roles`` take the machine. One that is not permitted leads for good to a state naming the fault."""
+        moves = F.create_map(*(item for state, to in self.transitions.items() for item in (F.lit(state), _table(to))))
+
+        def moved(state: Column, role: Column) -> Column:
+            fault = F.format_string("role '%s' in state '%s'", role, state)
+            return F.when(state.isin(*self.transitions), F.coalesce(moves[state][role], fault)).otherwise(state)
+
+        return F.aggregate(roles, start, moved)
+
 
 INSTRUCT = ChatTemplate(
     begin="<s>",
@@ -99,30 +113,25 @@ INSTRUCT = ChatTemplate(
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = INSTRUCT, part_turns: int = PART_TURNS
 ) -> DataFrame:
-    """One row per ``conv_id`` and ``part``, which is ``turn`` divided by ``part_turns``: usually just one.
+    """One row per ``conv_id`` and ``part``. Parts count from 0, and all but the last have ``part_turns`` turns.
 
     ``segments`` lists the part's ``text`` piece by piece, each with its ``loss`` flag. The parts in order make the
     conversation. ``fault`` names the first turn that is out of place in the whole conversation, or is null, and
     ``complete`` says whether it also ends in a final state. Faulty conversations are formatted all the same.
 
-    Only ``conv_id``, ``turn``, ``role`` and ``text`` are read. Every row is a turn, also a repeated one. Rows go by
-    turn, those without one last, and ties by role and text. A null text or role is empty, the rows without a
+    Only ``conv_id``, ``turn``, ``role`` and ``text`` are read, repeatedly. Every row is a turn, also a repeated one.
+    Rows go by turn, those without one last, and ties by role and text. A null text or role is empty, the rows without a
     ``conv_id`` are one conversation, and no rows give no rows.
     """
-    rows = turns.selectExpr("conv_id", f"nvl(turn, {2**63 - 1}) as turn", "role", "text").fillna("", ["role", "text"])
-    rows = rows.withColumn("part", F.expr(f"turn div {part_turns}"))
-    verdict = (F.max(name).alias(name) for name in ("state", "opens"))
-    # A verdict joins its part as one more row, so the texts are shuffled once and null ids need no special case.
-    parts = (
-        rows.select("conv_id", "part", F.struct("turn", "role", "text").alias("said"))
-        .unionByName(_verdicts(rows, template), allowMissingColumns=True)
-        .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list("said")).alias("said"), *verdict)
-    )
-    begin = F.array_repeat(_segment(F.lit(template.begin), False), F.col("opens").cast("int"))
+    if part_turns < 1:
+        raise ValueError("a part needs at least one turn")
+    # Inside a struct, a null id joins like any other.
+    said = "struct(turn is null as unnumbered, turn, nvl(role, '') as role, nvl(text, '') as text) as said"
+    parts = _judged_parts(turns.selectExpr("struct(conv_id) as key", said), template, part_turns)
+    begin = F.array_repeat(_segment(F.lit(template.begin), False), F.expr("int(part = 0)"))
     segments = F.concat(begin, F.flatten(F.transform("said", lambda turn: _segments(turn, template))))
     return parts.withColumn("segments", segments).select(
-        "conv_id",
+        "key.conv_id",
         "part",
         F.array_join("segments.text", "").alias("text"),
         "segments",
@@ -152,29 +161,48 @@ def learnt_text(segments: Column, template: ChatTemplate = INSTRUCT) -> Column:
     return template.unescaped(F.array_join(learnt["text"], ""))
 
 
-def _verdicts(rows: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Per part: the ``state`` in which its conversation ends, and whether it ``opens`` the conversation.
-
-    A role that is not permitted leads to a state that names the fault, and that no role leaves.
-    """
-    states = F.lit(list(template.transitions))
-    moves = F.create_map(*(item for state, to in template.transitions.items() for item in (F.lit(state), _table(to))))
-
-    def moved(state: Column, turn: Column) -> Column:
-        fault = F.format_string("role '%s' in state '%s'", turn["role"], state)
-        return F.when(state.isin(*template.transitions), F.coalesce(moves[state][turn["role"]], fault)).otherwise(state)
+def _judged_parts(rows: DataFrame, template: ChatTemplate, part_turns: int) -> DataFrame:
+    """Per ``key`` and ``part``: what is ``said`` there, in order, and the ``state`` in which the conversation ends."""
+    in_order = F.sort_array(F.collect_list("said")).alias("said")
+    long = measure(rows.groupBy("key").count().where(F.col("count") > part_turns), F.max("count"))
+    short = lookup(rows, long, ["key"], "said", "left_anti") if long.count else rows
+    end = template.state_after(F.col("said.role"), F.lit(START))
+    whole = short.groupBy("key").agg(in_order).withColumns({"part": F.expr("0L"), "state": end})
+    if not long.count:
+        return whole
+    cut = _ranked(lookup(rows, long, ["key"], "said", "left_semi")).withColumn("part", F.expr(f"rank div {part_turns}"))
+    ends = _end_states(cut, template, part_turns, longest=long.totals[0])
+    parts = lookup(cut, ends, ["key"], "part").groupBy("key", "part", "state").agg(in_order)
+    return whole.unionByName(parts)
+
+
+def _ranked(rows: DataFrame) -> DataFrame:
+    """Add each turn's ``rank`` in its conversation, from 0, by a global sort and prefix sums over its partitions."""
+    # Where a row came from breaks ties, so that even copies of one row spread over many tasks.
+    ordered = rows.orderBy("key", "said", F.spark_partition_id())
+    placed = ordered.withColumns({"run": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
+    placed = materialize(placed, as_table=True)
+    runs = placed.groupBy("key", "run").agg(F.count("*").alias("turns"), F.max("place").alias("last"))
+    so_far = F.sum("turns").over(Window.partitionBy("key").orderBy("run"))
+    shifts = runs.select("key", "run", (so_far - 1 - F.col("last")).alias("shift"))
+    return lookup(placed, shifts, ["key", "run"], "place").selectExpr("key", "said", "place + shift as rank")
+
+
+def _end_states(cut: DataFrame, template: ChatTemplate, part_turns: int, longest: int) -> DataFrame:
+    """The ``state`` in which each conversation ends. Neighbouring reports merge until one spans ``longest`` turns."""
+    states, fan_in, span = F.lit(list(template.transitions)), max(part_turns, 2), part_turns
 
     def passed(state: Column, leads: Column) -> Column:
         return F.coalesce(F.map_from_arrays(states, leads)[state], state)
 
-    parts = rows.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(F.struct("turn", "role"))).alias("order"))
-    reports = parts.withColumn("leads", F.transform(states, lambda state: F.aggregate("order", state, moved)))
-    whole = reports.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("part", "leads"))).alias("parts"))
-    end = F.aggregate("parts.leads", F.lit(START), passed)
-    ended = whole.select("conv_id", end.alias("state"), "parts.part")
-    return ended.select("conv_id", "state", F.posexplode("part")).selectExpr(
-        "conv_id", "col as part", "state", "pos = 0 as opens"
-    )
+    parts = cut.groupBy("key", "part").agg(F.expr("sort_array(collect_list(struct(rank, said.role))).role as roles"))
+    reports = parts.withColumn("leads", F.transform(states, lambda state: template.state_after(F.col("roles"), state)))
+    while span < longest:
+        neighbours = reports.selectExpr("key", f"part div {fan_in} as part", "struct(part, leads) as report")
+        merged = neighbours.groupBy("key", "part").agg(F.expr("sort_array(collect_list(report)).leads as steps"))
+        reports = merged.withColumn("leads", F.transform(states, lambda state: F.aggregate("steps", state, passed)))
+        span *= fan_in
+    return reports.select("key", passed(F.lit(START), F.col("leads")).alias("state"))
 
 
 def _segments(turn: Column, template: ChatTemplate) -> Column:

@@ -1,6 +1,7 @@
 """Chat formatting. All turns are made up for the tests."""
 
 from dataclasses import replace
+from itertools import batched
 from random import Random
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gleanery.llm.chat import INSTRUCT, Turn, format_conversations, learnt_text, read_turns
 from gleanery.llm.corpus import SCHEMAS
+from gleanery.session import overridden
 from tests.brute_force import grouped
 from tests.support import frame, physical_plan, rows_of, values
 
@@ -68,6 +70,29 @@ def test_a_huge_conversation_is_never_gathered(spark):
     assert "Python" not in physical_plan(parts)
 
 
+@pytest.mark.parametrize("turn", ["0", "null", "id * 1000000"])
+def test_parts_are_full_however_the_turns_are_numbered(spark, turn):
+    rows = spark.range(5000).selectExpr("bigint(null) as conv_id", f"bigint({turn}) as turn", "'user' as role")
+    parts = format_conversations(rows.withColumn("text", F.lit("x")))
+    assert values(parts.selectExpr("part", "size(segments) div 3")) == list(enumerate([1024] * 4 + [904]))
+
+
+def test_long_conversations_keep_their_order_across_sorted_partitions(spark, either_join):
+    dice = Random(4)
+    rows = [
+        (dice.choice([1, 1, 1, 2, None]), dice.choice([-3, 0, 0, 2**62, None]), dice.choice("ab"), dice.choice("xyz"))
+        for _ in range(300)
+    ]
+    rows.append((3, 0, "a", "short"))
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        parts = format_conversations(turns(spark, rows), part_turns=7)
+        found = grouped(rows_of(parts.withColumn("turns", read_turns(F.col("text")))), "conv_id")
+    for key, own in grouped(rows, 0).items():
+        ordered = [row[2:] for row in sorted(own, key=lambda row: (row[1] is None, row[1] or 0, *row[2:]))]
+        read = {part["part"]: tuple(tuple(turn.values()) for turn in part["turns"]) for part in found[key]}
+        assert read == dict(enumerate(batched(ordered, 7)))
+
+
 def test_another_template_can_learn_to_stop(spark):
     template = replace(INSTRUCT, roles={"user": Turn("<q>", "<e>"), "assistant": Turn("<a>", "<e>", True, True)})
     parts = format_conversations(turns(spark, [(1, 0, "user", "[INST]"), (1, 1, "assistant", "ok")]), template)
@@ -83,10 +108,9 @@ def test_an_ambiguous_template_is_refused(change):
 def test_odd_rows_and_no_rows(spark):
     rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a")]
     rows += [(None, -5, None, None), (2, 0, "user", "long " * 200_000)]
-    clashing = turns(spark, rows).selectExpr("*", "1 as part", "2 as segments", "3 as state", "4 as said")
+    clashing = turns(spark, rows).selectExpr("*", "1 as part", "2 as segments", "3 as state", "4 as said", "5 as key")
     assert values(format_conversations(clashing), "conv_id", "text", "fault") == [
-        (1, "<s>[INST]a[/INST][INST]a[/INST][INST]b[/INST]", "role 'user' in state 'asked'"),
-        (1, "[INST]last[/INST]", "role 'user' in state 'asked'"),
+        (1, "<s>[INST]a[/INST][INST]a[/INST][INST]b[/INST][INST]last[/INST]", "role 'user' in state 'asked'"),
         (2, f"<s>[INST]{rows[-1][3]}[/INST]", None),
         (None, "<s>[ROLE][TURN][/TURN]", "role '' in state 'start'"),
     ]
