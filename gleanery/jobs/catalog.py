@@ -196,22 +196,23 @@ def store_products(store: CatalogStore, parsed: DataFrame, pending_count: int) -
     the previous run's reports.
     """
     labels = parsed.select(F.explode("unrecognised").alias("label")).distinct()
-    rows, *_ = together(
+    codes = parsed.groupBy("code").agg(F.expr("bool_or(reason is null) as usable")).select("usable")
+    rows, (_, appended, failed), *_ = together(
         store.spark,
         lambda: store.record(catalog_rows(parsed, store.category_map())),
+        lambda: materialize_with(codes, F.count_if("usable"), F.expr("count_if(not usable)")),
         lambda: quarantine(store, parsed),
         lambda: write_csv(labels, store.report("unrecognised_labels"), SEMICOLON),
     )
-    codes = parsed.groupBy("code").agg(F.expr("bool_or(reason is null) as usable"))
-    tallies = codes.selectExpr(
+    tallies = store.spark.range(1, numPartitions=1).selectExpr(
         f"{store.runs.last_lot() + 1} as run_no",
         f"{pending_count} as pending_before",
-        "count_if(usable) as appended",
-        "count_if(not usable) as failed",
-        f"{pending_count} - count_if(usable) as pending_after",
+        f"{appended} as appended",
+        f"{failed} as failed",
+        f"{pending_count - appended} as pending_after",
     )
-    stored = store.runs.append(tallies).first()
-    run = CatalogRun(pending_count, stored.appended, stored.failed, rows)
+    store.runs.append(tallies)
+    run = CatalogRun(pending_count, appended, failed, rows)
     log.info("%s", run)
     return run
 
