@@ -7,9 +7,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.operators.joins import Measured, measure
 from gleanery.operators.keyed import first_per_key
 from gleanery.operators.listings import pages as result_pages
 from gleanery.operators.listings import reports, valuation
@@ -85,19 +86,26 @@ def ingest_pages(
 
     With ``limit_pages``, only the first few pages of each crawl count, as in a routine daily scan.
     """
+    return admit_adverts(store, find_adverts(pages, market, limit_pages), responses)
+
+
+def find_adverts(pages: DataFrame, market: str | None = None, limit_pages: bool = False) -> Measured:
+    """The first half of an ingest, which needs no store: each advert once, and as a total the number of all cards."""
     if market is not None:
         pages = pages.where(F.col("market") == market)
     if limit_pages:
         pages = pages.where(result_pages.within_page_limit())
     parsed = materialize(result_pages.parse_pages(pages).distinct())
     cards = result_pages.cards_of(result_pages.mark_crawl_end(parsed).where("before_end"))
+    return measure(result_pages.advertised_listings(cards), F.expr("nvl(sum(cards), 0)"))
 
-    def admit() -> DataFrame:
-        new = store.masters.unseen(result_pages.advertised_listings(cards))
-        return store.masters.append(attach_zones(new, responses))
 
-    added, found = together(store.spark, admit, cards.count)
-    run = IngestRun(found, added.count(), added)
+def admit_adverts(store: ListingStore, adverts: Measured, responses: DataFrame) -> IngestRun:
+    """The second half of an ingest: give the unseen ``adverts`` their zones and store them."""
+    written = Observation()
+    new = attach_zones(store.masters.unseen(adverts), responses)
+    added = store.masters.append(new.observe(written, F.count("*").alias("rows")))
+    run = IngestRun(adverts.totals[0], written.get["rows"], added)
     log.info("%s", run)
     return run
 
@@ -118,7 +126,8 @@ def find_deals(store: ListingStore, run_time: datetime, rules: DealRules = DealR
         lambda: store.outbox.add(reports.alert_messages(deals)),
     ]
     if charts:
-        steps.append(lambda: publish_charts(store, valued, rules, run_time))
+        selected = valuation.labelled_deals(valued, rules) if found else valuation.best_available(valued, rules)
+        steps.append(lambda: publish_charts(store, valued, selected, run_time))
     together(store.spark, *steps)
     run = DealRun(analysed, found, valued, store.deals.append(deals))
     log.info("%s", run)
@@ -129,9 +138,8 @@ def dated(deals: DataFrame, day: date) -> DataFrame:
     return deals.withColumn("recorded_on", F.lit(day))
 
 
-def publish_charts(store: ListingStore, valued: DataFrame, rules: DealRules, run_time: datetime) -> None:
-    """Write the chart data and case studies of the deals or, if there is none, of the near misses."""
-    selected = valuation.deals_or_near_misses(valued, rules)
+def publish_charts(store: ListingStore, valued: DataFrame, selected: DataFrame, run_time: datetime) -> None:
+    """Write the chart data and case studies of the ``selected`` homes, which are the deals or the near misses."""
     together(
         store.spark,
         lambda: write_csv(reports.profit_ranking(valued, selected), store.report("profit_ranking"), COMMA),
@@ -143,10 +151,9 @@ def publish_charts(store: ListingStore, valued: DataFrame, rules: DealRules, run
 
 def publish_case_studies(store: ListingStore, selected: DataFrame, run_time: datetime) -> DataFrame:
     """Write the Markdown report under a name that says whether it shows deals or near misses."""
-    studies = materialize(reports.case_studies(selected, run_time))
-    first = studies.select("report_name").first()
-    if first is not None:
-        write_lines(studies.coalesce(1), store.report(first.report_name), reports.case_study_text(), "rank")
+    studies, name = materialize_with(reports.case_studies(selected, run_time), F.max("report_name"))
+    if name is not None:
+        write_lines(studies.coalesce(1), store.report(name), reports.case_study_text(), "rank")
     return studies
 
 

@@ -64,17 +64,23 @@ def _bytes_of(value: str, kind: DataType) -> str:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame | Measured, keys: Sequence[str], spread: str, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame | Measured,
+    keys: Sequence[str],
+    spread: str,
+    how: str = "inner",
+    counts: str | None = None,
 ) -> DataFrame:
     """Join ``rows``, any number of which may share a key, with a ``table`` that has few rows per key.
 
     ``how`` is an inner or a left join of any kind. ``spread`` names a column that differs between the rows of one
-    key. If the table is too large to broadcast, ``rows`` is read twice.
+    key. If the table is too large to broadcast, ``rows`` is read twice, unless the table has every key of ``rows``
+    and its column ``counts`` says how often.
     """
     table = table if isinstance(table, Measured) else measure(table)
     if table.is_small:
         return rows.join(F.broadcast(table.rows), list(keys), how)
-    return salted_join(rows, table.rows, keys, spread, how)
+    return salted_join(rows, table.rows, keys, spread, how, counts)
 
 
 def relevant_to(table: DataFrame, batch: Measured, keys: Sequence[str]) -> DataFrame:
@@ -82,7 +88,9 @@ def relevant_to(table: DataFrame, batch: Measured, keys: Sequence[str]) -> DataF
     return table.join(F.broadcast(batch.rows.select(*keys)), list(keys), "left_semi") if batch.is_small else table
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: str, how: str = "inner", counts: str | None = None
+) -> DataFrame:
     """A shuffle join in which crowded keys are cut into pieces of half a task's fair share.
 
     Keys are counted per hash bucket, so the count has a fixed size. Only the table rows in crowded buckets are
@@ -92,7 +100,8 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread:
     tasks = shuffle_tasks(rows.sparkSession)
     typed_keys = [F.col(key).cast(rows.schema[key].dataType) for key in keys]
     bucket = F.pmod(F.hash(*typed_keys), F.lit(tasks * _BUCKETS_PER_TASK))
-    sizes = dict(rows.groupBy(bucket).count().collect())
+    counted = table.groupBy(bucket).sum(counts) if counts else rows.groupBy(bucket).count()
+    sizes = dict(counted.collect())
     piece_size = max(sum(sizes.values()) / tasks / 2, 1)
     crowded = {number: ceil(size / piece_size) for number, size in sizes.items() if size > piece_size}
     # Spark's own estimate of the table may be far too low, and must not turn this into a broadcast.

@@ -112,9 +112,10 @@ def within_page_limit(limits: Mapping[str, int] = PAGE_LIMITS, default: int = DE
 
 
 def advertised_listings(cards: DataFrame) -> DataFrame:
-    """The first card of every advert in each market, with its date."""
+    """The first card of every advert in each market, with its date and the number of the advert's ``cards``."""
     order = ["fetched_at", "crawl_id", "page_no", "position"]
-    first = first_per_key(cards.select(*LISTING_KEY, *order, *CARD_FIELDS), LISTING_KEY, F.struct(*order))
+    cards = cards.select(*LISTING_KEY, *order, *CARD_FIELDS)
+    first = first_per_key(cards, LISTING_KEY, F.struct(*order), F.count("*").alias("cards"))
     return first.withColumn("first_seen", utc_date("fetched_at"))
 
 

@@ -123,10 +123,11 @@ def deviation_bins(valued: DataFrame, bins: int = 20) -> DataFrame:
     if low == high:
         low, high = low - 50, high + 50
     bin_no = F.expr(f"cast(least((hundredths - ({low})) * {bins} div {high - low} + 1, {bins}) as int) as bin")
-    counts = values.groupBy(bin_no).agg(F.count("*").alias("listings"))
-    edges = valued.sparkSession.range(1, last_bin + 1, numPartitions=1).select(
-        F.col("id").cast("int").alias("bin"),
-        (low / 100 + (F.col("id") - 1) * (high / 100 - low / 100) / bins).alias("lower_edge"),
-        (low / 100 + F.col("id") * (high / 100 - low / 100) / bins).alias("upper_edge"),
+    zeros = valued.sparkSession.range(1, last_bin + 1, numPartitions=1).selectExpr("int(id) as bin", "0 as n")
+    counts = zeros.union(values.select(bin_no, F.lit(1))).groupBy("bin").agg(F.sum("n").alias("listings"))
+    return counts.select(
+        "bin",
+        (low / 100 + (F.col("bin") - 1) * (high / 100 - low / 100) / bins).alias("lower_edge"),
+        (low / 100 + F.col("bin") * (high / 100 - low / 100) / bins).alias("upper_edge"),
+        "listings",
     )
-    return edges.join(counts, "bin", "left").fillna(0, ["listings"])

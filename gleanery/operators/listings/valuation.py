@@ -96,8 +96,9 @@ def value_listings(valid: DataFrame, rules: DealRules = DealRules(), recorded: D
 
     Homes that are ``recorded`` as deals already are not valued again, but still count as peers.
     """
-    figures = zone_figures(valid).where("premium_count > 0 and zone_density > 0").drop("premium_count")
-    homes = lookup(valid.where("market = 'flipping'"), figures, ["zone"], "id")
+    figures = zone_figures(valid).where("zone_density > 0")
+    homes = lookup(valid.where("market = 'flipping'"), figures, ["zone"], "id", counts="zone_density")
+    homes = homes.where("premium_count > 0").drop("premium_count")
     if recorded is not None:
         homes = unseen(homes, recorded, ["id"])
     return with_profit(homes, rules.renovation_sqm).withColumn("deviation_pct", peer_deviation())
@@ -108,11 +109,18 @@ def screen_deals(valued: DataFrame, rules: DealRules = DealRules()) -> DataFrame
 
 
 def deals_or_near_misses(valued: DataFrame, rules: DealRules = DealRules(), near_misses: int = 3) -> DataFrame:
-    """The deals or, only if there is none, the most profitable homes with trustworthy figures. Adds ``label``."""
-    deals = screen_deals(valued, rules)
-    if not deals.isEmpty():
-        return deals.withColumn("label", F.lit(DEAL_LABEL))
-    best = most_profitable(valued.where(rules.trusts_figures()), near_misses)
+    """The deals or, only if there is none, the best available homes. Adds ``label``."""
+    deals = labelled_deals(valued, rules)
+    return best_available(valued, rules, near_misses) if deals.isEmpty() else deals
+
+
+def labelled_deals(valued: DataFrame, rules: DealRules = DealRules()) -> DataFrame:
+    return screen_deals(valued, rules).withColumn("label", F.lit(DEAL_LABEL))
+
+
+def best_available(valued: DataFrame, rules: DealRules = DealRules(), limit: int = 3) -> DataFrame:
+    """The most profitable homes with trustworthy figures, with the ``label`` of near misses."""
+    best = most_profitable(valued.where(rules.trusts_figures()), limit)
     return best.drop("rank").withColumn("label", F.lit(NEAR_MISS_LABEL))
 
 

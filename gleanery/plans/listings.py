@@ -98,9 +98,10 @@ def listing_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the page ingest on the stored masters and return them; ``is_new`` marks what the pages added."""
-    store = _stocked_store(spark, data_dir)
+    crawled, responses = _crawled(spark, data_dir)
+    store, adverts = together(spark, lambda: _stocked_store(spark, data_dir), lambda: jobs.find_adverts(crawled))
     before = conform(store.masters.read(), jobs.LISTING_SCHEMA)
-    added = conform(jobs.ingest_pages(store, *_crawled(spark, data_dir)).added, jobs.LISTING_SCHEMA)
+    added = conform(jobs.admit_adverts(store, adverts, responses).added, jobs.LISTING_SCHEMA)
     return before.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
 
 

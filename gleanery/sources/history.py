@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gleanery.operators.joins import measure, relevant_to
+from gleanery.operators.joins import Measured, measure, relevant_to
 from gleanery.operators.keyed import unseen
 from gleanery.session import broadcast_limit
 from gleanery.sources.storage import Folder
@@ -81,15 +81,16 @@ class History:
             return self.read().where(F.col(key).isin(wanted))
         return self.read().where(F.col(key).between(*batch.agg(F.min(key), F.max(key)).first()))
 
-    def unseen(self, rows: DataFrame) -> DataFrame:
+    def unseen(self, batch: DataFrame | Measured) -> DataFrame:
         """The rows whose key is not stored.
 
         Of a large table, only the parts that the batch can match are read; for a small batch, without a shuffle.
         """
+        rows = batch.rows if isinstance(batch, Measured) else batch
         require_columns(rows.columns, self.keys, "the batch")
         if sum(lot.folder.usage()[1] for lot in self._lots() if not lot.covered) <= broadcast_limit(self.spark):
             return unseen(rows, self.read(), self.keys)
-        batch = measure(rows)
+        batch = batch if isinstance(batch, Measured) else measure(rows)
         return unseen(batch.rows, relevant_to(self.near(batch.rows), batch, self.keys), self.keys)
 
     def add(self, rows: DataFrame) -> DataFrame:

@@ -76,6 +76,13 @@ def test_ingest_adds_each_advert_of_its_market_once(spark, store):
         ("flipping", "PENDING"),
         ("premium", ZONE),
     ]
+    again = jobs.ingest_pages(store, *crawled)
+    assert (again.cards_found, again.listings_added) == (5, 0)
+
+
+def test_an_ingest_without_pages_counts_nothing(spark, store):
+    run = jobs.ingest_pages(store, frame(spark, "listing_pages", []), frame(spark, "zone_responses", []))
+    assert (run.cards_found, run.listings_added, values(run.added)) == (0, 0, [])
 
 
 def test_a_master_from_elsewhere_is_imported_under_its_own_headers(store, tmp_path):

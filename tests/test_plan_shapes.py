@@ -7,6 +7,7 @@ import pytest
 
 from gleanery.operators.catalog import categories, payloads, sitemaps
 from gleanery.operators.feeds.titles import parse_snapshots
+from gleanery.operators.joins import lookup
 from gleanery.operators.listings.pages import parse_pages
 from gleanery.plans import baskets, feeds, listings
 from gleanery.sources.tables import read_table
@@ -43,3 +44,11 @@ def test_first_rows_and_top_rows_are_picked_before_the_shuffle(spark, data_dir):
     assert "partial_min_by" in physical_plan(listings.listing_validation(spark, data_dir))
     for query in (baskets.protein_value_ranking, feeds.feed_stop):
         assert re.search("WindowGroupLimit .*Partial", physical_plan(query(spark, data_dir)))
+
+
+def test_known_counts_salt_a_crowded_key_without_a_scan_of_the_rows(spark, without_broadcasts):
+    unreadable = spark.range(900).selectExpr("id", "if(id < 0, id, raise_error('scanned')) as key")
+    table = spark.range(100).selectExpr("id as key", "if(id = 0, 801, 1) as n")
+    assert "_salt" in physical_plan(lookup(unreadable, table, ["key"], "id", counts="n"))
+    rows = spark.range(900).selectExpr("id", "if(id < 100, id, 0) as key")
+    assert sorted(row.id for row in lookup(rows, table, ["key"], "id", counts="n").collect()) == list(range(900))
