@@ -25,6 +25,13 @@ from gleanery.llm.frames import with_kernel_columns
 
 # Dates outside these years are not taken to be about a living person.
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
+# The English names of the months.
+_MONTHS = (
+    "January", "February", "March", "April", "May", "June",
+    "July", "August", "September", "October", "November", "December",
+)
+_SHORT_MONTHS = tuple(name[:3] for name in _MONTHS)
+_MONTH = f"(?:{'|'.join(_MONTHS + _SHORT_MONTHS)})"
 # The octets of an IPv4 address, by their number of digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # Area, group and serial of a United States social security number.
@@ -167,6 +174,23 @@ def _date(*orders: str) -> Callable[[str, KeyedCycle], str | None]:
     return permute
 
 
+def _spelt_date(value: str, cycle: KeyedCycle) -> str | None:
+    """For dates that name their month. The day moves along the same circle to the next one that is written as long.
+
+    No other month has a name as long as August or as September, so these two keep their month when written in full.
+    """
+    name, (day, year) = re.search("[A-Za-z]+", value)[0], re.findall("[0-9]+", value)
+    names = _SHORT_MONTHS if name in _SHORT_MONTHS else _MONTHS
+    order, rank = _read_date(f"{year}-{names.index(name) + 1}-{day}", ["ymd"])
+    while order:
+        rank = cycle(rank, len(_DAYS), "date")
+        moved = date.fromordinal(_DAYS[rank])
+        month, written = names[moved.month - 1], f"{moved.day:0{len(day)}}{moved.year}"
+        if len(month) == len(name) and len(written) == len(day + year):
+            return _laid_out(value.replace(name, month), written)
+    return None
+
+
 def _read_date(value: str, orders: Sequence[str]) -> tuple[str, int] | tuple[None, None]:
     for order in orders:
         parts = dict(zip(order, map(int, re.findall("[0-9]+", value))))
@@ -212,10 +236,11 @@ _WRITTEN_AS = (
     ("date", r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d", _date("ymd")),
     ("date", r"\d\d?\.\d\d?\.\d{4}|\d\d-\d\d-\d{4}", _date("dmy", "mdy")),
     ("date", r"\d\d?/\d\d?/\d{4}", _date("mdy", "dmy")),
+    ("date", rf"\d\d?[ -]{_MONTH}[.,]?[ -]\d{{4}}|{_MONTH}\.? \d\d?,? \d{{4}}", _spelt_date),
 )
 # A value is not part of a longer word or dotted number. The time of day may follow a date.
 _BEFORE, _AFTER = r"(?<![A-Za-z0-9])(?<!\d\.)", r"(?:(?![A-Za-z0-9]|\.\d)|(?=T\d\d:))"
 
 KINDS = tuple(dict.fromkeys(kind for kind, _, _ in _WRITTEN_AS))
 _FORMATS = [(kind, re.compile(f"(?:{written}){_AFTER}", re.ASCII), permute) for kind, written, permute in _WRITTEN_AS]
-_ANY_KIND = re.compile(rf"{_BEFORE}(?=[\d+(]|[A-Z]{{2}}\d|[\w.%+-]{{1,64}}+@)", re.ASCII)
+_ANY_KIND = re.compile(rf"{_BEFORE}(?=[\d+(]|[A-Z]{{2}}\d|[A-Z][a-z]{{2,8}}+\.? \d|[\w.%+-]{{1,64}}+@)", re.ASCII)

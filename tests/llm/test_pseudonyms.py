@@ -1,7 +1,7 @@
 """Keyed permutations and pseudonyms. All personal data is made up for the tests."""
 
 import re
-from datetime import date
+from datetime import date, datetime
 from ipaddress import ip_address
 from random import Random
 
@@ -24,8 +24,10 @@ PERSONAL = {
     "ip_address": ["192.0.2.17", "8.8.255.100"],
     "date": ["2024-02-29", "31.12.1999", "12/31/1999", "31/12/1999", "1.2.2003"],
 }
+PERSONAL["date"] += ["5 March 1990", "May 17, 2001", "Sep. 3, 1975", "September 30 1962", "07-Jan-1984"]
 HARMLESS = ["4111111111111112", "DE88370400440532013000", "666-45-6789", "192.0.2.256", "1.2.3.4.5", "2023-02-29"]
 HARMLESS += ["version 2.0", "1492-10-12", "123 456 7890", "a4111111111111111", "3.4111111111111111", "a @ b.org"]
+HARMLESS += ["31 April 1990", "October 12, 1492", "March 1990", "May 5", "Marching 5, 1990"]
 
 
 def disguised(text):
@@ -65,6 +67,7 @@ def test_pseudonyms_are_valid_by_independent_tests():
     iban = disguised("DE89370400440532013000")
     assert int(f"{iban[4:]}1314{iban[2:4]}") % 97 == 1
     assert date.fromisoformat(disguised("2024-02-29")) and ip_address(disguised("8.8.255.100"))
+    assert datetime.strptime(disguised("February 29, 2024"), "%B %d, %Y")
 
 
 def test_equal_values_stay_linked_in_any_layout():
@@ -74,6 +77,8 @@ def test_equal_values_stay_linked_in_any_layout():
     assert digits("4111 1111 1111 1111") == digits("4111111111111111")
     assert digits("+1 (212) 555-0147") == "1" + digits("212-555-0147")
     assert disguised("1999-12-31T08:30").split("T")[0].split("-") == disguised("31.12.1999").split(".")[::-1]
+    assert datetime.strptime(disguised("31 Dec 1999"), "%d %b %Y") == datetime.fromisoformat(disguised("1999-12-31"))
+    assert sorted(disguised("5 March 1990").split()) == sorted(disguised("March 5 1990").split())
     assert disguised("ANN@EXAMPLE.COM").lower() == disguised("ann@example.com")
 
 
