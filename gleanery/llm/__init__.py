@@ -1,17 +1,20 @@
 """Operators that prepare a text corpus for training a language model.
 
-==================== ==========================================================================================
-``quality_rules``    reject documents whose statistics are robust outliers of their language and source
-``quality_scorer``   score quality with a linear model that weak heuristic labels have trained
-``toxicity``         score toxicity with a recurrent network over all windows of a text
-``fingerprints``     sketch texts, to estimate how far they resemble or contain each other
-``near_duplicates``  find the exact classes of near copies
-``secret_scan``      locate credentials and random-looking strings
-``pseudonyms``       replace personal numbers, dates and addresses by look-alikes under a key
-``pieces``           encode and decode with a SentencePiece merge model
-``chat``             turn conversations into marked text with a loss mask
-``packing``          cut tokenised documents into sequences of a fixed length
-==================== ==========================================================================================
+===================== =========================================================================================
+``quality_rules``     reject documents whose statistics are robust outliers of their language and source
+``quality_scorer``    score quality with a linear model that weak heuristic labels have trained
+``toxicity``          score toxicity with a recurrent network over all windows of a text
+``fingerprints``      sketch texts, to estimate how far they resemble or contain each other
+``near_duplicates``   find the exact classes of near copies
+``vector_duplicates`` find the classes of near copies among embeddings
+``secret_scan``       locate credentials and random-looking strings
+``pseudonyms``        replace personal numbers, dates and addresses by look-alikes under a key
+``collocations``      find the phrases of each language whose words belong together
+``pieces``            encode and decode with a SentencePiece merge model
+``alignment``         line up the tokens of two tokenizers; ``link_counts`` says which ids stand for each other
+``chat``              turn conversations into marked text with a loss mask
+``packing``           cut tokenised documents into sequences of a fixed length
+===================== =========================================================================================
 
 An operator that adds columns keeps all those of its input, except that an added column replaces one of its name.
 ``queries`` applies each operator to whole landed tables. No other part of the library depends on this package.

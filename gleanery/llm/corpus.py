@@ -12,6 +12,7 @@ from gleanery.sources.tables import read_spread
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")

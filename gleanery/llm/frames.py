@@ -23,7 +23,7 @@ Kernel = Callable[[pa.Array], Sequence]
 def with_kernel_columns(
     rows: DataFrame, source: Column | str, kernel: Kernel, fields: str, slice_size: int = SLICE_SIZE
 ) -> DataFrame:
-    """Add the columns ``fields``, which ``kernel`` computes from an Arrow array of strings or lists.
+    """Add the columns ``fields``, which ``kernel`` computes from an Arrow array of strings, lists or structs.
 
     Only ``source`` is sent to Python, and the kernel sees about ``slice_size`` bytes or elements at a time, so its
     memory depends on the longest value and not on the batch. Each task has its own copy of the kernel, which may
@@ -44,9 +44,8 @@ def with_kernel_columns(
 
 
 def slices(batch: pa.Array, size: int) -> Iterator[pa.Array]:
-    """Strings or lists in runs of about ``size`` bytes or elements."""
-    lengths = pc.list_value_length(batch) if pa.types.is_nested(batch.type) else pc.binary_length(batch)
-    filled = np.cumsum(lengths.fill_null(0).to_numpy(), dtype=np.int64) // size
+    """Strings, lists or structs of these, in runs of about ``size`` bytes or elements."""
+    filled = np.cumsum(_lengths(batch), dtype=np.int64) // size
     starts = np.flatnonzero(np.diff(filled, prepend=-1)).tolist()
     for start, end in zip(starts, [*starts[1:], len(batch)]):
         yield batch[start:end]
@@ -82,6 +81,13 @@ def frugal_disk(spark: SparkSession) -> AbstractContextManager:
     return overridden(spark, settings)
 
 
+def _lengths(batch: pa.Array) -> np.ndarray:
+    if pa.types.is_struct(batch.type):
+        return sum(map(_lengths, batch.flatten()))
+    lengths = pc.list_value_length(batch) if pa.types.is_nested(batch.type) else pc.binary_length(batch)
+    return lengths.fill_null(0).to_numpy()
+
+
 def _other_than(names: Iterable[str], replaced: Iterable[str]) -> list[str]:
     taken = {name.lower() for name in replaced}
     return [name for name in names if name.lower() not in taken]

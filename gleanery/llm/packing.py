@@ -9,22 +9,15 @@ Ids are kept as binary columns of little-endian unsigned 32-bit numbers, the for
 
 from __future__ import annotations
 
-import json
-import os
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched, chain
-from pathlib import Path
-from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from gleanery.llm.chunks import ChunkMemory
+from gleanery.llm.byte_tokens import ByteEncoder
 from gleanery.llm.frames import frugal_disk, with_kernel_columns
 from gleanery.llm.words import bounds_of
 from gleanery.operators.joins import lookup
@@ -32,15 +25,6 @@ from gleanery.sources.scratch import materialize
 
 ID_BYTES = 4
 
-_STOPS = ".,;:!?"
-# What a UTF-8 byte says about its character. All white space beyond ASCII begins with C2, E1, E2 or E3.
-_UNSURE, _VISIBLE, _STOP, _LETTER = range(4)
-_KIND_OF_BYTE = np.full(256, _VISIBLE, np.uint8)
-_KIND_OF_BYTE[[*range(ord(" ") + 1), 0xC2, 0xE1, 0xE2, 0xE3]] = _UNSURE
-_KIND_OF_BYTE[list(_STOPS.encode())] = _STOP
-_KIND_OF_BYTE[list(ascii_letters.encode())] = _LETTER
-_WORDS_PER_RUN = _RUNS_PER_CALL = 64
-
 
 @dataclass(frozen=True)
 class Packing:
@@ -62,7 +46,7 @@ def pack_documents(docs: DataFrame, packing: Packing) -> DataFrame:
     Only ``doc_id`` and ``text`` are read. A null or empty text is its end id alone. Every row is packed, also a
     repeated one or one without a ``doc_id``, and no rows give no rows.
     """
-    tokenise = _PartitionTokeniser(Path(packing.tokenizer_path).read_text(encoding="utf-8"), packing.end_id)
+    tokenise = _PartitionTokeniser(ByteEncoder(packing.tokenizer_path), packing.end_id)
     fields = "part int, before bigint, doc_tokens bigint, ids binary"
     with frugal_disk(docs.sparkSession):
         # Stored, so that both later reads see the same offsets even if tasks run again.
@@ -86,7 +70,10 @@ def pack_documents(docs: DataFrame, packing: Packing) -> DataFrame:
 
 
 def assemble_sequences(pieces: DataFrame, packing: Packing) -> DataFrame:
-    """One row per ``sequence_id``: its padded ``ids``, and the ``boundaries`` of its pieces for an attention mask."""
+    """One row per ``sequence_id``: its padded ``ids``, and the ``boundaries`` of its pieces for an attention mask.
+
+    Columns that ``pack_documents`` does not make are dropped, and no pieces give no sequences.
+    """
     piece = F.struct(F.struct("offset", "length", "doc_id", "start").alias("boundary"), "ids")
     gathered = pieces.groupBy("sequence_id").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
@@ -97,15 +84,12 @@ def assemble_sequences(pieces: DataFrame, packing: Packing) -> DataFrame:
 class _PartitionTokeniser:
     """Gives the texts of one task their partition, the number of its ids before them, their own number and ids."""
 
-    def __init__(self, definition: str, end_id: int):
-        _require_byte_level(json.loads(definition))
-        self._definition, self._end_id = definition, end_id
-        self._tokenizer = self._token_bytes = None
-        self._chunks = ChunkMemory()
+    def __init__(self, encoder: ByteEncoder, end_id: int):
+        self._encoder, self._end_id = encoder, end_id
         self._written = 0
 
     def __call__(self, texts: pa.Array) -> tuple:
-        lists = self._chunks.ids(texts.fill_null(""), _sure_splits, self._encode_chunks)
+        lists = self._encoder.encode(texts)
         ends = lists.offsets.to_numpy()[1:]
         ids = np.insert(lists.values.to_numpy(), ends, self._end_id).astype("<u4")
         counts = np.diff(ends, prepend=0) + 1
@@ -114,54 +98,3 @@ class _PartitionTokeniser:
         before, self._written = self._written + bounds[:-1], self._written + bounds[-1]
         part = np.full(len(texts), TaskContext.get().partitionId())
         return part, before, counts, pa.Array.from_buffers(pa.large_binary(), len(texts), buffers)
-
-    def _encode_chunks(self, chunks: list[str]) -> pa.ListArray:
-        """Many chunks go into one call, and are told apart again by the number of bytes that each token stands for."""
-        if self._tokenizer is None:
-            # A task has one core, on which the library's threads would only wait for each other.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
-            sizes |= {n: len(added.content.encode()) for n, added in self._tokenizer.get_added_tokens_decoder().items()}
-            self._token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
-        calls = batched(_runs(chunks), _RUNS_PER_CALL)
-        encodings = (one for runs in calls for one in self._tokenizer.encode_batch_fast(runs, add_special_tokens=False))
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
-        chunk_bounds = bounds_of([len(chunk.encode()) for chunk in chunks])
-        return pa.ListArray.from_arrays(np.searchsorted(bounds_of(self._token_bytes[ids]), chunk_bounds), ids)
-
-
-def _sure_splits(content: np.ndarray) -> np.ndarray:
-    """Where a byte-level tokenizer always splits.
-
-    That is before a space that something visible follows, between a letter and a stop, and before a letter that
-    follows a stop and a line feed.
-    """
-    kinds, splits = _KIND_OF_BYTE.take(content), content == ord(" ")
-    stops, letters = kinds == _STOP, kinds == _LETTER
-    splits[:-1] &= kinds[1:] != _UNSURE
-    splits[1:] |= letters[:-1] & stops[1:]
-    splits[2:] |= stops[:-2] & (content[1:-1] == ord("\n")) & letters[2:]
-    return splits
-
-
-def _runs(chunks: list[str]) -> Iterator[str]:
-    """The chunks joined wherever the tokenizer is sure to split them again."""
-    first = 0
-    for number, chunk in enumerate(chunks):
-        if number - first >= _WORDS_PER_RUN or chunk[0] != " " or not chunk[1:2].strip():
-            yield "".join(chunks[first:number])
-            first = number
-    yield "".join(chunks[first:])
-
-
-def _require_byte_level(definition: dict) -> None:
-    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
-    if (
-        splitter.get("type") != "ByteLevel"
-        or splitter["add_prefix_space"]
-        or not splitter.get("use_regex", True)
-        or any(definition.get(step) for step in ("normalizer", "truncation", "padding"))
-        or any(set(token["content"]) & {" ", *_STOPS} or token["lstrip"] or token["rstrip"] for token in added)
-    ):
-        raise ValueError("packing needs a plain byte-level tokenizer, whose tokens never reach across words")

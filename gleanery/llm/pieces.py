@@ -105,7 +105,7 @@ class PieceEncoder:
         """No piece has a space after another character, so words are encoded apart, with their leading spaces."""
         spaced = pc.replace_substring(texts.fill_null(""), SPACE, " ")
         marked = pc.if_else(pc.equal(spaced, ""), spaced, pc.binary_replace_slice(spaced, 0, 0, " "))
-        return self._chunks.ids(marked, _word_starts, self._encode_words)
+        return self._chunks.ids(marked, word_starts, self._encode_words)
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
         if self._automaton is None:
@@ -204,7 +204,8 @@ class PieceDecoder:
         return pc.if_else(pa.array(leading), pc.utf8_replace_slice(texts, 0, 1, ""), texts)
 
 
-def _word_starts(content: np.ndarray) -> np.ndarray:
+def word_starts(content: np.ndarray) -> np.ndarray:
+    """Which UTF-8 bytes begin a run of spaces. No piece reaches across such a place."""
     spaces = content == ord(" ")
     return spaces & ~np.roll(spaces, 1)
 

@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.llm.alignment import SpacedPieces, with_alignments
+from gleanery.llm.byte_tokens import ByteEncoder
+from gleanery.llm.collocations import top_collocations
 from gleanery.llm.corpus import BYTE_TOKENIZER, PIECE_MODEL, pseudonym_key, read_corpus, tokenizer_file
+from gleanery.llm.link_counts import with_link_counts
 from gleanery.llm.near_duplicates import Likeness, duplicate_classes
 from gleanery.llm.packing import Packing, pack_documents
 from gleanery.llm.pieces import load_piece_model, with_round_trip
@@ -15,6 +19,7 @@ from gleanery.llm.quality_scorer import train_quality_scorer, with_quality_score
 from gleanery.llm.secret_scan import KNOWN_FORMS, RANDOM, corpus_samples, train_randomness_model, with_secret_spans
 from gleanery.llm.text_statistics import with_statistics
 from gleanery.llm.toxicity import train_toxicity, with_toxicity
+from gleanery.llm.vector_duplicates import vector_classes
 from gleanery.sources.scratch import materialize
 
 
@@ -86,5 +91,25 @@ def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_classes(_texts(spark, data_dir), Likeness(width=4, percent=85))
 
 
+def embedding_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's class of near copies, which are linked by cosines of 0.9 or more, and the one to keep."""
+    return vector_classes(read_corpus(spark, data_dir, "embeddings"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two or three words."""
+    return top_collocations(read_corpus(spark, data_dir))
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level tokens line up with its pieces, and how usual these links are in the corpus."""
+    byte_level = ByteEncoder(tokenizer_file(BYTE_TOKENIZER), plain_specials=True)
+    aligned = with_alignments(_texts(spark, data_dir), byte_level, SpacedPieces(tokenizer_file(PIECE_MODEL)))
+    digested = aligned.withColumn("groups_sha256", F.expr("if(groups = '', '', sha2(groups, 256))"))
+    return with_link_counts(digested.drop("text", "groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus(spark, data_dir).select("doc_id", "text")

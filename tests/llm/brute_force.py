@@ -1,8 +1,13 @@
 """Slow and plain versions of the corpus operators."""
 
 import re
+from bisect import bisect_left
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import accumulate, combinations, product
+
+import numpy as np
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -58,3 +63,103 @@ def known_secrets(text):
         if len(match[group]) >= least
     ]
     return [(kind, start, end) for start, _, kind, end in sorted(found)]
+
+
+def vector_classes(vectors, cosine=0.9):
+    """(vec_id, n_links, component_id, kept) for the rows of a matrix, numbered from 0, from all their pairs."""
+    vectors = np.asarray(vectors, np.float32).astype(float)
+    norms = np.linalg.norm(vectors, axis=1)
+    linked = vectors @ vectors.T / np.outer(norms, norms) >= cosine
+    names = np.arange(len(vectors))
+    while not np.array_equal(lowest := np.where(linked, names, len(names)).min(axis=1), names):
+        names = lowest
+    return [(n, int(linked[n].sum()) - 1, int(name), bool(n == name)) for n, name in enumerate(names)]
+
+
+def phrase_counts(rows, max_words=3):
+    """The occurrences of every (language, words) in rows of (lang, text). No words stand for all words."""
+    counts = Counter()
+    for lang, text in rows:
+        lang = "und" if lang is None else lang
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", (text or "").encode().lower().decode()):
+            words = tuple(re.findall(r"[^\x20\x09]+", piece))
+            counts[lang, ()] += len(words)
+            for length in range(1, max_words + 1):
+                counts.update((lang, words[start : start + length]) for start in range(len(words) - length + 1))
+    return counts
+
+
+def collocations(rows, limit=2000, min_count=10, max_words=3):
+    """(lang, rank, phrase, a, l, r, n, score) for rows of (lang, text)."""
+    counts = phrase_counts(rows, max_words)
+    candidates = {key: count for key, count in counts.items() if len(key[1]) > 1 and count >= min_count}
+    absorbed = {
+        (lang, words[start:end])
+        for (lang, words), count in candidates.items()
+        for start, end in combinations(range(len(words) + 1), 2)
+        if end - start < len(words) and 100 * count >= 50 * counts[lang, words[start:end]]
+    }
+    scored = defaultdict(list)
+    for lang, words in candidates.keys() - absorbed:
+        count = counts[lang, words]
+        cuts = [(counts[lang, words[:cut]], counts[lang, words[cut:]]) for cut in range(1, len(words))]
+        scores = [10**6 * count * count // (left * right) for left, right in cuts]
+        scored[lang].append((" ".join(words), count, *cuts[scores.index(min(scores))], counts[lang, ()], min(scores)))
+    return [
+        (lang, rank, *row)
+        for lang in sorted(scored)
+        for rank, row in enumerate(sorted(scored[lang], key=lambda r: (-r[-1], -r[1], r[0].encode()))[:limit], start=1)
+    ]
+
+
+def aligned_groups(text, tokenizer, pieces):
+    """The groups of a text as pairs of id lists, by walking along the two libraries' encodings of all of it."""
+    shown = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), 256)]
+    hidden = sorted(set(range(256)) - set(shown))
+
+    def token_bytes(number):
+        return bytes(code if code < 256 else hidden[code - 256] for code in map(ord, tokenizer.id_to_token(number)))
+
+    def piece_bytes(number):
+        piece = pieces.id_to_piece(number)
+        return bytes.fromhex(piece[3:5]) if pieces.is_byte(number) else piece.replace("▁", " ").encode()
+
+    if not text:
+        return []
+    sides = tokenizer.encode(f" {text}", add_special_tokens=False).ids, pieces.encode(text)
+    spelt = [list(map(spell, ids)) for spell, ids in zip((token_bytes, piece_bytes), sides)]
+    if any(b"".join(tokens) != f" {text}".encode() for tokens in spelt):
+        return []
+    ends = [list(accumulate(map(len, tokens))) for tokens in spelt]
+    shared = sorted(set(ends[0]) & set(ends[1]))
+    groups = [([], []) for _ in shared]
+    for side in (0, 1):
+        for number, end in zip(sides[side], ends[side]):
+            groups[bisect_left(shared, end)][side].append(number)
+    return groups
+
+
+def alignments(texts, tokenizer_path, model_path):
+    """(n_a, n_b, n_groups, n_links, n_best, count_sum, groups as text) for each text."""
+    tokenizer, pieces = Tokenizer.from_file(tokenizer_path), SentencePieceProcessor(model_file=model_path)
+    tokenizer.encode_special_tokens = True
+    aligned = [aligned_groups(text, tokenizer, pieces) for text in texts]
+    links = [Counter() for _ in texts]
+    for own, groups in zip(links, aligned):
+        for firsts, seconds in groups:
+            for one, other in product(set(firsts), set(seconds)):
+                own[one, other] += firsts.count(one) * seconds.count(other)
+    counts, highest = Counter(pair for own in links for pair in own), Counter()
+    for (one, _), count in counts.items():
+        highest[one] = max(highest[one], count)
+    return [
+        (
+            *(sum(len(group[side]) for group in groups) for side in (0, 1)),
+            len(groups),
+            own.total(),
+            sum(times for pair, times in own.items() if counts[pair] == highest[pair[0]]),
+            sum(times * counts[pair] for pair, times in own.items()),
+            ";".join("|".join(",".join(map(str, ids)) for ids in group) for group in groups),
+        )
+        for groups, own in zip(aligned, links)
+    ]

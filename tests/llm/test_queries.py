@@ -94,3 +94,22 @@ def test_pseudonyms_leave_no_address_and_change_no_other_document(run, texts):
 def test_near_copy_classes_equal_brute_force(run, texts):
     found = sorted(tuple(row.values()) for row in run(queries.near_copy_classes).values())
     assert found == sorted(brute_force.duplicate_classes(list(texts.items()), 4, 85))
+
+
+def test_embedding_classes_equal_brute_force(spark, landed):
+    rows = sorted(landed["embeddings"], key=lambda row: row["vec_id"])
+    classes = brute_force.vector_classes([row["embedding"] for row in rows])
+    expected = [(rows[own]["vec_id"], links, rows[first]["vec_id"], kept) for own, links, first, kept in classes]
+    assert values(queries.embedding_classes(spark, landed.path)) == expected
+
+
+def test_phrase_collocations_equal_brute_force(spark, landed):
+    expected = brute_force.collocations(values(landed["documents"], "lang", "text"))
+    assert values(queries.phrase_collocations(spark, landed.path)) == expected
+
+
+def test_token_alignments_equal_brute_force(run, texts):
+    expected = brute_force.alignments(list(texts.values()), tokenizer_file(BYTE_TOKENIZER), tokenizer_file(PIECE_MODEL))
+    rows = run(queries.token_alignments)
+    for key, (*figures, groups) in zip(texts, expected):
+        assert tuple(rows[key].values()) == (key, *figures, groups and digest(groups))
