@@ -49,7 +49,8 @@ class CatalogStore:
         self.root = root
         self.catalog_path = f"{root}/catalog"
         self.map_path = f"{root}/category_map"
-        self.collected = History(spark, f"{root}/collected", f"code string, seq bigint, {CATALOG_SCHEMA}", ["code"])
+        requested = f"code string, seq bigint, {CATALOG_SCHEMA}"
+        self.collected = History(spark, f"{root}/collected", requested, ["code"], bucketed=True)
         self.runs = History(spark, f"{root}/runs", RUN_SCHEMA, ["run_no"])
 
     def report(self, name: str) -> str:

@@ -14,7 +14,7 @@ from gleanery.operators.keyed import flag_members
 from gleanery.plans.listings import DEAL_FIGURES, MASTER_COLUMNS
 from gleanery.sources.exports import read_report
 from gleanery.sources.scratch import scratch_folder
-from gleanery.sources.tables import read_arrivals, read_documents, read_table
+from gleanery.sources.tables import read_documents, read_table
 from gleanery.streaming import catalog, feeds, listings
 from gleanery.streaming.replay import equal_spans, replay
 
@@ -22,9 +22,7 @@ DELIVERIES = 3
 
 
 def _replay(table: DataFrame, name: str, delivery: Column, job: Callable[[DataFrame], None]) -> None:
-    spark = table.sparkSession
-    inbox = scratch_folder(spark, "inbox")
-    replay({name: table}, delivery, inbox, lambda: job(read_arrivals(spark, f"{inbox}/{name}", name)))
+    replay({name: table}, delivery, scratch_folder(table.sparkSession, "inbox"), job)
 
 
 def _in_landing_order(table: DataFrame) -> Column:
@@ -58,11 +56,7 @@ def stream_zone_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     store, inbox = ListingStore(spark, scratch_folder(spark, "listings")), scratch_folder(spark, "inbox")
     tables = {name: read_documents(spark, data_dir, name) for name in ("listing_pages", "zone_responses")}
     delivery = equal_spans(read_table(spark, data_dir, "zone_responses"), F.unix_seconds("fetched_at"), DELIVERIES)
-
-    def catch_up() -> None:
-        listings.match_lookups(store, *(read_arrivals(spark, f"{inbox}/{name}", name) for name in tables))
-
-    replay(tables, delivery, inbox, catch_up)
+    replay(tables, delivery, inbox, lambda *streams: listings.match_lookups(store, *streams))
     return read_report(spark, store.report("zone_lookups"), listings.LOOKUP_SCHEMA)
 
 

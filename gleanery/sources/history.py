@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gleanery.operators.joins import Measured, measure, relevant_to
 from gleanery.operators.keyed import unseen
-from gleanery.session import broadcast_limit
+from gleanery.session import broadcast_limit, shuffle_tasks
+from gleanery.sources.buckets import Buckets
 from gleanery.sources.storage import Folder
 from gleanery.sources.tables import require_columns
 
-# Up to so many values of a batch's leading key are handed to the scan one by one; of more, only their range.
+# Up to so many of a batch's values are handed to a scan one by one; of more, only their range.
 _LISTED_KEYS = 1000
+# A merged lot has twice the buckets, as often as needed, until each holds at most so many bytes.
+_BUCKET_BYTES = 1 << 29
+_NOTE, _NOTE_BYTES = "_note.json", 1 << 16
 
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:
@@ -37,13 +43,22 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return conform(spark.range(1).select().limit(0), schema)
 
 
+def among(batch: DataFrame, column: str) -> Column:
+    """A filter that reaches the files, and keeps at least the rows whose ``column`` has a value that ``batch`` has."""
+    wanted = [value for (value,) in batch.select(column).distinct().take(_LISTED_KEYS + 1)]
+    if len(wanted) <= _LISTED_KEYS:
+        return F.col(column).isin(wanted)
+    return F.col(column).between(*batch.agg(F.min(column), F.max(column)).first())
+
+
 class _Lot(NamedTuple):
     """A folder that holds the lots numbered ``first`` to ``last``; ``covered`` if a merged one holds them too."""
 
     folder: Folder
+    covered: bool
     first: int
     last: int
-    covered: bool
+    buckets: int = 0
 
 
 @dataclass(frozen=True)
@@ -53,9 +68,13 @@ class History:
     Adding the same rows again adds nothing, which is what makes a stopped run or a replayed stream batch safe
     to repeat. A table takes one writer at a time.
 
-    Files are sorted by key, so that a scan for a few keys skips most of them. Every ``fan_in`` lots are merged into
-    files of separate key ranges, every ``fan_in`` such merges again, and so on. The number of folders, and how often
-    a row is copied, both grow with the logarithm of the number of lots.
+    Files are sorted by key, so that a scan for a few keys skips most of them, and have Bloom filters on the further
+    columns that they are ``searched`` by. Every ``fan_in`` lots are merged, every ``fan_in`` such merges again, and so
+    on. The number of folders, and how often a row is copied, both grow with the logarithm of the number of lots.
+
+    A merge gives files of separate key ranges, which suits keys that arrive roughly in order. A table whose batches
+    have scattered keys should be ``bucketed`` instead. Each lot then has as many buckets as the session has shuffle
+    tasks, and a large merge more.
     """
 
     spark: SparkSession
@@ -64,6 +83,8 @@ class History:
     keys: Sequence[str]
     partition: str | None = None
     fan_in: int = 16
+    bucketed: bool = False
+    searched: Sequence[str] = ()
 
     def read(self, first: int = 1, last: int | None = None) -> DataFrame:
         """All stored rows, or those of a range of lots. A missing table is empty; an unreadable one fails."""
@@ -73,37 +94,64 @@ class History:
         """The number of the latest lot; 0 if there is none."""
         return max((lot.last for lot in self._lots()), default=0)
 
+    def note(self) -> dict:
+        """All that was noted with the lots so far. Of entries with the same name, the latest counts."""
+        latest = max(self._lots(), key=lambda lot: (lot.last, lot.first), default=None)
+        file = latest and latest.folder.child(_NOTE)
+        return json.loads(file.head(_NOTE_BYTES)) if file and file.exists() else {}
+
     def near(self, batch: DataFrame) -> DataFrame:
         """At least the stored rows whose leading key occurs in ``batch``, by a filter that reaches the files."""
-        key = self.keys[0]
-        wanted = [value for (value,) in batch.select(key).distinct().take(_LISTED_KEYS + 1)]
-        if len(wanted) <= _LISTED_KEYS:
-            return self.read().where(F.col(key).isin(wanted))
-        return self.read().where(F.col(key).between(*batch.agg(F.min(key), F.max(key)).first()))
+        return self.read().where(among(batch, self.keys[0]))
 
     def unseen(self, batch: DataFrame | Measured) -> DataFrame:
         """The rows whose key is not stored.
 
-        Of a large table, only the parts that the batch can match are read; for a small batch, without a shuffle.
+        A large table is not shuffled if it is bucketed or the batch is small, and the latter reads only the parts
+        that it can match.
         """
         rows = batch.rows if isinstance(batch, Measured) else batch
         require_columns(rows.columns, self.keys, "the batch")
-        if sum(lot.folder.usage()[1] for lot in self._lots() if not lot.covered) <= broadcast_limit(self.spark):
+        lots = [lot for lot in self._lots() if not lot.covered]
+        if _size(lots) <= broadcast_limit(self.spark):
             return unseen(rows, self.read(), self.keys)
         batch = batch if isinstance(batch, Measured) else measure(rows)
-        return unseen(batch.rows, relevant_to(self.near(batch.rows), batch, self.keys), self.keys)
-
-    def add(self, rows: DataFrame) -> DataFrame:
+        if batch.is_small or not all(lot.buckets for lot in lots):
+            return unseen(batch.rows, relevant_to(self.near(batch.rows), batch, self.keys), self.keys)
+        rows = batch.rows
+        for buckets in map(self._buckets, sorted({lot.buckets for lot in lots})):
+            parts = [self._partition_of(lot) for lot in lots if lot.buckets == buckets.count]
+            stored = buckets.read(self.spark, self._root.path, f"{self.schema}, lot string", parts)
+            rows = buckets.unseen(rows, batch, stored, self.keys)
+        return rows
+
+    def add(self, rows: DataFrame, **note: object) -> DataFrame:
         """Store the rows whose key is new, and return them as stored. ``rows`` holds each key once."""
-        return self.append(self.unseen(rows))
+        return self.append(self.unseen(rows), **note)
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Store rows that the caller has already found to be new, and return them as stored."""
-        number = self.last_lot() + 1
+    def append(self, rows: DataFrame, **note: object) -> DataFrame:
+        """Store rows that the caller has already found to be new, and return them as stored.
+
+        A ``note``, such as how far another table has been worked through, appears in the same instant as the rows.
+        """
+        if note and self.partition:
+            raise ValueError("the partitions of a lot appear one by one, so it cannot carry a note")
+        number, note = self.last_lot() + 1, self.note() | note
         self._merge_up_to(number - 1)
-        self._write(conform(rows, self.schema).withColumn("lot_no", F.lit(number)), number, number)
+        self._write(conform(rows, self.schema).withColumn("lot_no", F.lit(number)), number, number, note)
         return self.read(number, number)
 
+    @property
+    def _root(self) -> Folder:
+        return Folder(self.spark, self.path)
+
+    def _buckets(self, count: int) -> Buckets:
+        return Buckets(count, [key for key in self.keys if key != self.partition])
+
+    def _partition_of(self, lot: _Lot) -> dict[str, str]:
+        folders = lot.folder.path.split("/")[-2 if self.partition else -1 :]
+        return dict(map(unquote, name.split("=")) for name in folders)
+
     def _merge_up_to(self, last: int) -> None:
         """Make the merge that is due at lot ``last``, if any. What it covers stays for its readers until the next."""
         span = 1
@@ -111,15 +159,31 @@ class History:
             span *= self.fan_in
         first, lots = last - span + 1, self._lots() if span > 1 else []
         if lots and not any((lot.first, lot.last) == (first, last) for lot in lots):
-            self._write(self._numbered_rows(first, last).repartitionByRange(*self.keys), first, last)
+            rows = self._numbered_rows(first, last)
+            size = _size([lot for lot in lots if lot.first >= first and not lot.covered])
+            self._write(rows if self.bucketed else rows.repartitionByRange(*self.keys), first, last, {}, size)
             for lot in lots:
                 if lot.covered:
                     lot.folder.set_aside()
 
-    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+    def _write(self, rows: DataFrame, first: int, last: int, note: Mapping, size: int = 0) -> None:
         folders = [self.partition] if self.partition else []
-        writer = rows.sortWithinPartitions(*folders, *self.keys).write.partitionBy(*folders)
-        Folder(self.spark, self.path).add_lot(writer.parquet, f"{first}-{last}", partitioned=bool(folders))
+        options = {f"parquet.bloom.filter.enabled#{column}": "true" for column in self.searched}
+        options["parquet.bloom.filter.adaptive.enabled"] = "true"
+        buckets = self._buckets(shuffle_tasks(self.spark))
+        while size > buckets.count * _BUCKET_BYTES:
+            buckets = self._buckets(2 * buckets.count)
+
+        def write(path: str) -> None:
+            if self.bucketed:
+                buckets.write(rows, path, folders, options)
+            else:
+                rows.sortWithinPartitions(*folders, *self.keys).write.options(**options).parquet(path, None, folders)
+            if note:
+                Folder(self.spark, path).child(_NOTE).write_bytes(json.dumps(note).encode())
+
+        name = f"{first}-{last}-{buckets.count}" if self.bucketed else f"{first}-{last}"
+        self._root.add_lot(write, name, partitioned=bool(folders))
 
     def _numbered_rows(self, first: int, last: int | None) -> DataFrame:
         wanted = range(first, 2**31 if last is None else last + 1)
@@ -133,10 +197,14 @@ class History:
         return rows if whole else rows.where(F.col("lot_no").between(first, wanted.stop - 1))
 
     def _lots(self) -> list[_Lot]:
-        root, found = Folder(self.spark, self.path), []
-        for parent in root.entries() if self.partition else [root]:
+        found = []
+        for parent in self._root.entries() if self.partition else [self._root]:
             spans = {tuple(map(int, lot.name.removeprefix("lot=").split("-"))): lot for lot in parent.entries()}
-            for (first, last), folder in spans.items():
-                holders = sum(start <= first and last <= end for start, end in spans)
-                found.append(_Lot(folder, first, last, covered=holders > 1))
+            for span, folder in spans.items():
+                holders = sum(other[0] <= span[0] and span[1] <= other[1] for other in spans)
+                found.append(_Lot(folder, holders > 1, *span))
         return found
+
+
+def _size(lots: Sequence[_Lot]) -> int:
+    return sum(lot.folder.usage()[1] for lot in lots)

@@ -37,7 +37,7 @@ class Folder:
         """Whether the path exists, after finishing a replacement that stopped between its two renames."""
         if self._present():
             return True
-        ready = self._beside(f"_ready-{self.name}")
+        ready = self._hidden("ready")
         if ready._present():
             ready.move_to(self)
             return True
@@ -68,6 +68,14 @@ class Folder:
         finally:
             stream.close()
 
+    def write_bytes(self, content: bytes) -> None:
+        """Make a small new file at the path."""
+        stream = self._files.create(self._location, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def expired(self, keep_from: date, depth: int = 3) -> Iterator[Folder]:
         """The folders of output that was superseded before the day ``keep_from``, down to ``depth`` levels below."""
         yield from (day for day in self.child(_SUPERSEDED).entries() if day.name < keep_from.isoformat())
@@ -99,12 +107,14 @@ class Folder:
 
     def replace(self, write: Writer) -> None:
         """Put what ``write`` writes in place of the present content, which ``write`` may still read."""
-        ready = self._beside(f"_ready-{self.name}")
+        self._swap_in(self._staged(write))
+
+    def replace_partitions(self, write: Writer) -> None:
+        """The same for each partition folder that ``write`` writes. All other partitions stay as they are."""
         staged = self._staged(write)
-        ready.set_aside()
-        staged.move_to(ready)
-        self.set_aside()
-        ready.move_to(self)
+        for part in staged.entries():
+            self.child(part.name)._swap_in(part)
+        self._files.delete(staged._location, True)
 
     def add_lot(self, write: Writer, lot: str | None = None, partitioned: bool = False) -> str:
         """Add what ``write`` writes as a new sub-folder ``lot=<name>``, and return that name.
@@ -121,13 +131,24 @@ class Folder:
             staged.move_to(self.child(f"lot={lot}"))
         return lot
 
+    def _swap_in(self, staged: Folder) -> None:
+        ready = self._hidden("ready")
+        ready.set_aside()
+        staged.move_to(ready)
+        self.set_aside()
+        ready.move_to(self)
+
     def _staged(self, write: Writer) -> Folder:
-        staged = self._beside(f"_staging-{self.name}-{uuid.uuid4().hex}")
+        staged = self._hidden(f"staging-{uuid.uuid4().hex}")
         write(staged.path)
         return staged
 
     def _present(self) -> bool:
         return self._files.exists(self._location)
 
+    def _hidden(self, purpose: str) -> Folder:
+        """A place beside this one that readers skip, which they would not if its name looked like a partition's."""
+        return self._beside(f"_{purpose}-{self.name.replace('=', '-')}")
+
     def _beside(self, name: str) -> Folder:
         return Folder(self._spark, f"{self._parent}/{name}")

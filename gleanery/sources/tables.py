@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gleanery.session import bytes_setting
+from gleanery.session import bytes_setting, shuffle_tasks
 from gleanery.sources.storage import Folder
 
 SCHEMAS = {
@@ -74,9 +74,15 @@ def read_spread(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return table.repartition(cores, table.metadataColumn("_metadata")["row_index"]).select(table.columns)
 
 
-def read_arrivals(spark: SparkSession, inbox: str, name: str) -> DataFrame:
-    """Stream the Parquet files of table ``name`` that arrive anywhere under ``inbox``."""
-    return spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True).parquet(inbox)
+def read_arrivals(spark: SparkSession, inbox: str, name: str, batch_bytes: int | None = None) -> DataFrame:
+    """Stream the Parquet files of table ``name`` that arrive anywhere under ``inbox``, the oldest first.
+
+    A backlog is worked off in batches of at most ``batch_bytes``, or of one file if that is larger. The default is one
+    full split for each shuffle task.
+    """
+    limit = batch_bytes or shuffle_tasks(spark) * bytes_setting(spark, "spark.sql.files.maxPartitionBytes")
+    reader = spark.readStream.schema(SCHEMAS[name]).options(recursiveFileLookup=True, maxBytesPerTrigger=limit)
+    return reader.parquet(inbox)
 
 
 def check_table(spark: SparkSession, data_dir: str, name: str) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gleanery.session import together
 from gleanery.sources.storage import Folder
+from gleanery.sources.tables import read_arrivals
 
 
 def equal_spans(rows: DataFrame, position: Column, deliveries: int) -> Column:
@@ -18,10 +20,11 @@ def equal_spans(rows: DataFrame, position: Column, deliveries: int) -> Column:
     return F.format_string("%06d", sum(((position >= start).cast("int") for start in starts), F.lit(0)))
 
 
-def replay(tables: Mapping[str, DataFrame], delivery: Column, inbox: str, catch_up: Callable[[], None]) -> None:
-    """Deliver each table to ``<inbox>/<name>``, in the text order of ``delivery``, calling ``catch_up`` each time.
+def replay(tables: Mapping[str, DataFrame], delivery: Column, inbox: str, job: Callable[..., None]) -> None:
+    """Deliver each table to ``<inbox>/<name>``, in the text order of ``delivery``, running ``job`` on their streams.
 
-    A delivery is a folder of as many files as the table has partitions, and arrives at once, by a rename.
+    A delivery is a folder of as many files as the table has partitions. It arrives at once, by a rename, and is one
+    batch whatever its size, since its files are in no order.
     """
     spark = next(iter(tables.values())).sparkSession
     waiting = Folder(spark, inbox).temporary_child("_waiting")
@@ -40,4 +43,4 @@ def replay(tables: Mapping[str, DataFrame], delivery: Column, inbox: str, catch_
     for _, moves in sorted(deliveries.items()):
         for part, target in moves:
             part.move_to(target)
-        catch_up()
+        job(*(read_arrivals(spark, f"{inbox}/{name}", name, sys.maxsize) for name in tables))

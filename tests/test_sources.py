@@ -10,14 +10,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from gleanery.session import overridden
+from gleanery.session import overridden, shuffle_tasks
 from gleanery.sources import scratch
 from gleanery.sources.delimited import COMMA, SEMICOLON, append_csv, read_csv, read_keys, write_csv
 from gleanery.sources.exports import write_named_texts, write_table
-from gleanery.sources.history import History
+from gleanery.sources.history import History, among
 from gleanery.sources.storage import Folder
 from gleanery.sources.tables import check_table
-from tests.support import file_names, frame, text_lines, values
+from tests.support import file_names, frame, physical_plan, text_lines, values
 
 PRICES = "id string, price double"
 READ_FAILURES = (Py4JJavaError, PySparkException)
@@ -153,6 +153,55 @@ def test_a_small_batch_reads_only_part_of_a_large_history(spark, tmp_path, keys)
         assert values(history.add(batch.union(spark.range(-2, 0)))) == [-2]
 
 
+def shuffled_scans(node, is_shuffled=False):
+    """For each file scan in a physical plan, whether an exchange or a sort lies above it."""
+    is_shuffled = is_shuffled or node.nodeName() in ("Exchange", "BroadcastExchange", "Sort")
+    children = [node.children().apply(number) for number in range(node.children().size())]
+    own = [is_shuffled] if node.nodeName().startswith("Scan parquet") else []
+    return own + [found for child in children for found in shuffled_scans(child, is_shuffled)]
+
+
+def test_a_large_batch_of_scattered_keys_meets_a_bucketed_history_where_it_lies(spark, tmp_path):
+    def keys(start, end, step, side):
+        return spark.range(start, end, step).selectExpr("md5(string(id)) as id", f"{side} as side")
+
+    path, schema = f"{tmp_path}/user's history", "id string, side string"
+    history = History(spark, path, schema, ["id", "side"], "side", fan_in=2, bucketed=True)
+    for first in range(3):
+        history.append(keys(first, 300_000, 3, "if(id % 2 = 0, 'a', 'b c:d')"))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m", "spark.sql.adaptive.enabled": "false"}):
+        new = history.unseen(keys(0, 500_000, 5, "if(id % 4 = 0, 'a', 'b c:d')"))
+        assert shuffled_scans(new._jdf.queryExecution().executedPlan()) == [False]
+        assert "Bucketed: true" in physical_plan(new) and new.count() == 40_000 + 15_000
+
+
+def test_lots_of_different_bucket_counts_all_count(spark, tmp_path, without_broadcasts):
+    history = History(spark, str(tmp_path / "history"), "id bigint", ["id"], bucketed=True)
+    for tasks in (1, 2, 2, 3):
+        with overridden(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+            history.add(spark.range(100 * tasks))
+    assert values(history.read()) == list(range(300))
+
+
+def test_a_bloom_filter_spares_the_files_that_lack_a_value(spark, tmp_path):
+    history = History(spark, str(tmp_path / "history"), "id bigint, zone string", ["id"], None, 16, True, ["zone"])
+    history.append(spark.range(80_000).selectExpr("id", "md5(string(id)) as zone"))
+    found = history.read().where(among(spark.range(7, 8).selectExpr("md5(string(id)) as zone"), "zone"))
+    assert values(found.select("id")) == [7] and rows_scanned(found) < 1.1 * 80_000 / shuffle_tasks(spark)
+
+
+def test_a_note_appears_with_its_lot_and_is_carried_on(spark, tmp_path, stop_once):
+    history = History(spark, str(tmp_path / "history"), "id bigint", ["id"], fan_in=2)
+    assert history.note() == {}
+    history.append(spark.range(1), seen=1, rules={"least": 2})
+    history.append(spark.range(0), seen=2)
+    stop_once("history")
+    with pytest.raises(InterruptedError):
+        history.append(spark.range(1, 2), seen=3)
+    history.append(spark.range(2, 3))
+    assert (history.note(), values(history.read())) == ({"seen": 2, "rules": {"least": 2}}, [0, 2])
+
+
 def test_an_unreadable_history_fails_and_is_left_untouched(spark, tmp_path):
     history = History(spark, str(tmp_path / "history"), PRICES, ["id"])
     history.add(frame(spark, PRICES, [("1", 1.0)]))
