@@ -3,26 +3,26 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.text import PLACEHOLDER, fill_template
 from gleanery.operators.cards import notes
 from gleanery.operators.cards.documents import first_paragraphs, split_paragraphs
-from gleanery.operators.cards.inference import PROBE_TEXT, Model, ModelUnusable, Prompts, ask_model
+from gleanery.operators.cards.inference import PROBE_TEXT, Model, ModelUnusable, Prompts, ask_model, in_instalments
 from gleanery.operators.joins import lookup
 from gleanery.operators.keyed import unseen
 from gleanery.sources.history import History, empty_table
-from gleanery.sources.scratch import materialize, materialize_with, scratch_folder
+from gleanery.sources.journal import Journal
+from gleanery.sources.scratch import materialize, materialize_with
 from gleanery.sources.storage import Folder
 
 log = logging.getLogger(__name__)
 
-# About how many prompts are asked before their replies are stored: at first, and at most.
-FIRST_INSTALMENT, INSTALMENT = 100, 2000
+# About how many prompts a task asks before it stores their replies.
+INSTALMENT = 500
 
 
 class CardStore:
@@ -44,6 +44,7 @@ class CardStore:
 
 @dataclass(frozen=True)
 class DeckRun:
+    deck: str
     added: int
     skipped: int
     notes: DataFrame = field(repr=False)
@@ -55,8 +56,11 @@ def draft_cards(
     """Have ``model`` explain each paragraph and turn the explanation into a sentence with gaps.
 
     Replies are stored under a hash of their prompt. Equal paragraphs are therefore asked once, and a repeated run
-    asks only what is still unanswered. A crash loses about ``instalment`` replies at most. A model that becomes
-    unusable loses none, and stops the run with ``ModelUnusable``.
+    asks only what is still unanswered.
+
+    A stage is one Spark job, however many prompts it has. Each task asks about ``instalment`` of them and commits its
+    replies on its own, so a crash loses that many per core at most. A model that becomes unusable loses none, and stops
+    the run with ``ModelUnusable``.
     """
     texts = materialize(paragraphs.select("doc_id", "para_no", "text"))
     explained = _answered(texts, "text", prompts.explain, model, store.explanations, instalment)
@@ -69,37 +73,35 @@ def draft_cards(
 def _answered(rows: DataFrame, text: str, template: str, model: Model, replies: History, instalment: int) -> DataFrame:
     asked = rows.withColumn("prompt", fill_template(template, F.col(text)))
     asked = asked.selectExpr("*", "sha2(prompt, 256) as prompt_id", "xxhash64(doc_id, para_no) as place")
-    prompts = asked.where(f"{text} is not null").select("prompt_id", "prompt")
-    for due in _instalments(unseen(prompts.distinct(), replies.read(), ["prompt_id"]), instalment):
-        answers = ask_model(due, model, probe=template.replace(PLACEHOLDER, PROBE_TEXT))
-        answers, outage = materialize_with(answers, F.max("outage"))
-        replies.append(answers.where("reply is not null"))
-        if outage:
+    journal = Journal(replies)
+    journal.settle()
+    prompts = asked.where(f"{text} is not null").select("prompt_id", "prompt").distinct()
+    due, count = materialize_with(unseen(prompts, replies.read(), ["prompt_id"]), F.count("*"))
+    if count:
+        answers = ask_model(in_instalments(due, count, instalment), model, template.replace(PLACEHOLDER, PROBE_TEXT))
+        answers = answers.observe(watch := Observation(), F.max("outage").alias("outage"))
+        journal.record(answers.where("reply is not null").drop("outage"))
+        if outage := watch.get["outage"]:
             raise ModelUnusable(f"the model is unusable: {outage}. Its replies so far are stored; run again to go on")
     return lookup(asked.drop("prompt"), replies.read(), ["prompt_id"], "place", "left")
 
 
-def _instalments(prompts: DataFrame, largest: int) -> Iterator[DataFrame]:
-    """The prompts in random portions, each stored apart. They start small and double, so early trouble costs little."""
-    spark = prompts.sparkSession
-    prompts, total = materialize_with(prompts, F.count("*"))
-    place = F.pmod(F.xxhash64("prompt_id"), F.lit(max(total, 1)))
-    number = F.floor(F.log2(F.least(place, F.lit(largest)) / FIRST_INSTALMENT + 1)) + F.floor(place / largest)
-    folder = Folder(spark, f"{scratch_folder(spark, 'prompts')}/due")
-    numbered = prompts.withColumn("instalment", F.format_string("%012d", number))
-    numbered.repartition("instalment").write.partitionBy("instalment").parquet(folder.path)
-    return (spark.read.schema(prompts.schema).parquet(portion.path) for portion in folder.entries())
-
-
 def study_documents(
-    store: CardStore, pages: DataFrame, model: Model, deck: str = notes.DECK, trial: int = 0
+    store: CardStore,
+    pages: DataFrame,
+    model: Model,
+    deck: str = notes.DECK,
+    trial: int = 0,
+    prompts: Prompts = Prompts(),
+    instalment: int = INSTALMENT,
 ) -> DeckRun:
     """From pages through both model stages to the deck, which changes only once every paragraph has been asked.
 
-    In a ``trial``, the model sees only that many paragraphs of each document.
+    In a ``trial``, the model sees only that many paragraphs of each document. Decks with different ``prompts`` may
+    share a store: a stored reply answers only the very prompt that it was given to.
     """
     paragraphs = materialize(split_paragraphs(pages))
-    drafts = draft_cards(store, first_paragraphs(paragraphs, trial) if trial else paragraphs, model)
+    drafts = draft_cards(store, first_paragraphs(paragraphs, trial), model, prompts, instalment)
     return _add_notes(store, paragraphs, drafts, deck)
 
 
@@ -115,6 +117,6 @@ def _add_notes(store: CardStore, paragraphs: DataFrame, drafts: DataFrame, deck:
     fresh = unseen(notes.distinct_notes(usable, deck), store.card_texts(), ["deck", "text"])
     added, taken = materialize_with(fresh, F.count("*"))
     Folder(store.spark, store.notes_path).add_lot(notes.note_payloads(added).write.json)
-    run = DeckRun(taken, offered - taken, added)
+    run = DeckRun(deck, taken, offered - taken, added)
     log.info("%s", run)
     return run

@@ -6,12 +6,13 @@ import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from gleanery.functions.text import trim_to_null
+from gleanery.functions.text import PLACEHOLDER, trim_to_null
 
 # A model takes prompts and gives one reply for each, None where it refuses. It is pickled to the executors.
 Model = Callable[[Sequence[str]], Sequence[str | None]]
@@ -19,6 +20,9 @@ Model = Callable[[Sequence[str]], Sequence[str | None]]
 # A text that no model should choke on.
 PROBE_TEXT = "Water boils at one hundred degrees."
 
+# Even a small run has so many tasks per core, so that a stop costs only a part of it.
+_TASKS_PER_CORE = 4
+
 
 class ModelUnusable(RuntimeError):
     """The model fails whatever it is asked."""
@@ -26,7 +30,10 @@ class ModelUnusable(RuntimeError):
 
 @dataclass(frozen=True)
 class Prompts:
-    """The templates of the two stages. ``{text}`` stands for the paragraph, then for its explanation."""
+    """The templates of the two stages. ``{text}`` stands for the paragraph, then for its explanation.
+
+    The first may also call it ``{text_content}``, and the second ``{explained_text}``. Other braces are plain text.
+    """
 
     explain: str = "Explain simply, in Italian:\n---\n{text}\n---"
     cloze: str = (
@@ -34,19 +41,30 @@ class Prompts:
         " such as {{c1::term}} or {{c2::term}}. Give only the sentence:\n---\n{text}\n---"
     )
 
+    def __post_init__(self):
+        for stage, own_name in (("explain", "{text_content}"), ("cloze", "{explained_text}")):
+            template = getattr(self, stage).replace(own_name, PLACEHOLDER)
+            if PLACEHOLDER not in template:
+                raise ValueError(f"the {stage} template has neither {PLACEHOLDER} nor {own_name}")
+            object.__setattr__(self, stage, template)
+
 
-def ask_model(
-    prompts: DataFrame, model: Model, probe: str, batch_size: int = 64, tasks: int | None = None
-) -> DataFrame:
+def in_instalments(prompts: DataFrame, count: int, largest: int) -> DataFrame:
+    """The ``count`` prompts dealt into tasks of about ``largest`` at most. A call costs far more than its bytes say."""
+    at_least = min(count, _TASKS_PER_CORE * prompts.sparkSession.sparkContext.defaultParallelism)
+    return prompts.repartition(max(ceil(count / largest), at_least, 1), "prompt_id")
+
+
+def ask_model(prompts: DataFrame, model: Model, probe: str, batch_size: int = 64) -> DataFrame:
     """The trimmed ``reply`` to each row of ``(prompt_id, prompt)``; null if it was refused, empty or failed.
 
     After a failure the model is asked the harmless ``probe``. If it copes with that, the batch is asked again prompt
     by prompt, so a failure costs only its own row. If not, the task hands in the replies that it has, adds a row that
-    describes the ``outage``, and asks no more.
-
-    ``tasks`` fixes how many callers the model has; by default there is one per core, since a call costs far more than
-    its bytes suggest.
+    describes the ``outage``, and asks no more. Nor do the later tasks of its Python process, so an outage costs a few
+    calls per core, however many prompts are waiting.
     """
+    # Each Python process has its own copy of this list, and keeps it from task to task.
+    outages = prompts.sparkSession.sparkContext.broadcast([])
     schema = pa.schema(dict.fromkeys(("prompt_id", "reply", "outage"), pa.string()))
 
     def replies(batch: Sequence[str], again: bool = True) -> Iterator[str | None]:
@@ -59,17 +77,14 @@ def ask_model(
         yield from answered
 
     def answer(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        usable = True
         for table in tables:
             rows = []
             try:
-                for batch in batched(table.to_pylist() if usable else (), batch_size):
+                for batch in batched(() if outages.value else table.to_pylist(), batch_size):
                     for row, reply in zip(batch, replies([row["prompt"] for row in batch])):
                         rows.append(row | {"reply": reply})
             except Exception as failure:
-                rows.append({"outage": repr(failure)})
-                usable = False
-            yield pa.RecordBatch.from_pylist(rows, schema)
+                outages.value.append({"outage": repr(failure)})
+            yield pa.RecordBatch.from_pylist(rows + outages.value, schema)
 
-    spread = prompts.repartition(tasks or prompts.sparkSession.sparkContext.defaultParallelism, "prompt_id")
-    return spread.mapInArrow(answer, from_arrow_schema(schema)).withColumn("reply", trim_to_null("reply"))
+    return prompts.mapInArrow(answer, from_arrow_schema(schema)).withColumn("reply", trim_to_null("reply"))

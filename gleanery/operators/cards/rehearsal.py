@@ -17,11 +17,13 @@ class RehearsalModel:
     """Understands nothing, but misbehaves like a real model: it refuses, drops braces, omits gaps or stays silent.
 
     Which fault a text meets depends only on its length, so a rehearsal is repeatable. To rehearse an outage, let it
-    work for fewer than both ``stages``.
+    work for fewer than both ``stages``. It works on the text that was put into a template or, to show the effect of
+    the wording, on the ``whole_prompt``.
     """
 
     prompts: Prompts = Prompts()
     stages: int = 2
+    whole_prompt: bool = False
 
     def __call__(self, batch: Sequence[str]) -> list[str | None]:
         return [self._reply(prompt) for prompt in batch]
@@ -31,8 +33,9 @@ class RehearsalModel:
         if self.stages < (2 if paragraph is None else 1):
             raise ConnectionError("the rehearsal model is down")
         if paragraph is not None:
+            paragraph = prompt if self.whole_prompt else paragraph
             return None if len(paragraph) % 29 == 0 else " ".join(_WORD.findall(paragraph)[:20])
-        explanation = _inserted_text(prompt, self.prompts.cloze)
+        explanation = prompt if self.whole_prompt else _inserted_text(prompt, self.prompts.cloze)
         first, space, rest = explanation.partition(" ")
         gap = "{c1::" + first + "}"
         return (gap + space + rest, "{" + gap + "}" + space + rest, explanation, "")[len(explanation) % 4]

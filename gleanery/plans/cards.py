@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from contextlib import suppress
 from functools import reduce
 
@@ -17,6 +18,11 @@ from gleanery.sources.scratch import materialize, scratch_folder
 from gleanery.sources.tables import read_table
 
 NOTE_COLUMNS = ("doc_id", "para_no", "deck", "model", "text", "extra", "source_tag")
+# Two decks of the same documents: a plain one, and a terse one for an exam.
+OWN_DECKS = {
+    "Base": Prompts("Spiega: {text_content}", "Completa: {explained_text}"),
+    "Esame": Prompts("Spiega: {text_content} Sii breve.", "Ricorda bene: {explained_text}"),
+}
 
 
 def _new_store(spark: SparkSession) -> CardStore:
@@ -84,6 +90,16 @@ def documents_to_deck(spark: SparkSession, data_dir: str, deck: str = notes.DECK
     return reduce(DataFrame.union, added).selectExpr(*NOTE_COLUMNS, "status = 'fallback' as fallback")
 
 
+def custom_prompt_decks(spark: SparkSession, data_dir: str, decks: Mapping[str, Prompts] = OWN_DECKS) -> DataFrame:
+    """The notes of several decks that are built in turn, in one store, each with its own prompt templates."""
+    store, pages = _new_store(spark), read_table(spark, data_dir, "doc_pages")
+    added = (
+        jobs.study_documents(store, pages, RehearsalModel(prompts, whole_prompt=True), deck, prompts=prompts).notes
+        for deck, prompts in decks.items()
+    )
+    return reduce(DataFrame.union, added).select("deck", "doc_id", "para_no", "text", "extra", "source_tag")
+
+
 def card_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many paragraphs became notes and where the others were lost."""
     paired = notes.pair_cards(_paragraphs(spark, data_dir), card_validation(spark, data_dir))

@@ -24,19 +24,25 @@ select doc_id, para_no, (count(*) over (partition by doc_id))::int as paragraphs
        concat_ws(chr(10), 'Explain simply, in Italian:', '---', text, '---') as prompt
 from ({DOCUMENT_PARAGRAPHS}) qualify para_no <= 5"""
 
-REHEARSED_CARDS = f"""
+
+def _rehearsed(first_input: str, second_input: str) -> str:
+    """The stand-in model's replies, given what it works on in each stage."""
+    return f"""
 with explained as (
-    select doc_id, para_no, regexp_extract_all(text, {_WORD})[:20] as said,
-           if(length(text) % 29 = 0, null, array_to_string(said, ' ')) as explanation,
-           length(explanation) % 4 as fault
+    select doc_id, para_no, {first_input} as asked,
+           if(length(asked) % 29 = 0, null, array_to_string(regexp_extract_all(asked, {_WORD})[:20], ' ')) explanation,
+           {second_input} as asked_next, length(asked_next) % 4 as fault, split_part(asked_next, ' ', 1) as hidden
     from ({DOCUMENT_PARAGRAPHS}))
 select doc_id, para_no, explanation,
-       case when fault = 2 then explanation
-            when fault < 2 then repeat('{{', fault + 1) || 'c1::' || said[1] || repeat('}}', fault + 1)
-                                || substr(explanation, length(said[1]) + 1) end as cloze,
+       case when fault = 2 then asked_next
+            when fault < 2 then repeat('{{', fault + 1) || 'c1::' || hidden || repeat('}}', fault + 1)
+                                || substr(asked_next, length(hidden) + 1) end as cloze,
        case when explanation is null then 'no_explanation' when fault = 3 then 'no_cloze' else 'ok' end as status
 from explained"""
 
+
+REHEARSED_CARDS = _rehearsed("text", "explanation")
+
 CLOZE_REPAIR = f"""
 select doc_id, para_no, regexp_replace(cloze, {_GAP}, {_REPAIRED_GAP}, 'g') as repaired,
        coalesce(len(regexp_extract_all(cloze, {_GAP})), 0)::int as gaps, repaired is distinct from cloze as changed
@@ -82,3 +88,10 @@ REHEARSED_DECK = f"""
 with card_drafts as (select * exclude (status) from ({REHEARSED_CARDS}))
 select notes.*, status = 'fallback' as fallback
 from ({STUDY_NOTES}) notes join ({CARD_VALIDATION}) using (doc_id, para_no)"""
+
+OWN_DECKS = f"""
+(with card_drafts as ({_rehearsed("'Spiega: ' || text", "'Completa: ' || explanation")})
+ select 'Base' as deck, * exclude (deck, model) from ({STUDY_NOTES}))
+union all
+(with card_drafts as ({_rehearsed("'Spiega: ' || text || ' Sii breve.'", "'Ricorda bene: ' || explanation")})
+ select 'Esame' as deck, * exclude (deck, model) from ({STUDY_NOTES}))"""

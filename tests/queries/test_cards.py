@@ -14,6 +14,7 @@ STATED_IN_SQL = {
     cards.card_validation: cards_sql.CARD_VALIDATION,
     cards.study_cards_build: cards_sql.STUDY_NOTES,
     cards.documents_to_deck: cards_sql.REHEARSED_DECK,
+    cards.custom_prompt_decks: cards_sql.OWN_DECKS,
     cards.card_run_counts: cards_sql.CARD_RUN_COUNTS,
 }
 
