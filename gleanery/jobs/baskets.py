@@ -53,11 +53,10 @@ def plan_for_catalog(
 
 def _plan(scenarios: DataFrame, pool: DataFrame, root: str) -> BasketRun:
     publish = partial(_publish, root)
-    return publish(cheapest_baskets(scenarios, pool, interim=publish))
+    return publish(materialize(cheapest_baskets(scenarios, pool, interim=publish)))
 
 
 def _publish(root: str, baskets: DataFrame) -> BasketRun:
-    baskets = materialize(baskets)
     return BasketRun(
         *together(
             baskets.sparkSession,

@@ -5,32 +5,45 @@ store that is all of them. A larger store is never brought into one task: its pr
 the proof of the shortlist's answer, and those that might improve on it join the shortlist, until none is left
 (column generation).
 
-A task also spends only a fixed number of branches on a problem. What is then still open comes back as rows, which
-the next pass deals out over the cluster. So a hard problem holds up no task, and the easy ones are answered first.
+A task also spends only a fixed number of branches on a problem. What is then still open comes back in pieces and
+joins the stored *frontier*, of which each pass deals out those with the lowest bounds. So a hard problem holds up no
+task, and the easy ones are answered first. Between passes there are only three tables: the open problems with their
+shortlists, their best answers, and the frontier.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.binding import with_computed
 from gleanery.operators.baskets.diets import DIET_NUTRIENTS, relaxed_scenarios
+from gleanery.operators.baskets.search import COST_TOLERANCE
 from gleanery.operators.baskets.tasks import find_challengers, solve_shortlist
 from gleanery.operators.joins import Measured, lookup, measure
 from gleanery.operators.keyed import deal_out, first_per_key, flag_members, top_per_key
-from gleanery.sources.scratch import materialize, materialize_with
+from gleanery.session import shuffle_tasks
+from gleanery.sources.scratch import materialize, materialize_with, release
 
 _PRODUCT = f"struct(seq, name, leaf, price_kg, max_kg, array({', '.join(DIET_NUTRIENTS)}) as nutrients)"
 _PRODUCT_LIST = f"sort_array(collect_list({_PRODUCT}))"
 _COST = "aggregate(lines, 0d, (total, line) -> total + line.kg * line.product.price_kg)"
 _PROBLEM = ("problem", "store_id", "request", "candidates", "products")
+_ANSWER = ("problem", "candidates", "lines", "merit")
+_IS_OPEN = "proof is not null or size(pieces) > 0"
 _PER_LOOK_ALIKE = 8
 
 
+class _Effort(NamedTuple):
+    shortlist: int
+    shard: int
+    budget: int
+    width: int
+
+
 def cheapest_baskets(
     scenarios: DataFrame,
     pool: DataFrame,
@@ -38,13 +51,16 @@ def cheapest_baskets(
     shard: int = 10_000,
     budget: int = 1000,
     interim: Callable[[DataFrame], object] | None = None,
+    width: int | None = None,
 ) -> DataFrame:
     """Per scenario: ``candidates``, ``status``, ``cost``, the nutrient bounds ``lo`` and ``hi``, and the ``lines``.
 
     Both tables are read more than once. ``shortlist`` and ``shard`` set how many products a task sees at first and
-    when pricing, and ``budget`` how many branches it searches; they change the running time, not the cost found.
-    Whenever a search runs over its budget, ``interim`` is given the results so far, in which the unfinished scenarios
-    have the status ``searching``.
+    when pricing, ``budget`` how many branches it searches, and ``width`` how many pieces of a problem a pass takes, by
+    default one per shuffle task. They change the running time, not the cost found.
+
+    While searches run over their budget, ``interim`` is given the stored results so far, and again whenever more are
+    finished. The other scenarios have the status ``searching`` in them.
     """
     asked = scenarios.select("scenario_id", "store_id", "diet", _request().alias("request"))
     asked = asked.withColumn("problem", F.expr("sha2(to_json(struct(store_id, request)), 256)"))
@@ -52,11 +68,12 @@ def cheapest_baskets(
     problems = lookup(problems, _shortlists(pool, shortlist), ["store_id"], "problem").withColumn(
         "request", F.col("request").withField("max_items", F.least("request.max_items", "candidates"))
     )
-    for answers, is_final in _answers(problems, pool, shortlist, shard, budget):
+    effort = _Effort(shortlist, shard, budget, width or shuffle_tasks(pool.sparkSession))
+    for answers, is_final in _answers(problems, pool, effort):
         if is_final:
             return _outcomes(asked, answers)
         if interim:
-            interim(_outcomes(asked, answers))
+            interim(materialize(_outcomes(asked, answers)))
 
 
 def _outcomes(asked: DataFrame, answers: DataFrame) -> DataFrame:
@@ -108,46 +125,87 @@ def _shortlists(pool: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _answers(
-    problems: DataFrame, pool: DataFrame, shortlist: int, shard: int, budget: int
-) -> Iterator[tuple[DataFrame, bool]]:
-    """The answers after each pass that left a search unfinished, and at last the final ones.
-
-    A problem whose proof other products challenge starts again on a longer shortlist; any other goes on with the
-    pieces that its searches left.
-    """
-    found, shards, work = [], None, _from_the_start(problems)
-    while True:
-        totals = F.count("proof"), F.expr("count_if(size(pieces) > 0)")
-        solved, proofs, unfinished = materialize_with(_solved(work, budget), *totals, as_table=bool(found))
-        found.append(solved.select("problem", "candidates", "lines", "merit"))
-        work, challenged = _resumed(solved), 0
+def _answers(problems: DataFrame, pool: DataFrame, effort: _Effort) -> Iterator[tuple[DataFrame, bool]]:
+    """The answers so far, when they have grown while a search is over its budget, and at last the final ones."""
+    first = _solved(problems.selectExpr("*", "binary(null) as piece", "double('inf') as to_beat"), effort.budget)
+    first = first.withColumn("products", F.expr(f"if({_IS_OPEN}, products, null)"))
+    first, unfinished, proofs = materialize_with(first, F.expr(f"count_if({_IS_OPEN})"), F.count("proof"))
+    settled = first.where(f"not ({_IS_OPEN})").selectExpr(*_ANSWER, "false as searching")
+    if not unfinished:
+        yield settled, True
+        return
+
+    opened, reported = first.where(_IS_OPEN), None
+    frontier = _Frontier(opened, measure(_shards(pool, opened, effort.shard)) if proofs else None, effort)
+    frontier.take_in(opened, proofs)
+    while frontier.searching:
+        if frontier.over_budget and frontier.searching != reported:
+            reported = frontier.searching
+            yield settled.unionByName(frontier.answers()), False
+        frontier.advance()
+    yield settled.unionByName(frontier.answers()), True
+
+
+class _Frontier:
+    """The search for the problems that the first pass left open. Each table is freed once its successor is stored."""
+
+    def __init__(self, opened: DataFrame, shards: Measured | None, effort: _Effort):
+        self._shards, self._effort = shards, effort
+        self._problems, self._best = opened.select(*_PROBLEM), opened.select(*_ANSWER).limit(0)
+        self._pieces = self._due = _pieces_of(opened).limit(0)
+        self.searching = self.over_budget = 0
+
+    def answers(self) -> DataFrame:
+        return flag_members(self._best, self._due.where("rank = 1"), ["problem"], "searching")
+
+    def advance(self) -> None:
+        """Search the pieces that are due. They get their shortlist, and the cost to beat, only now."""
+        due = self._pieces.join(self._due, "piece_id", "left_semi")
+        work = due.join(self._problems, "problem").join(self._best.select("problem", "merit.cost"), "problem")
+        work = work.withColumn("to_beat", F.expr("if(piece is null, double('inf'), cost)"))
+        solved = _solved(deal_out(work, "piece_id"), self._effort.budget).select(*_ANSWER, "proof", "pieces")
+        self.take_in(*materialize_with(solved, F.count("proof"), as_table=True))
+
+    def take_in(self, solved: DataFrame, proofs: int) -> None:
+        """Merge what a pass has found into the best answers and the frontier, and choose what is due next."""
+        stale = [solved, self._best, self._pieces, self._due]
+        best = measure(first_per_key(self._best.union(solved.select(*_ANSWER)), ["problem"], "merit"), as_table=True)
+        pieces = self._pieces.join(self._due, "piece_id", "left_anti").unionByName(_pieces_of(solved))
+        pieces = _still_promising(pieces, best)
         if proofs:
-            unproven = solved.where("proof is not null").withColumn("shards", F.ceil(F.col("candidates") / shard))
-            shards = shards or measure(_shards(pool, unproven))
-            challengers, challenged = materialize_with(_challengers(unproven, shards, shortlist), F.count("*"))
-        if challenged:
-            grown = unproven.select(*_PROBLEM).dropDuplicates(["problem"]).join(challengers, "problem")
-            grown = _from_the_start(grown.withColumn("products", F.concat("products", "challengers")))
-            work = grown.unionByName(work.join(challengers, "problem", "left_anti")) if unfinished else grown
+            unproven = solved.where("proof is not null").select("problem", "proof").join(self._problems, "problem")
+            challengers, challenged = _challengers(unproven, self._shards, self._effort)
+            stale.append(challengers)
+            if challenged:
+                pieces = self._restarted(pieces, challengers)
+
+        self._best, self._pieces = best.rows, materialize(pieces, as_table=True)
+        bounds = self._pieces.selectExpr("problem", "piece_id", "bound", "piece is not null as resumed")
+        due = top_per_key(bounds, ["problem"], ["bound", "piece_id"], self._effort.width)
+        totals = F.expr("count_if(rank = 1)"), F.count_if("resumed")
+        self._due, self.searching, self.over_budget = materialize_with(due, *totals, as_table=True)
+        release(*stale)
 
-        best = first_per_key(reduce(DataFrame.union, found), ["problem"], "merit") if found[1:] else found[0]
-        if not unfinished and not challenged:
-            yield best.withColumn("searching", F.lit(False)), True
-            return
-        if unfinished:
-            yield flag_members(best, work.select("problem").distinct(), ["problem"], "searching"), False
-        work = deal_out(work, "problem", "piece")
+    def _restarted(self, pieces: DataFrame, challengers: DataFrame) -> DataFrame:
+        """A problem whose proof other products challenge starts again, on a longer shortlist."""
+        earlier, longer = self._problems, F.expr("nvl(concat(products, challengers), products)")
+        grown = earlier.join(challengers, "problem", "left").withColumn("products", longer)
+        self._problems = materialize(grown.drop("challengers"), as_table=True)
+        release(earlier)
+        roots = challengers.selectExpr("problem", "array(struct(0d as bound, binary(null) as piece)) as pieces")
+        return pieces.join(challengers, "problem", "left_anti").unionByName(_pieces_of(roots))
 
 
-def _from_the_start(problems: DataFrame) -> DataFrame:
-    return problems.selectExpr(*_PROBLEM, "binary(null) as piece", "double('inf') as to_beat")
+def _pieces_of(solved: DataFrame) -> DataFrame:
+    pieces = solved.selectExpr("problem", "inline(pieces)")
+    return pieces.withColumn("piece_id", F.expr("sha2(binary(problem) || nvl(piece, x''), 256)"))
 
 
-def _resumed(solved: DataFrame) -> DataFrame:
-    """The pieces that are left, each with the lowest cost that any piece of its problem has reached."""
-    pieces = solved.select(*_PROBLEM, F.explode("pieces").alias("piece"))
-    return pieces.join(solved.groupBy("problem").agg(F.min("merit.cost").alias("to_beat")), "problem")
+def _still_promising(pieces: DataFrame, best: Measured) -> DataFrame:
+    """The pieces that may beat the best answer. A bound says that only if the shortlist has all the candidates."""
+    cutoff = f"if(-merit.shortness = candidates, merit.cost * (1 - {COST_TOLERANCE}), double('inf')) as cutoff"
+    cutoffs = best.select_expr("problem", cutoff)
+    return lookup(pieces, cutoffs, ["problem"], "piece_id").where("bound < cutoff").drop("cutoff")
 
 
 def _solved(work: DataFrame, budget: int) -> DataFrame:
@@ -156,26 +214,27 @@ def _solved(work: DataFrame, budget: int) -> DataFrame:
     lines = F.expr("transform(answer.picks, pick -> struct(pick.kg as kg, products[pick.place] as product))")
     solved = with_computed(work, answer=answer).withColumn("lines", lines)
     return solved.selectExpr(
-        *_PROBLEM[:-1],
+        *_PROBLEM,
         "answer.proof",
         "answer.pieces",
         "lines",
         f"struct(-size(products) as shortness, nvl({_COST}, to_beat) as cost, lines is null as is_empty) as merit",
-        "if(answer.proof is null and size(answer.pieces) = 0, null, products) as products",
     )
 
 
-def _shards(pool: DataFrame, unproven: DataFrame) -> DataFrame:
-    """The pool of each large store, cut into as many lists as it has ``shards``."""
-    dealt = lookup(pool, unproven.select("store_id", "shards").distinct(), ["store_id"], "seq")
-    dealt = dealt.withColumn("shard", F.expr("pmod(xxhash64(seq), shards)"))
+def _shards(pool: DataFrame, solved: DataFrame, size: int) -> DataFrame:
+    """The pool of each store that is larger than its shortlist, cut into lists of about ``size``."""
+    stores = solved.where("proof is not null").selectExpr("store_id", f"ceil(candidates / {size}) as shards").distinct()
+    dealt = lookup(pool, stores, ["store_id"], "seq").withColumn("shard", F.expr("pmod(xxhash64(seq), shards)"))
     lists = deal_out(dealt, "store_id", "shard").groupBy("store_id", "shard")
     return lists.agg(F.expr(_PRODUCT_LIST).alias("others"))
 
 
-def _challengers(unproven: DataFrame, shards: Measured, limit: int) -> DataFrame:
-    """The products to add to each shortlist: a few of every kind. The rest are priced again in the next step."""
-    proofs = measure(unproven.selectExpr("* except (products, lines, pieces)", "products.seq as shortlisted"))
+def _challengers(unproven: DataFrame, shards: Measured, effort: _Effort) -> tuple[DataFrame, int]:
+    """The products to add to each shortlist, stored and counted: a few of every kind. The rest are priced again."""
+    limit, shard_count = effort.shortlist, f"ceil(candidates / {effort.shard}) as shards"
+    proofs = unproven.selectExpr("* except (products)", "products.seq as shortlisted", shard_count)
+    proofs = measure(proofs, as_table=True)
     if proofs.is_small:
         visits = lookup(shards.rows, proofs, ["store_id"], "shard")
     else:
@@ -189,5 +248,8 @@ def _challengers(unproven: DataFrame, shards: Measured, limit: int) -> DataFrame
     promising = promising.groupBy("problem", "product").agg(*(F.max(c).alias(c) for c in ("promise", "resembles")))
     order = [F.desc("promise"), F.col("product.seq")]
     varied = top_per_key(promising, ["problem", "resembles"], order, _PER_LOOK_ALIKE).drop("rank")
-    best = top_per_key(varied, ["problem"], order, limit)
-    return best.groupBy("problem").agg(F.sort_array(F.collect_list("product")).alias("challengers"))
+    best = top_per_key(varied, ["problem"], order, limit).groupBy("problem")
+    listed = best.agg(F.sort_array(F.collect_list("product")).alias("challengers"))
+    counted = materialize_with(listed, F.count("*"), as_table=True)
+    release(proofs.rows)
+    return counted

@@ -66,11 +66,11 @@ class _Limit(NamedTuple):
 
 def cheapest_basket(
     offers: Offers, lo: np.ndarray, hi: np.ndarray, piece: bytes | None, to_beat: float, budget: int
-) -> tuple[np.ndarray | None, dict, list[bytes]]:
+) -> tuple[np.ndarray | None, dict, list[tuple[float, bytes]]]:
     """Search the whole problem, or a ``piece`` that an earlier search left, for at most ``budget`` branches.
 
     Gives the kilograms of each offer in the cheapest basket found below the cost ``to_beat``, if any; the proof for
-    ``challenge`` of the branches that were closed; and the pieces that are still to be searched.
+    ``challenge`` of the branches that were closed; and the pieces still to be searched, with their bounds.
     """
     _, firsts, kind, copies = np.unique(
         np.column_stack(offers), axis=0, return_index=True, return_inverse=True, return_counts=True
@@ -87,8 +87,9 @@ def cheapest_basket(
     return np.where(basket > 0, np.clip(basket, MIN_KG, offers.max_kg), 0), proof, pieces
 
 
-def _packed(branches: list[tuple]) -> bytes:
-    return pickle.dumps([(level, [*map(tuple, limits)], np.int8(sides)) for level, _, limits, sides in branches])
+def _packed(branches: list[tuple]) -> tuple[float, bytes]:
+    plain = [(level, [*map(tuple, limits)], np.int8(sides)) for level, _, limits, sides in branches]
+    return np.exp(branches[0][0] * COST_TOLERANCE), pickle.dumps(plain)
 
 
 def _unpacked(piece: bytes) -> list[tuple]:

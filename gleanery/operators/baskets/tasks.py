@@ -20,7 +20,7 @@ _ANSWER = pa.struct(
     {
         "picks": pa.list_(pa.struct({"place": pa.int32(), "kg": pa.float64()})),
         "proof": pa.struct(dict.fromkeys(_PROOF_PARTS, pa.list_(pa.float64()))),
-        "pieces": pa.list_(pa.binary()),
+        "pieces": pa.list_(pa.struct({"bound": pa.float64(), "piece": pa.binary()})),
     }
 )
 _CHALLENGERS = pa.list_(pa.struct({"place": pa.int32(), "promise": pa.float64(), "resembles": pa.int32()}))

@@ -35,10 +35,10 @@ class Measured:
         return replace(self, rows=self.rows.selectExpr(*expressions))
 
 
-def measure(table: DataFrame, *totals: Column) -> Measured:
-    """Store ``table``, and weigh its uncompressed rows on the way."""
+def measure(table: DataFrame, *totals: Column, as_table: bool = False) -> Measured:
+    """Store ``table`` as ``materialize`` does, and weigh its uncompressed rows on the way."""
     size = F.expr(f"nvl(sum(8L + {_bytes_of_fields('', table.schema)}), 0)")
-    rows, count, size, *values = materialize_with(table, F.count("*"), size, *totals)
+    rows, count, size, *values = materialize_with(table, F.count("*"), size, *totals, as_table=as_table)
     return Measured(rows, count, size <= broadcast_limit(table.sparkSession), values)
 
 

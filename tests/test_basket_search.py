@@ -1,13 +1,16 @@
 """The solver that runs inside a task, against the independent one, on small and spiteful pools."""
 
+from pathlib import Path
 from random import Random
 
 import numpy as np
 import pytest
 
+from gleanery.operators.baskets import planning
 from gleanery.operators.baskets.diets import STANDARD_DIET, candidate_pool
 from gleanery.operators.baskets.planning import cheapest_baskets
 from gleanery.operators.baskets.simplex import relax
+from gleanery.sources.scratch import shared_folder
 from tests.brute_force import grouped
 from tests.brute_force.baskets import NUTRIENTS, cheapest_cost, is_allowed
 from tests.odd_tables import FOODS, food
@@ -59,7 +62,22 @@ def test_baskets_are_allowed_and_the_cheapest(spark, spoil, effort):
             assert is_allowed(scenario, offered, [kg.get(product["seq"], 0) for product in offered])
 
 
-def test_easy_scenarios_are_answered_while_a_hard_one_is_searched_in_pieces(spark):
+@pytest.fixture
+def passes(spark, monkeypatch):
+    """For each pass of a search: the scratch tables that exist, the size of its plan, and the pieces in its frontier."""
+    seen, advance, scratch = [], planning._Frontier.advance, Path(shared_folder(spark).removeprefix("file:"))
+
+    def watched(frontier):
+        plan = frontier.answers()._jdf.queryExecution().analyzed().toString()
+        pieces = rows_of(frontier._pieces.join(frontier._due.select("piece_id", "rank"), "piece_id", "left"))
+        seen.append((len(list(scratch.iterdir())), plan.count("\n"), pieces))
+        advance(frontier)
+
+    monkeypatch.setattr(planning._Frontier, "advance", watched)
+    return seen
+
+
+def test_easy_scenarios_are_answered_while_a_hard_one_is_searched_from_a_flat_frontier(spark, passes):
     dice = Random(2)
     products = [food(dice, leaf) | {"seq": seq, "store_id": 1} for seq, leaf in enumerate(list(FOODS) * 2)]
     totals = {"energy": 1950, "protein": 150, "fat": 55, "carbs": 215}
@@ -68,11 +86,17 @@ def test_easy_scenarios_are_answered_while_a_hard_one_is_searched_in_pieces(spar
     scenarios = frame(spark, "scenarios", [{"scenario_id": n, "store_id": 1} | s for n, s in enumerate([exact, easy])])
 
     pool, reports = candidate_pool(frame(spark, "products", products)), []
-    final = cheapest_baskets(scenarios, pool, budget=20, interim=reports.append)
-    assert values(reports[0], "scenario_id", "status") == [(0, "searching"), (1, "optimal")]
+    final = cheapest_baskets(scenarios, pool, budget=20, interim=reports.append, width=1)
+    assert [values(report, "scenario_id", "status") for report in reports] == [[(0, "searching"), (1, "optimal")]]
     costs = [(row["scenario_id"], pytest.approx(cheapest_cost(row, rows_of(pool)), 1e-4)) for row in rows_of(scenarios)]
     assert values(final, "scenario_id", "cost") == costs
 
+    tables, plan_sizes, frontiers = zip(*passes)
+    assert len(passes) >= 20 and max(tables) == tables[0] and len(set(plan_sizes)) == 1
+    for pieces in frontiers:
+        assert set(pieces[0]) == {"problem", "piece_id", "piece", "bound", "rank"}
+        assert [piece["bound"] for piece in pieces if piece["rank"]] == [min(values(pieces, "bound"))]
+
 
 def test_the_simplex_method_starts_again_when_it_runs_out_of_patience():
     dice = np.random.default_rng(1)
