@@ -4,22 +4,23 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.operators.joins import Measured, measure
-from gleanery.operators.keyed import first_per_key
+from gleanery.operators.joins import Measured, lookup, measure
+from gleanery.operators.keyed import first_per_key, unseen
 from gleanery.operators.listings import pages as result_pages
 from gleanery.operators.listings import reports, valuation
+from gleanery.operators.listings.backtest import past_deals
 from gleanery.operators.listings.valuation import LISTING_KEY, DealRules
 from gleanery.operators.listings.zones import attach_zones
 from gleanery.session import together
 from gleanery.sources.delimited import COMMA, read_csv, write_csv
 from gleanery.sources.exports import write_lines, write_table
-from gleanery.sources.history import History, conform
+from gleanery.sources.history import History, among, conform
 from gleanery.sources.scratch import materialize, materialize_with
 from gleanery.sources.storage import Folder
 
@@ -36,6 +37,7 @@ DEAL_SCHEMA = (
     " peer_median double, zone_density bigint, resale_value double, total_investment double, profit double,"
     " deviation_pct double, renovation double, url string, recorded_on date"
 )
+PRICE_SCHEMA = "zone string, market string, price_sqm double, listings bigint"
 ALERT_SCHEMA = (
     "id string, title string, price bigint, renovation bigint, resale_value bigint, profit bigint,"
     " profit_text string, deviation_pct double, zone string, zone_density bigint, url string, message string"
@@ -43,12 +45,19 @@ ALERT_SCHEMA = (
 
 
 class ListingStore:
-    """The folder of the property jobs: a master per market, the deal master, the alert outbox and the reports."""
+    """The folder of the property jobs: a master per market, the deal master, the alert outbox and the reports.
+
+    ``prices`` counts the valid listings of the masters by zone, market and price, which is all that medians need.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.masters = History(spark, f"{root}/masters", f"{LISTING_SCHEMA}, seq bigint", LISTING_KEY, "market")
+        sighted = f"{LISTING_SCHEMA}, seq bigint"
+        self.masters = History(
+            spark, f"{root}/masters", sighted, LISTING_KEY, "market", bucketed=True, searched=["id", "zone"]
+        )
+        self.prices = History(spark, f"{root}/prices", PRICE_SCHEMA, ["zone", "market", "price_sqm"])
         self.deals = History(spark, f"{root}/deals", DEAL_SCHEMA, ["id"])
         self.outbox = History(spark, f"{root}/outbox", ALERT_SCHEMA, ["id"])
 
@@ -74,6 +83,14 @@ class DealRun:
     deals: DataFrame = field(repr=False)
 
 
+@dataclass(frozen=True)
+class BacktestRun:
+    held: int
+    failed: int
+    unchecked: int
+    deals: DataFrame = field(repr=False)
+
+
 def merge_sightings(store: ListingStore, listings: DataFrame) -> DataFrame:
     """Add the first sighting of every listing that the masters lack, and return the added rows."""
     return store.masters.add(valuation.first_sightings(listings))
@@ -110,15 +127,25 @@ def admit_adverts(store: ListingStore, adverts: Measured, responses: DataFrame)
     return run
 
 
+def count_prices(store: ListingStore) -> int:
+    """Add to ``store.prices`` the lots that the masters have gained since, and return the number of their last one."""
+    counted, last = store.prices.note().get("counted_lot", 0), store.masters.last_lot()
+    if counted < last:
+        gained = valuation.valid_listings(store.masters.read(counted + 1, last))
+        store.prices.append(valuation.price_counts(gained), counted_lot=last)
+    return last
+
+
 def find_deals(store: ListingStore, run_time: datetime, rules: DealRules = DealRules(), charts: bool = True) -> DealRun:
     """Value the homes that are not yet recorded as deals, publish the new deals and record them.
 
-    The deal master is written last: a run that stops earlier finds the same deals again, and the outbox refuses
-    a second alert for any of them.
+    Recorded homes still count as peers. The deal master is written last: a run that stops earlier finds the same deals
+    again, and the outbox refuses a second alert for any of them.
     """
-    valid = valuation.valid_listings(store.masters.read())
+    last, valid = count_prices(store), valuation.valid_listings(store.masters.read())
+    valued = valuation.value_against(valid, valuation.counted_figures(store.prices.read()), rules)
     valued, analysed, found = materialize_with(
-        valuation.value_listings(valid, rules, recorded=store.deals.read()), F.count("*"), F.count_if(rules.is_deal())
+        unseen(valued, store.deals.read(), ["id"]), F.count("*"), F.count_if(rules.is_deal())
     )
     deals = dated(valuation.screen_deals(valued, rules), run_time.date())
     steps = [
@@ -129,11 +156,41 @@ def find_deals(store: ListingStore, run_time: datetime, rules: DealRules = DealR
         selected = valuation.labelled_deals(valued, rules) if found else valuation.best_available(valued, rules)
         steps.append(lambda: publish_charts(store, valued, selected, run_time))
     together(store.spark, *steps)
-    run = DealRun(analysed, found, valued, store.deals.append(deals))
+    run = DealRun(analysed, found, valued, store.deals.append(deals, scored_lot=last, rules=asdict(rules)))
     log.info("%s", run)
     return run
 
 
+def record_new_deals(store: ListingStore, day: date, rules: DealRules = DealRules()) -> DataFrame:
+    """Record and return the deals that ``find_deals`` would find, by valuing only the zones that have changed.
+
+    A home's verdict depends on nothing but its zone and the rules. The deal master notes the rules, and the last lot
+    of the masters that it has seen. The zones of later lots are due, whichever job stored them; under other rules, all.
+    """
+    last, note = count_prices(store), store.deals.note()
+    scored = note["scored_lot"] if note.get("rules") == asdict(rules) else 0
+    zones = measure(valuation.valid_listings(store.masters.read(scored + 1, last)).select("zone").distinct())
+    deals = dated(valuation.screen_deals(value_zones(store, zones, rules), rules), day)
+    log.info("valuing %d zone(s) after lot %d of %d", zones.count, scored, last)
+    return store.deals.add(deals, scored_lot=last, rules=asdict(rules))
+
+
+def value_zones(store: ListingStore, zones: Measured, rules: DealRules = DealRules()) -> DataFrame:
+    """Value the homes of some ``zones``. Of the masters and their counts, only the parts that hold these are read."""
+    nearby = among(zones.rows, "zone")
+    counts, homes = (
+        lookup(table.where(nearby), zones, ["zone"], spread, "left_semi")
+        for table, spread in ((store.prices.read(), "price_sqm"), (store.masters.read(), "id"))
+    )
+    return valuation.value_against(valuation.valid_listings(homes), valuation.counted_figures(counts), rules)
+
+
+def send_alerts(store: ListingStore) -> None:
+    """Put a message into the outbox for each deal that was recorded since, and that is worth one."""
+    alerted, last = store.outbox.note().get("alerted_lot", 0), store.deals.last_lot()
+    store.outbox.add(reports.alert_messages(store.deals.read(alerted + 1, last)), alerted_lot=last)
+
+
 def dated(deals: DataFrame, day: date) -> DataFrame:
     return deals.withColumn("recorded_on", F.lit(day))
 
@@ -169,6 +226,17 @@ def run_daily(
     return ingest_pages(store, pages, responses), find_deals(store, run_time, rules, charts)
 
 
+def backtest_deals(store: ListingStore, rules: DealRules = DealRules()) -> BacktestRun:
+    """Write what the rules would have picked on each home's first day, and count how often later prices bore it out."""
+    deals, *outcomes = materialize_with(
+        past_deals(valuation.valid_listings(store.masters.read()), rules),
+        *(F.expr(f"count_if(held <=> {outcome})") for outcome in ("true", "false", "null")),
+    )
+    run = BacktestRun(*outcomes, write_table(deals, store.report("deal_backtest")))
+    log.info("%s", run)
+    return run
+
+
 def map_profit(store: ListingStore, rules: DealRules = DealRules()) -> DataFrame:
     """Write the profit per province. A map drawn without one of the masters would mislead, so that stops the job."""
     for market in MARKETS:

@@ -12,7 +12,7 @@ from gleanery.functions.numbers import round_half_up
 from gleanery.operators.joins import lookup
 from gleanery.operators.keyed import first_per_key, top_rows, unseen
 from gleanery.operators.listings.zones import PROVINCE_CENTRES, geocode_provinces, province, zone_problem
-from gleanery.operators.medians import exact_medians
+from gleanery.operators.medians import exact_medians, medians_of_counts
 from gleanery.sources.scratch import materialize
 
 LISTING_KEY = ("id", "market")
@@ -62,15 +62,27 @@ def valid_listings(masters: DataFrame) -> DataFrame:
 
 def zone_figures(listings: DataFrame) -> DataFrame:
     """Per zone, the exact median price per square metre and the number of listings in each market."""
-    return (
-        exact_medians(listings, ["zone", "market"], "price_sqm")
-        .groupBy("zone")
-        .agg(
-            F.expr("max(if(market = 'premium', median, null)) as premium_median"),
-            F.expr("sum(if(market = 'premium', n, 0)) as premium_count"),
-            F.expr("max(if(market = 'flipping', median, null)) as peer_median"),
-            F.expr("sum(if(market = 'flipping', n, 0)) as zone_density"),
-        )
+    return side_by_side(exact_medians(listings, ["zone", "market"], "price_sqm"), ["zone"])
+
+
+def price_counts(listings: DataFrame) -> DataFrame:
+    """How many ``listings`` of each zone and market ask each price per square metre."""
+    return listings.groupBy("zone", "market", "price_sqm").agg(F.count("*").alias("listings"))
+
+
+def counted_figures(counts: DataFrame) -> DataFrame:
+    """The ``zone_figures`` of the listings behind one or several stored tables of ``price_counts``."""
+    return side_by_side(medians_of_counts(counts, ["zone", "market"], "price_sqm", "listings"), ["zone"])
+
+
+def side_by_side(medians: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
+    """The ``median`` and the number ``n`` of both markets in one row per key, beside any further aggregates."""
+    return medians.groupBy(*keys).agg(
+        F.expr("max(if(market = 'premium', median, null)) as premium_median"),
+        F.expr("sum(if(market = 'premium', n, 0)) as premium_count"),
+        F.expr("max(if(market = 'flipping', median, null)) as peer_median"),
+        F.expr("sum(if(market = 'flipping', n, 0)) as zone_density"),
+        *totals,
     )
 
 
@@ -91,16 +103,21 @@ def peer_deviation() -> Column:
     return F.coalesce(round_half_up(percent, 2), F.lit(0.0))
 
 
-def value_listings(valid: DataFrame, rules: DealRules = DealRules(), recorded: DataFrame | None = None) -> DataFrame:
-    """Value every home to renovate whose zone has a premium comparable. ``valid`` is read more than once.
+def value_listings(valid: DataFrame, rules: DealRules = DealRules()) -> DataFrame:
+    """Value every home to renovate whose zone has a premium comparable. ``valid`` is read more than once."""
+    return value_against(valid, zone_figures(valid), rules)
 
-    Homes that are ``recorded`` as deals already are not valued again, but still count as peers.
-    """
-    figures = zone_figures(valid).where("zone_density > 0")
+
+def value_against(valid: DataFrame, figures: DataFrame, rules: DealRules = DealRules()) -> DataFrame:
+    """The same for the zones that have ``figures`` already. ``valid`` is read once, and only its homes to renovate."""
+    figures = figures.where("zone_density > 0")
     homes = lookup(valid.where("market = 'flipping'"), figures, ["zone"], "id", counts="zone_density")
+    return with_valuation(homes, rules)
+
+
+def with_valuation(homes: DataFrame, rules: DealRules) -> DataFrame:
+    """Of homes that carry their zone's figures, those with a premium comparable, with profit and peer deviation."""
     homes = homes.where("premium_count > 0").drop("premium_count")
-    if recorded is not None:
-        homes = unseen(homes, recorded, ["id"])
     return with_profit(homes, rules.renovation_sqm).withColumn("deviation_pct", peer_deviation())
 
 

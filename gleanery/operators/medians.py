@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.operators.joins import Measured, lookup, measure
+from gleanery.operators.running import BLOCK_BITS, sorted_blocks
+from gleanery.sources.scratch import materialize
 
 GROUP_LIMIT = 500_000
 _BINS = 16_384
@@ -21,19 +23,76 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, group_limit:
     is read more than once, so it should be a stored table.
     """
     keys = list(keys)
-    values = rows.selectExpr(*keys, f"double({value}) as _value").where("_value is not null")
-    extents = values.groupBy(*keys).agg(
-        F.count("*").alias("n"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
-    )
-    ranges = measure(extents.where(f"n > {group_limit}"))
-    if not ranges.count:
-        groups = values.groupBy(*keys).agg(F.expr("sort_array(collect_list(_value)) as _all"))
-        return groups.selectExpr(*keys, "bigint(size(_all)) as n", f"{median_of_sorted('_all')} as median")
+    values = rows.selectExpr(*keys, f"double({value}) as _value", "1L as _times").where("_value is not null")
+    ranges = _middle_ranges(values, keys, group_limit)
+    if ranges.count:
+        return _medians_within(values, ranges, keys)
+    groups = values.groupBy(*keys).agg(F.expr("sort_array(collect_list(_value)) as _all"))
+    return groups.selectExpr(*keys, "bigint(size(_all)) as n", f"{median_of_sorted('_all')} as median")
+
+
+def medians_of_counts(
+    counts: DataFrame, keys: Sequence[str], value: str, times: str, group_limit: int = GROUP_LIMIT
+) -> DataFrame:
+    """What ``exact_medians`` gives if each row stands for its ``value`` so many ``times``.
+
+    A value may have several rows, so the counts of separate lots are merged by putting them together.
+    """
+    keys = list(keys)
+    values = counts.selectExpr(*keys, f"double({value}) as _value", f"{times} as _times").where("_value is not null")
+    ranges = _middle_ranges(values, keys, group_limit)
+    if ranges.count:
+        # Moving the values outside the range to its ends leaves the middle where it is.
+        moved = F.expr("least(greatest(_value, _low), _high) as _value")
+        values = lookup(values, ranges, keys, "_value", "left").groupBy(*keys, moved)
+        values = values.agg(F.sum("_times").alias("_times"))
+    group = Window.partitionBy(*keys)
+    so_far = group.orderBy("_value").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = values.withColumns({"_last_rank": F.sum("_times").over(so_far), "n": F.sum("_times").over(group)})
+    middle = ranked.where(holds_a_middle("_last_rank", "_times"))
+    return middle.groupBy(*keys, "n").agg(F.expr("(min(_value) + max(_value)) / 2 as median"))
+
+
+def medians_as_of(
+    rows: DataFrame,
+    moments: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    time: str,
+    spread: str,
+    block_bits: int = BLOCK_BITS,
+) -> DataFrame:
+    """For each of ``moments``, the ``median`` and number ``n`` of its group's values up to a time, or after it.
+
+    ``moments`` has distinct rows of the keys, ``time`` and ``later``; those without any value are left out. ``rows`` is
+    stored, and its column ``spread`` is unique within a group.
+
+    No row is repeated per moment. Each group is sorted once, into blocks. Every block says how many of its values each
+    moment sees, which locates the one or two blocks that hold that moment's middle.
+    """
+    values = rows.selectExpr(*keys, f"double({value}) as _value", f"{time} as _time", spread)
+    blocks = materialize(sorted_blocks(values.where("_value is not null"), keys, ["_value", spread], block_bits))
+    asked = moments.groupBy(*keys).agg(F.collect_list(F.struct(time, "later")).alias("_moments"))
+    times = lookup(blocks.selectExpr(*keys, "_block", "sort_array(_rows._time) as _times"), asked, keys, "_block")
+
+    strides = ", ".join(str(1 << bit) for bit in range(block_bits, -1, -1))
+    binary_search = f"aggregate(array({strides}), 0, (k, s) -> if(get(_times, k + s - 1) <= m.{time}, k + s, k))"
+    seen = f"inline(transform(_moments, m -> struct(m.{time}, m.later, {binary_search} as _up_to)))"
+    counts = times.selectExpr(*keys, "_block", "size(_times) as _size", seen)
+    counts = counts.withColumn("_count", F.expr("if(later, _size - _up_to, _up_to)")).where("_count > 0")
 
-    while True:
-        ranges = measure(_narrowed(values, ranges, keys), F.expr(f"count_if(_inside > {group_limit})"))
-        if not ranges.totals[0]:
-            return _medians_within(values, ranges, keys)
+    moment = [*keys, time, "later"]
+    whole = Window.partitionBy(*moment)
+    sums = {"_last_rank": F.sum("_count").over(whole.orderBy("_block")), "n": F.sum("_count").over(whole)}
+    middle = counts.withColumns(sums).where(holds_a_middle("_last_rank", "_count")).join(blocks, [*keys, "_block"])
+    middle = middle.withColumn("_seen", F.expr(f"filter(_rows, row -> (row._time > {time}) = later)._value"))
+    low, high = (f"max(get(_seen, int({rank} - _last_rank + _count)))" for rank in ("(n - 1) div 2", "n div 2"))
+    return middle.groupBy(*moment, "n").agg(F.expr(f"({low} + {high}) / 2 as median"))
+
+
+def holds_a_middle(last_rank: str, size: str) -> str:
+    """SQL for whether the ``size`` ranks up to ``last_rank`` include one of the middle two of ``n``."""
+    return f"{last_rank} >= (n + 1) div 2 and {last_rank} - {size} <= n div 2"
 
 
 def median_of_sorted(values: str) -> str:
@@ -41,6 +100,21 @@ def median_of_sorted(values: str) -> str:
     return f"(get({values}, int((size({values}) - 1) div 2)) + get({values}, int(size({values}) div 2))) / 2"
 
 
+def _middle_ranges(values: DataFrame, keys: list[str], group_limit: int) -> Measured:
+    """For each group of more rows than the limit, a range around its middle that has no more strictly inside."""
+    extents = values.groupBy(*keys).agg(
+        F.sum("_times").alias("n"),
+        F.min("_value").alias("_low"),
+        F.max("_value").alias("_high"),
+        F.count("*").alias("_inside"),
+    )
+    too_wide = F.col("_inside") > group_limit
+    ranges = measure(extents.where(too_wide), F.count("*"))
+    while ranges.totals[0]:
+        ranges = measure(_narrowed(values, ranges, keys), F.count_if(too_wide))
+    return ranges
+
+
 def _narrowed(values: DataFrame, ranges: Measured, keys: list[str]) -> DataFrame:
     """Shrink each range to the bin that holds both middle values, or to the gap between the two bins that do."""
     # The highest value has a bin to itself, so that every histogram makes progress.
@@ -50,16 +124,21 @@ def _narrowed(values: DataFrame, ranges: Measured, keys: list[str]) -> DataFrame
         lookup(values, ranges, keys, "_value")
         .where("_value <= _high")
         .groupBy(*keys, "n", F.expr(bin_no))
-        .agg(F.count("*").alias("_count"), F.min("_value").alias("_min"), F.max("_value").alias("_max"))
+        .agg(
+            F.count("*").alias("_rows"),
+            F.sum("_times").alias("_count"),
+            F.min("_value").alias("_min"),
+            F.max("_value").alias("_max"),
+        )
     )
     return (
         bins.withColumn("_last_rank", F.sum("_count").over(Window.partitionBy(*keys).orderBy("_bin")))
-        .where("_last_rank >= (n + 1) div 2 and _last_rank - _count <= n div 2")
+        .where(holds_a_middle("_last_rank", "_count"))
         .groupBy(*keys, "n")
         .agg(
             F.expr("least(min(_max), max(_min)) as _low"),
             F.expr("greatest(min(_max), max(_min)) as _high"),
-            F.expr("if(max(_min) < min(_max), sum(_count), 0) as _inside"),
+            F.expr("if(max(_min) < min(_max), sum(_rows), 0) as _inside"),
         )
     )
 

@@ -1,4 +1,4 @@
-"""Running sums and maxima over sequences too long for one task."""
+"""Order, running sums and maxima over sequences too long for one task."""
 
 from __future__ import annotations
 
@@ -9,6 +9,32 @@ from pyspark.sql import functions as F
 
 from gleanery.sources.scratch import materialize
 
+BLOCK_BITS = 10
+
+
+def sorted_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block_bits: int = BLOCK_BITS
+) -> DataFrame:
+    """Each key's stored rows in an ``order`` without ties, as lists ``_rows`` of at most ``2^block_bits``.
+
+    The numbers in ``_block`` ascend with the order. A key with many rows is spread over as many tasks as it needs,
+    however its values are distributed. Store the result before reading it twice, since each run cuts it differently.
+    """
+    placed = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    placed = placed.withColumn("_block", F.shiftright(F.monotonically_increasing_id(), block_bits))
+    row = F.struct(*order, *(name for name in rows.columns if name not in (*keys, *order)))
+    return placed.groupBy(*keys, "_block").agg(F.sort_array(F.collect_list(row)).alias("_rows"))
+
+
+def successions(rows: DataFrame, keys: Sequence[str], position: str, block_bits: int = BLOCK_BITS) -> DataFrame:
+    """Each key's distinct values of ``position``, but the first, with the ``previous`` one."""
+    distinct = materialize(rows.select(*keys, position).distinct())
+    blocks = materialize(sorted_blocks(distinct, keys, [position], block_bits))
+    ends = blocks.selectExpr(*keys, "_block", f"element_at(_rows, -1).{position} as _end")
+    ends = ends.withColumn("_end", F.lag("_end").over(Window.partitionBy(*keys).orderBy("_block")))
+    pairs = f"transform(_rows, (row, n) -> struct(row.{position}, nvl(get(_rows, n - 1).{position}, _end) as previous))"
+    return blocks.join(ends, [*keys, "_block"]).selectExpr(*keys, f"inline({pairs})").where("previous is not null")
+
 
 def running_totals(
     rows: DataFrame,

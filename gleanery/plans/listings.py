@@ -234,6 +234,11 @@ def deal_sensitivity(
     return valuation.deal_grid(_valued(spark, data_dir), renovation_costs, min_profits)
 
 
+def deal_backtest(spark: SparkSession, data_dir: str, rules: DealRules = DealRules()) -> DataFrame:
+    """Run the backtest: the homes that were deals on their first day, and whether later premium prices bore it out."""
+    return jobs.backtest_deals(_stocked_store(spark, data_dir), rules).deals
+
+
 def province_profit_map(spark: SparkSession, data_dir: str, rules: DealRules = DealRules()) -> DataFrame:
     """Run the profit map job, and return the map's data."""
     store = _stocked_store(spark, data_dir)

@@ -99,6 +99,19 @@ valid as (from masters join (select distinct seen_in as run from dated) on seen_
 select id, run as batch_month, {_DEAL_FIGURES}, {_IS_ALERTED} as alerted
 from deals qualify run = min(run) over (partition by id)"""
 
+DEAL_BACKTEST = f"""
+with {_MASTERS},
+sound as (from masters where {_IS_VALID}),
+days as (select distinct zone, first_seen as run from sound where market = 'flipping'),
+valid as (from sound join days using (zone) where first_seen <= run),
+{_VALUATION},
+later as (
+    select zone, run, count(*) as n, median(price_sqm) as later_median
+    from sound join days using (zone) where market = 'premium' and first_seen > run group by all)
+select id, zone, first_seen, premium_median, peer_median, zone_density, profit, coalesce(n, 0) as later_count,
+       later_median, later_median * area - total_investment as later_profit, later_profit >= 40000 as held
+from deals left join later using (zone, run) where first_seen = run"""
+
 TOP_DEALS = f"""{_ONE_RUN},
 ranked as (
     select id, title, profit, label = 'Arbitrage' as is_deal from selected

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.operators.keyed import deal_out
-from gleanery.sources.history import empty_table
+from gleanery.operators.keyed import deal_out, unseen
+from gleanery.sources.history import conform, empty_table
 from gleanery.sources.storage import Folder
 
 
@@ -18,7 +18,22 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 def read_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet report as it stands; empty if it has not been written yet."""
-    return spark.read.schema(schema).parquet(path) if Folder(spark, path).exists() else empty_table(spark, schema)
+    if not Folder(spark, path).exists():
+        return empty_table(spark, schema)
+    return conform(spark.read.schema(schema).parquet(path), schema)
+
+
+def revise_report(rows: DataFrame, path: str, key: str, day: Column) -> None:
+    """Put stored ``rows`` in place of a Parquet report's rows with the same ``key``, which decides their ``day``.
+
+    The report has a partition per ``month``, and only the months that ``rows`` touch are read and written.
+    """
+    spark, month = rows.sparkSession, F.format_string("%04d-%02d", F.year(day), F.month(day))
+    report = Folder(spark, path)
+    touched = (report.child(f"month={name}") for (name,) in rows.select(month).distinct().collect())
+    if present := [folder.path for folder in touched if folder.exists()]:
+        rows = rows.unionByName(unseen(spark.read.schema(rows.schema).parquet(*present), rows, [key]))
+    report.replace_partitions(rows.withColumn("month", month).repartition("month").write.partitionBy("month").parquet)
 
 
 def write_json(rows: DataFrame, path: str) -> None:

@@ -10,9 +10,8 @@ from gleanery.jobs.catalog import CatalogStore, parse_once
 from gleanery.operators.catalog.labels import Vocabulary
 from gleanery.operators.catalog.payloads import MAX_ATTEMPTS, rejected
 from gleanery.operators.catalog.products import catalog_rows
-from gleanery.operators.keyed import unseen
 from gleanery.session import together
-from gleanery.sources.exports import read_report, write_table
+from gleanery.sources.exports import revise_report
 from gleanery.sources.history import History
 from gleanery.sources.scratch import materialize
 from gleanery.streaming.runs import for_each_batch
@@ -73,7 +72,7 @@ def watch_requests(store: CatalogStore, fetch_log: DataFrame) -> None:
         requests = materialize(requests.distinct())
         seen.add(requests)
         recounted = materialize(hourly_health(seen.near(requests)))
-        earlier = read_report(store.spark, store.report("fetch_health"), HEALTH_SCHEMA)
-        write_table(unseen(earlier, recounted, ["hour_start"]).unionByName(recounted), store.report("fetch_health"))
+        utc_day = F.expr("date_from_unix_date(int(floor(unix_seconds(hour_start) / 86400)))")
+        revise_report(recounted, store.report("fetch_health"), "hour_start", utc_day)
 
     for_each_batch(fetch_log, f"{store.root}/checkpoints/health", handle)

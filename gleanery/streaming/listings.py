@@ -7,14 +7,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.jobs.listings import ListingStore, dated, merge_sightings
+from gleanery.jobs.listings import ListingStore, merge_sightings, record_new_deals, send_alerts
 from gleanery.operators.listings import valuation
 from gleanery.operators.listings.pages import cards_of, parse_pages
-from gleanery.operators.listings.reports import alert_messages
 from gleanery.operators.listings.valuation import DealRules
 from gleanery.operators.listings.zones import province, response_zone
 from gleanery.session import together
-from gleanery.sources.exports import read_report, write_table
+from gleanery.sources.exports import revise_report
+from gleanery.sources.history import History
+from gleanery.sources.scratch import materialize
 from gleanery.streaming.redeliveries import drop_redeliveries
 from gleanery.streaming.runs import append_table, for_each_batch
 
@@ -30,19 +31,16 @@ def ingest_listings(store: ListingStore, sightings: DataFrame) -> None:
 
 
 def alert_on_deals(store: ListingStore, sightings: DataFrame, rules: DealRules = DealRules()) -> None:
-    """Admit each batch, value every unrecorded home again, and alert once per deal.
+    """Admit each batch, value the zones that have changed, and alert once per deal.
 
-    All zones are valued, since other jobs may have added to the masters and the rules may have changed. A deal is
-    recorded on the latest scan day in the batch. Alerts are made from the deals stored for that day, so a batch that
-    stopped between the two writes still sends them when it is replayed.
+    The deals are those that ``find_deals`` would find after each batch, and are recorded on its latest scan day. Each
+    step notes how far it has come, so a batch that stopped between two of them is finished when it is replayed.
     """
 
     def handle(batch: DataFrame) -> None:
         _, (day,) = together(store.spark, lambda: merge_sightings(store, batch), batch.agg(F.max("first_seen")).first)
-        valid = valuation.valid_listings(store.masters.read())
-        valued = valuation.value_listings(valid, rules, recorded=store.deals.read())
-        store.deals.append(dated(valuation.screen_deals(valued, rules), day))
-        store.outbox.add(alert_messages(store.deals.read().where(F.col("recorded_on").eqNullSafe(day))))
+        record_new_deals(store, day, rules)
+        send_alerts(store)
 
     for_each_batch(sightings, f"{store.root}/checkpoints/alerts", handle)
 
@@ -59,21 +57,23 @@ def supply_windows(listings: DataFrame, days: int = 2) -> DataFrame:
 def track_supply(store: ListingStore, sightings: DataFrame) -> None:
     """Admit each batch, then add what the masters have gained to the report ``recent_supply``.
 
-    The report notes the ``last_lot`` that it has counted, so nothing counts twice. There is no watermark: a listing
-    counts in its own windows however late it comes.
+    The gains are stored with a note of the last lot that they cover, so nothing counts twice, and only the windows that
+    have gained are summed again. There is no watermark: a listing counts in its own windows however late it comes.
     """
+    gains = History(store.spark, f"{store.root}/supply_gains", SUPPLY_SCHEMA, ["window_start", "market", "province"])
 
     def handle(batch: DataFrame) -> None:
         merge_sightings(store, batch)
-        earlier = read_report(store.spark, store.report("recent_supply"), f"{SUPPLY_SCHEMA}, last_lot int")
-        (counted,), last = earlier.select("last_lot").first() or (0,), store.masters.last_lot()
-        windows = earlier.drop("last_lot").unionByName(supply_windows(store.masters.read(counted + 1, last)))
-        merged = windows.groupBy("window_start", "market", "province").agg(
+        counted, last = gains.note().get("counted_lot", 0), store.masters.last_lot()
+        gained = materialize(supply_windows(store.masters.read(counted + 1, last)))
+        windows = gains.near(gained).unionByName(gained).groupBy(*gains.keys)
+        windows = windows.agg(
             F.sum("listings").alias("listings"),
             F.expr("sum(mean_sqm * listings) / sum(listings) as mean_sqm"),
             F.min("min_sqm").alias("min_sqm"),
         )
-        write_table(merged.withColumn("last_lot", F.lit(last)), store.report("recent_supply"))
+        revise_report(materialize(windows), store.report("recent_supply"), "window_start", F.col("window_start"))
+        gains.append(gained, counted_lot=last)
 
     for_each_batch(sightings, f"{store.root}/checkpoints/supply", handle)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,22 +15,32 @@ from gleanery.sources.storage import Folder
 log = logging.getLogger(__name__)
 
 _PLAIN_RENAMES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+# State lies in RocksDB, off the heap and within a bound on memory. A batch adds only its changes to the checkpoint.
+_STATE_OFF_THE_HEAP = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 # A stream copies the session's settings as it starts, so streams start one at a time.
 _STARTING = threading.Lock()
 
 
 def for_each_batch(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame], object]) -> None:
     """Spark hands over a batch again if it stopped before recording it, so ``handle`` must be safe to repeat."""
-    _catch_up(stream.sparkSession, stream.writeStream.foreachBatch(lambda batch, _: handle(batch)), checkpoint)
+    _catch_up(stream.sparkSession, stream.writeStream.foreachBatch(lambda batch, _: handle(batch)), checkpoint, {})
 
 
 def append_table(stream: DataFrame, checkpoint: str, path: str) -> None:
-    """Append each row to the Parquet table at ``path``, exactly once."""
-    _catch_up(stream.sparkSession, stream.writeStream.format("parquet").option("path", path), checkpoint)
+    """Append each row of a stream, which may have state, to the Parquet table at ``path``, exactly once."""
+    writer = stream.writeStream.format("parquet").option("path", path)
+    _catch_up(stream.sparkSession, writer, checkpoint, _STATE_OFF_THE_HEAP)
 
 
-def _catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
+def _catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, state: Mapping[str, str]) -> None:
     settings = {
+        **state,
         "spark.sql.shuffle.partitions": str(shuffle_tasks(spark)),
         # No stream here holds back output until a watermark passes, so expired state can wait for the next run.
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",

@@ -1,12 +1,15 @@
 """What the property jobs store and publish, also after a stop."""
 
+from datetime import date
+from pathlib import Path
+
 import pytest
 
 from gleanery.jobs import listings as jobs
 from gleanery.operators.listings import reports, valuation
 from gleanery.operators.listings.valuation import DealRules
 from tests.examples import HOMES, NOW, ZONE, home, result_page, zone_answer
-from tests.support import frame, text_lines, values
+from tests.support import file_names, frame, text_lines, values
 
 
 @pytest.fixture
@@ -53,6 +56,29 @@ def test_a_dearer_renovation_and_a_higher_threshold_leave_fewer_deals(store):
     assert values(run.deals, "id", "profit") == [("f4", 60000)]
 
 
+def test_each_lot_is_counted_once_and_medians_need_only_the_counts(store):
+    jobs.count_prices(stock(store, HOMES[:5]))
+    # Made-up damage, which shows that the premium listings are not read again.
+    for name in file_names(f"{store.masters.path}/market=premium"):
+        Path(name).write_bytes(b"not Parquet")
+    store.masters.append(frame(store.spark, "listings", HOMES[5:]))
+    run = jobs.find_deals(store, NOW, charts=False)
+    assert values(run.deals, "id", "premium_median", "peer_median") == [("f1", 4500, 2000), ("f4", 4500, 2000)]
+    assert [store.prices.read(lot, lot).count() for lot in (1, 2)] == [5, 2]
+
+
+def test_a_backtest_counts_the_deals_that_held_failed_and_cannot_be_checked(store):
+    july, august = date(2025, 7, 9), date(2025, 8, 9)
+    later = [home("p3", 3300, first_seen=july), home("f6", 1000, first_seen=august)]
+    run = jobs.backtest_deals(stock(store, HOMES + later))
+    assert (run.held, run.failed, run.unchecked) == (1, 1, 1)
+    assert values(run.deals, "id", "premium_median", "zone_density", "later_profit", "held") == [
+        ("f1", 4500, 5, 30_000, False),
+        ("f4", 4500, 5, 48_000, True),
+        ("f6", 4000, 6, None, None),
+    ]
+
+
 def test_without_deals_or_near_misses_the_charts_show_all_valued_homes(spark):
     valued = valuation.value_listings(frame(spark, "listings", [home("p1", 4000), home("f1", 3500)]))
     ranking = reports.profit_ranking(valued, valuation.deals_or_near_misses(valued))

@@ -5,13 +5,15 @@ from datetime import date, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gleanery.jobs import listings as listing_jobs
 from gleanery.jobs.catalog import CatalogStore
 from gleanery.jobs.listings import ListingStore, find_deals, merge_sightings
 from gleanery.operators.feeds.collection import StopRules, admitted_titles
+from gleanery.operators.listings.valuation import DealRules
 from gleanery.sources.tables import read_arrivals
 from gleanery.streaming import catalog, feeds, listings
-from tests.examples import HOMES, NOW, home, payload, result_page, snapshot, zone_answer
-from tests.support import frame, values
+from tests.examples import HOMES, NOW, ZONE, home, payload, result_page, snapshot, zone_answer
+from tests.support import file_names, frame, values
 
 
 @pytest.fixture
@@ -69,6 +71,65 @@ def test_alerts_on_a_stocked_store_are_those_of_the_deal_job(spark, tmp_path, de
     assert (values(streamed.deals.read(), "id"), values(streamed.outbox.read(), "id")) == (["f1", "f4"], ["f1"])
 
 
+def test_only_the_zones_of_newer_lots_are_valued_until_the_rules_change(spark, tmp_path, deliver, monkeypatch):
+    streamed, batched = (ListingStore(spark, f"{tmp_path}/{name}") for name in ("streamed", "batched"))
+    lucca, siena, valued, value_zones = "0-EU-IT-LU-01", "0-EU-IT-SI-01", [], listing_jobs.value_zones
+
+    def watched(store, zones, rules):
+        valued.append(values(zones.rows))
+        return value_zones(store, zones, rules)
+
+    def arrive(rows, rules):
+        listings.alert_on_deals(streamed, deliver("listings", rows), rules)
+        merge_sightings(batched, frame(spark, "listings", rows))
+        find_deals(batched, NOW - timedelta(days=1), rules, charts=False)
+        assert values(streamed.deals.read()) == values(batched.deals.read())
+        return values(streamed.deals.read(), "id")
+
+    monkeypatch.setattr(listing_jobs, "value_zones", watched)
+    strict = DealRules(min_profit=130_000)
+    assert arrive([*HOMES, home("f6", 1000, zone=lucca), home("f7", 9000, zone=lucca)], strict) == ["f1"]
+    for store in (streamed, batched):
+        merge_sightings(store, frame(spark, "listings", [home("p3", 5000, zone=lucca)]))
+    assert arrive([HOMES[0], home("f8", 1000, zone=siena)], strict) == ["f1", "f6"]
+    assert arrive(HOMES[:1], DealRules()) == ["f1", "f4", "f6"]
+    assert valued == [[ZONE, lucca], [lucca, siena], [ZONE, lucca, siena]]
+    assert values(streamed.outbox.read()) == values(batched.outbox.read())
+
+
+@pytest.mark.parametrize("table", ["prices", "deals"])
+def test_a_batch_that_stopped_earlier_counts_no_price_twice(spark, tmp_path, deliver, stop_once, table):
+    store = ListingStore(spark, str(tmp_path))
+    stop_once(table)
+    with pytest.raises(StreamingQueryException, match="stopped before writing"):
+        listings.alert_on_deals(store, stream := deliver("listings", HOMES))
+    listings.alert_on_deals(store, stream)
+    assert values(store.deals.read(), "id", "zone_density") == [("f1", 5), ("f4", 5)]
+
+
+def test_a_backlog_is_admitted_in_bounded_batches(spark, tmp_path, deliver):
+    store = ListingStore(spark, str(tmp_path))
+    for seq in range(5):
+        deliver("listings", [home("f9", 1000, seq=seq), home(f"f{seq}", 1000, seq=seq)])
+    size = max(file.stat().st_size for file in (tmp_path / "inbox").rglob("part-*"))
+    listings.ingest_listings(store, read_arrivals(spark, f"{tmp_path}/inbox/listings", "listings", 2 * size))
+    lots = [values(store.masters.read(number, number), "id") for number in range(1, store.masters.last_lot() + 1)]
+    assert lots == [["f0", "f1", "f9"], ["f2", "f3"], ["f4"]]
+
+
+def test_supply_rewrites_only_the_months_that_gained(spark, tmp_path, deliver, stop_once):
+    store, winter = ListingStore(spark, str(tmp_path)), date(2025, 1, 9)
+    listings.track_supply(store, deliver("listings", [home("f1", 1000, first_seen=winter), home("f2", 1000)]))
+    january = file_names(f"{store.report('recent_supply')}/month=2025-01")
+    stop_once("supply_gains")
+    with pytest.raises(StreamingQueryException, match="stopped before writing"):
+        listings.track_supply(store, stream := deliver("listings", [home("f3", 3000, first_seen=date(2025, 6, 29))]))
+    listings.track_supply(store, stream)
+    assert file_names(f"{store.report('recent_supply')}/month=2025-01") == january != []
+    report = values(spark.read.parquet(store.report("recent_supply")), "window_start", "listings")
+    assert [(day.day, count) for day, count in report] == [(8, 1), (9, 1), (28, 1), (29, 2), (30, 1)]
+
+
 def test_supply_starts_on_an_empty_inbox_and_counts_what_other_jobs_stored(spark, tmp_path, deliver):
     store = ListingStore(spark, str(tmp_path))
     (tmp_path / "inbox/listings").mkdir(parents=True)
@@ -88,6 +149,8 @@ def test_cards_meet_responses_that_are_three_days_late_or_early(spark, tmp_path,
     for pages, responses in (first, first, last, last):
         listings.match_lookups(store, deliver("listing_pages", pages), deliver("zone_responses", responses))
     assert values(spark.read.parquet(store.report("zone_lookups")), "id", "response_seq") == [("a", 3), ("b", 1)]
+    state_files = {file.suffix for file in (tmp_path / "checkpoints/lookups/state").rglob("*")}
+    assert ".changelog" in state_files and ".delta" not in state_files, "the state was restored from RocksDB's files"
 
 
 def test_a_rejected_code_stays_open_and_none_is_appended_twice(spark, tmp_path, deliver):

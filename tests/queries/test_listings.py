@@ -24,6 +24,7 @@ STATED_IN_SQL = {
     listings.deal_sensitivity: listings_sql.DEAL_SENSITIVITY,
     listings.deal_offer_limits: listings_sql.DEAL_OFFER_LIMITS,
     listings.deal_comparables: listings_sql.DEAL_COMPARABLES,
+    listings.deal_backtest: listings_sql.DEAL_BACKTEST,
     listings.province_profit_map: listings_sql.PROVINCE_PROFIT_MAP,
     listings.profit_map_points: listings_sql.PROFIT_MAP_POINTS,
     listings.zone_price_trend: listings_sql.ZONE_PRICE_TREND,
