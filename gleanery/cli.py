@@ -8,11 +8,14 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.jobs import baskets, cards, catalog, feeds, listings
+from gleanery.jobs.product_history import ProductHistory
 from gleanery.operators.baskets.diets import BasketLimits
+from gleanery.operators.cards.inference import Prompts
 from gleanery.operators.cards.notes import DECK
 from gleanery.operators.catalog.categories import first_categories
 from gleanery.operators.catalog.labels import Vocabulary
@@ -49,6 +52,9 @@ OPTIONS = {
     "patience": {"type": int, "help": "after how many passes without a new title a feed ends"},
     "deck": {},
     "model": {"metavar": "MODULE:NAME", "help": "a function from prompts to replies, in place of landed drafts"},
+    "explain": {"type": Path, "help": "a file with your own template for explaining a paragraph, {text}"},
+    "cloze": {"type": Path, "help": "a file with your own template for putting gaps into an explanation, {text}"},
+    "instalment": {"type": int, "help": "about how many replies a task may lose in a crash"},
     "name": {"choices": named_queries(), "metavar": "QUERY", "help": "one of: %(choices)s"},
 }
 
@@ -56,8 +62,9 @@ OPTIONS = {
 class Commands:
     """One public method per command. ``data`` holds the landed tables, or for streams a folder of files per table."""
 
-    def __init__(self, spark: SparkSession, data: str, store: str, run_time: datetime):
+    def __init__(self, spark: SparkSession, data: str, store: str, run_time: datetime, batch_mb: int | None = None):
         self._spark, self._data, self._store, self._run_time = spark, data, store, run_time
+        self._batch_bytes = batch_mb and batch_mb << 20
         self._homes = listings.ListingStore(spark, f"{store}/homes")
         self._groceries = catalog.CatalogStore(spark, f"{store}/groceries")
 
@@ -80,6 +87,12 @@ class Commands:
         crawled = self._tables("listing_pages", "zone_responses")
         listings.run_daily(self._homes, *crawled, self._run_time, DealRules(renovation_sqm, min_profit))
 
+    def backtest_deals(
+        self, renovation_sqm: float = DealRules.renovation_sqm, min_profit: float = DealRules.min_profit
+    ) -> None:
+        """Screen each stored home by what was known on its first day, and count how often the profit held."""
+        listings.backtest_deals(self._homes, DealRules(renovation_sqm, min_profit))
+
     def map_profit(self, renovation_sqm: float = DealRules.renovation_sqm) -> None:
         """Sum the potential profit per province."""
         listings.map_profit(self._homes, DealRules(renovation_sqm))
@@ -123,6 +136,13 @@ class Commands:
         headers = dict(pair.split("=") for pair in rename) or ITALIAN_HEADERS
         catalog.update_catalog(self._groceries, path, *self._tables("sitemaps", "fetch_log", "category_pages"), headers)
 
+    def track_products(self, path: str | None = None) -> None:
+        """Merge the landed responses into the dated history of each product, and export it to a path if given one."""
+        history = ProductHistory(self._spark, f"{self._groceries.root}/history")
+        history.merge(*self._tables("fetch_log"))
+        if path is not None:
+            write_table(history.versions(), path)
+
     def plan_baskets(self, scenarios: bool = False) -> None:
         """Find the cheapest daily basket in every store."""
         requests = self._tables("scenarios") if scenarios else []
@@ -146,13 +166,23 @@ class Commands:
         rules = StopRules(cap or None, patience)
         feeds.collect_feeds(*self._tables("feed_snapshots"), f"{self._store}/feeds", self._run_time, rules)
 
-    def build_deck(self, deck: str = DECK, model: str | None = None, trial: int = 0) -> None:
+    def build_deck(
+        self,
+        deck: str = DECK,
+        model: str | None = None,
+        trial: int = 0,
+        explain: Path | None = None,
+        cloze: Path | None = None,
+        instalment: int = cards.INSTALMENT,
+    ) -> None:
         """Add flashcards to a deck; in a trial, the model sees only the first paragraphs of each document."""
         store, (pages,) = cards.CardStore(self._spark, f"{self._store}/cards"), self._tables("doc_pages")
         if model is None:
             cards.build_deck(store, pages, *self._tables("card_drafts"), deck)
         else:
-            cards.study_documents(store, pages, pkgutil.resolve_name(model), deck, trial)
+            files = {"explain": explain, "cloze": cloze}
+            prompts = Prompts(**{stage: file.read_text(encoding="utf-8") for stage, file in files.items() if file})
+            cards.study_documents(store, pages, pkgutil.resolve_name(model), deck, trial, prompts, instalment)
 
     def stream_listings(self) -> None:
         """Admit the arrived listings, and update the view of recent supply."""
@@ -197,7 +227,7 @@ class Commands:
         return [(read_documents if name in RAW_TABLES else read_table)(self._spark, self._data, name) for name in names]
 
     def _arrivals(self, *names: str) -> list[DataFrame]:
-        return [read_arrivals(self._spark, f"{self._data}/{name}", name) for name in names]
+        return [read_arrivals(self._spark, f"{self._data}/{name}", name, self._batch_bytes) for name in names]
 
     def _products(self) -> DataFrame | None:
         return self._tables("products")[0] if Folder(self._spark, f"{self._data}/products.parquet").exists() else None
@@ -208,6 +238,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--data", default="data", help="the folder of landed tables (default: %(default)s)")
     parser.add_argument("--store", default="store", help="the folder of histories and reports (default: %(default)s)")
     parser.add_argument("--run-time", type=datetime.fromisoformat, help="the time that reports show (default: now)")
+    parser.add_argument("--batch-mb", type=int, help="the most megabytes of arrived files in one batch of a stream")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, method in vars(Commands).items():
         if not name.startswith("_"):
@@ -228,5 +259,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("gleanery").setLevel(logging.INFO)
     method, data, store, run_time = (options.pop(name) for name in ("method", "data", "store", "run_time"))
-    spark = SparkSession.getActiveSession() or build_session()
-    method(Commands(spark, data, store, run_time or datetime.now(UTC)), **options)
+    spark, batch_mb = SparkSession.getActiveSession() or build_session(), options.pop("batch_mb")
+    method(Commands(spark, data, store, run_time or datetime.now(UTC), batch_mb), **options)

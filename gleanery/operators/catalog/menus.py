@@ -5,14 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.binding import with_computed
+from gleanery.functions.binding import let, with_computed
 from gleanery.functions.json_objects import typed_object
 from gleanery.operators.catalog.categories import category_paths
 from gleanery.operators.hierarchy import ancestor_chains
+from gleanery.operators.joins import lookup, measure
 from gleanery.operators.keyed import last_per_key
+from gleanery.operators.running import BLOCK_BITS, successions
+from gleanery.sources.scratch import materialize
 
 # The form in which the shop serves a menu. As variants, numbers, strings, nulls and absent keys can be told apart.
 _MENU = "leftMenuItems: array<struct<id: variant, label: variant, parentMenuItemId: variant>>"
+# An id written as -0, which would lose its sign in parsing.
+_MINUS_ZERO = r'("(?:id|parentMenuItemId)"\s*:\s*)-0'
 
 
 def parse_menus(responses: DataFrame) -> DataFrame:
@@ -32,7 +37,9 @@ def parse_menus(responses: DataFrame) -> DataFrame:
     sound = "item.id is not null and (item.parent_id is not null or item.is_root) and item.has_label"
     fault = f"""case when not status <=> 200 then 'no_answer' when nvl(array_size(items), 0) = 0 then 'no_menu'
                      when not forall(items, item -> {sound}) <=> true then 'unsound_item' end"""
-    opened = with_computed(responses, _menu=F.when(F.col("status") == 200, typed_object("body", _MENU)))
+    body = F.when(F.col("body").contains("-0"), F.regexp_replace("body", _MINUS_ZERO, "$1-1")).otherwise(F.col("body"))
+    menu = F.when(F.col("status") == 200, let(body, lambda text: typed_object(text, _MENU)))
+    opened = with_computed(responses, _menu=menu)
     return with_computed(opened, items=F.expr(items)).selectExpr(
         "seq as response_seq", "menu_id", "status", "items", f"{fault} as fault"
     )
@@ -47,14 +54,39 @@ def menu_items(menus: DataFrame) -> DataFrame:
 def current_map(menus: DataFrame) -> DataFrame:
     """The category paths of each shop's last usable menu. Ids mean something only within their menu."""
     latest = last_per_key(menus.where("fault is null"), ["menu_id"], "response_seq")
-    nodes = last_per_key(menu_items(latest), ["menu_id", "id"], "position").selectExpr(
-        "struct(id, response_seq) as own",
-        "menu_id",
-        "concat(menu_id, ':', id) as id",
-        "coalesce(label, '') as label",
-        "concat(menu_id, ':', parent_id) as parent_id",
+    return response_paths(latest).drop("label", "parent_id")
+
+
+def response_paths(menus: DataFrame) -> DataFrame:
+    """The categories of each usable response, as a tree of its own, with ``label``, ``parent_id`` and their paths."""
+    nodes = last_per_key(menu_items(menus), ["response_seq", "id"], "position").fillna({"label": ""}).selectExpr(
+        "struct(menu_id, id as category_id, response_seq, label, parent_id) as own",
+        "response_seq as menu_id",
+        "concat(response_seq, ':', id) as id",
+        "label",
+        "concat(response_seq, ':', parent_id) as parent_id",
     )
     paths = category_paths(ancestor_chains(nodes).withColumn("id", F.col("own")))
-    return paths.selectExpr(
-        "menu_id", "category_id.id as category_id", "category_id.response_seq", "* except (menu_id, category_id)"
+    return paths.selectExpr("category_id.*", "* except (menu_id, category_id)")
+
+
+def changed_categories(menus: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
+    """What each usable response of the stored ``menus`` changes against the one before it for the same shop.
+
+    ``change`` is the first that applies of ``added``, ``withdrawn``, ``moved``, ``renamed`` and ``path_only``, which is
+    what happens below a moved or renamed category. An unusable response withdraws nothing.
+    """
+    usable = menus.where("fault is null")
+    steps = successions(usable, ["menu_id"], "response_seq", block_bits).withColumnRenamed("previous", "previous_seq")
+    steps, state = measure(steps), F.struct("parent_id", "label", "path")
+    states = materialize(response_paths(usable).select("response_seq", "category_id", state.alias("state")))
+    old, new = (
+        lookup(states.toDF(seq, "category_id", name), steps, [seq], "category_id")
+        for seq, name in (("previous_seq", "old"), ("response_seq", "new"))
     )
+    change = """case when old is null then 'added' when new is null then 'withdrawn'
+                     when not old.parent_id <=> new.parent_id then 'moved' when old.label != new.label then 'renamed'
+                     when old.path != new.path then 'path_only' end as change"""
+    keys = ["response_seq", "category_id", "menu_id", "previous_seq"]
+    compared = old.join(new, keys, "full").selectExpr(*keys, change, "old.path as old_path", "new.path as new_path")
+    return compared.where("change is not null")

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from gleanery.jobs import catalog as jobs
 from gleanery.jobs.catalog import CatalogStore
+from gleanery.jobs.product_history import ProductHistory
 from gleanery.operators.catalog import categories, labels, menus, payloads, products, sitemaps
 from gleanery.operators.catalog.labels import NUTRIENTS, Vocabulary
 from gleanery.operators.keyed import first_per_key
 from gleanery.sources.exports import write_table
 from gleanery.sources.scratch import materialize, materialize_with, scratch_folder
 from gleanery.sources.tables import read_documents, read_table
+from gleanery.streaming.replay import equal_spans
 
 STOP_FROM = datetime(2025, 4, 1, tzinfo=UTC)
 
@@ -52,6 +54,11 @@ def menus_to_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.map_menus(_new_store(spark), read_documents(spark, data_dir, "menu_responses")).rows
 
 
+def menu_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The categories added, withdrawn, moved or renamed from one fetch of a menu to the next, with their paths."""
+    return menus.changed_categories(materialize(menus.parse_menus(read_documents(spark, data_dir, "menu_responses"))))
+
+
 def menu_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each menu's orphans, cycles and depth, which explain odd paths in the category map."""
     nodes = read_table(spark, data_dir, "category_nodes")
@@ -178,6 +185,15 @@ def catalog_resume(spark: SparkSession, data_dir: str, stop_from: datetime = STO
     return store.runs.read()
 
 
+def product_history(spark: SparkSession, data_dir: str, lots: int = 3) -> DataFrame:
+    """Merge the responses lot by lot, as they landed, and return each product's dated versions."""
+    history = ProductHistory(spark, scratch_folder(spark, "products"))
+    lot = equal_spans(read_table(spark, data_dir, "fetch_log"), F.col("seq"), lots).cast("int")
+    for number in range(lots):
+        history.merge(read_documents(spark, data_dir, "fetch_log").where(lot == number))
+    return history.versions()
+
+
 def catalog_csv_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the priced and the unpriced products to a CSV catalogue, and return what reading it gives."""
     store, stored = _new_store(spark), read_documents(spark, data_dir, "products")

@@ -6,6 +6,7 @@ from collections import Counter
 from contextlib import suppress
 from datetime import UTC, datetime
 from functools import cache
+from itertools import groupby
 from statistics import fmean
 from urllib.parse import urljoin
 from xml.etree import ElementTree
@@ -343,6 +344,24 @@ def catalog_resume(tables):
     return rows
 
 
+def product_history(tables):
+    headers = {row["seq"]: pick(row, "name price_kg") for row in product_headers(tables)}
+    times = {row["seq"]: row["fetched_at"].replace(tzinfo=UTC) for row in tables["fetch_log"]}
+    seen = [row | headers[row["seq"]] | {"time": times[row["seq"]]} for row in product_nutrition(tables)]
+    facts, rows = f"name price_kg {NUTRIENTS}", []
+
+    def rounded(row):
+        return [round(value, 6) if isinstance(value, float) else value for value in pick(row, facts).values()]
+
+    for code, own in grouped(in_order(seen, "time", "seq"), "code").items():
+        runs = [list(run) for _, run in groupby(own, rounded)]
+        ends = [run[0]["time"] for run in runs[1:]] + [None]
+        for number, (run, end) in enumerate(zip(runs, ends), start=1):
+            version = {"code": code, "version_no": number, "valid_from": run[0]["time"], "valid_to": end}
+            rows.append(version | {"observations": len(run)} | pick(run[0], facts))
+    return rows
+
+
 def category_product_links(tables):
     rows = []
     for page in in_order(tables["category_pages"], "seq"):

@@ -1,6 +1,8 @@
 """Raw menu responses, and the category map made of them."""
 
 import json
+from decimal import Decimal
+from itertools import pairwise
 
 from tests.brute_force import grouped, in_order
 
@@ -33,9 +35,33 @@ def menus_to_map(tables):
     return rows
 
 
+def menu_changes(tables):
+    rows = []
+    usable = [response for response in in_order(tables["menu_responses"], "seq") if _nodes(response)]
+    for menu_id, responses in grouped(usable, "menu_id").items():
+        for earlier, later in pairwise(responses):
+            old, new = _states(earlier), _states(later)
+            for key in old.keys() | new.keys():
+                before, after = old.get(key, [None] * 3), new.get(key, [None] * 3)
+                applies = [key not in old, key not in new, *(one != other for one, other in zip(before, after))]
+                if any(applies):
+                    change = ("added", "withdrawn", "moved", "renamed", "path_only")[applies.index(True)]
+                    rows.append(
+                        {"response_seq": later["seq"], "category_id": key, "menu_id": menu_id}
+                        | {"previous_seq": earlier["seq"], "change": change}
+                        | {"old_path": before[2], "new_path": after[2]}
+                    )
+    return rows
+
+
+def _states(response):
+    paths = {row["category_id"]: row["path"] for row in menus_to_map({"menu_responses": [response]})}
+    return {node["id"]: (node["parent_id"], node["label"] or "", paths[node["id"]]) for node in _nodes(response)}
+
+
 def _nodes(response):
     try:
-        items = json.loads(response["body"])["leftMenuItems"]
+        items = json.loads(response["body"], parse_int=Decimal)["leftMenuItems"]
         return [_node(item) for item in items] if response["status"] == 200 and isinstance(items, list) else []
     except (ValueError, TypeError, KeyError):
         return []

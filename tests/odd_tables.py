@@ -350,4 +350,7 @@ def menu_responses(dice):
 
     statuses = [200] * 6 + [500, None]
     rows = [(seq, dice.randint(1, 25), START, dice.choice(statuses), body()) for seq in range(250)]
+    lone = '{"leftMenuItems": [{"id": %s, "label": "1-0", "parentMenuItemId" : %s}]}'
+    signs = [("-0", "null"), ("7", "-0"), ("0", "null")]
+    rows += [(250 + n, 26, START, 200, lone % written) for n, written in enumerate(signs)]
     return _redelivered(dice, rows)

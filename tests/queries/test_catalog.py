@@ -31,6 +31,7 @@ BRUTE_FORCED = [
     "category_subtree_totals",
     "catalog_build",
     "catalog_resume",
+    "product_history",
     "category_product_links",
     "category_backfill",
     "category_link_counts",
@@ -47,7 +48,7 @@ def test_equals_brute_force(run, tables, name):
     assert_same_rows(run(getattr(catalog, name)), getattr(brute_force, name)(tables))
 
 
-@pytest.mark.parametrize("name", ["menu_entries", "menus_to_map"])
+@pytest.mark.parametrize("name", ["menu_entries", "menus_to_map", "menu_changes"])
 def test_raw_menus_equal_brute_force(run, tables, name):
     assert_same_rows(run(getattr(catalog, name)), getattr(menus, name)(tables))
 

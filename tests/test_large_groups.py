@@ -1,6 +1,8 @@
 """Cutting a large zone, advert, store, feed or document into pieces does not change any result."""
 
+from datetime import timedelta
 from random import Random
+from statistics import median
 
 import pytest
 
@@ -8,18 +10,24 @@ from gleanery.operators.baskets import diets
 from gleanery.operators.baskets.planning import cheapest_baskets
 from gleanery.operators.baskets.substitutes import cheaper_substitutes
 from gleanery.operators.cards.documents import assemble_documents, split_paragraphs
+from gleanery.operators.catalog.menus import changed_categories, parse_menus
+from gleanery.operators.catalog.versions import observations, product_versions
 from gleanery.operators.feeds.titles import parse_snapshots, pass_novelty
+from gleanery.operators.listings.backtest import past_deals
 from gleanery.operators.listings.market import monthly_medians
 from gleanery.operators.listings.repeats import price_changes
 from gleanery.operators.listings.valuation import first_sightings, valid_listings
+from gleanery.operators.medians import medians_of_counts
 from gleanery.plans import baskets_sql, cards_sql, catalog, listings, listings_sql
 from gleanery.sources.scratch import materialize
 from gleanery.sources.tables import read_table
 from tests.brute_force.baskets import cheapest_cost
-from tests.brute_force.catalog import catalog_build
+from tests.brute_force.catalog import catalog_build, product_history
 from tests.brute_force.feeds import feed_novelty
+from tests.brute_force.menus import menu_changes
+from tests.examples import NOW, payload
 from tests.odd_tables import FOODS, food, odd_tables
-from tests.support import assert_same_rows, frame, write_tables
+from tests.support import assert_same_rows, frame, values, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +50,41 @@ def test_monthly_medians_of_large_zones(spark, odd):
     assert_same_rows(monthly_medians(valid, group_limit=15), odd.sql(listings_sql.ZONE_PRICE_TREND))
 
 
+@pytest.mark.parametrize("group_limit", [3, 1000])
+def test_medians_of_counts_with_many_prices(spark, group_limit):
+    dice = Random(4)
+    counts = [(n % 7, dice.choice([1, 2, 1 + dice.random() / 1e6]), dice.choice([1, 1, 9])) for n in range(300)]
+    counts += [(7, 5.0, 2), (7, 9.0, 1), (7, 8.0, 1), (7, None, 4), (8, 1.0, 1)]
+    table = frame(spark, "zone int, price double, times bigint", counts)
+    listed = [[p for own, p, times in counts if own == zone and p for _ in range(times)] for zone in range(9)]
+    found = medians_of_counts(table, ["zone"], "price", "times", group_limit)
+    assert values(found) == [(zone, len(prices), median(prices)) for zone, prices in enumerate(listed)]
+
+
+def test_past_medians_across_blocks_of_prices(spark, odd, without_broadcasts):
+    valid = materialize(valid_listings(first_sightings(read_table(spark, odd.path, "listings"))))
+    expected = odd.sql(listings_sql.DEAL_BACKTEST)
+    assert_same_rows(past_deals(valid, block_bits=1), expected)
+    assert len(expected) > 10
+
+
+def test_versions_across_blocks_of_observations(spark):
+    dice = Random(5)
+    fetched = [
+        payload(seq, dice.choice("1112"), label=dice.choice(["4,50 € / kg"] * 5 + ["0,0045 € / g", None]))
+        | {"fetched_at": NOW + timedelta(hours=dice.randrange(100))}
+        for seq in range(200)
+    ]
+    observed = materialize(observations(frame(spark, "fetch_log", fetched)))
+    assert_same_rows(product_versions(observed, block_bits=1), product_history({"fetch_log": fetched}))
+
+
+def test_menu_changes_across_blocks_of_responses(spark, odd):
+    responses = [row | {"menu_id": row["menu_id"] % 2} for row in odd["menu_responses"]]
+    found = changed_categories(materialize(parse_menus(frame(spark, "menu_responses", responses))), block_bits=1)
+    assert_same_rows(found, menu_changes({"menu_responses": responses}))
+
+
 def test_price_changes_across_stretches_of_the_log(spark, odd):
     sightings = [row | {"id": row["id"][-1]} for row in odd["listings"]]
     found = price_changes(frame(spark, "listings", sightings), stretch_bits=9)
