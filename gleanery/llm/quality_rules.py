@@ -8,24 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.llm.frames import carrying, restored
-from gleanery.llm.robust import chi_square_quantile, fit_estimates, with_distances
-from gleanery.llm.text_statistics import share
-from gleanery.operators.joins import Measured, lookup, measure
-from gleanery.sources.scratch import materialize, release
+from gleanery.llm.robust import Concentration, fit_estimates, with_distances
+from gleanery.llm.text_statistics import REPEAT_WINDOW, share
 
-# The shares that describe a text, as (part, whole, unit). The unit is the least difference that matters, on the
-# arcsine-root scale, which gives a share the same sampling noise at any level.
+# The shares that describe a text, as (part, whole, grain). The part grows by a grain at a time.
 SHARES = (
-    ("n_symbols", "word_chars", 0.05),
-    ("n_marks", "word_chars", 0.10),
-    ("n_capitals", "word_chars", 0.08),
-    ("n_odd_words", "n_words", 0.10),
-    ("n_echo_words", "n_words", 0.08),
-    ("n_repeat_words", "n_words", 0.25),
-    ("n_dup_lines", "n_lines", 0.25),
+    ("n_symbols", "word_chars", 1),
+    ("n_marks", "word_chars", 1),
+    ("n_capitals", "word_chars", 1),
+    ("n_odd_words", "n_words", 1),
+    ("n_echo_words", "n_words", 1),
+    ("n_repeat_words", "n_words", 2 * REPEAT_WINDOW),
+    ("n_dup_lines", "n_lines", 1),
 )
-# The same for the logarithm of the mean word length.
-WORD_LENGTH_UNIT = 0.12
 DIMENSIONS = len(SHARES) + 1
 
 
@@ -33,55 +28,48 @@ DIMENSIONS = len(SHARES) + 1
 class QualityRules:
     """``min_words`` and ``max_repeat_pct`` are the fixed base rules.
 
-    ``support`` is the share of a stratum that is trusted to be ordinary. ``false_alarms`` is the share of documents
-    that would be rejected if all were ordinary and normally distributed. A source with fewer than ``min_stratum``
-    documents in a language says too little about itself, and is judged together with that language's other small ones.
+    A document goes if it lies more than ``max_distance`` robust standard deviations from its peers. That is far beyond
+    the limits of a normal law, because a short and ordinary text with an address or a key in it lies far out too.
     """
 
     min_words: int = 20
     max_repeat_pct: int = 30
-    support: float = 0.6
-    false_alarms: float = 1e-6
-    min_stratum: int = 50
+    max_distance: float = 15
+    concentration: Concentration = Concentration()
 
 
 def with_verdicts(measured: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Add ``base_failed``, ``kept`` and the Mahalanobis ``distance`` to documents that have their statistics.
 
     A minimum-covariance-determinant estimate is fitted per ``lang`` and ``source``, on all documents that pass the
-    base rules. ``measured`` comes from ``with_statistics`` and is read twice; only its statistics are shuffled,
-    unless there are too many strata to broadcast.
+    base rules. The fewer they are, the more it leans on the whole corpus. ``measured`` comes from ``with_statistics``
+    and is read twice; only its statistics are shuffled, unless there are too many strata to broadcast.
 
     Null and empty texts fail the base rules, and whatever fails them has a null distance. A null language or source
-    is a value like any other. Equal rows each count and get the same verdict, and a document without peers is kept.
-    No rows give no rows.
+    is a value like any other. Equal rows each count and get the same verdict, and the only document of a corpus is
+    kept. An added column replaces one of its name, and no rows give no rows.
     """
     base_failed = F.expr(f"n_words < {rules.min_words} or 100 * n_repeat_words > {rules.max_repeat_pct} * n_words")
     rows = carrying(
         measured,
-        F.to_json(F.struct("lang", "source")).alias("own"),
-        F.to_json(F.struct("lang", F.lit(True).alias("pooled"))).alias("pool"),
+        F.to_json(F.struct("lang", "source")).alias("stratum"),
         F.col("doc_id").alias("spread"),
         F.when(~base_failed, _point()).alias("point"),
+        _noise().alias("noise"),
     )
-    eligible = materialize(rows.where("point is not null").drop("row"), as_table=True)
-    large = measure(eligible.groupBy("own").count().where(F.col("count") >= rules.min_stratum))
-    # Clustered by stratum, with large ones split, each task's points add up to few sums in every step.
-    points = materialize(_with_stratum(eligible, large).hint("rebalance", "stratum"), as_table=True)
-    judged = with_distances(_with_stratum(rows, large), fit_estimates(points, DIMENSIONS, rules.support))
-    release(eligible, points)
-
-    within = F.col("distance") <= chi_square_quantile(1 - rules.false_alarms, DIMENSIONS)
-    kept = F.coalesce(within, F.lit(False))
-    return restored(judged, base_failed=F.isnull("point"), kept=kept, distance=F.sqrt("distance"))
+    estimates = fit_estimates(rows.where("point is not null"), DIMENSIONS, rules.concentration)
+    distance = F.sqrt("distance")
+    kept = F.coalesce(distance <= rules.max_distance, F.lit(False))
+    judged = with_distances(rows, estimates, DIMENSIONS)
+    return restored(judged, base_failed=F.isnull("point"), kept=kept, distance=distance)
 
 
 def _point() -> Column:
-    shares = (F.asin(F.sqrt(share(part, whole))) / unit for part, whole, unit in SHARES)
-    word_length = F.greatest(share("word_chars", "n_words"), F.lit(1))
-    return F.array(*shares, F.log(word_length) / WORD_LENGTH_UNIT)
+    """The arcsine root of each share, whose counting noise is the same at any level, and the log word length."""
+    shares = (F.asin(F.sqrt(share(part, whole))) for part, whole, _ in SHARES)
+    return F.array(*shares, F.log(F.greatest(share("word_chars", "n_words"), F.lit(1))))
 
 
-def _with_stratum(rows: DataFrame, large: Measured) -> DataFrame:
-    sized = lookup(rows, large, ["own"], "spread", "left")
-    return sized.withColumn("stratum", F.expr("if(count is null, pool, own)")).drop("own", "pool", "count")
+def _noise() -> Column:
+    shares = (grain / 4 / F.greatest(whole, F.lit(1)) for _, whole, grain in SHARES)
+    return F.array(*shares, 1 / F.greatest("word_chars", F.lit(1)))

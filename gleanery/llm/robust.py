@@ -2,8 +2,10 @@
 
 The estimate is the mean and covariance of the most compact part of a stratum. It is found by concentration steps
 (Rousseeuw and Van Driessen, 1999): keep the points nearest to the present estimate, and estimate again from them.
-The identity is added to every covariance, in the spirit of Boudt et al. (2020), so that a coordinate on which most
-points agree does not make it singular. Coordinates should therefore be in units of a difference that matters.
+
+Every stratum has the same formula, whatever its size. The estimate of all points together is its prior, in the spirit
+of Boudt et al. (2020), and weighs as much as a fixed number of points, so it fades as the stratum grows. A coordinate
+on which the points agree would make the covariance singular; its variance is raised to the points' own counting noise.
 
 A step is one aggregation. Points are summed per stratum and ring of distance before the shuffle, and the inner rings
 make the next estimate, so no task ever sees the points of a stratum together.
@@ -12,51 +14,65 @@ make the next estimate, so no task ever sees the points of a stratum together.
 from __future__ import annotations
 
 from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.binding import let
 from gleanery.operators.joins import Measured, lookup, measure
+from gleanery.sources.scratch import materialize, release
 
 _RINGS_PER_DOUBLING = 8
 _REWEIGHTING_LEVEL = 0.975
 _ESTIMATE = "center array<double>, whitening array<array<double>>, log_determinant double"
+# The distance between the quartiles of a normal law, in standard deviations.
+_QUARTILE_SPAN = 1.349
 
 
-def fit_estimates(
-    points: DataFrame, dimensions: int, support: float = 0.6, tolerance: float = 0.01, max_steps: int = 20
-) -> Measured:
-    """One row per ``stratum`` of ``points``, with its robust ``center`` and the ``whitening`` of its covariance.
-
-    ``points`` has a ``stratum`` and a ``point`` without nulls, and ``spread``, any value that differs between rows.
-    It should be stored, since each step reads it.
+class Concentration(NamedTuple):
+    """``support`` is the share of a stratum that its estimate rests on; all the rest may be outliers.
 
-    ``support`` is the share of a stratum that the estimate rests on; all the rest may be outliers. Steps start from
-    the medians and end when no stratum's log determinant falls by ``tolerance`` any more. A last step takes in every
-    point that the estimate does not flag.
+    The prior counts as ``center_weight`` points in a stratum's centre, and as ``shape_weight`` in its covariance.
+    A stratum's steps end with the first that does not lower its log determinant by ``tolerance``.
     """
-    medians = F.array(*(F.percentile_approx(F.col("point")[axis], 0.5, 1000) for axis in range(dimensions)))
-    identity = F.expr(f"transform(sequence(1, {dimensions}), i -> transform(center, (x, j) -> double(i = j + 1)))")
-    start = points.groupBy("stratum").agg(medians.alias("center"))
-    estimates = measure(start.withColumns({"whitening": identity, "log_determinant": F.lit(float("inf"))}))
-    for _ in range(max_steps):
-        estimates = measure(_step(points, estimates, dimensions, support), F.max("gain"))
-        if (estimates.totals[0] or 0) < tolerance:
-            break
-    return measure(_step(points, estimates, dimensions, None).select("stratum", "center", "whitening"))
-
-
-def with_distances(points: DataFrame, estimates: Measured) -> DataFrame:
-    """Add ``distance``, the squared Mahalanobis distance under the stratum's estimate; null without an estimate."""
 
-    def squared_length(shifted: Column) -> Column:
-        products = F.transform("whitening", lambda row: _sum(F.zip_with(row, shifted, lambda a, b: a * b)))
-        return _sum(F.transform(products, lambda value: value * value))
+    support: float = 0.6
+    center_weight: float = 1
+    shape_weight: float = 100
+    tolerance: float = 0.05
+
+
+class _Prior(NamedTuple):
+    center: np.ndarray
+    covariance: np.ndarray
+
+
+def fit_estimates(points: DataFrame, dimensions: int, method: Concentration = Concentration()) -> Measured:
+    """One row per ``stratum`` of ``points``, with its robust ``center`` and the ``whitening`` of its covariance.
 
-    distance = let(F.zip_with("point", "center", lambda a, b: a - b), squared_length)
+    ``points`` has a ``stratum``, a ``point`` without nulls, the positive variance that counting alone gives each of its
+    coordinates as ``noise``, and ``spread``, any value that differs between rows. It is read once.
+    """
+    # Clustered by stratum, with large ones split, each task's points add up to few sums in every step.
+    points = points.selectExpr("stratum", "point", "noise", "spread", "'' as whole").hint("rebalance", "stratum")
+    points = materialize(points, as_table=True)
+    prior = _by_quartiles(points, dimensions)
+    together = points.withColumn("stratum", F.col("whole"))
+    for overall in _concentrated(together, prior, method._replace(center_weight=0, shape_weight=1)).rows.collect():
+        root = np.linalg.inv(overall["whitening"])
+        prior = _Prior(np.array(overall["center"]), root @ root.T)
+    estimates = _concentrated(points, prior, method)
+    release(points)
+    return estimates
+
+
+def with_distances(points: DataFrame, estimates: Measured, dimensions: int) -> DataFrame:
+    """Add ``distance``, the squared Mahalanobis distance under the stratum's estimate; null without an estimate."""
+    axes = range(dimensions)
+    whitened = (" + ".join(f"whitening[{i}][{j}] * (point[{j}] - center[{j}])" for j in axes[: i + 1]) for i in axes)
+    distance = F.expr(" + ".join(f"pow({value}, 2)" for value in whitened))
     return lookup(points, estimates, ["stratum"], "spread", "left").withColumn("distance", distance)
 
 
@@ -76,45 +92,75 @@ def _consistency(kept: float, dimensions: int) -> float:
     return kept / _cube_root_law(dimensions + 2).cdf(edge ** (1 / 3))
 
 
-def _sum(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+def _by_quartiles(points: DataFrame, dimensions: int) -> _Prior:
+    """A first, rough estimate of all points, coordinate by coordinate."""
+    axes = (
+        F.expr(f"array_append(percentile_approx(point[{axis}], array(0.25, 0.5, 0.75), 1000), avg(noise[{axis}]))")
+        for axis in range(dimensions)
+    )
+    low, middle, high, noise = np.array([found or (0, 0, 0, 1) for found in points.agg(*axes).first()], float).T
+    return _Prior(middle, np.diag(np.maximum(((high - low) / _QUARTILE_SPAN) ** 2, noise)))
 
 
-def _step(points: DataFrame, estimates: Measured, dimensions: int, support: float | None) -> DataFrame:
-    """New estimates from the nearest share ``support`` of each stratum or, without one, from its unflagged points."""
-    factors = ["1d", *(f"point[{axis}]" for axis in range(dimensions))]
-    products = (f"sum({factors[i]} * {factors[j]})" for i, j in zip(*np.triu_indices(dimensions + 1)))
-    ring = F.floor(F.log2(F.col("distance") + 0.01) * _RINGS_PER_DOUBLING)
-    rings = (
-        with_distances(points, estimates)
-        .groupBy("stratum", F.col("log_determinant").alias("before"), ring)
-        .agg(F.expr(f"array(min(distance), {', '.join(products)})").alias("sums"))
+def _concentrated(points: DataFrame, prior: _Prior, method: Concentration) -> Measured:
+    """Steps from each stratum's medians, and then one that takes in every point that its estimate does not flag.
+
+    The prior bounds the determinant from below, and only a step that lowers it by the tolerance is taken. So they end.
+    """
+    axes = range(len(prior.center))
+    starts = points.groupBy("stratum").agg(
+        F.array(*(F.percentile_approx(F.col("point")[axis], 0.5, 1000) for axis in axes)).alias("center"),
+        F.array(*(F.avg(F.col("noise")[axis]) for axis in axes)).alias("noise"),
     )
+    by_noise = "transform(noise, (own, i) -> transform(noise, (other, j) -> if(i = j, 1 / sqrt(own), 0)))"
+    start = f"struct(center, {by_noise} as whitening, double('inf') as log_determinant) as fit"
+    fits = measure(starts.selectExpr("stratum", start, "true as moved"), F.count("*"))
+    while fits.totals[0]:
+        moved = f"nvl(fit.log_determinant - next.log_determinant >= {method.tolerance}, false)"
+        stepped = fits.rows.join(_step(points, fits, prior, method, is_last=False), "stratum", "left")
+        stepped = stepped.selectExpr("stratum", f"if({moved}, next, fit) as fit", f"{moved} as moved")
+        fits = measure(stepped, F.count_if("moved"), as_table=True)
+    return measure(_step(points, fits, prior, method, is_last=True).select("stratum", "next.center", "next.whitening"))
+
+
+def _step(points: DataFrame, fits: Measured, prior: _Prior, method: Concentration, is_last: bool) -> DataFrame:
+    """The ``next`` estimate of the strata that still move or, in the last step, of all."""
+    dimensions = len(prior.center)
+    placed = with_distances(points, fits.select_expr("stratum", "fit.center", "fit.whitening", "moved"), dimensions)
+    factors = ["1d", *(f"point[{axis}]" for axis in range(dimensions))]
+    sums = [f"sum(noise[{axis}])" for axis in range(dimensions)]
+    sums += [f"sum({factors[i]} * {factors[j]})" for i, j in zip(*np.triu_indices(dimensions + 1))]
+    if is_last:
+        ring = F.col("distance") > chi_square_quantile(_REWEIGHTING_LEVEL, dimensions)
+    else:
+        placed, ring = placed.where("moved"), F.floor(F.log2(F.col("distance") + 0.01) * _RINGS_PER_DOUBLING)
+    rings = placed.groupBy("stratum", ring.alias("ring")).agg(F.expr(f"array({', '.join(sums)}) as sums"))
 
     @F.arrow_udf(_ESTIMATE)
     def estimate(strata: pa.Array) -> pa.Array:
-        return pa.array([_estimate(np.array(sums), dimensions, support) for sums in strata.to_pylist()])
+        return pa.array([_estimate(np.array(sums), prior, method, is_last) for sums in strata.to_pylist()])
 
-    gathered = rings.groupBy("stratum", "before").agg(F.sort_array(F.collect_list("sums")).alias("rings"))
-    estimated = gathered.select("stratum", "before", F.inline(F.array(estimate("rings"))))
-    return estimated.withColumn("gain", F.expr("before - log_determinant")).drop("before")
+    gathered = rings.groupBy("stratum").agg(F.expr("sort_array(collect_list(struct(ring, sums))).sums as rings"))
+    return gathered.select("stratum", estimate("rings").alias("next"))
 
 
-def _estimate(rings: np.ndarray, dimensions: int, support: float | None) -> dict:
-    """``rings`` has a row per ring, innermost first: its least distance, then the moments of (1, point)."""
-    distances, counts = rings[:, 0], rings[:, 1]
-    if support is None:
-        weights = distances <= max(chi_square_quantile(_REWEIGHTING_LEVEL, dimensions), distances[0])
-    else:
-        weights = np.clip((np.ceil(support * counts.sum()) - counts.cumsum() + counts) / counts, 0, 1)
+def _estimate(rings: np.ndarray, prior: _Prior, method: Concentration, is_last: bool) -> dict:
+    """``rings`` has a row per ring, innermost first: the sums of the noise, then the moments of (1, point)."""
+    dimensions = len(prior.center)
+    counts = rings[:, dimensions]
+    count = counts[0] if is_last else np.ceil(method.support * counts.sum())
+    noise, sums = np.split(np.clip((count - counts.cumsum() + counts) / counts, 0, 1) @ rings / count, [dimensions])
     moments = np.zeros((dimensions + 1, dimensions + 1))
-    moments[np.triu_indices(dimensions + 1)] = weights @ rings[:, 1:]
-    moments = (moments + np.triu(moments, 1).T) / moments[0, 0]
-    center = moments[0, 1:]
-    scatter = (moments[1:, 1:] - np.outer(center, center)) * _consistency(support or _REWEIGHTING_LEVEL, dimensions)
-    root = np.linalg.cholesky(scatter + np.eye(dimensions))
+    moments[np.triu_indices(dimensions + 1)] = sums
+    moments += np.triu(moments, 1).T
+    mean, kept = moments[0, 1:], _REWEIGHTING_LEVEL if is_last else method.support
+    scatter = count * (moments[1:, 1:] - np.outer(mean, mean)) * _consistency(kept, dimensions)
+    covariance = (scatter + method.shape_weight * prior.covariance) / (count + method.shape_weight)
+    root = np.linalg.cholesky(covariance + np.diag(np.maximum(noise - covariance.diagonal(), 0)))
+    # The compact part is looked for around its own mean, so the prior pulls at the centre only in the end.
+    pull = is_last * method.center_weight / (count + method.center_weight)
     return {
-        "center": center.tolist(),
+        "center": (mean + pull * (prior.center - mean)).tolist(),
         "whitening": np.linalg.inv(root).tolist(),
         "log_determinant": 2 * np.log(root.diagonal()).sum(),
     }

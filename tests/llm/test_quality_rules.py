@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 
 from gleanery.llm.quality_rules import with_verdicts
-from gleanery.llm.robust import chi_square_quantile, fit_estimates, with_distances
+from gleanery.llm.robust import Concentration, chi_square_quantile, fit_estimates, with_distances
 from gleanery.llm.text_statistics import STATISTICS, with_statistics
 from tests.llm.brute_force import base_counts
-from tests.llm.examples import ODD_TEXTS, by_id, documents, junk, odd_documents, prose
+from tests.llm.examples import ODD_TEXTS, by_id, documents, junk, odd_documents, prose, words
+from tests.llm.plain_models import robust_distances
 from tests.support import frame, rows_of, values
 
 
@@ -37,12 +38,13 @@ def test_estimates_ignore_a_third_of_outliers_that_would_mask_each_other(spark):
         )
     ]
     points = frame(spark, "stratum string, spread int, point array<double>", rows).repartition(4)
-    estimates = fit_estimates(points, 2)
+    points = points.selectExpr("*", "array(1d, 1d) as noise")
+    estimates = fit_estimates(points, 2, Concentration(center_weight=0, shape_weight=0.1))
     for stratum, estimate in by_id(estimates.rows, "stratum").items():
         whitening = np.array(estimate["whitening"])
         assert estimate["center"] == pytest.approx(centers[stratum], abs=2)
         assert np.linalg.inv(whitening.T @ whitening) == pytest.approx(covariance, rel=0.2)
-    flagged = with_distances(points, estimates).where(f"distance > {chi_square_quantile(1 - 1e-6, 2)}")
+    flagged = with_distances(points, estimates, 2).where(f"distance > {chi_square_quantile(1 - 1e-6, 2)}")
     assert values(flagged, "spread") == sorted([*range(2000, 3000)] * 2)
     assert chi_square_quantile(0.975, 8) == pytest.approx(17.535, rel=0.01)
 
@@ -55,6 +57,32 @@ def test_what_is_an_outlier_depends_on_the_source(spark, either_join):
     sources = ["news"] * 95 + [None] * 61 + [f"small {n}" for n in range(11)]
     judged = with_verdicts(with_statistics(documents(spark, ordinary + telegrams + scattered, source=sources)))
     assert values(judged.where("not kept"), "doc_id", "base_failed") == [(n, False) for n in (*range(70, 95), 155, 166)]
+    assert dict(values(judged, "doc_id", "distance")) == pytest.approx(robust_distances(rows_of(judged)), rel=1e-6)
+
+
+def test_sources_of_every_size_fare_alike(spark):
+    dice, sizes = Random(6), (10, 49, 50, 51)
+    shouted = [prose(dice).upper() for _ in range(max(sizes))]
+    texts = [text for size in sizes for text in shouted[:size]] + [prose(dice) for _ in range(400)]
+    sources = [f"loud {size}" for size in sizes for _ in range(size)] + [f"small {n % 40}" for n in range(400)]
+    judged = rows_of(with_verdicts(with_statistics(documents(spark, texts, source=sources))))
+    assert all(row["kept"] for row in judged)
+    same_text = {row["source"]: row["distance"] for row in judged if row["text"] == shouted[0]}
+    assert same_text["loud 49"] == pytest.approx(same_text["loud 50"], rel=0.05)
+
+
+def test_a_text_goes_that_is_odd_only_in_how_two_statistics_go_together(spark):
+    def notice(capitals, digits):
+        said = [word.upper() if dice.random() < capitals else word for word in words(dice, 1500)]
+        return " ".join(word + "7" * (1 + int(8 * digits + dice.random())) for word in said)
+
+    dice = Random(7)
+    usual = [notice(level, level) for level in np.linspace(0.1, 0.9, 150)]
+    judged = by_id(with_verdicts(with_statistics(documents(spark, [*usual, notice(0.85, 0.15)]))))
+    assert [key for key, row in judged.items() if not row["kept"]] == [150]
+    for part, whole in (("n_capitals", "word_chars"), ("n_marks", "word_chars"), ("word_chars", "n_words")):
+        *others, own = (judged[key][part] / judged[key][whole] for key in range(151))
+        assert abs(own - np.mean(others)) < 6 * np.std(others)
 
 
 def test_the_base_rules_at_their_bounds(spark):
