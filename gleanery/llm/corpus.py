@@ -37,9 +37,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def pseudonym_key(spark: SparkSession) -> str:
+def pseudonym_key(spark: SparkSession, required: bool = False) -> str:
     """The key in the setting ``KEY_SETTING``, whose name makes Spark hide it in logs. Trial runs may do without."""
     key = spark.conf.get(KEY_SETTING, None)
+    if not key and required:
+        raise RuntimeError(f"set {KEY_SETTING} to a key of your own, or anyone could undo the pseudonyms")
     if not key:
         warnings.warn(f"{KEY_SETTING} is not set, so anyone can undo the pseudonyms", stacklevel=2)
     return key or TRIAL_KEY

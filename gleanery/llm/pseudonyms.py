@@ -1,9 +1,11 @@
 """Format-preserving pseudonyms for personal data.
 
 Each kind of value has a pattern and a validity test. A valid value is ranked among all valid values of its format,
-the rank is permuted under a key, and the result is written into the original's layout. So a pseudonym is as long as
-its value and passes the same test, equal values stay linked across documents without any table of them, different
+the rank is permuted under a key, and the result is written into the original's layout. So a pseudonym passes the
+same test as its value, equal values stay linked across documents and layouts without any table of them, different
 values never collide, and whoever has the key can go back.
+
+Only a date can change in length, because its pseudonym is the same day in every layout and is spelt as that needs.
 """
 
 from __future__ import annotations
@@ -12,8 +14,9 @@ import re
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from datetime import date
+from ipaddress import IPv6Address
 from math import prod
-from string import ascii_lowercase, digits
+from string import digits
 
 import numpy as np
 import pyarrow as pa
@@ -22,33 +25,42 @@ from pyspark.sql import DataFrame
 
 from gleanery.llm.feistel import KeyedCycle
 from gleanery.llm.frames import with_kernel_columns
+from gleanery.llm.personal_formats import CAPITALS, IBAN_LENGTHS, MONTHS, OTHER_PHONE_LENGTH, PHONE_LENGTHS
 
 # Dates outside these years are not taken to be about a living person.
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
-# The English names of the months.
-_MONTHS = (
-    "January", "February", "March", "April", "May", "June",
-    "July", "August", "September", "October", "November", "December",
-)
-_SHORT_MONTHS = tuple(name[:3] for name in _MONTHS)
-_MONTH = f"(?:{'|'.join(_MONTHS + _SHORT_MONTHS)})"
+_SHORT_MONTHS = tuple(name[:3] for name in MONTHS)
+_MONTH, _DAY = f"(?:{'|'.join(MONTHS + _SHORT_MONTHS)})", r"\d\d?(?:st|nd|rd|th)?"
 # The octets of an IPv4 address, by their number of digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # Area, group and serial of a United States social security number.
 _SSN_PARTS = ([*range(1, 666), *range(667, 900)], range(1, 100), range(1, 10_000))
+_COUNTRY_CODE = "|".join(codes.replace(" ", "|") for codes in PHONE_LENGTHS.values())
+
+
+def _small_letters(first: str, last: str) -> str:
+    """The lower case of those capitals in a range that come back from it."""
+    signs = map(chr, range(ord(first), ord(last) + 1))
+    return "".join(sign.lower() for sign in signs if sign.isupper() and sign.lower().upper() == sign)
+
+
+# For each letter and digit of a mail address, those that may stand for it.
+_ALPHABETS = {sign: signs for signs in (digits, *(_small_letters(*ends) for ends in CAPITALS)) for sign in signs}
+_LETTER = "A-Za-zÀ-ÖØ-öø-ſ\u0300-\u036fΆ-ώЀ-џ"
+_MAILBOX = rf"[{_LETTER}\d][{_LETTER}\w.%+-]{{0,63}}+@"
 
 
 def with_pseudonyms(docs: DataFrame, key: str) -> DataFrame:
     """Replace the personal data in each whole ``text``, and add a count ``n_<kind>`` for each of the ``KINDS``.
 
-    This works row by row and without a shuffle, so equal texts give equal results. All else in a text, and its
-    length, stay as they are. A null text stays null and counts 0, and no rows give no rows.
+    This works row by row and without a shuffle, so equal texts give equal results. All else in a text stays as it is.
+    A null text stays null and counts 0, an added column replaces one of its name, and no rows give no rows.
     """
     return _rewritten(docs, key, 1)
 
 
 def with_originals(docs: DataFrame, key: str) -> DataFrame:
-    """Undo ``with_pseudonyms`` under the same key."""
+    """Undo ``with_pseudonyms`` under the same key. A date comes back as its day, perhaps padded or ordered anew."""
     return _rewritten(docs, key, -1)
 
 
@@ -85,10 +97,10 @@ def rewrite(text: str, cycle: KeyedCycle) -> tuple[str, list[int]]:
 
 def _email(value: str, cycle: KeyedCycle) -> str | None:
     """Letters and digits are permuted, whatever their case; the top-level domain stays."""
-    name = value.rpartition(".")[0].lower()
-    choices = [ascii_lowercase if sign.isalpha() else digits if sign.isdigit() else sign for sign in name]
-    permuted = _permuted(name, choices, cycle, "email")
-    return "".join(new.upper() if old.isupper() else new for old, new in zip(value, permuted)) + value[len(name) :]
+    name = [sign.lower() if sign.lower().upper() == sign else sign for sign in value.rpartition(".")[0]]
+    permuted = _permuted(name, [_ALPHABETS.get(sign, sign) for sign in name], cycle, "email")
+    cased = (new if old == plain else new.upper() for old, plain, new in zip(value, name, permuted))
+    return "".join(cased) + value[len(name) :]
 
 
 def _iban(value: str, cycle: KeyedCycle) -> str | None:
@@ -137,9 +149,11 @@ def _is_dialable(number: str) -> bool:
 
 
 def _world_phone(value: str, cycle: KeyedCycle) -> str | None:
-    """The first two digits of the country code stay."""
-    number = _digits(value)
-    return _laid_out(value, [*number[:2], *_permuted(number[2:], [digits] * (len(number) - 2), cycle, number[:2])])
+    """The country code and the trunk prefix stay, and the rest gets the same pseudonym after either."""
+    prefix = re.match(rf"0|\+(?:{_COUNTRY_CODE}|\d{{3}})(?:[ .-]?\(0\))?", value)[0]
+    number = _digits(rest := value[len(prefix) :])
+    choices = ["0" if number[0] == "0" else digits[1:], *[digits] * (len(number) - 1)]
+    return prefix + _laid_out(rest, _permuted(number, choices, cycle, "phone"))
 
 
 def _ssn(value: str, cycle: KeyedCycle) -> str | None:
@@ -153,42 +167,56 @@ def _ip_address(value: str, cycle: KeyedCycle) -> str | None:
     return parts and ".".join(map(str, parts))
 
 
+def _ipv6_address(value: str, cycle: KeyedCycle) -> str | None:
+    """The first group and the zero groups stay, and every other keeps its number of significant digits."""
+    try:
+        IPv6Address(value)
+    except ValueError:
+        return None
+    significant = re.compile("[1-9a-f][0-9a-f]*", re.IGNORECASE)
+    groups = significant.findall(value[4:])
+    choices = [range(16 ** (len(group) - 1), 16 ** len(group)) for group in groups]
+    parts = iter(_permuted([int(group, 16) for group in groups], choices, cycle, "ipv6"))
+    rest = significant.sub(lambda _: format(next(parts), "X" if value.isupper() else "x"), value[4:])
+    return value[:4] + rest if groups else None
+
+
 def _date(*orders: str) -> Callable[[str, KeyedCycle], str | None]:
     """For dates whose fields come in the first of ``orders`` that makes a real day.
 
-    The day moves along the circle of all days to the next one that can be written in the same way. With two-digit
-    days and months in the first order that is the very next, so such layouts agree on a day's pseudonym.
+    The pseudonym keeps that order, unless it would then be read as another day. It is padded unless the value was not.
     """
 
     def permute(value: str, cycle: KeyedCycle) -> str | None:
         order, rank = _read_date(value, orders)
-        widths = [len(field) for field in re.findall("[0-9]+", value)]
-        while order:
-            rank = cycle(rank, len(_DAYS), "date")
-            parts = dict(zip("ymd", date.fromordinal(_DAYS[rank]).timetuple()))
-            written = "".join(f"{parts[part]:0{width}}" for part, width in zip(order, widths))
-            if len(written) == sum(widths) and _read_date(_laid_out(value, written), orders)[0] == order:
-                return _laid_out(value, written)
-        return None
+        if not order:
+            return None
+        rank, separator = cycle(rank, len(_DAYS), "date"), re.search(r"\D", value)[0]
+        parts = dict(zip("ymd", date.fromordinal(_DAYS[rank]).timetuple()))
+        width = min(map(len, value.split(separator)))
+        spellings = (separator.join(f"{parts[part]:0{width}}" for part in tried) for tried in (order, orders[0]))
+        return next(written for written in spellings if _read_date(written, orders)[1] == rank)
 
     return permute
 
 
 def _spelt_date(value: str, cycle: KeyedCycle) -> str | None:
-    """For dates that name their month. The day moves along the same circle to the next one that is written as long.
-
-    No other month has a name as long as August or as September, so these two keep their month when written in full.
-    """
-    name, (day, year) = re.search("[A-Za-z]+", value)[0], re.findall("[0-9]+", value)
-    names = _SHORT_MONTHS if name in _SHORT_MONTHS else _MONTHS
+    """For dates that name their month. The pseudonym is abbreviated, padded and given an ordinal as the value is."""
+    name, (day, year) = re.search(_MONTH, value)[0], re.findall("[0-9]+", value)
+    is_terse = "-" in value or "." in value
+    names = MONTHS if name in MONTHS and not (is_terse and name in _SHORT_MONTHS) else _SHORT_MONTHS
     order, rank = _read_date(f"{year}-{names.index(name) + 1}-{day}", ["ymd"])
-    while order:
-        rank = cycle(rank, len(_DAYS), "date")
-        moved = date.fromordinal(_DAYS[rank])
-        month, written = names[moved.month - 1], f"{moved.day:0{len(day)}}{moved.year}"
-        if len(month) == len(name) and len(written) == len(day + year):
-            return _laid_out(value.replace(name, month), written)
-    return None
+    if not order:
+        return None
+    moved = date.fromordinal(_DAYS[cycle(rank, len(_DAYS), "date")])
+    fields = {
+        "year": str(moved.year),
+        "day": str(moved.day).zfill(len(day) if day[0] == "0" or "-" in value else 1),
+        "month": names[moved.month - 1],
+        "ordinal": {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}.get(moved.day, "th"),
+    }
+    field = rf"(?P<year>\d{{4}})|(?P<day>\d+)|(?P<month>{_MONTH})|(?P<ordinal>(?<=\d)[a-z]{{2}})"
+    return re.sub(field, lambda found: fields[found.lastgroup], value)
 
 
 def _read_date(value: str, orders: Sequence[str]) -> tuple[str, int] | tuple[None, None]:
@@ -222,25 +250,37 @@ def _laid_out(layout: str, new_digits: Sequence[str]) -> str:
     return "".join(next(supply) if sign in digits else sign for sign in layout)
 
 
+def _iban_of(countries: str, length: int) -> str:
+    return rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{length - 4}}}"
+
+
+def _phone_of(codes: str, length: int) -> str:
+    """A number ends with the group of digits in which it reaches its usual length, so it takes in no neighbour."""
+    return rf"\+(?:{codes.replace(' ', '|')})(?:[ .-]?\(0\))?(?:[ .-]?\(?\d\)?){{5,{length - 1}}}[ .-]?\d{{1,4}}"
+
+
 # The kinds of personal data and how they are written. Where several fit at one place, the first valid one counts.
 _WRITTEN_AS = (
-    ("email", r"[A-Za-z0-9][\w.%+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
-    ("iban", r"[A-Z]{2}\d\d[A-Z0-9]{11,30}", _iban),
-    ("iban", r"[A-Z]{2}\d\d(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?", _iban),
+    ("email", rf"{_MAILBOX}(?:[{_LETTER}\d-]{{1,63}}\.){{1,8}}[{_LETTER}]{{2,24}}", _email),
+    ("iban", "|".join(_iban_of(countries, length) for length, countries in IBAN_LENGTHS.items()), _iban),
+    ("iban", r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)", _iban),
     ("card", r"[2-6]\d{12,18}", _card),
     ("card", r"[2-6]\d{3}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}", _card),
     ("phone", r"\+1\d{10}|(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}", _american_phone),
-    ("phone", r"\+[2-9](?:[ .-]?\(?\d\)?){6,13}[ .-]?\d", _world_phone),
+    ("phone", "|".join(_phone_of(codes, length) for length, codes in PHONE_LENGTHS.items()), _world_phone),
+    ("phone", _phone_of(rf"(?!{_COUNTRY_CODE})[2-9]\d\d", OTHER_PHONE_LENGTH), _world_phone),
+    ("phone", r"0[1-9](?:\d \d{4} \d{4}|\d\d \d{3} \d{4}|\d{3} \d{6}|(?:[ .]\d\d){4})", _world_phone),
     ("ssn", r"\d{3}-\d\d-\d{4}", _ssn),
     ("ip_address", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
+    ("ip_address", r"[23Ff][0-9A-Fa-f]{3}(?:::?[0-9A-Fa-f]{1,4}){1,7}(?:::)?", _ipv6_address),
     ("date", r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d", _date("ymd")),
     ("date", r"\d\d?\.\d\d?\.\d{4}|\d\d-\d\d-\d{4}", _date("dmy", "mdy")),
     ("date", r"\d\d?/\d\d?/\d{4}", _date("mdy", "dmy")),
-    ("date", rf"\d\d?[ -]{_MONTH}[.,]?[ -]\d{{4}}|{_MONTH}\.? \d\d?,? \d{{4}}", _spelt_date),
+    ("date", rf"{_DAY}(?: of)?[ -]{_MONTH}[.,]?[ -]\d{{4}}|{_MONTH}\.? {_DAY},? \d{{4}}", _spelt_date),
 )
 # A value is not part of a longer word or dotted number. The time of day may follow a date.
 _BEFORE, _AFTER = r"(?<![A-Za-z0-9])(?<!\d\.)", r"(?:(?![A-Za-z0-9]|\.\d)|(?=T\d\d:))"
 
 KINDS = tuple(dict.fromkeys(kind for kind, _, _ in _WRITTEN_AS))
 _FORMATS = [(kind, re.compile(f"(?:{written}){_AFTER}", re.ASCII), permute) for kind, written, permute in _WRITTEN_AS]
-_ANY_KIND = re.compile(rf"{_BEFORE}(?=[\d+(]|[A-Z]{{2}}\d|[A-Z][a-z]{{2,8}}+\.? \d|[\w.%+-]{{1,64}}+@)", re.ASCII)
+_ANY_KIND = re.compile(rf"{_BEFORE}(?=[\d+(]|[A-Z]{{2}}\d|[A-Z][a-z]{{2,8}}+\.? \d|[Ff]...:|{_MAILBOX})", re.ASCII)

@@ -1,8 +1,10 @@
 """Keyed permutations and pseudonyms. All personal data is made up for the tests."""
 
 import re
-from datetime import date, datetime
+from contextlib import suppress
+from datetime import date, datetime, timedelta
 from ipaddress import ip_address
+from itertools import chain
 from random import Random
 
 import pytest
@@ -16,15 +18,19 @@ from tests.support import rows_of, values
 
 THERE, BACK = KeyedCycle(b"made up"), KeyedCycle(b"made up", step=-1)
 PERSONAL = {
-    "email": ["Ann.Lee+7@mail3.example.com", "x@y.org"],
-    "iban": ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"],
+    "email": ["Ann.Lee+7@mail3.example.com", "x@y.org", "josé.garcía@example.com", "Иван@пример.рф"],
+    "iban": ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "BE68 5390 0754 7034"],
     "card": ["4111111111111111", "5500-0055-5555-5559", "3782 822463 10005"],
     "phone": ["+1 (212) 555-0147", "+1 (012) 155-0147", "212.555.0147", "+44 20 7946 0958"],
     "ssn": ["123-45-6789"],
-    "ip_address": ["192.0.2.17", "8.8.255.100"],
-    "date": ["2024-02-29", "31.12.1999", "12/31/1999", "31/12/1999", "1.2.2003"],
+    "ip_address": ["192.0.2.17", "8.8.255.100", "2001:db8::8a2e:370:7334", "fe80:0000:0:0:0202:b3ff:fe1e:8329"],
+    "date": ["2024-02-29", "31.12.1999", "12/31/1999", "07-Jan-1984"],
 }
-PERSONAL["date"] += ["5 March 1990", "May 17, 2001", "Sep. 3, 1975", "September 30 1962", "07-Jan-1984"]
+PERSONAL["iban"] += ["ES91 2100 0418 4502 0005 1332"]
+PERSONAL["phone"] += ["020 7946 0958", "+44 (0)20 7946 0958", "+33 1 99 00 12 34", "+39 06 6982 1234", "+351 212345678"]
+# Dates whose pseudonym may be longer or shorter, or have its fields in the usual order.
+LOOSE_DATES = ["31/12/1999", "1.2.2003", "5 March 1990", "May 17, 2001", "Sep. 3, 1975", "September 30 1962"]
+LOOSE_DATES += ["March 5th, 1990", "22nd of June 1941"]
 HARMLESS = ["4111111111111112", "DE88370400440532013000", "666-45-6789", "192.0.2.256", "1.2.3.4.5", "2023-02-29"]
 HARMLESS += ["version 2.0", "1492-10-12", "123 456 7890", "a4111111111111111", "3.4111111111111111", "a @ b.org"]
 HARMLESS += ["31 April 1990", "October 12, 1492", "March 1990", "May 5", "Marching 5, 1990"]
@@ -35,7 +41,8 @@ def disguised(text):
 
 
 def layout(text):
-    return re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub("[0-9]", "9", text)))
+    numerals = "0123456789abcdef" if ":" in text else "0123456789"
+    return "".join("9" if s in numerals else "A" if s.isupper() else "a" if s.islower() else s for s in text)
 
 
 @pytest.mark.parametrize("bound", [1, 2, 3, 10, 101, 1000])
@@ -80,6 +87,39 @@ def test_equal_values_stay_linked_in_any_layout():
     assert datetime.strptime(disguised("31 Dec 1999"), "%d %b %Y") == datetime.fromisoformat(disguised("1999-12-31"))
     assert sorted(disguised("5 March 1990").split()) == sorted(disguised("March 5 1990").split())
     assert disguised("ANN@EXAMPLE.COM").lower() == disguised("ann@example.com")
+    assert disguised("JOSÉ@EXAMPLE.COM").lower() == disguised("josé@example.com")
+    assert digits("+44 20 7946 0958") == digits("+442079460958") == "44" + digits("020 7946 0958")[1:]
+    assert ip_address(disguised("2001:DB8::7:1")) == ip_address(disguised("2001:0db8:0:0:0:0000:0007:1"))
+
+
+def test_every_day_of_a_year_has_one_pseudonym_in_all_layouts_and_leads_back():
+    def read(text, *formats):
+        for written in formats:
+            with suppress(ValueError):
+                return datetime.strptime(re.sub(r"(?<=\d)(st|nd|rd|th)", "", text), written).date()
+
+    for day in (date(1990, 1, 1) + timedelta(number) for number in range(365)):
+        spellings = {
+            f"{day:%d.%m.%Y}": ["%d.%m.%Y"],
+            f"{day.month}/{day.day}/{day.year}": ["%m/%d/%Y"],
+            f"{day:%d/%m/%Y}" if day.day > 12 else f"{day:%m/%d/%Y}": ["%m/%d/%Y", "%d/%m/%Y"],
+            f"{day.day} {day:%B %Y}": ["%d %B %Y"],
+            f"{day:%d %B %Y}": ["%d %B %Y"],
+            f"{day:%b. %d, %Y}": ["%b. %d, %Y"],
+            f"{day:%B} {day.day}th, {day.year}": ["%B %d, %Y"],
+        }
+        moved = date.fromisoformat(disguised(day.isoformat()))
+        for text, formats in spellings.items():
+            assert read(disguised(text), *formats) == moved != day
+            assert read(rewrite(disguised(text), BACK)[0], *formats) == day
+
+
+@pytest.mark.parametrize("following", [" 24 hours", " EUR", " BIC CAIXESBB", "-7", ", 12", " 1990-03-05"])
+def test_what_follows_a_value_neither_changes_nor_hides_it(following):
+    for value in chain(*PERSONAL.values(), LOOSE_DATES):
+        assert disguised(value + following) == disguised(value) + disguised(following)
+        assert value not in disguised(value + following)
+    assert not {"josé", "garcía"} & set(re.split(r"\W", disguised(f"josé.garcía@example.com{following}")))
 
 
 def test_invalid_values_are_left_alone():
@@ -87,7 +127,7 @@ def test_invalid_values_are_left_alone():
 
 
 def test_values_side_by_side_are_each_replaced_as_they_would_be_alone():
-    dice, every = Random(20), [value for listed in PERSONAL.values() for value in listed if not value.startswith("+44")]
+    dice, every = Random(20), list(chain(*PERSONAL.values(), LOOSE_DATES))
     for _ in range(300):
         chosen = dice.choices(every, k=3)
         assert disguised(" ".join(chosen)) == " ".join(map(disguised, chosen))
