@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.llm.frames import carrying, frugal_disk
+from gleanery.llm.links import link_classes
 from gleanery.llm.shingles import with_shingles
 from gleanery.llm.token_groups import GROUP_TOKENS, linked_sets
-from gleanery.operators.components import connected_components
 from gleanery.operators.joins import lookup
 from gleanery.sources.scratch import materialize, release
 
@@ -59,7 +59,8 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
         whole = materialize(_whole_sets(docs, candidates, likeness.width), as_table=True)
         links = materialize(linked_sets(whole, likeness.percent, likeness.group_tokens), as_table=True)
         release(candidates, whole)
-        classed = lookup(rows.drop("tokens"), _classes(sets.drop("tokens"), links), ["digest"], "row_id", "left")
+        classes = link_classes(sets.selectExpr("set_id as node", "digest", "copies", "doc_id as first_id"), links)
+        classed = lookup(rows.drop("tokens"), classes, ["digest"], "row_id", "left")
         release(sets, links)
     return classed.selectExpr(
         "doc_id", "size as n_shingles", "nvl(component_id, doc_id) as component_id", "nvl(n_links, 0) as n_links"
@@ -105,17 +106,3 @@ def _whole_sets(docs: DataFrame, candidates: DataFrame, width: int) -> DataFrame
     """Shingles take more room than the text they come from, so they are made again for the few that need them."""
     shingled = with_shingles(docs.join(candidates.hint("merge"), "doc_id"), width).where("digest = wanted")
     return shingled.select("doc_id", "set_id", "size", "copies", "tokens").distinct().drop("doc_id")
-
-
-def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """``component_id`` and ``n_links`` by ``digest``, for the sets that have a copy or a link."""
-    roots = connected_components(links.selectExpr("set_id as a", "anchor as b").distinct())
-    linked = materialize(
-        sets.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-        .join(links.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left")
-        .selectExpr("digest", "doc_id", "nvl(root, set_id) as root", "copies - 1 + nvl(links, 0) as n_links")
-        .where("n_links > 0"),
-        as_table=True,
-    )
-    names = linked.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return lookup(linked, names, ["root"], "digest").select("digest", "component_id", "n_links")

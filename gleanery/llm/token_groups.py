@@ -4,6 +4,10 @@ Similar sets are put into groups of bounded weight, and each group stores the un
 member of a group by more than it overlaps that union, so most groups need never be opened for it. How the sets are
 grouped decides only how much work is saved; every link is found in any case.
 
+Groups of one family have nearly the same union, so a second bound is applied before any group is shuffled to another.
+A set overlaps nothing by more than the tokens that it shares at all, which limits how large a partner can be: its
+*reach*. Families are cut in the order of reach, and two groups meet only if each reaches the other's smallest set.
+
 An opened group is compared by matrix products inside a task, which returns one row per set and never a row per pair.
 A crowd of near copies that fills many groups gets the opposite bound too: whatever lies close enough to its common
 core is linked for sure, and is counted without any comparison.
@@ -17,9 +21,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gleanery.llm.links import LINK_SUMS, LINK_SUMS_SCHEMA, anchors
 from gleanery.operators.joins import lookup, measure
 from gleanery.sources.scratch import materialize
 
@@ -32,27 +37,26 @@ _CROWD = 4
 
 
 def linked_sets(sets: DataFrame, percent: int, group_tokens: int = GROUP_TOKENS) -> DataFrame:
-    """Rows (``set_id``, ``anchor``, ``links``) that sum up all pairs of sets with a Jaccard index of ``percent``.
+    """The sums, as ``links`` describes them, of all pairs of sets with a Jaccard index of ``percent``.
 
     ``sets`` is stored, and has a unique ``set_id``, distinct ``tokens``, their number ``size``, and the number of
-    ``copies`` that the set stands for. A set may have several rows. Their ``links`` add up to the copies of all
-    other sets that it is linked with, and the edges to their ``anchor`` connect whatever the links connect.
+    ``copies`` that the set stands for.
     """
     weight = F.greatest(F.size("member.tokens") / group_tokens, F.lit(_LEAST_WEIGHT))
     weighed = materialize(_shared_tokens(sets, percent).withColumn("weight", weight))
     placed = _with_families(_with_cliques(weighed, percent))
     settled = placed.where("in_clique").selectExpr("set_id", "family as anchor", "copies - member.copies as links")
     groups = materialize(_grouped(placed))
-    within = groups.where("size(members) > 1 and not in_clique").selectExpr("null as queries", "members", "token_union")
-    visits = within.unionByName(_visits(groups))
+    within = groups.where("size(members) > 1 and not in_clique and reach >= smallest")
+    visits = within.selectExpr("null as queries", "members", "token_union").unionByName(_visits(groups))
 
     def open_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [_open_group(*(cell.values for cell in visit), percent) for visit in zip(*batch.columns)]
             if found:
-                yield pa.record_batch(list(np.hstack(found)), names=["set_id", "anchor", "links"])
+                yield pa.record_batch(list(np.hstack(found)), names=LINK_SUMS)
 
-    return visits.mapInArrow(open_groups, "set_id bigint, anchor bigint, links bigint").union(settled)
+    return visits.mapInArrow(open_groups, LINK_SUMS_SCHEMA).union(settled)
 
 
 def _shared_tokens(sets: DataFrame, percent: int) -> DataFrame:
@@ -75,6 +79,7 @@ def _shared_tokens(sets: DataFrame, percent: int) -> DataFrame:
     return ranked.where("spare >= 0").selectExpr(
         "struct(set_id, size, copies, ranked.token as tokens) as member",
         "set_id",
+        f"bigint(size(ranked)) * {100 + percent} div {percent} - size as reach",
         "slice(ranked.token, 1, int(spare) + 1) as probes",
         "array_min(filter(ranked, cell -> cell.sets between usual / 2 and usual * 2).token) as key",
     )
@@ -104,17 +109,30 @@ def _with_cliques(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _with_families(sets: DataFrame) -> DataFrame:
-    """A ``family`` is a clique, or the other sets of a key. Add its ``copies``, and how many ``pieces`` it needs."""
-    families = sets.groupBy("key", "in_clique").agg(
-        F.min("set_id").alias("family"), F.sum("member.copies").alias("copies"), F.ceil(F.sum("weight")).alias("pieces")
+    """A ``family`` is a clique, or the other sets of a key. Add its ``copies``, and the ``piece`` that a set falls in.
+
+    Only the weights per reach are summed up in order. The sets of one reach are spread over its stretch at random.
+    """
+    keys, family = ["key", "in_clique", "reach"], Window.partitionBy("key", "in_clique")
+    levels = sets.groupBy(*keys).agg(
+        F.min("set_id").alias("first"), F.sum("member.copies").alias("copies"), F.sum("weight").alias("stretch")
     )
-    return lookup(sets, families, ["key", "in_clique"], "set_id")
+    levels = levels.select(
+        *(*keys, "stretch"),
+        F.min("first").over(family).alias("family"),
+        F.sum("copies").over(family).alias("copies"),
+        F.sum("stretch").over(family.orderBy(F.desc("reach"))).alias("end"),
+    )
+    piece = F.expr("int(end - stretch * (0.5 + xxhash64(set_id) / pow(2, 64)))")
+    return lookup(sets, levels, keys, "set_id").withColumn("piece", piece)
 
 
 def _grouped(sets: DataFrame) -> DataFrame:
     """Each family cut into its groups. All groups of a clique share one ``line`` of the matrix, and so never meet."""
-    groups = sets.groupBy("family", "in_clique", F.expr("pmod(xxhash64(set_id), pieces) as piece")).agg(
+    groups = sets.groupBy("family", "in_clique", "piece").agg(
         F.min("set_id").alias("group"),
+        F.min("member.size").alias("smallest"),
+        F.max("reach").alias("reach"),
         F.collect_list("member").alias("members"),
         F.array_distinct(F.flatten(F.collect_list("probes"))).alias("probes"),
     )
@@ -123,11 +141,13 @@ def _grouped(sets: DataFrame) -> DataFrame:
 
 
 def _visits(groups: DataFrame) -> DataFrame:
-    """The members of one group as ``queries`` of another, wherever their lines of the matrix share a probe."""
-    matrix = groups.select("line", F.explode("probes").alias("token"))
+    """The members of one group as ``queries`` of another, wherever their lines share a probe and are in reach."""
+    matrix = groups.select("line", "smallest", "reach", F.explode("probes").alias("token"))
     contested = matrix.groupBy("token").agg(F.expr("min(line) < max(line) as shared")).where("shared").select("token")
-    cells = measure(lookup(matrix, contested, ["token"], "line", "left_semi").distinct())
-    meetings = lookup(cells.rows.selectExpr("line as other", "token"), cells, ["token"], "other")
+    cells = lookup(matrix, contested, ["token"], "line", "left_semi").groupBy("line", "token")
+    cells = measure(cells.agg(F.min("smallest").alias("smallest"), F.max("reach").alias("reach")))
+    visiting = cells.rows.toDF("other", "token", "other_smallest", "other_reach")
+    meetings = lookup(visiting, cells, ["token"], "other").where("reach >= other_smallest and other_reach >= smallest")
     lines = measure(groups.select("line", "group"))
     pairs = materialize(meetings.where("other < line").select("other", "line").distinct())
     pairs = lookup(pairs, lines.select_expr("line as other", "group as visitor"), ["other"], "line")
@@ -189,20 +209,10 @@ def _open_group(visitors: pa.Array | None, group: pa.Array, token_union: pa.Arra
     linked = 100 * overlaps >= percent * (queries.sizes[:, None] + members.sizes - overlaps)
     linked[queries.ids[:, None] == members.ids] = True
 
-    query_anchors, member_anchors = _anchors(linked, queries.ids, members.ids)
+    query_anchors, member_anchors = anchors(linked, queries.ids, members.ids)
     if visitors is None:
         found = np.stack([members.ids, member_anchors, members.copies @ linked - members.copies])
     else:
         of_queries = [queries.ids, query_anchors, linked @ members.copies]
         found = np.hstack([of_queries, [members.ids, member_anchors, queries.copies @ linked]])
     return found[:, found[2] > 0]
-
-
-def _anchors(linked: np.ndarray, of_rows: np.ndarray, of_columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For the rows and the columns of a table of links, the lowest id that each can reach."""
-    while True:
-        lowered = np.minimum(of_rows, np.where(linked, of_columns, of_rows[:, None]).min(axis=1))
-        reached = np.minimum(of_columns, np.where(linked, lowered[:, None], of_columns).min(axis=0))
-        if np.array_equal(reached, of_columns):
-            return lowered, reached
-        of_rows, of_columns = lowered, reached

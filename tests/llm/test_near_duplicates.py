@@ -1,9 +1,11 @@
 """The Jaccard join, against all pairs."""
 
+from math import comb
 from random import Random
 
 import pytest
 
+from gleanery.llm import token_groups
 from gleanery.llm.near_duplicates import Likeness, drop_near_duplicates, duplicate_classes
 from gleanery.llm.token_groups import linked_sets
 from gleanery.sources.scratch import materialize
@@ -58,7 +60,7 @@ def test_a_crowd_of_near_copies_gives_a_few_rows_per_set_and_none_per_pair(spark
     )
     links = materialize(linked_sets(materialize(crowd), 80))
     assert links.count() <= 4 * 3000
-    assert values(links.groupBy("set_id").sum("links"), "sum(links)") == [2999] * 3000
+    assert values(links.groupBy("node").sum("links"), "sum(links)") == [2999] * 3000
 
 
 def test_a_huge_tight_crowd_is_settled_without_comparisons(spark):
@@ -76,6 +78,22 @@ def test_a_crowd_with_a_ragged_edge_equals_brute_force(spark, either_join):
     assert_equals_brute_force(documents(spark, texts), Likeness(2, 80, group_tokens=600))
 
 
+def test_most_groups_of_a_loose_crowd_are_ruled_out_before_they_meet(spark, monkeypatch):
+    dice, visits, figures = Random(26), token_groups._visits, []
+    original = words(dice, 400)
+    texts = [" ".join(w if dice.random() > 0.025 else f"{dice.random()}" for w in original) for _ in range(300)]
+
+    def watched(groups):
+        visited = visits(groups)
+        figures.extend([groups.count(), visited.count()])
+        return visited
+
+    monkeypatch.setattr(token_groups, "_visits", watched)
+    assert_equals_brute_force(documents(spark, texts), Likeness(4, 85, group_tokens=4000))
+    groups, pairs = figures
+    assert groups > 15 and pairs < comb(groups, 2) / 4
+
+
 def test_a_meaningless_likeness_is_refused():
     with pytest.raises(ValueError):
         Likeness(percent=0)
