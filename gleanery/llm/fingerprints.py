@@ -19,8 +19,8 @@ from gleanery.functions.binding import let
 class ScaledSketch:
     """Keeps one in ``scale`` of the distinct shingles of ``width`` lower-cased words.
 
-    A fingerprint is an ascending array of hashes. A text so short that none falls below the threshold keeps its
-    lowest hash instead, so that short texts can still be told apart. Compare only fingerprints of equal sketches.
+    A fingerprint has the kept ``hashes`` in ascending order, of which a very short text may have none. Every text also
+    gets its ``lowest`` hash, kept or not, which tells such texts apart. Compare only fingerprints of equal sketches.
     """
 
     scale: int = 8
@@ -38,26 +38,25 @@ class ScaledSketch:
 
     def merged(self, *fingerprints: Column) -> Column:
         """The fingerprint of the union of the texts' shingles."""
-        return let(F.concat(*fingerprints), self._retained)
+        known = (part for own in fingerprints for part in (own["hashes"], F.array(own["lowest"])))
+        return let(F.concat(*known), self._retained)
 
     def shingles(self, fingerprint: Column) -> Column:
         """An unbiased estimate of the number of distinct shingles."""
-        return F.when(self._is_sample(fingerprint), F.size(fingerprint).cast("long") * self.scale).otherwise(0)
+        return F.size(fingerprint["hashes"]).cast("long") * self.scale
 
     def resemblance(self, one: Column, other: Column) -> Column:
-        """An estimate of the Jaccard index, from 0 to 1. Equal fingerprints give 1, also the empty ones."""
+        """An estimate of the Jaccard index, from 0 to 1. No common hashes out of none are 1 if the lowest are equal."""
 
         def ratio(common: Column) -> Column:
-            return F.coalesce(F.try_divide(common, F.size(one) + F.size(other) - common), F.lit(1.0))
+            share = F.try_divide(common, F.size(one["hashes"]) + F.size(other["hashes"]) - common)
+            return F.coalesce(share, one["lowest"].eqNullSafe(other["lowest"]).cast("double"))
 
-        return let(F.size(F.array_intersect(one, other)), ratio)
+        return let(F.size(F.array_intersect(one["hashes"], other["hashes"])), ratio)
 
     def containment(self, part: Column, whole: Column) -> Column:
         """An estimate of the share of ``part``'s shingles that ``whole`` has; null if ``part`` is too short to tell."""
-        return F.when(self._is_sample(part), F.size(F.array_intersect(part, whole)) / F.size(part))
-
-    def _is_sample(self, fingerprint: Column) -> Column:
-        return F.get(fingerprint, 0) <= self.threshold
+        return F.try_divide(F.size(F.array_intersect(part["hashes"], whole["hashes"])), F.size(part["hashes"]))
 
     def _shingle_hashes(self, words: Column) -> Column:
         count = F.least(F.size(words), F.greatest(F.size(words) - self.width + 1, F.lit(1)))
@@ -67,8 +66,8 @@ class ScaledSketch:
         )
 
     def _retained(self, hashes: Column) -> Column:
-        highest = F.greatest(F.array_min(hashes), F.lit(self.threshold))
-        return F.sort_array(F.array_distinct(let(highest, lambda edge: F.filter(hashes, lambda value: value <= edge))))
+        kept = F.sort_array(F.array_distinct(F.filter(hashes, lambda value: value <= self.threshold)))
+        return F.struct(kept.alias("hashes"), F.array_min(hashes).alias("lowest"))
 
 
 def with_fingerprints(
@@ -76,11 +75,13 @@ def with_fingerprints(
 ) -> DataFrame:
     """Add the fingerprint of column ``text`` as ``name``, row by row and without a shuffle.
 
-    Equal texts have equal fingerprints, whatever else their rows hold. No rows give no rows.
+    Equal texts have equal fingerprints, whatever else their rows hold. The added column replaces one of its name, and
+    no rows give no rows.
     """
     return docs.withColumn(name, sketch.of(F.col(text)))
 
 
 def as_text(fingerprint: Column) -> Column:
-    """A fingerprint as 16 hexadecimal digits per hash, for stores that have no arrays."""
-    return F.array_join(F.transform(fingerprint, lambda value: F.lpad(F.hex(value), 16, "0")), "")
+    """A fingerprint as 16 hexadecimal digits per hash, the lowest first, for stores that have no arrays."""
+    hashes = F.array_prepend(fingerprint["hashes"], fingerprint["lowest"])
+    return F.array_join(F.transform(hashes, lambda value: F.lpad(F.hex(value), 16, "0")), "")

@@ -19,11 +19,12 @@ def compared(spark, measure, pairs, sketch=SKETCH):
     return evaluate(spark, lambda pair: measure(sketch.of(pair[0]), sketch.of(pair[1])), texts, "array<string>")
 
 
-def test_a_fingerprint_is_all_hashes_below_the_threshold_or_else_the_lowest(spark):
+def test_a_fingerprint_is_all_hashes_below_the_threshold_beside_the_lowest(spark):
     texts = [" ".join(BOOK[:count]) for count in (0, 1, 4, 5, 6, 9, 3000)]
     hashes, kept = (evaluate(spark, sketch.of, texts) for sketch in (EVERYTHING, SKETCH))
-    assert list(map(len, hashes)) == [len(shingles(text, 5)) for text in texts]
-    assert kept == [[value for value in every if value < 2**61 - 2**63] or every[:1] for every in hashes]
+    for text, every, own in zip(texts, (whole["hashes"] for whole in hashes), kept):
+        assert len(every) == len(shingles(text, 5))
+        assert own == {"hashes": [one for one in every if one < 2**61 - 2**63], "lowest": min(every, default=None)}
 
 
 def test_resemblance_estimates_the_jaccard_index(spark):
@@ -45,7 +46,8 @@ def test_fingerprints_merge_into_that_of_the_union(spark):
     cuts = [(6, 1), (12, 3), (3000, 1000), (3000, 2995)]
     merged = compared(spark, SKETCH.merged, [(BOOK[: cut + 4], BOOK[cut:end]) for end, cut in cuts])
     assert merged == evaluate(spark, SKETCH.of, [" ".join(BOOK[:end]) for end, _ in cuts])
-    assert evaluate(spark, SKETCH.shingles, [[], merged[-1]], "array<bigint>") == [0, pytest.approx(2996, rel=0.15)]
+    sizes = evaluate(spark, lambda text: SKETCH.shingles(SKETCH.of(text)), ["", " ".join(BOOK[:3000])])
+    assert sizes == [0, pytest.approx(2996, rel=0.15)]
 
 
 def test_odd_rows_keep_their_columns_and_need_neither_python_nor_a_shuffle(spark):
