@@ -8,11 +8,13 @@ sources and sizes pass through, and no rows give no rows.
 from __future__ import annotations
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.llm.corpus import BYTE_TOKENIZER, DOCUMENT_COLUMNS, pseudonym_key, read_corpus, tokenizer_file
+from gleanery.llm.frames import frugal_disk
 from gleanery.llm.near_duplicates import drop_near_duplicates
 from gleanery.llm.packing import Packing, pack_documents
 from gleanery.llm.pseudonyms import with_pseudonyms
@@ -26,8 +28,9 @@ from gleanery.sources.scratch import materialize, release
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop null, short and repetitive texts, and the outliers of each language and source. Copies fare alike."""
-    judged = with_verdicts(with_statistics(docs.select(*DOCUMENT_COLUMNS)))
-    return judged.where("kept").select(*DOCUMENT_COLUMNS)
+    with frugal_disk(spark):
+        measured = materialize(with_statistics(docs.select(*DOCUMENT_COLUMNS)), as_table=True)
+    return with_verdicts(measured).where("kept").select(*DOCUMENT_COLUMNS)
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +48,10 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in place of personal data. Every row stays, and so do null texts and the length of the others."""
-    return with_pseudonyms(docs.select(*DOCUMENT_COLUMNS), pseudonym_key(spark)).select(*DOCUMENT_COLUMNS)
+    """Put pseudonyms in place of personal data. Every row stays, null texts too, and sizes follow their texts."""
+    sized = docs.select(*DOCUMENT_COLUMNS, F.length("text").alias("before"))
+    hidden = with_pseudonyms(sized, pseudonym_key(spark))
+    return hidden.withColumn("n_chars", F.expr("n_chars + nvl(length(text) - before, 0)")).select(*DOCUMENT_COLUMNS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,9 +77,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return STAGES[-1][1](spark, docs, sf_dir)
 
 
-if __name__ == "__main__":
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Write the pieces of a corpus. This is output to keep, so it is refused without a key for the pseudonyms."""
     parser = argparse.ArgumentParser(description="From a raw corpus to packed training sequences.")
     parser.add_argument("data", help="the folder that holds documents.parquet")
     parser.add_argument("pieces", help="where the pieces of the sequences are to go")
-    paths = parser.parse_args()
-    write_table(run(build_session(), paths.data), paths.pieces)
+    paths = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    pseudonym_key(spark, required=True)
+    write_table(run(spark, paths.data), paths.pieces)
+
+
+if __name__ == "__main__":
+    main()
