@@ -68,7 +68,8 @@ def load_piece_model(path: str) -> PieceModel:
 def with_piece_ids(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``ids``, the encoding of the whole ``text`` without begin or end ids. Null and empty texts have none.
 
-    Like the two operators below, this works row by row and without a shuffle, and no rows give no rows.
+    Like the two operators below, this works row by row and without a shuffle. An added column replaces one of its
+    name, and no rows give no rows.
     """
     encoder = PieceEncoder(model)
     return with_kernel_columns(docs, "text", lambda texts: [encoder.encode(texts)], "ids array<int>", _SLICE_SIZE)

@@ -6,6 +6,7 @@ regression on hashed words and word shapes, which carries the heuristics' judgem
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -45,13 +46,18 @@ class QualityScorer:
 
 
 def train_quality_scorer(
-    docs: DataFrame, labellers: Sequence[Labeller] = LABELLERS, sample_size: int = 6000, steps: int = 120
+    docs: DataFrame,
+    labellers: Sequence[Labeller] = LABELLERS,
+    sample_size: int = 6000,
+    sample_cells: int = 4_000_000,
+    steps: int = 120,
 ) -> QualityScorer:
     """Learn a scorer from the ``text`` of unlabelled documents.
 
     The label model counts the votes on every document. The regression is fitted on at most ``sample_size`` of them,
-    drawn by a hash of ``doc_id`` and ``text``; only their hashed features leave the executors. Texts without words
-    teach nothing, and a scorer that has seen no words rejects only such texts.
+    drawn by a hash of ``doc_id`` and ``text``; only their hashed features leave the executors. If the texts are so
+    long that they have more than ``sample_cells`` features together, fewer are drawn, and a warning says how many.
+    Texts without words teach nothing, and a scorer that has seen no words rejects only such texts.
     """
     texts = docs.select("text", F.xxhash64("doc_id", "text").alias("draw"))
     labels = fit_label_model(with_statistics(texts).where("n_words > 0"), labellers)
@@ -60,13 +66,15 @@ def train_quality_scorer(
     # Stored between the two kernels, which in one stage would leave each core with a second Python process for good.
     labelled = materialize(with_statistics(sample).select("draw", "text", labels.posterior().alias("label")))
     featured = with_kernel_columns(labelled, "text", _feature_lists, "buckets array<int>, values array<float>")
-    return QualityScorer(*_fit_regression(featured.drop("text").toArrow().sort_by("draw"), steps), labels)
+    fitting = _within_budget(materialize(featured.drop("text")), sample_cells)
+    return QualityScorer(*_fit_regression(fitting.toArrow().sort_by("draw"), steps), labels)
 
 
 def with_quality_scores(docs: DataFrame, scorer: QualityScorer, threshold: float = 0.5) -> DataFrame:
     """Add ``score``, from 0 (junk) to 1, and ``kept``, whether it reaches ``threshold``, without a shuffle.
 
-    The whole text is scored, and nothing else: equal texts get equal scores. A null or blank text scores 0.
+    The whole text is scored, and nothing else: equal texts get equal scores. A null or blank text scores 0. An added
+    column replaces one of its name, and no rows give no rows.
     """
 
     def judge(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -100,6 +108,16 @@ def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return owners, cells & BUCKETS - 1, np.sqrt(counts / (len(hashes) * words.counts[owners]))
 
 
+def _within_budget(sample: DataFrame, cells: int) -> DataFrame:
+    """The rows of a stored sample that were drawn first, as far as their features fit into ``cells``."""
+    draws, sizes = sample.selectExpr("draw", "size(buckets)").toArrow().sort_by("draw").columns
+    fitting = int(np.searchsorted(np.cumsum(sizes.to_numpy(), dtype=np.int64), cells, "right"))
+    if fitting == len(draws):
+        return sample
+    warnings.warn(f"the texts are so long that only {fitting} of {len(draws)} drawn train the scorer", stacklevel=3)
+    return sample.where(F.col("draw") < draws[fitting].as_py())
+
+
 def _feature_lists(texts: pa.Array) -> list[pa.Array]:
     owners, buckets, values = hashed_features(texts)
     bounds = bounds_of(np.bincount(owners, minlength=len(texts)))

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-WORD_ROWS, GRAM_BUCKETS = 1 << 17, 1 << 18
+GRAM_BUCKETS = 1 << 18
 EMBEDDING, HIDDEN = 8, 12
 
 Weights = dict[str, np.ndarray]
@@ -24,14 +24,14 @@ class Spellings(NamedTuple):
     bounds: np.ndarray
 
 
-def initial_weights(random: np.random.Generator) -> Weights:
+def initial_weights(random: np.random.Generator, word_rows: int = 1) -> Weights:
     """The embeddings start at zero, so whatever training does not meet has no effect on a score."""
 
     def drawn(*shape: int) -> np.ndarray:
         return random.normal(0, shape[-2] ** -0.5, shape).astype(np.float32)
 
     return {
-        "words": np.zeros((WORD_ROWS, EMBEDDING), np.float32),
+        "words": np.zeros((word_rows, EMBEDDING), np.float32),
         "grams": np.zeros((GRAM_BUCKETS, EMBEDDING), np.float32),
         # By direction, and then by gate: reset, update, candidate.
         "input": drawn(2, 3, 2 * EMBEDDING, HIDDEN),

@@ -123,7 +123,8 @@ def with_secret_spans(
 
     Places count code points from 0, and ends are exclusive. The kinds are those of ``forms``, and ``random`` for the
     tokens that ``model`` flags; spans of different kinds may overlap. They are ordered by start and then by kind, as
-    listed. A null or empty text has no spans. Rows are scanned one by one, and no rows give no rows.
+    listed. A null or empty text has no spans. Rows are scanned one by one, ``spans`` replaces a column of its name,
+    and no rows give no rows.
     """
     searches = [(form.kind, form.pattern, form.accepts) for form in forms]
     long_token = f"{_TOKEN_CHARACTER}{{{model.min_length},}}"

@@ -7,6 +7,7 @@ document's worst windows and learning from these.
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 from string import punctuation
 from typing import NamedTuple
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 
 from gleanery.llm import recurrent
 from gleanery.llm.frames import bounded_sample, slices, with_kernel_columns
-from gleanery.llm.recurrent import GRAM_BUCKETS, WORD_ROWS, Spellings, Weights
+from gleanery.llm.recurrent import GRAM_BUCKETS, Spellings, Weights
 from gleanery.llm.words import Words, bounds_of, mixed, numbered, split_words, string_hashes
+from gleanery.sources.scratch import materialize_with
 
 WINDOW, STRIDE = 32, 24
 GRAM_LENGTHS = (3, 6)
@@ -50,24 +52,28 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     """Learn from the ``text`` of the ``docs`` whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
     Other labels, and texts without words, are ignored; of several labels for a document, 1 wins. Unless both labels
-    occur there is nothing to tell apart, and the network calls no text toxic.
+    occur there is nothing to tell apart, and the network calls no text toxic. If the texts are so long that most of the
+    sample does not fit into its code points, a warning says so.
     """
-    sample = _sample(docs, labels, training).toArrow().sort_by([("draw", "ascending"), ("text", "ascending")])
+    drawn, size, fitting = materialize_with(_sample(docs, labels, training), F.count("*"), F.count("text"))
+    if 2 * fitting < size:
+        warnings.warn(f"the texts are so long that only {fitting} of {size} drawn train the network", stacklevel=2)
+    sample = drawn.where("text is not null").toArrow().sort_by([("draw", "ascending"), ("text", "ascending")])
     return fit_network(sample["text"].combine_chunks(), sample["toxic"].to_numpy() == 1, training)
 
 
 def fit_network(texts: pa.Array, toxic: np.ndarray, training: Training) -> Weights:
     """Train on texts that all have words. They are searched slice by slice, which bounds the working memory."""
     random = np.random.default_rng(training.seed)
-    weights = recurrent.initial_weights(random) | {"lexicon": np.zeros(1, np.uint64)}
+    split = [split_words(some) for some in slices(texts, _SLICE_SIZE)]
+    lexicon = _lexicon(split)
+    weights = recurrent.initial_weights(random, len(lexicon)) | {"lexicon": lexicon}
     if toxic.all() or not toxic.any():
         return weights | {"heads": 0 * weights["heads"], "offset": weights["offset"] - 5}
 
-    split = [split_words(some) for some in slices(texts, _SLICE_SIZE)]
-    weights["lexicon"] = lexicon = _lexicon(split)
     flags = np.split(toxic, np.cumsum([len(words.counts) for words in split]))
     parts = [_Part(words, spelled(words.vocabulary, lexicon), own) for words, own in zip(split, flags)]
-    hints = _counted_hints(parts)
+    hints = _counted_hints(parts, len(lexicon))
     for table, column in hints.items():
         weights[table][:, :1] = column
 
@@ -83,7 +89,7 @@ def with_toxicity(docs: DataFrame, weights: Weights) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``worst_window``, the number of words before the window that it comes from.
 
     Only ``text`` is read, whole and without a shuffle. A null or blank text scores 0 and has no window, the first of
-    equally bad windows is named, and no rows give no rows.
+    equally bad windows is named, an added column replaces one of its name, and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(weights)
     fields = "score double, worst_window bigint"
@@ -137,15 +143,18 @@ def _plain(vocabulary: pa.Array) -> pa.Array:
 
 
 def _lexicon(split: list[Words]) -> np.ndarray:
-    """0, and the ascending hashes of the words that recur most. In buckets, harmless words would meet insults."""
-    said = np.concatenate([string_hashes(_plain(words.vocabulary))[words.codes] for words in split])
+    """0, and the ascending hashes of all words that recur. Those that do not teach row 0 what a new word is like."""
+    unknown = np.zeros(1, np.uint64)
+    said = np.concatenate([unknown, *(string_hashes(_plain(words.vocabulary))[words.codes] for words in split)])
     hashes, counts = np.unique(said, return_counts=True)
-    commonest = np.argsort(-counts, kind="stable")[: WORD_ROWS - 1]
-    return np.union1d(np.zeros(1, np.uint64), hashes[commonest[counts[commonest] > 1]])
+    return np.union1d(unknown, hashes[counts > 1])
 
 
 def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
-    """Ids are drawn first. There are few enough of them to broadcast, so only the sampled texts are shuffled."""
+    """Ids are drawn first. There are few enough of them to broadcast, so only the sampled texts are shuffled.
+
+    A text that does not fit into its label's code points is null.
+    """
     known = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     known = known.withColumn("draw", F.xxhash64("doc_id"))
     totals = dict(known.groupBy("toxic").count().collect())
@@ -155,8 +164,9 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id").where(r"text rlike '\\S'")
     so_far = Window.partitionBy("toxic").orderBy("draw", "text").rowsBetween(Window.unboundedPreceding, 0)
-    fitting = texts.where(F.length("text") <= training.sample_chars)
-    return fitting.withColumn("chars", F.sum(F.length("text")).over(so_far)).where(f"chars <= {training.sample_chars}")
+    for chars in (F.length("text"), F.sum(F.length("text")).over(so_far)):
+        texts = texts.withColumn("text", F.when(chars <= training.sample_chars, F.col("text")))
+    return texts
 
 
 def _windows(words: Words, starts: np.ndarray, owners: np.ndarray) -> np.ndarray:
@@ -185,17 +195,17 @@ class _Part(NamedTuple):
     toxic: np.ndarray
 
 
-def _counted_hints(parts: list[_Part]) -> Weights:
+def _counted_hints(parts: list[_Part], word_rows: int) -> Weights:
     """Embeddings of one coordinate: how clearly each word and n-gram prefers toxic documents.
 
     The network starts from them, and without them the first search for the worst windows would be blind.
     """
-    seen = {"words": np.zeros((2, WORD_ROWS)), "grams": np.zeros((2, GRAM_BUCKETS))}
+    seen = {"words": np.zeros((2, word_rows)), "grams": np.zeros((2, GRAM_BUCKETS))}
     for words, spellings, toxic in parts:
         pairs = np.unique(words.owners << 32 | words.codes)
         for label in (0, 1):
             documents = np.bincount(pairs[toxic[pairs >> 32] == label] & 0xFFFFFFFF, minlength=len(words.vocabulary))
-            seen["words"][label] += np.bincount(spellings.words, documents, WORD_ROWS)
+            seen["words"][label] += np.bincount(spellings.words, documents, word_rows)
             per_gram = np.repeat(documents, np.diff(spellings.bounds))
             seen["grams"][label] += np.bincount(spellings.grams, per_gram, GRAM_BUCKETS)
 

@@ -6,6 +6,7 @@ pattern of votes occurs, and ``n`` labellers have at most ``3^n`` patterns, howe
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -63,11 +64,11 @@ class LabelModel:
         return 1 / (1 + F.exp(-odds))
 
 
-def fit_label_model(rows: DataFrame, labellers: Sequence[Labeller] = LABELLERS, max_steps: int = 500) -> LabelModel:
+def fit_label_model(rows: DataFrame, labellers: Sequence[Labeller] = LABELLERS, max_steps: int = 10_000) -> LabelModel:
     """Estimate the labellers' accuracies from their votes on all ``rows``. No rows give the prior accuracies.
 
     An abstention is no evidence, and a vote never counts for the other side. So a corpus without bad documents is not
-    split in two along some harmless difference.
+    split in two along some harmless difference. If the estimate has not settled after ``max_steps``, a warning says so.
     """
     if len(labellers) > MAX_LABELLERS:
         raise ValueError(f"at most {MAX_LABELLERS} labellers keep the table of vote patterns small")
@@ -84,6 +85,8 @@ def fit_label_model(rows: DataFrame, labellers: Sequence[Labeller] = LABELLERS,
         before, good = good, 1 / (1 + np.exp(downs @ down - ups @ up - _log_odds(good_share)))
         if np.allclose(before, good, rtol=0, atol=1e-7):
             break
+    else:
+        warnings.warn(f"the label model has not converged in {max_steps} steps", stacklevel=2)
     return LabelModel(tuple(labellers), int(counts.sum()), float(good_share), on_good, on_bad)
 
 

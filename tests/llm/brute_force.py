@@ -65,6 +65,16 @@ def known_secrets(text):
     return [(kind, start, end) for start, _, kind, end in sorted(found)]
 
 
+def personal_numbers(text):
+    """The phone numbers, IP addresses and card numbers that a naive scanner sees."""
+    found = re.findall(r"\+\d[\d ()-]{8,}\d", text)
+    found += [ip for ip in re.findall(r"\d+\.\d+\.\d+\.\d+", text) if max(map(int, ip.split("."))) < 256]
+    for card in re.findall(r"\b[2-6]\d{3}(?:[ -]?\d{4}){3}\b", text):
+        signs = [int(sign) for sign in card if sign.isdigit()]
+        found += [card] * ((sum(signs[1::2]) + sum(2 * sign - 9 * (sign > 4) for sign in signs[::2])) % 10 == 0)
+    return found
+
+
 def vector_classes(vectors, cosine=0.9):
     """(vec_id, n_links, component_id, kept) for the rows of a matrix, numbered from 0, from all their pairs."""
     vectors = np.asarray(vectors, np.float32).astype(float)

@@ -62,7 +62,8 @@ def test_odd_rows_and_no_rows(spark):
     pieces = pack_documents(docs, packing)
     assert_packed(pieces, docs, 2048)
     assert "Python" not in physical_plan(pieces)
-    assert rows_of(pack_documents(documents(spark, []), packing)) == []
+    nothing = pack_documents(documents(spark, []), packing)
+    assert rows_of(nothing) == rows_of(assemble_sequences(nothing, packing)) == []
 
 
 def test_a_tokenizer_that_is_not_byte_level_is_refused(spark):

@@ -10,9 +10,17 @@ from sentencepiece import SentencePieceProcessor
 
 from gleanery.llm.chunks import IDS, ChunkMemory
 from gleanery.llm.corpus import PIECE_MODEL, tokenizer_file
-from gleanery.llm.pieces import PieceDecoder, PieceEncoder, PieceModel, load_piece_model, with_decoded, with_piece_ids
+from gleanery.llm.pieces import (
+    PieceDecoder,
+    PieceEncoder,
+    PieceModel,
+    load_piece_model,
+    with_decoded,
+    with_piece_ids,
+    with_round_trip,
+)
 from tests.llm.examples import documents, odd_documents
-from tests.support import rows_of
+from tests.support import rows_of, values
 
 
 @pytest.fixture(scope="module")
@@ -82,7 +90,8 @@ def test_a_full_memory_of_chunks_starts_afresh():
 def test_odd_rows_and_no_rows(spark, library, model):
     docs = odd_documents(spark, "ids", "decoded")
     rows = rows_of(with_decoded(with_piece_ids(docs, model), model))
-    assert len(rows) == docs.count()
+    assert len(rows) == docs.count() and values(with_round_trip(docs, model)) == values(rows)
     for row in rows:
         assert (row["ids"], row["decoded"]) == (library.encode(row["text"] or ""), library.decode(row["ids"]))
     assert rows_of(with_decoded(with_piece_ids(documents(spark, []), model), model)) == []
+    assert rows_of(with_round_trip(documents(spark, []), model)) == []

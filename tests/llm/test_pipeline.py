@@ -7,6 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from gleanery.llm import text_statistics
 from gleanery.llm.corpus import BYTE_TOKENIZER, DOCUMENT_COLUMNS, KEY_SETTING, tokenizer_file
 from gleanery.llm.feistel import KeyedCycle
 from gleanery.llm.pseudonyms import rewrite
@@ -39,6 +40,24 @@ def test_clean_documents_come_out_once_and_without_personal_data(spark, tmp_path
     assert "ann@" not in unpacked[5] and "555-0147" not in unpacked[5]
 
 
+def test_the_script_refuses_to_write_under_the_public_key(spark, tmp_path):
+    with overridden(spark, {KEY_SETTING: ""}), pytest.raises(RuntimeError, match=KEY_SETTING):
+        corpus_pipeline.main([str(tmp_path), f"{tmp_path}/pieces"])
+
+
+def test_the_rules_stage_measures_each_text_once(spark, monkeypatch):
+    measured, count = spark.sparkContext.accumulator(0), text_statistics._count
+    monkeypatch.setattr(text_statistics, "_count", lambda texts: measured.add(len(texts)) or count(texts))
+    docs = documents(spark, [prose(Random(number)) for number in range(30)])
+    assert corpus_pipeline.apply_quality_rules(spark, docs, "").count() == measured.value == 30
+
+
+def test_sizes_follow_a_date_that_is_spelt_anew(spark):
+    texts = [f"Born on {day} September 1990." for day in range(1, 9)]
+    hidden = corpus_pipeline.pseudonymise(spark, documents(spark, texts, n_chars=map(len, texts)), "")
+    assert all(len(text) == size for text, size in values(hidden, "text", "n_chars"))
+
+
 def test_the_classifier_stage_drops_junk_that_reaches_it(spark):
     dice = Random(24)
     docs = documents(spark, [make(dice) for make in [prose] * 100 + [junk] * 30])

@@ -5,6 +5,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from gleanery.llm import quality_scorer
 from gleanery.llm.quality_scorer import train_quality_scorer, with_quality_scores
 from gleanery.llm.weak_labels import Labeller, fit_label_model
 from tests.llm.examples import by_id, documents, junk, odd_documents, prose
@@ -40,6 +41,19 @@ def test_held_out_junk_is_rejected_and_prose_kept(spark, sample_size):
     assert values(with_quality_scores(documents(spark, unseen), scorer).where("kept"), "doc_id") == list(range(30))
 
 
+def test_long_texts_bring_no_more_features_to_the_training_than_its_budget(spark, monkeypatch):
+    dice, samples, fit = Random(9), [], quality_scorer._fit_regression
+    monkeypatch.setattr(quality_scorer, "_fit_regression", lambda *given: samples.append(given[0]) or fit(*given))
+    with pytest.warns(UserWarning, match="of 40 drawn"):
+        train_quality_scorer(documents(spark, [prose(dice, 5000) for _ in range(40)]), sample_cells=30_000)
+    assert 25_000 < sum(map(len, samples[0]["buckets"])) <= 30_000
+
+
+def test_a_label_model_that_has_not_settled_says_so(spark):
+    with pytest.warns(UserWarning, match="not converged"):
+        fit_label_model(spark.range(9), [Labeller("even", "id % 2 = 0", "id % 2 = 1")], max_steps=1)
+
+
 def test_a_clean_corpus_loses_nothing(spark):
     dice = Random(8)
     docs = documents(spark, [prose(dice, dice.choice([3, 20, 400])) for _ in range(300)])

@@ -1,17 +1,23 @@
 """The corpus queries on landed tables, against brute force, the tokenizer libraries and held-out labels."""
 
 import os
+import re
 from hashlib import sha256
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from gleanery.llm import queries
-from gleanery.llm.corpus import BYTE_TOKENIZER, PIECE_MODEL, tokenizer_file
-from tests.llm import brute_force
+from gleanery.llm.corpus import BYTE_TOKENIZER, PIECE_MODEL, read_corpus, tokenizer_file
+from gleanery.llm.secret_scan import corpus_samples
+from gleanery.llm.text_statistics import with_statistics
+from gleanery.llm.weak_labels import LABELLERS
+from tests.llm import brute_force, plain_models
 from tests.llm.examples import by_id
 from tests.support import Tables, rows_of, values
 
@@ -40,25 +46,46 @@ def digest(text):
     return sha256(text.encode()).hexdigest()
 
 
-def test_quality_verdicts_count_right_and_agree_with_the_labels(run, landed, texts):
+def test_quality_verdicts_agree_with_a_plain_estimate_and_the_labels(spark, run, landed, texts):
     rows = run(queries.quality_verdicts)
     assert all(tuple(row.values())[1:6] == brute_force.base_counts(texts[key]) for key, row in rows.items())
     judged = [label for label in landed["labels"] if not rows[label["doc_id"]]["base_failed"]]
     assert np.mean([rows[label["doc_id"]]["kept"] == label["quality"] for label in judged]) >= 0.98
 
+    measured = rows_of(with_statistics(read_corpus(spark, landed.path)))
+    expected = plain_models.robust_distances([row for row in measured if not rows[row["doc_id"]]["base_failed"]])
+    assert {key: rows[key]["distance"] for key in expected} == pytest.approx(expected, rel=0.01)
+    assert all(row["kept"] == (expected.get(key, np.inf) <= 15) for key, row in rows.items())
 
-def test_quality_scores_agree_with_labels_that_they_never_saw(run, landed):
+
+def test_quality_scores_agree_with_a_plain_model_and_labels_that_they_never_saw(spark, run, landed, texts):
     rows = run(queries.quality_scores)
     assert np.mean([rows[label["doc_id"]]["kept"] == label["quality"] for label in landed["labels"]]) >= 0.98
 
+    worded = with_statistics(read_corpus(spark, landed.path)).where("n_words > 0")
+    votes = values(worded.select("doc_id", *(labeller.vote().alias(labeller.name) for labeller in LABELLERS)))
+    expected = plain_models.quality_scores([texts[row[0]] for row in votes], [row[1:] for row in votes])
+    assert [rows[row[0]]["score"] for row in votes] == pytest.approx(expected, abs=1e-3)
+
 
-def test_toxicity_scores_rank_held_out_documents(run, landed):
+def test_toxicity_scores_rank_held_out_documents_without_their_labels(spark, run, landed, texts, tmp_path, monkeypatch):
+    networks, train = [], queries.train_toxicity
+    monkeypatch.setattr(queries, "train_toxicity", lambda *given: networks.append(train(*given)) or networks[-1])
     rows = run(queries.toxicity_scores)
     for key, row in rows.items():
         assert (row["held_out"], row["predicted"]) == (crc32(str(key).encode()) % 5 == 0, row["score"] >= 0.5)
     held_out = [label for label in landed["labels"] if rows[label["doc_id"]]["held_out"]]
     clean, toxic = ([rows[row["doc_id"]]["score"] for row in held_out if row["toxic"] == label] for label in (0, 1))
     assert np.greater.outer(toxic, clean).mean() >= 0.8
+    for key in values(held_out, "doc_id"):
+        assert rows[key]["score"] == pytest.approx(plain_models.toxicity(texts[key], networks[0]), abs=1e-4)
+
+    # The flipped labels are made up for the test.
+    flipped = [row | {"toxic": 1 - row["toxic"]} if row in held_out else row for row in landed["labels"]]
+    for name, table in (("labels", flipped), ("documents", landed["documents"])):
+        schema = pq.read_schema(f"{landed.path}/{name}.parquet")
+        pq.write_table(pa.Table.from_pylist(table, schema), tmp_path / f"{name}.parquet")
+    assert by_id(queries.toxicity_scores(spark, str(tmp_path))) == rows
 
 
 def test_piece_digests_are_those_of_the_library(run, texts):
@@ -76,11 +103,15 @@ def test_packed_checksums_are_those_of_the_library(spark, landed, texts):
     assert all(row["ids_crc32"] == crc32(ids[row["doc_id"]][row["start"] :][: row["length"]]) for row in pieces)
 
 
-def test_secret_findings_hold_every_known_form(run, texts):
+def test_secret_findings_hold_every_known_form_and_what_plain_chains_flag(spark, run, landed, texts):
+    evidence = plain_models.markov_evidence(values(corpus_samples(read_corpus(spark, landed.path))))
     for key, row in run(queries.secret_findings).items():
         known = ["{}:{}:{}".format(*span) for span in brute_force.known_secrets(texts[key])]
         assert row["base_sha256"] == digest(",".join(known)) and set(known) <= set(row["spans"].split(","))
         assert all(row[f"n_{kind}"] == ",".join(known).count(kind) for kind in ("assign", "access", "hex"))
+        tokens = re.finditer("[A-Za-z0-9+/_-]{16,}", texts[key])
+        flagged = [f"random:{token.start()}:{token.end()}" for token in tokens if evidence(token[0]) >= 10]
+        assert [span for span in row["spans"].split(",") if span.startswith("random")] == flagged
 
 
 @pytest.mark.filterwarnings("ignore:.*anyone can undo")
@@ -89,6 +120,7 @@ def test_pseudonyms_leave_no_address_and_change_no_other_document(run, texts):
         _, text, *counts = row.values()
         assert len(text) == len(texts[key]) and (text != texts[key]) == any(counts)
         assert not any("@" in word and word in text for word in texts[key].split())
+        assert not any(value in text for value in brute_force.personal_numbers(texts[key]))
 
 
 def test_near_copy_classes_equal_brute_force(run, texts):
