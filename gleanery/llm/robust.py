@@ -3,9 +3,10 @@
 The estimate is the mean and covariance of the most compact part of a stratum. It is found by concentration steps
 (Rousseeuw and Van Driessen, 1999): keep the points nearest to the present estimate, and estimate again from them.
 
-Every stratum has the same formula, whatever its size. The estimate of all points together is its prior, in the spirit
-of Boudt et al. (2020), and weighs as much as a fixed number of points, so it fades as the stratum grows. A coordinate
-on which the points agree would make the covariance singular; its variance is raised to the points' own counting noise.
+Every stratum has the same formula, whatever its size, in the spirit of Boudt et al. (2020). Its prior is the median of
+all points, with the estimate of how all points lie around their own strata's medians. The prior weighs as much as a
+fixed number of points, so it fades as the stratum grows. A coordinate on which the points agree would make the
+covariance singular; its variance is raised to the points' own counting noise.
 
 A step is one aggregation. Points are summed per stratum and ring of distance before the shuffle, and the inner rings
 make the next estimate, so no task ever sees the points of a stratum together.
@@ -18,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.operators.joins import Measured, lookup, measure
@@ -27,8 +28,6 @@ from gleanery.sources.scratch import materialize, release
 _RINGS_PER_DOUBLING = 8
 _REWEIGHTING_LEVEL = 0.975
 _ESTIMATE = "center array<double>, whitening array<array<double>>, log_determinant double"
-# The distance between the quartiles of a normal law, in standard deviations.
-_QUARTILE_SPAN = 1.349
 
 
 class Concentration(NamedTuple):
@@ -56,15 +55,19 @@ def fit_estimates(points: DataFrame, dimensions: int, method: Concentration = Co
     coordinates as ``noise``, and ``spread``, any value that differs between rows. It is read once.
     """
     # Clustered by stratum, with large ones split, each task's points add up to few sums in every step.
-    points = points.selectExpr("stratum", "point", "noise", "spread", "'' as whole").hint("rebalance", "stratum")
+    points = points.select("stratum", "point", "noise", "spread").hint("rebalance", "stratum")
     points = materialize(points, as_table=True)
-    prior = _by_quartiles(points, dimensions)
-    together = points.withColumn("stratum", F.col("whole"))
-    for overall in _concentrated(together, prior, method._replace(center_weight=0, shape_weight=1)).rows.collect():
-        root = np.linalg.inv(overall["whitening"])
-        prior = _Prior(np.array(overall["center"]), root @ root.T)
-    estimates = _concentrated(points, prior, method)
-    release(points)
+    center, noise = np.array(points.agg(*_medians_and_noise(dimensions)).first(), float)
+    prior, starts = _Prior(center, np.diag(noise)), _starts(points, dimensions)
+
+    centred = "zip_with(point, fit.center, (own, middle) -> own - middle) as point"
+    pooled = lookup(points, starts, ["stratum"], "spread").selectExpr("'' as stratum", centred, "noise", "spread")
+    pooled, on_its_own = materialize(pooled, as_table=True), method._replace(center_weight=0, shape_weight=1)
+    for estimate in _concentrated(pooled, _starts(pooled, dimensions), prior, on_its_own).rows.collect():
+        root = np.linalg.inv(estimate["whitening"])
+        prior = _Prior(center, root @ root.T)
+    estimates = _concentrated(points, starts, prior, method)
+    release(points, pooled)
     return estimates
 
 
@@ -92,29 +95,25 @@ def _consistency(kept: float, dimensions: int) -> float:
     return kept / _cube_root_law(dimensions + 2).cdf(edge ** (1 / 3))
 
 
-def _by_quartiles(points: DataFrame, dimensions: int) -> _Prior:
-    """A first, rough estimate of all points, coordinate by coordinate."""
-    axes = (
-        F.expr(f"array_append(percentile_approx(point[{axis}], array(0.25, 0.5, 0.75), 1000), avg(noise[{axis}]))")
-        for axis in range(dimensions)
-    )
-    low, middle, high, noise = np.array([found or (0, 0, 0, 1) for found in points.agg(*axes).first()], float).T
-    return _Prior(middle, np.diag(np.maximum(((high - low) / _QUARTILE_SPAN) ** 2, noise)))
+def _medians_and_noise(dimensions: int) -> list[Column]:
+    medians = (F.percentile_approx(F.col("point")[axis], 0.5, 1000) for axis in range(dimensions))
+    noise = (F.avg(F.col("noise")[axis]) for axis in range(dimensions))
+    return [F.array(*medians).alias("center"), F.array(*noise).alias("noise")]
 
 
-def _concentrated(points: DataFrame, prior: _Prior, method: Concentration) -> Measured:
-    """Steps from each stratum's medians, and then one that takes in every point that its estimate does not flag.
+def _starts(points: DataFrame, dimensions: int) -> Measured:
+    """Each stratum's first ``fit``, which measures from its medians in units of its noise."""
+    by_noise = "transform(noise, (own, i) -> transform(noise, (other, j) -> if(i = j, 1 / sqrt(own), 0)))"
+    fit = f"struct(center, {by_noise} as whitening, double('inf') as log_determinant) as fit"
+    starts = points.groupBy("stratum").agg(*_medians_and_noise(dimensions))
+    return measure(starts.selectExpr("stratum", fit, "true as moved"), F.count("*"), as_table=True)
+
+
+def _concentrated(points: DataFrame, fits: Measured, prior: _Prior, method: Concentration) -> Measured:
+    """Steps from each stratum's first fit, and then one that takes in every point that its estimate does not flag.
 
     The prior bounds the determinant from below, and only a step that lowers it by the tolerance is taken. So they end.
     """
-    axes = range(len(prior.center))
-    starts = points.groupBy("stratum").agg(
-        F.array(*(F.percentile_approx(F.col("point")[axis], 0.5, 1000) for axis in axes)).alias("center"),
-        F.array(*(F.avg(F.col("noise")[axis]) for axis in axes)).alias("noise"),
-    )
-    by_noise = "transform(noise, (own, i) -> transform(noise, (other, j) -> if(i = j, 1 / sqrt(own), 0)))"
-    start = f"struct(center, {by_noise} as whitening, double('inf') as log_determinant) as fit"
-    fits = measure(starts.selectExpr("stratum", start, "true as moved"), F.count("*"))
     while fits.totals[0]:
         moved = f"nvl(fit.log_determinant - next.log_determinant >= {method.tolerance}, false)"
         stepped = fits.rows.join(_step(points, fits, prior, method, is_last=False), "stratum", "left")

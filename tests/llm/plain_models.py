@@ -59,13 +59,16 @@ def robust_distances(rows):
         noise = [(4 if part == "repeat_words" else 0.25) / whole for part, whole in zip(parts, wholes)]
         return [*point, log(row["word_chars"] / row["n_words"])], [*noise, 1 / row["word_chars"]]
 
-    points, noise = np.array([described(row) for row in rows]).swapaxes(0, 1)
-    low, middle, high = np.quantile(points, [0.25, 0.5, 0.75], axis=0, method="inverted_cdf")
-    rough = middle, np.diag(np.maximum(((high - low) / 1.349) ** 2, noise.mean(axis=0)))
-    prior, found = robust_estimate(points, noise, rough, 0, 1), {}
-    for own in grouped(rows, "lang", "source").values():
-        points, noise = np.array([described(row) for row in own]).swapaxes(0, 1)
-        distances = squared_distances(points, *robust_estimate(points, noise, prior, 8, 100))
+    def medians(points):
+        return np.quantile(points, 0.5, axis=0, method="inverted_cdf")
+
+    strata = grouped(rows, "lang", "source").values()
+    points, noise = zip(*(np.array([described(row) for row in own]).swapaxes(0, 1) for own in strata))
+    rough = medians(np.vstack(points)), np.diag(np.vstack(noise).mean(axis=0))
+    _, pooled = robust_estimate(np.vstack([own - medians(own) for own in points]), np.vstack(noise), rough, 0, 1)
+    found = {}
+    for own, *stratum in zip(strata, points, noise):
+        distances = squared_distances(stratum[0], *robust_estimate(*stratum, (rough[0], pooled), 1, 100))
         found |= {row["doc_id"]: sqrt(distance) for row, distance in zip(own, distances)}
     return found
 
