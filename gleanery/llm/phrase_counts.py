@@ -33,10 +33,13 @@ from gleanery.sources.storage import Folder
 UNKNOWN_LANGUAGE = "und"
 
 # What ends a piece of text. No phrase reaches across it.
-_STOP = r"[.,;:!?\x0A-\x0D]"
+_STOPS = b".,;:!?\n\v\f\r"
+_STOPS_AS_LINE_FEEDS = bytes.maketrans(_STOPS, b"\n" * len(_STOPS))
 _COUNTERS = "lang string, phrase string, start tinyint, count bigint"
 _NEVER = np.iinfo(np.int8).max
 _SLICE_SIZE = 8 << 20
+# Counters come summed by slice, so nearly every one would miss the small hash map that Spark tries first.
+_MANY_KEYS = {"spark.sql.codegen.aggregate.map.twolevel.enabled": "false"}
 
 
 @dataclass(frozen=True)
@@ -69,7 +72,7 @@ def frequent_phrases(docs: DataFrame, counting: Counting = Counting()) -> DataFr
     spark = docs.sparkSession
     timetable = np.full((counting.max_words - 1, 1 << counting.slot_bits), _NEVER, np.int8)
     counters, step, end = empty_table(spark, _COUNTERS), 0, counting.shards
-    with frugal_disk(spark):
+    with frugal_disk(spark), overridden(spark, _MANY_KEYS):
         folder = Folder(spark, scratch_folder(spark, "shards"))
         shards = _dealt(docs, counting.shards, f"{folder.path}/texts")
         while step < end:
@@ -103,10 +106,10 @@ def _scanned(shard: DataFrame, step: int, timetable: Broadcast, counting: Counti
     """The occurrences in a shard of the phrases that are active in ``step``, with the step of their ``start``."""
 
     def count(runs: _Runs) -> Iterator[pa.RecordBatch]:
-        starts = np.zeros(len(runs.room), np.int8)
+        starts, slots = np.zeros(len(runs.room), np.int8), runs.slots(counting.slot_bits)
         for length in range(counting.max_words + 1):
             if length > 1:
-                reached = timetable.value[length - 2, runs.slots(length - 1, counting.slot_bits)]
+                reached = timetable.value[length - 2].take(next(slots))
                 starts = np.maximum(reached, np.roll(reached, -1))
             active = (runs.room >= length) & (starts <= step) & (starts > step - counting.shards)
             yield from runs.tallies(np.flatnonzero(active), length, starts)
@@ -127,9 +130,8 @@ def _frequent_slots(counters: DataFrame, counting: Counting) -> np.ndarray:
     """The places in the timetable of the counters that have reached the threshold. They travel as a bitmap."""
 
     def locate(runs: _Runs) -> Iterator[pa.RecordBatch]:
-        for length in range(1, counting.max_words):
-            slots = runs.slots(length, counting.slot_bits)[runs.room >= length]
-            yield pa.record_batch({"slot": length - 1 << counting.slot_bits | slots})
+        for length, slots in zip(range(1, counting.max_words), runs.slots(counting.slot_bits)):
+            yield pa.record_batch({"slot": length - 1 << counting.slot_bits | slots[runs.room >= length]})
 
     frequent = counters.where(f"count >= {counting.min_count} and size(split(phrase, ' ')) < {counting.max_words}")
     slots = _mapped(frequent.select("lang", "phrase"), locate, "slot bigint")
@@ -151,11 +153,19 @@ def _mapped(texts: DataFrame, work: Callable[[_Runs], Iterator[pa.RecordBatch]],
     return texts.mapInArrow(each_slice, schema)
 
 
+def _pieces(texts: pa.Array) -> pa.ListArray:
+    """Translating the bytes and splitting at one of them is many times faster than splitting at a pattern."""
+    *layout, content = texts.buffers()
+    content = pa.py_buffer(content.to_pybytes().translate(_STOPS_AS_LINE_FEEDS))
+    lines = pa.Array.from_buffers(texts.type, len(texts), [*layout, content], offset=texts.offset)
+    return pc.split_pattern(lines, "\n")
+
+
 class _Runs:
     """The words of some texts, laid end to end. ``room`` says how long a phrase that starts at each of them can be."""
 
     def __init__(self, languages: pa.Array, texts: pa.Array):
-        pieces = pc.split_pattern_regex(pc.ascii_lower(texts), _STOP)
+        pieces = _pieces(pc.ascii_lower(texts))
         self._words, languages = split_words(pieces.flatten()), languages.dictionary_encode()
         owners = self._words.owners
         self._names = languages.dictionary
@@ -163,12 +173,13 @@ class _Runs:
         self._hashes = string_hashes(self._words.vocabulary)[self._words.codes]
         self.room = self._words.bounds[owners + 1] - np.arange(len(owners))
 
-    def slots(self, length: int, bits: int) -> np.ndarray:
-        """The hash slot of the ``length`` words from each place, in their language."""
-        hashes = string_hashes(self._names)[self._languages]
-        for shift in range(length):
-            hashes = mixed(hashes, np.roll(self._hashes, -shift))
-        return (hashes >> np.uint64(64 - bits)).view(np.int64)
+    def slots(self, bits: int) -> Iterator[np.ndarray]:
+        """The hash slot, in its language, of the one word at each place; then of the two words from it, and so on."""
+        hashes, following = string_hashes(self._names)[self._languages], self._hashes
+        while True:
+            hashes = mixed(hashes, following)
+            yield (hashes >> np.uint64(64 - bits)).view(np.int64)
+            following = np.roll(following, -1)
 
     def tallies(self, places: np.ndarray, length: int, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
         """Counters for the phrases of ``length`` words at ``places``. Only the distinct ones are spelt out."""
