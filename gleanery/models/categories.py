@@ -12,19 +12,19 @@ from gleanery.operators.joins import lookup
 from gleanery.sources.scratch import materialize, materialize_with
 
 
-def classify_products(products: DataFrame, min_share: float = 0.1) -> Evaluated:
+def classify_products(products: DataFrame, idle_share: float = 0.1) -> Evaluated:
     """Learn from the categorised ``products``, which have distinct ids, and predict a leaf for all of them.
 
-    Each clue votes for the leaves that hold at least ``min_share`` of its products, the more strongly the surer it
-    is. The error is the share of held-out products that get another leaf than their own. The baseline, which also
-    serves products without a telling clue, always names the most common leaf.
+    Each clue votes for a leaf by how far that leaf's share of its products exceeds ``idle_share``. A vote grows from
+    nothing without a step, and a clue has only a few. The error is the share of held-out products that get another leaf
+    than their own. The baseline, which also serves products without a telling clue, always names the most common leaf.
     """
     labelled = products.withColumn("leaf", known_leaf(F.col("category"))).drop("category")
     labelled = materialize(labelled.withColumn("split", split_by_id("leaf")))
     train = labelled.where("split = 'train'")
     most_common = train.groupBy("leaf").count().agg(F.expr("max(struct(count, leaf)).leaf")).first()[0]
 
-    ballots = lookup(explode_clues(labelled, ["id"]), _votes(train, min_share), ["clue"], "id")
+    ballots = lookup(explode_clues(labelled, ["id"]), _votes(train, idle_share), ["clue"], "id")
     tallies = ballots.groupBy("id", "leaf").agg(F.sum("weight").alias("weight"))
     winners = tallies.groupBy("id").agg(F.expr("max(struct(weight, leaf)).leaf as winner"))
     predicted = labelled.join(winners, "id", "left").select(
@@ -35,11 +35,11 @@ def classify_products(products: DataFrame, min_share: float = 0.1) -> Evaluated:
     return Evaluated(*materialize_with(predicted, *errors))
 
 
-def _votes(train: DataFrame, min_share: float) -> DataFrame:
+def _votes(train: DataFrame, idle_share: float) -> DataFrame:
     """The ``weight`` of each clue's vote for a leaf. Weights are integers, so their sums do not depend on order."""
     pairs = materialize(explode_clues(train, ["leaf"]).groupBy("clue", "leaf").count())
-    totals = pairs.groupBy("clue").agg(F.sum("count").alias("total")).where("total > 1")
+    totals = pairs.groupBy("clue").agg(F.sum("count").alias("total"))
     # Two imagined dissenters keep a rare clue from seeming sure.
     shares = lookup(pairs, totals, ["clue"], "leaf").withColumn("share", F.expr("count / (total + 2)"))
-    telling = shares.where(F.col("share") >= min_share)
-    return telling.selectExpr("clue", "leaf", "bigint(-1e6 * ln(1 - share)) as weight")
+    weight = f"bigint(1e6 * ln((1 - {idle_share}) / (1 - share))) as weight"
+    return shares.selectExpr("clue", "leaf", weight).where("weight > 0")

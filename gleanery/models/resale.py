@@ -4,7 +4,7 @@ The logarithm of the price is taken to be the level of the zone plus what the ho
 rooms and all the words of its title, such as "penthouse" or "ground floor". What a word says is learnt by
 grouping and applied by joining, so there is no vocabulary to collect or to cut off.
 
-Every training row counts in its zone's median. Two kinds teach nothing else, as explained at the constants below.
+Every training row counts, the less the more it looks like a typing error and the thinner its zone is.
 """
 
 from __future__ import annotations
@@ -26,11 +26,8 @@ from gleanery.operators.listings.zones import province
 from gleanery.operators.medians import exact_medians
 from gleanery.sources.scratch import materialize, materialize_with
 
-# A price this far from what is expected, about a factor of five, is taken for a typing error and teaches nothing.
-# Nor can traits move a prediction further, however many words a title has.
-_MAX_LOG_GAP = 1.6
-# A zone's median says something about a home's traits only if it is made of several homes.
-_TEACHES_TRAITS = f"split = 'train' and n >= 3 and abs(premium) < {_MAX_LOG_GAP}"
+# A price this far from what is expected, about a factor of three, is as likely a typing error as not.
+_DOUBTFUL_GAP = 1.1
 # For how many listings the level of the wider area counts in the level of a province or a zone.
 _PRIOR_WEIGHT = 0.3
 # So many imagined homes without any premium keep a rare word from counting for much.
@@ -62,7 +59,7 @@ def predict_resale_prices(valid: DataFrame, test_from: date) -> Evaluated:
     homes = _with_traits(homes.withColumn("premium", F.expr("ln(price_sqm / median)")))
     homes = materialize(homes.select(*shown, "zone", province("zone").alias("province"), "median", "n", "traits"))
     homes = _with_level(homes.withColumn("level", F.lit(log(overall))), "province", expected="level")
-    homes = _with_level(homes, "zone", expected="if(n >= 3, ln(median), level)")
+    homes = _with_level(homes, "zone", expected="ln(median) + (level - ln(median)) / (n * n)")
     predicted = materialize(
         homes.selectExpr(*shown, "exp(level + traits) as predicted_sqm", f"nvl(median, {overall!r}d) as baseline")
     )
@@ -75,30 +72,40 @@ def _with_traits(homes: DataFrame) -> DataFrame:
     """Add ``traits``: the home's expected ``premium`` over its zone, by a regression on its size and its wording."""
     described = homes.withColumns({"words": lower_words("title"), "traits": F.lit(0.0)}).drop("title")
     described = described.withColumns({name: F.expr(trait) for name, trait in _SIZE_TRAITS.items()})
-    described, examples = materialize_with(described, F.expr(f"count_if({_TEACHES_TRAITS} and premium != 0)"))
+    # A home is part of its zone's median, and alone in a zone it shows nothing about its traits.
+    weight = F.expr(f"if(split = 'train', (1 - 1 / n) * {_trust('premium')}, 0)")
+    described = described.withColumn("weight", weight)
+    described, examples = materialize_with(described, F.expr("count_if(weight > 0 and premium != 0)"))
     stages = [
         VectorAssembler(inputCols=["wording", *_SIZE_TRAITS], outputCol="features"),
-        LinearRegression(labelCol="gap", regParam=0.001, solver="normal"),
+        LinearRegression(labelCol="gap", weightCol="weight", regParam=0.001, solver="normal"),
     ]
     for _ in range(_SWEEPS if examples > 1 else 0):
-        worded = _with_wording(described.withColumn("gap", F.expr(f"if({_TEACHES_TRAITS}, premium - traits, null)")))
+        worded = _with_wording(described.withColumn("gap", F.expr("if(weight > 0, premium - traits, null)")))
         fitted = Pipeline(stages=stages).fit(worded.where("gap is not null")).transform(worded)
         described = fitted.withColumn("traits", F.expr("traits + prediction")).select(described.columns)
-    return described.withColumn("traits", F.expr(f"least(greatest(traits, -{_MAX_LOG_GAP}), {_MAX_LOG_GAP})"))
+    # Ever more words in a title add ever less.
+    return described.withColumn("traits", F.asinh("traits"))
+
+
+def _trust(gap: str) -> str:
+    """SQL for a weight that is about 1 for a small ``gap`` between logarithms, and fades smoothly for a large one."""
+    return f"1 / (1 + pow(({gap}) / {_DOUBTFUL_GAP}, 8))"
 
 
 def _with_wording(homes: DataFrame) -> DataFrame:
     """Add ``wording``: the sum, over a home's ``words``, of the mean ``gap`` of the homes that use the word."""
-    mentions = homes.select(*LISTING_KEY, "gap", F.explode("words").alias("word"))
+    mentions = homes.select(*LISTING_KEY, "gap", "weight", F.explode("words").alias("word"))
     effects = mentions.where("gap is not null").groupBy("word")
-    effects = effects.agg(F.expr(f"sum(gap) / (count(*) + {_WORD_PRIOR}) as effect"))
+    effects = effects.agg(F.expr(f"sum(weight * gap) / (sum(weight) + {_WORD_PRIOR}) as effect"))
     titles = lookup(mentions, effects, ["word"], "id").groupBy(*LISTING_KEY).agg(F.sum("effect").alias("wording"))
     return materialize(homes.join(titles.hint("merge"), list(LISTING_KEY), "left").fillna(0.0, ["wording"]))
 
 
 def _with_level(homes: DataFrame, area: str, expected: str) -> DataFrame:
     """Move ``level`` towards what the training homes of each ``area`` show, the further the more of them there are."""
-    believable = homes.where(f"split = 'train' and abs(ln(price_sqm) - traits - {expected}) < {_MAX_LOG_GAP}")
-    shift = F.expr(f"sum(ln(price_sqm) - traits - level) / (count(*) + {_PRIOR_WEIGHT}) as shift")
-    shifted = lookup(homes, believable.groupBy(area).agg(shift), [area], "id", "left")
+    trust = F.expr(_trust(f"ln(price_sqm) - traits - ({expected})"))
+    weighed = homes.where("split = 'train'").withColumn("trust", trust)
+    shift = F.expr(f"sum(trust * (ln(price_sqm) - traits - level)) / (sum(trust) + {_PRIOR_WEIGHT}) as shift")
+    shifted = lookup(homes, weighed.groupBy(area).agg(shift), [area], "id", "left")
     return shifted.withColumn("level", F.expr("level + nvl(shift, 0)")).drop("shift")
