@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.operators.joins import Measured, lookup, measure
@@ -119,10 +119,8 @@ def find_adverts(pages: DataFrame, market: str | None = None, limit_pages: bool
 
 def admit_adverts(store: ListingStore, adverts: Measured, responses: DataFrame) -> IngestRun:
     """The second half of an ingest: give the unseen ``adverts`` their zones and store them."""
-    written = Observation()
-    new = attach_zones(store.masters.unseen(adverts), responses)
-    added = store.masters.append(new.observe(written, F.count("*").alias("rows")))
-    run = IngestRun(adverts.totals[0], written.get["rows"], added)
+    added = store.masters.append(attach_zones(store.masters.unseen(adverts), responses))
+    run = IngestRun(adverts.totals[0], added.count(), added)
     log.info("%s", run)
     return run
 

@@ -64,7 +64,7 @@ def test_baskets_are_allowed_and_the_cheapest(spark, spoil, effort):
 
 @pytest.fixture
 def passes(spark, monkeypatch):
-    """For each pass of a search: the scratch tables that exist, the size of its plan, and the pieces in its frontier."""
+    """For each pass of a search: the number of scratch tables, the size of its plan, and its frontier."""
     seen, advance, scratch = [], planning._Frontier.advance, Path(shared_folder(spark).removeprefix("file:"))
 
     def watched(frontier):
@@ -86,7 +86,7 @@ def test_easy_scenarios_are_answered_while_a_hard_one_is_searched_from_a_flat_fr
     scenarios = frame(spark, "scenarios", [{"scenario_id": n, "store_id": 1} | s for n, s in enumerate([exact, easy])])
 
     pool, reports = candidate_pool(frame(spark, "products", products)), []
-    final = cheapest_baskets(scenarios, pool, budget=20, interim=reports.append, width=1)
+    final = cheapest_baskets(scenarios, pool, budget=4, interim=reports.append, width=1)
     assert [values(report, "scenario_id", "status") for report in reports] == [[(0, "searching"), (1, "optimal")]]
     costs = [(row["scenario_id"], pytest.approx(cheapest_cost(row, rows_of(pool)), 1e-4)) for row in rows_of(scenarios)]
     assert values(final, "scenario_id", "cost") == costs
