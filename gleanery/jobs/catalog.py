@@ -169,12 +169,6 @@ def find_pending(store: CatalogStore, sitemaps: DataFrame, products: DataFrame |
     return sitemap_rules.pending_codes(listed, stored)
 
 
-def parse_once(fetch_log: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Parse payloads into a stored table that has each once, and keeps the raw body only of the rejected ones."""
-    parsed = payloads.parse_payloads(fetch_log.select("seq", "code", "status", "body"), vocabulary)
-    return materialize(parsed.withColumn("body", F.expr("if(reason is null, null, body)")).distinct())
-
-
 def parse_pending(pending: Measured, fetch_log: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The parsed payloads of the pending codes.
 
@@ -186,8 +180,8 @@ def parse_pending(pending: Measured, fetch_log: DataFrame, vocabulary: Vocabular
         return lookup(rows, pending, ["code"], "seq", "left_semi")
 
     if pending.is_small:
-        return parse_once(wanted(fetch_log), vocabulary)
-    return materialize(wanted(parse_once(fetch_log, vocabulary)))
+        return payloads.parse_once(wanted(fetch_log), vocabulary)
+    return materialize(wanted(payloads.parse_once(fetch_log, vocabulary)))
 
 
 def store_products(store: CatalogStore, parsed: DataFrame, pending_count: int) -> CatalogRun:

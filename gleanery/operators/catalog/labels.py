@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -61,6 +62,9 @@ IGNORED_FRAGMENTS = (
     "valori nutritivi", "vit", "vnr", "zinco",
 )
 
+# So many of a run's commonest labels, of up to so many characters, are resolved ahead and travel with the tasks.
+KNOWN_LABELS, _KNOWN_LENGTH = 20_000, 100
+
 _CLEAN = "[a-z0-9]+( [a-z0-9]+)*"
 
 
@@ -117,6 +121,30 @@ def match_labels(rows: DataFrame, labels: Column, vocabulary: Vocabulary) -> Dat
     return with_computed(ruled.withColumn("_closest", closest), matches=matches).select(*rows.columns, "matches")
 
 
+def match_distinct_labels(
+    rows: DataFrame, labels: Column, vocabulary: Vocabulary, limit: int = KNOWN_LABELS
+) -> DataFrame:
+    """What ``match_labels`` gives for stored ``rows``, with each distinct label resolved once and then looked up.
+
+    The ``limit`` commonest labels make a hash table of bounded size, which is a constant of the plan. Only a row with
+    some other label goes through the rules itself, so no cell is shuffled in any case.
+    """
+    cells = rows.select(F.explode(labels).alias("label")).where(F.length("label") <= _KNOWN_LENGTH)
+    commonest = cells.groupBy("label").count().orderBy(F.desc("count"), "label").limit(limit)
+    resolved = normalize_labels(commonest, vocabulary).select(F.hash("label"), "label", "nutrient", "method").collect()
+    slots = [{} for _ in range(len(resolved) + 1)]
+    for code, label, nutrient, method in resolved:
+        slots[code % len(slots)][label] = {"nutrient": nutrient, "method": method}
+    table = F.from_json(F.lit(json.dumps(slots)), "array<map<string, struct<nutrient: string, method: string>>>")
+
+    def recalled(label: Column) -> Column:
+        return table[F.pmod(F.hash(label), F.lit(len(slots)))][label]
+
+    looked_up = with_computed(rows, _known=F.transform(labels, recalled))
+    ruled = match_labels(looked_up, F.when(F.exists("_known", F.isnull), labels), vocabulary)
+    return ruled.select(*rows.columns, F.coalesce("matches", "_known").alias("matches"))
+
+
 def _match(nutrient: str, method: str) -> str:
     return f"struct({nutrient} as nutrient, '{method}' as method)"
 

@@ -16,8 +16,9 @@ from gleanery.functions.html_pages import Selector, select_elements
 from gleanery.functions.json_objects import json_object, member, typed_object
 from gleanery.functions.numbers import extract_quantity, price_per_kg
 from gleanery.functions.text import trim
-from gleanery.operators.catalog.labels import NUTRIENTS, Vocabulary, match_labels
+from gleanery.operators.catalog.labels import NUTRIENTS, Vocabulary, match_distinct_labels, match_labels
 from gleanery.operators.keyed import last_per_key
+from gleanery.sources.scratch import materialize
 
 # How a payload marks its structured nutrition table (by type) and its HTML one (by label).
 STRUCTURED_TYPE = "SPM_VALORI_NUTRIZIONALI"
@@ -130,7 +131,9 @@ def _html_rows(html: Column) -> Column:
     return F.filter(F.transform(table["cells"], label_and_value), lambda row: row["value"].rlike("[0-9]"))
 
 
-def with_readings(payloads: DataFrame, vocabulary: Vocabulary = Vocabulary()) -> DataFrame:
+def with_readings(
+    payloads: DataFrame, vocabulary: Vocabulary = Vocabulary(), match: Callable[..., DataFrame] = match_labels
+) -> DataFrame:
     """Turn ``cells`` into ``readings``, each with its ``nutrient`` and ``amount``; list the ``unrecognised`` labels.
 
     HTML tables often give kilojoules beside the label and kilocalories on the next row, without a label. Such a
@@ -150,7 +153,7 @@ def with_readings(payloads: DataFrame, vocabulary: Vocabulary = Vocabulary()) ->
         return cell.withField("amount", amount.when(F.isnotnull(nutrient), extract_quantity(text, "g")))
 
     unrecognised = F.expr("filter(cells.label, (label, n) -> matches[n].method = 'unrecognised')")
-    matched = match_labels(payloads, F.col("cells.label"), vocabulary).withColumn("unrecognised", unrecognised)
+    matched = match(payloads, F.col("cells.label"), vocabulary).withColumn("unrecognised", unrecognised)
     return with_computed(matched, readings=F.transform(named, with_amount)).drop("cells", "matches")
 
 
@@ -169,14 +172,36 @@ def with_nutrition(payloads: DataFrame) -> DataFrame:
 
 def parse_payloads(fetch_log: DataFrame, vocabulary: Vocabulary = Vocabulary()) -> DataFrame:
     """Every payload with its header and nutrients or, if it yields no product, with the ``reason``."""
+    cells = with_cells(open_payloads(fetch_log), suffices=_sure_amount(vocabulary))
+    return _concluded(with_readings(cells, vocabulary))
+
+
+def parse_once(fetch_log: DataFrame, vocabulary: Vocabulary = Vocabulary()) -> DataFrame:
+    """The same as a stored table that has each payload once, and keeps the raw body only of the rejected ones.
+
+    The cells are stored on the way, so that each distinct label needs to be resolved only once.
+    """
+    is_sure = _sure_amount(vocabulary)
+    cells = with_cells(open_payloads(fetch_log.select("seq", "code", "status", "body")), suffices=is_sure)
+    in_doubt = F.when(F.isnull("reason") & F.exists("cells", is_sure), None).otherwise(F.col("body"))
+    cells = materialize(cells.withColumn("body", in_doubt))
+    parsed = _concluded(with_readings(cells, vocabulary, match_distinct_labels))
+    return materialize(parsed.withColumn("body", F.expr("if(reason is null, null, body)")).distinct())
+
+
+def _sure_amount(vocabulary: Vocabulary) -> Callable[[Column], Column]:
+    """A test of whether a table row gives grams of a nutrient, which needs no more than the dictionary."""
     weighed = {label for nutrient in NUTRIENTS for label in vocabulary.sure_labels(nutrient)}
     weighed = sorted(weighed.difference(vocabulary.sure_labels("energy")))
 
     def gives_an_amount(row: Column) -> Column:
         return F.lower(row["label"]).isin(weighed) & F.isnotnull(extract_quantity(row["value"], "g"))
 
-    cells = with_cells(open_payloads(fetch_log), suffices=gives_an_amount)
-    parsed = with_nutrition(with_readings(cells, vocabulary))
+    return gives_an_amount
+
+
+def _concluded(read: DataFrame) -> DataFrame:
+    parsed = with_nutrition(read)
     return parsed.withColumn("reason", F.expr("coalesce(reason, if(source is null, 'no_nutrients', null))"))
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.dates import utc_hour
-from gleanery.jobs.catalog import CatalogStore, parse_once
+from gleanery.jobs.catalog import CatalogStore
 from gleanery.operators.catalog.labels import Vocabulary
-from gleanery.operators.catalog.payloads import MAX_ATTEMPTS, rejected
+from gleanery.operators.catalog.payloads import MAX_ATTEMPTS, parse_once, rejected
 from gleanery.operators.catalog.products import catalog_rows
 from gleanery.session import together
 from gleanery.sources.exports import revise_report
