@@ -9,6 +9,9 @@ from gleanery.operators.keyed import deal_out, unseen
 from gleanery.sources.history import conform, empty_table
 from gleanery.sources.storage import Folder
 
+# On a mounted disk, Hadoop would write a hidden checksum file beside every file, which doubles their number.
+_NO_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write Parquet, and return the rows as stored."""
@@ -53,4 +56,5 @@ def write_named_texts(rows: DataFrame, path: str, name: Column, text: Column, sh
     folder has to list all of them.
     """
     texts = rows.select((F.crc32(name) % shards).alias("shard"), name.alias("export"), text.alias("value"))
-    Folder(rows.sparkSession, path).replace(deal_out(texts, "shard").write.partitionBy("shard", "export").text)
+    writer = deal_out(texts, "shard").write.options(**_NO_SIDE_FILES).partitionBy("shard", "export")
+    Folder(rows.sparkSession, path).replace(writer.text)
