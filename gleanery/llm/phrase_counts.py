@@ -9,12 +9,16 @@ Active phrases are not listed. A task derives each phrase's first step from a *t
 hash slot when a subphrase first reached the threshold. A slot that two subphrases share can only start a phrase
 earlier than necessary, and it is still counted for exactly one circle, under its own words. A crowded timetable
 therefore costs pruning, and never a count.
+
+Most counters stand at 1, and a row for each would cost far more than its words. So the phrases are dealt into *parts*
+by their hash, and those that agree in part, language, first step and count travel as the lines of one row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +29,7 @@ from pyspark.sql import functions as F
 
 from gleanery.llm.frames import frugal_disk, slices
 from gleanery.llm.words import mixed, split_words, string_hashes
-from gleanery.session import overridden
+from gleanery.session import overridden, shuffle_tasks
 from gleanery.sources.history import empty_table
 from gleanery.sources.scratch import materialize, release, scratch_folder
 from gleanery.sources.storage import Folder
@@ -35,11 +39,11 @@ UNKNOWN_LANGUAGE = "und"
 # What ends a piece of text. No phrase reaches across it.
 _STOPS = b".,;:!?\n\v\f\r"
 _STOPS_AS_LINE_FEEDS = bytes.maketrans(_STOPS, b"\n" * len(_STOPS))
-_COUNTERS = "lang string, phrase string, start tinyint, count bigint"
+_COUNTERS = "part bigint, lang string, start tinyint, count bigint, phrases string"
 _NEVER = np.iinfo(np.int8).max
 _SLICE_SIZE = 8 << 20
-# Counters come summed by slice, so nearly every one would miss the small hash map that Spark tries first.
-_MANY_KEYS = {"spark.sql.codegen.aggregate.map.twolevel.enabled": "false"}
+# There is a part for every so many bytes of text, which bounds the distinct phrases that a task has to hold.
+_PART_SIZE = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -61,7 +65,7 @@ class Counting:
 
 
 def frequent_phrases(docs: DataFrame, counting: Counting = Counting()) -> DataFrame:
-    """A stored table of ``lang``, ``phrase`` and ``count`` for every frequent word and phrase, joined by spaces.
+    """``lang``, ``phrase`` and ``count`` for every frequent word and phrase, joined by spaces. The result is stored.
 
     A to Z are lower-cased. Texts are cut into pieces at stops and line ends, and pieces into words at spaces and tabs.
     Overlapping occurrences all count. The empty phrase has the number of all words of its language.
@@ -72,12 +76,13 @@ def frequent_phrases(docs: DataFrame, counting: Counting = Counting()) -> DataFr
     spark = docs.sparkSession
     timetable = np.full((counting.max_words - 1, 1 << counting.slot_bits), _NEVER, np.int8)
     counters, step, end = empty_table(spark, _COUNTERS), 0, counting.shards
-    with frugal_disk(spark), overridden(spark, _MANY_KEYS):
+    with frugal_disk(spark):
         folder = Folder(spark, scratch_folder(spark, "shards"))
-        shards = _dealt(docs, counting.shards, f"{folder.path}/texts")
+        shards, size = _dealt(docs, counting.shards, f"{folder.path}/texts")
+        parts = max(size // _PART_SIZE + 1, shuffle_tasks(spark))
         while step < end:
             shared = spark.sparkContext.broadcast(timetable)
-            counted = _scanned(shards.where(F.col("shard") == step % counting.shards), step, shared, counting)
+            counted = _scanned(shards.where(F.col("shard") == step % counting.shards), step, shared, parts, counting)
             earlier, counters = counters, materialize(_added(counters, counted, step, counting), as_table=True)
             release(earlier)
             shared.destroy()
@@ -86,55 +91,94 @@ def frequent_phrases(docs: DataFrame, counting: Counting = Counting()) -> DataFr
             if len(slots := slots[timetable.flat[slots] == _NEVER]):
                 timetable.flat[slots], end = step, step + counting.shards
         folder.discard()
-    return counters.drop("start")
+    return counters.select("lang", F.explode(F.split("phrases", "\n")).alias("phrase"), "count")
 
 
-def _dealt(docs: DataFrame, shards: int, path: str) -> DataFrame:
-    """The texts, stored in a folder per ``shard`` so that a step reads only its own."""
+def _dealt(docs: DataFrame, shards: int, path: str) -> tuple[DataFrame, int]:
+    """The texts, stored in a folder per ``shard`` so that a step reads only its own; and their number of bytes."""
     texts = docs.where("text != ''").select(
         F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"),
         "text",
+        F.octet_length("text").alias("size"),
         (F.monotonically_increasing_id() % shards).alias("shard"),
     )
     # With a writer for each shard, the texts need not be sorted.
     with overridden(docs.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(shards + 1)}):
         texts.write.partitionBy("shard").parquet(path)
-    return docs.sparkSession.read.schema(texts.schema).parquet(path)
+    stored = docs.sparkSession.read.schema(texts.schema).parquet(path)
+    return stored, stored.agg(F.sum("size")).first()[0] or 0
 
 
-def _scanned(shard: DataFrame, step: int, timetable: Broadcast, counting: Counting) -> DataFrame:
+def _scanned(shard: DataFrame, step: int, timetable: Broadcast, parts: int, counting: Counting) -> DataFrame:
     """The occurrences in a shard of the phrases that are active in ``step``, with the step of their ``start``."""
 
     def count(runs: _Runs) -> Iterator[pa.RecordBatch]:
-        starts, slots = np.zeros(len(runs.room), np.int8), runs.slots(counting.slot_bits)
-        for length in range(counting.max_words + 1):
-            if length > 1:
-                reached = timetable.value[length - 2].take(next(slots))
+        starts = np.zeros(len(runs.room), np.int8)
+        for length, hashes in zip(range(counting.max_words + 1), runs.hashes()):
+            places = np.flatnonzero((runs.room >= length) & (starts <= step) & (starts > step - counting.shards))
+            if len(places):
+                yield runs.counters(places, length, hashes[places].view(np.int64) % parts, starts[places])
+            if 0 < length < counting.max_words:
+                reached = timetable.value[length - 1].take(_slots(hashes, counting))
                 starts = np.maximum(reached, np.roll(reached, -1))
-            active = (runs.room >= length) & (starts <= step) & (starts > step - counting.shards)
-            yield from runs.tallies(np.flatnonzero(active), length, starts)
 
     return _mapped(shard.select("lang", "text"), count, _COUNTERS)
 
 
 def _added(counters: DataFrame, counted: DataFrame, step: int, counting: Counting) -> DataFrame:
     """The counters after ``step``. One that has come full circle below the threshold is given up."""
-    is_finished = F.col("start") <= step - counting.shards
-    running = counters.where(~is_finished).union(counted).groupBy("lang", "phrase", "start")
-    running = running.agg(F.sum("count").alias("count"))
-    hopeful = running.where(f"count >= {counting.min_count} or start > {step + 1 - counting.shards}")
-    return hopeful.union(counters.where(is_finished))
+
+    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        phrases, counts = pa.array([], pa.string()), np.zeros(0, np.int64)
+        for batch in _gathered(batches, _PART_SIZE):
+            lines = pc.split_pattern(batch["phrases"].cast(pa.string()), "\n")
+            distinct = pa.concat_arrays([phrases, lines.flatten()]).dictionary_encode()
+            terms = np.append(counts, batch["count"].take(lines.value_parent_indices()))
+            phrases, counts = distinct.dictionary, np.zeros(len(distinct.dictionary), np.int64)
+            np.add.at(counts, distinct.indices.to_numpy(), terms)
+        hopeful = (counts >= counting.min_count) | (key[-1].as_py() > step + 1 - counting.shards)
+        if hopeful.any():
+            rows = _as_rows(pa.table({"count": counts[hopeful]}), phrases.filter(hopeful))
+            yield pa.record_batch([*(pa.repeat(own, len(rows[0])) for own in key), *rows], names=columns)
+
+    is_finished, columns = F.col("start") <= step - counting.shards, counted.columns
+    running = counters.where(~is_finished).union(counted).groupBy("part", "lang", "start")
+    return running.applyInArrow(add_up, _COUNTERS).union(counters.where(is_finished))
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``size`` bytes or more, so that the sums so far are seldom hashed again."""
+    waiting, filled = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        if (filled := filled + batch.nbytes) >= size:
+            yield pa.concat_batches(waiting)
+            waiting, filled = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _as_rows(keys: pa.Table, phrases: pa.Array) -> list[pa.Array]:
+    """The columns of the distinct ``keys``, and for each the lines of its ``phrases``."""
+    groups = keys.append_column("place", [np.arange(len(keys))]).group_by(keys.column_names, use_threads=False)
+    *distinct, places = (column.combine_chunks() for column in groups.aggregate([("place", "list")]).columns)
+    return [*distinct, pc.binary_join(pa.ListArray.from_arrays(places.offsets, phrases.take(places.values)), "\n")]
+
+
+def _slots(hashes: np.ndarray, counting: Counting) -> np.ndarray:
+    return (hashes >> np.uint64(64 - counting.slot_bits)).view(np.int64)
 
 
 def _frequent_slots(counters: DataFrame, counting: Counting) -> np.ndarray:
     """The places in the timetable of the counters that have reached the threshold. They travel as a bitmap."""
 
     def locate(runs: _Runs) -> Iterator[pa.RecordBatch]:
-        for length, slots in zip(range(1, counting.max_words), runs.slots(counting.slot_bits)):
-            yield pa.record_batch({"slot": length - 1 << counting.slot_bits | slots[runs.room >= length]})
+        for length, hashes in islice(enumerate(runs.hashes()), 1, counting.max_words):
+            slots = _slots(hashes[runs.room >= length], counting)
+            yield pa.record_batch({"slot": length - 1 << counting.slot_bits | pc.unique(slots).to_numpy()})
 
-    frequent = counters.where(f"count >= {counting.min_count} and size(split(phrase, ' ')) < {counting.max_words}")
-    slots = _mapped(frequent.select("lang", "phrase"), locate, "slot bigint")
+    frequent = counters.where(F.col("count") >= counting.min_count)
+    slots = _mapped(frequent.select("lang", "phrases"), locate, "slot bigint")
     bitmap = slots.groupBy(F.expr("slot div 64 as word")).agg(F.expr("bit_or(shiftleft(1L, int(slot % 64))) as bits"))
     words, bits = (column.to_numpy() for column in bitmap.toArrow().columns)
     marked = np.flatnonzero(np.unpackbits(bits.astype("<i8").view(np.uint8), bitorder="little"))
@@ -173,20 +217,19 @@ class _Runs:
         self._hashes = string_hashes(self._words.vocabulary)[self._words.codes]
         self.room = self._words.bounds[owners + 1] - np.arange(len(owners))
 
-    def slots(self, bits: int) -> Iterator[np.ndarray]:
-        """The hash slot, in its language, of the one word at each place; then of the two words from it, and so on."""
+    def hashes(self) -> Iterator[np.ndarray]:
+        """The hash of the language at each place; then with the one word there, with the two from there, and so on."""
         hashes, following = string_hashes(self._names)[self._languages], self._hashes
         while True:
-            hashes = mixed(hashes, following)
-            yield (hashes >> np.uint64(64 - bits)).view(np.int64)
-            following = np.roll(following, -1)
+            yield hashes
+            hashes, following = mixed(hashes, following), np.roll(following, -1)
 
-    def tallies(self, places: np.ndarray, length: int, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """Counters for the phrases of ``length`` words at ``places``. Only the distinct ones are spelt out."""
+    def counters(self, places: np.ndarray, length: int, parts: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
+        """The counters of the phrases of ``length`` words at ``places``. Only the distinct ones are spelt out."""
+        keys = {"part": parts, "lang": self._languages[places], "start": starts}
         words = {f"word_{shift}": self._words.codes[places + shift] for shift in range(length)}
-        found = pa.table({"lang": self._languages[places], "start": starts[places], **words})
-        for tally in found.group_by(found.column_names, use_threads=False).aggregate([([], "count_all")]).to_batches():
-            spelt = [self._words.vocabulary.take(tally[name]) for name in words] or [pa.repeat("", len(tally))]
-            phrases = pc.binary_join_element_wise(*spelt, " ")
-            columns = [self._names.take(tally["lang"]), phrases, tally["start"], tally["count_all"]]
-            yield pa.record_batch(columns, names=["lang", "phrase", "start", "count"])
+        found = pa.table(keys | words).group_by([*keys, *words], use_threads=False).aggregate([([], "count_all")])
+        spelt = [self._words.vocabulary.take(found[name].combine_chunks()) for name in words]
+        phrases = pc.binary_join_element_wise(*spelt or [pa.repeat("", len(found))], " ")
+        part, language, *rest = _as_rows(found.drop_columns(list(words)), phrases)
+        return pa.record_batch([part, self._names.take(language), *rest], names=[*keys, "count", "phrases"])

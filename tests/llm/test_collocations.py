@@ -7,6 +7,7 @@ import pytest
 from gleanery.llm import phrase_counts
 from gleanery.llm.collocations import scored_phrases, top_collocations
 from gleanery.llm.phrase_counts import Counting, frequent_phrases
+from gleanery.session import overridden
 from tests.llm import brute_force
 from tests.llm.examples import documents, odd_documents
 from tests.support import frame, rows_of, values
@@ -33,12 +34,22 @@ def test_counts_are_exact_for_any_shards_and_a_crowded_timetable(spark, counting
     assert values(frequent_phrases(corpus(spark, rows), counting)) == expected
 
 
+def test_counts_are_exact_across_many_slices_parts_and_batches(spark, monkeypatch):
+    monkeypatch.setattr(phrase_counts, "_SLICE_SIZE", 500)
+    monkeypatch.setattr(phrase_counts, "_PART_SIZE", 500)
+    rows = chatter(3)
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = values(frequent_phrases(corpus(spark, rows), Counting(shards=2)))
+    counts = brute_force.phrase_counts(rows).items()
+    assert found == sorted((lang, " ".join(words), count) for (lang, words), count in counts if count >= 10)
+
+
 def test_lengths_share_the_scans_and_a_phrase_with_a_rare_part_is_never_counted(spark, monkeypatch):
     scanned, steps = phrase_counts._scanned, []
 
     def watched(*arguments):
         counted = scanned(*arguments)
-        steps.append(set(values(counted, "phrase")))
+        steps.append(set("\n".join(values(counted, "phrases")).split("\n")))
         return counted
 
     monkeypatch.setattr(phrase_counts, "_scanned", watched)
