@@ -118,7 +118,8 @@ def _concentrated(points: DataFrame, fits: Measured, prior: _Prior, method: Conc
         moved = f"nvl(fit.log_determinant - next.log_determinant >= {method.tolerance}, false)"
         stepped = fits.rows.join(_step(points, fits, prior, method, is_last=False), "stratum", "left")
         stepped = stepped.selectExpr("stratum", f"if({moved}, next, fit) as fit", f"{moved} as moved")
-        fits = measure(stepped, F.count_if("moved"), as_table=True)
+        earlier, fits = fits, measure(stepped, F.count_if("moved"), as_table=True)
+        release(earlier.rows)
     return measure(_step(points, fits, prior, method, is_last=True).select("stratum", "next.center", "next.whitening"))
 
 
