@@ -10,7 +10,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.operators.joins import Measured, lookup, measure
+from gleanery.operators.joins import Measured, measure
 from gleanery.operators.keyed import first_per_key, unseen
 from gleanery.operators.listings import pages as result_pages
 from gleanery.operators.listings import reports, valuation
@@ -20,7 +20,7 @@ from gleanery.operators.listings.zones import attach_zones
 from gleanery.session import together
 from gleanery.sources.delimited import COMMA, read_csv, write_csv
 from gleanery.sources.exports import write_lines, write_table
-from gleanery.sources.history import History, among, conform
+from gleanery.sources.history import History, Touched, conform
 from gleanery.sources.scratch import materialize, materialize_with
 from gleanery.sources.storage import Folder
 
@@ -126,12 +126,12 @@ def admit_adverts(store: ListingStore, adverts: Measured, responses: DataFrame)
 
 
 def count_prices(store: ListingStore) -> int:
-    """Add to ``store.prices`` the lots that the masters have gained since, and return the number of their last one."""
+    """Add to ``store.prices`` what the masters have gained since, and return the number of its last lot."""
     counted, last = store.prices.note().get("counted_lot", 0), store.masters.last_lot()
     if counted < last:
         gained = valuation.valid_listings(store.masters.read(counted + 1, last))
         store.prices.append(valuation.price_counts(gained), counted_lot=last)
-    return last
+    return store.prices.last_lot()
 
 
 def find_deals(store: ListingStore, run_time: datetime, rules: DealRules = DealRules(), charts: bool = True) -> DealRun:
@@ -163,24 +163,20 @@ def record_new_deals(store: ListingStore, day: date, rules: DealRules = DealRule
     """Record and return the deals that ``find_deals`` would find, by valuing only the zones that have changed.
 
     A home's verdict depends on nothing but its zone and the rules. The deal master notes the rules, and the last lot
-    of the masters that it has seen. The zones of later lots are due, whichever job stored them; under other rules, all.
+    of prices that it has seen. The zones of later lots are due, whichever job brought them; under other rules, all are.
     """
     last, note = count_prices(store), store.deals.note()
     scored = note["scored_lot"] if note.get("rules") == asdict(rules) else 0
-    zones = measure(valuation.valid_listings(store.masters.read(scored + 1, last)).select("zone").distinct())
+    zones = Touched(store.prices.read(scored + 1, last), "zone")
     deals = dated(valuation.screen_deals(value_zones(store, zones, rules), rules), day)
-    log.info("valuing %d zone(s) after lot %d of %d", zones.count, scored, last)
+    log.info("valuing %d zone(s) after lot %d of %d", zones.values.count, scored, last)
     return store.deals.add(deals, scored_lot=last, rules=asdict(rules))
 
 
-def value_zones(store: ListingStore, zones: Measured, rules: DealRules = DealRules()) -> DataFrame:
+def value_zones(store: ListingStore, zones: Touched, rules: DealRules = DealRules()) -> DataFrame:
     """Value the homes of some ``zones``. Of the masters and their counts, only the parts that hold these are read."""
-    nearby = among(zones.rows, "zone")
-    counts, homes = (
-        lookup(table.where(nearby), zones, ["zone"], spread, "left_semi")
-        for table, spread in ((store.prices.read(), "price_sqm"), (store.masters.read(), "id"))
-    )
-    return valuation.value_against(valuation.valid_listings(homes), valuation.counted_figures(counts), rules)
+    figures = valuation.counted_figures(zones.rows_of(store.prices.read(), "price_sqm"))
+    return valuation.value_against(zones.rows_of(valuation.valid_listings(store.masters.read()), "id"), figures, rules)
 
 
 def send_alerts(store: ListingStore) -> None:

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from gleanery.operators.catalog.labels import Vocabulary
 from gleanery.operators.catalog.versions import FACTS_SCHEMA, observations, product_versions
-from gleanery.operators.joins import lookup, measure
 from gleanery.operators.keyed import last_per_key
-from gleanery.sources.history import History, among
+from gleanery.sources.history import History, Touched
 from gleanery.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -48,14 +47,10 @@ class ProductHistory:
         """
         self._observed.add(observations(fetch_log, vocabulary))
         merged, last = self._revisions.note().get("merged_lot", 0), self._observed.last_lot()
-        codes = measure(self._observed.read(merged + 1, last).select("code").distinct())
-        nearby = among(codes.rows, "code")
-        observed, stored = (
-            lookup(table.read().where(nearby), codes, ["code"], table.keys[1], "left_semi")
-            for table in (self._observed, self._revisions)
-        )
-        changed = product_versions(materialize(observed)).subtract(_current(stored))
-        log.info("merging the new observations of %d code(s)", codes.count)
+        codes = Touched(self._observed.read(merged + 1, last), "code")
+        versions = product_versions(materialize(codes.rows_of(self._observed.read(), "seq")))
+        changed = versions.subtract(_current(codes.rows_of(self._revisions.read(), "version_no")))
+        log.info("merging the new observations of %d code(s)", codes.values.count)
         return self._revisions.append(changed.withColumn("revision", F.lit(last)), merged_lot=last).drop("revision")
 
 

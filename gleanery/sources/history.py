@@ -8,11 +8,11 @@ from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gleanery.operators.joins import Measured, measure, relevant_to
+from gleanery.operators.joins import Measured, lookup, measure, relevant_to
 from gleanery.operators.keyed import unseen
 from gleanery.session import broadcast_limit, shuffle_tasks
 from gleanery.sources.buckets import Buckets
@@ -43,12 +43,22 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return conform(spark.range(1).select().limit(0), schema)
 
 
-def among(batch: DataFrame, column: str) -> Column:
-    """A filter that reaches the files, and keeps at least the rows whose ``column`` has a value that ``batch`` has."""
-    wanted = [value for (value,) in batch.select(column).distinct().take(_LISTED_KEYS + 1)]
-    if len(wanted) <= _LISTED_KEYS:
-        return F.col(column).isin(wanted)
-    return F.col(column).between(*batch.agg(F.min(column), F.max(column)).first())
+class Touched:
+    """The distinct ``values`` that a batch has in one ``column``, as a way to read little of a large table.
+
+    ``nearby`` is a filter that reaches the files, and keeps at least the rows with one of the values.
+    """
+
+    def __init__(self, batch: DataFrame, column: str):
+        self.column, self.values = column, measure(batch.select(column).distinct(), F.min(column), F.max(column))
+        if self.values.count <= _LISTED_KEYS:
+            self.nearby = F.col(column).isin([value for (value,) in self.values.rows.collect()])
+        else:
+            self.nearby = F.col(column).between(*self.values.totals)
+
+    def rows_of(self, table: DataFrame, spread: str) -> DataFrame:
+        """Exactly those rows. ``spread`` names a column that differs between the rows of one value."""
+        return lookup(table.where(self.nearby), self.values, [self.column], spread, "left_semi")
 
 
 class _Lot(NamedTuple):
@@ -102,7 +112,7 @@ class History:
 
     def near(self, batch: DataFrame) -> DataFrame:
         """At least the stored rows whose leading key occurs in ``batch``, by a filter that reaches the files."""
-        return self.read().where(among(batch, self.keys[0]))
+        return self.read().where(Touched(batch, self.keys[0]).nearby)
 
     def unseen(self, batch: DataFrame | Measured) -> DataFrame:
         """The rows whose key is not stored.

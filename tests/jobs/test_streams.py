@@ -76,7 +76,7 @@ def test_only_the_zones_of_newer_lots_are_valued_until_the_rules_change(spark, t
     lucca, siena, valued, value_zones = "0-EU-IT-LU-01", "0-EU-IT-SI-01", [], listing_jobs.value_zones
 
     def watched(store, zones, rules):
-        valued.append(values(zones.rows))
+        valued.append(values(zones.values.rows))
         return value_zones(store, zones, rules)
 
     def arrive(rows, rules):

@@ -14,7 +14,7 @@ from gleanery.session import overridden, shuffle_tasks
 from gleanery.sources import scratch
 from gleanery.sources.delimited import COMMA, SEMICOLON, append_csv, read_csv, read_keys, write_csv
 from gleanery.sources.exports import write_named_texts, write_table
-from gleanery.sources.history import History, among
+from gleanery.sources.history import History, Touched
 from gleanery.sources.storage import Folder
 from gleanery.sources.tables import check_table
 from tests.support import file_names, frame, physical_plan, text_lines, values
@@ -153,6 +153,13 @@ def test_a_small_batch_reads_only_part_of_a_large_history(spark, tmp_path, keys)
         assert values(history.add(batch.union(spark.range(-2, 0)))) == [-2]
 
 
+def test_the_range_of_many_times_keeps_both_its_ends(spark):
+    hours = spark.range(3000).selectExpr("id", "timestamp_seconds(3600 * id) as hour")
+    with overridden(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        nearby = Touched(hours.where("id between 500 and 2000"), "hour").nearby
+        assert values(hours.where(nearby), "id") == list(range(500, 2001))
+
+
 def shuffled_scans(node, is_shuffled=False):
     """For each file scan in a physical plan, whether an exchange or a sort lies above it."""
     is_shuffled = is_shuffled or node.nodeName() in ("Exchange", "BroadcastExchange", "Sort")
@@ -186,7 +193,7 @@ def test_lots_of_different_bucket_counts_all_count(spark, tmp_path, without_broa
 def test_a_bloom_filter_spares_the_files_that_lack_a_value(spark, tmp_path):
     history = History(spark, str(tmp_path / "history"), "id bigint, zone string", ["id"], None, 16, True, ["zone"])
     history.append(spark.range(80_000).selectExpr("id", "md5(string(id)) as zone"))
-    found = history.read().where(among(spark.range(7, 8).selectExpr("md5(string(id)) as zone"), "zone"))
+    found = history.read().where(Touched(spark.range(7, 8).selectExpr("md5(string(id)) as zone"), "zone").nearby)
     assert values(found.select("id")) == [7] and rows_scanned(found) < 1.1 * 80_000 / shuffle_tasks(spark)
 
 
