@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.numbers import round_half_up
 from gleanery.operators.joins import lookup
-from gleanery.operators.keyed import first_per_key, top_rows, unseen
+from gleanery.operators.keyed import first_per_key, top_rows
 from gleanery.operators.listings.zones import PROVINCE_CENTRES, geocode_provinces, province, zone_problem
 from gleanery.operators.medians import exact_medians, medians_of_counts
 from gleanery.sources.scratch import materialize
