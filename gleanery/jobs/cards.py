@@ -12,7 +12,7 @@ from gleanery.functions.text import PLACEHOLDER, fill_template
 from gleanery.operators.cards import notes
 from gleanery.operators.cards.documents import first_paragraphs, split_paragraphs
 from gleanery.operators.cards.inference import PROBE_TEXT, Model, ModelUnusable, Prompts, ask_model, in_instalments
-from gleanery.operators.joins import lookup
+from gleanery.operators.joins import lookup, measure, relevant_to
 from gleanery.operators.keyed import unseen
 from gleanery.sources.history import History, empty_table
 from gleanery.sources.journal import Journal
@@ -23,6 +23,7 @@ log = logging.getLogger(__name__)
 
 # About how many prompts a task asks before it stores their replies.
 INSTALMENT = 500
+REPLY_SCHEMA = "prompt_id string, reply string"
 
 
 class CardStore:
@@ -31,8 +32,8 @@ class CardStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.notes_path = f"{root}/notes"
-        self.explanations = History(spark, f"{root}/explanations", "prompt_id string, reply string", ["prompt_id"])
-        self.clozes = History(spark, f"{root}/clozes", "prompt_id string, reply string", ["prompt_id"])
+        self.explanations = History(spark, f"{root}/explanations", REPLY_SCHEMA, ["prompt_id"], bucketed=True)
+        self.clozes = History(spark, f"{root}/clozes", REPLY_SCHEMA, ["prompt_id"], bucketed=True)
 
     def card_texts(self) -> DataFrame:
         """``deck`` and ``text`` of the stored notes."""
@@ -75,15 +76,16 @@ def _answered(rows: DataFrame, text: str, template: str, model: Model, replies:
     asked = asked.selectExpr("*", "sha2(prompt, 256) as prompt_id", "xxhash64(doc_id, para_no) as place")
     journal = Journal(replies)
     journal.settle()
-    prompts = asked.where(f"{text} is not null").select("prompt_id", "prompt").distinct()
-    due, count = materialize_with(unseen(prompts, replies.read(), ["prompt_id"]), F.count("*"))
+    prompts = measure(asked.where(f"{text} is not null").select("prompt_id", "prompt").distinct())
+    due, count = materialize_with(replies.unseen(prompts), F.count("*"))
     if count:
         answers = ask_model(in_instalments(due, count, instalment), model, template.replace(PLACEHOLDER, PROBE_TEXT))
         answers = answers.observe(watch := Observation(), F.max("outage").alias("outage"))
         journal.record(answers.where("reply is not null").drop("outage"))
         if outage := watch.get["outage"]:
             raise ModelUnusable(f"the model is unusable: {outage}. Its replies so far are stored; run again to go on")
-    return lookup(asked.drop("prompt"), replies.read(), ["prompt_id"], "place", "left")
+    stored = relevant_to(replies.read(), prompts, ["prompt_id"])
+    return lookup(asked.drop("prompt"), stored, ["prompt_id"], "place", "left")
 
 
 def study_documents(
