@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import tempfile
 import threading
+from collections.abc import Callable
+from contextvars import ContextVar
 from pathlib import Path
 from weakref import WeakKeyDictionary
 
@@ -18,6 +20,8 @@ from gleanery.sources.storage import Folder
 _SET_UP = threading.Lock()
 # The folders that this run has made for its tables.
 _TABLES: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+# Those among them that the step in progress has made.
+_MADE_BY_STEP: ContextVar[list[Folder]] = ContextVar("made_by_step")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,6 +49,7 @@ def materialize(rows: DataFrame, as_table: bool = False) -> DataFrame:
         rows.write.parquet(f"{folder.path}/rows")
         table = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")
         _TABLES[table] = folder
+        _MADE_BY_STEP.get([]).append(folder)
         return table
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
@@ -57,6 +62,20 @@ def materialize_with(rows: DataFrame, *totals: Column, as_table: bool = False) -
     return materialize(observed, as_table), *observation.get.values()
 
 
+def materialize_step(step: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``step`` returns as a table, and free all the tables that it has stored on the way."""
+    made: list[Folder] = []
+    outer = _MADE_BY_STEP.set(made)
+    try:
+        rows = step()
+    finally:
+        _MADE_BY_STEP.reset(outer)
+    table = materialize(rows, as_table=True)
+    for folder in made:
+        folder.discard()
+    return table
+
+
 def release(*tables: DataFrame) -> None:
     """Free the room of tables that ``materialize`` returned and that nothing will read again. Others are left alone."""
     for table in tables:

@@ -240,6 +240,18 @@ def test_only_scratch_tables_are_released(spark, tmp_path):
     assert [path.exists() for path in files] == [False, True]
 
 
+def test_a_stored_step_frees_its_own_tables_and_no_others(spark):
+    given, files = scratch.materialize(spark.range(4), as_table=True), []
+
+    def step():
+        doubled = scratch.materialize(given.union(given), as_table=True)
+        files.extend(Path(rows.inputFiles()[0].removeprefix("file:")) for rows in (given, doubled))
+        return doubled.where("id = 3")
+
+    assert values(scratch.materialize_step(step)) == [3, 3]
+    assert [path.exists() for path in files] == [True, False]
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
