@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from gleanery.llm.quality_scorer import train_quality_scorer, with_quality_score
 from gleanery.llm.text_statistics import with_statistics
 from gleanery.session import build_session
 from gleanery.sources.exports import write_table
-from gleanery.sources.scratch import materialize, release
+from gleanery.sources.scratch import materialize, materialize_step, release
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,7 +73,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``. What a stage keeps is written as Parquet, for the next to read."""
     docs = read_corpus(spark, sf_dir)
     for _, stage in STAGES[:-1]:
-        given, docs = docs, materialize(stage(spark, docs, sf_dir), as_table=True)
+        given, docs = docs, materialize_step(partial(stage, spark, docs, sf_dir))
         release(given)
     return STAGES[-1][1](spark, docs, sf_dir)
 
