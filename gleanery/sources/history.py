@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -151,7 +152,7 @@ class History:
         self._write(conform(rows, self.schema).withColumn("lot_no", F.lit(number)), number, number, note)
         return self.read(number, number)
 
-    @property
+    @cached_property
     def _root(self) -> Folder:
         return Folder(self.spark, self.path)
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from copy import copy
 from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
@@ -21,12 +22,14 @@ class Folder:
     """A path on the file system that the session's Hadoop settings resolve it to."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        location = self._hadoop_path(str(path))
         self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._location = self._files.makeQualified(location)
-        self.path: str = self._location.toString()
-        self._parent, _, self.name = self.path.rpartition("/")
+        self.path: str = self._files.makeQualified(location).toString()
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
 
     @property
     def is_mounted(self) -> bool:
@@ -47,7 +50,7 @@ class Folder:
         self._files.mkdirs(self._location)
 
     def child(self, name: str) -> Folder:
-        return Folder(self._spark, f"{self.path}/{name}")
+        return self._at(f"{self.path.removesuffix('/')}/{name}")
 
     def entries(self) -> list[Folder]:
         """What lies directly inside this folder and is not hidden, by name. A missing folder has nothing."""
@@ -151,4 +154,14 @@ class Folder:
         return self._beside(f"_{purpose}-{self.name.replace('=', '-')}")
 
     def _beside(self, name: str) -> Folder:
-        return Folder(self._spark, f"{self._parent}/{name}")
+        return self._at(self.path.removesuffix(self.name) + name)
+
+    def _at(self, path: str) -> Folder:
+        """Another path on the same file system, without any call into the JVM."""
+        other = copy(self)
+        other.path = path
+        return other
+
+    @property
+    def _location(self):
+        return self._hadoop_path(self.path)
