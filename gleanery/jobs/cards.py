@@ -12,7 +12,7 @@ from gleanery.functions.text import PLACEHOLDER, fill_template
 from gleanery.operators.cards import notes
 from gleanery.operators.cards.documents import first_paragraphs, split_paragraphs
 from gleanery.operators.cards.inference import PROBE_TEXT, Model, ModelUnusable, Prompts, ask_model, in_instalments
-from gleanery.operators.joins import lookup, measure, relevant_to
+from gleanery.operators.joins import lookup, measure
 from gleanery.operators.keyed import unseen
 from gleanery.sources.history import History, empty_table
 from gleanery.sources.journal import Journal
@@ -84,8 +84,7 @@ def _answered(rows: DataFrame, text: str, template: str, model: Model, replies:
         journal.record(answers.where("reply is not null").drop("outage"))
         if outage := watch.get["outage"]:
             raise ModelUnusable(f"the model is unusable: {outage}. Its replies so far are stored; run again to go on")
-    stored = relevant_to(replies.read(), prompts, ["prompt_id"])
-    return lookup(asked.drop("prompt"), stored, ["prompt_id"], "place", "left")
+    return lookup(asked.drop("prompt"), replies.matching(prompts), ["prompt_id"], "place", "left")
 
 
 def study_documents(

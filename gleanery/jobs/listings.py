@@ -58,8 +58,8 @@ class ListingStore:
             spark, f"{root}/masters", sighted, LISTING_KEY, "market", bucketed=True, searched=["id", "zone"]
         )
         self.prices = History(spark, f"{root}/prices", PRICE_SCHEMA, ["zone", "market", "price_sqm"])
-        self.deals = History(spark, f"{root}/deals", DEAL_SCHEMA, ["id"])
-        self.outbox = History(spark, f"{root}/outbox", ALERT_SCHEMA, ["id"])
+        self.deals = History(spark, f"{root}/deals", DEAL_SCHEMA, ["id"], bucket_merges=True)
+        self.outbox = History(spark, f"{root}/outbox", ALERT_SCHEMA, ["id"], bucket_merges=True)
 
     def report(self, name: str) -> str:
         return f"{self.root}/reports/{name}"

@@ -47,17 +47,22 @@ class Buckets:
         spark.sql(f"alter table {name} add if not exists {added}")
         return spark.table(name).where(" or ".join(" and ".join(own) for own in terms))
 
-    def unseen(self, rows: DataFrame, batch: Measured, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Those ``rows`` of a ``batch`` whose ``keys``, which include the columns, are not in a table from ``read``.
+    def matching(self, batch: Measured, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Those rows of a table from ``read`` whose ``keys``, which include the columns, are in a ``batch``.
 
-        The batch is dealt into the buckets, and the stored keys stream past it where they lie.
+        The batch is dealt into the buckets, and the stored rows stream past it where they lie.
         """
-        known = stored.select(*(F.col(key).alias(f"_stored_{key}") for key in keys))
+        return self._filtered(stored, batch.rows, keys, "left_semi", batch.count)
+
+    def unseen(self, rows: DataFrame, batch: Measured, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Those ``rows`` of a ``batch`` that have no ``matching`` row."""
+        return self._filtered(rows, self.matching(batch, stored, keys), keys, "left_anti", batch.count)
+
+    def _filtered(self, rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str, most: int) -> DataFrame:
+        others = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
         # An equality on a further key would make Spark deal both sides anew, by all keys.
         same = [
             F.col(key) == F.col(other) if key in self.columns else F.col(key).between(F.col(other), F.col(other))
-            for key, other in zip(keys, known.columns)
+            for key, other in zip(keys, others.columns)
         ]
-        method = "shuffle_hash" if batch.count <= self.count * _HASHED_KEYS else "merge"
-        met = known.join(batch.rows.select(*keys).hint(method), same, "left_semi")
-        return rows.join(met.hint(method), same, "left_anti")
+        return rows.join(others.hint("shuffle_hash" if most <= self.count * _HASHED_KEYS else "merge"), same, how)

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -85,7 +85,8 @@ class History:
 
     A merge gives files of separate key ranges, which suits keys that arrive roughly in order. A table whose batches
     have scattered keys should be ``bucketed`` instead. Each lot then has as many buckets as the session has shuffle
-    tasks, and a large merge more.
+    tasks, and a large merge more. Where single lots are small, ``bucket_merges`` spares them that shuffle: only merged
+    lots are bucketed, so a large batch shuffles the latest ``fan_in`` lots at most.
     """
 
     spark: SparkSession
@@ -96,6 +97,7 @@ class History:
     fan_in: int = 16
     bucketed: bool = False
     searched: Sequence[str] = ()
+    bucket_merges: bool = False
 
     def read(self, first: int = 1, last: int | None = None) -> DataFrame:
         """All stored rows, or those of a range of lots. A missing table is empty; an unreadable one fails."""
@@ -118,7 +120,7 @@ class History:
     def unseen(self, batch: DataFrame | Measured) -> DataFrame:
         """The rows whose key is not stored.
 
-        A large table is not shuffled if it is bucketed or the batch is small, and the latter reads only the parts
+        Bucketed lots are never shuffled. Nor are the others if the batch is small, which also reads only the parts
         that it can match.
         """
         rows = batch.rows if isinstance(batch, Measured) else batch
@@ -127,15 +129,27 @@ class History:
         if _size(lots) <= broadcast_limit(self.spark):
             return unseen(rows, self.read(), self.keys)
         batch = batch if isinstance(batch, Measured) else measure(rows)
-        if batch.is_small or not all(lot.buckets for lot in lots):
-            return unseen(batch.rows, relevant_to(self.near(batch.rows), batch, self.keys), self.keys)
+        if batch.is_small:
+            return unseen(batch.rows, self.matching(batch), self.keys)
         rows = batch.rows
-        for buckets in map(self._buckets, sorted({lot.buckets for lot in lots})):
-            parts = [self._partition_of(lot) for lot in lots if lot.buckets == buckets.count]
-            stored = buckets.read(self.spark, self._root.path, f"{self.schema}, lot string", parts)
+        if plain := [lot for lot in lots if not lot.buckets]:
+            rows = unseen(rows, self._rows_of(plain).where(Touched(rows, self.keys[0]).nearby), self.keys)
+        for buckets, stored in self._bucketed_tables(lots):
             rows = buckets.unseen(rows, batch, stored, self.keys)
         return rows
 
+    def matching(self, batch: Measured) -> DataFrame:
+        """The stored rows whose key is in ``batch``. It shuffles as little as ``unseen`` does."""
+        lots = [lot for lot in self._lots() if not lot.covered]
+        if batch.is_small:
+            is_large = _size(lots) > broadcast_limit(self.spark)
+            parts = [relevant_to(self.near(batch.rows) if is_large else self.read(), batch, self.keys)]
+        else:
+            plain = self._rows_of([lot for lot in lots if not lot.buckets])
+            parts = [plain.join(batch.rows.select(*self.keys).hint("merge"), list(self.keys), "left_semi")]
+            parts += [buckets.matching(batch, stored, self.keys) for buckets, stored in self._bucketed_tables(lots)]
+        return reduce(DataFrame.union, (conform(part, self.schema) for part in parts))
+
     def add(self, rows: DataFrame, **note: object) -> DataFrame:
         """Store the rows whose key is new, and return them as stored. ``rows`` holds each key once."""
         return self.append(self.unseen(rows), **note)
@@ -159,6 +173,12 @@ class History:
     def _buckets(self, count: int) -> Buckets:
         return Buckets(count, [key for key in self.keys if key != self.partition])
 
+    def _bucketed_tables(self, lots: Sequence[_Lot]) -> Iterator[tuple[Buckets, DataFrame]]:
+        """The bucketed ones among ``lots``, as one table for each number of buckets."""
+        for buckets in map(self._buckets, sorted({lot.buckets for lot in lots if lot.buckets})):
+            parts = [self._partition_of(lot) for lot in lots if lot.buckets == buckets.count]
+            yield buckets, buckets.read(self.spark, self._root.path, f"{self.schema}, lot string", parts)
+
     def _partition_of(self, lot: _Lot) -> dict[str, str]:
         folders = lot.folder.path.split("/")[-2 if self.partition else -1 :]
         return dict(map(unquote, name.split("=")) for name in folders)
@@ -172,13 +192,16 @@ class History:
         if lots and not any((lot.first, lot.last) == (first, last) for lot in lots):
             rows = self._numbered_rows(first, last)
             size = _size([lot for lot in lots if lot.first >= first and not lot.covered])
-            self._write(rows if self.bucketed else rows.repartitionByRange(*self.keys), first, last, {}, size)
+            self._write(rows, first, last, {}, size)
             for lot in lots:
                 if lot.covered:
                     lot.folder.set_aside()
 
     def _write(self, rows: DataFrame, first: int, last: int, note: Mapping, size: int = 0) -> None:
-        folders = [self.partition] if self.partition else []
+        folders, is_merge = [self.partition] if self.partition else [], first < last
+        bucketed = self.bucketed or (is_merge and self.bucket_merges)
+        if is_merge and not bucketed:
+            rows = rows.repartitionByRange(*self.keys)
         options = {f"parquet.bloom.filter.enabled#{column}": "true" for column in self.searched}
         options["parquet.bloom.filter.adaptive.enabled"] = "true"
         buckets = self._buckets(shuffle_tasks(self.spark))
@@ -186,26 +209,28 @@ class History:
             buckets = self._buckets(2 * buckets.count)
 
         def write(path: str) -> None:
-            if self.bucketed:
+            if bucketed:
                 buckets.write(rows, path, folders, options)
             else:
                 rows.sortWithinPartitions(*folders, *self.keys).write.options(**options).parquet(path, None, folders)
             if note:
                 Folder(self.spark, path).child(_NOTE).write_bytes(json.dumps(note).encode())
 
-        name = f"{first}-{last}-{buckets.count}" if self.bucketed else f"{first}-{last}"
+        name = f"{first}-{last}-{buckets.count}" if bucketed else f"{first}-{last}"
         self._root.add_lot(write, name, partitioned=bool(folders))
 
     def _numbered_rows(self, first: int, last: int | None) -> DataFrame:
         wanted = range(first, 2**31 if last is None else last + 1)
         lots = [lot for lot in self._lots() if not lot.covered and lot.last >= first and lot.first < wanted.stop]
+        rows, whole = self._rows_of(lots), all(lot.first in wanted and lot.last in wanted for lot in lots)
+        return rows if whole else rows.where(F.col("lot_no").between(first, wanted.stop - 1))
+
+    def _rows_of(self, lots: Sequence[_Lot]) -> DataFrame:
         schema = f"{self.schema}, lot_no int"
         if not lots:
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(f"{schema}, lot string").options(basePath=self.path, ignoreCorruptFiles=False)
-        rows = reader.parquet(*(lot.folder.path for lot in lots)).drop("lot")
-        whole = all(lot.first in wanted and lot.last in wanted for lot in lots)
-        return rows if whole else rows.where(F.col("lot_no").between(first, wanted.stop - 1))
+        return reader.parquet(*(lot.folder.path for lot in lots)).drop("lot")
 
     def _lots(self) -> list[_Lot]:
         found = []

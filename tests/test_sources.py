@@ -10,6 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from gleanery.operators.joins import measure
 from gleanery.session import overridden, shuffle_tasks
 from gleanery.sources import scratch
 from gleanery.sources.delimited import COMMA, SEMICOLON, append_csv, read_csv, read_keys, write_csv
@@ -190,6 +191,33 @@ def test_lots_of_different_bucket_counts_all_count(spark, tmp_path, without_broa
     assert values(history.read()) == list(range(300))
 
 
+def test_a_large_batch_fetches_its_stored_rows_without_shuffling_the_others(spark, tmp_path, without_broadcasts):
+    history = History(spark, str(tmp_path / "history"), "twice bigint, id bigint", ["id"], bucketed=True)
+    for first in (0, 1):
+        history.append(spark.range(first, 1000, 2).selectExpr("id", "2 * id as twice"))
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = history.matching(measure(spark.range(0, 2000, 7)))
+        assert shuffled_scans(found._jdf.queryExecution().executedPlan()) == [False]
+        assert values(found) == [(2 * key, key) for key in range(0, 1000, 7)]
+
+
+def test_merged_lots_stay_where_they_lie_beside_plain_ones(spark, tmp_path):
+    history = History(spark, str(tmp_path / "history"), "id bigint", ["id"], fan_in=2, bucket_merges=True)
+    for first in range(3):
+        history.append(spark.range(first, 300, 3), seen=first)
+    assert values(history.matching(measure(spark.range(290, 310)))) == list(range(290, 300))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        new = history.unseen(batch := measure(spark.range(290, 310)))
+        assert sorted(shuffled_scans(new._jdf.queryExecution().executedPlan())) == [False, True]
+        assert (values(history.matching(batch)), values(new)) == (list(range(290, 300)), list(range(300, 310)))
+    assert (history.note(), values(history.read(2, 2))) == ({"seen": 2}, list(range(1, 300, 3)))
+
+
+def test_empty_lots_can_be_merged_into_buckets(spark, tmp_path, without_broadcasts):
+    history = History(spark, str(tmp_path / "history"), "id bigint", ["id"], fan_in=2, bucket_merges=True)
+    assert [values(history.add(spark.range(size))) for size in (0, 0, 1, 2)] == [[], [], [0], [1]]
+
+
 def test_a_bloom_filter_spares_the_files_that_lack_a_value(spark, tmp_path):
     history = History(spark, str(tmp_path / "history"), "id bigint, zone string", ["id"], None, 16, True, ["zone"])
     history.append(spark.range(80_000).selectExpr("id", "md5(string(id)) as zone"))
