@@ -47,6 +47,7 @@ OPTIONS = {
     "max_items": {"type": int, "help": "the most products in a basket"},
     "max_kg": {"type": float, "help": "the most kilograms of one product"},
     "condiment_max_kg": {"type": float, "help": "the most kilograms of one oil or condiment"},
+    "max_passes": {"type": int, "help": "after how many passes a hard search settles for the best basket so far"},
     "keep_days": {"type": int, "help": "for how many days superseded output is to be kept"},
     "cap": {"type": int, "help": "the most titles per feed; 0 for no cap"},
     "patience": {"type": int, "help": "after how many passes without a new title a feed ends"},
@@ -143,10 +144,10 @@ class Commands:
         if path is not None:
             write_table(history.versions(), path)
 
-    def plan_baskets(self, scenarios: bool = False) -> None:
+    def plan_baskets(self, scenarios: bool = False, max_passes: int | None = None) -> None:
         """Find the cheapest daily basket in every store."""
-        requests = self._tables("scenarios") if scenarios else []
-        baskets.plan_baskets(*self._tables("products"), f"{self._store}/baskets", *requests)
+        requests = self._tables("scenarios")[0] if scenarios else None
+        baskets.plan_baskets(*self._tables("products"), f"{self._store}/baskets", requests, max_passes)
 
     def plan_catalog_basket(
         self,
@@ -155,11 +156,12 @@ class Commands:
         max_items: int = BasketLimits.max_items,
         max_kg: float = BasketLimits.max_kg,
         condiment_max_kg: float = BasketLimits.condiment_max_kg,
+        max_passes: int | None = None,
     ) -> None:
         """Find the cheapest daily basket in the catalogue that was built in the store."""
         diets = self._tables("scenarios")[0] if scenarios else None
         limits = BasketLimits(min_items, max_items, max_kg, condiment_max_kg)
-        baskets.plan_for_catalog(self._groceries.catalog(), f"{self._store}/baskets", diets, limits)
+        baskets.plan_for_catalog(self._groceries.catalog(), f"{self._store}/baskets", diets, limits, max_passes)
 
     def collect_feeds(self, cap: int = StopRules.cap, patience: int = StopRules.patience) -> None:
         """Export each feed's distinct titles."""

@@ -15,7 +15,7 @@ from gleanery.session import together
 from gleanery.sources.exports import write_table
 from gleanery.sources.scratch import materialize
 
-OUTCOME_COLUMNS = ["scenario_id", "store_id", "diet", "candidates", "status", "cost"]
+OUTCOME_COLUMNS = ["scenario_id", "store_id", "diet", "candidates", "status", "cost", "lower_bound"]
 
 
 @dataclass(frozen=True)
@@ -25,17 +25,25 @@ class BasketRun:
     totals: DataFrame
 
 
-def plan_baskets(products: DataFrame, root: str, scenarios: DataFrame | None = None) -> BasketRun:
+def plan_baskets(
+    products: DataFrame, root: str, scenarios: DataFrame | None = None, max_passes: int | None = None
+) -> BasketRun:
     """Solve the ``scenarios``, or the standard diet in every store, and write three reports under ``root``.
 
     ``outcomes`` has every scenario, also the infeasible ones; ``lines`` and ``totals`` describe the baskets found.
-    While hard scenarios are still ``searching``, the reports already hold the answers to all others.
+    While hard scenarios are still ``searching``, the reports already hold the answers to all others. After
+    ``max_passes``, they get the best basket found so far, and a ``lower_bound`` on the cost of any other.
     """
-    return _plan(standard_scenarios(products) if scenarios is None else scenarios, candidate_pool(products), root)
+    scenarios = standard_scenarios(products) if scenarios is None else scenarios
+    return _plan(scenarios, candidate_pool(products), root, max_passes)
 
 
 def plan_for_catalog(
-    catalog: DataFrame, root: str, diets: DataFrame | None = None, limits: BasketLimits = BasketLimits()
+    catalog: DataFrame,
+    root: str,
+    diets: DataFrame | None = None,
+    limits: BasketLimits = BasketLimits(),
+    max_passes: int | None = None,
 ) -> BasketRun:
     """Solve ``diets``, or the standard one, over a whole catalogue that knows no stores. An empty one is infeasible.
 
@@ -48,12 +56,12 @@ def plan_for_catalog(
     # Once stored, the line numbers are the same for every reader, and the constant stays a join key for the optimizer.
     products = materialize(catalog.withColumns({"seq": line_no, "store_id": F.expr("0L")}))
     scenarios = materialize(diets.withColumns({"store_id": F.expr("0L"), **counts}))
-    return _plan(scenarios, candidate_pool(products, limits), root)
+    return _plan(scenarios, candidate_pool(products, limits), root, max_passes)
 
 
-def _plan(scenarios: DataFrame, pool: DataFrame, root: str) -> BasketRun:
+def _plan(scenarios: DataFrame, pool: DataFrame, root: str, max_passes: int | None) -> BasketRun:
     publish = partial(_publish, root)
-    return publish(materialize(cheapest_baskets(scenarios, pool, interim=publish)))
+    return publish(materialize(cheapest_baskets(scenarios, pool, interim=publish, max_passes=max_passes)))
 
 
 def _publish(root: str, baskets: DataFrame) -> BasketRun:

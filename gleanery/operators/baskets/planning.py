@@ -8,7 +8,8 @@ the proof of the shortlist's answer, and those that might improve on it join the
 A task also spends only a fixed number of branches on a problem. What is then still open comes back in pieces and
 joins the stored *frontier*, of which each pass deals out those with the lowest bounds. So a hard problem holds up no
 task, and the easy ones are answered first. Between passes there are only three tables: the open problems with their
-shortlists, their best answers, and the frontier.
+shortlists, their best answers, and the frontier. A search can therefore be stopped after any pass: the lowest bound in
+the frontier says how much cheaper than the best answer a basket could still be.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from gleanery.operators.baskets.diets import DIET_NUTRIENTS, relaxed_scenarios
 from gleanery.operators.baskets.search import COST_TOLERANCE
 from gleanery.operators.baskets.tasks import find_challengers, solve_shortlist
 from gleanery.operators.joins import Measured, lookup, measure
-from gleanery.operators.keyed import deal_out, first_per_key, flag_members, top_per_key
+from gleanery.operators.keyed import deal_out, first_per_key, top_per_key
 from gleanery.session import shuffle_tasks
 from gleanery.sources.scratch import materialize, materialize_with, release
 
@@ -34,6 +35,7 @@ _COST = "aggregate(lines, 0d, (total, line) -> total + line.kg * line.product.pr
 _PROBLEM = ("problem", "store_id", "request", "candidates", "products")
 _ANSWER = ("problem", "candidates", "lines", "merit")
 _IS_OPEN = "proof is not null or size(pieces) > 0"
+_IS_WHOLE_STORE = "-merit.shortness = candidates"
 _PER_LOOK_ALIKE = 8
 
 
@@ -42,6 +44,7 @@ class _Effort(NamedTuple):
     shard: int
     budget: int
     width: int
+    max_passes: int | None
 
 
 def cheapest_baskets(
@@ -52,6 +55,7 @@ def cheapest_baskets(
     budget: int = 1000,
     interim: Callable[[DataFrame], object] | None = None,
     width: int | None = None,
+    max_passes: int | None = None,
 ) -> DataFrame:
     """Per scenario: ``candidates``, ``status``, ``cost``, the nutrient bounds ``lo`` and ``hi``, and the ``lines``.
 
@@ -61,30 +65,37 @@ def cheapest_baskets(
 
     While searches run over their budget, ``interim`` is given the stored results so far, and again whenever more are
     finished. The other scenarios have the status ``searching`` in them.
+
+    Without ``max_passes``, every search runs until it is ``optimal`` or ``infeasible``. One that is still open after
+    so many passes ends as ``feasible``, with the best basket found, or as ``undecided`` if it has none. No basket costs
+    less than ``lower_bound``, which is null if there is none, or if the search has not yet covered the whole store.
     """
+    if max_passes is not None and max_passes < 1:
+        raise ValueError("max_passes must be at least 1")
     asked = scenarios.select("scenario_id", "store_id", "diet", _request().alias("request"))
     asked = asked.withColumn("problem", F.expr("sha2(to_json(struct(store_id, request)), 256)"))
     problems = deal_out(asked.select("problem", "store_id", "request").distinct(), "problem")
     problems = lookup(problems, _shortlists(pool, shortlist), ["store_id"], "problem").withColumn(
         "request", F.col("request").withField("max_items", F.least("request.max_items", "candidates"))
     )
-    effort = _Effort(shortlist, shard, budget, width or shuffle_tasks(pool.sparkSession))
+    effort = _Effort(shortlist, shard, budget, width or shuffle_tasks(pool.sparkSession), max_passes)
     for answers, is_final in _answers(problems, pool, effort):
         if is_final:
-            return _outcomes(asked, answers)
+            return _outcomes(asked, answers, "if(lines is null, 'undecided', 'feasible')")
         if interim:
-            interim(materialize(_outcomes(asked, answers)))
+            finished = answers.withColumn("lines", F.expr("if(searching, null, lines)"))
+            interim(materialize(_outcomes(asked, finished, "'searching'")))
 
 
-def _outcomes(asked: DataFrame, answers: DataFrame) -> DataFrame:
-    answers = answers.withColumn("lines", F.expr("if(searching, null, lines)"))
+def _outcomes(asked: DataFrame, answers: DataFrame, open_status: str) -> DataFrame:
     return lookup(asked, answers, ["problem"], "scenario_id", "left").selectExpr(
         "scenario_id",
         "store_id",
         "diet",
         "nvl(candidates, 0) as candidates",
-        "case when searching then 'searching' when lines is null then 'infeasible' else 'optimal' end as status",
+        f"case when searching then {open_status} when lines is null then 'infeasible' else 'optimal' end as status",
         f"{_COST} as cost",
+        f"if(searching, if({_IS_WHOLE_STORE}, bound, null), {_COST}) as lower_bound",
         "request.lo",
         "request.hi",
         "lines",
@@ -130,19 +141,20 @@ def _answers(problems: DataFrame, pool: DataFrame, effort: _Effort) -> Iterator[
     first = _solved(problems.selectExpr("*", "binary(null) as piece", "double('inf') as to_beat"), effort.budget)
     first = first.withColumn("products", F.expr(f"if({_IS_OPEN}, products, null)"))
     first, unfinished, proofs = materialize_with(first, F.expr(f"count_if({_IS_OPEN})"), F.count("proof"))
-    settled = first.where(f"not ({_IS_OPEN})").selectExpr(*_ANSWER, "false as searching")
+    settled = first.where(f"not ({_IS_OPEN})").selectExpr(*_ANSWER, "double(null) as bound", "false as searching")
     if not unfinished:
         yield settled, True
         return
 
-    opened, reported = first.where(_IS_OPEN), None
+    opened, reported, passes = first.where(_IS_OPEN), None, 1
     frontier = _Frontier(opened, measure(_shards(pool, opened, effort.shard)) if proofs else None, effort)
     frontier.take_in(opened, proofs)
-    while frontier.searching:
+    while frontier.searching and passes != effort.max_passes:
         if frontier.over_budget and frontier.searching != reported:
             reported = frontier.searching
             yield settled.unionByName(frontier.answers()), False
         frontier.advance()
+        passes += 1
     yield settled.unionByName(frontier.answers()), True
 
 
@@ -156,7 +168,9 @@ class _Frontier:
         self.searching = self.over_budget = 0
 
     def answers(self) -> DataFrame:
-        return flag_members(self._best, self._due.where("rank = 1"), ["problem"], "searching")
+        """The best answers. A problem that is still ``searching`` has the lowest ``bound`` of its pieces."""
+        lowest = self._due.where("rank = 1").select("problem", "bound")
+        return self._best.join(lowest, "problem", "left").withColumn("searching", F.isnotnull("bound"))
 
     def advance(self) -> None:
         """Search the pieces that are due. They get their shortlist, and the cost to beat, only now."""
@@ -203,7 +217,7 @@ def _pieces_of(solved: DataFrame) -> DataFrame:
 
 def _still_promising(pieces: DataFrame, best: Measured) -> DataFrame:
     """The pieces that may beat the best answer. A bound says that only if the shortlist has all the candidates."""
-    cutoff = f"if(-merit.shortness = candidates, merit.cost * (1 - {COST_TOLERANCE}), double('inf')) as cutoff"
+    cutoff = f"if({_IS_WHOLE_STORE}, merit.cost * (1 - {COST_TOLERANCE}), double('inf')) as cutoff"
     cutoffs = best.select_expr("problem", cutoff)
     return lookup(pieces, cutoffs, ["problem"], "piece_id").where("bound < cutoff").drop("cutoff")
 

@@ -29,7 +29,7 @@ def shopping_lines(baskets: DataFrame) -> DataFrame:
 
 def nutrient_totals(baskets: DataFrame) -> DataFrame:
     """Each basket's total of every nutrient, beside the bounds that it had to meet; null stands for no bound."""
-    nutrients = baskets.where("status = 'optimal'").select("*", F.posexplode(F.lit(list(DIET_NUTRIENTS))))
+    nutrients = baskets.where("lines is not null").select("*", F.posexplode(F.lit(list(DIET_NUTRIENTS))))
     return nutrients.selectExpr(
         "scenario_id",
         "col as nutrient",

@@ -40,13 +40,13 @@ def basket_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 def basket_optimize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the basket job for the standard diet, and return what it costs in each store."""
     run = plan_baskets(read_table(spark, data_dir, "products"), scratch_folder(spark, "baskets"))
-    return run.outcomes.drop("scenario_id", "diet")
+    return run.outcomes.drop("scenario_id", "diet", "lower_bound")
 
 
 def basket_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the basket job for every requested store and diet, and return the outcomes."""
     products, scenarios = read_table(spark, data_dir, "products"), read_table(spark, data_dir, "scenarios")
-    return plan_baskets(products, scratch_folder(spark, "baskets"), scenarios).outcomes
+    return plan_baskets(products, scratch_folder(spark, "baskets"), scenarios).outcomes.drop("lower_bound")
 
 
 def basket_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def catalog_diet_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_folder(spark, "groceries")
     built = _built_catalog(spark, data_dir, root)
     run = plan_for_catalog(built.rows, f"{root}/baskets", read_table(spark, data_dir, "scenarios"))
-    return run.outcomes.drop("store_id")
+    return run.outcomes.drop("store_id", "lower_bound")
 
 
 def protein_value_ranking(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:

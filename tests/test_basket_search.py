@@ -77,15 +77,20 @@ def passes(spark, monkeypatch):
     return seen
 
 
-def test_easy_scenarios_are_answered_while_a_hard_one_is_searched_from_a_flat_frontier(spark, passes):
+@pytest.fixture
+def hard_and_easy(spark):
+    """A scenario that takes many branches and one that takes few, and the pool of their store."""
     dice = Random(2)
     products = [food(dice, leaf) | {"seq": seq, "store_id": 1} for seq, leaf in enumerate(list(FOODS) * 2)]
     totals = {"energy": 1950, "protein": 150, "fat": 55, "carbs": 215}
     exact = {"max_items": 4, "targets": [(name, total, total) for name, total in totals.items()]}
     easy = {"max_items": 12, "targets": [("protein", 50, None)]}
     scenarios = frame(spark, "scenarios", [{"scenario_id": n, "store_id": 1} | s for n, s in enumerate([exact, easy])])
+    return scenarios, candidate_pool(frame(spark, "products", products))
+
 
-    pool, reports = candidate_pool(frame(spark, "products", products)), []
+def test_easy_scenarios_are_answered_while_a_hard_one_is_searched_from_a_flat_frontier(hard_and_easy, passes):
+    (scenarios, pool), reports = hard_and_easy, []
     final = cheapest_baskets(scenarios, pool, budget=4, interim=reports.append, width=1)
     assert [values(report, "scenario_id", "status") for report in reports] == [[(0, "searching"), (1, "optimal")]]
     costs = [(row["scenario_id"], pytest.approx(cheapest_cost(row, rows_of(pool)), 1e-4)) for row in rows_of(scenarios)]
@@ -98,6 +103,38 @@ def test_easy_scenarios_are_answered_while_a_hard_one_is_searched_from_a_flat_fr
         assert [piece["bound"] for piece in pieces if piece["rank"]] == [min(values(pieces, "bound"))]
 
 
+def test_a_stopped_search_gives_an_allowed_basket_and_a_true_lower_bound(spark, passes):
+    dice, products, scenarios = Random(8), [], []
+    for store in range(60):
+        leaves = dice.choices(list(FOODS), k=12)
+        products += [food(dice, leaf) | {"seq": 100 * store + n, "store_id": store} for n, leaf in enumerate(leaves)]
+        demands = {"max_items": dice.randint(3, 5), "targets": dice.sample(STANDARD_DIET["targets"], 4)}
+        scenarios.append({"scenario_id": store, "store_id": store} | demands)
+    scenarios, pool = frame(spark, "scenarios", scenarios), candidate_pool(frame(spark, "products", products))
+    asked, pools = grouped(rows_of(scenarios), "store_id"), grouped(rows_of(pool), "store_id")
+    least = {store: cheapest_cost(scenario, pools[store]) or np.inf for store, (scenario,) in asked.items()}
+
+    baskets = rows_of(cheapest_baskets(scenarios, pool, budget=2, max_passes=2))
+    baskets += rows_of(cheapest_baskets(scenarios, pool, shortlist=9, max_passes=1))
+    assert len(passes) == 1 and {"optimal", "feasible", "undecided"} <= set(values(baskets, "status"))
+    assert any(basket["lower_bound"] for basket in baskets if basket["status"] != "optimal")
+    for basket in baskets:
+        (scenario,), offered, cost = (table[basket["store_id"]] for table in (asked, pools, least))
+        assert (basket["lower_bound"] or 0) <= cost * (1 + 1e-4) and (basket["cost"] or np.inf) >= cost * (1 - 1e-4)
+        assert (basket["lines"] is not None) == (basket["status"] in ("optimal", "feasible"))
+        assert basket["status"] != "infeasible" or cost == np.inf
+        if basket["lines"]:
+            kg = {line["product"]["seq"]: line["kg"] for line in basket["lines"]}
+            assert is_allowed(scenario, offered, [kg.get(product["seq"], 0) for product in offered])
+
+
+def test_a_search_needs_one_pass(hard_and_easy):
+    stopped = cheapest_baskets(*hard_and_easy, budget=4, max_passes=1)
+    assert values(stopped, "scenario_id", "status") == [(0, "undecided"), (1, "optimal")]
+    with pytest.raises(ValueError, match="max_passes"):
+        cheapest_baskets(*hard_and_easy, max_passes=0)
+
+
 def test_the_simplex_method_starts_again_when_it_runs_out_of_patience():
     dice = np.random.default_rng(1)
     problem = (dice.random((6, 40)), dice.random(40), np.ones(40), np.full(6, 3.0), np.full(6, 3.0), np.ones(40))
