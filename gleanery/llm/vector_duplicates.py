@@ -3,7 +3,8 @@
 Equal vectors are collapsed first. The tables of the hash are then joined one after the other, so the shuffle never
 holds more than one. A bucket is verified by a matrix product inside a task, which returns a row per vector and never
 a row per pair; a pair counts only in the first bucket that it shares. A crowded bucket is cut into blocks, and each
-pair of blocks is a piece of work of its own.
+pair of blocks is a piece of work of its own, a *tile*. Vectors travel as plain bytes, which Spark copies whole where
+it would convert an array number by number.
 
 A crowd of near copies would still make quadratically many such pieces. But whatever lies within half the linking
 angle of one centre is linked for sure, so the members of such a *clique* are counted without meeting each other.
@@ -11,8 +12,10 @@ angle of one centre is linked for sure, so the members of such a *clique* are co
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +33,14 @@ from gleanery.sources.scratch import materialize, release
 
 # Vectors of different widths share no bucket.
 _BUCKET = ["width", "bucket"]
+_TILE = [*_BUCKET, "tile"]
 _NO_CLIQUE = -1
 # By so much a member of a clique must be closer than necessary, so that rounding cannot vouch for a false link.
 _ROUNDING = 1e-9
 _SLICE_SIZE = 1 << 18
+_TILES_PER_BATCH = 256
+_NUMBERS = {"float": np.dtype("<f4"), "double": np.dtype("<f8")}
+_SINGLE_ROUNDING = float(np.finfo(np.float32).eps)
 
 
 @dataclass(frozen=True)
@@ -74,9 +81,10 @@ def vector_classes(vectors: DataFrame, nearness: Nearness = Nearness()) -> DataF
     buckets = rows.count() * nearness.probes / nearness.bucket_size
     hashing = PolytopeHash.reaching(nearness.recall, nearness.cosine, buckets, nearness.probes, nearness.seed)
     with frugal_disk(rows.sparkSession):
-        nodes = _with_cliques(materialize(_hashed_nodes(rows, kind, hashing), as_table=True), nearness)
+        nodes = _with_cliques(materialize(_hashed_nodes(rows, kind, hashing), as_table=True), kind, nearness)
         blocks = measure(_blocks_of_crowded_buckets(nodes, nearness.block))
-        found = [materialize(_links_in(n, nodes, blocks, nearness), as_table=True) for n in range(hashing.tables)]
+        tables = (_links_in(table, nodes, blocks, kind, nearness) for table in range(hashing.tables))
+        found = [materialize(links, as_table=True) for links in tables]
         classes = link_classes(nodes, reduce(DataFrame.union, found, _links_in_cliques(nodes)))
         classed = lookup(rows.drop("vector"), classes, ["digest"], "vec_id", "left")
         release(nodes, *found)
@@ -92,9 +100,9 @@ def _digest() -> Column:
 
 
 def _hashed_nodes(rows: DataFrame, kind: str, hashing: PolytopeHash) -> DataFrame:
-    """Each distinct vector with its ``buckets`` and ``norm``, scaled by a power of two so that nothing overflows."""
+    """Each distinct vector, packed, with its ``buckets`` and ``norm``. A power of two scales it against overflow."""
 
-    def hashed(lists: pa.Array) -> tuple[pa.Array, np.ndarray, pa.Array]:
+    def hashed(lists: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, pa.Array]:
         widths, values = pc.list_value_length(lists).to_numpy(), lists.flatten().to_numpy()
         bounds = bounds_of(widths)
         _, exponents = np.frexp(np.maximum.reduceat(np.abs(values), bounds[:-1]))
@@ -104,18 +112,30 @@ def _hashed_nodes(rows: DataFrame, kind: str, hashing: PolytopeHash) -> DataFram
             buckets[widths == width] = hashing.buckets(values[(widths == width).repeat(widths)].reshape(-1, width))
         norms = np.sqrt(np.add.reduceat(values.astype(float) ** 2, bounds[:-1]))
         probed = pa.FixedSizeListArray.from_arrays(buckets.ravel(), buckets.shape[1])
-        return pa.ListArray.from_arrays(bounds, values), norms, probed
+        return _packed(values, bounds, kind), widths, norms, probed
 
     distinct = rows.where("digest is not null").groupBy("digest", "vector")
     distinct = distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     nodes = with_kernel_columns(
-        distinct, "vector", hashed, f"vector array<{kind}>, norm double, buckets array<bigint>", _SLICE_SIZE
+        distinct, "vector", hashed, "vector binary, width int, norm double, buckets array<bigint>", _SLICE_SIZE
     )
-    numbered = nodes.selectExpr("*", "monotonically_increasing_id() as node", "size(vector) as width")
-    return numbered.withColumn("clique", F.lit(_NO_CLIQUE).cast("long"))
+    return nodes.selectExpr("*", "monotonically_increasing_id() as node", f"bigint({_NO_CLIQUE}) as clique")
 
 
-def _with_cliques(nodes: DataFrame, nearness: Nearness) -> DataFrame:
+def _packed(values: np.ndarray, bounds: np.ndarray, kind: str) -> pa.Array:
+    """The ``values`` between each two ``bounds`` as one string of bytes."""
+    offsets, content = np.int32(bounds * _NUMBERS[kind].itemsize), values.astype(_NUMBERS[kind], copy=False)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(content)])
+
+
+def _unpacked(packed: pa.Array, kind: str) -> pa.ListArray:
+    packed, number = packed.cast(pa.binary()), _NUMBERS[kind]
+    _, offsets, content = packed.buffers()
+    bounds = np.frombuffer(offsets, np.int32, packed.offset + len(packed) + 1)[packed.offset :] // number.itemsize
+    return pa.ListArray.from_arrays(bounds, np.frombuffer(content, number, bounds[-1]))
+
+
+def _with_cliques(nodes: DataFrame, kind: str, nearness: Nearness) -> DataFrame:
     """Find each node's ``clique``, which is named after a bucket. The stored result takes the place of ``nodes``.
 
     A node tries the most crowded bucket that it probes in any table, which is one that holds its whole crowd. The
@@ -127,7 +147,9 @@ def _with_cliques(nodes: DataFrame, nearness: Nearness) -> DataFrame:
         return nodes
     tried = lookup(cells, crowds, _BUCKET, "node").groupBy("node")
     tried = tried.agg(F.expr("max(struct(count, bucket)).bucket as bucket"))
-    crowded = materialize(nodes.select("node", "width", "vector", "norm").join(tried, "node"), as_table=True)
+    crowded = nodes.select("node", "width", "vector", "norm").join(tried, "node")
+    crowded = with_kernel_columns(crowded, "vector", lambda packed: [_unpacked(packed, kind)], f"vector array<{kind}>")
+    crowded = materialize(crowded, as_table=True)
 
     axes = crowded.selectExpr(*_BUCKET, "norm", "posexplode(vector)").groupBy(*_BUCKET, "pos")
     centres = axes.agg(F.expr("sum(col / norm) as total")).groupBy(*_BUCKET)
@@ -164,7 +186,7 @@ def _blocks_of_crowded_buckets(nodes: DataFrame, block: int) -> DataFrame:
     )
 
 
-def _links_in(table: int, nodes: DataFrame, blocks: Measured, nearness: Nearness) -> DataFrame:
+def _links_in(table: int, nodes: DataFrame, blocks: Measured, kind: str, nearness: Nearness) -> DataFrame:
     """The links of the pairs that first meet in one table. A node visits all blocks but those of its own clique."""
     probes = nearness.probes
     cells = nodes.selectExpr(
@@ -183,33 +205,78 @@ def _links_in(table: int, nodes: DataFrame, blocks: Measured, nearness: Nearness
         .selectExpr(*cells.columns, "tile", "tinyint(sign(own - other)) as side")
     )
 
-    def verify(tile: pa.Table) -> pa.Table:
-        return pa.table(list(_verified(tile, nearness)), names=LINK_SUMS)
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in batched((_verified(tile, nearness) for tile in _tiles(batches, kind)), _TILES_PER_BATCH):
+            yield pa.record_batch(list(np.hstack(found)), names=LINK_SUMS)
+
+    return visits.repartition(*_TILE).sortWithinPartitions(*_TILE).mapInArrow(verify, LINK_SUMS_SCHEMA)
+
+
+def _tiles(batches: Iterable[pa.RecordBatch], kind: str) -> Iterator[np.ndarray]:
+    """The records of each tile, from batches that are sorted by tile and may end in the middle of one."""
+    of_one_width = (_records(part, kind) for batch in batches for part in _runs(batch, ["width"]))
+    parts = (part for records in of_one_width for part in _runs(records, _TILE))
+    for _, (first, *more) in groupby(parts, key=lambda part: [part[name][0] for name in _TILE]):
+        yield np.concatenate([first, *more]) if more else first
 
-    return visits.groupBy(*_BUCKET, "tile").applyInArrow(verify, LINK_SUMS_SCHEMA)
 
+def _runs(rows: pa.RecordBatch | np.ndarray, columns: Sequence[str]) -> list:
+    """The rows, cut wherever one of the ``columns``, none of which is negative, changes."""
+    starts = np.flatnonzero(np.any([np.diff(rows[name], prepend=-1) for name in columns], axis=0))
+    return [rows[start:end] for start, end in pairwise([*starts.tolist(), len(rows)])]
 
-def _verified(tile: pa.Table, nearness: Nearness) -> np.ndarray:
+
+def _records(cells: pa.RecordBatch, kind: str) -> np.ndarray:
+    """Cells of one width as a structured array. ``unit`` is the direction of the vector in single precision."""
+    columns = {name: cells[name].to_numpy() for name in (*_TILE, "side", "node", "clique", "copies", "norm")}
+    for name, lists in (("probed", cells["probed"]), ("vector", _unpacked(cells["vector"], kind))):
+        columns[name] = lists.flatten().to_numpy().reshape(len(cells), -1)
+    columns["unit"] = np.float32(columns["vector"] / columns["norm"][:, None])
+    layout = np.dtype([(name, values.dtype, values.shape[1:]) for name, values in columns.items()], align=True)
+    records = np.empty(len(cells), layout)
+    for name, values in columns.items():
+        records[name] = values
+    return records
+
+
+def _verified(tile: np.ndarray, nearness: Nearness) -> np.ndarray:
     """The sums of the links between the sides -1 and 1 of a tile, or within its side 0."""
-    nodes, cliques, copies, norms = (tile[name].to_numpy() for name in ("node", "clique", "copies", "norm"))
-    vectors = pc.list_flatten(tile["vector"]).to_numpy().reshape(len(tile), -1).astype(float)
-    sides = tile["side"].to_numpy()
-    left, right = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
-    linked = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= nearness.cosine
-    linked = linked if sides[0] else np.triu(linked, 1)
-    if not linked.any():
+    left, right = _possibly_linked(tile, nearness.cosine)
+    if not len(left):
         return np.empty((3, 0), np.int64)
 
-    rows, columns = linked.any(axis=1), linked.any(axis=0)
-    left, right, linked = left[rows], right[columns], linked[rows][:, columns]
-    linked &= (cliques[left, None] != cliques[right]) | (cliques[right] == _NO_CLIQUE)
-    probed = pc.list_flatten(tile["probed"]).to_numpy().reshape(len(tile), -1, nearness.probes)
-    for table in probed.swapaxes(0, 1):
-        for own in table[left].T:
-            earlier = own < tile["bucket"][0].as_py()
-            linked[earlier] &= (own[earlier, None, None] != table[right].T).all(axis=1)
-
-    left_anchors, right_anchors = anchors(linked, nodes[left], nodes[right])
-    of_left = [nodes[left], left_anchors, linked @ copies[right]]
-    found = np.hstack([of_left, [nodes[right], right_anchors, copies[left] @ linked]])
+    products = left["vector"].astype(float) @ right["vector"].astype(float).T
+    linked = products / np.outer(left["norm"], right["norm"]) >= nearness.cosine
+    linked &= (left["node"][:, None] < right["node"]) | (right["side"] > 0)
+    linked &= (left["clique"][:, None] != right["clique"]) | (right["clique"] == _NO_CLIQUE)
+    linked = _met_first(linked, left, right, nearness.probes)
+
+    left_anchors, right_anchors = anchors(linked, left["node"], right["node"])
+    of_left = [left["node"], left_anchors, linked @ right["copies"]]
+    found = np.hstack([of_left, [right["node"], right_anchors, left["copies"] @ linked]])
     return found[:, found[2] > 0]
+
+
+def _possibly_linked(tile: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Of either side, the cells that single precision cannot rule out. The slack is twice its worst rounding error."""
+    sides, slack = tile["side"], (int(tile["width"][0]) + 3) * _SINGLE_ROUNDING
+    left, right = (tile[sides < 0], tile[sides > 0]) if sides[0] else (tile, tile)
+    near = left["unit"] @ right["unit"].T.copy() >= cosine - slack
+    if not sides[0]:
+        np.fill_diagonal(near, False)
+    return left[near.any(axis=1)], right[near.any(axis=0)]
+
+
+def _met_first(linked: np.ndarray, left: np.ndarray, right: np.ndarray, probes: int) -> np.ndarray:
+    """The ``linked`` pairs of cells that probe no common bucket before the one that they are in."""
+    rows, columns = np.nonzero(linked)
+    earlier = np.where(left["probed"] < left["bucket"][:, None], left["probed"], -1)
+    for first in range(0, earlier.shape[1], probes):
+        own, others = earlier[rows, first : first + probes], right["probed"][columns, first : first + probes]
+        strangers = (own[:, :, None] != others[:, None]).all(axis=(1, 2))
+        rows, columns = rows[strangers], columns[strangers]
+        if not len(rows):
+            break
+    new = np.zeros_like(linked)
+    new[rows, columns] = True
+    return new

@@ -75,9 +75,9 @@ def personal_numbers(text):
     return found
 
 
-def vector_classes(vectors, cosine=0.9):
+def vector_classes(vectors, cosine=0.9, stored_as=np.float32):
     """(vec_id, n_links, component_id, kept) for the rows of a matrix, numbered from 0, from all their pairs."""
-    vectors = np.asarray(vectors, np.float32).astype(float)
+    vectors = np.asarray(vectors, stored_as).astype(float)
     norms = np.linalg.norm(vectors, axis=1)
     linked = vectors @ vectors.T / np.outer(norms, norms) >= cosine
     names = np.arange(len(vectors))
