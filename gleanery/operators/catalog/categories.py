@@ -11,6 +11,7 @@ from gleanery.operators.catalog.sitemaps import PRODUCT_SECTION
 from gleanery.operators.hierarchy import ancestor_chains
 from gleanery.operators.joins import Measured, lookup, relevant_to
 from gleanery.operators.keyed import first_per_key, last_per_key
+from gleanery.session import use_small_batches
 
 SHOP = "https://shop.example/"
 PATH_SEPARATOR = " -> "
@@ -111,6 +112,7 @@ def first_categories(pages: DataFrame, limit: int) -> DataFrame:
 
 def product_links(pages: DataFrame, shop: str = SHOP) -> DataFrame:
     """The distinct products of ``shop`` that each category page links to, by canonical ``url``. Needs no shuffle."""
+    use_small_batches(pages.sparkSession)
     anchors = pages.select("seq", "category", "url", select_elements("html", PRODUCT_LINK, "href").alias("anchors"))
     targets = F.transform(
         "anchors.attribute", lambda href: canonical_url(resolve_url(F.col("url"), href), PRODUCT_SECTION)

@@ -15,6 +15,7 @@ from gleanery.functions.text import trim
 from gleanery.operators.joins import lookup
 from gleanery.operators.keyed import first_per_key
 from gleanery.operators.running import running_totals
+from gleanery.session import use_small_batches
 
 # The markup of a tile.
 TILE = Selector("div", attribute=("data-testid", "titleItem"))
@@ -23,6 +24,7 @@ TILE_TITLE = "data-title"
 
 def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     """Replace ``html`` by ``has_tiles`` and the ``titles`` of the tiles that are not blank. Needs no shuffle."""
+    use_small_batches(snapshots.sparkSession)
     tiles = F.transform(select_elements("html", [TILE], TILE_TITLE)["attribute"], trim)
     return with_computed(snapshots, _tiles=tiles).selectExpr(
         "* except (html, _tiles)", "size(_tiles) > 0 as has_tiles", "filter(_tiles, title -> title != '') as titles"

@@ -16,6 +16,7 @@ from gleanery.operators.joins import lookup
 from gleanery.operators.keyed import first_per_key
 from gleanery.operators.listings.valuation import LISTING_KEY
 from gleanery.operators.listings.zones import zone_problem
+from gleanery.session import use_small_batches
 
 LISTING_URL = "https://homes.example/immobile/{id}/"
 
@@ -45,6 +46,7 @@ def parse_pages(pages: DataFrame, listing_url: str = LISTING_URL) -> DataFrame:
 
     ``articles`` counts the page's card elements, with or without an id; ``position`` numbers those that have one.
     """
+    use_small_batches(pages.sparkSession)
     page = ["crawl_id", "page_no", "market", "fetched_at"]
     found = pages.select(*page, select_elements("html", [CARD], CARD_ID, **CARD_PARTS).alias("found"))
     cards = found.selectExpr(

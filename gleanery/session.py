@@ -23,6 +23,7 @@ SETTINGS = {
     # Recording the Python call site of every expression multiplies the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -52,6 +53,16 @@ def bytes_setting(spark: SparkSession, name: str) -> int:
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send rows to Python about 4 MB at a time, unless the session has a limit of its own.
+
+    A worker holds several times its batch, and large rows fill Spark's default of 64 MB. Spark reads the setting only
+    when a plan runs, so it stays in the session.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, "4MB")
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` to the session, and restore the earlier ones afterwards."""
