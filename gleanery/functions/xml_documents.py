@@ -13,6 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from gleanery.functions.slices import in_slices
+
 _ELEMENT = pa.struct(
     {"text": pa.string(), "namespace": pa.string(), "depth": pa.int32(), "parent": pa.string(), "first": pa.bool_()}
 )
@@ -27,9 +29,12 @@ def xml_elements(xml: Column | str, name: str) -> Column:
     no earlier sibling has the same name and namespace.
     """
 
-    def select_xml(documents: pa.Array) -> pa.Array:
+    def select(documents: pa.Array) -> pa.Array:
         return pa.array((_scan(document.as_py() or "", name) for document in documents), _DOCUMENT)
 
+    def select_xml(batch: pa.Array) -> pa.Array:
+        return in_slices(select, batch)
+
     return F.arrow_udf(select_xml, from_arrow_type(_DOCUMENT))(xml)
 
 

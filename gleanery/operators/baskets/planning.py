@@ -26,7 +26,7 @@ from gleanery.operators.baskets.search import COST_TOLERANCE
 from gleanery.operators.baskets.tasks import find_challengers, solve_shortlist
 from gleanery.operators.joins import Measured, lookup, measure
 from gleanery.operators.keyed import deal_out, first_per_key, top_per_key
-from gleanery.session import shuffle_tasks
+from gleanery.session import shuffle_tasks, use_small_batches
 from gleanery.sources.scratch import materialize, materialize_with, release
 
 _PRODUCT = f"struct(seq, name, leaf, price_kg, max_kg, array({', '.join(DIET_NUTRIENTS)}) as nutrients)"
@@ -72,6 +72,7 @@ def cheapest_baskets(
     """
     if max_passes is not None and max_passes < 1:
         raise ValueError("max_passes must be at least 1")
+    use_small_batches(scenarios.sparkSession)
     asked = scenarios.select("scenario_id", "store_id", "diet", _request().alias("request"))
     asked = asked.withColumn("problem", F.expr("sha2(to_json(struct(store_id, request)), 256)"))
     problems = deal_out(asked.select("problem", "store_id", "request").distinct(), "problem")

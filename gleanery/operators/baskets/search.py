@@ -23,6 +23,7 @@ _NOISE = 1e-8
 # A product is potent if its smallest portion already gives this share of a bound.
 _POTENT = 0.02
 _DISTANCES_AT_ONCE = 65_536
+_GAINS_AT_ONCE = 65_536
 # Into how many pieces an unfinished search divides its open branches.
 _PIECES = 4
 
@@ -213,6 +214,19 @@ def challenge(offers: Offers, proof: Mapping[str, np.ndarray], max_items: int) -
     Promise is positive if ``max_items`` such products could use up the margin of some closed branch. Where no
     product has any, the proof holds for the whole pool and the shortlist's answer is final.
     """
+    products = len(offers.max_kg)
+    step = max(_GAINS_AT_ONCE // max(len(proof["margin"]), 1), 1)
+    parts = (Offers(*(values[first : first + step] for values in offers)) for first in range(0, max(products, 1), step))
+    profiles = proof["profiles"].reshape(-1, offers.content.shape[1])
+    best_group = proof["group_prices"].reshape(-1, len(profiles)).max(axis=1, keepdims=True)
+    promise, resembles = zip(*(_challenge_part(part, proof, best_group, max_items) for part in parts))
+    return np.concatenate(promise), np.concatenate(resembles)
+
+
+def _challenge_part(
+    offers: Offers, proof: Mapping[str, np.ndarray], best_group: np.ndarray, max_items: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """``challenge`` for so few products that their gain in every closed branch can be held at once."""
     matrix, cost = offers.portions()
     # A mere copy of a bought product breaks even, and must not look promising through rounding.
     cost = cost * (1 + 10 * _NOISE)
@@ -221,7 +235,7 @@ def challenge(offers: Offers, proof: Mapping[str, np.ndarray], max_items: int) -
     gain = proof["prices"].reshape(-1, len(matrix)) @ matrix - proof["cost_weight"][:, None] * cost
     excess = np.maximum(*np.hsplit(gain, 2)) - proof["margin"][:, None] / max(max_items, 1)
     # Finding look-alikes is the costly part, so it is done only for products that the best group would carry.
-    hopeful = np.flatnonzero((excess + group_prices.max(axis=1, keepdims=True) > 0).any(axis=0))
+    hopeful = np.flatnonzero((excess + best_group > 0).any(axis=0))
     resembles = np.zeros(len(offers.max_kg), dtype=int)
     resembles[hopeful] = _nearest(offers.profiles()[hopeful], profiles)
     return (excess + group_prices[:, resembles]).max(axis=0, initial=0), resembles

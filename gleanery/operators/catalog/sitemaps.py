@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gleanery.functions.binding import with_computed
 from gleanery.functions.xml_documents import xml_elements
 from gleanery.functions.urls import path_number
+from gleanery.session import use_small_batches
 
 # The path sections that stand before a product code and before a category id in the shop's addresses.
 PRODUCT_SECTION = "prodotto"
@@ -17,6 +18,7 @@ SITEMAP_NAMESPACE = "/schemas/sitemap/0.9"
 
 def parse_sitemaps(sitemaps: DataFrame) -> DataFrame:
     """Per document, its ``fault`` if it is ill-formed, and the ``loc`` elements that were complete before it."""
+    use_small_batches(sitemaps.sparkSession)
     return with_computed(sitemaps, _document=xml_elements("xml", "loc")).select("sitemap_id", "_document.*")
 
 

@@ -2,11 +2,14 @@
 
 import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from gleanery.functions.html_pages import Selector, select_elements
+from gleanery.functions.xml_documents import xml_elements
+from gleanery.operators.baskets.search import Offers, challenge
 from gleanery.operators.catalog.categories import product_links
 from gleanery.operators.feeds.titles import parse_snapshots
 from gleanery.operators.listings.pages import parse_pages
@@ -82,3 +85,29 @@ def test_more_pages_take_no_more_working_memory(in_process):
 
     peak_for(1)
     assert peak_for(30) < 2 * peak_for(5)
+
+
+def test_more_xml_takes_no_more_working_memory(in_process):
+    def peak_for(count):
+        batch = pa.array([None] + ["<a>" + f"<loc>{n:0250}</loc>" * 1000 + "</a>" for n in range(count)])
+        found, peak = with_peak(lambda: xml_elements(batch, "loc"))
+        assert found.field("fault").is_null().to_pylist() == [False] + [True] * count
+        texts = found.field("elements").flatten().field("text").to_pylist()
+        assert [int(text) for text in texts] == [n for n in range(count) for _ in range(1000)]
+        return peak
+
+    peak_for(1)
+    assert peak_for(30) < 2 * peak_for(5)
+
+
+def test_pricing_a_shard_against_many_branches_takes_little_memory():
+    draw = np.random.default_rng(1).random
+    offers = Offers(3 * draw(10_000), draw(10_000), draw((10_000, 3)), np.ones((10_000, 1)))
+    proof = {"profiles": draw(50 * 3), "prices": draw(300 * 4) - 0.7, "group_prices": draw(300 * 50) / 10}
+    proof |= {"cost_weight": np.ones(300), "margin": 8 + draw(300)}
+    (promise, resembles), peak = with_peak(lambda: challenge(offers, proof, 20))
+    assert peak < 10 << 20
+    assert len(promise) == 10_000 and 0 < np.count_nonzero(promise) < 10_000
+    for place in range(0, 10_000, 101):
+        alone = challenge(Offers(*(column[[place]] for column in offers)), proof, 20)
+        assert [promise[place], resembles[place]] == pytest.approx(np.concatenate(alone))
