@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.html_pages import Selector, select_elements
 from gleanery.functions.xml_documents import xml_elements
+from gleanery.jobs.catalog import CatalogStore, build_catalog
 from gleanery.operators.baskets.search import Offers, challenge
 from gleanery.operators.catalog.categories import product_links
 from gleanery.operators.feeds.titles import parse_snapshots
 from gleanery.operators.listings.pages import parse_pages
 from gleanery.session import overridden
-from tests.examples import category_page, result_page, snapshot
-from tests.support import frame, rows_of
+from tests.examples import category_page, payload, result_page, sitemap, snapshot
+from tests.support import frame, rows_of, values
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -111,3 +112,15 @@ def test_pricing_a_shard_against_many_branches_takes_little_memory():
     for place in range(0, 10_000, 101):
         alone = challenge(Offers(*(column[[place]] for column in offers)), proof, 20)
         assert [promise[place], resembles[place]] == pytest.approx(np.concatenate(alone))
+
+
+def bulky_sitemaps(spark):
+    return bulky(spark, "sitemaps", "xml", [sitemap(f"prodotto/{code}") for code in range(20)])
+
+
+def test_a_resumed_build_reads_sitemaps_in_small_batches(plain, tmp_path):
+    store = CatalogStore(plain, str(tmp_path))
+    for landed in ([payload(1, "0")], [payload(2, "0"), payload(3, "19")]):
+        plain.conf.unset(BATCH_BYTES)
+        build_catalog(store, bulky_sitemaps(plain), frame(plain, "fetch_log", landed))
+    assert values(store.runs.read()) == [(1, 20, 1, 0, 19), (2, 19, 1, 0, 18)]
