@@ -18,6 +18,7 @@ from gleanery.functions.numbers import extract_quantity, price_per_kg
 from gleanery.functions.text import trim
 from gleanery.operators.catalog.labels import NUTRIENTS, Vocabulary, match_distinct_labels, match_labels
 from gleanery.operators.keyed import last_per_key
+from gleanery.session import use_small_batches
 from gleanery.sources.scratch import materialize
 
 # How a payload marks its structured nutrition table (by type) and its HTML one (by label).
@@ -95,6 +96,7 @@ def with_cells(
     if suffices:
         html = F.when(F.exists("_json", suffices), None).otherwise(html)
     if "html" in sources:
+        use_small_batches(payloads.sparkSession)
         tables = with_computed(tables, _html=_html_rows(html))
     numbered = (
         f"transform(_{source}, (row, n) -> struct('{source}' as source, n + 1 as position, row.label, row.value))"

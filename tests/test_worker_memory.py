@@ -124,3 +124,9 @@ def test_a_resumed_build_reads_sitemaps_in_small_batches(plain, tmp_path):
         plain.conf.unset(BATCH_BYTES)
         build_catalog(store, bulky_sitemaps(plain), frame(plain, "fetch_log", landed))
     assert values(store.runs.read()) == [(1, 20, 1, 0, 19), (2, 19, 1, 0, 18)]
+
+
+def test_a_build_reads_sitemaps_and_payloads_in_small_batches(plain, tmp_path):
+    fetched = bulky(plain, "fetch_log", "body", [payload(code, str(code)) for code in range(8, 20)])
+    run = build_catalog(CatalogStore(plain, str(tmp_path)), bulky_sitemaps(plain), fetched)
+    assert values(run.rows, "code", "protein") == sorted((str(code), 7.5) for code in range(8, 20))
