@@ -11,6 +11,7 @@ from gleanery.functions.html_pages import Selector, select_elements
 from gleanery.functions.xml_documents import xml_elements
 from gleanery.jobs.catalog import CatalogStore, build_catalog
 from gleanery.operators.baskets.search import Offers, challenge
+from gleanery.operators.catalog import sitemaps
 from gleanery.operators.catalog.categories import product_links
 from gleanery.operators.feeds.titles import parse_snapshots
 from gleanery.operators.listings.pages import parse_pages
@@ -130,3 +131,10 @@ def test_a_build_reads_sitemaps_and_payloads_in_small_batches(plain, tmp_path):
     fetched = bulky(plain, "fetch_log", "body", [payload(code, str(code)) for code in range(8, 20)])
     run = build_catalog(CatalogStore(plain, str(tmp_path)), bulky_sitemaps(plain), fetched)
     assert values(run.rows, "code", "protein") == sorted((str(code), 7.5) for code in range(8, 20))
+
+
+def test_a_sample_is_the_same_when_sitemaps_come_in_small_batches(plain):
+    listed = sitemaps.product_codes(sitemaps.parse_sitemaps(bulky_sitemaps(plain)))
+    drawn = values(sitemaps.sample_codes(sitemaps.pending_codes(listed, frame(plain, "id string", [("0",)])), 5, 42))
+    pending = frame(plain, "code string", [(str(code),) for code in range(1, 20)])
+    assert len(drawn) == 5 and drawn == values(sitemaps.sample_codes(pending, 5, 42))
