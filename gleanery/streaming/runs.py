Stop counting state rows in stream_zone_enrichment

Symptom: stream_zone_enrichment spent most of its CPU in the state stores of its join and its deduplication, not in parsing.
Evidence: On ten times sf0.1 the three join stages took 28 of 41 JVM CPU seconds. RocksDB did a lookup before every write and removal only to keep a row count, 2.85 million lookups in all.
Fix: Turn off RocksDB's row count. The state, its checkpoints and the pairs are unchanged; the progress metric numRowsTotal is no longer kept.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1739 -> 1467 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 7583 -> 4277 s, shuffle 1.85 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 3.07 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 337 -> 337 MB; with hot keys, at 1 GB of input CPU 1618 -> 1384 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -24,6 +24,8 @@ _STATE_OFF_THE_HEAP = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Otherwise every store of every partition reserves megabytes of disk, however little it holds.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    # Counting the rows of a store, for a metric alone, takes a lookup before every write and every removal.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # A stream copies the session's settings as it starts, so streams start one at a time.
 _STARTING = threading.Lock()

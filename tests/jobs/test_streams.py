@@ -4,6 +4,7 @@ from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from gleanery.jobs import listings as listing_jobs
 from gleanery.jobs.catalog import CatalogStore
@@ -153,6 +154,28 @@ def test_cards_meet_responses_that_are_three_days_late_or_early(spark, tmp_path,
     assert ".changelog" in state_files and ".delta" not in state_files, "the state was restored from RocksDB's files"
 
 
+def test_lookups_pass_over_odd_rows_and_read_the_state_once_per_row(spark, tmp_path, deliver, monkeypatch):
+    store, states, wait = ListingStore(spark, str(tmp_path)), [], StreamingQuery.awaitTermination
+
+    def watched(query):
+        wait(query)
+        states.extend(state for batch in query.recentProgress for state in batch.stateOperators)
+
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", watched)
+    pages = [result_page(1, "aab"), result_page(1, "aab"), result_page(2, ""), result_page(3, "a") | {"html": None}]
+    responses = [zone_answer(1, "a"), zone_answer(1, "a"), zone_answer(2, None), zone_answer(3, "b") | {"body": None}]
+    listings.match_lookups(store, deliver("listing_pages", pages), deliver("zone_responses", responses[:1]))
+    reads = [state.customMetrics["rocksdbGetCount"] for state in states if state.operatorName == "dedupe"]
+    assert sorted(reads) == [1, 3], "one response and three cards"
+    forget_last_commit(tmp_path, "lookups")
+    listings.match_lookups(store, deliver("listing_pages", pages), deliver("zone_responses", responses))
+    assert values(spark.read.parquet(store.report("zone_lookups")), "position", "response_seq", "zone") == [
+        (1, 1, ZONE),
+        (2, 1, ZONE),
+        (3, 3, "TIMEOUT_OR_PARSE_FAIL"),
+    ]
+
+
 def test_a_rejected_code_stays_open_and_none_is_appended_twice(spark, tmp_path, deliver):
     store = CatalogStore(spark, str(tmp_path))
     catalog.append_products(store, deliver("fetch_log", [payload(1, "1", code="9"), payload(2, "2", {})]))
