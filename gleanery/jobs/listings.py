@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.operators.joins import Measured, measure
-from gleanery.operators.keyed import first_per_key, unseen
+from gleanery.operators.keyed import first_per_key, flag_members, unseen
 from gleanery.operators.listings import pages as result_pages
 from gleanery.operators.listings import reports, valuation
 from gleanery.operators.listings.backtest import past_deals
@@ -174,9 +174,15 @@ def record_new_deals(store: ListingStore, day: date, rules: DealRules = DealRule
 
 
 def value_zones(store: ListingStore, zones: Touched, rules: DealRules = DealRules()) -> DataFrame:
-    """Value the homes of some ``zones``. Of the masters and their counts, only the parts that hold these are read."""
-    figures = valuation.counted_figures(zones.rows_of(store.prices.read(), "price_sqm"))
-    return valuation.value_against(zones.rows_of(valuation.valid_listings(store.masters.read()), "id"), figures, rules)
+    """Value the homes of some ``zones``. Of the masters and their counts, only the parts that hold these are read.
+
+    Other zones in those parts drop out in the join with the figures. They have figures too, so that the join knows
+    every crowded zone.
+    """
+    figures = valuation.counted_figures(zones.rows_of(store.prices.read()))
+    figures = flag_members(figures, zones.values.rows, ["zone"], "_due")
+    valid = zones.rows_of(valuation.valid_listings(store.masters.read()))
+    return valuation.value_against(valid, figures, rules).where("_due").drop("_due")
 
 
 def send_alerts(store: ListingStore) -> None:

@@ -57,9 +57,15 @@ class Touched:
         else:
             self.nearby = F.col(column).between(*self.values.totals)
 
-    def rows_of(self, table: DataFrame, spread: str) -> DataFrame:
-        """Exactly those rows. ``spread`` names a column that differs between the rows of one value."""
-        return lookup(table.where(self.nearby), self.values, [self.column], spread, "left_semi")
+    def rows_of(self, table: DataFrame, spread: str | None = None) -> DataFrame:
+        """Exactly those rows, if ``spread`` names a column that differs between the rows of one value.
+
+        Without it, at least those: what one scan finds without a shuffle, for a caller that groups or joins them next.
+        """
+        table, keys = table.where(self.nearby), [self.column]
+        if spread is None:
+            return relevant_to(table, self.values, keys)
+        return lookup(table, self.values, keys, spread, "left_semi")
 
 
 class _Lot(NamedTuple):

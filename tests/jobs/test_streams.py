@@ -11,10 +11,11 @@ from gleanery.jobs.catalog import CatalogStore
 from gleanery.jobs.listings import ListingStore, find_deals, merge_sightings
 from gleanery.operators.feeds.collection import StopRules, admitted_titles
 from gleanery.operators.listings.valuation import DealRules
+from gleanery.sources import history
 from gleanery.sources.tables import read_arrivals
 from gleanery.streaming import catalog, feeds, listings
 from tests.examples import HOMES, NOW, ZONE, home, payload, result_page, snapshot, zone_answer
-from tests.support import file_names, frame, values
+from tests.support import file_names, frame, physical_plan, values
 
 
 @pytest.fixture
@@ -98,6 +99,25 @@ def test_only_the_zones_of_newer_lots_are_valued_until_the_rules_change(spark, t
     assert values(streamed.outbox.read()) == values(batched.outbox.read())
 
 
+def test_many_zones_are_valued_in_one_join_that_spreads_a_crowded_bystander(
+    spark, tmp_path, without_broadcasts, monkeypatch
+):
+    monkeypatch.setattr(history, "_LISTED_KEYS", 1)
+    store, lucca, siena = ListingStore(spark, str(tmp_path)), "0-EU-IT-LU-01", "0-EU-IT-SI-01"
+    crowd = [home(f"{market}l{n}", 1000 + n, zone=lucca) for market in "fp" for n in range(200)]
+    odd = [HOMES[2], home("f6", 900, zone=None), home("f7", 0), home("f8", 800, zone=siena) | {"area": None}]
+    merge_sightings(store, frame(spark, "listings", [*HOMES, *crowd, *odd, home("p3", 3000, zone=siena)]))
+    listing_jobs.count_prices(store)
+    zones = history.Touched(frame(spark, "zone string", [(ZONE,), (siena,), (siena,), (None,)]), "zone")
+    valued = listing_jobs.value_zones(store, zones)
+    plan = physical_plan(valued)
+    assert values(valued, "id", "premium_median", "peer_median", "zone_density") == [
+        *((f"f{n}", 4500, 2000, 5) for n in range(1, 6)),
+        ("f8", 3000, 800, 1),
+    ]
+    assert plan.count("Join") == 1 and "_salt" in plan
+
+
 @pytest.mark.parametrize("table", ["prices", "deals"])
 def test_a_batch_that_stopped_earlier_counts_no_price_twice(spark, tmp_path, deliver, stop_once, table):
     store = ListingStore(spark, str(tmp_path))
