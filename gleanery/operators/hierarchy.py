@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from gleanery.operators.joins import Measured, lookup, measure
 
 # While the chains are small enough to broadcast, one step joins them with themselves this many times.
 _BROADCAST_HOPS = 4
+# Stored chains are read in no more tasks than it takes to give each about so many links.
+_LINKS_PER_TASK = 100_000
 
 
 def ancestor_chains(nodes: DataFrame) -> DataFrame:
@@ -34,7 +37,9 @@ def ancestor_chains(nodes: DataFrame) -> DataFrame:
 
 
 def _stored(chains: DataFrame) -> Measured:
-    return measure(chains, F.count("_next"))
+    """Every step adds partitions, also when few chains are left, so those that have run nearly empty are merged."""
+    stored = measure(chains, F.count("_next"), F.expr("nvl(sum(size(chain)), 0)"))
+    return replace(stored, rows=stored.rows.coalesce(stored.totals[1] // _LINKS_PER_TASK + 1))
 
 
 def _extended(chains: Measured, kept: list[str]) -> DataFrame:

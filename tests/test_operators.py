@@ -6,6 +6,7 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
+from gleanery.operators import hierarchy
 from gleanery.operators.components import connected_components
 from gleanery.operators.hierarchy import ancestor_chains
 from gleanery.operators.joins import blocked_join, lookup, measure
@@ -92,6 +93,24 @@ def test_chains_of_any_depth_end_at_roots_orphans_and_cycles(spark, either_join)
     assert chains[700] == [[700], ["self"], True]
 
 
+def test_partitions_follow_the_size_of_the_chains_not_the_number_of_steps(spark, without_broadcasts, monkeypatch):
+    schema = "id bigint, label string, parent_id bigint"
+    line = [(n, None, n - 1 if n else None) for n in range(6)]
+    nodes = frame(spark, schema, [*line, (None, "nameless", 0), (50, "orphan", 49), (70, "self", 70)])
+    found = ancestor_chains(nodes)
+    assert found.rdd.getNumPartitions() <= 3
+    assert values(found, "id", "chain", "hits_cycle") == [
+        *((n, list(range(n + 1)), False) for n in range(6)),
+        (50, [50], False),
+        (70, [70], True),
+        (None, [0, None], False),
+    ]
+    assert values(ancestor_chains(frame(spark, schema, []))) == []
+    monkeypatch.setattr(hierarchy, "_LINKS_PER_TASK", 100)
+    tops = spark.range(450, numPartitions=8).selectExpr("id", "'top' as label", "bigint(null) as parent_id")
+    assert ancestor_chains(tops).rdd.getNumPartitions() == 5
+
+
 def test_components_close_long_paths_and_stars(spark):
     nodes = Random(2).sample(range(4000), 4000)
     path, star = nodes[:3000], nodes[3000:]
